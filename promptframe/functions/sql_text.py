@@ -36,7 +36,8 @@ def extract_sql_robust(reply: Column | str) -> Column:
     """
 
     def fenced_or_whole(text: Column) -> Column:
-        return F.when(text.contains(FENCE), F.regexp_extract(text, _FENCED_BLOCK, 1)).otherwise(text)
+        block = F.regexp_extract(text, _FENCED_BLOCK, 1)
+        return F.when(text.contains(FENCE), block).otherwise(text)
 
     statement = F.regexp_extract(evaluate_once(reply, fenced_or_whole), _FIRST_STATEMENT, 0)
     return evaluate_once(strip_ascii_space(statement), lambda text: F.when(text != "", text))
@@ -44,7 +45,7 @@ def extract_sql_robust(reply: Column | str) -> Column:
 
 def starts_like_query(statement: Column) -> Column:
     """Tell whether a statement opens with SELECT or WITH. False for null."""
-    return F.coalesce(statement.rlike(r"(?i)\A *(?:select|with) "), F.lit(False))
+    return F.coalesce(statement.rlike(r"(?i)\A *(?:select|with)(?: |\r?\n)"), F.lit(False))
 
 
 def screen_sql(statement: Column | str) -> Column:

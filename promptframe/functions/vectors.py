@@ -1,7 +1,6 @@
 """Validate and measure ``array<float>`` columns."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,10 +20,9 @@ def is_usable(vector: Column | str, dimension: int) -> Column:
     return F.array_size(vector).eqNullSafe(dimension) & _all_finite(vector)
 
 
-def vector_literal(values: Sequence[float]) -> Column:
-    """Return a constant vector, built from one string because a literal per element is slow."""
-    text = ",".join(repr(float(value)) for value in values)
-    return F.split(F.lit(text), ",").cast("array<double>")
+def usable_or_null(vector: str, dimension: int) -> Column:
+    """Return a usable vector as it is, and null in place of any other."""
+    return F.when(is_usable(vector, dimension), F.col(vector))
 
 
 def norm(vector: Column) -> Column:
@@ -34,22 +32,6 @@ def norm(vector: Column) -> Column:
     )
 
 
-def euclidean_distance(left: Column, right: Column) -> Column:
-    """Return the Euclidean distance, in double precision."""
-    return norm(F.zip_with(left, right, lambda a, b: a.cast("double") - b))
-
-
-def dot_product(left: Column, right: Column) -> Column:
-    """Return the inner product, in double precision."""
-    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
-    return F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
-
-
-def cosine_similarity(left: Column, right: Column) -> Column:
-    """Return the cosine of the angle between two vectors, or 0 if either is all zero."""
-    return F.coalesce(F.try_divide(dot_product(left, right), norm(left) * norm(right)), F.lit(0.0))
-
-
 def _all_finite(vector: Column | str) -> Column:
     # array_contains compiles to a plain loop, unlike forall, and gives null for a null element.
     nan, above, below = (

@@ -3,58 +3,84 @@
 Seeds come from k-means++ (Arthur and Vassilvitskii, 2007) on a lightweight coreset (Bachem, Lucic
 and Krause, 2018). Lloyd passes over all rows then refine them: tasks assign their rows by matrix
 products and shuffle one partial sum per cell, so a crowded cell is no burden on any task.
+
+Spark's own KMeans is not used because it seeds on one machine and always broadcasts the centres,
+whereas here their number grows with the table.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promptframe.operators.matrices import closest, from_matrix, squared_norms, to_matrix
+from promptframe.operators.matrices import (
+    Metric,
+    closest,
+    from_matrix,
+    rows_by_number,
+    squared_norms,
+    to_matrix,
+)
 from promptframe.operators.neighbours import Vectors, with_nearest
 from promptframe.workspace import materialize
 
-BROADCAST_BYTES = 32 << 20
 CORESET_ROWS_PER_CELL = 16
-CELLS_PER_SHARD = 512
 CORESET_PASSES = 5
+CELLS_PER_SHARD = 512
 CELLS_PER_FLUSH = 10_000
 
 _SUMS_SCHEMA = "cell int, size bigint, moved bigint, total array<double>"
 
 
-class Centres:
-    """The centres of cells, as ``cell`` and ``centre``, ready to have vectors assigned to them.
+@dataclass(frozen=True)
+class CellSettings:
+    """How vectors are cut into cells.
 
-    They are broadcast if ``count`` of them fit in ``broadcast_bytes``. Otherwise they stay on the
-    executors, and vectors reach them through the blocked nearest-neighbour join.
+    Attributes:
+        cells: How many to aim for; by default the square root of the row count, rounded up.
+        metric: How a vector finds its cell. 'cosine' gives embeddings cells of far more even size,
+            because no centre near the origin can attract everything that fits nowhere else.
+        settled_share: Stop once this share of the rows lies nearest to its own cell's mean.
+        max_passes: Stop after this many passes over the rows in any case.
+        broadcast_bytes: Centres up to this size are broadcast; larger ones are joined.
     """
 
-    def __init__(
-        self, rows: DataFrame, count: int, dimension: int, broadcast_bytes: int = BROADCAST_BYTES
-    ):
-        self.count, self.dimension, self._shared = count, dimension, None
-        if count * dimension * 4 > broadcast_bytes:
+    dimension: int
+    seed: int = 0
+    cells: int | None = None
+    metric: Metric = "euclidean"
+    settled_share: float = 0.96
+    max_passes: int = 30
+    broadcast_bytes: int = 64 << 20
+
+
+class Centres:
+    """At most ``count`` rows of ``cell`` and ``centre``, ready to have vectors assigned to them."""
+
+    def __init__(self, rows: DataFrame, count: int, settings: CellSettings):
+        self.count, self.settings, self._shared = count, settings, None
+        if count * settings.dimension * 8 > settings.broadcast_bytes:
             self.rows = materialize(rows)
             return
         table = rows.toArrow().sort_by("cell")
         self.rows = rows.sparkSession.createDataFrame(table)
-        local = table["cell"].to_numpy(), to_matrix(table["centre"], dimension)
+        local = table["cell"].to_numpy(), to_matrix(table["centre"], settings.dimension)
         self._shared = rows.sparkSession.sparkContext.broadcast(local)
 
     def assign(self, points: Vectors, output: str, count: int = 1) -> DataFrame:
         """Add the array ``output``: the ``count`` cells nearest to each point, nearest first."""
-        shared, dimension = self._shared, self.dimension
+        shared, dimension, metric = self._shared, self.settings.dimension, self.settings.metric
         if shared is None:
             found = with_nearest(
                 replace(points, rows=points.rows.select(points.key, points.vector)),
                 Vectors(self.rows.select("cell", "centre"), "cell", "centre"),
                 dimension=dimension,
                 k=count,
+                metric=metric,
             )
             cells = found.select(points.key, F.col("hits.cell").alias(output))
             return points.rows.join(cells, points.key)
@@ -62,65 +88,52 @@ class Centres:
         @F.arrow_udf("array<int>")
         def nearest_cells(vectors: pa.Array) -> pa.Array:
             cells, centres = shared.value
-            return from_matrix(cells[closest(to_matrix(vectors, dimension), centres, count)[0]])
+            positions, _ = closest(to_matrix(vectors, dimension), centres, count, metric)
+            return from_matrix(cells[positions])
 
-        return points.rows.withColumn(output, nearest_cells.asNondeterministic()(points.vector))
+        return points.rows.withColumn(output, nearest_cells(points.vector))
 
 
-def fit_cells(
-    points: Vectors,
-    dimension: int,
-    seed: int,
-    cells: int | None = None,
-    max_passes: int = 30,
-    settled_share: float = 0.97,
-    broadcast_bytes: int = BROADCAST_BYTES,
-) -> tuple[DataFrame, DataFrame]:
+def fit_cells(points: Vectors, settings: CellSettings) -> tuple[DataFrame, DataFrame]:
     """Cluster ``points``, whose vectors must all be usable. Equal vectors share a cell.
 
-    Args:
-        cells: How many cells to aim for; by default the square root of the row count, rounded up.
-        settled_share: Stop once this share of the rows lies nearest to its own cell's mean.
-
     Returns:
         The points with their ``cell``, and for each cell that is not empty its ``size`` and its
         ``centre``, the mean of its points.
     """
+    dimension = settings.dimension
 
     @F.arrow_udf("double")
     def squared_norm(vectors: pa.Array) -> pa.Array:
         return pa.array(squared_norms(to_matrix(vectors, dimension)))
 
-    bare = replace(points, rows=points.rows.select(points.key, points.vector))
-    measured = replace(bare, rows=bare.rows.withColumn("square", squared_norm(points.vector)))
-    count, square_sum = measured.rows.agg(F.count("*"), F.sum("square")).first()
-    cells = cells or max(math.ceil(math.sqrt(count)), 1)
-
-    def centres_of(rows: DataFrame) -> Centres:
-        return Centres(rows, cells, dimension, broadcast_bytes)
+    spread = points.rows.hint("rebalance").withColumn("_square", squared_norm(points.vector))
+    points = replace(points, rows=materialize(spread))
+    count, square_sum = points.rows.agg(F.count("*"), F.sum("_square")).first()
+    cells = settings.cells or max(math.ceil(math.sqrt(count)), 1)
 
     # Throughout, ``means`` holds the means of the cells that ``centres`` assigns the points to.
-    centres = centres_of(_seed_centres(measured, count, square_sum, cells, dimension, seed))
-    means = centres_of(_lloyd_pass(bare, centres, None))
-    for _ in range(max_passes):
-        next_means = centres_of(_lloyd_pass(bare, means, centres))
-        moved = next_means.rows.agg(F.sum("moved")).first()[0] or 0
-        if moved <= (1 - settled_share) * count:
+    centres = Centres(_seed_centres(points, count, square_sum, cells, settings), cells, settings)
+    means = _lloyd_pass(points, centres, None)
+    for _ in range(settings.max_passes - 1):
+        next_means = _lloyd_pass(points, means, centres)
+        moved = sum(cell.moved for cell in next_means.rows.select("moved").collect())
+        if moved <= (1 - settings.settled_share) * count:
             break
         centres, means = means, next_means
     members = centres.assign(points, "cell").withColumn("cell", F.col("cell")[0])
-    return members, means.rows.select("cell", "size", "centre")
+    return members.drop("_square"), means.rows.select("cell", "size", "centre")
 
 
-def _lloyd_pass(points: Vectors, centres: Centres, earlier: Centres | None) -> DataFrame:
+def _lloyd_pass(points: Vectors, centres: Centres, earlier: Centres | None) -> Centres:
     """Average the points by nearest centre, and count those that ``earlier`` put elsewhere."""
-    dimension = centres.dimension
-    assigned, moved = centres.assign(points, "cells"), F.lit(True)
+    dimension = centres.settings.dimension
+    assigned, moved = centres.assign(points, "_cells"), F.lit(True)
     if earlier:
-        assigned = earlier.assign(replace(points, rows=assigned), "earlier_cells")
-        moved = F.col("cells") != F.col("earlier_cells")
+        assigned = earlier.assign(replace(points, rows=assigned), "_earlier_cells")
+        moved = F.col("_cells") != F.col("_earlier_cells")
     singles = assigned.select(
-        F.col("cells")[0].alias("cell"),
+        F.col("_cells")[0].alias("cell"),
         F.lit(1).alias("size"),
         moved.cast("int").alias("moved"),
         F.col(points.vector).alias("total"),
@@ -129,8 +142,8 @@ def _lloyd_pass(points: Vectors, centres: Centres, earlier: Centres | None) -> D
     totals = partial.repartition("cell").mapInArrow(
         lambda batches: _add_up(batches, dimension, math.inf), _SUMS_SCHEMA
     )
-    centre = F.transform("total", lambda x: (x / F.col("size")).cast("float"))
-    return totals.select("cell", "size", "moved", centre.alias("centre"))
+    centre = F.transform("total", lambda x: x / F.col("size")).alias("centre")
+    return Centres(totals.select("cell", "size", "moved", centre), centres.count, centres.settings)
 
 
 def _add_up(
@@ -146,12 +159,9 @@ def _add_up(
         return pa.record_batch(columns, ["cell", "size", "moved", "total"])
 
     for batch in batches:
-        cells = batch["cell"].to_numpy()
         counts = np.column_stack([batch["size"], batch["moved"]])
         vectors = to_matrix(batch["total"], dimension)
-        order = cells.argsort(kind="stable")
-        present, starts = np.unique(cells[order], return_index=True)
-        for cell, members in zip(present.tolist(), np.split(order, starts[1:])):
+        for cell, members in rows_by_number(batch["cell"]):
             added = np.r_[counts[members].sum(0), vectors[members].sum(0, dtype=np.float64)]
             sums[cell] = sums.get(cell, 0) + added
         if len(sums) >= flush_at:
@@ -161,7 +171,7 @@ def _add_up(
 
 
 def _seed_centres(
-    points: Vectors, count: int, square_sum: float, cells: int, dimension: int, seed: int
+    points: Vectors, count: int, square_sum: float, cells: int, settings: CellSettings
 ) -> DataFrame:
     """Draw a weighted coreset and let each bounded shard of it seed its share of the cells."""
     shards = math.ceil(cells / CELLS_PER_SHARD)
@@ -169,32 +179,31 @@ def _seed_centres(
     def seed_shard(key: tuple[pa.Scalar, ...], coreset: pa.Table) -> pa.Table:
         shard, coreset = key[0].as_py(), coreset.sort_by("draw")
         numbers = np.arange(shard, cells, shards, dtype=np.int32)
-        centres = _weighted_kmeans(
-            to_matrix(coreset["vector"], dimension).astype(np.float64),
+        seeds = _pick_seeds(
+            to_matrix(coreset["vector"], settings.dimension).astype(np.float64),
             coreset["weight"].to_numpy(),
             len(numbers),
-            np.random.default_rng([seed % 2**64, shard]),
+            np.random.default_rng([settings.seed % 2**64, shard]),
         )
-        centre = from_matrix(centres.astype(np.float32))
-        return pa.table({"cell": numbers[: len(centres)], "centre": centre})
+        return pa.table({"cell": numbers[: len(seeds)], "centre": from_matrix(seeds)})
 
     # Half of the chance is uniform and half follows the squared length, which catches outliers.
-    share = 0.5 / max(count, 1) + 0.5 * F.col("square") / (square_sum or 1.0)
+    share = 0.5 / max(count, 1) + 0.5 * F.col("_square") / (square_sum or 1.0)
     chance = F.least(share * cells * CORESET_ROWS_PER_CELL, F.lit(1.0))
-    ticket = F.xxhash64(F.lit(seed).cast("long"), points.key)
+    ticket = F.xxhash64(F.lit(settings.seed).cast("long"), points.key)
     coreset = points.rows.select(
         F.pmod(ticket, F.lit(shards)).alias("shard"),
         (F.shiftrightunsigned(ticket, 11) / 2.0**53).alias("draw"),
         (1 / chance).alias("weight"),
         F.col(points.vector).alias("vector"),
     ).where(F.col("draw") * F.col("weight") < 1)
-    return coreset.groupBy("shard").applyInArrow(seed_shard, "cell int, centre array<float>")
+    return coreset.groupBy("shard").applyInArrow(seed_shard, "cell int, centre array<double>")
 
 
-def _weighted_kmeans(
+def _pick_seeds(
     points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
 ) -> np.ndarray:
-    """Pick up to ``k`` seeds by k-means++ and improve them with a few Lloyd passes."""
+    """Pick up to ``k`` points by k-means++ and move each to the middle of its neighbourhood."""
     squares = squared_norms(points)
     chosen, gaps, chances = [], np.full(len(points), np.inf), weights
     while len(chosen) < k and chances.sum() > 0:
@@ -202,10 +211,14 @@ def _weighted_kmeans(
         chosen.append(pick)
         gaps = np.minimum(gaps, (squares - 2 * (points @ points[pick]) + squares[pick]).clip(0))
         chances = weights * gaps
-    centres = points[chosen]
+
+    # A point joins the seed whose members are nearest on average. Going by the seed itself would
+    # favour seeds with many members, whose noise has averaged out, until one swallows the rest.
+    seeds, mean_squares = points[chosen], squares[chosen]
     for _ in range(CORESET_PASSES):
-        nearest = (squared_norms(centres) - 2 * (points @ centres.T)).argmin(axis=1)
+        nearest = (mean_squares - 2 * (points @ seeds.T)).argmin(axis=1)
         for cell in np.unique(nearest):
             members = nearest == cell
-            centres[cell] = np.average(points[members], axis=0, weights=weights[members])
-    return centres
+            seeds[cell] = np.average(points[members], axis=0, weights=weights[members])
+            mean_squares[cell] = np.average(squares[members], weights=weights[members])
+    return seeds

@@ -5,8 +5,7 @@ made at least once: a second action on the result or a repeated task calls the m
 jobs store what a model returned before they use it twice.
 """
 
-import itertools
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -18,8 +17,6 @@ from pyspark.sql import functions as F
 from promptframe.models.base import Embedder, PermanentError, Request, TextClient
 from promptframe.models.calls import CallPolicy, as_async, call_all
 from promptframe.operators.matrices import from_matrix
-from promptframe.operators.relational import union_all
-from promptframe.workspace import materialize
 
 TEXTS_PER_CALL = 64
 
@@ -67,7 +64,7 @@ class ClientModel:
                     raise TypeError(f"The model returned {type(reply).__name__} instead of text")
                 return reply.encode(errors="replace")
 
-            pairs = zip(prompts.to_pylist(), temperatures.to_pylist())
+            pairs = zip(_to_python(prompts), temperatures.to_pylist())
             inputs = [None if pair[0] is None else pair for pair in pairs]
             replies, errors = call_all(call, inputs, policy)
             columns = [pa.array(replies, pa.string()), pa.array(errors, pa.string())]
@@ -129,30 +126,16 @@ def embed_text(
     return _spread(rows, policy).withColumn(output, call_embedder.asNondeterministic()(text))
 
 
-def ask_until_done(
-    pending: DataFrame, ask: Callable[[DataFrame], DataFrame], max_rounds: int | None
-) -> DataFrame:
-    """Apply ``ask`` again and again to the rows that are not done, and return all rows at the end.
-
-    ``ask`` gets the pending rows with ``round_no``, counted from 1, and returns them updated, with
-    a boolean ``done``. Each result is stored before the next is asked for, so finished rows are
-    never sent again. Leave ``max_rounds`` None only if every row is sure to finish.
-    """
-    columns, finished = pending.columns, []
-    for round_no in itertools.islice(itertools.count(1), max_rounds):
-        asked = ask(pending.withColumn("round_no", F.lit(round_no)))
-        stored = materialize(asked.select(*columns, "done"))
-        finished.append(stored.where("done").select(columns))
-        pending = stored.where("NOT done").select(columns)
-        if pending.isEmpty():
-            break
-    return union_all([*finished, pending])
-
-
 def _spread(rows: DataFrame, policy: CallPolicy) -> DataFrame:
     return rows.repartition(policy.tasks) if policy.tasks else rows
 
 
+def _to_python(prompts: pa.Array) -> list:
+    # Several times faster than to_pylist, which wraps every nested value in a scalar first.
+    values = prompts.to_numpy(zero_copy_only=False)
+    return [value.tolist() if isinstance(value, np.ndarray) else value for value in values]
+
+
 def _embed_all(texts: list[str], embedder: Embedder, policy: CallPolicy) -> pa.Array:
     send = as_async(embedder.embed)
 

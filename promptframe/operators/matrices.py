@@ -1,6 +1,6 @@
 """The arithmetic that vector operators run inside a task, on one bounded block of rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Literal
 
 import numpy as np
@@ -8,15 +8,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 Metric = Literal["euclidean", "cosine", "dot"]
+Measure = Callable[[np.ndarray, np.ndarray | None], np.ndarray]
 
 SIMILARITY_DECIMALS = 6
-QUERIES_PER_STEP = 512
-PAIRS_PER_STEP = 1024
+QUERIES_PER_STEP = 256
+PAIRS_PER_STEP = 128
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
-    """View the non-null vectors of an Arrow list column as the rows of a matrix."""
-    return pc.list_flatten(vectors).to_numpy().reshape(-1, dimension)
+    """View an Arrow list column as the rows of a matrix. A null vector becomes a row of NaN."""
+    present = pc.list_flatten(vectors).to_numpy().reshape(-1, dimension)
+    if vectors.null_count == 0:
+        return present
+    matrix = np.full((len(vectors), dimension), np.nan, present.dtype)
+    matrix[np.asarray(vectors.is_valid())] = present
+    return matrix
 
 
 def from_matrix(matrix: np.ndarray, missing: np.ndarray | None = None) -> pa.ListArray:
@@ -26,6 +32,19 @@ def from_matrix(matrix: np.ndarray, missing: np.ndarray | None = None) -> pa.Lis
     return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=mask)
 
 
+def rows_by_number(numbers: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray]]:
+    """Yield each distinct value of an integer column with the positions of its rows."""
+    values = numbers.to_numpy()
+    order = values.argsort(kind="stable")
+    distinct, starts = np.unique(values[order], return_index=True)
+    return zip(distinct.tolist(), np.split(order, starts[1:]))
+
+
+def squared_norms(matrix: np.ndarray) -> np.ndarray:
+    """Return each row's squared length in double precision."""
+    return np.einsum("ij,ij->i", matrix, matrix, dtype=np.float64)
+
+
 def closest(
     queries: np.ndarray,
     candidates: np.ndarray,
@@ -56,21 +75,19 @@ def closest(
     return positions, distances
 
 
-def squared_norms(matrix: np.ndarray) -> np.ndarray:
-    """Return each row's squared length in double precision."""
-    return np.einsum("ij,ij->i", matrix, matrix, dtype=np.float64)
-
-
-def _angular(candidates: np.ndarray, metric: Metric) -> Callable:
-    exact, squares = candidates.astype(np.float64), squared_norms(candidates)
+def _angular(candidates: np.ndarray, metric: Metric) -> Measure:
+    exact, squares = candidates.astype(np.float64, copy=False), squared_norms(candidates)
     scale = 10.0**SIMILARITY_DECIMALS
 
     def measure(queries: np.ndarray, hidden: np.ndarray | None) -> np.ndarray:
         table = queries.astype(np.float64) @ exact.T
         if metric == "cosine":
-            lengths = np.sqrt(np.outer(squared_norms(queries), squares))
-            np.divide(table, lengths, out=table, where=lengths > 0)
-        table = np.trunc(table * scale + np.copysign(0.5, table)) / -scale
+            lengths = np.outer(squared_norms(queries), squares)
+            np.divide(table, np.sqrt(lengths, out=lengths), out=table, where=table != 0)
+        table *= scale
+        table += 0.5
+        np.floor(table, out=table)
+        table /= -scale
         if hidden is not None:
             table[hidden] = np.inf
         return table
@@ -78,11 +95,12 @@ def _angular(candidates: np.ndarray, metric: Metric) -> Callable:
     return measure
 
 
-def _euclidean(candidates: np.ndarray, k: int) -> Callable:
-    """Measure exactly every pair that can be among a query's ``k`` closest; leave the rest infinite.
+def _euclidean(candidates: np.ndarray, k: int) -> Measure:
+    """Measure exactly each pair that can be among a query's ``k`` closest; the rest stay infinite.
 
     A fast single-precision product brackets each squared distance within its rounding error. Only
-    pairs whose bracket reaches below the k-th upper bound are measured in double precision.
+    pairs whose bracket reaches below the k-th upper bound are measured in double precision, and
+    copies of one vector only once.
     """
     squares = squared_norms(candidates)
     first_copy: dict[bytes, int] = {}
@@ -94,13 +112,15 @@ def _euclidean(candidates: np.ndarray, k: int) -> Callable:
         query_squares = squared_norms(queries)
         overflows = max(squares.max(), query_squares.max()) > float(single.max) / 8
         precision = np.float64 if overflows else np.float32
-        upper = (-2 * queries.astype(precision)) @ candidates.astype(precision, copy=False).T
-        upper += (squares * (1 + error)).astype(precision)
+        bounds = (-2 * queries.astype(precision)) @ candidates.astype(precision, copy=False).T
+        bounds += (squares * (1 + error)).astype(precision)
         if hidden is not None:
-            upper[hidden] = np.inf
-        bar = np.partition(upper, k - 1, axis=1)[:, k - 1] + 2 * error * query_squares + single.tiny
-        lower = upper - (2 * error * squares).astype(precision)
-        rows, columns = np.nonzero(lower < bar[:, None])
+            bounds[hidden] = np.inf
+        kth_upper = np.partition(bounds, k - 1, axis=1)[:, k - 1]
+        bar = kth_upper + 2 * error * query_squares + single.tiny
+        bounds -= (2 * error * squares).astype(precision)
+        reachable = (bounds <= bar[:, None]) & np.isfinite(bounds)
+        rows, columns = np.divmod(np.flatnonzero(reachable), len(twins))
 
         pairs, pair_of = np.unique(rows * len(twins) + twins[columns], return_inverse=True)
         exact = np.empty(len(pairs))
@@ -108,7 +128,7 @@ def _euclidean(candidates: np.ndarray, k: int) -> Callable:
             step = slice(start, start + PAIRS_PER_STEP)
             query, candidate = np.divmod(pairs[step], len(twins))
             exact[step] = squared_norms(queries[query].astype(np.float64) - candidates[candidate])
-        table = np.full(upper.shape, np.inf)
+        table = np.full(bounds.shape, np.inf)
         table[rows, columns] = np.sqrt(exact)[pair_of]
         return table
 

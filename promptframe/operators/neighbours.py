@@ -1,41 +1,42 @@
-"""Exact nearest-neighbour search between two tables of vectors.
+"""Exact nearest-neighbour search over tables of vectors.
 
-Queries and candidates that share a group meet in one task, which scores them as a matrix product
-and emits only the best ``k`` per query. A group too large for that is cut into blocks on both
-sides, every pair of blocks is scored by a task of its own, and the partial results are merged. No
-task holds more than about two blocks, no vectors are broadcast and no pair becomes a row.
+A task scores one block of queries against one block of candidates as a matrix product and emits
+only the best ``k`` per query, so no pair ever becomes a row. The sizes of the groups are counted
+first, without reading a vector, and decide how the blocks are formed:
+
+- Queries and candidates are shuffled by group, and a small group is one pair of blocks.
+- A large group is cut into blocks on both sides. Every pair of them is scored on its own and the
+  partial results are merged, so a hot group spreads over the cluster.
+- If all queries fit in one block and the candidates are many, the queries are broadcast and the
+  candidates are scored where they lie.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from typing import get_args
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from promptframe.functions.vectors import (
-    cosine_similarity,
-    dot_product,
-    euclidean_distance,
-    is_usable,
-    vector_literal,
-)
-from promptframe.operators.matrices import SIMILARITY_DECIMALS, Metric, closest, to_matrix
+from promptframe.functions.vectors import is_usable, usable_or_null
+from promptframe.operators.matrices import Metric, closest, rows_by_number, to_matrix
 from promptframe.operators.relational import lookup, top_per_key
+from promptframe.session import literal_rows
 
 BLOCK_ROWS = 4096
-BROADCAST_GROUPS = 100_000
+BROADCAST_GROUPS = 50_000
+MIN_BLOCKS_TO_SCAN = 4
 
-_BLOCKS = ["_query_block", "_candidate_block"]
-_VALIDITY = ["valid_from", "valid_to"]
+_VALIDITY = ("valid_from", "valid_to")
 
 
 @dataclass(frozen=True)
 class Vectors:
-    """A table of vectors: its rows, the column that identifies them and the ``array<float>``."""
+    """A table of vectors: its rows, the column that identifies them and the array column."""
 
     rows: DataFrame
     key: str
@@ -61,43 +62,38 @@ def with_nearest(
     exactly ``dimension`` finite numbers matches nothing.
 
     Args:
-        within: Columns of both tables that must be equal, such as a namespace.
+        within: Columns of both tables that must be equal, such as a namespace. They form a group,
+            in which the queries' keys must be unique.
         as_of: A timestamp column of the queries. A candidate then only matches from its
             ``valid_from`` until just before its ``valid_to``, where null leaves that end open.
         block_rows: How many rows of either side one task scores at a time.
     """
     _check_search(k, metric)
-    groups = list(within) or ["_everything"]
-    left, right = queries.rows, candidates.rows
+    groups, left, right = list(within) or ["_everything"], queries.rows, candidates.rows
     if not within:
         left, right = (rows.withColumn("_everything", F.lit(True)) for rows in (left, right))
-    large_groups = _large_groups(left, right, groups, block_rows)
-    large_count = large_groups.count()
+    sizes = _large_group_sizes(left, right, groups, block_rows)
+    measured = sizes.orderBy(F.desc("_is_total")).take(BROADCAST_GROUPS + 1)
 
-    usable = F.when(is_usable(queries.vector, dimension), F.col(queries.vector))
-    left = left.withColumn(queries.vector, usable)
+    left = left.withColumn(queries.vector, usable_or_null(queries.vector, dimension))
     right = right.where(is_usable(candidates.vector, dimension)).dropna(subset=groups)
-    if large_count:
-        if large_count <= BROADCAST_GROUPS:
-            large_groups = F.broadcast(large_groups)
-        left, right = (lookup(rows, large_groups, groups) for rows in (left, right))
-        left = _into_blocks(left, queries.key, *_BLOCKS)
-        right = _into_blocks(right, candidates.key, *reversed(_BLOCKS))
-        groups += _BLOCKS
-
-    carried = queries.rows.drop(queries.vector).schema
-    left_out = [candidates.key, candidates.vector, *within, *(_VALIDITY if as_of else [])]
-    returned = candidates.rows.select(candidates.key, *candidates.rows.drop(*left_out).columns)
-    scorer = _BlockScorer(
-        queries.vector, carried.names, candidates.vector, returned.columns,
-        dimension, k, metric, as_of,
-    )
-    hit = StructType([StructField("distance", DoubleType()), *returned.schema])
-    schema = StructType([*carried, StructField("hits", ArrayType(hit))]).toNullable()
-    found = left.groupBy(groups).cogroup(right.groupBy(groups)).applyInArrow(
-        lambda query_block, candidate_block: scorer.score(query_block, candidate_block), schema
+    search = _Search(
+        replace(queries, rows=left),
+        replace(candidates, rows=right),
+        groups,
+        _Scorer(queries.vector, candidates.vector, dimension, k, metric, as_of),
     )
-    return merge_hits(found, queries.key, k) if large_count else found
+    total = measured[0] if measured else None
+    if total and total["_query_blocks"] == 1 and total["_candidate_blocks"] >= MIN_BLOCKS_TO_SCAN:
+        found = search.by_broadcast()
+    elif len(measured) <= 1:
+        found = search.by_group()
+    elif len(measured) <= BROADCAST_GROUPS:
+        small = literal_rows(left.sparkSession, measured[1:], sizes.schema)
+        found = search.by_block(F.broadcast(small))
+    else:
+        found = search.by_block(sizes.where("NOT _is_total"))
+    return found.select(*queries.rows.drop(queries.vector).columns, "hits")
 
 
 def nearest_to_vector(
@@ -110,42 +106,40 @@ def nearest_to_vector(
 ) -> DataFrame:
     """Return the ``k`` candidates nearest to one vector: ``rank``, their columns and ``distance``.
 
-    Distances and ties are as in :func:`with_nearest`. It is one scan, in which each task keeps
+    Distances and ties are as in :func:`with_nearest`. It is one scan, of which each task keeps
     only its best ``k`` rows.
 
     Raises:
         ValueError: If the vector does not hold exactly ``dimension`` finite numbers.
     """
     _check_search(k, metric)
-    if len(vector) != dimension or not np.isfinite(np.array(vector, float)).all():
+    query, key, column = np.array([vector], float), candidates.key, candidates.vector
+    if query.shape != (1, dimension) or not np.isfinite(query).all():
         raise ValueError(f"The query vector must hold {dimension} finite numbers")
-    query, candidate = vector_literal(vector), F.col(candidates.vector)
-    if metric == "euclidean":
-        distance = euclidean_distance(candidate, query)
-    else:
-        similarity = cosine_similarity if metric == "cosine" else dot_product
-        distance = -F.round(similarity(candidate, query), SIMILARITY_DECIMALS)
-    columns = [candidates.key, *candidates.rows.drop(candidates.key, candidates.vector).columns]
-    best = (
-        candidates.rows.where(is_usable(candidate, dimension))
-        .select(distance.alias("distance"), *columns)
-        .orderBy("distance", candidates.key)
-        .limit(k)
-    )
+
+    def best_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.sort_by(key)
+            positions, distances = closest(query, to_matrix(batch[column], dimension), k, metric)
+            best = batch.drop_columns(column).take(positions[0])
+            yield best.add_column(0, "distance", pa.array(distances[0]))
+
+    returned = candidates.rows.select(key, *candidates.rows.drop(key, column).columns)
+    usable = candidates.rows.where(is_usable(column, dimension)).select(*returned.columns, column)
+    best = usable.mapInArrow(best_of_each, _hit_type(returned)).orderBy("distance", key).limit(k)
     hits = best.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("hits"))
-    return ranked_hits(hits).select("rank", *columns, "distance")
+    return ranked_hits(hits).select("rank", *returned.columns, "distance")
 
 
-def merge_hits(found: DataFrame, key: str, k: int) -> DataFrame:
+def merge_hits(found: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     """Combine the rows of a query that was searched in several places into its best ``k`` hits."""
-    carried = found.drop(key, "hits").columns
-    each_hit = found.select(key, *carried, F.explode_outer("hits").alias("hit"))
-    best = top_per_key(each_hit, [key], [F.asc_nulls_last("hit")], k)
-    merged = best.groupBy(key).agg(
+    carried = found.drop(*keys, "hits").columns
+    each_hit = found.select(*keys, *carried, F.explode_outer("hits").alias("hit"))
+    best = top_per_key(each_hit, keys, [F.asc_nulls_last("hit")], k)
+    return best.groupBy(*keys).agg(
         *(F.min_by(column, "rank").alias(column) for column in carried),
         F.sort_array(F.collect_list("hit")).alias("hits"),
     )
-    return merged.select(found.columns)
 
 
 def ranked_hits(found: DataFrame) -> DataFrame:
@@ -155,73 +149,153 @@ def ranked_hits(found: DataFrame) -> DataFrame:
     return each_hit.select(*carried, (F.col("_place") + 1).alias("rank"), "_hit.*")
 
 
-def _check_search(k: int, metric: Metric) -> None:
-    if k < 1:
-        raise ValueError(f"k must be at least 1, not {k}")
-    if metric not in get_args(Metric):
-        raise ValueError(f"Unknown metric {metric!r}")
-
-
-def _large_groups(
-    queries: DataFrame, candidates: DataFrame, groups: list[str], block_rows: int
-) -> DataFrame:
-    """Count the blocks on either side of each group that needs more than one. Reads no vectors."""
-    sides = queries.select(*groups, F.lit(_BLOCKS[0]).alias("_side")).union(
-        candidates.select(*groups, F.lit(_BLOCKS[1]))
-    )
-    counts = [
-        F.greatest(F.ceil(F.count_if(F.col("_side") == side) / block_rows), F.lit(1))
-        for side in _BLOCKS
-    ]
-    names = [f"{side}_count" for side in _BLOCKS]
-    counted = sides.groupBy(groups).agg(*counts).toDF(*groups, *names)
-    return counted.where(F.greatest(*names) > 1)
-
-
-def _into_blocks(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
-    """Hash each row to one block of its own side and repeat it for each block of the other."""
-    own_count, other_count = (F.coalesce(f"{side}_count", F.lit(1)) for side in (own, other))
-    return (
-        rows.withColumn(own, F.pmod(F.xxhash64(key), own_count))
-        .withColumn(other, F.explode(F.sequence(F.lit(0), other_count - 1)))
-        .drop(f"{own}_count", f"{other}_count")
-    )
-
-
 @dataclass(frozen=True)
-class _BlockScorer:
+class _Scorer:
     """Finds the hits of one block of queries in one block of candidates, inside a task."""
 
     query_vector: str
-    query_columns: list[str]
     candidate_vector: str
-    candidate_columns: list[str]
     dimension: int
     k: int
     metric: Metric
     as_of: str | None
 
-    def score(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        candidates = candidates.sort_by(self.candidate_columns[0])
-        searched = queries[self.query_vector].is_valid().to_numpy()
+    def score(self, queries: pa.Table, candidates: pa.Table, schema: pa.Schema) -> pa.Table:
+        hit_fields = [field.name for field in schema.field("hits").type.value_type]
+        _, key, *others = hit_fields
+        candidates = candidates.sort_by(key)
+        has_vector = queries[self.query_vector].is_valid().to_numpy()
+        searched = queries.filter(has_vector)
         positions, distances = closest(
-            to_matrix(queries[self.query_vector], self.dimension),
+            to_matrix(searched[self.query_vector], self.dimension),
             to_matrix(candidates[self.candidate_vector], self.dimension),
             self.k,
             self.metric,
-            self._out_of_date(queries.filter(searched), candidates) if self.as_of else None,
+            self._out_of_date(searched, candidates) if self.as_of else None,
         )
         filled = np.isfinite(distances)
-        offsets = np.zeros(queries.num_rows + 1, np.int32)
-        offsets[1:][searched] = filled.sum(axis=1)
-        hits = candidates.select(self.candidate_columns).take(positions[filled])
-        fields = [pa.array(distances[filled]), *(column.combine_chunks() for column in hits.columns)]
-        structs = pa.StructArray.from_arrays(fields, ["distance", *self.candidate_columns])
-        per_query = pa.ListArray.from_arrays(offsets.cumsum(dtype=np.int32), structs)
-        return queries.select(self.query_columns).append_column("hits", per_query)
-
-    def _out_of_date(self, queries: pa.Table, candidates: pa.Table):
-        moments = queries[self.as_of].to_numpy()[:, None]
-        valid_from, valid_to = (candidates[column].to_numpy() for column in _VALIDITY)
-        # A null end becomes NaT, which compares false and so hides nothing.
+        chosen = candidates.select([key, *others]).take(positions[filled])
+        values = [distances[filled], *(column.combine_chunks() for column in chosen.columns)]
+        counts = np.zeros(queries.num_rows + 1, np.int32)
+        counts[1:][has_vector] = filled.sum(axis=1)
+        hits = pa.ListArray.from_arrays(
+            counts.cumsum(dtype=np.int32), pa.StructArray.from_arrays(values, hit_fields)
+        )
+        return queries.append_column("hits", hits).select(schema.names).cast(schema)
+
+    def _out_of_date(self, queries: pa.Table, candidates: pa.Table) -> Callable:
+        def ticks(column: pa.ChunkedArray, if_null: int) -> np.ndarray:
+            return column.cast(pa.int64()).fill_null(if_null).to_numpy()
+
+        limits = np.iinfo(np.int64)
+        moments = ticks(queries[self.as_of], limits.max)[:, None]
+        valid_from = ticks(candidates["valid_from"], limits.min)
+        valid_to = ticks(candidates["valid_to"], limits.max)
         return lambda step: (moments[step] < valid_from) | (moments[step] >= valid_to)
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The three ways of bringing blocks together; see the module's description."""
+
+    queries: Vectors
+    candidates: Vectors
+    groups: list[str]
+    scorer: _Scorer
+
+    def by_group(self) -> DataFrame:
+        return self._cogroup(self.queries.rows, self.candidates.rows, self.groups)
+
+    def by_block(self, sizes: DataFrame) -> DataFrame:
+        def into_blocks(side: Vectors, own: str, other: str) -> DataFrame:
+            """Hash each row to one block of its side and repeat it for each block of the other."""
+            own_count, other_count = (F.coalesce(f"{name}s", F.lit(1)) for name in (own, other))
+            return lookup(side.rows, sizes, self.groups).select(
+                *side.rows.columns,
+                F.pmod(F.xxhash64(side.key, *self._versions(side)), own_count).alias(own),
+                F.explode(F.sequence(F.lit(0), other_count - 1)).alias(other),
+            )
+
+        found = self._cogroup(
+            into_blocks(self.queries, "_query_block", "_candidate_block"),
+            into_blocks(self.candidates, "_candidate_block", "_query_block"),
+            [*self.groups, "_query_block", "_candidate_block"],
+        )
+        return merge_hits(found, [*self.groups, self.queries.key], self.scorer.k)
+
+    def by_broadcast(self) -> DataFrame:
+        scorer, spark = self.scorer, self.queries.rows.sparkSession
+        identity = [*self.groups, self.queries.key]
+        needed = [*identity, self.queries.vector, *([scorer.as_of] if scorer.as_of else [])]
+        asked = self.queries.rows.select(needed).toArrow()
+        members = (
+            asked.append_column("_row", [np.arange(asked.num_rows)])
+            .group_by(self.groups)
+            .aggregate([("_row", "list")])
+        )
+        blocks = [asked.take(rows.values) for rows in members["_row_list"]]
+        numbers = members.select(self.groups).append_column("_group", [np.arange(len(blocks))])
+        shared = spark.sparkContext.broadcast(blocks)
+        schema = self._schema(identity)
+        arrow_schema = to_arrow_schema(schema)
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for number, rows in rows_by_number(batch["_group"]):
+                    block = pa.table(batch.take(rows))
+                    yield from scorer.score(shared.value[number], block, arrow_schema).to_batches()
+
+        wanted = self.candidates.rows.join(F.broadcast(spark.createDataFrame(numbers)), self.groups)
+        found = wanted.sortWithinPartitions("_group").mapInArrow(scan, schema)
+        joined = self.queries.rows.join(merge_hits(found, identity, scorer.k), identity, "left")
+        return joined.withColumn("hits", F.coalesce("hits", F.array()))
+
+    def _cogroup(self, left: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:
+        scorer = self.scorer
+        schema = self._schema(self.queries.rows.drop(self.queries.vector).columns)
+        arrow_schema = to_arrow_schema(schema)
+
+        def score(queries: pa.Table, candidates: pa.Table) -> pa.Table:
+            return scorer.score(queries, candidates, arrow_schema)
+
+        return left.groupBy(by).cogroup(right.groupBy(by)).applyInArrow(score, schema)
+
+    def _versions(self, side: Vectors) -> Sequence[str]:
+        """The columns that tell apart several states of one key."""
+        return _VALIDITY if self.scorer.as_of and side is self.candidates else ()
+
+    def _schema(self, query_columns: list[str]) -> StructType:
+        rows, key = self.candidates.rows, self.candidates.key
+        left_out = [key, self.candidates.vector, *self.groups, *self._versions(self.candidates)]
+        hit = _hit_type(rows.select(key, *rows.drop(*left_out).columns))
+        carried = self.queries.rows.select(query_columns).schema
+        return StructType([*carried, StructField("hits", ArrayType(hit))]).toNullable()
+
+
+def _check_search(k: int, metric: Metric) -> None:
+    if k < 1:
+        raise ValueError(f"k must be at least 1, not {k}")
+    if metric not in get_args(Metric):
+        raise ValueError(f"Unknown metric {metric!r}")
+
+
+def _hit_type(returned: DataFrame) -> StructType:
+    return StructType([StructField("distance", DoubleType()), *returned.schema])
+
+
+def _large_group_sizes(
+    queries: DataFrame, candidates: DataFrame, groups: list[str], block_rows: int
+) -> DataFrame:
+    """Count the blocks on either side, per group and in total, wherever one is not enough."""
+    is_query = F.col("_is_query")
+    counts = [
+        F.greatest(F.ceil(F.count_if(side) / block_rows), F.lit(1)).alias(name)
+        for name, side in (("_query_blocks", is_query), ("_candidate_blocks", ~is_query))
+    ]
+    return (
+        queries.select(*groups, F.lit(True).alias("_is_query"))
+        .union(candidates.select(*groups, F.lit(False)))
+        .groupingSets([groups, []], *groups)
+        .agg(*counts, (F.grouping_id() > 0).alias("_is_total"))
+        .where("_query_blocks > 1 OR _candidate_blocks > 1")
+    )

@@ -51,7 +51,8 @@ def draw_combinations(
     all_sizes = union_all([_bucket_sizes(name, rows) for name, rows in bucketed.items()]).toArrow()
 
     spark = next(iter(bucketed.values())).sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n / DRAWS_PER_TASK))
+    cores = spark.sparkContext.defaultParallelism
+    tasks = cores * max(math.ceil(n / (cores * DRAWS_PER_TASK)), 1)
     draws = spark.range(0, n, numPartitions=tasks).toDF("row_id")
     for name, rows in bucketed.items():
         sizes = all_sizes.filter(pc.field("vocabulary") == name).sort_by("bucket")
@@ -64,8 +65,7 @@ def draw_combinations(
             slots = _slots(runs.repartition(tasks, "first"), name)
         ticket = F.xxhash64(F.lit(seed).cast("long"), F.lit(name), "row_id")
         slot = F.pmod(ticket, F.lit(pc.sum(sizes["rows"]).as_py()))
-        draws = draws.withColumn("_slot", slot).join(slots, "_slot")
-        draws = draws.drop("_slot")
+        draws = draws.withColumn("_slot", slot).join(slots, "_slot").drop("_slot")
     return draws
 
 

@@ -91,6 +91,11 @@ def gather_lines(lines: DataFrame) -> DataFrame:
     return lines.groupBy("table_id").agg(F.sort_array(F.collect_set(line)).alias("lines"))
 
 
+def has_columns() -> Column:
+    """Tell whether a table's gathered ``lines`` begin with a column."""
+    return ~_ends_columns(F.col("lines")[0].col_name)
+
+
 def table_documents(tables: DataFrame) -> DataFrame:
     """Write two searchable texts for each listed table from its gathered ``lines``.
 
@@ -100,34 +105,24 @@ def table_documents(tables: DataFrame) -> DataFrame:
     ``table_id`` becomes ``id``.
     """
 
-    def first_line(condition) -> Column:
-        return F.get(F.filter("lines", condition), 0)
-
-    def is_table_comment(line: Column) -> Column:
-        return (line.col_name == COMMENT_LABEL) & (line.line_no > F.col("details_start"))
-
-    def is_column(line: Column) -> Column:
-        return F.coalesce(line.line_no < F.col("columns_end"), F.lit(True))
-
     def bullet(name: Column, data_type: Column) -> Column:
         return fill_template(SENTENCE_BULLET, name=name, data_type=data_type)
 
+    end = F.array_position(F.array_append(F.transform("lines.col_name", _ends_columns), True), True)
+    heading = F.array_position("lines.col_name", DETAILS_HEADING)
     sections = {
-        "columns_end": first_line(lambda line: _ends_columns(line.col_name)).line_no,
-        "details_start": first_line(lambda line: line.col_name == DETAILS_HEADING).line_no,
+        "columns": F.slice("lines", 1, end - 1),
+        "details": F.when(heading > 0, F.slice("lines", heading, F.size("lines"))),
     }
-    parts = (
-        tables.withColumns(sections)
-        .withColumn("columns", F.filter("lines", is_column))
-        .select(
-            F.col("table_id").alias("id"),
-            "namespace",
-            "table_name",
-            F.coalesce(first_line(is_table_comment).data_type, F.lit("")).alias("table_comment"),
-            F.col("columns.col_name").alias("column_names"),
-            F.col("columns.data_type").alias("data_types"),
-            F.transform("columns.comment", lambda c: F.coalesce(c, F.lit(""))).alias("comments"),
-        )
+    comment = F.get("details.data_type", F.array_position("details.col_name", COMMENT_LABEL) - 1)
+    parts = tables.withColumns(sections).select(
+        F.col("table_id").alias("id"),
+        "namespace",
+        "table_name",
+        F.coalesce(comment, F.lit("")).alias("table_comment"),
+        F.col("columns.col_name").alias("column_names"),
+        F.col("columns.data_type").alias("data_types"),
+        F.transform("columns.comment", lambda text: F.coalesce(text, F.lit(""))).alias("comments"),
     )
     joined = {name: F.array_join(name, ";") for name in ("column_names", "comments", "data_types")}
     bullets = F.array_join(F.zip_with("column_names", "data_types", bullet), "")

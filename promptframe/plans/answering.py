@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from promptframe.functions.prompts import fill_template
 from promptframe.models.base import Embedder
 from promptframe.models.calls import ModelCallError
-from promptframe.operators.inference import TextModel, ask_until_done
+from promptframe.operators.inference import TextModel
+from promptframe.operators.repetition import ask_until_done
 from promptframe.plans.catalog_docs import describe_tables
 from promptframe.plans.retrieval import context_of, retrieve_by_text
 from promptframe.plans.sql_generation import SQL_TEMPERATURE, SqlBrief, write_sql
@@ -85,13 +86,13 @@ def answer_questions(
     Overwrites ``table`` with each question's last ``sql_text``, the number of ``tries`` and the
     answer or the last ``failure``.
     """
+    # The repair text is null until there is a failed statement to quote.
+    request = F.coalesce(fill_template(REPAIR_TEMPLATE), "question")
+    prompt = brief.prompt(F.col("context"), request)
+    replied = prompt.isNotNull() & F.isnull("error")
+    statement = F.coalesce(brief.statement("reply"), "sql_text")
 
     def ask(pending: DataFrame) -> DataFrame:
-        # The repair text is null until there is a failed statement to quote.
-        request = F.coalesce(fill_template(REPAIR_TEMPLATE), "question")
-        prompt = brief.prompt(F.col("context"), request)
-        replied = prompt.isNotNull() & F.isnull("error")
-        statement = F.coalesce(brief.statement("reply"), "sql_text")
         written = materialize(
             model.reply(pending, prompt, SQL_TEMPERATURE)
             .withColumns({"replied": replied, "sql_text": statement})
@@ -104,8 +105,8 @@ def answer_questions(
     found = search_live_tables(asked, runner.guard, embedder, brief.k, index)
     unset = dict.fromkeys(("sql_text", "statement_id", "failure"), F.lit(None).cast("string"))
     pending = found.select(*asked.columns, context_of().alias("context"), F.lit(0).alias("tries"))
-    final = ask_until_done(pending.withColumns(unset), ask, max_tries)
-    return overwrite_table(runner.with_answers(final), table)
+    final = ask_until_done(pending.withColumns(unset), ["question_id"], ask, max_tries)
+    return overwrite_table(runner.with_answers(final.drop("round_no")), table)
 
 
 def search_live_tables(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from promptframe.operators.table_metadata import (
     column_lines,
     gather_lines,
+    has_columns,
     permanent_tables,
     table_comments,
     table_documents,
@@ -31,7 +32,7 @@ def describe_tables(
 ) -> DataFrame:
     """Return the documents of the permanent tables with columns; see :func:`table_documents`."""
     tables = gather_lines(lines).join(permanent_tables(listing, include), "table_id")
-    return table_documents(tables).where(F.size("column_names") > 0)
+    return table_documents(tables.where(has_columns()))
 
 
 def store_descriptions(

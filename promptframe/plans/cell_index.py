@@ -5,17 +5,21 @@ nearest cells (an inverted file, as in Jégou, Douze and Schmid, 2011). How many
 depends on the data, so it is measured against exact search and not guessed.
 """
 
-from dataclasses import replace
+import json
+from dataclasses import asdict, replace
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promptframe.functions.vectors import euclidean_distance, is_usable
-from promptframe.operators.clustering import Centres, fit_cells
+from promptframe.functions.vectors import is_usable
+from promptframe.operators.clustering import CellSettings, Centres, fit_cells
+from promptframe.operators.matrices import squared_norms, to_matrix
 from promptframe.operators.neighbours import Vectors, merge_hits, ranked_hits, with_nearest
 from promptframe.operators.relational import lookup
-from promptframe.sources.tables import replace_table, table_properties
+from promptframe.sources.tables import replace_table, table_properties, with_suffix
 from promptframe.workspace import materialize
 
 CENTRES_SUFFIX = "_centres"
@@ -27,60 +31,60 @@ class CellIndex:
 
     def __init__(self, spark: SparkSession, name: str):
         """Open an existing index."""
-        self.dimension = int(table_properties(spark, name)["index_dimension"])
+        self.settings = CellSettings(**json.loads(table_properties(spark, name)["cell_settings"]))
         self.members = Vectors(spark.table(name), "id", "embeddings")
-        self.centres = spark.table(name + CENTRES_SUFFIX)
+        self.centres = spark.table(with_suffix(name, CENTRES_SUFFIX))
 
     @classmethod
-    def build(
-        cls, source: DataFrame, name: str, dimension: int, seed: int, cells: int | None = None
-    ) -> Self:
+    def build(cls, source: DataFrame, name: str, settings: CellSettings) -> Self:
         """Cluster the usable ``embeddings`` of ``source`` and replace the index ``name``."""
-        usable = source.select("id", "embeddings").where(is_usable("embeddings", dimension))
-        points = Vectors(materialize(usable.hint("rebalance")), "id", "embeddings")
-        members, centres = fit_cells(points, dimension, seed, cells)
-        replace_table(members, name, {"index_dimension": str(dimension)})
-        replace_table(centres, name + CENTRES_SUFFIX)
+        rows = source.select("id", "embeddings").where(is_usable("embeddings", settings.dimension))
+        members, centres = fit_cells(Vectors(rows, "id", "embeddings"), settings)
+        replace_table(members, name, {"cell_settings": json.dumps(asdict(settings))})
+        replace_table(centres, with_suffix(name, CENTRES_SUFFIX))
         return cls(source.sparkSession, name)
 
     def spread(self) -> DataFrame:
-        """Return each row's ``cell`` and its ``distance`` from that cell's centre."""
-        distance = euclidean_distance(F.col("embeddings"), F.col("centre")).alias("distance")
-        return lookup(self.members.rows, self.centres, "cell").select("id", "cell", distance)
+        """Return each row's ``cell`` and its Euclidean ``distance`` from that cell's centre."""
+        dimension = self.settings.dimension
+
+        @F.arrow_udf("double")
+        def distance(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+            offsets = to_matrix(vectors, dimension) - to_matrix(centres, dimension)
+            return pa.array(np.sqrt(squared_norms(offsets)))
+
+        placed = lookup(self.members.rows, self.centres, "cell")
+        return placed.select("id", "cell", distance("embeddings", "centre").alias("distance"))
 
     def search(
         self, queries: Vectors, k: int, recall: float = 0.97, probes: int | None = None
     ) -> DataFrame:
-        """Return ``rank``, ``id`` and true ``distance`` of nearly the ``k`` nearest rows per query.
+        """Return ``rank``, ``id`` and Euclidean ``distance`` of nearly each query's nearest rows.
 
         Args:
-            recall: The share of the true neighbours that the search should find.
+            recall: The share of the true ``k`` neighbours that the search should find.
             probes: How many cells a query visits; by default enough for ``recall``. It is at
                 least ``k``, which ensures ``k`` hits because no stored cell is empty.
         """
         key, vector = queries.key, queries.vector
-        rows = queries.rows.select(key, vector).where(is_usable(vector, self.dimension))
+        rows = queries.rows.select(key, vector).where(is_usable(vector, self.settings.dimension))
         usable = replace(queries, rows=rows)
-        centres = Centres(self.centres, max(self.centres.count(), 1), self.dimension)
+        centres = Centres(self.centres, max(self.centres.count(), 1), self.settings)
         probes = max(probes or self._calibrate(usable, centres, k, recall), k)
-        visits = centres.assign(usable, "cell", probes).withColumn("cell", F.explode("cell"))
-        found = with_nearest(
-            replace(queries, rows=visits),
-            self.members,
-            dimension=self.dimension,
-            k=k,
-            within=["cell"],
-        )
-        merged = merge_hits(found.drop("cell"), key, k)
+        routes = materialize(centres.assign(usable, "cell", probes))
+        visits = replace(queries, rows=routes.withColumn("cell", F.explode("cell")))
+        merged = merge_hits(self._nearest(visits, k, "cell").drop("cell"), [key], k)
         return ranked_hits(merged).select(key, "rank", "id", "distance")
 
+    def _nearest(self, queries: Vectors, k: int, *within: str) -> DataFrame:
+        dimension = self.settings.dimension
+        return with_nearest(queries, self.members, dimension=dimension, k=k, within=within)
+
     def _calibrate(self, queries: Vectors, centres: Centres, k: int, recall: float) -> int:
         """Search a few random queries exactly and see how many cells away their neighbours lie."""
         drawn = queries.rows.orderBy(F.xxhash64(queries.key)).limit(CALIBRATION_QUERIES)
-        routes = materialize(centres.assign(replace(queries, rows=drawn), "route", centres.count))
-        exact = with_nearest(
-            replace(queries, rows=routes.drop("route")), self.members, dimension=self.dimension, k=k
-        )
-        neighbours = ranked_hits(exact).join(routes.drop(queries.vector), queries.key)
+        sample = replace(queries, rows=materialize(drawn))
+        routes = centres.assign(sample, "route", centres.count).select(queries.key, "route")
+        neighbours = ranked_hits(self._nearest(sample, k)).join(routes, queries.key)
         cells_away = F.array_position("route", F.col("cell"))
         return neighbours.agg(F.percentile_approx(cells_away, recall)).first()[0] or 1

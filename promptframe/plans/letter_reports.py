@@ -152,10 +152,8 @@ def prompt_adherence(letters: DataFrame) -> DataFrame:
 
 
 def _item_requests(letters: DataFrame, per: str) -> DataFrame:
-    return (
-        letters.select("letter_id", per, "final_list")
-        .distinct()
-        .select(per, F.explode(wished_items(letters)).alias("item"))
-        .groupBy(per, "item")
-        .agg(F.count("*").alias("requests"))
-    )
+    lists = letters.select("letter_id", per, "final_list")
+    # A stream's state should hold ids only, whereas a batch is faster grouping by all columns.
+    once = lists.dropDuplicates(["letter_id"]) if lists.isStreaming else lists.distinct()
+    items = once.select(per, F.explode(wished_items(letters)).alias("item"))
+    return items.groupBy(per, "item").agg(F.count("*").alias("requests"))

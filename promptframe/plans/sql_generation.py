@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from promptframe.functions.common import evaluate_once
 from promptframe.functions.prompts import fill_template, instruction_prompt
 from promptframe.functions.responses import completion_text
 from promptframe.functions.sql_text import (
@@ -13,8 +14,9 @@ from promptframe.functions.sql_text import (
     starts_like_query,
     table_mentions,
 )
-from promptframe.operators.inference import RecordedModel, TextModel, ask_until_done
+from promptframe.operators.inference import RecordedModel, TextModel
 from promptframe.operators.relational import lookup, newest_per_key, number_rows, page_of
+from promptframe.operators.repetition import ask_until_done
 from promptframe.operators.table_metadata import permanent_tables
 from promptframe.plans.retrieval import context_of, retrieve
 from promptframe.sources.tables import overwrite_table
@@ -96,24 +98,23 @@ def retry_until_accepted(
     A question also stops when a call fails for good or after ``max_rounds``; its ``sql_text`` is
     null then. ``rounds`` counts the replies that it got.
     """
+    reminder = F.when(F.col("round_no") > 1, REMINDER).otherwise("")
+    prompt = brief.prompt(F.col("context"), F.concat("question", reminder))
+    accepted = evaluate_once(
+        brief.statement("reply"), lambda statement: F.when(starts_like_query(statement), statement)
+    )
+    outcome = {"sql_text": accepted, "unanswered": prompt.isNull() | F.isnotnull("error")}
 
     def ask(pending: DataFrame) -> DataFrame:
-        reminder = F.when(F.col("round_no") > 1, REMINDER).otherwise("")
-        prompt = brief.prompt(F.col("context"), F.concat("question", reminder))
-        answered = prompt.isNotNull() & F.isnull("error")
-        statement = F.col("statement")
-        return (
-            model.reply(pending, prompt, SQL_TEMPERATURE)
-            .withColumn("statement", brief.statement("reply"))
-            .withColumn("rounds", F.col("rounds") + answered.cast("int"))
-            .withColumn("sql_text", F.when(starts_like_query(statement), statement))
-            .withColumn("done", ~answered | F.isnotnull("sql_text"))
-        )
+        replies = model.reply(pending, prompt, SQL_TEMPERATURE).withColumns(outcome)
+        return replies.withColumn("done", F.col("unanswered") | F.isnotnull("sql_text"))
 
     pending = questions.select("question_id", "question", "context").withColumns(
-        {"rounds": F.lit(0), "sql_text": F.lit(None).cast("string")}
+        {"sql_text": F.lit(None).cast("string"), "unanswered": F.lit(False)}
     )
-    return ask_until_done(pending, ask, max_rounds).select("question_id", "rounds", "sql_text")
+    rounds = F.col("round_no") - F.col("unanswered").cast("int")
+    final = ask_until_done(pending, ["question_id"], ask, max_rounds)
+    return final.select("question_id", rounds.alias("rounds"), "sql_text")
 
 
 def ground_tables(statements: DataFrame, listing: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptframe.functions.common import words
-from promptframe.functions.vectors import is_usable
+from promptframe.functions.vectors import usable_or_null
 from promptframe.operators.matrices import from_matrix, squared_norms, to_matrix
 from promptframe.operators.neighbours import Vectors, ranked_hits, with_nearest
 from promptframe.plans.retrieval import retrieve
@@ -93,12 +93,13 @@ class TableRanker:
             ]
             return from_matrix(np.column_stack(parts))
 
-        asked = questions.where(is_usable("query_vector", dimension)).withColumn(
-            "vector", extend_question.asNondeterministic()("query_vector", _word_slots("question"))
+        question_parts = usable_or_null("query_vector", dimension), _word_slots("question")
+        table_parts = usable_or_null("embeddings", dimension), "slots", "picks"
+        asked = questions.withColumn(
+            "vector", extend_question.asNondeterministic()(*question_parts)
         )
-        usable = descriptions.where(is_usable("embeddings", dimension))
-        offered = _candidates(usable, self.picks).withColumn(
-            "vector", extend_table.asNondeterministic()("embeddings", "slots", "picks")
+        offered = _candidates(descriptions, self.picks).withColumn(
+            "vector", extend_table.asNondeterministic()(*table_parts)
         )
         found = with_nearest(
             Vectors(asked.select("question_id", "namespace", "vector"), "question_id", "vector"),

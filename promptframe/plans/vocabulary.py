@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from promptframe.functions.common import strip_ascii_space
 from promptframe.functions.lists import numbered_items, split_names
 from promptframe.functions.prompts import chat_messages
-from promptframe.operators.inference import RecordedModel, TextModel, ask_until_done
+from promptframe.operators.inference import RecordedModel, TextModel
 from promptframe.operators.relational import number_rows
+from promptframe.operators.repetition import ask_until_done
 from promptframe.sources.tables import overwrite_table
 from promptframe.workspace import materialize
 
@@ -72,12 +73,12 @@ def top_up_vocabulary(
     A prompt also stops when a call fails for good or after ``max_rounds``. Returns one row per
     entry, with ``pos`` in order of collection and the ``round_no`` that supplied it.
     """
+    offered = F.array_remove(F.coalesce(_entries("reply"), F.array()), "")
+    room = _wanted() - F.size("collected")
+    fresh = F.slice(F.array_except(offered, "collected.item"), 1, room)
+    added = F.transform(fresh, lambda item: F.struct(item.alias("item"), "round_no"))
 
     def ask(pending: DataFrame) -> DataFrame:
-        offered = F.array_remove(F.coalesce(_entries("reply"), F.array()), "")
-        room = _wanted() - F.size("collected")
-        fresh = F.slice(F.array_except(offered, "collected.item"), 1, room)
-        added = F.transform(fresh, lambda item: F.struct(item.alias("item"), "round_no"))
         return (
             _ask_for_lists(pending, model)
             .withColumn("collected", F.concat("collected", added))
@@ -87,7 +88,7 @@ def top_up_vocabulary(
     nothing = F.array().cast("array<struct<item: string, round_no: int>>")
     pending = _distinct_prompts(prompts).withColumn("collected", nothing)
     return (
-        ask_until_done(pending, ask, max_rounds)
+        ask_until_done(pending, ["kind", "prompt"], ask, max_rounds)
         .select("kind", "prompt", F.posexplode("collected").alias("pos", "entry"))
         .select("kind", "prompt", "pos", "entry.*")
     )

@@ -16,22 +16,20 @@ from promptframe.sources.tables import overwrite_table
 MIN_LISTED_SHARE = 0.5
 
 # From an article to the next conjunction or punctuation mark.
-_PHRASE = r"(?i)\b(?:an?|the|some)((?: ++(?!(?:and|or)\b)[^\s,.;:!?\"]++)++)"
+_WORD = r"(?!(?:and|or)\s)[^\s,.;:!?\"]++"
+_PHRASE = rf"(?i)\s(?:an?|the|some) ++({_WORD}(?: ++{_WORD})*+)"
 
 
 def learn_item_words(letters: DataFrame, min_share: float = MIN_LISTED_SHARE) -> DataFrame:
     """Find each ``last_word`` for which at least ``min_share`` of the phrases are listed items."""
-
-    def label(phrase: Column) -> Column:
-        is_listed = F.array_contains("items", F.lower(phrase))
-        return F.struct(_last_word(phrase).alias("last_word"), is_listed.alias("is_listed"))
-
+    phrase = F.col("phrase")
     return (
         letters.where(_has_list())
-        .withColumn("items", wished_items(letters))
-        .select(F.inline(F.transform(_phrases("letters"), label)))
+        .select(wished_items(letters).alias("items"), F.lower("letters").alias("text"))
+        .select("items", F.explode(_phrases("text")).alias("phrase"))
+        .withColumns({"last_word": _last_word(phrase), "listed": F.array_contains("items", phrase)})
         .groupBy("last_word")
-        .agg(F.avg(F.col("is_listed").cast("int")).alias("listed_share"))
+        .agg(F.avg(F.col("listed").cast("int")).alias("listed_share"))
         .where(F.col("listed_share") >= min_share)
     )
 
@@ -74,7 +72,7 @@ def _has_list() -> Column:
 
 
 def _phrases(text: str) -> Column:
-    return F.transform(F.regexp_extract_all(text, F.lit(_PHRASE)), lambda phrase: F.trim(phrase))
+    return F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(_PHRASE))
 
 
 def _last_word(phrase: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptframe.functions.vectors import is_usable
+from promptframe.operators.clustering import CellSettings
 from promptframe.operators.neighbours import Vectors, nearest_to_vector, ranked_hits
 from promptframe.plans import retrieval
 from promptframe.plans.catalog_docs import store_sentences
@@ -183,13 +184,14 @@ LEFT JOIN (
 
 def cluster_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the description vectors into cells of similar tables, and store the cells' centres."""
-    return _cell_index(spark, data_dir).spread()
+    return _cell_index(spark, data_dir, CellSettings(DIMENSION, SEED)).spread()
 
 
 def approx_knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find nearly the two nearest descriptions for every question, across all namespaces."""
     queries = Vectors(_questions(spark, data_dir), "question_id", "query_vector")
-    return _cell_index(spark, data_dir).search(queries, k=2)
+    settings = CellSettings(DIMENSION, SEED, metric="cosine", max_passes=2)
+    return _cell_index(spark, data_dir, settings).search(queries, k=2)
 
 
 def learn_text_embedder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,6 +224,6 @@ def _descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "embedded_descriptions")
 
 
-def _cell_index(spark: SparkSession, data_dir: str) -> CellIndex:
+def _cell_index(spark: SparkSession, data_dir: str, settings: CellSettings) -> CellIndex:
     name = new_table_name(spark, "cell_index")
-    return CellIndex.build(_descriptions(spark, data_dir), name, DIMENSION, SEED)
+    return CellIndex.build(_descriptions(spark, data_dir), name, settings)

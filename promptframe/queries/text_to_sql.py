@@ -9,19 +9,13 @@ from promptframe.operators.inference import ClientModel, RecordedModel
 from promptframe.plans import answering, sql_generation
 from promptframe.queries import sql_fragments as sql
 from promptframe.queries.settings import EMBEDDER, SQL_BRIEF
-from promptframe.sources.datasets import DIMENSION, SCHEMAS, dataset_path, read_dataset
-from promptframe.sources.query_guard import QueryGuard
-from promptframe.sources.statement_runner import StatementRunner
-from promptframe.sources.tables import qualify, register_files
-from promptframe.workspace import new_folder, new_namespace, new_table_name
-
-# The namespace that questions about the letters name, and its tables with their comments.
-LETTER_NAMESPACE = "mailroom.wishes"
-LETTER_TABLES = {
-    "wish_letters": "Wish letters written by kids, one row per letter",
-    "kid_names": "First names to draw from",
-    "gift_topics": "Gift themes to draw from",
-}
+from promptframe.queries.wishes_namespace import (
+    letter_namespace,
+    letter_questions,
+    statement_runner,
+)
+from promptframe.sources.datasets import DIMENSION, read_dataset
+from promptframe.workspace import new_table_name
 
 EXAMPLE_QUESTION = "How many wish letters per name, for Elijah and Gabriel?"
 EXAMPLE_CLIENT = ScriptedClient(
@@ -36,7 +30,7 @@ _REPLIES = f"""(
     SELECT DISTINCT question_id, attempt, {sql.COMPLETION_TEXT} AS reply,
            {sql.plain_statement("reply")} AS statement
     FROM question_calls WHERE kind = 'completion')"""
-_LAST_STATEMENTS = f"""(
+LAST_STATEMENTS = f"""(
     SELECT question_id, statement FROM {_REPLIES}
     QUALIFY attempt = max(attempt) OVER (PARTITION BY question_id))"""
 _NOT_CODE = r"""''(?:[^''\\]|\\.?)*''?|"(?:[^"\\]|\\.?)*"?|--[^\n]*|/\*.*?(?:\*/|$)|`([^`]*)`?"""
@@ -44,7 +38,7 @@ _NOT_CODE = r"""''(?:[^''\\]|\\.?)*''?|"(?:[^"\\]|\\.?)*"?|--[^\n]*|/\*.*?(?:\*/
 
 def answer_question(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer one question about the letters: retrieve a table, have SQL written, check, run."""
-    namespace = _letter_namespace(spark, data_dir)
+    namespace = letter_namespace(spark, data_dir)
     answer = answering.answer_question(
         spark, EXAMPLE_QUESTION, EMBEDDER, ClientModel(EXAMPLE_CLIENT), namespace, brief=SQL_BRIEF
     )
@@ -61,22 +55,22 @@ def answer_question_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the last logged SQL of every question about the letters, and store the answers."""
     replies = sql_generation.last_replies(_calls(spark, data_dir))
     statements = (
-        _letter_questions(spark, data_dir)
+        letter_questions(spark, data_dir)
         .join(replies, "question_id", "left")
         .select("question_id", sql_text.extract_sql("reply").alias("sql_text"))
     )
     table = new_table_name(spark, "answers")
-    stored = answering.answer_statements(statements, _runner(spark, data_dir), table)
+    stored = answering.answer_statements(statements, statement_runner(spark, data_dir), table)
     return stored.select("question_id", "answered", "result_rows", "result")
 
 
 def repair_sql_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the questions about the letters, sending failing SQL back with its error."""
     stored = answering.answer_questions(
-        _letter_questions(spark, data_dir),
+        letter_questions(spark, data_dir),
         EMBEDDER,
         sql_generation.recorded_attempts(_calls(spark, data_dir)),
-        _runner(spark, data_dir),
+        statement_runner(spark, data_dir),
         new_table_name(spark, "answers"),
     )
     return stored.select(
@@ -101,7 +95,7 @@ GENERATE_SQL_SQL = f"""
 SELECT question_id, id AS context_id, {sql.sql_prompt("table_description")} AS prompt,
        if(prompt IS NULL, NULL, statement) AS sql_text
 FROM questions LEFT JOIN (FROM {sql.ranked_by_distance()} WHERE rank = 1) USING (question_id)
-LEFT JOIN {_LAST_STATEMENTS} USING (question_id)
+LEFT JOIN {LAST_STATEMENTS} USING (question_id)
 """
 
 
@@ -187,7 +181,7 @@ WITH mentions AS (
     SELECT *, unnest(regexp_extract_all(code, '\b(?:from|join) +([a-z0-9_.]+)', 1)) AS table_ref
     FROM (SELECT question_id, namespace,
                  regexp_replace(replace(lower(statement), '`', ''), '''[^'']*''', ' ', 'g') AS code
-          FROM questions JOIN {_LAST_STATEMENTS} USING (question_id))
+          FROM questions JOIN {LAST_STATEMENTS} USING (question_id))
 )
 SELECT DISTINCT question_id, table_ref, EXISTS (
     FROM catalog_listing AS listed
@@ -200,21 +194,3 @@ FROM mentions WHERE NOT list_contains(regexp_extract_all(code, '(\w+) as \(', 1)
 
 def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "question_calls")
-
-
-def _letter_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "questions").where(F.col("namespace") == LETTER_NAMESPACE)
-
-
-def _letter_namespace(spark: SparkSession, data_dir: str) -> str:
-    """Return a new namespace whose tables point at the letter datasets where they lie."""
-    namespace = new_namespace(spark, "wishes")
-    for table, comment in LETTER_TABLES.items():
-        path = dataset_path(data_dir, table)
-        register_files(spark, qualify(namespace, table), path, SCHEMAS[table], comment)
-    return namespace
-
-
-def _runner(spark: SparkSession, data_dir: str) -> StatementRunner:
-    guard = QueryGuard(spark, _letter_namespace(spark, data_dir))
-    return StatementRunner(guard, new_folder(spark, "answers"))

@@ -1,5 +1,7 @@
 """Helpers around the Spark session."""
 
+import threading
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -19,6 +21,7 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 
@@ -39,8 +42,31 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
-def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+@contextmanager
+def cancel_after(spark: SparkSession, seconds: float | None) -> Iterator[None]:
+    """Cancel the jobs that this thread starts inside the block once ``seconds`` have passed."""
+    context, tag, finished = spark.sparkContext, uuid.uuid4().hex, threading.Event()
+
+    def watch() -> None:
+        # A query runs as a series of jobs, so cancel until one of them is caught.
+        pause = seconds
+        while not finished.wait(pause):
+            context.cancelJobsWithTag(tag)
+            pause = 1.0
+
+    context.addJobTag(tag)
+    threading.Thread(target=watch, daemon=True).start()
+    try:
+        yield
+    finally:
+        finished.set()
+        context.removeJobTag(tag)
+
+
+def literal_rows(
+    spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str
+) -> DataFrame:
     """Make a DataFrame of a few rows through Arrow, so that scanning it starts no Python worker."""
-    fields = StructType.fromDDL(schema)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

@@ -9,6 +9,7 @@ import json
 import re
 from collections.abc import Iterator, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -93,7 +94,8 @@ class QueryGuard:
 
 def summary(error: Exception) -> str:
     """Return the first line of an error, which for Spark's errors says what went wrong."""
-    return str(error).strip().partition("\n")[0] or type(error).__name__
+    text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    return text.strip().partition("\n")[0] or type(error).__name__
 
 
 def _parts(printed_name: str) -> list[str]:

@@ -6,13 +6,12 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from py4j.protocol import Py4JJavaError
-from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promptframe.operators.relational import lookup
-from promptframe.session import literal_rows
+from promptframe.session import cancel_after, literal_rows
 from promptframe.sources.query_guard import QueryGuard, RefusedStatementError, summary
 
 STATEMENTS_IN_FLIGHT = 8
@@ -31,10 +30,21 @@ class StatementRunner:
     Only the application can start a query, so the statements' texts stream through it in bounded
     chunks. The answers never do: executors write each to its own folder under ``folder``, one line
     of text per row, with the cells joined by '|'.
+
+    Args:
+        in_flight: How many statements run at the same time.
+        time_limit: Seconds after which a runaway statement is cancelled and counts as failed.
     """
 
-    def __init__(self, guard: QueryGuard, folder: str, in_flight: int = STATEMENTS_IN_FLIGHT):
-        self.guard, self.spark, self.in_flight = guard, guard.spark, in_flight
+    def __init__(
+        self,
+        guard: QueryGuard,
+        folder: str,
+        in_flight: int = STATEMENTS_IN_FLIGHT,
+        time_limit: float | None = None,
+    ):
+        self.guard, self.spark = guard, guard.spark
+        self.in_flight, self.time_limit = in_flight, time_limit
         self.folder = f"{folder}/{uuid.uuid4().hex}"
         self._any_outcome = self._any_answer = False
 
@@ -47,12 +57,11 @@ class StatementRunner:
             .distinct()
             .join(self._outcomes(), "statement_id", "left_anti")
         )
-        run_one = inheritable_thread_target(self.spark)(self._run_one)
         with ThreadPoolExecutor(self.in_flight) as pool:
             for chunk in itertools.batched(unseen.toLocalIterator(), STATEMENTS_PER_CHUNK):
-                outcomes = list(pool.map(run_one, chunk))
+                outcomes = list(pool.map(self._run_one, chunk))
                 recorded = literal_rows(self.spark, outcomes, _OUTCOMES_SCHEMA)
-                recorded.write.parquet(f"{self.folder}/outcomes", mode="append")
+                recorded.coalesce(1).write.parquet(f"{self.folder}/outcomes", mode="append")
                 self._any_outcome = True
         failure = F.when(F.isnull("sql_text"), NO_STATEMENT).otherwise(F.col("failure"))
         return lookup(identified, self._outcomes(), "statement_id").withColumn("failure", failure)
@@ -91,7 +100,8 @@ class StatementRunner:
             rows = rows.toDF(*(f"cell_{place}" for place in range(len(rows.columns))))
             cells = [F.coalesce(F.col(cell).cast("string"), F.lit("NULL")) for cell in rows.columns]
             lines = rows.select(F.concat_ws("|", *cells).alias("line"))
-            lines.write.parquet(self._answer_folder(statement_id))
+            with cancel_after(self.spark, self.time_limit):
+                lines.write.parquet(self._answer_folder(statement_id))
         except (RefusedStatementError, PySparkException, Py4JJavaError) as error:
             return statement_id, summary(error)
         self._any_answer = True

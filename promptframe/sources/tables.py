@@ -30,6 +30,11 @@ def qualify(namespace: str, table: str) -> str:
     return f"{namespace}.{quote(table)}"
 
 
+def with_suffix(name: str, suffix: str) -> str:
+    """Return the name of a companion table, whether or not ``name`` is quoted."""
+    return f"{name[:-1]}{suffix}`" if name.endswith("`") else name + suffix
+
+
 def read_table(spark: SparkSession, name: str, namespace: str | None = None) -> DataFrame:
     """Read a table by its qualified name, or by its bare name relative to ``namespace``."""
     return spark.table(qualify(namespace, name) if namespace else name)
@@ -83,7 +88,7 @@ def replace_table(
 def register_files(
     spark: SparkSession, name: str, path: str, schema: str, comment: str | None = None
 ) -> None:
-    """Make existing Parquet files a catalog table without copying them."""
+    """Make existing Parquet files a catalog table, uncopied. ``path`` must be absolute."""
     spark.catalog.createTable(name, path, "parquet", StructType.fromDDL(schema), comment)
 
 

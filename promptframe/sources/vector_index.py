@@ -20,6 +20,7 @@ from promptframe.operators.inference import embed_text
 from promptframe.operators.matrices import Metric
 from promptframe.operators.neighbours import Vectors, nearest_to_vector, with_nearest
 from promptframe.sources.batch_tables import KeyedTable
+from promptframe.sources.tables import with_suffix
 
 QUARANTINE_SUFFIX = "_quarantine"
 
@@ -49,7 +50,7 @@ class VectorIndex:
         if not stored:
             raise ValueError(f"{name} is not a vector index")
         self.settings = IndexSettings(**{**stored, "dimension": int(stored["dimension"])})
-        self.quarantine = KeyedTable(spark, name + QUARANTINE_SUFFIX)
+        self.quarantine = KeyedTable(spark, with_suffix(name, QUARANTINE_SUFFIX))
 
     @classmethod
     def build(cls, source: DataFrame, name: str, settings: IndexSettings) -> Self:
@@ -62,7 +63,7 @@ class VectorIndex:
         rows = as_oldest_changes(source)
         KeyedTable.replace(
             _rejected(rows, settings),
-            name + QUARANTINE_SUFFIX,
+            with_suffix(name, QUARANTINE_SUFFIX),
             key_columns=",".join([settings.key, *CHANGE_ORDER]),
         )
         KeyedTable.replace(

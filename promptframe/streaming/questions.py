@@ -5,7 +5,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from promptframe.operators.inference import TextModel
-from promptframe.operators.relational import lookup
 from promptframe.plans.sql_generation import SqlBrief, retrieve_and_write_sql
 from promptframe.sources.batch_tables import BatchTable
 from promptframe.streaming.runner import StreamOptions, start_stream
@@ -30,10 +29,7 @@ def follow_questions(
     statements = BatchTable.open_or_create(questions.sparkSession, table, schema)
 
     def commit(batch: DataFrame, label: str) -> bool:
-        # Only the namespaces that this batch asks about need their vectors scored.
-        namespaces = batch.select("namespace").distinct()
-        asked_about = lookup(descriptions, namespaces, "namespace", "left_semi")
-        written = retrieve_and_write_sql(batch, asked_about, model, dimension, brief)
+        written = retrieve_and_write_sql(batch, descriptions, model, dimension, brief)
         return statements.append(written.select(schema.names), label)
 
     return start_stream(questions, commit, options)

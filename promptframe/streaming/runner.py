@@ -27,10 +27,13 @@ class StreamOptions:
         checkpoint: A shared folder. Started again with it, the stream goes on where it stopped.
         interval: Time between micro-batches, such as '1 minute'. With None, the stream works
             through what has arrived and then stops.
+        state_partitions: How many partitions an aggregation's state has, which is fixed at its
+            first start. With None, the session's number of shuffle partitions.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
 
 def start_stream(rows: DataFrame, commit: Commit, options: StreamOptions) -> StreamingQuery:
@@ -52,8 +55,10 @@ def start_aggregation(totals: DataFrame, commit: Commit, options: StreamOptions)
         return committed
 
     spark = totals.sparkSession
-    unset = {key: value for key, value in _STATE_ON_DISK.items() if not spark.conf.get(key, None)}
-    with session_settings(spark, unset):
+    settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_ON_DISK.items()}
+    if options.state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
+    with session_settings(spark, settings):
         return _start(totals, commit_or_drain, options, "update")
 
 
