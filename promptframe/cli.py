@@ -1,4 +1,4 @@
-"""Run the ready-made queries from the command line."""
+"""Run a ready-made query, or ask a question about your own tables."""
 
 import argparse
 import inspect
@@ -8,6 +8,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from promptframe.plans.answering import answer_question
 from promptframe.queries import (
     catalog,
     hosted,
@@ -17,6 +18,7 @@ from promptframe.queries import (
     text_to_sql,
     vocabulary,
 )
+from promptframe.queries.hosted_settings import hosted_embedder, hosted_model
 from promptframe.session import local_session, session_settings
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -39,36 +41,62 @@ def available_queries() -> dict[str, Query]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """List the queries, or run one and show or store its result."""
-    queries = available_queries()
-    arguments = _parser(list(queries)).parse_args(argv)
+    """Carry out one command."""
+    arguments = _parser().parse_args(argv)
     if arguments.command == "list":
-        for name, query in queries.items():
-            print(f"{name:30} {inspect.getdoc(query)}")
+        queries = available_queries().items()
+        print("\n".join(f"{name:30} {inspect.getdoc(query)}" for name, query in queries))
         return
+    builder = SparkSession.builder.appName("promptframe")
+    spark = local_session(arguments.cores) if arguments.cores else builder.getOrCreate()
+    with session_settings(spark, dict(arguments.conf)):
+        arguments.action(spark, arguments)
 
-    if arguments.cores:
-        spark = local_session(arguments.cores)
-    else:
-        spark = SparkSession.builder.appName(f"promptframe {arguments.query}").getOrCreate()
+
+def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     local = Path(arguments.data_dir)
     data_dir = str(local.resolve()) if local.is_dir() else arguments.data_dir
-    with session_settings(spark, dict(setting.split("=", 1) for setting in arguments.conf)):
-        result = queries[arguments.query](spark, data_dir)
-        if arguments.output:
-            result.write.parquet(arguments.output)
-        else:
-            result.show(truncate=60)
+    _deliver(available_queries()[arguments.query](spark, data_dir), arguments.output)
+
+
+def _ask(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    embedder, model = hosted_embedder(spark), hosted_model(spark)
+    answer = answer_question(spark, arguments.question, embedder, model, arguments.namespace)
+    print(answer.sql)
+    _deliver(answer.rows, arguments.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=60)
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value
 
 
-def _parser(names: list[str]) -> argparse.ArgumentParser:
+def _parser() -> argparse.ArgumentParser:
+    shared = argparse.ArgumentParser(add_help=False)
+    shared.add_argument("--output", help="a new folder for the result; else a few rows are shown")
+    shared.add_argument("--cores", type=int, help="run on this machine with so many cores")
+    shared.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE")
+
     parser = argparse.ArgumentParser(prog="promptframe", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the queries and what they do")
-    run = commands.add_parser("run", help="run one query")
-    run.add_argument("query", choices=names, metavar="QUERY")
+
+    run = commands.add_parser("run", parents=[shared], help="run one query")
+    run.add_argument("query", choices=available_queries(), metavar="QUERY")
     run.add_argument("data_dir", help="the folder that holds the input datasets")
-    run.add_argument("--output", help="a new folder for the result; otherwise a few rows are shown")
-    run.add_argument("--cores", type=int, help="run on this machine with so many cores")
-    run.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a setting")
+    run.set_defaults(action=_run)
+
+    ask = commands.add_parser("ask", parents=[shared], help="answer a question with hosted models")
+    ask.add_argument("question")
+    ask.add_argument("--namespace", help="whose tables to use; by default the current one")
+    ask.set_defaults(action=_ask)
     return parser

@@ -33,9 +33,5 @@ def norm(vector: Column) -> Column:
 
 
 def _all_finite(vector: Column | str) -> Column:
-    # array_contains compiles to a plain loop, unlike forall, and gives null for a null element.
-    nan, above, below = (
-        F.array_contains(vector, F.lit(value).cast("float"))
-        for value in (math.nan, math.inf, -math.inf)
-    )
-    return (nan | above | below).eqNullSafe(False)
+    # Spark orders NaN above infinity, and a null element makes the result null.
+    return F.forall(vector, lambda x: F.abs(x) < F.lit(math.inf).cast("float")).eqNullSafe(True)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 Aggregate = Callable[[str], Column]
 
+BROADCAST_KEYS = 1_000_000
 PAGE_BITS = 14
 
 
@@ -27,6 +28,22 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.groupBy(*keys).agg(newest).select(*keys, "_newest.*").select(rows.columns)
 
 
+def with_updates(
+    rows: DataFrame, updates: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Return :func:`newest_per_key` over ``rows``, whose keys are unique, and ``updates``.
+
+    If the updates count few beside the rows, their keys are broadcast, and only the rows that they
+    touch are shuffled.
+    """
+    if rows.count() <= BROADCAST_KEYS or updates.count() > BROADCAST_KEYS:
+        return newest_per_key(rows.union(updates), keys, order)
+    touched = F.broadcast(updates.select(F.struct(*keys).alias("_key")))
+    is_touched = F.struct(*keys) == F.col("_key")
+    contested = rows.join(touched, is_touched, "left_semi").union(updates)
+    return rows.join(touched, is_touched, "left_anti").union(newest_per_key(contested, keys, order))
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int
 ) -> DataFrame:
@@ -49,6 +66,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "l
     return rows.join(table.hint("rebalance"), on, how)
 
 
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep the rows that have one of ``keys``. If these count few, ``rows`` are not shuffled."""
+    few = keys.count() <= BROADCAST_KEYS
+    return rows.join(F.broadcast(keys) if few else keys.distinct(), keys.columns, "left_semi")
+
+
 def page_of(position: str) -> Column:
     """Cut an integer sequence into pages for :func:`over_earlier_rows`."""
     return F.shiftright(position, PAGE_BITS)

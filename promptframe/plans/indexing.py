@@ -17,7 +17,7 @@ from promptframe.operators.changes import (
     latest_changes,
 )
 from promptframe.operators.inference import embed_text
-from promptframe.operators.matrices import Metric
+from promptframe.operators.relational import with_keys
 from promptframe.operators.table_metadata import permanent_tables
 from promptframe.plans.catalog_docs import store_descriptions
 from promptframe.sources.batch_tables import BatchTable, KeyedTable
@@ -36,17 +36,12 @@ def embed_descriptions(
 
 
 def index_descriptions(
-    descriptions: DataFrame,
-    embedder: Embedder,
-    namespace: str,
-    metric: Metric = "cosine",
-    policy: CallPolicy = CallPolicy(),
+    descriptions: DataFrame, embedder: Embedder, name: str, policy: CallPolicy = CallPolicy()
 ) -> VectorIndex:
-    """Replace ``embedded_descriptions`` and ``description_index`` in ``namespace``."""
-    table = f"{namespace}.embedded_descriptions"
-    embedded = embed_descriptions(descriptions, embedder, table, policy)
-    settings = IndexSettings(embedder.dimension, metric, embedder.name)
-    return VectorIndex.build(embedded, f"{namespace}.description_index", settings)
+    """Embed the descriptions straight into the index ``name``, which compares them by cosine."""
+    texts = descriptions.select("id", "namespace", "table_description")
+    embedded = materialize(embed_text(texts, "table_description", embedder, policy=policy))
+    return VectorIndex.build(embedded, name, IndexSettings.for_embedder(embedder))
 
 
 def index_catalog(
@@ -57,9 +52,14 @@ def index_catalog(
     include: Sequence[str] | None = None,
     policy: CallPolicy = CallPolicy(),
 ) -> VectorIndex:
-    """Describe, embed and index a catalog's tables, storing each stage in ``namespace``."""
-    descriptions = store_descriptions(listing, lines, f"{namespace}.descriptions", include)
-    return index_descriptions(descriptions, embedder, namespace, policy=policy)
+    """Describe, embed and index a catalog's tables, or those named in ``include``.
+
+    Replaces ``descriptions``, ``embedded_descriptions`` and ``description_index`` in ``namespace``.
+    """
+    described = store_descriptions(listing, lines, f"{namespace}.descriptions", include)
+    embedded = embed_descriptions(described, embedder, f"{namespace}.embedded_descriptions", policy)
+    settings = IndexSettings.for_embedder(embedder)
+    return VectorIndex.build(embedded, f"{namespace}.description_index", settings)
 
 
 def start_embedded_table(
@@ -91,7 +91,7 @@ def refresh_embeddings(
     require_embedder(target, embedder)
     version = F.struct(*CHANGE_ORDER)
     held = F.struct(version.alias("version"), "is_deleted", "table_description", "embeddings")
-    current = target.read(with_deletes=True).select("id", held.alias("held"))
+    touched = with_keys(target.read(with_deletes=True), changes.select("id"))
     is_new_text = (
         F.isnull("held")
         | F.col("held.is_deleted")
@@ -99,7 +99,7 @@ def refresh_embeddings(
     )
     due = (
         latest_changes(changes, ["id", "table_description"])
-        .join(current, "id", "left")
+        .join(touched.select("id", held.alias("held")), "id", "left")
         .where(F.isnull("held") | (version > F.col("held.version")))
         .withColumn("refreshed", ~F.col("is_deleted") & is_new_text)
     )

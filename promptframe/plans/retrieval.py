@@ -84,10 +84,9 @@ def assemble_contexts(
 
 def hit_rates(questions: DataFrame, descriptions: DataFrame, dimension: int) -> DataFrame:
     """Measure per namespace how often the table that the asker picked is ranked first or second."""
-    labelled = _searchable(questions, "picked_id").where(F.isnotnull("picked_id"))
-    rank = F.array_position("hits.id", F.col("picked_id"))
+    rank = F.col("picked_rank")
     return (
-        retrieve(labelled, descriptions, dimension, k=2, columns=())
+        _rank_picks(questions, descriptions, dimension, k=2)
         .groupBy("namespace")
         .agg(
             F.count("*").alias("labelled"),
@@ -98,6 +97,21 @@ def hit_rates(questions: DataFrame, descriptions: DataFrame, dimension: int) ->
     )
 
 
+def confused_tables(questions: DataFrame, descriptions: DataFrame, dimension: int) -> DataFrame:
+    """Count how often each table is retrieved in place of the one that the asker picked.
+
+    The pairs with the most ``misses`` are the descriptions to tell apart first, and
+    ``example_question_id`` shows a case.
+    """
+    return (
+        _rank_picks(questions, descriptions, dimension, k=1)
+        .where("picked_rank = 0")
+        .withColumn("retrieved_id", F.explode("hits.id"))
+        .groupBy("namespace", "picked_id", "retrieved_id")
+        .agg(F.count("*").alias("misses"), F.min("question_id").alias("example_question_id"))
+    )
+
+
 def stale_contexts(
     questions: DataFrame, descriptions: DataFrame, changes: DataFrame, dimension: int
 ) -> DataFrame:
@@ -178,5 +192,12 @@ def _repair_vectors(questions: DataFrame, calls: DataFrame, dimension: int) -> D
     return joined.withColumn("origin", origin).withColumns(chosen).drop("offered")
 
 
+def _rank_picks(questions: DataFrame, descriptions: DataFrame, dimension: int, k: int) -> DataFrame:
+    """Search for the labelled questions and add ``picked_rank``, which is 0 beyond the hits."""
+    labelled = _searchable(questions, "picked_id").where(F.isnotnull("picked_id"))
+    found = retrieve(labelled, descriptions, dimension, k, columns=())
+    return found.withColumn("picked_rank", F.array_position("hits.id", F.col("picked_id")))
+
+
 def _searchable(questions: DataFrame, *extras: str) -> DataFrame:
     return questions.select("question_id", "namespace", "query_vector", *extras)

@@ -11,6 +11,7 @@ from promptframe.functions.responses import completion_text
 from promptframe.functions.sql_text import (
     extract_sql,
     extract_sql_robust,
+    screen_sql,
     starts_like_query,
     table_mentions,
 )
@@ -91,15 +92,19 @@ def generate_sql(
 
 
 def retry_until_accepted(
-    questions: DataFrame, model: TextModel, brief: SqlBrief = SqlBrief(), max_rounds: int | None = 3
+    questions: DataFrame,
+    model: TextModel,
+    brief: SqlBrief = SqlBrief(),
+    max_rounds: int | None = 3,
+    context: str = "context",
 ) -> DataFrame:
-    """Ask about each ``question`` and its ``context`` until a reply holds a query.
+    """Ask about each ``question``, with the column ``context``, until a reply holds a query.
 
     A question also stops when a call fails for good or after ``max_rounds``; its ``sql_text`` is
-    null then. ``rounds`` counts the replies that it got.
+    null then. ``rounds`` counts the replies that it got. One without a context is never sent.
     """
-    reminder = F.when(F.col("round_no") > 1, REMINDER).otherwise("")
-    prompt = brief.prompt(F.col("context"), F.concat("question", reminder))
+    reminder = F.when(F.col("round_no") > 1, REMINDER)
+    prompt = brief.prompt(F.col(context), F.concat_ws("", "question", reminder))
     accepted = evaluate_once(
         brief.statement("reply"), lambda statement: F.when(starts_like_query(statement), statement)
     )
@@ -109,7 +114,7 @@ def retry_until_accepted(
         replies = model.reply(pending, prompt, SQL_TEMPERATURE).withColumns(outcome)
         return replies.withColumn("done", F.col("unanswered") | F.isnotnull("sql_text"))
 
-    pending = questions.select("question_id", "question", "context").withColumns(
+    pending = questions.select("question_id", "question", context).withColumns(
         {"sql_text": F.lit(None).cast("string"), "unanswered": F.lit(False)}
     )
     rounds = F.col("round_no") - F.col("unanswered").cast("int")
@@ -132,6 +137,34 @@ def ground_tables(statements: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
+def report_sql_quality(statements: DataFrame, listing: DataFrame) -> DataFrame:
+    """Count per ``namespace`` how the ``sql_text`` of its questions fares before it is run.
+
+    A statement is ``missing``, ``not_query``, ``dangerous`` (it would write or reach outside),
+    ``invents_table`` (it names a table that the namespace lacks) or else ``plausible``.
+    """
+    inventing = (
+        ground_tables(statements, listing)
+        .groupBy("question_id")
+        .agg(F.bool_or(~F.col("is_listed")).alias("invents"))
+    )
+    verdict, invents = F.col("verdict"), F.col("invents").eqNullSafe(True)
+    outcomes = {
+        "missing": verdict == "empty",
+        "not_query": verdict == "not_query",
+        "dangerous": verdict.isin("writes", "unsafe"),
+        "invents_table": (verdict == "ok") & invents,
+        "plausible": (verdict == "ok") & ~invents,
+    }
+    counts = [F.count_if(outcome).alias(name) for name, outcome in outcomes.items()]
+    return (
+        statements.select("question_id", "namespace", screen_sql("sql_text").alias("verdict"))
+        .join(inventing, "question_id", "left")
+        .groupBy("namespace")
+        .agg(F.count("*").alias("questions"), *counts)
+    )
+
+
 def logged_replies(calls: DataFrame) -> DataFrame:
     """Return ``question_id``, ``attempt`` and the ``reply`` of each distinct completion call."""
     reply = completion_text("response").alias("reply")
@@ -144,6 +177,12 @@ def last_replies(calls: DataFrame) -> DataFrame:
     return last.select("question_id", completion_text("response").alias("reply"))
 
 
+def last_statements(questions: DataFrame, calls: DataFrame, brief: SqlBrief) -> DataFrame:
+    """Return each question's ``namespace`` and the ``sql_text`` of its last reply, if any."""
+    replied = questions.join(last_replies(calls), "question_id", "left")
+    return replied.select("question_id", "namespace", brief.statement("reply").alias("sql_text"))
+
+
 def recorded_attempts(calls: DataFrame) -> RecordedModel:
     """Replay each question's logged replies by rising attempt, one each time that it is asked."""
     numbered = number_rows(

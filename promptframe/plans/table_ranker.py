@@ -56,7 +56,7 @@ class TableRanker:
         weights = NEAREST_ONLY
         if pairs.count() >= MIN_TRAINING_PAIRS:
             regression = GeneralizedLinearRegression(
-                family="binomial", fitIntercept=False, regParam=1e-4, tol=1e-2
+                family="binomial", fitIntercept=False, regParam=1e-4, tol=0.1
             )
             examples = pairs.withColumn("features", array_to_vector("features"))
             weights = regression.fit(examples).coefficients.toArray().tolist()

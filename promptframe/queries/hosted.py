@@ -1,32 +1,20 @@
-"""Queries that call real models. They need the addresses of the services as Spark settings.
-
-- ``spark.promptframe.text.url`` and, if the service needs it, ``spark.promptframe.text.model``
-- ``spark.promptframe.embedding.url``, ``.model`` and ``.dimension``, for answering questions
-- ``spark.promptframe.tokenFile``: optionally a file on every node that holds a bearer token
-"""
-
-from functools import partial
-from pathlib import Path
+"""Queries that call real models; :mod:`promptframe.queries.hosted_settings` says which."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from promptframe.models.calls import CallPolicy
-from promptframe.models.hosted import Endpoint, HostedClient, HostedEmbedder
-from promptframe.operators.inference import ClientModel
 from promptframe.plans.answering import answer_questions
 from promptframe.plans.letters import generate_letters
+from promptframe.queries.hosted_settings import hosted_embedder, hosted_model
 from promptframe.queries.letters import LETTERS_PER_NAME
 from promptframe.queries.settings import SEED
 from promptframe.queries.wishes_namespace import letter_questions, statement_runner
 from promptframe.sources.datasets import read_dataset
 from promptframe.workspace import new_table_name
 
-PREFIX = "spark.promptframe."
-
 
 def generate_letters_hosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Have a hosted chat model write inoffensive letters in a child's voice for drawn pairs."""
-    model = _text_model(spark)
+    model = hosted_model(spark)
     names = read_dataset(spark, data_dir, "kid_names")
     themes = read_dataset(spark, data_dir, "gift_topics")
     table, n = new_table_name(spark, "letters"), LETTERS_PER_NAME * names.count()
@@ -35,33 +23,6 @@ def generate_letters_hosted_model(spark: SparkSession, data_dir: str) -> DataFra
 
 def answer_question_hosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the questions about the letters with a hosted embedder and a hosted model."""
-    model = _text_model(spark)
-    embedder = HostedEmbedder(
-        _endpoint(spark, "embedding.url"),
-        _required(spark, "embedding.model"),
-        int(_required(spark, "embedding.dimension")),
-    )
+    model, embedder = hosted_model(spark), hosted_embedder(spark)
     questions, runner = letter_questions(spark, data_dir), statement_runner(spark, data_dir)
     return answer_questions(questions, embedder, model, runner, new_table_name(spark, "answers"))
-
-
-def _text_model(spark: SparkSession) -> ClientModel:
-    client = HostedClient(_endpoint(spark, "text.url"), spark.conf.get(PREFIX + "text.model", None))
-    policy = CallPolicy(tasks=spark.sparkContext.defaultParallelism, on_failure="record")
-    return ClientModel(client, policy)
-
-
-def _endpoint(spark: SparkSession, setting: str) -> Endpoint:
-    url, token_file = _required(spark, setting), spark.conf.get(PREFIX + "tokenFile", None)
-    return Endpoint(url, partial(_bearer_header, token_file)) if token_file else Endpoint(url)
-
-
-def _bearer_header(token_file: str) -> dict[str, str]:
-    return {"Authorization": f"Bearer {Path(token_file).read_text().strip()}"}
-
-
-def _required(spark: SparkSession, setting: str) -> str:
-    value = spark.conf.get(PREFIX + setting, None)
-    if not value:
-        raise ValueError(f"This query calls a hosted model; set {PREFIX}{setting}")
-    return value

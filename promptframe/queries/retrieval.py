@@ -67,8 +67,8 @@ ASSEMBLE_CONTEXT_SQL = f"SELECT * FROM {sql.contexts(sql.ranked_by_distance())}"
 
 def text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the descriptions by their words and find each question's two most similar ones."""
-    namespace = new_namespace(spark, "text_index")
-    index = index_descriptions(_descriptions(spark, data_dir), EMBEDDER, namespace)
+    name = new_table_name(spark, "text_index")
+    index = index_descriptions(_descriptions(spark, data_dir), EMBEDDER, name)
     found = index.search_text(_question_texts(spark, data_dir), EMBEDDER, k=2, within=["namespace"])
     return ranked_hits(found).selectExpr("question_id", "rank", "id", "0 - distance AS similarity")
 
@@ -83,7 +83,7 @@ def sentence_search_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and index the short descriptions, and give each question the best two as context."""
     namespace = new_namespace(spark, "sentence_index")
     sentences = store_sentences(*read_catalog(spark, data_dir), f"{namespace}.sentences")
-    found = index_descriptions(sentences, EMBEDDER, namespace).search_text(
+    found = index_descriptions(sentences, EMBEDDER, f"{namespace}.index").search_text(
         _question_texts(spark, data_dir),
         EMBEDDER,
         k=2,
@@ -114,6 +114,20 @@ WHERE picked_id IS NOT NULL GROUP BY namespace
 """
 
 
+def retrieval_confusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List which tables are retrieved in place of which, to show the descriptions to improve."""
+    questions, descriptions = _questions(spark, data_dir), _descriptions(spark, data_dir)
+    return retrieval.confused_tables(questions, descriptions, DIMENSION)
+
+
+RETRIEVAL_CONFUSIONS_SQL = f"""
+SELECT namespace, picked_id, id AS retrieved_id, count(*) AS misses,
+       min(question_id) AS example_question_id
+FROM questions JOIN {sql.ranked_by_distance()} USING (question_id)
+WHERE rank = 1 AND id <> picked_id GROUP BY namespace, picked_id, id
+"""
+
+
 def stale_question_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the questions whose context changes with a sync, so only they need new SQL."""
     questions, descriptions = _questions(spark, data_dir), _descriptions(spark, data_dir)

@@ -1,7 +1,6 @@
 """Queries that turn questions into SQL, inspect that SQL and run it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from promptframe.functions import sql_text
 from promptframe.models.offline import ScriptedClient
@@ -53,12 +52,8 @@ WHERE name IN ('Elijah', 'Gabriel') GROUP BY name
 
 def answer_question_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the last logged SQL of every question about the letters, and store the answers."""
-    replies = sql_generation.last_replies(_calls(spark, data_dir))
-    statements = (
-        letter_questions(spark, data_dir)
-        .join(replies, "question_id", "left")
-        .select("question_id", sql_text.extract_sql("reply").alias("sql_text"))
-    )
+    questions, calls = letter_questions(spark, data_dir), _calls(spark, data_dir)
+    statements = sql_generation.last_statements(questions, calls, SQL_BRIEF)
     table = new_table_name(spark, "answers")
     stored = answering.answer_statements(statements, statement_runner(spark, data_dir), table)
     return stored.select("question_id", "answered", "result_rows", "result")
@@ -101,10 +96,13 @@ LEFT JOIN {LAST_STATEMENTS} USING (question_id)
 
 def retry_sql_until_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask again, answered from the log, until a question's reply holds a query."""
-    questions = read_dataset(spark, data_dir, "questions").fillna({"question": ""})
-    asked = questions.withColumn("context", F.concat(F.lit("Namespace: "), "namespace"))
-    model = sql_generation.recorded_attempts(_calls(spark, data_dir))
-    return sql_generation.retry_until_accepted(asked, model, SQL_BRIEF, max_rounds=None)
+    return sql_generation.retry_until_accepted(
+        read_dataset(spark, data_dir, "questions"),
+        sql_generation.recorded_attempts(_calls(spark, data_dir)),
+        SQL_BRIEF,
+        max_rounds=None,
+        context="namespace",
+    )
 
 
 RETRY_SQL_UNTIL_ACCEPTED_SQL = f"""
@@ -167,13 +165,8 @@ FROM (SELECT *, lower(statement) AS text,
 
 def sql_table_grounding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the tables that each question's last SQL names against the catalog's listing."""
-    statements = (
-        read_dataset(spark, data_dir, "questions")
-        .join(sql_generation.last_replies(_calls(spark, data_dir)), "question_id")
-        .withColumn("sql_text", sql_text.extract_sql("reply"))
-    )
     listing = read_dataset(spark, data_dir, "catalog_listing")
-    return sql_generation.ground_tables(statements, listing)
+    return sql_generation.ground_tables(_last_statements(spark, data_dir), listing)
 
 
 SQL_TABLE_GROUNDING_SQL = rf"""
@@ -192,5 +185,32 @@ FROM mentions WHERE NOT list_contains(regexp_extract_all(code, '(\w+) as \(', 1)
 """
 
 
+def generated_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per namespace how often the SQL is missing, dangerous or about unknown tables."""
+    listing = read_dataset(spark, data_dir, "catalog_listing")
+    return sql_generation.report_sql_quality(_last_statements(spark, data_dir), listing)
+
+
+GENERATED_SQL_REPORT_SQL = f"""
+SELECT namespace, count(*) AS questions,
+       count(*) FILTER (coalesce(verdict, 'empty') = 'empty') AS missing,
+       count(*) FILTER (verdict = 'not_query') AS not_query,
+       count(*) FILTER (verdict IN ('writes', 'unsafe')) AS dangerous,
+       count(invents) FILTER (verdict = 'ok') AS invents_table,
+       count(*) FILTER (verdict = 'ok' AND invents IS NULL) AS plausible
+FROM questions
+LEFT JOIN (SELECT question_id, arg_max(verdict, attempt) AS verdict
+           FROM ({SCREEN_GENERATED_SQL_SQL}) GROUP BY question_id) USING (question_id)
+LEFT JOIN (SELECT DISTINCT question_id, true AS invents
+           FROM ({SQL_TABLE_GROUNDING_SQL}) WHERE NOT is_listed) USING (question_id)
+GROUP BY namespace
+"""
+
+
+def _last_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    questions = read_dataset(spark, data_dir, "questions")
+    return sql_generation.last_statements(questions, _calls(spark, data_dir), SQL_BRIEF)
+
+
 def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "question_calls")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from promptframe.operators.relational import newest_per_key, union_all
+from promptframe.operators.relational import union_all, with_updates
 from promptframe.sources.tables import conform, properties_clause, table_properties
 
 MERGE_FAN_IN = 16
@@ -148,7 +148,8 @@ class KeyedTable(BatchTable):
             for setting in ("key_columns", "version_columns")
         )
         scans = [self._scan([batch]).withColumn("batch", F.lit(batch.number)) for batch in batches]
-        return newest_per_key(union_all(scans), keys, [*versions, "batch"]).drop("batch")
+        current = with_updates(scans[0], union_all(scans[1:]), keys, [*versions, "batch"])
+        return current.drop("batch")
 
     def _merge(self, batches: Sequence[Batch]) -> None:
         if len(batches) < 2:

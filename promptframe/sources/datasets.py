@@ -61,5 +61,6 @@ def stream_dataset(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Stream the Parquet files that arrive in ``folder``, with the schema of dataset ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # By default Spark would silently pass over a file that is a week older than the newest one.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(folder)

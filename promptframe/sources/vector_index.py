@@ -35,6 +35,11 @@ class IndexSettings:
     key: str = "id"
     vector: str = "embeddings"
 
+    @classmethod
+    def for_embedder(cls, embedder: Embedder) -> Self:
+        """Return the settings of an index that is searched by text."""
+        return cls(embedder.dimension, "cosine", embedder.name)
+
 
 class VectorIndex:
     """A keyed table of usable vectors, and beside it a quarantine table of the rejected rows."""

@@ -193,8 +193,8 @@ def test_accepted_questions_are_not_asked_again(frame, tmp_path):
         ready = "easy" in request.prompt or "hard" + sql_generation.REMINDER in request.prompt
         return "SELECT\n1" if ready else "No idea"
 
-    asked = [(key, text, "tables") for key, text in enumerate(["easy", "hard", "never", None])]
-    questions = frame("question_id int, question string, context string", *asked)
+    asked = [(key, text, "tables") for key, text in enumerate(["easy", "hard", "never"])]
+    questions = frame("question_id int, question string, context string", *asked, (3, "easy", None))
     outcomes = sql_generation.retry_until_accepted(questions, ClientModel(client), max_rounds=3)
     assert bag(outcomes) == bag(zip(range(4), [1, 2, 3, 0], ["SELECT\n1", "SELECT\n1", None, None]))
     assert len(log.entries()) == 6

@@ -6,8 +6,11 @@ from urllib.parse import quote
 import pytest
 
 from promptframe import cli
-from promptframe.queries import hosted
+from promptframe.models.hosted import HostedEmbedder
+from promptframe.queries import hosted, hosted_settings
+from promptframe.queries.hosted_settings import PREFIX
 from promptframe.session import session_settings
+from promptframe.sources.tables import create_table
 from tests.support import bag
 
 
@@ -32,29 +35,42 @@ def test_hosted_letters_are_written_and_stored(spark, small_data, tmp_path):
     output, token = str(tmp_path / "letters"), tmp_path / "token"
     token.write_text("made up for the test")
     url = constant_service({"message": "Dear Post"})
-    settings = [f"--conf={hosted.PREFIX}text.url={url}", f"--conf={hosted.PREFIX}tokenFile={token}"]
+    settings = [f"--conf={PREFIX}text.url={url}", f"--conf={PREFIX}tokenFile={token}"]
     cli.main(["run", "generate_letters_hosted_model", small_data, "--output", output, *settings])
     stored = spark.read.parquet(output).groupBy("letters", "error").count()
     assert bag(stored) == bag([("Dear Post", None, 1000)])
 
 
-def test_hosted_questions_are_answered(spark, small_data, monkeypatch):
-    class EvenEmbedder(hosted.HostedEmbedder):
+@pytest.fixture
+def hosted_services(spark, monkeypatch):
+    class EvenEmbedder(HostedEmbedder):
         def embed(self, texts):
             return super().embed(texts) * len(texts)
 
-    monkeypatch.setattr(hosted, "HostedEmbedder", EvenEmbedder)
+    monkeypatch.setattr(hosted_settings, "HostedEmbedder", EvenEmbedder)
     settings = {
         "text.url": constant_service({"candidates": [{"text": "SELECT count(*) FROM kid_names"}]}),
         "embedding.url": constant_service({"embeddings": [[1, 0]]}),
         "embedding.model": "even",
         "embedding.dimension": "2",
     }
-    with session_settings(spark, {hosted.PREFIX + key: value for key, value in settings.items()}):
-        answers = hosted.answer_question_hosted_model(spark, small_data)
+    with session_settings(spark, {PREFIX + key: value for key, value in settings.items()}):
+        yield
+
+
+def test_hosted_questions_are_answered(spark, small_data, hosted_services):
+    answers = hosted.answer_question_hosted_model(spark, small_data)
     assert {row.result for row in answers.where("question IS NOT NULL").collect()} == {"100"}
 
 
+def test_ask_prints_the_sql_and_its_answer(spark, namespace, hosted_services, capsys):
+    create_table(spark.range(37), f"{namespace}.kid_names")
+    cli.main(["ask", "How many names?", "--namespace", namespace])
+    printed = capsys.readouterr().out
+    assert printed.startswith("SELECT count(*) FROM kid_names\n")
+    assert "37|" in printed
+
+
 def test_hosted_queries_need_an_address(spark, small_data):
     with pytest.raises(ValueError, match="set spark.promptframe.text.url"):
         hosted.generate_letters_hosted_model(spark, small_data)

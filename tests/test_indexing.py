@@ -116,7 +116,7 @@ def test_a_bad_newest_vector_takes_its_key_out(frame, index):
 
 def test_text_search_refuses_another_embedder(frame, namespace):
     rows = frame(TABLE, (1, "n", "red kites", None), (2, "n", "toy trains", None))
-    index = indexing.index_descriptions(rows, WordCountEmbedder(), namespace)
+    index = indexing.index_descriptions(rows, WordCountEmbedder(), f"{namespace}.index")
     asked = frame("question_id int, question string", (1, "Any TRAINS?"))
     assert index.search_text(asked, WordCountEmbedder(), k=1).first().hits == [(-0.5, 2)]
     with pytest.raises(ValueError, match="was embedded with"):

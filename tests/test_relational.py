@@ -35,6 +35,26 @@ def test_paged_running_aggregates_equal_a_plain_window(frame):
     assert bag(paged) == bag(rows.withColumns(plain))
 
 
+def test_few_updates_are_merged_without_shuffling_the_untouched_rows(frame, monkeypatch):
+    schema = "key string, version int"
+    rows = frame(schema, *[(key, 5) for key in ("a", "b", "c", "d", None)])
+    updates = frame(schema, ("a", 6), ("b", 4), ("e", 1), (None, 7))
+    expected = bag([("a", 6), ("b", 5), ("c", 5), ("d", 5), ("e", 1), (None, 7)])
+    assert bag(relational.with_updates(rows, updates, ["key"], ["version"])) == expected
+    monkeypatch.setattr(relational, "BROADCAST_KEYS", 4)
+    merged = relational.with_updates(rows, updates, ["key"], ["version"])
+    assert bag(merged) == expected
+    assert "LeftAnti, BuildRight" in plan_of(merged)
+    assert "NestedLoop" not in plan_of(merged)
+
+
+@pytest.mark.parametrize("limit", [0, 9])
+def test_rows_are_kept_by_key_with_or_without_a_broadcast(frame, monkeypatch, limit):
+    monkeypatch.setattr(relational, "BROADCAST_KEYS", limit)
+    kept = relational.with_keys(frame("id int", (1,), (2,)), frame("id int", (2,), (2,), (3,)))
+    assert bag(kept) == bag([(2,)])
+
+
 def test_tied_counts_share_a_rank(frame):
     rows = frame("item string, n bigint", ("a", 5), ("b", 5), ("c", 2), ("d", 9))
     ranked = relational.rank_by_count(rows, "n")
