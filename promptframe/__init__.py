@@ -15,7 +15,5 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
-
 # Task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

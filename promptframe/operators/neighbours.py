@@ -24,12 +24,14 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from promptframe.functions.vectors import is_usable, usable_or_null
 from promptframe.operators.matrices import Metric, closest, rows_by_number, to_matrix
-from promptframe.operators.relational import lookup, top_per_key
-from promptframe.session import literal_rows
+from promptframe.operators.relational import lookup, lookup_small, top_per_key
+from promptframe.workspace import materialize
 
 BLOCK_ROWS = 4096
+MAX_BLOCK_GROWTH = 4
+TASKS_PER_CORE = 4
 BROADCAST_GROUPS = 50_000
-MIN_BLOCKS_TO_SCAN = 4
+BLOCKS_TO_SCAN = 4
 
 _VALIDITY = ("valid_from", "valid_to")
 
@@ -66,33 +68,24 @@ def with_nearest(
             in which the queries' keys must be unique.
         as_of: A timestamp column of the queries. A candidate then only matches from its
             ``valid_from`` until just before its ``valid_to``, where null leaves that end open.
-        block_rows: How many rows of either side one task scores at a time.
+        block_rows: How many rows of either side one task scores at a time. A very large group
+            gets up to four times as many.
     """
     _check_search(k, metric)
     groups, left, right = list(within) or ["_everything"], queries.rows, candidates.rows
     if not within:
         left, right = (rows.withColumn("_everything", F.lit(True)) for rows in (left, right))
-    sizes = _large_group_sizes(left, right, groups, block_rows)
-    measured = sizes.orderBy(F.desc("_is_total")).take(BROADCAST_GROUPS + 1)
-
-    left = left.withColumn(queries.vector, usable_or_null(queries.vector, dimension))
-    right = right.where(is_usable(candidates.vector, dimension)).dropna(subset=groups)
+    if left.select(groups).dtypes != right.select(groups).dtypes:
+        raise ValueError(f"{groups} must have the same types in both tables")
+    usable_queries = left.withColumn(queries.vector, usable_or_null(queries.vector, dimension))
+    usable_candidates = right.where(is_usable(candidates.vector, dimension)).dropna(subset=groups)
     search = _Search(
-        replace(queries, rows=left),
-        replace(candidates, rows=right),
+        replace(queries, rows=usable_queries),
+        replace(candidates, rows=usable_candidates),
         groups,
         _Scorer(queries.vector, candidates.vector, dimension, k, metric, as_of),
     )
-    total = measured[0] if measured else None
-    if total and total["_query_blocks"] == 1 and total["_candidate_blocks"] >= MIN_BLOCKS_TO_SCAN:
-        found = search.by_broadcast()
-    elif len(measured) <= 1:
-        found = search.by_group()
-    elif len(measured) <= BROADCAST_GROUPS:
-        small = literal_rows(left.sparkSession, measured[1:], sizes.schema)
-        found = search.by_block(F.broadcast(small))
-    else:
-        found = search.by_block(sizes.where("NOT _is_total"))
+    found = search.run(_large_group_sizes(left, right, groups, block_rows))
     return found.select(*queries.rows.drop(queries.vector).columns, "hits")
 
 
@@ -203,14 +196,25 @@ class _Search:
     groups: list[str]
     scorer: _Scorer
 
-    def by_group(self) -> DataFrame:
-        return self._cogroup(self.queries.rows, self.candidates.rows, self.groups)
-
-    def by_block(self, sizes: DataFrame) -> DataFrame:
+    def run(self, sizes: DataFrame) -> DataFrame:
+        """Choose a way from the result of :func:`_large_group_sizes`."""
+        measured = sizes.orderBy(F.desc("_is_total")).limit(BROADCAST_GROUPS + 2).toArrow()
+        (total,) = measured[:1].to_pylist() or [None]
+        large_groups = measured[1:]
+        if total and total["_query_blocks"] == 1 and total["_candidate_blocks"] >= BLOCKS_TO_SCAN:
+            return self._by_broadcast()
+        if large_groups.num_rows == 0:
+            return self._cogroup(self.queries.rows, self.candidates.rows, self.groups)
+        if large_groups.num_rows <= BROADCAST_GROUPS:
+            return self._by_block(lambda rows: lookup_small(rows, large_groups, self.groups))
+        all_large_groups = materialize(sizes.where("NOT _is_total"))
+        return self._by_block(lambda rows: lookup(rows, all_large_groups, self.groups))
+
+    def _by_block(self, add_sizes: Callable[[DataFrame], DataFrame]) -> DataFrame:
         def into_blocks(side: Vectors, own: str, other: str) -> DataFrame:
             """Hash each row to one block of its side and repeat it for each block of the other."""
             own_count, other_count = (F.coalesce(f"{name}s", F.lit(1)) for name in (own, other))
-            return lookup(side.rows, sizes, self.groups).select(
+            return add_sizes(side.rows).select(
                 *side.rows.columns,
                 F.pmod(F.xxhash64(side.key, *self._versions(side)), own_count).alias(own),
                 F.explode(F.sequence(F.lit(0), other_count - 1)).alias(other),
@@ -223,7 +227,7 @@ class _Search:
         )
         return merge_hits(found, [*self.groups, self.queries.key], self.scorer.k)
 
-    def by_broadcast(self) -> DataFrame:
+    def _by_broadcast(self) -> DataFrame:
         scorer, spark = self.scorer, self.queries.rows.sparkSession
         identity = [*self.groups, self.queries.key]
         needed = [*identity, self.queries.vector, *([scorer.as_of] if scorer.as_of else [])]
@@ -245,7 +249,10 @@ class _Search:
                     block = pa.table(batch.take(rows))
                     yield from scorer.score(shared.value[number], block, arrow_schema).to_batches()
 
-        wanted = self.candidates.rows.join(F.broadcast(spark.createDataFrame(numbers)), self.groups)
+        # Unlike the join after it, this filter reaches the scan, which can then skip whole files.
+        leading = self.groups[0]
+        pruned = self.candidates.rows.where(F.col(leading).isin(numbers[leading].to_pylist()))
+        wanted = lookup_small(pruned, numbers, self.groups).dropna(subset="_group")
         found = wanted.sortWithinPartitions("_group").mapInArrow(scan, schema)
         joined = self.queries.rows.join(merge_hits(found, identity, scorer.k), identity, "left")
         return joined.withColumn("hits", F.coalesce("hits", F.array()))
@@ -287,15 +294,18 @@ def _large_group_sizes(
     queries: DataFrame, candidates: DataFrame, groups: list[str], block_rows: int
 ) -> DataFrame:
     """Count the blocks on either side, per group and in total, wherever one is not enough."""
-    is_query = F.col("_is_query")
-    counts = [
-        F.greatest(F.ceil(F.count_if(side) / block_rows), F.lit(1)).alias(name)
-        for name, side in (("_query_blocks", is_query), ("_candidate_blocks", ~is_query))
-    ]
+    is_query, is_total = F.col("_is_query"), F.grouping_id() > 0
+    rows = {"_query_blocks": F.count_if(is_query), "_candidate_blocks": F.count_if(~is_query)}
+    # Larger blocks repeat fewer rows, so a group gets them as long as it keeps every core busy.
+    tasks = TASKS_PER_CORE * queries.sparkSession.sparkContext.defaultParallelism
+    even_share = F.sqrt(rows["_query_blocks"] / tasks * rows["_candidate_blocks"])
+    grown = F.least(F.greatest(even_share, F.lit(block_rows)), F.lit(block_rows * MAX_BLOCK_GROWTH))
+    size = F.when(is_total, block_rows).otherwise(grown)
+    counts = [F.greatest(F.ceil(n / size), F.lit(1)).alias(name) for name, n in rows.items()]
     return (
         queries.select(*groups, F.lit(True).alias("_is_query"))
         .union(candidates.select(*groups, F.lit(False)))
         .groupingSets([groups, []], *groups)
-        .agg(*counts, (F.grouping_id() > 0).alias("_is_total"))
+        .agg(*counts, is_total.alias("_is_total"))
         .where("_query_blocks > 1 OR _candidate_blocks > 1")
     )

@@ -1,10 +1,14 @@
 """Relational building blocks that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Callable, Sequence
+import operator
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 Aggregate = Callable[[str], Column]
 
@@ -19,6 +23,19 @@ def union_all(inputs: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, rows: stacked.union(rows), inputs)
 
 
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one of the rows that are equal in the integer ``key``, and so equal throughout."""
+    if not rows.isStreaming:
+        return rows.distinct()
+
+    # A stream's deduplication has no partial step, so thin out the copies before the shuffle.
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return rows.mapInArrow(first_of_each, rows.schema).dropDuplicates([key])
+
+
 def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's row that is highest in ``order``, where null is lowest.
 
@@ -66,6 +83,21 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "l
     return rows.join(table.hint("rebalance"), on, how)
 
 
+def lookup_small(rows: DataFrame, table: pa.Table, on: Sequence[str]) -> DataFrame:
+    """Like :func:`lookup`, for a table of bounded size that is at hand. ``rows`` are not shuffled.
+
+    A single row becomes constants, so that no join is planned at all.
+    """
+    if table.num_rows != 1:
+        return rows.join(F.broadcast(rows.sparkSession.createDataFrame(table)), list(on), "left")
+    (only,) = table.to_pylist()
+    matches = reduce(operator.and_, (F.col(column) == only[column] for column in on))
+    values = from_arrow_schema(table.drop_columns(list(on)).schema)
+    return rows.withColumns(
+        {field.name: F.when(matches, only[field.name]).cast(field.dataType) for field in values}
+    )
+
+
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Keep the rows that have one of ``keys``. If these count few, ``rows`` are not shuffled."""
     few = keys.count() <= BROADCAST_KEYS
@@ -121,10 +153,10 @@ def rank_by_count(rows: DataFrame, count: str) -> DataFrame:
     Only the distinct counts are sorted and broadcast, never the rows. Counts that sum to N take
     at most sqrt(2N) distinct values, which is under five million for ten trillion occurrences.
     """
-    higher = Window.orderBy(F.desc(count)).rowsBetween(Window.unboundedPreceding, -1)
-    rank = F.coalesce(F.sum("_tied").over(higher), F.lit(0)) + 1
-    ranks = rows.groupBy(count).agg(F.count("*").alias("_tied")).select(count, rank.alias("rank"))
-    return rows.join(F.broadcast(ranks), count).select(*rows.columns, "rank")
+    tally = rows.groupBy(count).agg(F.count("*").alias("_tied")).toArrow().sort_by(count)
+    tied = tally["_tied"].to_numpy()
+    ranks = pa.table({count: tally[count], "rank": 1 + tied.sum() - np.cumsum(tied)})
+    return lookup_small(rows, ranks, [count]).select(*rows.columns, "rank")
 
 
 def count_entries(rows: DataFrame, entries: Column) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from promptframe.operators.relational import union_all
+from promptframe.operators.relational import lookup_small, union_all
 
 BUCKETS = 4096
 SLOTS_PER_RUN = 65_536
@@ -85,13 +85,8 @@ def _slot_runs(rows: DataFrame, sizes: pa.Table) -> DataFrame:
     in_bucket = Window.partitionBy("bucket").orderBy("value")
     end = F.col("start") + F.sum("count").over(in_bucket)
     run_starts = F.sequence(F.col("end") - F.col("count"), F.col("end") - 1, F.lit(SLOTS_PER_RUN))
-    return (
-        rows.groupBy("bucket", "value")
-        .count()
-        .join(F.broadcast(rows.sparkSession.createDataFrame(starts)), "bucket")
-        .withColumn("end", end)
-        .select("value", "end", F.explode(run_starts).alias("first"))
-    )
+    placed = lookup_small(rows.groupBy("bucket", "value").count(), starts, ["bucket"])
+    return placed.withColumn("end", end).withColumn("first", F.explode(run_starts))
 
 
 def _slots(runs: DataFrame, name: str) -> DataFrame:

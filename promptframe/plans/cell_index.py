@@ -40,7 +40,9 @@ class CellIndex:
         """Cluster the usable ``embeddings`` of ``source`` and replace the index ``name``."""
         rows = source.select("id", "embeddings").where(is_usable("embeddings", settings.dimension))
         members, centres = fit_cells(Vectors(rows, "id", "embeddings"), settings)
-        replace_table(members, name, {"cell_settings": json.dumps(asdict(settings))})
+        # Stored in order of cell, so that a search with few queries reads only the cells it visits.
+        by_cell = members.hint("rebalance", "cell").sortWithinPartitions("cell")
+        replace_table(by_cell, name, {"cell_settings": json.dumps(asdict(settings))})
         replace_table(centres, with_suffix(name, CENTRES_SUFFIX))
         return cls(source.sparkSession, name)
 

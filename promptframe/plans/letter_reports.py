@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType
 
 from promptframe.functions.common import strip_ascii_space, utc_date
 from promptframe.functions.lists import clean_entries
-from promptframe.operators.relational import count_entries, rank_by_count, top_per_key
+from promptframe.operators.relational import count_entries, drop_copies, rank_by_count, top_per_key
 from promptframe.sources.tables import overwrite_table
 from promptframe.workspace import materialize
 
@@ -62,7 +62,7 @@ def count_item_requests(letters: DataFrame, item: str) -> DataFrame:
 
 def store_top_items(letters: DataFrame, table: str) -> DataFrame:
     """Overwrite ``table`` with every wished item, ranked by its requests; ties share a rank."""
-    lists = letters.select("letter_id", "final_list").distinct()
+    lists = drop_copies(letters.select("letter_id", "final_list"), "letter_id")
     counts = count_entries(lists, wished_items(lists)).toDF("item", "requests", "letter_count")
     return overwrite_table(rank_by_count(materialize(counts), "requests"), table)
 
@@ -110,7 +110,7 @@ def estimate_letter_lengths(letters: DataFrame) -> DataFrame:
 
 def theme_shares(letters: DataFrame, themes: DataFrame) -> DataFrame:
     """Compare each theme's share of the letters with its share of the vocabulary ``themes``."""
-    written = letters.select("gift_list", "letter_id").distinct()
+    written = drop_copies(letters.select("gift_list", "letter_id"), "letter_id")
     counts = materialize(
         written.unionByName(themes.select("gift_list"), allowMissingColumns=True)
         .where(F.isnotnull("gift_list"))
@@ -152,8 +152,6 @@ def prompt_adherence(letters: DataFrame) -> DataFrame:
 
 
 def _item_requests(letters: DataFrame, per: str) -> DataFrame:
-    lists = letters.select("letter_id", per, "final_list")
-    # A stream's state should hold ids only, whereas a batch is faster grouping by all columns.
-    once = lists.dropDuplicates(["letter_id"]) if lists.isStreaming else lists.distinct()
+    once = drop_copies(letters.select("letter_id", per, "final_list"), "letter_id")
     items = once.select(per, F.explode(wished_items(letters)).alias("item"))
     return items.groupBy(per, "item").agg(F.count("*").alias("requests"))

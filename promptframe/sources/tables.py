@@ -64,7 +64,7 @@ def overwrite_table(rows: DataFrame, name: str) -> DataFrame:
     """
     spark = rows.sparkSession
     if not spark.catalog.tableExists(name):
-        return create_table(rows, name)
+        return _first_write(rows, name)
     staged = materialize(conform(rows, spark.table(name).schema, name))
     with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
         staged.write.insertInto(name, overwrite=True)
@@ -77,7 +77,7 @@ def replace_table(
     """Like :func:`overwrite_table`, but replace the schema too, and add ``properties``."""
     spark = rows.sparkSession
     if not spark.catalog.tableExists(name):
-        return create_table(rows, name, properties=properties)
+        return _first_write(rows, name, properties)
     comment = spark.catalog.getTable(name).description
     kept = table_properties(spark, name)
     materialize(rows).write.saveAsTable(name, mode="overwrite")
@@ -128,3 +128,17 @@ def conform(rows: DataFrame, schema: StructType, name: str) -> DataFrame:
     if offered != expected:
         raise SchemaMismatchError(f"{name} has the columns {expected}, not {offered}")
     return rows.select([quote(column) for column in expected])
+
+
+def _first_write(
+    rows: DataFrame, name: str, properties: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Register the table before filling it, so that a failed run leaves it empty but writable.
+
+    The other way round, files that a failed run leaves behind would block the table's name.
+    """
+    spark = rows.sparkSession
+    spark.catalog.createTable(name, schema=rows.schema.toNullable())
+    rows.write.insertInto(name)
+    annotate_table(spark, name, properties=properties)
+    return spark.table(name)

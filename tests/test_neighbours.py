@@ -13,6 +13,7 @@ from promptframe.operators import neighbours
 from promptframe.operators.matrices import closest
 from promptframe.operators.neighbours import Vectors, nearest_to_vector, with_nearest
 from promptframe.session import session_settings
+from promptframe.sources.tables import create_table
 from tests.support import bag, plan_of
 
 BAD_VECTORS = [None, [], [1.0], [1.0, None, 1.0], [math.nan, 0, 0], [math.inf, 0, 0]]
@@ -80,6 +81,20 @@ def test_too_many_large_groups_are_joined_instead_of_broadcast(frame, monkeypatc
     assert bag(found) == bag(brute_force(queries, candidates, 100, "euclidean"))
 
 
+def test_few_queries_read_only_their_groups_and_shuffle_no_candidate(frame, namespace):
+    rows = frame("id bigint, ns string, v array<float>", *made_up_rows(200, seed=2))
+    found = with_nearest(
+        Vectors(frame("q int, ns string, w array<float>", (1, "cold", [0, 0, 0])), "q", "w"),
+        Vectors(create_table(rows, f"{namespace}.t"), "id", "v"),
+        dimension=3,
+        k=1,
+        within=["ns"],
+        block_rows=10,
+    )
+    assert "EqualTo(ns,cold)" in plan_of(found)
+    assert "Exchange" not in plan_of(found).split("MapInArrow")[1]
+
+
 def test_empty_sides(frame):
     rows = made_up_rows(20, seed=1)
     assert all(row.hits == [] for row in search(frame, rows, [], k=1).collect())
@@ -106,6 +121,15 @@ def test_as_of_search_sees_each_state_only_while_it_holds(spark, frame, block_ro
             block_rows=block_rows,
         )
         assert bag(found.select("q", "hits.state")) == bag(enumerate([[0], [1], [2], [3], [19]]))
+    assert "NestedLoop" not in plan_of(found)
+
+
+def test_group_columns_of_different_types_are_refused(frame):
+    left, right = (frame(f"id int, ns {kind}, v array<float>") for kind in ("int", "bigint"))
+    with pytest.raises(ValueError, match="same types"):
+        with_nearest(
+            Vectors(left, "id", "v"), Vectors(right, "id", "v"), dimension=1, k=1, within=["ns"]
+        )
 
 
 def test_one_vector_search(frame):

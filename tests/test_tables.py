@@ -1,5 +1,8 @@
 """Writing catalog tables, whole and in batches."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -50,10 +53,13 @@ def test_a_refused_or_failed_write_leaves_the_table_as_it_was(spark, frame, name
     assert bag(spark.table(name)) == bag([(1,)])
 
 
-def test_a_failed_first_write_can_be_repeated(frame, namespace):
+def test_a_failed_first_write_can_be_repeated(spark, frame, namespace):
     rows = frame("a int", (1,))
     with pytest.raises(Exception, match="stop"):
         tables.overwrite_table(failing(rows), f"{namespace}.t")
+    # What a task that outlives its failed job leaves behind.
+    location = urlparse(spark.catalog.getDatabase(namespace).locationUri).path
+    Path(location, "t", "_temporary").mkdir(parents=True, exist_ok=True)
     assert bag(tables.overwrite_table(rows, f"{namespace}.t")) == bag([(1,)])
 
 
