@@ -5,6 +5,7 @@ made at least once: a second action on the result or a repeated task calls the m
 jobs store what a model returned before they use it twice.
 """
 
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -138,20 +139,21 @@ def _to_python(prompts: pa.Array) -> list:
 
 def _embed_all(texts: list[str], embedder: Embedder, policy: CallPolicy) -> pa.Array:
     send = as_async(embedder.embed)
-
-    async def call(start: int, attempt: int) -> Sequence:
-        batch = texts[start : start + TEXTS_PER_CALL]
-        vectors = await send(batch)
-        lengths = {len(vector) for vector in vectors if vector is not None}
-        if len(vectors) != len(batch) or lengths - {embedder.dimension}:
-            raise PermanentError(f"Expected {len(batch)} vectors of length {embedder.dimension}")
-        return vectors
-
-    starts = range(0, len(texts), TEXTS_PER_CALL)
     matrix = np.zeros((len(texts), embedder.dimension), np.float32)
     missing = np.ones(len(texts), bool)
-    for start, vectors in zip(starts, call_all(call, starts, policy)[0]):
-        for row, vector in enumerate([] if vectors is None else vectors, start):
+
+    async def call(rows: Sequence[int], attempt: int) -> None:
+        vectors = await send([texts[row] for row in rows])
+        lengths = {len(vector) for vector in vectors if vector is not None}
+        if len(vectors) != len(rows) or lengths - {embedder.dimension}:
+            raise PermanentError(f"Expected {len(rows)} vectors of length {embedder.dimension}")
+        for row, vector in zip(rows, vectors):
             if vector is not None:
                 matrix[row], missing[row] = vector, False
+
+    batches = list(itertools.batched(range(len(texts)), TEXTS_PER_CALL))
+    _, errors = call_all(call, batches, policy)
+    # One text that the service refuses must not cost the others in its batch their vectors.
+    singles = [[row] for batch, error in zip(batches, errors) if error for row in batch]
+    call_all(call, singles, policy)
     return from_matrix(matrix, missing)

@@ -78,7 +78,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "l
 
     Adaptive execution broadcasts ``table`` if it measures small and otherwise splits the hot
     partitions. It can only split when both sides come straight from a shuffle, which is not so
-    for a table just aggregated by the same key; rebalancing the table first ensures it.
+    for a table just aggregated by the same key; rebalancing the table first ensures it. Rebalance
+    the result too before grouping it by ``on``, or Spark keeps the partitions whole.
     """
     return rows.join(table.hint("rebalance"), on, how)
 

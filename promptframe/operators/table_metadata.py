@@ -63,11 +63,11 @@ def table_columns(lines: DataFrame) -> DataFrame:
     )
 
 
-def column_lines(lines: DataFrame) -> DataFrame:
-    """Return the distinct lines that describe columns; cheaper than :func:`table_columns`."""
-    ends = _first_line(lines, _ends_columns(F.col("col_name")))
+def column_lines(tables: DataFrame, lines: DataFrame) -> DataFrame:
+    """Join each of ``tables`` to the distinct lines that describe its columns, unnumbered."""
+    ends = tables.join(_first_line(lines, _ends_columns(F.col("col_name"))), "table_id", "left")
     before_end = F.coalesce(F.col("line_no") < F.col("first_line"), F.lit(True))
-    return lookup(lines, ends, "table_id").where(before_end).select(lines.columns).distinct()
+    return lookup(lines.distinct(), ends, "table_id", "inner").where(before_end).drop("first_line")
 
 
 def table_comments(lines: DataFrame) -> DataFrame:
@@ -76,6 +76,7 @@ def table_comments(lines: DataFrame) -> DataFrame:
     return (
         lookup(lines.where(F.col("col_name") == COMMENT_LABEL), details, "table_id", "inner")
         .where(F.col("line_no") > F.col("first_line"))
+        .hint("rebalance")
         .groupBy("table_id")
         .agg(F.min_by("data_type", "line_no").alias("table_comment"))
     )

@@ -55,23 +55,14 @@ def store_sentences(
 
 def comment_coverage(listing: DataFrame, lines: DataFrame) -> DataFrame:
     """Count per namespace the permanent tables and their columns, and those with a comment."""
-    per_table = (
-        column_lines(lines)
-        .groupBy("table_id")
-        .agg(
-            F.count("*").alias("column_count"),
-            F.count_if(F.col("comment") != "").alias("commented_columns"),
-        )
-    )
+
+    def tally(rows: DataFrame, comment: str, total: str, commented: str) -> DataFrame:
+        counts = F.count("*").alias(total), F.count_if(F.col(comment) != "").alias(commented)
+        return rows.groupBy("namespace").agg(*counts)
+
+    tables, columns = list_tables(listing, lines), column_lines(permanent_tables(listing), lines)
     return (
-        list_tables(listing, lines)
-        .join(per_table, "table_id", "left")
-        .fillna(0, ["column_count", "commented_columns"])
-        .groupBy("namespace")
-        .agg(
-            F.count("*").alias("table_count"),
-            F.count_if(F.col("table_comment") != "").alias("commented_tables"),
-            F.sum("column_count").alias("column_count"),
-            F.sum("commented_columns").alias("commented_columns"),
-        )
+        tally(tables, "table_comment", "table_count", "commented_tables")
+        .join(tally(columns, "comment", "column_count", "commented_columns"), "namespace", "left")
+        .fillna(0)
     )

@@ -62,9 +62,6 @@ def describe_namespace(
 ) -> DataFrame:
     """Return one row per column of a namespace's permanent tables, with types and comments."""
     listing, lines = snapshot_namespace(spark, namespace, include)
-    return (
-        column_lines(lines)
-        .join(permanent_tables(listing), "table_id")
-        .join(table_comments(lines), "table_id", "left")
-        .select("table_name", "col_name", "data_type", "comment", "table_comment")
-    )
+    tables = permanent_tables(listing).join(table_comments(lines), "table_id", "left")
+    columns = column_lines(tables, lines)
+    return columns.select("table_name", "col_name", "data_type", "comment", "table_comment")

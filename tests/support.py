@@ -16,6 +16,15 @@ from promptframe.models.base import Request
 from promptframe.models.lexical import WordCountEmbedder
 from promptframe.models.offline import digest_client
 
+# Settings under which Spark plans a few thousand rows as it would plan billions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "64",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
+
 
 def bag(rows: DataFrame | Iterable) -> Counter:
     """Count rows regardless of order, with floats rounded and NaN equal to itself."""

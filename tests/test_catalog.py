@@ -6,11 +6,12 @@ from promptframe.models.lexical import WordCountEmbedder
 from promptframe.operators import relational, table_metadata
 from promptframe.plans import catalog_docs
 from promptframe.plans.indexing import index_catalog
+from promptframe.session import session_settings
 from promptframe.sources.datasets import SCHEMAS
 from promptframe.sources.live_catalog import describe_namespace, snapshot_namespace
 from promptframe.sources.tables import CHANGE_TRACKING, create_table, table_properties
 from promptframe.sources.vector_index import IndexSettings, VectorIndex
-from tests.support import bag
+from tests.support import AS_IF_LARGE, bag, plan_of
 
 PRINTED = [
     ("Comment", "string", "x"),
@@ -81,6 +82,23 @@ def test_tables_without_comments_or_lines_still_count(exported):
     assert bag(coverage) == bag([("n", 2, 1, 3, 2), ("m", 1, 0, 0, 0)])
 
 
+def test_coverage_splits_a_table_with_a_third_of_all_lines(spark):
+    lines = spark.range(0, 60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS table_id",
+        "id AS line_no",
+        "'c' || id AS col_name",
+        "'int' AS data_type",
+        "'x' AS comment",
+    )
+    listing = spark.range(60_000).selectExpr(
+        "id AS table_id", "string(id % 2) namespace", "'t' table_name", "false AS is_temporary"
+    )
+    with session_settings(spark, AS_IF_LARGE):
+        coverage = catalog_docs.comment_coverage(listing, lines)
+        assert sum(row.column_count for row in coverage.collect()) == 60_000
+        assert "skew=true" in plan_of(coverage)
+
+
 @pytest.fixture
 def live(spark, frame, namespace):
     rows = frame("id bigint, day string", (1, "a")).withMetadata("id", {"comment": "Number"})

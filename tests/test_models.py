@@ -120,6 +120,18 @@ def test_embedding_sends_no_null_and_equal_texts_once(frame, tmp_path):
     assert embed_text(frame("text string", (None,)), "text", embedder).first().embeddings is None
 
 
+def test_a_refused_text_costs_no_other_its_vector(frame):
+    class PickyEmbedder(WordCountEmbedder):
+        def embed(self, texts):
+            if "bad" in texts:
+                raise PermanentError("refused")
+            return [[len(text)] for text in texts]
+
+    rows = frame("text string", ("a",), ("bad",), ("cc",)).coalesce(1)
+    embedded = embed_text(rows, "text", PickyEmbedder(dimension=1), policy=RECORD)
+    assert bag(embedded) == bag([("a", [1]), ("bad", None), ("cc", [2])])
+
+
 def test_vectors_of_the_wrong_length_are_refused(frame):
     class ShortEmbedder(WordCountEmbedder):
         def embed(self, texts):

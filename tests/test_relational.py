@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from promptframe.operators import relational, sampling
 from promptframe.queries.letters import sample_name_topic_pairs
 from promptframe.session import session_settings
-from tests.support import assert_drawn_fairly, bag, duck, plan_of
+from tests.support import AS_IF_LARGE, assert_drawn_fairly, bag, duck, plan_of
 
 
 def test_union_goes_by_position_and_keeps_repeats(frame):
@@ -76,13 +76,7 @@ def test_lookup_splits_a_hot_key_when_the_table_is_too_large_to_broadcast(spark)
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     rows = spark.range(0, 60_000, numPartitions=8).select(key.alias("key"), "id")
     table = spark.range(1000).groupBy((F.col("id") * 2).alias("key")).count()
-    tight = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "64",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with session_settings(spark, tight):
+    with session_settings(spark, AS_IF_LARGE):
         joined = relational.lookup(rows, table, "key")
         assert len(joined.collect()) == 60_000
         assert "skew=true" in plan_of(joined)
