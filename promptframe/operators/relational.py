@@ -50,8 +50,8 @@ def with_updates(
 ) -> DataFrame:
     """Return :func:`newest_per_key` over ``rows``, whose keys are unique, and ``updates``.
 
-    If the updates count few beside the rows, their keys are broadcast, and only the rows that they
-    touch are shuffled.
+    Both are counted first. With many rows and few updates, the updates' keys are broadcast and only
+    the rows that they touch are shuffled.
     """
     if rows.count() <= BROADCAST_KEYS or updates.count() > BROADCAST_KEYS:
         return newest_per_key(rows.union(updates), keys, order)
@@ -76,10 +76,10 @@ def top_per_key(
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a table with one row per key.
 
-    Adaptive execution broadcasts ``table`` if it measures small and otherwise splits the hot
-    partitions. It can only split when both sides come straight from a shuffle, which is not so
-    for a table just aggregated by the same key; rebalancing the table first ensures it. Rebalance
-    the result too before grouping it by ``on``, or Spark keeps the partitions whole.
+    Adaptive execution measures ``table`` and either broadcasts it or splits the hot partitions.
+    It only splits when both sides come straight from a shuffle, which rebalancing the table
+    ensures even if it was just aggregated by the same key. Rebalance the result too before
+    grouping it by ``on``, or Spark keeps the partitions whole to save that shuffle.
     """
     return rows.join(table.hint("rebalance"), on, how)
 
@@ -100,7 +100,7 @@ def lookup_small(rows: DataFrame, table: pa.Table, on: Sequence[str]) -> DataFra
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Keep the rows that have one of ``keys``. If these count few, ``rows`` are not shuffled."""
+    """Keep the rows that have one of ``keys``. The keys are counted, and broadcast if few."""
     few = keys.count() <= BROADCAST_KEYS
     return rows.join(F.broadcast(keys) if few else keys.distinct(), keys.columns, "left_semi")
 

@@ -30,8 +30,7 @@ def embed_descriptions(
     descriptions: DataFrame, embedder: Embedder, table: str, policy: CallPolicy = CallPolicy()
 ) -> DataFrame:
     """Replace ``table`` by the descriptions with new ``embeddings``, as after a change of model."""
-    texts = descriptions.select("id", "namespace", "table_description")
-    embedded = embed_text(texts, "table_description", embedder, policy=policy)
+    embedded = embed_text(_texts(descriptions), "table_description", embedder, policy=policy)
     return replace_table(embedded, table, {**CHANGE_TRACKING, "embedder": embedder.name})
 
 
@@ -39,9 +38,8 @@ def index_descriptions(
     descriptions: DataFrame, embedder: Embedder, name: str, policy: CallPolicy = CallPolicy()
 ) -> VectorIndex:
     """Embed the descriptions straight into the index ``name``, which compares them by cosine."""
-    texts = descriptions.select("id", "namespace", "table_description")
-    embedded = materialize(embed_text(texts, "table_description", embedder, policy=policy))
-    return VectorIndex.build(embedded, name, IndexSettings.for_embedder(embedder))
+    embedded = embed_text(_texts(descriptions), "table_description", embedder, policy=policy)
+    return VectorIndex.build(materialize(embedded), name, IndexSettings.for_embedder(embedder))
 
 
 def index_catalog(
@@ -62,6 +60,26 @@ def index_catalog(
     return VectorIndex.build(embedded, f"{namespace}.description_index", settings)
 
 
+def update_index(
+    index: VectorIndex,
+    descriptions: DataFrame,
+    embedder: Embedder,
+    log_table: str,
+    policy: CallPolicy = CallPolicy(),
+) -> DataFrame:
+    """Bring an index up to date with the current descriptions, embedding only what changed.
+
+    The changes are appended to ``log_table``, which numbers the index's versions, and returned.
+    They are found by comparing with the index itself, so a run that stopped can simply be repeated.
+    """
+    index.require_embedder(embedder)
+    changes = record_changes(_texts(index.rows()), _texts(descriptions), log_table)
+    is_new_row = F.col("change_type").isin("insert", "update_postimage")
+    new_text = F.when(is_new_row, F.col("table_description"))
+    index.apply(materialize(embed_text(changes, new_text, embedder, policy=policy)))
+    return changes
+
+
 def start_embedded_table(
     descriptions: DataFrame, embedder: Embedder, table: str, policy: CallPolicy = CallPolicy()
 ) -> KeyedTable:
@@ -181,3 +199,7 @@ def find_drift(
         .where(F.isnotnull("problem"))
         .select("id", "namespace", "problem")
     )
+
+
+def _texts(descriptions: DataFrame) -> DataFrame:
+    return descriptions.select("id", "namespace", "table_description")

@@ -5,14 +5,12 @@ import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promptframe.operators.relational import lookup
 from promptframe.session import cancel_after, literal_rows
-from promptframe.sources.query_guard import QueryGuard, RefusedStatementError, summary
+from promptframe.sources.query_guard import QueryGuard, summary
 
 STATEMENTS_IN_FLIGHT = 8
 STATEMENTS_PER_CHUNK = 1000
@@ -102,7 +100,7 @@ class StatementRunner:
             lines = rows.select(F.concat_ws("|", *cells).alias("line"))
             with cancel_after(self.spark, self.time_limit):
                 lines.write.parquet(self._answer_folder(statement_id))
-        except (RefusedStatementError, PySparkException, Py4JJavaError) as error:
+        except Exception as error:
             return statement_id, summary(error)
         self._any_answer = True
         return statement_id, None

@@ -129,20 +129,22 @@ class VectorIndex:
         Raises:
             ValueError: If the index was built with another embedder.
         """
-        settings = self.settings
-        if (embedder.name, embedder.dimension) != (settings.embedder, settings.dimension):
-            raise ValueError(
-                f"{self.table.name} was embedded with {settings.embedder!r}, not {embedder.name!r}"
-            )
+        self.require_embedder(embedder)
         return with_nearest(
             Vectors(embed_text(queries, text, embedder, "_vector", policy), key, "_vector"),
             self._vectors([*within, *columns]),
-            dimension=settings.dimension,
+            dimension=self.settings.dimension,
             k=k,
             within=within,
-            metric=settings.metric,
+            metric=self.settings.metric,
         )
 
+    def require_embedder(self, embedder: Embedder) -> None:
+        """Refuse an embedder other than the index's, whose vectors would not be comparable."""
+        own = self.settings.embedder
+        if (embedder.name, embedder.dimension) != (own, self.settings.dimension):
+            raise ValueError(f"{self.table.name} was embedded with {own!r}, not {embedder.name!r}")
+
     def report(self) -> DataFrame:
         """Return key, ``status``, ``dimension`` and ``norm`` of every indexed or rejected row."""
         key, vector = self.settings.key, F.col(self.settings.vector)

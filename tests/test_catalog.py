@@ -5,13 +5,14 @@ import pytest
 from promptframe.models.lexical import WordCountEmbedder
 from promptframe.operators import relational, table_metadata
 from promptframe.plans import catalog_docs
-from promptframe.plans.indexing import index_catalog
+from promptframe.plans.indexing import index_catalog, index_descriptions, update_index
 from promptframe.session import session_settings
 from promptframe.sources.datasets import SCHEMAS
 from promptframe.sources.live_catalog import describe_namespace, snapshot_namespace
 from promptframe.sources.tables import CHANGE_TRACKING, create_table, table_properties
 from promptframe.sources.vector_index import IndexSettings, VectorIndex
-from tests.support import AS_IF_LARGE, bag, plan_of
+from promptframe.workspace import new_namespace
+from tests.support import AS_IF_LARGE, CallLog, WatchedEmbedder, bag, plan_of
 
 PRINTED = [
     ("Comment", "string", "x"),
@@ -128,3 +129,20 @@ def test_indexing_again_replaces_every_stage(spark, live):
     reopened = VectorIndex(spark, f"{live}.description_index")
     assert reopened.settings == IndexSettings(32, "cosine", embedder.name)
     assert reopened.rows().count() == spark.table(f"{live}.embedded_descriptions").count() == 1
+
+
+def test_an_updated_index_equals_a_rebuilt_one(spark, frame, live, tmp_path):
+    search = new_namespace(spark, "search")
+    create_table(frame("id int"), f"{live}.unchanged")
+    index = index_catalog(*snapshot_namespace(spark, live), WordCountEmbedder(16), search)
+    spark.sql(f"COMMENT ON TABLE {live}.parcels IS 'Parcels lost'")
+    spark.sql(f"ALTER TABLE {live}.notes RENAME TO {live}.memos")
+
+    current = catalog_docs.describe_tables(*snapshot_namespace(spark, live))
+    embedder = WatchedEmbedder(dimension=16, log=CallLog(tmp_path / "calls"))
+    changes = update_index(index, current, embedder, f"{search}.log").select("change_type")
+    assert bag(changes) == bag(zip(["insert", "delete", "update_preimage", "update_postimage"]))
+    assert update_index(index, current, embedder, f"{search}.log").isEmpty()
+    assert len(embedder.log.entries()) == 2
+    rebuilt = index_descriptions(current, embedder, f"{search}.rebuilt")
+    assert bag(index.rows().drop("commit_version")) == bag(rebuilt.rows().drop("commit_version"))
