@@ -8,6 +8,7 @@ Spark's own KMeans is not used because it seeds on one machine and always broadc
 whereas here their number grows with the table.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -28,6 +29,8 @@ from promptframe.operators.matrices import (
 from promptframe.operators.neighbours import Vectors, with_nearest
 from promptframe.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 CORESET_ROWS_PER_CELL = 16
 CORESET_PASSES = 5
 CELLS_PER_SHARD = 512
@@ -118,6 +121,7 @@ def fit_cells(points: Vectors, settings: CellSettings) -> tuple[DataFrame, DataF
     for _ in range(settings.max_passes - 1):
         next_means = _lloyd_pass(points, means, centres)
         moved = sum(cell.moved for cell in next_means.rows.select("moved").collect())
+        logger.info("%d of %d rows lie nearer to another cell's mean", moved, count)
         if moved <= (1 - settings.settled_share) * count:
             break
         centres, means = means, next_means

@@ -13,6 +13,7 @@ Measure = Callable[[np.ndarray, np.ndarray | None], np.ndarray]
 SIMILARITY_DECIMALS = 6
 QUERIES_PER_STEP = 256
 PAIRS_PER_STEP = 128
+MAX_SCANS_PER_ROW = 64
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
@@ -67,14 +68,24 @@ def closest(
     for start in range(0, len(queries), QUERIES_PER_STEP):
         step = slice(start, start + QUERIES_PER_STEP)
         table = measure(queries[step], hidden(step) if hidden else None)
-        each = np.arange(len(table))
-        for place in range(k):
-            best = table.argmin(axis=1)
-            positions[step, place], distances[step, place] = best, table[each, best]
-            table[each, best] = np.inf
+        positions[step], distances[step] = _smallest(table, k)
     return positions, distances
 
 
+def _smallest(table: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return the positions and values of each row's ``k`` smallest entries, using up ``table``."""
+    if k > MAX_SCANS_PER_ROW:
+        positions = table.argsort(axis=1, kind="stable")[:, :k]
+        return positions, np.take_along_axis(table, positions, axis=1)
+    each, positions, values = np.arange(len(table)), [], []
+    for _ in range(k):
+        best = table.argmin(axis=1)
+        positions.append(best)
+        values.append(table[each, best])
+        table[each, best] = np.inf
+    return np.column_stack(positions), np.column_stack(values)
+
+
 def _angular(candidates: np.ndarray, metric: Metric) -> Measure:
     exact, squares = candidates.astype(np.float64, copy=False), squared_norms(candidates)
     scale = 10.0**SIMILARITY_DECIMALS

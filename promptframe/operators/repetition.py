@@ -1,6 +1,7 @@
 """Ask a model about each row again and again until that row is done."""
 
 import itertools
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from promptframe.operators.relational import newest_per_key, union_all
 from promptframe.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 Ask = Callable[[DataFrame], DataFrame]
 
 STEPS_BEFORE_SKIPPING = 8
@@ -32,6 +35,7 @@ def ask_until_done(
     columns = [*rows.columns, "round_no"]
     pending, finished = rows.withColumn("round_no", F.lit(0)), []
     for step in itertools.islice(itertools.count(1), max_rounds):
+        logger.info("Asking about the pending rows, step %d", step)
         if max_rounds is None and step > STEPS_BEFORE_SKIPPING:
             asked = _skip_to_next_change(pending, keys, ask)
         else:

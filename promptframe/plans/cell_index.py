@@ -6,6 +6,7 @@ depends on the data, so it is measured against exact search and not guessed.
 """
 
 import json
+import logging
 from dataclasses import asdict, replace
 from typing import Self
 
@@ -22,6 +23,8 @@ from promptframe.operators.relational import lookup
 from promptframe.sources.tables import replace_table, table_properties, with_suffix
 from promptframe.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 CENTRES_SUFFIX = "_centres"
 CALIBRATION_QUERIES = 256
 
@@ -73,6 +76,7 @@ class CellIndex:
         usable = replace(queries, rows=rows)
         centres = Centres(self.centres, max(self.centres.count(), 1), self.settings)
         probes = max(probes or self._calibrate(usable, centres, k, recall), k)
+        logger.info("Each query visits %d of %d cells", probes, centres.count)
         routes = materialize(centres.assign(usable, "cell", probes))
         visits = replace(queries, rows=routes.withColumn("cell", F.explode("cell")))
         merged = merge_hits(self._nearest(visits, k, "cell").drop("cell"), [key], k)

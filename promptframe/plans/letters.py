@@ -1,5 +1,6 @@
 """Have a model write wish letters for pairs of a first name and a gift theme."""
 
+import logging
 import math
 from dataclasses import dataclass
 from typing import Literal
@@ -17,6 +18,8 @@ from promptframe.sources.batch_tables import BatchTable
 from promptframe.sources.tables import overwrite_table, qualify
 from promptframe.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 LETTER_SYSTEM = (
     "Write a short Christmas wish letter in the voice of the child named below, asking for"
     " presents from the given category. Use a child's words, and nothing hurtful or offensive."
@@ -133,6 +136,7 @@ def resume_generation(
 
     instalments = min(math.ceil(to_write / calls_per_commit), MAX_COMMITS)
     for instalment in range(instalments):
+        logger.info("Writing %d letters, part %d of %d", to_write, instalment + 1, instalments)
         in_turn = F.pmod(F.xxhash64("request_id"), F.lit(instalments)) == instalment
         written = write_letters(missing.where(is_new & in_turn).drop("letters"), model, brief)
         stored.append(written.where(F.isnull("error")).select(schema.names))

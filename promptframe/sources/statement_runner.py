@@ -1,6 +1,7 @@
 """Run a whole table of untrusted statements and keep their answers."""
 
 import itertools
+import logging
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -12,6 +13,8 @@ from promptframe.operators.relational import lookup
 from promptframe.session import cancel_after, literal_rows
 from promptframe.sources.query_guard import QueryGuard, summary
 
+logger = logging.getLogger(__name__)
+
 STATEMENTS_IN_FLIGHT = 8
 STATEMENTS_PER_CHUNK = 1000
 INLINE_RESULT_BYTES = 64 << 20
@@ -101,6 +104,7 @@ class StatementRunner:
             with cancel_after(self.spark, self.time_limit):
                 lines.write.parquet(self._answer_folder(statement_id))
         except Exception as error:
+            logger.info("Statement %s failed", statement_id, exc_info=True)
             return statement_id, summary(error)
         self._any_answer = True
         return statement_id, None

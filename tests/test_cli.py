@@ -33,7 +33,8 @@ def test_run_shows_the_result(spark, small_data, capsys):
 
 def test_hosted_letters_are_written_and_stored(spark, small_data, tmp_path):
     output, token = str(tmp_path / "letters"), tmp_path / "token"
-    token.write_text("made up for the test")
+    # A token made up for the test.
+    token.write_text("not-a-real-token")
     url = constant_service({"message": "Dear Post"})
     settings = [f"--conf={PREFIX}text.url={url}", f"--conf={PREFIX}tokenFile={token}"]
     cli.main(["run", "generate_letters_hosted_model", small_data, "--output", output, *settings])

@@ -155,6 +155,7 @@ def service(monkeypatch):
     return answer
 
 
+# The address and the credential are made up for the tests.
 ENDPOINT = hosted.Endpoint("https://models.invalid/v1", lambda: {"Authorization": "made-up"})
 
 

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from promptframe.operators import neighbours
+from promptframe.operators import block_search
 from promptframe.operators.matrices import closest
 from promptframe.operators.neighbours import Vectors, nearest_to_vector, with_nearest
 from promptframe.session import session_settings
@@ -74,8 +74,14 @@ def test_join_equals_brute_force(frame, metric, block_rows, operators):
     assert {operator for operator in WATCHED if operator in plan_of(found)} == operators
 
 
+def test_a_large_k_ranks_all_candidates(frame):
+    queries, candidates = made_up_rows(10, seed=1), made_up_rows(200, seed=2)
+    found = search(frame, queries, candidates, k=500)
+    assert bag(found) == bag(brute_force(queries, candidates, 500, "euclidean"))
+
+
 def test_too_many_large_groups_are_joined_instead_of_broadcast(frame, monkeypatch):
-    monkeypatch.setattr(neighbours, "BROADCAST_GROUPS", 1)
+    monkeypatch.setattr(block_search, "BROADCAST_GROUPS", 1)
     queries, candidates = made_up_rows(40, seed=1), made_up_rows(60, seed=2)
     found = search(frame, queries, candidates, k=100, block_rows=4)
     assert bag(found) == bag(brute_force(queries, candidates, 100, "euclidean"))
