@@ -2,7 +2,7 @@
 
 The decision is made on the tree from Spark's own parser, before any name is resolved, so nothing of
 a refused statement runs and no word in a literal or comment can mislead it. It stops a model's
-mistakes; it does not replace the catalog's access control.
+mistakes; it does not replace the catalog's access control, and it trusts the session's own UDFs.
 """
 
 import json
@@ -17,12 +17,12 @@ from promptframe.functions.sql_text import UNSAFE_FUNCTIONS
 from promptframe.sources.live_catalog import table_names
 from promptframe.sources.tables import qualify, quote
 
-# Nodes of the parsed tree that start a program or build a name at run time.
-_UNSAFE_NODES = {
-    "ScriptTransformation": "It runs an outside program",
-    "PlanWithUnresolvedIdentifier": "It builds a name at run time",
-    "ExpressionWithUnresolvedIdentifier": "It builds a name at run time",
-}
+# Table functions that make their rows from their arguments alone.
+_PURE_TABLE_FUNCTION = re.compile(
+    r"range|stack|json_tuple|(?:explode|posexplode|variant_explode|inline)(?:_outer)?"
+)
+# A table with read options, as the tree prints it. Options can point a connector elsewhere.
+_READ_OPTIONS = re.compile(r"'UnresolvedRelation \[.*\], \[(?!\], (?:true|false)$)", re.MULTILINE)
 # The tree's JSON form omits named window definitions, so their text is held to a stricter rule.
 _OPAQUE_WINDOW = re.compile(
     rf"window.*(?:select|from|table|{'|'.join(UNSAFE_FUNCTIONS)})\b", re.IGNORECASE | re.DOTALL
@@ -68,18 +68,16 @@ class QueryGuard:
             raise RefusedStatementError("It reads a setting or an environment variable")
         parser = self.spark._jsparkSession.sessionState().sqlParser()
         try:
-            tree = json.loads(parser.parseQuery(statement).toJSON())
+            tree = parser.parseQuery(statement)
         except ParseException as error:
             raise RefusedStatementError(f"It is not one query: {summary(error)}") from error
+        if _READ_OPTIONS.search(tree.treeString()):
+            raise RefusedStatementError("It sets options on a table")
 
         used = set()
-        for kind, node, defined in _walk(tree, frozenset()):
-            if kind in _UNSAFE_NODES:
-                raise RefusedStatementError(_UNSAFE_NODES[kind])
-            if kind == "WithWindowDefinition" and _OPAQUE_WINDOW.search(statement):
-                raise RefusedStatementError("Its WINDOW clause cannot be checked; use OVER (...)")
-            if kind == "UnresolvedFunction" and _parts(node["nameParts"])[-1] in UNSAFE_FUNCTIONS:
-                raise RefusedStatementError("It calls a Java method")
+        for kind, node, defined in _walk(json.loads(tree.toJSON()), frozenset()):
+            if objection := _objection(kind, node, statement):
+                raise RefusedStatementError(objection)
             if kind == "UnresolvedRelation":
                 parts = _parts(node["multipartIdentifier"])
                 if len(parts) > 1 or parts[0] not in defined:
@@ -98,6 +96,24 @@ def summary(error: Exception) -> str:
     return text.strip().partition("\n")[0] or type(error).__name__
 
 
+def _objection(kind: str, node: dict, statement: str) -> str | None:
+    """Say why one node of the tree is not permitted, if it is not."""
+    if kind == "ScriptTransformation":
+        return "It runs an outside program"
+    if kind.endswith("WithUnresolvedIdentifier"):
+        return "It builds a name at run time"
+    if kind == "UnresolvedFunction" and _parts(node["nameParts"])[-1] in UNSAFE_FUNCTIONS:
+        return "It calls a Java method"
+    if kind == "UnresolvedTableValuedFunction":
+        if not _PURE_TABLE_FUNCTION.fullmatch(".".join(_parts(node["name"]))):
+            return "It calls a table function that may read other data"
+    if kind == "WithWindowDefinition" and _OPAQUE_WINDOW.search(statement):
+        return "Its WINDOW clause cannot be checked; use OVER (...)"
+    if node.get("isStreaming"):
+        return "It reads a stream"
+    return None
+
+
 def _parts(printed_name: str) -> list[str]:
     return printed_name[1:-1].lower().split(", ")
 

@@ -18,7 +18,7 @@ from promptframe.streaming.runner import StreamOptions, start_aggregation, start
 
 def sync_index(changes: DataFrame, index: VectorIndex, options: StreamOptions) -> StreamingQuery:
     """Apply the source's change feed to an index. A batch costs its own size, not the index's."""
-    return start_stream(changes, index.apply, options)
+    return start_stream(changes, index.table, index.apply, options)
 
 
 def follow_text_changes(
@@ -37,8 +37,8 @@ def follow_text_changes(
         latest = latest_changes(feed, ["id", "namespace", "table_description"])
         return embed_text(latest, "table_description", embedder, policy=policy)
 
-    def commit(batch: DataFrame, label: str) -> bool:
-        return stored.upsert(embedded(batch), label)
+    def commit(batch: DataFrame, label: str) -> None:
+        stored.upsert(embedded(batch), label)
 
     stored = KeyedTable.open_or_create(
         changes.sparkSession,
@@ -49,7 +49,7 @@ def follow_text_changes(
         embedder=embedder.name,
     )
     require_embedder(stored, embedder)
-    return start_stream(changes, commit, options)
+    return start_stream(changes, stored, commit, options)
 
 
 def follow_description_lines(
@@ -65,10 +65,9 @@ def follow_description_lines(
     )
     stored = KeyedTable.open_or_create(lines.sparkSession, table, schema, key_columns="id")
 
-    def commit(gathered: DataFrame, label: str) -> bool:
+    def describe(gathered: DataFrame) -> DataFrame:
         documents = table_documents(gathered.join(permanent_tables(listing), "table_id", "left"))
         is_deleted = F.isnull("table_name") | (F.size("column_names") == 0)
-        updates = documents.withColumn("is_deleted", is_deleted)
-        return stored.upsert(updates.select(schema.names), label)
+        return documents.withColumn("is_deleted", is_deleted).select(schema.names)
 
-    return start_aggregation(gather_lines(lines), commit, options)
+    return start_aggregation(gather_lines(lines), stored, options, describe)

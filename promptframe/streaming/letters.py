@@ -25,10 +25,10 @@ def follow_letter_requests(
     schema = requests.withColumns(added).schema
     letters = BatchTable.open_or_create(requests.sparkSession, table, schema)
 
-    def commit(batch: DataFrame, label: str) -> bool:
-        return letters.append(write_letters(batch, model, brief), label)
+    def commit(batch: DataFrame, label: str) -> None:
+        letters.append(write_letters(batch, model, brief), label)
 
-    return start_stream(requests, commit, options)
+    return start_stream(requests, letters, commit, options)
 
 
 def follow_name_lists(replies: DataFrame, table: str, options: StreamOptions) -> StreamingQuery:
@@ -49,4 +49,4 @@ def _keep_current(
     totals: DataFrame, key: str, table: str, options: StreamOptions
 ) -> StreamingQuery:
     stored = KeyedTable.open_or_create(totals.sparkSession, table, totals.schema, key_columns=key)
-    return start_aggregation(totals, stored.upsert, options)
+    return start_aggregation(totals, stored, options)

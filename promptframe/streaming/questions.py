@@ -28,8 +28,8 @@ def follow_questions(
     schema = StructType.fromDDL(_STATEMENTS_SCHEMA)
     statements = BatchTable.open_or_create(questions.sparkSession, table, schema)
 
-    def commit(batch: DataFrame, label: str) -> bool:
+    def commit(batch: DataFrame, label: str) -> None:
         written = retrieve_and_write_sql(batch, descriptions, model, dimension, brief)
-        return statements.append(written.select(schema.names), label)
+        statements.append(written.select(schema.names), label)
 
-    return start_stream(questions, commit, options)
+    return start_stream(questions, statements, commit, options)

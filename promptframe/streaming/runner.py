@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from promptframe.session import session_settings
+from promptframe.sources.batch_tables import BatchTable, KeyedTable
 
-Commit = Callable[[DataFrame, str], bool]
+Commit = Callable[[DataFrame, str], object]
 
 # State that is never evicted belongs on disk, and a batch should upload only what it changed.
 _STATE_ON_DISK = {
@@ -36,43 +37,52 @@ class StreamOptions:
     state_partitions: int | None = None
 
 
-def start_stream(rows: DataFrame, commit: Commit, options: StreamOptions) -> StreamingQuery:
-    """Call ``commit(batch, label)`` with the new rows of each micro-batch.
+def start_stream(
+    rows: DataFrame,
+    table: BatchTable,
+    commit: Commit,
+    options: StreamOptions,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Call ``commit(batch, label)``, which writes to ``table``, for each micro-batch.
 
-    A batch that is replayed after a stop has the same label as before, so a table skips it.
+    A batch that is replayed after a stop has the same label as before, so the table skips it. If
+    the table was lost but the checkpoint was not, the stream fails rather than leave a gap.
     """
-    return _start(rows, commit, options, "append")
 
-
-def start_aggregation(totals: DataFrame, commit: Commit, options: StreamOptions) -> StreamingQuery:
-    """Like :func:`start_stream`, but for an aggregation: a batch holds the groups that changed."""
-
-    def commit_or_drain(batch: DataFrame, label: str) -> bool:
-        committed = commit(batch, label)
-        if not committed:
-            # The state only moves on when the batch is computed, also if its rows are not needed.
-            batch.write.format("noop").mode("append").save()
-        return committed
-
-    spark = totals.sparkSession
-    settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_ON_DISK.items()}
-    if options.state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
-    with session_settings(spark, settings):
-        return _start(totals, commit_or_drain, options, "update")
-
-
-def _start(rows: DataFrame, commit: Commit, options: StreamOptions, mode: str) -> StreamingQuery:
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > 0 and not table.batches():
+            raise RuntimeError(f"{table.name} lacks the earlier batches; use a new checkpoint")
         # The id is kept in the checkpoint, so a new checkpoint's batch 0 is not taken for a replay.
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         commit(batch, f"{stream_id or options.checkpoint}/{batch_id}")
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     return (
-        rows.writeStream.outputMode(mode)
+        rows.writeStream.outputMode(output_mode)
         .foreachBatch(on_batch)
         .option("checkpointLocation", options.checkpoint)
         .trigger(**trigger)
         .start()
     )
+
+
+def start_aggregation(
+    totals: DataFrame,
+    table: KeyedTable,
+    options: StreamOptions,
+    finish: Callable[[DataFrame], DataFrame] = lambda changed: changed,
+) -> StreamingQuery:
+    """Upsert into ``table`` what ``finish`` makes of the groups that each micro-batch changed."""
+
+    def commit(changed: DataFrame, label: str) -> None:
+        if not table.upsert(finish(changed), label):
+            # The state only moves on when the batch is computed, also if its rows are not needed.
+            changed.write.format("noop").mode("append").save()
+
+    spark = totals.sparkSession
+    settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_ON_DISK.items()}
+    if options.state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
+    with session_settings(spark, settings):
+        return start_stream(totals, table, commit, options, output_mode="update")

@@ -61,6 +61,9 @@ def guard(spark, shop):
         "SELECT TRANSFORM(toy) USING 'cat' FROM toys",
         "FROM toys MAP toy USING 'cat'",
         "SELECT '${env:HOME}'",
+        "SELECT * FROM {shop}.toys WITH (path = '/no/such/folder')",
+        "SELECT * FROM STREAM({shop}.toys)",
+        "SELECT * FROM python_worker_logs()",
     ],
 )
 def test_guard_refuses(guard, shop, statement):
@@ -75,6 +78,7 @@ def test_guard_refuses(guard, shop, statement):
         ("SELECT 'drop; reflect(' AS `delete` FROM {shop}.toys LIMIT 1", ["drop; reflect("]),
         ("WITH a AS (FROM toys), b AS (FROM a) SELECT (SELECT count(*) FROM b)", [3]),
         ("WITH toys AS (SELECT * FROM toys WHERE stock > 1) SELECT toy FROM toys", ["kite"]),
+        ("SELECT * FROM explode(array(7)), range(1)", [7]),
         ("(SELECT sum(stock) OVER w FROM toys WINDOW w AS (ORDER BY toy))", [1, 1, 3]),
     ],
 )

@@ -1,5 +1,9 @@
 """Each stream ends with the rows of its batch job, across a stop and a replayed batch."""
 
+import os
+import shutil
+import time
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -74,6 +78,28 @@ def test_each_request_gets_one_letter_and_one_call(spark, run_roughly, table, tm
     assert len(log.entries()) == requests.dropna().count()
 
 
+def test_old_files_are_read_and_a_lost_table_is_noticed(spark, small_data, table, tmp_path):
+    landing, source = tmp_path / "landing", f"{small_data}/letter_requests.parquet"
+    landing.mkdir()
+
+    def deliver(file_name, age_in_days):
+        modified = time.time() - age_in_days * 86_400
+        os.utime(shutil.copyfile(source, landing / file_name), (modified, modified))
+        letters.follow_letter_requests(
+            stream_dataset(spark, str(landing), "letter_requests"),
+            ClientModel(digest_client),
+            table,
+            StreamOptions(str(tmp_path / "checkpoint")),
+        ).awaitTermination()
+
+    deliver("fresh.parquet", 0)
+    deliver("late.parquet", 30)
+    assert BatchTable(spark, table).read().count() == 2 * pq.read_metadata(source).num_rows
+    spark.sql(f"DROP TABLE {table}")
+    with pytest.raises(StreamingQueryException, match="lacks the earlier batches"):
+        deliver("next.parquet", 0)
+
+
 def test_name_counts(spark, run_roughly, table, namespace):
     replies = run_roughly(
         "list_replies", lambda rows, how: letters.follow_name_lists(rows, table, how)
