@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from promptframe.sources.tables import create_table, qualify, quote
 
-ROWS_PER_TASK = 500_000
+ROWS_PER_TASK = 100_000
 ROWS_PER_FETCH = 10_000
 
 # A fragment of a declared column type, the type that it is fetched as and its Spark type. The

@@ -128,3 +128,14 @@ def test_ranker_scores_every_table_by_its_weighted_features(frame, namespace):
 
     untrained = TableRanker.train(questions, descriptions, f"{namespace}.ranker", dimension=2)
     assert untrained.weights == NEAREST_ONLY
+
+
+@pytest.mark.parametrize("spread", [0.0, 1.0, 1e6], ids=["equal", "separable", "huge"])
+def test_ranker_trains_on_features_that_never_vary_or_never_err(frame, namespace, spread):
+    vectors = (np.random.default_rng(1).standard_normal((60, 4)) * spread).tolist()
+    tables = [(key, f"n{key % 6}", None, vector) for key, vector in enumerate(vectors)]
+    descriptions = frame(SCHEMAS["embedded_descriptions"], *tables)
+    questions = frame(SCHEMAS["questions"], *[(*row, row[0], None) for row in tables])
+    ranker = TableRanker.train(questions, descriptions, f"{namespace}.ranker", dimension=4)
+    nearest = nearest_descriptions(questions, descriptions, dimension=4, k=1)
+    assert bag(ranker.rank(questions, descriptions).drop("score")) == bag(nearest.drop("distance"))
