@@ -146,7 +146,7 @@ def _train_round(texts: DataFrame, common: pa.Table, maxent: MaxEnt) -> MaxEnt:
     for block, visits, change in merged:
         slots = _slots_of(block, maxent)
         updated.visits[slots] += np.frombuffer(visits, np.int64)
-        updated.weights[:, slots] += np.frombuffer(change, np.float32).reshape(CLASS_SIZE, -1)
+        updated.weights[slots] += np.frombuffer(change, np.float32).reshape(-1, CLASS_SIZE)
     return replace(updated, weights=updated.weights.clip(-MAX_WEIGHT, MAX_WEIGHT))
 
 
@@ -160,23 +160,25 @@ def _local_changes(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iter
     visits = (after.visits - before.visits).astype(np.uint32)
     change = np.rint((after.weights - before.weights) / WEIGHT_UNIT).astype(np.int16)
     blocks = ((block, _slots_of(block, before)) for block in range(BLOCKS))
-    yield from _block_rows({b: (visits[s], change[:, s]) for b, s in blocks if visits[s].any()})
+    yield from _block_rows({b: (visits[s], change[s]) for b, s in blocks if visits[s].any()})
 
 
 def _merged_changes(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator:
     """Weigh each task's change by its evidence: rare features add up, common ones average out."""
     _, before = shared.value
     sums: dict[int, tuple] = {}
+
+    def evidence(block: int, visits: np.ndarray) -> np.ndarray:
+        return stiffness(before.visits[_slots_of(block, before)] + visits)[:, None]
+
     for batch in batches:
         for block, visits, change in zip(batch["block"].to_pylist(), *batch.columns[1:]):
             visits = np.frombuffer(visits.as_buffer(), np.uint32).astype(np.int64)
-            change = np.frombuffer(change.as_buffer(), np.int16).reshape(CLASS_SIZE, -1)
-            pull = change * stiffness(before.visits[_slots_of(block, before)] + visits)
+            change = np.frombuffer(change.as_buffer(), np.int16).reshape(-1, CLASS_SIZE)
             all_visits, all_pull = sums.get(block, (0, 0))
-            sums[block] = all_visits + visits, all_pull + pull
+            sums[block] = all_visits + visits, all_pull + change * evidence(block, visits)
     for block, (visits, pull) in sums.items():
-        change = WEIGHT_UNIT * pull / stiffness(before.visits[_slots_of(block, before)] + visits)
-        sums[block] = visits, change.astype(np.float32)
+        sums[block] = visits, (WEIGHT_UNIT * pull / evidence(block, visits)).astype(np.float32)
     yield from _block_rows(sums)
 
 

@@ -16,13 +16,13 @@ import numpy as np
 from promptframe.llm.ragged import offsets_of, ranges
 
 CLASS_SIZE = 8
-BATCH_TOKENS = 8192
+BATCH_TOKENS = 2048
 MAX_WEIGHT = 7.0
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # A slot's step size is 1 / (PRIOR_STIFFNESS + STIFFNESS_PER_VISIT * visits).
-PRIOR_STIFFNESS = 8.0
-STIFFNESS_PER_VISIT = 0.5
+PRIOR_STIFFNESS = 16.0
+STIFFNESS_PER_VISIT = 0.375
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class WordClasses:
     """Nested frequency classes of ``CLASS_SIZE`` members, in which common words lie shallow."""
 
     log_shares: np.ndarray
-    """For each member and class, the logarithm of the member's share of the class."""
+    """For each class and member, the logarithm of the member's share of the class."""
     paths: np.ndarray
     """The choices that lead to each symbol, as ``class * CLASS_SIZE + member``."""
     offsets: np.ndarray
@@ -54,8 +54,9 @@ class WordClasses:
         while steps[-1].max() >= 0:
             steps.append(np.where(steps[-1] >= 0, choice[leaves + steps[-1] // CLASS_SIZE], -1))
         paths = np.stack(steps, axis=1)
-        mass = mass.reshape(classes, CLASS_SIZE).T
-        log_shares = np.log(mass / mass.sum(0), out=np.full(mass.shape, -np.inf), where=mass > 0)
+        mass = mass.reshape(classes, CLASS_SIZE)
+        shares = mass / mass.sum(1, keepdims=True)
+        log_shares = np.log(shares, out=np.full(mass.shape, -np.inf), where=mass > 0)
         depths = (paths >= 0).sum(1)
         return cls(log_shares.astype(np.float32), paths[paths >= 0], offsets_of(depths))
 
@@ -63,10 +64,11 @@ class WordClasses:
 class Choices(NamedTuple):
     """The softmax choices that spell out a batch of tokens."""
 
+    tokens: slice
     depths: np.ndarray
     slots: np.ndarray
     probabilities: np.ndarray
-    taken: tuple[np.ndarray, np.ndarray]
+    taken: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -81,7 +83,7 @@ class MaxEnt:
 
     @classmethod
     def untrained(cls, masses: np.ndarray, features: tuple, hash_bits: int) -> "MaxEnt":
-        weights = np.zeros((CLASS_SIZE, 1 << hash_bits), np.float32)
+        weights = np.zeros((1 << hash_bits, CLASS_SIZE), np.float32)
         visits = np.zeros(1 << hash_bits, np.int64)
         return cls(WordClasses.by_frequency(masses), features, weights, visits)
 
@@ -90,37 +92,38 @@ class MaxEnt:
 
     def log10_probabilities(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Score every token of some texts, whose ``lengths`` cut ``symbols`` apart."""
-        scores = []
+        scores = np.empty(len(symbols))
         for batch in self._choices(symbols, lengths):
-            logs = np.log10(batch.probabilities[batch.taken], dtype=np.float64)
-            scores.append(np.add.reduceat(logs, offsets_of(batch.depths)[:-1]))
-        return np.concatenate(scores)
+            logs = np.log10(batch.probabilities.take(batch.taken)).astype(np.float64)
+            scores[batch.tokens] = np.add.reduceat(logs, offsets_of(batch.depths)[:-1])
+        return scores
 
     def learn(self, symbols: np.ndarray, lengths: np.ndarray) -> None:
-        """Take one step up the gradient of the log-likelihood per batch of tokens, in place."""
-        for _, slots, probabilities, taken in self._choices(symbols, lengths):
-            gradient = -probabilities
-            gradient[taken] += 1
+        """Take one step down the gradient of the log loss per batch of tokens, in place."""
+        for _, _, slots, gradient, taken in self._choices(symbols, lengths):
+            gradient.ravel()[taken] -= 1
             np.add.at(self.visits, slots.ravel(), 1)
-            step = 1 / stiffness(self.visits.take(slots).astype(np.float32))
-            for weights, slope in zip(self.weights, gradient, strict=True):
-                np.add.at(weights, slots.ravel(), (step * slope).ravel())
-                np.clip(weights, -MAX_WEIGHT, MAX_WEIGHT, out=weights)
+            step = -1 / stiffness(self.visits.take(slots).astype(np.float32))
+            changes = np.einsum("fc,cm->fcm", step, gradient).reshape(-1, CLASS_SIZE)
+            # Seen as one complex number, two weights take a single scattered addition.
+            for pair, change in zip(self.weights.view("c8").T, changes.view("c8").T, strict=True):
+                np.add.at(pair, slots.ravel(), change)
+        np.clip(self.weights, -MAX_WEIGHT, MAX_WEIGHT, out=self.weights)
 
     def _choices(self, symbols: np.ndarray, lengths: np.ndarray) -> Iterator[Choices]:
-        contexts = self._contexts(symbols, lengths)
-        for start in range(0, len(symbols), BATCH_TOKENS):
-            batch = slice(start, start + BATCH_TOKENS)
-            first = self.classes.offsets[symbols[batch]]
-            depths = self.classes.offsets[symbols[batch] + 1] - first
+        """Yield interleaved batches, so that each mixes many texts."""
+        contexts, batches = self._contexts(symbols, lengths), -(-len(symbols) // BATCH_TOKENS)
+        for tokens in (slice(start, None, batches) for start in range(batches)):
+            first = self.classes.offsets[symbols[tokens]]
+            depths = self.classes.offsets[symbols[tokens] + 1] - first
             within, member = np.divmod(self.classes.paths[ranges(first, depths)], CLASS_SIZE)
-            slots = (np.repeat(contexts[:, batch], depths, 1) + within) & (len(self.visits) - 1)
-            odds = self.classes.log_shares.take(within, axis=1)
-            for logits, weights in zip(odds, self.weights, strict=True):
-                logits += weights.take(slots).sum(0)
-            np.exp(odds, out=odds)
-            odds /= odds.sum(0)
-            yield Choices(depths, slots, odds, (member, np.arange(len(member))))
+            slots = (np.repeat(contexts[:, tokens], depths, 1) + within) & (len(self.visits) - 1)
+            logits = self.classes.log_shares.take(within, axis=0)
+            for feature_slots in slots:
+                logits += self.weights.take(feature_slots, axis=0)
+            odds = np.exp(logits)
+            odds /= np.einsum("cm->c", odds)[:, None]
+            yield Choices(tokens, depths, slots, odds, np.arange(0, odds.size, CLASS_SIZE) + member)
 
     def _contexts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Hash, for every feature and token, the earlier symbols of the same text."""
