@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh64_intdigest
 
-from promptframe.llm.ragged import owners
+from promptframe.llm.ragged import owners, sorted_set
 from promptframe.llm.words import WHITE_SPACE, Words
 
 WORD_BUCKETS = 1024
@@ -12,6 +12,7 @@ LONGEST_WORD = 24
 # Texts of fewer words than each of these are marked, so that a model can set its own least length.
 SHORT_TEXTS = np.array([1, 3, 5, 10, 20, 50, 100])
 REPEAT_LENGTHS = (1, 2, 4, 8)
+GRAM_BITS = 48
 N_FEATURES = 256 + WORD_BUCKETS + LONGEST_WORD + len(SHORT_TEXTS) + len(REPEAT_LENGTHS)
 
 
@@ -23,16 +24,17 @@ def quality_features(texts: pa.Array) -> np.ndarray:
     """
     words = Words.split(texts, WHITE_SPACE)
     places, distinct = words.numbered()
-    buckets = np.array([xxh64_intdigest(word) % WORD_BUCKETS for word in distinct.to_pylist()], int)
+    spellings = distinct.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxh64_intdigest, spellings), np.uint64).view(np.int64)[places]
     text_sizes = np.diff(words.text_starts, append=len(words.original))
     word_lengths = np.minimum(words.ends - words.starts, LONGEST_WORD) - 1
     return np.hstack(
         [
             _root_shares(words.original, text_sizes, 256),
-            _root_shares(buckets[places], words.counts, WORD_BUCKETS),
+            _root_shares(hashes % WORD_BUCKETS, words.counts, WORD_BUCKETS),
             _root_shares(word_lengths, words.counts, LONGEST_WORD),
             words.counts[:, None] < SHORT_TEXTS,
-            _repeated_shares(places, words.counts),
+            _repeated_shares(hashes, words.counts),
         ]
     )
 
@@ -43,16 +45,14 @@ def _root_shares(values: np.ndarray, counts: np.ndarray, width: int) -> np.ndarr
     return np.sqrt(histograms.reshape(-1, width) / np.maximum(counts, 1)[:, None])
 
 
-def _repeated_shares(places: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Return for each n-gram length the share of a text's words that start an n-gram seen before."""
-    text = owners(counts)
+def _repeated_shares(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Return for each length the share of a text's n-grams that it has had before."""
+    text, shares = owners(counts), []
     remaining = np.cumsum(counts)[text] - np.arange(len(text))
-    grams, shares = text * len(places) + places, []
     for length in REPEAT_LENGTHS:
-        # Numbering the n-grams lets two of them name an n-gram of twice the length.
-        _, first, numbers = np.unique(grams, return_index=True, return_inverse=True)
-        distinct = np.bincount(text[first], minlength=len(counts))
-        shares.append((counts - distinct) / np.maximum(counts, 1))
-        following = np.where(remaining > length, np.roll(numbers, -length) + 1, 0)
-        grams = numbers * (len(first) + 1) + following
+        distinct = sorted_set(text << GRAM_BITS | grams & (1 << GRAM_BITS) - 1) >> GRAM_BITS
+        repeats = counts - np.diff(np.searchsorted(distinct, np.arange(len(counts) + 1)))
+        shares.append(repeats / np.maximum(counts, 1))
+        # The hashes of two n-grams combine into that of an n-gram of twice the length.
+        grams = grams * (0x9E3779B1 + 2 * length) + np.roll(grams, -length) * (remaining > length)
     return np.stack(shares, axis=1)
