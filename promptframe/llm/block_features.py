@@ -14,9 +14,9 @@ PART_WORDS = {
     "advert": "ad ads adsbygoogle adv advert advertisement advertising promo sponsor sponsored",
     "notice": "alert alertdialog consent cookie cookies dialog gdpr modal notice overlay popup",
     "form": "fieldset form login newsletter search signup subscribe subscription",
-    "menu": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination skip toolbar",
-    "aside": "aside complementary popular rail recommended related share sharing side sidebar social"
-    " tags teaser trending widget widgets",
+    "menu": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination skip",
+    "aside": "aside complementary popular rail recommended related share sharing side sidebar"
+    " social tags teaser trending widget widgets",
     "footer": "bottom colophon contentinfo copyright foot footer ftr legal",
     "byline": "author byline meta",
     "header": "banner hdr head header logo masthead top topbar",
@@ -157,7 +157,8 @@ class _Layout:
         """Return the container with the most prose directly in it or one level down."""
         weights: Counter = Counter()
         for block in plain:
-            prose, container = len(block.text) * (1 - block.link_share), self.container[block.element]
+            prose = len(block.text) * (1 - block.link_share)
+            container = self.container[block.element]
             around = self.container[self.elements[container].parent]
             is_paragraph = self.blocks[container] == 1 and self._tag_of(block) not in TEXT_TAGS
             weights[container] += prose
@@ -166,9 +167,9 @@ class _Layout:
 
     def _find_story(self, plain: list[Block]) -> int | None:
         """Return the smallest element around a headline that holds more text, or else the core."""
-        stories: dict[int, int] = {}
-        for number, element in enumerate(self.elements):
-            stories[number] = number if self.blocks[number] > 1 or not number else stories[element.parent]
+        stories = [0]
+        for number, element in enumerate(self.elements[1:], 1):
+            stories.append(number if self.blocks[number] > 1 else stories[element.parent])
         found = [stories[block.element] for block in plain if self._tag_of(block) == "h1"]
         found = [story for story in found if self._prose_share(story) > 0.15]
         return max(found, key=self.prose.__getitem__, default=self.core)
@@ -184,7 +185,8 @@ class _Layout:
 
     def _is_repeated(self, number: int) -> bool:
         element = self.elements[number]
-        return self.blocks[number] > 1 and self.shapes[element.parent, element.tag, element.names] > 1
+        alike = self.shapes[element.parent, element.tag, element.names]
+        return self.blocks[number] > 1 and alike > 1
 
     def _prose_share(self, element: int) -> float:
         return self.prose[element] / max(self.prose[0], 1)

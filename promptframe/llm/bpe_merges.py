@@ -10,7 +10,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 
-from promptframe.llm.ragged import offsets_of, owners, run_heads
+from promptframe.llm.ragged import owners, run_heads
 
 NEVER = np.iinfo(np.int32).max
 

@@ -62,7 +62,8 @@ class _Likelihood:
         numbers = {name: number for number, name in enumerate(self.names)}
         self.feature = np.array([numbers[name] for name in chain(*features)], int)
         self.item = owners(np.array([len(names) for names in features]))
-        self.edges, self.labels, self.edge_kinds = np.array(edges), np.array(labels, int), edge_kinds
+        self.edges, self.edge_kinds = np.array(edges), edge_kinds
+        self.labels = np.array(labels, int)
         lengths = np.array([len(labelled.labels) for labelled in chains])
         offsets = offsets_of(lengths)
         self.chain, self.last = owners(lengths), offsets[1:] - 1

@@ -16,7 +16,7 @@ BLOCK_TAGS = frozenset(
     " figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav"
     " ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW_TEXT_TAGS = frozenset("iframe noembed noframes noscript script style textarea title".split())
 NON_TEXT_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())

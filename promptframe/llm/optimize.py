@@ -11,7 +11,9 @@ REMEMBERED_STEPS = 20
 MAX_STEPS = 10_000
 
 
-def minimize(objective: Objective, size: int, penalty: float, tolerance: float = 1e-4) -> np.ndarray:
+def minimize(
+    objective: Objective, size: int, penalty: float, tolerance: float = 1e-4
+) -> np.ndarray:
     """Minimise a loss plus ``penalty / 2`` times the squared weights, by L-BFGS from zero.
 
     ``objective`` returns the loss and its gradient. The search ends when no part of the gradient

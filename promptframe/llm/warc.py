@@ -138,7 +138,8 @@ def _revisits(pages: DataFrame, key: Column) -> DataFrame:
     revisits = (
         lookup(digests, originals.where("pages > 1"), "content", "inner")
         .where(F.struct("page_id", "url") != F.col("original"))
-        .withColumns({"refers_to": F.col("original.page_id"), "refers_to_url": F.col("original.url")})
+        .withColumn("refers_to", F.col("original.page_id"))
+        .withColumn("refers_to_url", F.col("original.url"))
     )
     return store(revisits.drop("content", "original", "pages"), "revisits")
 

@@ -76,7 +76,8 @@ def test_odd_texts_round_trip(spark, library, tokenizer):
 def test_decoding_ids_that_no_text_gives(frame, library, tokenizer):
     draw = random.Random(4)
     lists = [draw.choices(range(300), k=8) for _ in range(200)] + [[50256, 64]]
-    rows = frame("doc_id int, ids array<int>", *enumerate([*lists, None, [], [None, -1, 99999, 64]]))
+    odd = [None, [], [None, -1, 99999, 64]]
+    rows = frame("doc_id int, ids array<int>", *enumerate(lists + odd))
     decoded = [row[1] for row in in_order(rows.select("doc_id", tokenizer.decode("ids")))]
     assert decoded == [*library.decode_batch(lists, skip_special_tokens=False), "", "", "a"]
 

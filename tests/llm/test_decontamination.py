@@ -13,7 +13,15 @@ from promptframe.llm import queries
 from promptframe.llm.datasets import SCHEMAS
 from promptframe.llm.decontamination import decontaminate, find_contamination
 from promptframe.llm.fm_index import FMIndex, suffix_array
-from tests.llm.support import ODD_TEXTS, corpus, in_order, plain_words, prose, stored_rows, with_extras
+from tests.llm.support import (
+    ODD_TEXTS,
+    corpus,
+    in_order,
+    plain_words,
+    prose,
+    stored_rows,
+    with_extras,
+)
 from tests.support import bag
 
 SYMBOLS = st.lists(st.sampled_from([1, 1, 1, 2, 3, 9]), min_size=1, max_size=200)
@@ -42,7 +50,8 @@ def hits_in(texts: list, items: list[tuple]) -> list[tuple[int, set, list]]:
 @given(SYMBOLS, st.sampled_from([1, 1 << 22]))
 def test_suffixes_are_sorted(symbols, scale):
     ended = [symbol * scale for symbol in symbols] + [0]
-    assert suffix_array(np.array(ended)).tolist() == sorted(range(len(ended)), key=lambda n: ended[n:])
+    expected = sorted(range(len(ended)), key=lambda start: ended[start:])
+    assert suffix_array(np.array(ended)).tolist() == expected
 
 
 @settings(deadline=None)
@@ -76,7 +85,8 @@ def test_odd_rows_in_one_block_of_items_or_several(spark, frame, block_bytes):
     texts += [" ".join(draw.choices("ab", k=40)) for _ in range(50)]
     documents = with_extras(corpus(spark, texts), "spans", "key", "more", "n_hit")
     benchmark = frame(SCHEMAS["benchmark"], *items)
-    rows = in_order(find_contamination(documents.union(documents), benchmark, block_bytes=block_bytes))
+    twice = documents.union(documents)
+    rows = in_order(find_contamination(twice, benchmark, block_bytes=block_bytes))
     assert rows[::2] == rows[1::2] and (rows[0].key, rows[0].more) == ("key", "more")
     for row, (words, hit, ids) in zip(rows[::2], hits_in(texts, items), strict=True):
         assert (row.n_words, row.n_hit, row.item_ids) == (words, len(hit), ids)

@@ -11,7 +11,15 @@ import pytest
 from promptframe.llm import queries
 from promptframe.llm.language_model import FEATURES, train_language_model
 from promptframe.llm.maxent import MaxEnt
-from tests.llm.support import ODD_TEXTS, corpus, in_order, prose, spaced_words, stored_rows, with_extras
+from tests.llm.support import (
+    ODD_TEXTS,
+    corpus,
+    in_order,
+    prose,
+    spaced_words,
+    stored_rows,
+    with_extras,
+)
 
 
 def assert_unigram_columns(rows: list, texts: list, training: list) -> None:

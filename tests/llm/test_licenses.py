@@ -11,7 +11,15 @@ from promptframe.llm import queries
 from promptframe.llm.containment import TemplateIndex
 from promptframe.llm.license_templates import LICENSE_NAMES, TEMPLATES
 from promptframe.llm.licenses import scan_licenses
-from tests.llm.support import ODD_TEXTS, corpus, in_order, plain_words, prose, stored_rows, with_extras
+from tests.llm.support import (
+    ODD_TEXTS,
+    corpus,
+    in_order,
+    plain_words,
+    prose,
+    stored_rows,
+    with_extras,
+)
 
 TOKENS = st.lists(st.integers(0, 11), min_size=1, max_size=14)
 

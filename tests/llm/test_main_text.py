@@ -39,7 +39,8 @@ def made_up_page(seed: int, paragraphs: int = 0) -> tuple[str, str]:
 def labelling_scores(model: ChainModel, features: list, edges: list) -> dict[tuple, float]:
     def score(labels: tuple) -> float:
         own = sum(model.weights[n] for names, on in zip(features, labels) for n in names if on)
-        return own + sum(model.transitions[e][a][b] for e, a, b in zip(edges[1:], labels, labels[1:]))
+        moves = zip(edges[1:], labels, labels[1:])
+        return own + sum(model.transitions[edge][a][b] for edge, a, b in moves)
 
     return {labels: score(labels) for labels in product([False, True], repeat=len(edges))}
 
@@ -108,7 +109,8 @@ def test_unseen_pages(frame, extractor):
 
 def test_odd_pages(frame, extractor):
     deep = "<article><h1>Title</h1>" + "<div><b>" * 20_000 + "<p>Deep text." + "</i>" * 20_000
-    pages = [None, "", " ", "<nav><a href=/>only a menu", "<" * 50_000 + "<nav>", "<a " * 50_000, deep]
+    pages = [None, "", " ", "<nav><a href=/>only a menu"]
+    pages += ["<" * 50_000 + "<nav>", "<a " * 50_000, deep]
     table = frame("page_id int, html string", *enumerate(pages))
     rows = in_order(table.select("page_id", extractor.extract("html").alias("text")), "page_id")
     assert [row.text for row in rows[:4]] == [""] * 4 and rows[-1].text == "Title\n\nDeep text."

@@ -68,7 +68,7 @@ def test_odd_rows_and_a_chosen_share(spark, frame):
     documents = with_extras(corpus(spark, texts), "key", "quality", "score", "strength")
     kept = filter_by_classifier(documents.union(documents), labels)
     assert kept.columns == documents.columns
-    assert [row.doc_id for row in in_order(kept) if row.doc_id < 40] == sorted([*range(0, 40, 2)] * 2)
+    assert bag(kept.where("doc_id < 40").select("doc_id")) == bag(zip([*range(0, 40, 2)] * 2))
     rows = in_order(classify_documents(documents, labels, reject_share=0.75))
     assert rows[40].score == rows[41].score and all(0 <= row.score <= 1 for row in rows)
     assert np.mean([row.predicted for row in rows]) == pytest.approx(0.25, abs=0.04)

@@ -25,7 +25,8 @@ def bytes_per_shard(rows: list) -> Counter:
 def test_the_query_fills_all_shards_evenly(spark, any_data):
     rows = in_order(queries.kd_tree_shards(spark, any_data))
     texts = [(document["text"] or "").encode() for document in stored_rows(any_data, "documents")]
-    assert [(row.size, row.text_crc32) for row in rows] == [(len(t) + 8, zlib.crc32(t)) for t in texts]
+    expected = [(len(text) + 8, zlib.crc32(text)) for text in texts]
+    assert [(row.size, row.text_crc32) for row in rows] == expected
     assert {(row.law, row.grown_shard) for row in rows} == {("bytes", None)}
     sizes, largest = bytes_per_shard(rows), max(row.size for row in rows)
     assert sizes.keys() == set(range(24))

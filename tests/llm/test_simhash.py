@@ -10,7 +10,15 @@ from promptframe.llm import queries
 from promptframe.llm.components import connected_components
 from promptframe.llm.covering_code import HammingCode, close_pairs
 from promptframe.llm.simhash import drop_near_duplicates, group_near_duplicates
-from tests.llm.support import ODD_TEXTS, corpus, in_order, prose, spaced_words, stored_rows, with_extras
+from tests.llm.support import (
+    ODD_TEXTS,
+    corpus,
+    in_order,
+    prose,
+    spaced_words,
+    stored_rows,
+    with_extras,
+)
 from tests.support import bag
 
 

@@ -44,8 +44,9 @@ def test_the_query_returns_every_page(spark, any_data):
     pages = {p["page_id"]: (p["html"] or "").encode() for p in stored_rows(any_data, "pages")}
     last = {payload: page for page, payload in pages.items()}
     expected = [
-        (page, len(p), digest_of(p), *(("response", None) if last[p] == page else ("revisit", last[p])))
-        for page, p in pages.items()
+        (page, len(payload), digest_of(payload))
+        + (("response", None) if last[payload] == page else ("revisit", last[payload]))
+        for page, payload in pages.items()
     ]
     assert bag(queries.warc_round_trip(spark, any_data)) == bag(expected)
 
@@ -54,7 +55,8 @@ def test_odd_pages_round_trip(frame, tmp_path):
     # The line breaks and the record inside a page are made up to mislead a careless reader.
     tricky, long = "é\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", prose(1, 600_000)
     pages = [(1, "http://a/\r\nWARC-Type: x", tricky), (2, None, None), (3, "http://[é", "")]
-    pages += [(4, "b", "copy"), (4, "b", "copy"), (5, "c", "copy"), (6, "", long), (None, "d", "copy")]
+    pages += [(4, "b", "copy"), (4, "b", "copy"), (5, "c", "copy"), (6, "", long)]
+    pages += [(None, "d", "copy")]
     table = with_extras(frame(SCHEMAS["pages"], *pages), "key", "sha1", "refers_to")
     rows = in_order(warc.read_packages(warc.write_packages(table, f"{tmp_path}/a b")), "page_id")
     assert [(row.page_id, row.refers_to, row.payload_bytes, row.payload) for row in rows] == [
