@@ -40,12 +40,12 @@ def available_queries() -> dict[str, Query]:
     return {name: query for module in QUERY_MODULES for name, query in queries_in(module).items()}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Carry out one command."""
-    arguments = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, queries: dict[str, Query] | None = None) -> None:
+    """Carry out one command, offering ``queries`` or else the ready-made ones."""
+    queries = queries or available_queries()
+    arguments = _parser(queries).parse_args(argv)
     if arguments.command == "list":
-        queries = available_queries().items()
-        print("\n".join(f"{name:30} {inspect.getdoc(query)}" for name, query in queries))
+        print("\n".join(f"{name:30} {inspect.getdoc(query)}" for name, query in queries.items()))
         return
     builder = SparkSession.builder.appName("promptframe")
     spark = local_session(arguments.cores) if arguments.cores else builder.getOrCreate()
@@ -56,7 +56,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     local = Path(arguments.data_dir)
     data_dir = str(local.resolve()) if local.is_dir() else arguments.data_dir
-    _deliver(available_queries()[arguments.query](spark, data_dir), arguments.output)
+    _deliver(arguments.queries[arguments.query](spark, data_dir), arguments.output)
 
 
 def _ask(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -80,7 +80,7 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(queries: dict[str, Query]) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--output", help="a new folder for the result; else a few rows are shown")
     shared.add_argument("--cores", type=int, help="run on this machine with so many cores")
@@ -91,9 +91,9 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the queries and what they do")
 
     run = commands.add_parser("run", parents=[shared], help="run one query")
-    run.add_argument("query", choices=available_queries(), metavar="QUERY")
+    run.add_argument("query", choices=queries, metavar="QUERY")
     run.add_argument("data_dir", help="the folder that holds the input datasets")
-    run.set_defaults(action=_run)
+    run.set_defaults(action=_run, queries=queries)
 
     ask = commands.add_parser("ask", parents=[shared], help="answer a question with hosted models")
     ask.add_argument("question")

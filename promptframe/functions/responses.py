@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from promptframe.functions.common import evaluate_once
 
-_END_MARK = "end of response body"
+# The parts of a body that each reader needs, for a parser that skips all others.
+_SCHEMAS = {
+    "message": "message: variant",
+    "candidates[0].text": "candidates: array<struct<text: variant>>",
+    "embeddings": "embeddings: variant",
+}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def chat_text(body: Column | str) -> Column:
@@ -43,13 +49,16 @@ def _string_at(body: Column | str, path: str) -> Column:
 
 
 def _value_at(body: Column | str, path: str) -> Column:
-    # Spark's parser ignores whatever follows the first JSON value. Placing the body in an array
-    # before a known mark makes it read the body to its end.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')))
+    # Spark's parsers ignore whatever follows the first JSON value. Placing the body in an array
+    # before its own digest, which it cannot contain, makes them read the body to its end.
+    mark = F.md5(body)
+    wrapped = F.concat(F.lit("["), body, F.lit(',{"mark":"'), mark, F.lit('"}]'))
+    # The first parser refuses a key that is repeated anywhere, even in a field of no interest.
+    needed = F.from_json(wrapped, f"array<struct<mark: string, {_SCHEMAS[path]}>>", _STRICT_JSON)
     return evaluate_once(
-        wrapped,
+        F.coalesce(F.try_parse_json(wrapped), F.to_variant_object(needed)),
         lambda parsed: F.when(
-            F.try_variant_get(parsed, "$[1]", "string") == _END_MARK,
+            F.try_variant_get(parsed, "$[1].mark", "string") == mark,
             F.try_variant_get(parsed, f"$[0].{path}", "variant"),
         ),
     )

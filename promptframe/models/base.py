@@ -11,12 +11,14 @@ class Request(NamedTuple):
 
     ``prompt`` is a string for a completion model and a list of ``{"role", "content"}`` messages
     for a chat model. A setting of None leaves the choice to the model. ``attempt`` counts from 1.
+    A blocking client should give up after ``timeout`` seconds, since it cannot be interrupted.
     """
 
     prompt: str | Messages
     temperature: float | None = None
     max_tokens: int | None = None
     attempt: int = 1
+    timeout: float | None = None
 
 
 TextClient = Callable[[Request], str | Awaitable[str]]
@@ -27,7 +29,8 @@ class Embedder(Protocol):
     """A picklable object that turns texts into vectors of one length.
 
     ``name`` identifies the vector space. It is stored with an index, which refuses to be searched
-    with an embedder of another name.
+    with an embedder of another name. An embedder may limit its batches with ``texts_per_call``,
+    and is told the seconds that a call may take if ``embed`` has a parameter ``timeout``.
     """
 
     name: str

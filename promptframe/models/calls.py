@@ -11,11 +11,18 @@ from typing import Any, Literal
 
 from promptframe.models.base import PermanentError
 
+# Seconds that a blocking call may stay open after its timeout before the task gives up.
+STUCK_AFTER = 600.0
+
 
 class ModelCallError(RuntimeError):
     """A call failed on every try and the policy says to stop."""
 
 
+class StuckClientError(RuntimeError):
+    """A blocking call does not end, so the calls in flight can no longer be bounded."""
+
+
 @dataclass(frozen=True)
 class CallPolicy:
     """How hard a job may press a model service, and what happens when a call keeps failing.
@@ -69,13 +76,13 @@ def call_all(
 def as_async(function: Callable[[Any], Any]) -> Callable[[Any], Awaitable[Any]]:
     """Return an ``async`` function as it is, and make a blocking one run on its own thread.
 
-    A thread cannot be cancelled, so a blocking call that times out is abandoned. It then holds up
-    no other call, but stays open until the client's own socket timeout ends it.
+    A thread cannot be cancelled. A blocking call that times out counts as failed, but keeps its
+    place among the calls in flight until it ends, so a slow service is never sent more.
     """
     if inspect.iscoroutinefunction(function) or inspect.iscoroutinefunction(function.__call__):
         return function
 
-    def on_thread(argument: Any) -> Awaitable[Any]:
+    async def on_thread(argument: Any) -> Any:
         outcome: Future = Future()
         outcome.set_running_or_notify_cancel()
 
@@ -86,7 +93,15 @@ def as_async(function: Callable[[Any], Any]) -> Callable[[Any], Awaitable[Any]]:
                 outcome.set_exception(error)
 
         threading.Thread(target=run, daemon=True).start()
-        return asyncio.wrap_future(outcome)
+        ended = asyncio.wrap_future(outcome)
+        try:
+            return await asyncio.shield(ended)
+        except asyncio.CancelledError:
+            await asyncio.wait([ended], timeout=STUCK_AFTER)
+            if not ended.done():
+                raise StuckClientError("A blocking client ignores its timeout") from None
+            ended.exception()
+            raise
 
     return on_thread
 
@@ -100,6 +115,8 @@ async def _retry(
         try:
             async with asyncio.timeout(policy.timeout):
                 return await call(value, attempt), None
+        except StuckClientError:
+            raise
         except Exception as error:
             failure = error
         if isinstance(failure, PermanentError):

@@ -1,13 +1,14 @@
 """Clients for models served over HTTP with JSON bodies.
 
-They speak the same bodies that :mod:`promptframe.functions.responses` reads from call logs. For a
-service with other bodies, write a client of a few lines around :meth:`Endpoint.post`.
+:class:`HostedClient` and :class:`ServiceEmbedder` speak the bodies that
+:mod:`promptframe.functions.responses` reads from call logs. For a service with other bodies, write
+a client of a few lines around :meth:`Endpoint.post`.
 """
 
 import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, ClassVar
 from urllib import request as http
 from urllib.error import HTTPError
 
@@ -29,13 +30,14 @@ class Endpoint:
     headers: Callable[[], Mapping[str, str]] = dict
     socket_timeout: float = 100.0
 
-    def post(self, body: Mapping[str, Any]) -> Any:
+    def post(self, body: Mapping[str, Any], timeout: float | None = None) -> Any:
         """Send the fields of ``body`` that are not None and return the decoded response."""
         payload = json.dumps({key: value for key, value in body.items() if value is not None})
         headers = {"Content-Type": "application/json", **self.headers()}
         message = http.Request(self.url, payload.encode(), headers)
+        patience = min(self.socket_timeout, timeout or self.socket_timeout)
         try:
-            with http.urlopen(message, timeout=self.socket_timeout) as response:
+            with http.urlopen(message, timeout=patience) as response:
                 return json.load(response)
         except HTTPError as error:
             if error.code < 500 and error.code not in _PASSING_CLIENT_ERRORS:
@@ -56,9 +58,25 @@ class HostedClient:
             "temperature": request.temperature,
             "max_tokens": request.max_tokens,
         }
-        if isinstance(request.prompt, str):
-            return self.endpoint.post({**body, "prompt": request.prompt})["candidates"][0]["text"]
-        return self.endpoint.post({**body, "messages": request.prompt})["message"]
+        field = "prompt" if isinstance(request.prompt, str) else "messages"
+        response = self.endpoint.post({**body, field: request.prompt}, request.timeout)
+        return response["candidates"][0]["text"] if field == "prompt" else response["message"]
+
+
+@dataclass(frozen=True)
+class ServiceEmbedder:
+    """Sends ``{"text": text}`` and expects ``{"embeddings": [numbers]}``, one text per request.
+
+    ``post`` takes the body and the seconds that the call may last, like :meth:`Endpoint.post`.
+    """
+
+    post: Callable[[Mapping[str, Any], float | None], Any]
+    name: str
+    dimension: int
+    texts_per_call: ClassVar[int] = 1
+
+    def embed(self, texts: list[str], timeout: float | None = None) -> list[list[float]]:
+        return [list(self.post({"text": text}, timeout)["embeddings"]) for text in texts]
 
 
 @dataclass(frozen=True)
@@ -69,5 +87,5 @@ class HostedEmbedder:
     name: str
     dimension: int
 
-    def embed(self, texts: list[str]) -> list[list[float]]:
-        return self.endpoint.post({"model": self.name, "text": texts})["embeddings"]
+    def embed(self, texts: list[str], timeout: float | None = None) -> list[list[float]]:
+        return self.endpoint.post({"model": self.name, "text": texts}, timeout)["embeddings"]

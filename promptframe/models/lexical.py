@@ -6,6 +6,7 @@ Learning" (2009).
 
 import hashlib
 import re
+import zlib
 from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -28,14 +29,15 @@ class WordCountEmbedder:
         return f"word-counts-{self.dimension}"
 
     async def embed(self, texts: list[str]) -> list[np.ndarray | None]:
-        return [self._vector(text) for text in texts]
+        return [self.vector(text) for text in texts]
 
     def place(self, word: bytes) -> tuple[int, float]:
         """Return the position at which a word counts and the weight of one occurrence."""
         digest = hashlib.md5(word, usedforsecurity=False).hexdigest()
         return int(digest[:15], 16) % self.dimension, 1.0
 
-    def _vector(self, text: str) -> np.ndarray | None:
+    def vector(self, text: str) -> np.ndarray | None:
+        """Return the vector of one text, or None if it has no word."""
         # Lower-casing bytes touches ASCII only, so no other letter can turn into part of a word.
         counts = Counter(_WORD.findall(text.encode().lower()))
         if not counts:
@@ -49,17 +51,19 @@ class WordCountEmbedder:
 
 @dataclass(frozen=True, kw_only=True)
 class WeightedWordEmbedder(WordCountEmbedder):
-    """Counts words at learned positions with learned weights, and hashes all other words.
+    """Counts words at the positions and weights learned for their hash buckets.
 
+    A word that training never saw can match no description, and is counted with the least weight.
     :mod:`promptframe.plans.embedder_training` fits, stores and loads one.
     """
 
-    vocabulary: Mapping[bytes, tuple[int, float]]
+    buckets: int
+    learned: Mapping[int, tuple[int, float]]
 
     @property
     def name(self) -> str:
-        learned = repr(sorted(self.vocabulary.items())).encode()
-        return f"weighted-words-{self.dimension}-{hashlib.sha256(learned).hexdigest()[:12]}"
+        state = repr((self.buckets, sorted(self.learned.items()))).encode()
+        return f"weighted-words-{self.dimension}-{hashlib.sha256(state).hexdigest()[:12]}"
 
     def place(self, word: bytes) -> tuple[int, float]:
-        return self.vocabulary.get(word) or super().place(word)
+        return self.learned.get(zlib.crc32(word) % self.buckets) or super().place(word)

@@ -5,9 +5,11 @@ output. No job falls back on them; a caller always names the model.
 """
 
 import hashlib
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from promptframe.models.base import PermanentError, Request
+from promptframe.models.lexical import WordCountEmbedder
 
 
 async def digest_client(request: Request) -> str:
@@ -34,6 +36,12 @@ async def list_client(request: Request) -> str:
     return f"Sure:\n1. {digest[:8]} {digest[8:16]}\n2. {digest[16:24]}, {digest[24:]}"
 
 
+async def list_or_digest_client(request: Request) -> str:
+    """Reply like :func:`list_client` if asked for a numbered list, else with a digest."""
+    wants_list = "numbered list" in request.prompt[0]["content"]
+    return await (list_client if wants_list else digest_client)(request)
+
+
 async def sql_client(request: Request) -> str:
     """Answer a completion prompt with a fenced query that selects the prompt's MD5."""
     return f"```SELECT\n'{_digest(request.prompt)}';```"
@@ -43,15 +51,40 @@ async def sql_client(request: Request) -> str:
 class ScriptedClient:
     """Gives a fixed reply, provided that the prompt holds the context which the reply needs."""
 
-    required_text: str
+    required_text: str | tuple[str, ...]
     reply: str
 
     async def __call__(self, request: Request) -> str:
-        if self.required_text not in request.prompt:
-            raise PermanentError(f"The prompt lacks {self.required_text!r}")
+        is_single = isinstance(self.required_text, str)
+        for text in [self.required_text] if is_single else self.required_text:
+            if text not in request.prompt:
+                raise PermanentError(f"The prompt lacks {text!r}")
         return self.reply
 
 
+@dataclass(frozen=True)
+class UnreliableEmbeddingService:
+    """Answers one text per call with its word counts, but rehearses a faulty service.
+
+    One text in sixteen always gets a vector of the wrong length, and during an ``outage`` one more
+    times out.
+    """
+
+    dimension: int
+    outage: bool = False
+
+    def __call__(self, body: Mapping, timeout: float | None = None) -> dict:
+        if body.keys() != {"text"} or not isinstance(body["text"], str):
+            raise PermanentError("The request must hold one text and nothing else")
+        lot = _digest(body["text"])[0]
+        if lot == "0":
+            return {"embeddings": [0.0] * (self.dimension + 256)}
+        if lot == "1" and self.outage:
+            raise TimeoutError("the service did not answer in time")
+        counts = WordCountEmbedder(self.dimension).vector(body["text"])
+        return {"embeddings": [0.0] * self.dimension if counts is None else counts.tolist()}
+
+
 def _digest(*parts: object) -> str:
     text = "|".join(["" if part is None else str(part) for part in parts])
     return hashlib.md5(text.encode(), usedforsecurity=False).hexdigest()

@@ -9,10 +9,12 @@ first, without reading a vector, and decide how the blocks are formed:
   partial results are merged, so a hot group spreads over the cluster.
 - If all queries fit in one block and the candidates are many, the queries are broadcast and the
   candidates are scored where they lie.
+
+Where the candidates exceed one block, only the groups that some query asks about are moved.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from promptframe.operators.matrices import Metric, closest, rows_by_number, to_matrix
-from promptframe.operators.relational import lookup, lookup_small, top_per_key
+from promptframe.operators.relational import lookup, lookup_small, top_per_key, with_values
 from promptframe.workspace import materialize
 
 # 4,096 vectors of 768 floats are 12 MB, and two such blocks take about half a second to score.
@@ -46,6 +48,21 @@ class Vectors:
     vector: str
 
 
+@dataclass(frozen=True)
+class Extension:
+    """Widens both sides' vectors inside the scoring task, so that only narrow rows are shuffled.
+
+    Each function gets a block's vectors and its rows. ``query_columns`` are those that it reads.
+    """
+
+    queries: Callable[[np.ndarray, pa.Table], np.ndarray]
+    candidates: Callable[[np.ndarray, pa.Table], np.ndarray]
+    query_columns: Sequence[str] = ()
+
+
+NO_EXTENSION = Extension(lambda vectors, rows: vectors, lambda vectors, rows: vectors)
+
+
 @dataclass(frozen=True)
 class BlockScorer:
     """Finds the hits of one block of queries in one block of candidates, inside a task."""
@@ -56,6 +73,7 @@ class BlockScorer:
     k: int
     metric: Metric
     as_of: str | None
+    extension: Extension
 
     def score(self, queries: pa.Table, candidates: pa.Table, schema: pa.Schema) -> pa.Table:
         hit_fields = [field.name for field in schema.field("hits").type.value_type]
@@ -63,9 +81,11 @@ class BlockScorer:
         candidates = candidates.sort_by(key)
         has_vector = queries[self.query_vector].is_valid().to_numpy()
         searched = queries.filter(has_vector)
+        asked = to_matrix(searched[self.query_vector], self.dimension)
+        offered = to_matrix(candidates[self.candidate_vector], self.dimension)
         positions, distances = closest(
-            to_matrix(searched[self.query_vector], self.dimension),
-            to_matrix(candidates[self.candidate_vector], self.dimension),
+            self.extension.queries(asked, searched),
+            self.extension.candidates(offered, candidates),
             self.k,
             self.metric,
             self._out_of_date(searched, candidates) if self.as_of else None,
@@ -107,12 +127,18 @@ class BlockSearch:
         large_groups = measured[1:]
         if total and total["_query_blocks"] == 1 and total["_candidate_blocks"] >= BLOCKS_TO_SCAN:
             return self._by_broadcast()
+        many_candidates = total and total["_candidate_blocks"] > 1
+        search = self._without_unasked_groups() if many_candidates else self
         if large_groups.num_rows == 0:
-            return self._cogroup(self.queries.rows, self.candidates.rows, self.groups)
+            return search._cogroup(search.queries.rows, search.candidates.rows, self.groups)
         if large_groups.num_rows <= BROADCAST_GROUPS:
-            return self._by_block(lambda rows: lookup_small(rows, large_groups, self.groups))
+            return search._by_block(lambda rows: lookup_small(rows, large_groups, self.groups))
         all_large_groups = materialize(sizes.where("NOT _is_total"))
-        return self._by_block(lambda rows: lookup(rows, all_large_groups, self.groups))
+        return search._by_block(lambda rows: lookup(rows, all_large_groups, self.groups))
+
+    def _without_unasked_groups(self) -> "BlockSearch":
+        wanted = with_values(self.candidates.rows, self.queries.rows.select(self.groups[0]))
+        return replace(self, candidates=replace(self.candidates, rows=wanted))
 
     def _by_block(self, add_sizes: Callable[[DataFrame], DataFrame]) -> DataFrame:
         def into_blocks(side: Vectors, own: str, other: str) -> DataFrame:
@@ -135,7 +161,7 @@ class BlockSearch:
         scorer, spark = self.scorer, self.queries.rows.sparkSession
         identity = [*self.groups, self.queries.key]
         needed = [*identity, self.queries.vector, *([scorer.as_of] if scorer.as_of else [])]
-        asked = self.queries.rows.select(needed).toArrow()
+        asked = self.queries.rows.select(*needed, *scorer.extension.query_columns).toArrow()
         members = (
             asked.append_column("_row", [np.arange(asked.num_rows)])
             .group_by(self.groups)

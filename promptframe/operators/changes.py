@@ -34,11 +34,11 @@ def effective_changes(changes: DataFrame, columns: list[str], key: str = "id") -
     )
 
 
-def as_oldest_changes(table: DataFrame) -> DataFrame:
-    """Shape a table's rows like :func:`effective_changes`, with a null version that all beat."""
+def as_oldest_changes(table: DataFrame, version: int | None = None) -> DataFrame:
+    """Shape a table's rows like :func:`effective_changes`. Every change beats a null version."""
     return table.withColumns(
         {
-            "commit_version": F.lit(None).cast("long"),
+            "commit_version": F.lit(version).cast("long"),
             "precedence": F.lit(0),
             "is_deleted": F.lit(False),
         }

@@ -48,7 +48,7 @@ class CellSettings:
         metric: How a vector finds its cell. 'cosine' gives embeddings cells of far more even size,
             because no centre near the origin can attract everything that fits nowhere else.
         settled_share: Stop once this share of the rows lies nearest to its own cell's mean.
-        max_passes: Stop after this many passes over the rows in any case.
+        max_passes: Raise an error if the cells have not settled after this many passes.
         broadcast_bytes: Centres up to this size are broadcast; larger ones are joined.
     """
 
@@ -57,7 +57,7 @@ class CellSettings:
     cells: int | None = None
     metric: Metric = "euclidean"
     settled_share: float = 0.96
-    max_passes: int = 30
+    max_passes: int = 300
     broadcast_bytes: int = 64 << 20
 
 
@@ -125,6 +125,8 @@ def fit_cells(points: Vectors, settings: CellSettings) -> tuple[DataFrame, DataF
         if moved <= (1 - settings.settled_share) * count:
             break
         centres, means = means, next_means
+    else:
+        raise RuntimeError(f"The cells have not settled after {settings.max_passes} passes")
     members = centres.assign(points, "cell").withColumn("cell", F.col("cell")[0])
     return members.drop("_square"), means.rows.select("cell", "size", "centre")
 

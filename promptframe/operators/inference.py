@@ -5,9 +5,11 @@ made at least once: a second action on the result or a repeated task calls the m
 jobs store what a model returned before they use it twice.
 """
 
+import inspect
 import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 import numpy as np
@@ -60,7 +62,7 @@ class ClientModel:
             send = as_async(client)
 
             async def call(asked: tuple, attempt: int) -> bytes:
-                reply = await send(Request(*asked, max_tokens, attempt))
+                reply = await send(Request(*asked, max_tokens, attempt, policy.timeout))
                 if not isinstance(reply, str):
                     raise TypeError(f"The model returned {type(reply).__name__} instead of text")
                 return reply.encode(errors="replace")
@@ -85,10 +87,12 @@ class RecordedModel:
     Attributes:
         replies: The columns in ``on`` and ``reply``, one row per key.
         on: The columns that identify a request. One that is not in the log counts as failed.
+        overrides: Further columns of the log, which replace those of the rows that it answers.
     """
 
     replies: DataFrame
     on: Sequence[str]
+    overrides: Sequence[str] = ()
 
     def reply(
         self,
@@ -97,9 +101,10 @@ class RecordedModel:
         temperature: Column | float | None = None,
         max_tokens: int | None = None,
     ) -> DataFrame:
-        recorded = self.replies.select(*self.on, F.struct("reply").alias("_recorded"))
-        asked = prompt.isNotNull()
+        entry = F.struct("reply", *self.overrides).alias("_recorded")
+        recorded, asked = self.replies.select(*self.on, entry), prompt.isNotNull()
         fields = {
+            **{name: F.coalesce(F.col("_recorded")[name], name) for name in self.overrides},
             "reply": F.when(asked, F.col("_recorded.reply")),
             "error": F.when(asked & F.isnull("_recorded"), "No reply was recorded"),
         }
@@ -113,18 +118,20 @@ def embed_text(
     output: str = "embeddings",
     policy: CallPolicy = CallPolicy(),
 ) -> DataFrame:
-    """Put the vector of each row's whole text in the column ``output``.
+    """Put the vector of each row's whole text in the column ``output``, and add ``error``.
 
-    A null text is not sent and gives null, as does a lasting failure if the policy says to record
-    it. Equal texts within one Arrow batch are sent once.
+    A null text is not sent and gives null. So does a lasting failure if the policy says to record
+    it, and ``error`` then describes it. Equal texts within one Arrow batch are sent once.
     """
 
-    @F.arrow_udf("array<float>")
+    @F.arrow_udf("vector array<float>, error string")
     def call_embedder(texts: pa.Array) -> pa.Array:
         encoded = texts.dictionary_encode()
         return _embed_all(encoded.dictionary.to_pylist(), embedder, policy).take(encoded.indices)
 
-    return _spread(rows, policy).withColumn(output, call_embedder.asNondeterministic()(text))
+    called = _spread(rows, policy).withColumn("_outcome", call_embedder.asNondeterministic()(text))
+    fields = {output: F.col("_outcome.vector"), "error": F.col("_outcome.error")}
+    return called.withColumns(fields).drop("_outcome")
 
 
 def _spread(rows: DataFrame, policy: CallPolicy) -> DataFrame:
@@ -138,7 +145,9 @@ def _to_python(prompts: pa.Array) -> list:
 
 
 def _embed_all(texts: list[str], embedder: Embedder, policy: CallPolicy) -> pa.Array:
-    send = as_async(embedder.embed)
+    embed = embedder.embed
+    takes_timeout = "timeout" in inspect.signature(embed).parameters
+    send = as_async(partial(embed, timeout=policy.timeout) if takes_timeout else embed)
     matrix = np.zeros((len(texts), embedder.dimension), np.float32)
     missing = np.ones(len(texts), bool)
 
@@ -149,11 +158,19 @@ def _embed_all(texts: list[str], embedder: Embedder, policy: CallPolicy) -> pa.A
             raise PermanentError(f"Expected {len(rows)} vectors of length {embedder.dimension}")
         for row, vector in zip(rows, vectors):
             if vector is not None:
-                matrix[row], missing[row] = vector, False
-
-    batches = list(itertools.batched(range(len(texts)), TEXTS_PER_CALL))
-    _, errors = call_all(call, batches, policy)
-    # One text that the service refuses must not cost the others in its batch their vectors.
-    singles = [[row] for batch, error in zip(batches, errors) if error for row in batch]
-    call_all(call, singles, policy)
-    return from_matrix(matrix, missing)
+                matrix[row] = vector
+                if not np.isfinite(matrix[row]).all():
+                    raise PermanentError("A vector holds something other than finite numbers")
+                missing[row] = False
+
+    per_call = getattr(embedder, "texts_per_call", TEXTS_PER_CALL)
+    batches = list(itertools.batched(range(len(texts)), per_call))
+    _, batch_errors = call_all(call, batches, policy)
+    errors = [error for rows, error in zip(batches, batch_errors) for _ in rows]
+    if per_call > 1:
+        # One text that the service refuses must not cost the others in its batch their vectors.
+        singles = [[row] if error else None for row, error in enumerate(errors)]
+        _, errors = call_all(call, singles, policy)
+    failures = pa.array(errors, pa.string())
+    vectors = from_matrix(matrix, missing | np.asarray(failures.is_valid()))
+    return pa.StructArray.from_arrays([vectors, failures], ["vector", "error"])

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from promptframe.functions.vectors import is_usable, usable_or_null
 from promptframe.operators.block_search import (
     BLOCK_ROWS,
+    NO_EXTENSION,
     BlockScorer,
     BlockSearch,
+    Extension,
     Vectors,
     hit_type,
     large_group_sizes,
@@ -38,6 +40,7 @@ def with_nearest(
     metric: Metric = "euclidean",
     as_of: str | None = None,
     block_rows: int = BLOCK_ROWS,
+    extension: Extension = NO_EXTENSION,
 ) -> DataFrame:
     """Return every query row, less its vector, with ``hits``: its ``k`` nearest candidates.
 
@@ -53,6 +56,7 @@ def with_nearest(
             ``valid_from`` until just before its ``valid_to``, where null leaves that end open.
         block_rows: How many rows of either side one task scores at a time. A very large group
             gets up to four times as many.
+        extension: How to widen the vectors just before they are compared.
     """
     _check_search(k, metric)
     groups, left, right = list(within) or ["_everything"], queries.rows, candidates.rows
@@ -66,7 +70,7 @@ def with_nearest(
         replace(queries, rows=usable_queries),
         replace(candidates, rows=usable_candidates),
         groups,
-        BlockScorer(queries.vector, candidates.vector, dimension, k, metric, as_of),
+        BlockScorer(queries.vector, candidates.vector, dimension, k, metric, as_of, extension),
     )
     found = search.run(large_group_sizes(left, right, groups, block_rows))
     return found.select(*queries.rows.drop(queries.vector).columns, "hits")

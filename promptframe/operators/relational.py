@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 Aggregate = Callable[[str], Column]
 
 BROADCAST_KEYS = 1_000_000
+PUSHED_VALUES = 1_000
 PAGE_BITS = 14
 
 
@@ -105,6 +106,15 @@ def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(keys) if few else keys.distinct(), keys.columns, "left_semi")
 
 
+def with_values(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """Like :func:`with_keys` for one column. A few values become a filter that reaches the scan."""
+    (column,), distinct = values.columns, values.dropna().distinct()
+    found = distinct.limit(PUSHED_VALUES + 1).toArrow()[column].to_pylist()
+    if len(found) > PUSHED_VALUES:
+        return with_keys(rows, distinct).select(rows.columns)
+    return rows.where(F.col(column).isin(found))
+
+
 def page_of(position: str) -> Column:
     """Cut an integer sequence into pages for :func:`over_earlier_rows`."""
     return F.shiftright(position, PAGE_BITS)

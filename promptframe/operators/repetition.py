@@ -3,43 +3,36 @@
 import itertools
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promptframe.operators.relational import newest_per_key, union_all
+from promptframe.operators.inference import RecordedModel
+from promptframe.operators.relational import number_rows, page_of, union_all
 from promptframe.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
 Ask = Callable[[DataFrame], DataFrame]
 
-STEPS_BEFORE_SKIPPING = 8
 
-
-def ask_until_done(
-    rows: DataFrame, keys: Sequence[str], ask: Ask, max_rounds: int | None
-) -> DataFrame:
+def ask_until_done(rows: DataFrame, ask: Ask, max_rounds: int | None) -> DataFrame:
     """Apply ``ask`` to the rows that are not done until none is left, and return all rows.
 
-    ``ask`` gets the pending rows with ``round_no``, counted from 1, and returns them updated, with
-    a boolean ``done``. Each result is stored before the next is asked for, and rows that are done
-    are never sent again. In the end ``round_no`` tells how often a row was asked about.
+    ``ask`` gets the pending rows with ``step`` and ``round_no``, both counted from 1, and returns
+    them updated, with a boolean ``done``. A step asks about each row once and is stored before the
+    next, and rows that are done are never sent again. ``round_no`` ends as a row's last round.
 
     Args:
-        keys: The columns that identify a row.
-        max_rounds: When to give up on the remaining rows. None is for replaying a log, which ends
-            by itself. Long stretches of it that change nothing are then crossed in doubling leaps,
-            so even a row with a large share of the log takes only a few more steps.
+        max_rounds: After how many steps to give up on the remaining rows. With None, ``ask`` must
+            end every row itself, as it does when a :class:`ReplayedRounds` runs out.
     """
     columns = [*rows.columns, "round_no"]
     pending, finished = rows.withColumn("round_no", F.lit(0)), []
     for step in itertools.islice(itertools.count(1), max_rounds):
         logger.info("Asking about the pending rows, step %d", step)
-        if max_rounds is None and step > STEPS_BEFORE_SKIPPING:
-            asked = _skip_to_next_change(pending, keys, ask)
-        else:
-            asked = ask(pending.withColumn("round_no", F.lit(step)))
+        asked = ask(pending.withColumns({"step": F.lit(step), "round_no": F.col("round_no") + 1}))
         stored = materialize(asked.select(*columns, "done"))
         finished.append(stored.where("done").drop("done"))
         pending = stored.where("NOT done").drop("done")
@@ -48,12 +41,25 @@ def ask_until_done(
     return union_all([*finished, pending])
 
 
-def _skip_to_next_change(pending: DataFrame, keys: Sequence[str], ask: Ask) -> DataFrame:
-    """Try as many further replies as a row has had; keep the first that matters, else the last."""
-    state, round_no = F.struct(*pending.drop("round_no").columns), F.col("round_no")
-    ahead = F.explode(F.sequence(round_no + 1, round_no * 2))
-    asked = ask(pending.withColumn("_before", state).withColumn("round_no", ahead))
-    matters = F.col("done") | ~state.eqNullSafe(F.col("_before"))
-    order = {"_matters": matters, "_turn": F.when(matters, -round_no).otherwise(round_no)}
-    tried = asked.withColumns(order).select(*pending.columns, "done", *order)
-    return newest_per_key(tried, keys, list(order))
+@dataclass(frozen=True)
+class ReplayedRounds(RecordedModel):
+    """Answers :func:`ask_until_done` from a log, passing over the rounds that bring nothing new.
+
+    It moves ``round_no`` on accordingly, so the outcome is that of replaying every round, while a
+    row with a large share of the log still takes few steps.
+    """
+
+    @classmethod
+    def of(cls, log: DataFrame, keys: Sequence[str], news: Column) -> "ReplayedRounds":
+        """Keep of each key's rounds the last, and those in which one of ``news`` first occurs.
+
+        ``log`` has ``keys``, ``round_no`` and ``reply``. ``news`` is an array of what matters in a
+        reply.
+        """
+        log = materialize(log.select(*keys, "round_no", "reply"))
+        occurrences = log.select(*keys, "round_no", F.explode(news).alias("news"))
+        firsts = occurrences.groupBy(*keys, "news").agg(F.min("round_no").alias("round_no"))
+        lasts = log.groupBy(*keys).agg(F.max("round_no"))
+        kept = log.join(firsts.drop("news").union(lasts), [*keys, "round_no"], "left_semi")
+        steps = number_rows(kept, keys, ["round_no"], page_of("round_no"), "step")
+        return cls(materialize(steps), on=[*keys, "step"], overrides=["round_no"])

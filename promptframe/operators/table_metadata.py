@@ -30,6 +30,8 @@ DESCRIPTION_LAYOUT = (
 SENTENCE_OPENING = "Table '{table_name}' has the following columns:"
 SENTENCE_BULLET = "\n- Column '{name}' with data type '{data_type}'"
 
+_LINE = ("line_no", "col_name", "data_type", "comment")
+
 
 def permanent_tables(listing: DataFrame, include: Sequence[str] | None = None) -> DataFrame:
     """Leave out temporary views and, if ``include`` is given, tables with any other name."""
@@ -82,23 +84,57 @@ def table_comments(lines: DataFrame) -> DataFrame:
     )
 
 
+def gather_columns(tables: DataFrame, lines: DataFrame) -> DataFrame:
+    """Give each of ``tables`` that has columns the array ``columns`` and its ``table_comment``.
+
+    Lines of other tables and all further details are dropped first, and copies merge before the
+    shuffle. So a group is no larger than the one document that it becomes.
+    """
+    name, line_no = F.col("col_name"), F.col("line_no")
+    breaks = lines.where(_ends_columns(name)).groupBy("table_id")
+    breaks = breaks.agg(
+        F.min(line_no).alias("columns_end"),
+        F.min(F.when(name == DETAILS_HEADING, line_no)).alias("details_start"),
+    )
+    is_column = F.coalesce(line_no < F.col("columns_end"), F.lit(True))
+    is_comment = (name == COMMENT_LABEL) & (line_no > F.col("details_start"))
+    return (
+        lookup(lines, tables.join(breaks, "table_id", "left"), "table_id", "inner")
+        .where(is_column | is_comment)
+        # Grouped by a struct, the rows are shuffled anew, which lets the join split a hot table.
+        .groupBy(F.struct(*tables.columns).alias("table"))
+        .agg(
+            F.sort_array(F.collect_set(F.when(is_column, F.struct(*_LINE)))).alias("columns"),
+            F.min_by("data_type", F.when(is_comment, line_no)).alias("table_comment"),
+        )
+        .where(F.size("columns") > 0)
+        .select("table.*", "columns", "table_comment")
+    )
+
+
 def gather_lines(lines: DataFrame) -> DataFrame:
     """Collect each table's distinct lines, in printed order, into the array ``lines``.
 
-    Only the documents below need this. A group is about the size of the one document that it
-    becomes, because copies of a line merge before the shuffle. Also works on a stream.
+    This is for streams, where a line that is yet to come may change what the others mean.
     """
-    line = F.struct("line_no", "col_name", "data_type", "comment")
-    return lines.groupBy("table_id").agg(F.sort_array(F.collect_set(line)).alias("lines"))
+    in_order = F.sort_array(F.collect_set(F.struct(*_LINE)))
+    return lines.groupBy("table_id").agg(in_order.alias("lines"))
 
 
-def has_columns() -> Column:
-    """Tell whether a table's gathered ``lines`` begin with a column."""
-    return ~_ends_columns(F.col("lines")[0].col_name)
+def split_lines(gathered: DataFrame) -> DataFrame:
+    """Find in gathered ``lines`` what :func:`gather_columns` gives."""
+    end = F.array_position(F.array_append(F.transform("lines.col_name", _ends_columns), True), True)
+    heading = F.array_position("lines.col_name", DETAILS_HEADING)
+    sections = {
+        "columns": F.slice("lines", 1, end - 1),
+        "details": F.when(heading > 0, F.slice("lines", heading, F.size("lines"))),
+    }
+    comment = F.get("details.data_type", F.array_position("details.col_name", COMMENT_LABEL) - 1)
+    return gathered.withColumns(sections).withColumn("table_comment", comment)
 
 
 def table_documents(tables: DataFrame) -> DataFrame:
-    """Write two searchable texts for each listed table from its gathered ``lines``.
+    """Write two searchable texts for each table from its ``columns`` and ``table_comment``.
 
     ``table_description`` is the full text, with comments. ``table_sentence`` is the short one,
     with a bullet per column. Their parts come along: ``table_comment`` and the aligned arrays
@@ -109,18 +145,11 @@ def table_documents(tables: DataFrame) -> DataFrame:
     def bullet(name: Column, data_type: Column) -> Column:
         return fill_template(SENTENCE_BULLET, name=name, data_type=data_type)
 
-    end = F.array_position(F.array_append(F.transform("lines.col_name", _ends_columns), True), True)
-    heading = F.array_position("lines.col_name", DETAILS_HEADING)
-    sections = {
-        "columns": F.slice("lines", 1, end - 1),
-        "details": F.when(heading > 0, F.slice("lines", heading, F.size("lines"))),
-    }
-    comment = F.get("details.data_type", F.array_position("details.col_name", COMMENT_LABEL) - 1)
-    parts = tables.withColumns(sections).select(
+    parts = tables.select(
         F.col("table_id").alias("id"),
         "namespace",
         "table_name",
-        F.coalesce(comment, F.lit("")).alias("table_comment"),
+        F.coalesce("table_comment", F.lit("")).alias("table_comment"),
         F.col("columns.col_name").alias("column_names"),
         F.col("columns.data_type").alias("data_types"),
         F.transform("columns.comment", lambda text: F.coalesce(text, F.lit(""))).alias("comments"),

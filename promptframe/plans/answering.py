@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptframe.functions.prompts import fill_template
@@ -12,11 +12,14 @@ from promptframe.models.calls import ModelCallError
 from promptframe.operators.inference import TextModel
 from promptframe.operators.repetition import ask_until_done
 from promptframe.plans.catalog_docs import describe_tables
+from promptframe.plans.indexing import CATALOG_INDEX_TABLES, index_catalog
 from promptframe.plans.retrieval import context_of, retrieve_by_text
 from promptframe.plans.sql_generation import SQL_TEMPERATURE, SqlBrief, write_sql
 from promptframe.session import literal_rows
+from promptframe.sources.catalog import ensure_namespace
 from promptframe.sources.live_catalog import snapshot_namespace
 from promptframe.sources.query_guard import QueryGuard
+from promptframe.sources.sqlite import import_database, list_tables
 from promptframe.sources.statement_runner import StatementRunner
 from promptframe.sources.tables import overwrite_table
 from promptframe.sources.vector_index import VectorIndex
@@ -34,6 +37,29 @@ class Answer:
     context: str
 
 
+@dataclass(frozen=True)
+class RepairsOnlyWhenShown:
+    """Wraps a replayed model for :func:`answer_questions`, so that a dry run tests the feedback.
+
+    After a failure it replies only if the prompt holds the failed statement and its error.
+    """
+
+    model: TextModel
+
+    def reply(
+        self,
+        rows: DataFrame,
+        prompt: Column,
+        temperature: Column | float | None = None,
+        max_tokens: int | None = None,
+    ) -> DataFrame:
+        statement, failure = (F.coalesce(name, F.lit("")) for name in ("sql_text", "failure"))
+        is_shown = prompt.contains(statement) & prompt.contains(failure)
+        replies = self.model.reply(rows, F.when(is_shown, prompt), temperature, max_tokens)
+        refusal = F.when(~is_shown, "The prompt lacks the failed statement or its error")
+        return replies.withColumn("error", F.coalesce(refusal, "error"))
+
+
 def answer_question(
     spark: SparkSession,
     question: str,
@@ -66,6 +92,31 @@ def answer_question(
     return Answer(guard.query(written.sql_text or ""), written.sql_text, written.context)
 
 
+def answer_from_database(
+    spark: SparkSession,
+    database: str,
+    namespace: str,
+    question: str,
+    embedder: Embedder,
+    model: TextModel,
+    brief: SqlBrief = SqlBrief(k=2),
+) -> Answer:
+    """Import a SQLite file into ``namespace``, index its tables there and answer a question.
+
+    Only the imported tables can be queried. For further questions, pass the stored
+    ``description_index`` to :func:`answer_question`.
+
+    Raises:
+        ValueError: If a table of the database exists already or is named like one of the index's.
+    """
+    if clashes := {table.lower() for table in list_tables(database)} & set(CATALOG_INDEX_TABLES):
+        raise ValueError(f"The index would replace the imported tables {sorted(clashes)}")
+    ensure_namespace(spark, namespace)
+    tables = list(import_database(spark, database, namespace))
+    index = index_catalog(*snapshot_namespace(spark, namespace, tables), embedder, namespace)
+    return answer_question(spark, question, embedder, model, namespace, tables, index, brief)
+
+
 def answer_statements(statements: DataFrame, runner: StatementRunner, table: str) -> DataFrame:
     """Run each row's ``sql_text`` and overwrite ``table`` with the answers and the failures."""
     return overwrite_table(runner.with_answers(runner.run(materialize(statements))), table)
@@ -77,36 +128,39 @@ def answer_questions(
     model: TextModel,
     runner: StatementRunner,
     table: str,
-    max_tries: int = 3,
+    max_tries: int | None = 3,
     index: VectorIndex | None = None,
     brief: SqlBrief = SqlBrief(),
 ) -> DataFrame:
     """Answer a table of questions, feeding each failing statement and its error back to the model.
 
     Overwrites ``table`` with each question's last ``sql_text``, the number of ``tries`` and the
-    answer or the last ``failure``.
+    answer or the last ``failure``. A question ends when its SQL runs, when the model gives no
+    reply, or after ``max_tries``, the caller's budget; None sets none.
     """
-    # The repair text is null until there is a failed statement to quote.
-    request = F.coalesce(fill_template(REPAIR_TEMPLATE), "question")
-    prompt = brief.prompt(F.col("context"), request)
+    # The repair text is null until there is a failure to quote.
+    repair = fill_template(REPAIR_TEMPLATE, sql_text=F.coalesce("sql_text", F.lit("")))
+    prompt = brief.prompt(F.col("context"), F.coalesce(repair, "question"))
     replied = prompt.isNotNull() & F.isnull("error")
-    statement = F.coalesce(brief.statement("reply"), "sql_text")
+    outcome = {
+        "replied": replied,
+        "sql_text": F.coalesce(brief.statement("reply"), "sql_text"),
+        "tries": F.when(replied, F.col("round_no")).otherwise(F.col("tries")),
+    }
+    asked = questions.select("question_id", "question")
+    found = search_live_tables(asked, runner.guard, embedder, brief.k, index)
+    contexts = materialize(found.select(*asked.columns, context_of().alias("context")))
 
     def ask(pending: DataFrame) -> DataFrame:
-        written = materialize(
-            model.reply(pending, prompt, SQL_TEMPERATURE)
-            .withColumns({"replied": replied, "sql_text": statement})
-            .withColumn("tries", F.col("tries") + F.col("replied").cast("int"))
-            .drop("statement_id", "failure")
-        )
-        return runner.run(written).withColumn("done", F.isnull("failure") | ~F.col("replied"))
+        replies = model.reply(pending.join(contexts, "question_id"), prompt, SQL_TEMPERATURE)
+        written = replies.withColumns(outcome).select("question_id", "round_no", *outcome)
+        ran = runner.run(materialize(written))
+        return ran.withColumn("done", F.isnull("failure") | ~F.col("replied"))
 
-    asked = questions.select("question_id", "question")
-    found = search_live_tables(asked, runner.guard, embedder, brief.k, index)
     unset = dict.fromkeys(("sql_text", "statement_id", "failure"), F.lit(None).cast("string"))
-    pending = found.select(*asked.columns, context_of().alias("context"), F.lit(0).alias("tries"))
-    final = ask_until_done(pending.withColumns(unset), ["question_id"], ask, max_tries)
-    return overwrite_table(runner.with_answers(final.drop("round_no")), table)
+    pending = contexts.select("question_id", F.lit(0).alias("tries")).withColumns(unset)
+    final = runner.with_answers(ask_until_done(pending, ask, max_tries).drop("round_no"))
+    return overwrite_table(contexts.join(final, "question_id"), table)
 
 
 def search_live_tables(

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from promptframe.operators.table_metadata import (
     column_lines,
-    gather_lines,
-    has_columns,
+    gather_columns,
     permanent_tables,
     table_comments,
     table_documents,
 )
-from promptframe.sources.tables import CHANGE_TRACKING, create_table, replace_table
+from promptframe.sources.tables import create_table, replace_table
+from promptframe.sources.tracking import CHANGE_TRACKING
 
 
 def list_tables(
@@ -31,8 +31,7 @@ def describe_tables(
     listing: DataFrame, lines: DataFrame, include: Sequence[str] | None = None
 ) -> DataFrame:
     """Return the documents of the permanent tables with columns; see :func:`table_documents`."""
-    tables = gather_lines(lines).join(permanent_tables(listing, include), "table_id")
-    return table_documents(tables.where(has_columns()))
+    return table_documents(gather_columns(permanent_tables(listing, include), lines))
 
 
 def store_descriptions(

@@ -2,7 +2,8 @@
 
 The vectors are stored by k-means cell, and a query is compared only with the vectors in its few
 nearest cells (an inverted file, as in Jégou, Douze and Schmid, 2011). How many cells that takes
-depends on the data, so it is measured against exact search and not guessed.
+depends on the data, so it is measured against exact search and not guessed. The first search
+does that and stores the number with the index.
 """
 
 import json
@@ -20,7 +21,8 @@ from promptframe.operators.clustering import CellSettings, Centres, fit_cells
 from promptframe.operators.matrices import squared_norms, to_matrix
 from promptframe.operators.neighbours import Vectors, merge_hits, ranked_hits, with_nearest
 from promptframe.operators.relational import lookup
-from promptframe.sources.tables import replace_table, table_properties, with_suffix
+from promptframe.sources.catalog import annotate_table, table_properties, with_suffix
+from promptframe.sources.tables import replace_table
 from promptframe.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -34,7 +36,9 @@ class CellIndex:
 
     def __init__(self, spark: SparkSession, name: str):
         """Open an existing index."""
-        self.settings = CellSettings(**json.loads(table_properties(spark, name)["cell_settings"]))
+        self.spark, self.name, stored = spark, name, table_properties(spark, name)
+        self.settings = CellSettings(**json.loads(stored["cell_settings"]))
+        self.known_probes: dict[str, int] = json.loads(stored["probes"])
         self.members = Vectors(spark.table(name), "id", "embeddings")
         self.centres = spark.table(with_suffix(name, CENTRES_SUFFIX))
 
@@ -45,7 +49,8 @@ class CellIndex:
         members, centres = fit_cells(Vectors(rows, "id", "embeddings"), settings)
         # Stored in order of cell, so that a search with few queries reads only the cells it visits.
         by_cell = members.hint("rebalance", "cell").sortWithinPartitions("cell")
-        replace_table(by_cell, name, {"cell_settings": json.dumps(asdict(settings))})
+        properties = {"cell_settings": json.dumps(asdict(settings)), "probes": "{}"}
+        replace_table(by_cell, name, properties)
         replace_table(centres, with_suffix(name, CENTRES_SUFFIX))
         return cls(source.sparkSession, name)
 
@@ -75,7 +80,7 @@ class CellIndex:
         rows = queries.rows.select(key, vector).where(is_usable(vector, self.settings.dimension))
         usable = replace(queries, rows=rows)
         centres = Centres(self.centres, max(self.centres.count(), 1), self.settings)
-        probes = max(probes or self._calibrate(usable, centres, k, recall), k)
+        probes = max(probes or self._probes_for(usable, centres, k, recall), k)
         logger.info("Each query visits %d of %d cells", probes, centres.count)
         routes = materialize(centres.assign(usable, "cell", probes))
         visits = replace(queries, rows=routes.withColumn("cell", F.explode("cell")))
@@ -86,11 +91,19 @@ class CellIndex:
         dimension = self.settings.dimension
         return with_nearest(queries, self.members, dimension=dimension, k=k, within=within)
 
-    def _calibrate(self, queries: Vectors, centres: Centres, k: int, recall: float) -> int:
+    def _probes_for(self, queries: Vectors, centres: Centres, k: int, recall: float) -> int:
+        aim = f"k={k} recall={recall}"
+        if aim not in self.known_probes and (found := self._calibrate(queries, centres, k, recall)):
+            self.known_probes[aim] = found
+            stored = {"probes": json.dumps(self.known_probes)}
+            annotate_table(self.spark, self.name, properties=stored)
+        return self.known_probes.get(aim, 1)
+
+    def _calibrate(self, queries: Vectors, centres: Centres, k: int, recall: float) -> int | None:
         """Search a few random queries exactly and see how many cells away their neighbours lie."""
         drawn = queries.rows.orderBy(F.xxhash64(queries.key)).limit(CALIBRATION_QUERIES)
         sample = replace(queries, rows=materialize(drawn))
         routes = centres.assign(sample, "route", centres.count).select(queries.key, "route")
         neighbours = ranked_hits(self._nearest(sample, k)).join(routes, queries.key)
         cells_away = F.array_position("route", F.col("cell"))
-        return neighbours.agg(F.percentile_approx(cells_away, recall)).first()[0] or 1
+        return neighbours.agg(F.percentile_approx(cells_away, recall)).first()[0]

@@ -1,8 +1,11 @@
 """Fit an embedder on a catalog's own descriptions, for retrieval without a hosted model.
 
-It learns two things about the most common words. Their weight is the square root of their inverse
-document frequency, so a word that two texts share adds that frequency once to their product. Their
-positions are dealt out in order of frequency, so common words never collide with each other.
+It learns two things about every word. Its weight is the square root of its inverse document
+frequency, so a word that two texts share adds that frequency once to their product. Positions are
+dealt out in order of frequency, so common words never collide with each other.
+
+Words are counted exactly and then hashed into buckets, each of which goes by its commonest word.
+That bounds the embedder's size without leaving any word out.
 """
 
 import math
@@ -13,29 +16,26 @@ from pyspark.sql import functions as F
 from promptframe.functions.common import words
 from promptframe.models.lexical import DEFAULT_DIMENSION, WeightedWordEmbedder
 from promptframe.session import literal_rows
-from promptframe.sources.tables import replace_table, table_properties
+from promptframe.sources.catalog import table_properties
+from promptframe.sources.tables import replace_table
 
-VOCABULARY_SIZE = 20_000
+WORD_BUCKETS = 1 << 19
 
 
 def train_embedder(
-    texts: DataFrame,
-    table: str,
-    dimension: int = DEFAULT_DIMENSION,
-    vocabulary_size: int = VOCABULARY_SIZE,
+    texts: DataFrame, table: str, dimension: int = DEFAULT_DIMENSION, buckets: int = WORD_BUCKETS
 ) -> WeightedWordEmbedder:
-    """Fit an embedder on a single-column DataFrame of texts, store it in ``table`` and load it.
-
-    Words beyond the ``vocabulary_size`` most common still count: they are hashed to a position.
-    """
+    """Fit an embedder on a single-column DataFrame of texts, store it in ``table`` and load it."""
     texts = texts.toDF("text")
     text_count = texts.where(F.isnotnull("text")).count()
-    common = (
+    frequencies = (
         texts.select(F.explode(F.array_distinct(words("text"))).alias("word"))
         .groupBy("word")
         .count()
-        .orderBy(F.desc("count"), "word")
-        .take(vocabulary_size)
+        .groupBy((F.crc32(F.col("word").cast("binary")) % buckets).alias("bucket"))
+        .agg(F.max("count").alias("frequency"))
+        .toArrow()
+        .sort_by([("frequency", "descending"), ("bucket", "ascending")])
     )
 
     def weight(frequency: int) -> float:
@@ -46,16 +46,18 @@ def train_embedder(
         lap, step = divmod(place, dimension)
         return dimension - 1 - step if lap % 2 else step
 
-    learned = [(word, position(place), weight(count)) for place, (word, count) in enumerate(common)]
-    rows = literal_rows(texts.sparkSession, learned, "word string, position int, weight double")
-    replace_table(rows, table, {"dimension": str(dimension)})
+    ranked = enumerate(zip(*frequencies.to_pydict().values()))
+    learned = [(bucket, position(place), weight(count)) for place, (bucket, count) in ranked]
+    rows = literal_rows(texts.sparkSession, learned, "bucket int, position int, weight double")
+    replace_table(rows, table, {"dimension": str(dimension), "buckets": str(buckets)})
     return load_embedder(texts.sparkSession, table)
 
 
 def load_embedder(spark: SparkSession, table: str) -> WeightedWordEmbedder:
     """Load an embedder that :func:`train_embedder` stored."""
-    learned = spark.table(table).collect()
+    settings, rows = table_properties(spark, table), spark.table(table).collect()
     return WeightedWordEmbedder(
-        dimension=int(table_properties(spark, table)["dimension"]),
-        vocabulary={word.encode(): (position, weight) for word, position, weight in learned},
+        dimension=int(settings["dimension"]),
+        buckets=int(settings["buckets"]),
+        learned={bucket: (position, weight) for bucket, position, weight in rows},
     )

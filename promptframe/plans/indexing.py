@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from promptframe.functions.vectors import is_usable
 from promptframe.models.base import Embedder
@@ -21,10 +22,13 @@ from promptframe.operators.relational import with_keys
 from promptframe.operators.table_metadata import permanent_tables
 from promptframe.plans.catalog_docs import store_descriptions
 from promptframe.sources.batch_tables import BatchTable, KeyedTable
-from promptframe.sources.tables import CHANGE_TRACKING, replace_table
+from promptframe.sources.tables import replace_table
+from promptframe.sources.tracking import CHANGE_TRACKING
 from promptframe.sources.vector_index import IndexSettings, VectorIndex
 from promptframe.workspace import materialize
 
+CATALOG_INDEX_TABLES = ("descriptions", "embedded_descriptions", "description_index")
+
 
 def embed_descriptions(
     descriptions: DataFrame, embedder: Embedder, table: str, policy: CallPolicy = CallPolicy()
@@ -54,10 +58,10 @@ def index_catalog(
 
     Replaces ``descriptions``, ``embedded_descriptions`` and ``description_index`` in ``namespace``.
     """
-    described = store_descriptions(listing, lines, f"{namespace}.descriptions", include)
-    embedded = embed_descriptions(described, embedder, f"{namespace}.embedded_descriptions", policy)
-    settings = IndexSettings.for_embedder(embedder)
-    return VectorIndex.build(embedded, f"{namespace}.description_index", settings)
+    texts, vectors, index = (f"{namespace}.{table}" for table in CATALOG_INDEX_TABLES)
+    described = store_descriptions(listing, lines, texts, include)
+    embedded = embed_descriptions(described, embedder, vectors, policy)
+    return VectorIndex.build(embedded, index, IndexSettings.for_embedder(embedder))
 
 
 def update_index(
@@ -101,14 +105,15 @@ def refresh_embeddings(
     """Merge a batch of changes into ``target``, calling the embedder only for new texts.
 
     ``refreshed`` tells whether a row's last change brought a new text. Changes that the target has
-    seen, or that are older than its rows, are passed over.
+    seen, or that are older than its rows, are passed over. Rows that failed before are tried again.
 
     Raises:
         ValueError: If the target was embedded with another embedder.
     """
-    require_embedder(target, embedder)
+    repair_embeddings(target, embedder, policy)
     version = F.struct(*CHANGE_ORDER)
-    held = F.struct(version.alias("version"), "is_deleted", "table_description", "embeddings")
+    outcome = ("embeddings", "error")
+    held = F.struct(version.alias("version"), "is_deleted", "table_description", *outcome)
     touched = with_keys(target.read(with_deletes=True), changes.select("id"))
     is_new_text = (
         F.isnull("held")
@@ -123,15 +128,58 @@ def refresh_embeddings(
     )
     new_text = F.when(F.col("refreshed"), F.col("table_description"))
     keeps_vector = ~F.col("refreshed") & ~F.col("is_deleted")
-    vector = F.when(keeps_vector, F.col("held.embeddings")).otherwise(F.col("embeddings"))
-    updates = materialize(
-        embed_text(due, new_text, embedder, policy=policy)
-        .withColumn("embeddings", vector)
-        .drop("held")
+    kept = {n: F.when(keeps_vector, F.col("held")[n]).otherwise(F.col(n)) for n in outcome}
+    embedded = embed_text(due, new_text, embedder, policy=policy)
+    _upsert_any(target, embedded.withColumns(kept).drop("held"))
+    return target.read()
+
+
+def repair_embeddings(
+    target: KeyedTable, embedder: Embedder, policy: CallPolicy = CallPolicy()
+) -> None:
+    """Embed again the rows of ``target`` that have an ``error``.
+
+    Raises:
+        ValueError: If the target was embedded with another embedder.
+    """
+    require_embedder(target, embedder)
+    failed = target.read(with_deletes=True).where(F.isnotnull("error"))
+    if not failed.isEmpty():
+        target.upsert(embed_text(failed, "table_description", embedder, policy=policy))
+
+
+def embed_missing(
+    descriptions: DataFrame,
+    embedder: Embedder,
+    table: str,
+    policy: CallPolicy = CallPolicy(on_failure="record"),
+) -> DataFrame:
+    """Merge the descriptions into ``table``, embedding those that are new, changed or failed.
+
+    ``status`` is 'skipped' for a null text, 'failed' with the reason in ``error``, 'repaired' if an
+    earlier run had failed on the row, and otherwise 'embedded'.
+    """
+    schema = StructType.fromDDL(
+        "id bigint, table_description string, status string, embeddings array<float>, error string"
+    )
+    stored = KeyedTable.open_or_create(
+        descriptions.sparkSession, table, schema, key_columns="id", embedder=embedder.name
+    )
+    require_embedder(stored, embedder)
+    held = stored.read().select("id", F.struct("table_description", "error").alias("held"))
+    had_failed = F.isnotnull("held.error")
+    is_changed = ~F.col("held.table_description").eqNullSafe(F.col("table_description"))
+    texts = descriptions.select("id", "table_description").join(held, "id", "left")
+    due = texts.where(F.isnull("held") | is_changed | had_failed)
+    status = (
+        F.when(F.isnull("table_description"), "skipped")
+        .when(F.isnotnull("error"), "failed")
+        .when(had_failed, "repaired")
+        .otherwise("embedded")
     )
-    if not updates.isEmpty():
-        target.upsert(updates)
-    return target.read().drop("precedence")
+    embedded = embed_text(due, "table_description", embedder, policy=policy)
+    _upsert_any(stored, embedded.withColumn("status", status).drop("held"))
+    return stored.read()
 
 
 def require_embedder(table: BatchTable, embedder: Embedder) -> None:
@@ -164,6 +212,7 @@ def compact_log(changes: DataFrame, table: str, key: str = "id") -> DataFrame:
         entries.schema,
         key_columns=key,
         version_columns=",".join(CHANGE_ORDER),
+        shows_deletes="true",
     )
     log.upsert(entries)
     log.compact()
@@ -201,5 +250,11 @@ def find_drift(
     )
 
 
+def _upsert_any(table: KeyedTable, rows: DataFrame) -> None:
+    computed = materialize(rows)
+    if not computed.isEmpty():
+        table.upsert(computed)
+
+
 def _texts(descriptions: DataFrame) -> DataFrame:
     return descriptions.select("id", "namespace", "table_description")

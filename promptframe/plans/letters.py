@@ -2,6 +2,7 @@
 
 import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Literal
 
@@ -13,10 +14,11 @@ from promptframe.functions.prompts import chat_messages, fill_template, instruct
 from promptframe.operators.inference import TextModel
 from promptframe.operators.sampling import draw_combinations
 from promptframe.plans.call_logs import STYLES, delivered_letters
-from promptframe.plans.vocabulary import store_names, store_themes
+from promptframe.plans.vocabulary import listed_entries, store_list_calls, store_names, store_themes
 from promptframe.sources.batch_tables import BatchTable
-from promptframe.sources.tables import overwrite_table, qualify
-from promptframe.workspace import materialize
+from promptframe.sources.catalog import ensure_namespace, qualify
+from promptframe.sources.tables import overwrite_table
+from promptframe.workspace import materialize, new_folder
 
 logger = logging.getLogger(__name__)
 
@@ -28,7 +30,7 @@ LETTER_SYSTEM = (
 LETTER_TEMPLATE = "Child's name: {name} Christmas present category: {gift_list}"
 
 CALLS_PER_COMMIT = 100_000
-MAX_COMMITS = 64
+LETTERS_PER_NAME = 10
 
 
 @dataclass(frozen=True)
@@ -95,14 +97,43 @@ def letters_from_replies(
 
     Unless ``n`` is given, there are as many letters as the replies list names.
     """
-    spark = replies.sparkSession
-    spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name)", {"name": namespace})
+    ensure_namespace(replies.sparkSession, namespace)
     names = store_names(replies, qualify(namespace, "names")).select("names")
     themes = store_themes(replies, qualify(namespace, "themes")).select("gift_topics")
     n = names.count() if n is None else n
     return generate_letters(names, themes, model, qualify(namespace, "letters"), n, seed, brief)
 
 
+def letters_from_prompts(
+    prompts: DataFrame,
+    model: TextModel,
+    namespace: str,
+    seed: int,
+    n: int | None = None,
+    brief: LetterBrief = LetterBrief(),
+) -> DataFrame:
+    """Ask for the lists of kind 'names' and 'topics', draw pairs from them and write letters.
+
+    Overwrites ``list_calls``, which also records the prompts that failed and why, ``names``,
+    ``themes`` and ``letters`` in ``namespace``. Unless ``n`` is given, there are ten letters for
+    each listed name.
+
+    Raises:
+        ValueError: If the replies list no name or no theme.
+    """
+    ensure_namespace(prompts.sparkSession, namespace)
+    wanted = prompts.where(F.col("kind").isin("names", "topics"))
+    entries = listed_entries(store_list_calls(wanted, model, qualify(namespace, "list_calls")))
+
+    def vocabulary(kind: str, table: str) -> DataFrame:
+        listed = entries.where(F.col("kind") == kind).drop("kind")
+        return overwrite_table(listed, qualify(namespace, table)).select("item")
+
+    names, themes = vocabulary("names", "names"), vocabulary("topics", "themes")
+    n = LETTERS_PER_NAME * names.count() if n is None else n
+    return generate_letters(names, themes, model, qualify(namespace, "letters"), n, seed, brief)
+
+
 def resume_generation(
     requests: DataFrame,
     calls: DataFrame,
@@ -114,8 +145,9 @@ def resume_generation(
     """Complete ``table`` to one row per request, paying only for the letters that are missing.
 
     ``origin`` is 'kept' for a letter found in the call log, 'skipped' for a request that lacks a
-    value, and 'new' for a letter written now. New letters are committed in instalments, so another
-    stop loses at most one of them. A request whose call fails stays open for the next run.
+    value, and 'new' for a letter written now. New letters are committed in instalments of about
+    ``calls_per_commit``, so another stop loses at most one of them. A request whose call fails
+    stays open for the next run.
     """
     schema = StructType.fromDDL("request_id bigint, origin string, letters string")
     stored = BatchTable.open_or_create(requests.sparkSession, table, schema)
@@ -134,10 +166,21 @@ def resume_generation(
     if free:
         stored.append(missing.where(~is_new).select(schema.names))
 
-    instalments = min(math.ceil(to_write / calls_per_commit), MAX_COMMITS)
-    for instalment in range(instalments):
-        logger.info("Writing %d letters, part %d of %d", to_write, instalment + 1, instalments)
-        in_turn = F.pmod(F.xxhash64("request_id"), F.lit(instalments)) == instalment
-        written = write_letters(missing.where(is_new & in_turn).drop("letters"), model, brief)
+    unwritten = missing.where(is_new).drop("letters")
+    for instalment in _instalments(unwritten, math.ceil(to_write / calls_per_commit)):
+        written = write_letters(instalment, model, brief)
         stored.append(written.where(F.isnull("error")).select(schema.names))
     return stored.read()
+
+
+def _instalments(requests: DataFrame, count: int) -> Iterator[DataFrame]:
+    """Deal the requests into one folder per instalment, so that each scans only its own."""
+    if not count:
+        return
+    spark, folder = requests.sparkSession, new_folder(requests.sparkSession, "instalments")
+    dealt = requests.withColumn("_instalment", F.pmod(F.xxhash64("request_id"), F.lit(count)))
+    dealt.hint("rebalance", "_instalment").write.partitionBy("_instalment").parquet(folder)
+    stored = spark.read.schema(dealt.schema).parquet(folder)
+    for number in range(count):
+        logger.info("Writing letters, part %d of %d", number + 1, count)
+        yield stored.where(F.col("_instalment") == number).drop("_instalment")

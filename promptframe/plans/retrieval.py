@@ -6,6 +6,7 @@ descriptions of its own namespace.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +14,11 @@ from pyspark.sql import functions as F
 from promptframe.functions.responses import embedding_vector
 from promptframe.functions.vectors import is_usable
 from promptframe.models.base import Embedder
+from promptframe.models.calls import CallPolicy
 from promptframe.operators.changes import apply_changes, row_history
 from promptframe.operators.inference import embed_text
 from promptframe.operators.neighbours import Vectors, ranked_hits, with_nearest
+from promptframe.operators.relational import with_keys
 from promptframe.sources.batch_tables import KeyedTable
 from promptframe.workspace import materialize
 
@@ -46,13 +49,24 @@ def retrieve(
 
 
 def retrieve_by_text(
-    questions: DataFrame, descriptions: DataFrame, embedder: Embedder, k: int
+    questions: DataFrame,
+    descriptions: DataFrame,
+    embedder: Embedder,
+    k: int,
+    policy: CallPolicy = CallPolicy(),
 ) -> DataFrame:
-    """Like :func:`retrieve`, but embed both texts now and compare by cosine. Stores nothing."""
+    """Like :func:`retrieve`, but embed both texts now and compare by cosine. Stores nothing.
+
+    A question's failure can be recorded in its ``error``. A description's always stops the job,
+    since every question of its namespace might miss it.
+    """
     texts = descriptions.select("id", "namespace", "table_description")
+    strict = replace(policy, on_failure="raise")
+    embedded = embed_text(texts, "table_description", embedder, policy=strict).drop("error")
+    asked = embed_text(questions, "question", embedder, policy=policy)
     return with_nearest(
-        Vectors(embed_text(questions, "question", embedder), "question_id", "embeddings"),
-        Vectors(embed_text(texts, "table_description", embedder), "id", "embeddings"),
+        Vectors(asked, "question_id", "embeddings"),
+        Vectors(embedded, "id", "embeddings"),
         dimension=embedder.dimension,
         k=k,
         within=["namespace"],
@@ -115,9 +129,15 @@ def confused_tables(questions: DataFrame, descriptions: DataFrame, dimension: in
 def stale_contexts(
     questions: DataFrame, descriptions: DataFrame, changes: DataFrame, dimension: int
 ) -> DataFrame:
-    """Find the questions whose nearest description, or its text, differs after the changes."""
-    old = retrieve(_searchable(questions), descriptions, dimension, k=1)
-    new = retrieve(_searchable(questions), apply_changes(descriptions, changes), dimension, k=1)
+    """Find the questions whose nearest description, or its text, differs after the changes.
+
+    Only the namespaces that a changed id leaves or enters are searched.
+    """
+    left = descriptions.join(changes, "id", "left_semi").select("namespace")
+    touched = materialize(left.union(changes.select("namespace")).distinct())
+    asked, offered = with_keys(_searchable(questions), touched), with_keys(descriptions, touched)
+    old = retrieve(asked, offered, dimension, k=1)
+    new = retrieve(asked, apply_changes(offered, changes), dimension, k=1)
     hit = F.get("hits", 0).dropFields("distance")
     return (
         old.select("question_id", hit.alias("old"))

@@ -15,13 +15,12 @@ from promptframe.functions.sql_text import (
     starts_like_query,
     table_mentions,
 )
-from promptframe.operators.inference import RecordedModel, TextModel
+from promptframe.operators.inference import TextModel
 from promptframe.operators.relational import lookup, newest_per_key, number_rows, page_of
-from promptframe.operators.repetition import ask_until_done
+from promptframe.operators.repetition import ReplayedRounds, ask_until_done
 from promptframe.operators.table_metadata import permanent_tables
 from promptframe.plans.retrieval import context_of, retrieve
 from promptframe.sources.tables import overwrite_table
-from promptframe.workspace import materialize
 
 SQL_SYSTEM = (
     "Translate the question into one correct Spark SQL query. The tables described below may help,"
@@ -54,6 +53,10 @@ class SqlBrief:
         """Cut the statement out of a reply."""
         return extract_sql_robust(reply) if self.robust else extract_sql(reply)
 
+    def accepted_statement(self, reply: Column | str) -> Column:
+        """Return a reply's statement if it starts like a query, else null."""
+        return evaluate_once(self.statement(reply), lambda sql: F.when(starts_like_query(sql), sql))
+
 
 def write_sql(found: DataFrame, model: TextModel, brief: SqlBrief) -> DataFrame:
     """Prompt the model with each ``question`` and its ``hits``. The result is lazy.
@@ -105,10 +108,8 @@ def retry_until_accepted(
     """
     reminder = F.when(F.col("round_no") > 1, REMINDER)
     prompt = brief.prompt(F.col(context), F.concat_ws("", "question", reminder))
-    accepted = evaluate_once(
-        brief.statement("reply"), lambda statement: F.when(starts_like_query(statement), statement)
-    )
-    outcome = {"sql_text": accepted, "unanswered": prompt.isNull() | F.isnotnull("error")}
+    unanswered = prompt.isNull() | F.isnotnull("error")
+    outcome = {"sql_text": brief.accepted_statement("reply"), "unanswered": unanswered}
 
     def ask(pending: DataFrame) -> DataFrame:
         replies = model.reply(pending, prompt, SQL_TEMPERATURE).withColumns(outcome)
@@ -118,7 +119,7 @@ def retry_until_accepted(
         {"sql_text": F.lit(None).cast("string"), "unanswered": F.lit(False)}
     )
     rounds = F.col("round_no") - F.col("unanswered").cast("int")
-    final = ask_until_done(pending, ["question_id"], ask, max_rounds)
+    final = ask_until_done(pending, ask, max_rounds)
     return final.select("question_id", rounds.alias("rounds"), "sql_text")
 
 
@@ -183,12 +184,15 @@ def last_statements(questions: DataFrame, calls: DataFrame, brief: SqlBrief) ->
     return replied.select("question_id", "namespace", brief.statement("reply").alias("sql_text"))
 
 
-def recorded_attempts(calls: DataFrame) -> RecordedModel:
-    """Replay each question's logged replies by rising attempt, one each time that it is asked."""
+def recorded_attempts(calls: DataFrame, gist: Column | str = "reply") -> ReplayedRounds:
+    """Replay each question's logged replies by rising attempt, one per round.
+
+    ``gist`` is what the job takes from a ``reply``. Rounds that repeat a gist cost no step.
+    """
     numbered = number_rows(
         logged_replies(calls), ["question_id"], ["attempt"], page_of("attempt"), "round_no"
     )
-    return RecordedModel(materialize(numbered), on=["question_id", "round_no"])
+    return ReplayedRounds.of(numbered, ["question_id"], news=F.array(gist))
 
 
 def _completions(calls: DataFrame) -> DataFrame:

@@ -13,17 +13,19 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptframe.functions.common import words
-from promptframe.functions.vectors import usable_or_null
-from promptframe.operators.matrices import from_matrix, squared_norms, to_matrix
+from promptframe.functions.vectors import is_usable
+from promptframe.operators.block_search import Extension
+from promptframe.operators.matrices import squared_norms
 from promptframe.operators.neighbours import Vectors, ranked_hits, with_nearest
+from promptframe.operators.relational import lookup
 from promptframe.plans.retrieval import retrieve
-from promptframe.sources.tables import replace_table, table_properties
+from promptframe.sources.catalog import table_properties
+from promptframe.sources.tables import replace_table
 from promptframe.workspace import materialize
 
 FEATURES = ("squared_distance", "word_cosine", "log_picks")
@@ -31,7 +33,9 @@ NEAREST_ONLY = (-1.0, 0.0, 0.0)
 
 WORD_SLOTS = 512
 RIVALS_PER_PICK = 10
-MIN_TRAINING_PAIRS = 200
+# How strongly the weights are drawn towards ranking by distance alone. Many pairs outweigh it.
+PRIOR_STRENGTH = 0.1
+MAX_NEWTON_STEPS = 200
 
 
 @dataclass(frozen=True)
@@ -44,22 +48,23 @@ class TableRanker:
 
     @classmethod
     def train(
-        cls, questions: DataFrame, descriptions: DataFrame, table: str, dimension: int
+        cls,
+        questions: DataFrame,
+        descriptions: DataFrame,
+        table: str,
+        dimension: int,
+        rivals: int = RIVALS_PER_PICK,
     ) -> Self:
-        """Fit on the questions that have a ``picked_id``, store the ranker and load it again.
+        """Fit on all questions that have a ``picked_id``, store the ranker and load it again.
 
-        With too few examples to learn from, it ranks by distance alone.
+        Args:
+            rivals: Against how many of the nearest other tables each pick is set, wherever the
+                pick itself ranks.
         """
         labelled = questions.where(F.isnotnull("picked_id"))
         picks = labelled.groupBy(F.col("picked_id").alias("id")).agg(F.count("*").alias("picks"))
-        pairs = materialize(_training_pairs(labelled, _candidates(descriptions, picks), dimension))
-        weights = NEAREST_ONLY
-        if pairs.count() >= MIN_TRAINING_PAIRS:
-            regression = GeneralizedLinearRegression(
-                family="binomial", fitIntercept=False, regParam=1e-4, tol=0.1
-            )
-            examples = pairs.withColumn("features", array_to_vector("features"))
-            weights = regression.fit(examples).coefficients.toArray().tolist()
+        pairs = _training_pairs(labelled, _candidates(descriptions, picks), dimension, rivals)
+        weights = _fit(materialize(pairs))
         settings = {f"weight_{name}": repr(weight) for name, weight in zip(FEATURES, weights)}
         replace_table(picks, table, {**settings, "dimension": str(dimension)})
         return cls.load(questions.sparkSession, table)
@@ -73,43 +78,33 @@ class TableRanker:
 
     def rank(self, questions: DataFrame, descriptions: DataFrame, k: int = 1) -> DataFrame:
         """Return ``rank``, ``id`` and ``score`` of each question's ``k`` best tables."""
-        dimension = self.dimension
         by_distance, by_words, by_picks = self.weights
 
-        @F.arrow_udf("array<double>")
-        def extend_question(vectors: pa.Array, slots: pa.Array) -> pa.Array:
-            matrix = to_matrix(vectors, dimension)
-            parts = [matrix, _unit_word_sets(slots), squared_norms(matrix), np.ones(len(matrix))]
-            return from_matrix(np.column_stack(parts))
+        def extend_questions(vectors: np.ndarray, rows: pa.Table) -> np.ndarray:
+            word_sets = _unit_word_sets(rows["slots"])
+            return np.column_stack([vectors, word_sets, squared_norms(vectors), np.ones(len(rows))])
 
-        @F.arrow_udf("array<double>")
-        def extend_table(vectors: pa.Array, slots: pa.Array, picks: pa.Array) -> pa.Array:
-            matrix = to_matrix(vectors, dimension).astype(np.float64)
+        def extend_tables(vectors: np.ndarray, rows: pa.Table) -> np.ndarray:
+            popularity = np.log1p(rows["picks"].to_numpy())
             parts = [
-                -2 * by_distance * matrix,
-                by_words * _unit_word_sets(slots),
-                np.full(len(matrix), by_distance),
-                by_distance * squared_norms(matrix) + by_picks * np.log1p(picks.to_numpy()),
+                -2 * by_distance * vectors.astype(np.float64),
+                by_words * _unit_word_sets(rows["slots"]),
+                np.full(len(rows), by_distance),
+                by_distance * squared_norms(vectors) + by_picks * popularity,
             ]
-            return from_matrix(np.column_stack(parts))
+            return np.column_stack(parts)
 
-        question_parts = usable_or_null("query_vector", dimension), _word_slots("question")
-        table_parts = usable_or_null("embeddings", dimension), "slots", "picks"
-        asked = questions.withColumn(
-            "vector", extend_question.asNondeterministic()(*question_parts)
-        )
-        offered = _candidates(descriptions, self.picks).withColumn(
-            "vector", extend_table.asNondeterministic()(*table_parts)
-        )
         found = with_nearest(
-            Vectors(asked.select("question_id", "namespace", "vector"), "question_id", "vector"),
-            Vectors(offered.select("id", "namespace", "vector"), "id", "vector"),
-            dimension=dimension + WORD_SLOTS + 2,
+            Vectors(_asked(questions), "question_id", "query_vector"),
+            Vectors(_candidates(descriptions, self.picks), "id", "embeddings"),
+            dimension=self.dimension,
             k=k,
             within=["namespace"],
             metric="dot",
+            extension=Extension(extend_questions, extend_tables, query_columns=["slots"]),
         )
-        return ranked_hits(found).selectExpr("question_id", "rank", "id", "-distance AS score")
+        hits = ranked_hits(found.drop("slots"))
+        return hits.selectExpr("question_id", "rank", "id", "-distance AS score")
 
 
 def _word_slots(text: str) -> Column:
@@ -117,44 +112,83 @@ def _word_slots(text: str) -> Column:
     return F.coalesce(F.array_distinct(hashed), F.array())
 
 
-def _unit_word_sets(slots: pa.Array) -> np.ndarray:
-    sizes = slots.value_lengths().to_numpy()
+def _unit_word_sets(slots: pa.ChunkedArray) -> np.ndarray:
+    sizes = pc.list_value_length(slots).to_numpy()
     owner = np.repeat(np.arange(len(slots)), sizes)
     matrix = np.zeros((len(slots), WORD_SLOTS))
-    matrix[owner, slots.flatten().to_numpy()] = 1 / np.sqrt(sizes[owner])
+    matrix[owner, pc.list_flatten(slots).to_numpy()] = 1 / np.sqrt(sizes[owner])
     return matrix
 
 
-def _candidates(descriptions: DataFrame, picks: DataFrame) -> DataFrame:
-    counted = descriptions.join(picks, "id", "left").fillna({"picks": 0})
-    return counted.withColumn("slots", _word_slots("table_description"))
+def _asked(questions: DataFrame, *extras: str) -> DataFrame:
+    slots = _word_slots("question").alias("slots")
+    return questions.select("question_id", "namespace", "query_vector", slots, *extras)
 
 
-def _training_pairs(labelled: DataFrame, candidates: DataFrame, dimension: int) -> DataFrame:
-    """Pair each pick with the nearest tables passed over: the difference of their ``features``.
+def _candidates(descriptions: DataFrame, picks: DataFrame) -> DataFrame:
+    slots = _word_slots("table_description").alias("slots")
+    described = descriptions.select("id", "namespace", "embeddings", slots)
+    return described.join(picks, "id", "left").fillna({"picks": 0})
 
-    A pick far from its question is most likely a wrong label and gives no pair.
-    """
 
-    def features(hit: Column, own_picks: int) -> Column:
-        shared = F.size(F.array_intersect("slots", hit.slots))
-        cosine = shared / F.sqrt(F.greatest(F.size("slots") * F.size(hit.slots), F.lit(1)))
-        # A question's own pick must not count towards the popularity that is to predict it.
-        return F.array(hit.distance**2, cosine, F.log1p(hit.picks - own_picks))
+def _training_pairs(
+    labelled: DataFrame, candidates: DataFrame, dimension: int, rivals: int
+) -> DataFrame:
+    """Pair each pick with the nearest tables passed over: the difference of their ``features``."""
 
-    slots = _word_slots("question").alias("slots")
-    asked = labelled.select("question_id", "namespace", "query_vector", "picked_id", slots)
-    found = retrieve(asked, candidates, dimension, RIVALS_PER_PICK + 1, ("slots", "picks"))
-    pick = F.get(F.filter("hits", lambda hit: hit.id == F.col("picked_id")), 0)
-    # Half of the pairs are turned around, so that the regression sees both classes.
-    label = F.pmod(F.xxhash64("question_id", "rival.id"), F.lit(2))
-    difference = F.zip_with(
-        features(F.col("pick"), 1),
-        features(F.col("rival"), 0),
-        lambda picked, passed_over: (picked - passed_over) * (2 * label - 1),
+    def features(table: Column, squared_distance: Column, own_picks: int) -> Column:
+        shared = F.size(F.array_intersect("slots", table.slots))
+        cosine = shared / F.sqrt(F.greatest(F.size("slots") * F.size(table.slots), F.lit(1)))
+        # A question's own pick must not count towards the popularity that is to predict it.
+        return F.array(squared_distance, cosine, F.log1p(table.picks - own_picks))
+
+    asked = _asked(labelled, "picked_id")
+    offered = candidates.where(is_usable("embeddings", dimension))
+    by_id = offered.select("namespace", F.col("id").alias("picked_id"), F.struct("*").alias("pick"))
+    gaps = F.zip_with("query_vector", "pick.embeddings", lambda a, b: a.cast("double") - b)
+    squared_gap = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+    picked = lookup(asked, by_id, ["namespace", "picked_id"], "inner").select(
+        "question_id", features(F.col("pick"), squared_gap, 1).alias("picked")
     )
+    others = F.slice(F.filter("hits", lambda hit: hit.id != F.col("picked_id")), 1, rivals)
+    passed_over = F.transform(others, lambda hit: features(hit, hit.distance**2, 0))
     return (
-        found.select("question_id", "slots", pick.alias("pick"), F.explode("hits").alias("rival"))
-        .where(F.col("pick.id") != F.col("rival.id"))
-        .select(difference.alias("features"), label.alias("label"))
+        retrieve(asked, candidates, dimension, rivals + 1, ("slots", "picks"))
+        .select("question_id", F.explode(passed_over).alias("rival"))
+        .join(picked, "question_id")
+        .select(F.zip_with("picked", "rival", lambda a, b: a - b).alias("features"))
     )
+
+
+def _fit(pairs: DataFrame) -> list[float]:
+    """Minimise the logistic loss of all pairs by Newton's method, one aggregation per step."""
+    prior, places = np.array(NEAREST_ONLY), range(len(FEATURES))
+    x = [f"features[{place}]" for place in places]
+    sums = [
+        "sum(greatest(-lead, 0) + log1p(exp(-abs(lead))))",
+        *(f"sum(-upset * {value})" for value in x),
+        *(f"sum(upset * (1 - upset) * {a} * {b})" for a in x for b in x),
+    ]
+
+    def measure(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        lead = sum(weight * F.expr(value) for weight, value in zip(weights.tolist(), x))
+        scored = pairs.withColumn("lead", lead).withColumn("upset", 1 / (1 + F.exp("lead")))
+        totals = np.array([total or 0.0 for total in scored.selectExpr(*sums).first()])
+        (loss,), gradient, curvature = np.split(totals, [1, 1 + len(x)])
+        shift = weights - prior
+        return (
+            loss + PRIOR_STRENGTH * shift @ shift / 2,
+            gradient + PRIOR_STRENGTH * shift,
+            curvature.reshape(len(x), -1) + PRIOR_STRENGTH * np.eye(len(x)),
+        )
+
+    weights, step, best = prior, np.zeros(len(x)), np.inf
+    for _ in range(MAX_NEWTON_STEPS):
+        loss, gradient, curvature = measure(weights + step)
+        if loss > best:
+            step /= 2
+            continue
+        weights, step, best = weights + step, -np.linalg.solve(curvature, gradient), loss
+        if -gradient @ step <= 1e-4 * (1 + loss):
+            return (weights + step).tolist()
+    raise RuntimeError(f"The ranker has not converged after {MAX_NEWTON_STEPS} steps")

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from promptframe.functions.common import strip_ascii_space
 from promptframe.functions.lists import numbered_items, split_names
 from promptframe.functions.prompts import chat_messages
-from promptframe.operators.inference import RecordedModel, TextModel
+from promptframe.operators.inference import TextModel
 from promptframe.operators.relational import number_rows
-from promptframe.operators.repetition import ask_until_done
+from promptframe.operators.repetition import ReplayedRounds, ask_until_done
+from promptframe.sources.catalog import with_suffix
 from promptframe.sources.tables import overwrite_table
-from promptframe.workspace import materialize
 
 LIST_SYSTEM = "Answer with a numbered list, one entry per line."
 LIST_MAX_TOKENS = 1500
 THEME_TEMPERATURE = 0.7
+CALLS_SUFFIX = "_calls"
 
 # How many entries a prompt asks for.
 NAMES_WANTED = 100
@@ -59,10 +60,22 @@ def store_themes(replies: DataFrame, table: str) -> DataFrame:
 
 
 def generate_vocabulary(prompts: DataFrame, model: TextModel, table: str) -> DataFrame:
-    """Ask a chat model once per distinct ``kind`` and ``prompt``, and store the parsed entries."""
-    entries = F.posexplode(_entries("reply")).alias("pos", "item")
-    replies = _ask_for_lists(_distinct_prompts(prompts), model)
-    return overwrite_table(replies.select("kind", "prompt", entries), table)
+    """Ask a chat model once per distinct ``kind`` and ``prompt``, and store the parsed entries.
+
+    The calls, failed ones included, are stored beside ``table``; see :func:`store_list_calls`.
+    """
+    calls = store_list_calls(prompts, model, with_suffix(table, CALLS_SUFFIX))
+    return overwrite_table(listed_entries(calls), table)
+
+
+def store_list_calls(prompts: DataFrame, model: TextModel, table: str) -> DataFrame:
+    """Overwrite ``table`` with each distinct prompt and its ``reply``, or else its ``error``."""
+    return overwrite_table(_ask_for_lists(_distinct_prompts(prompts), model), table)
+
+
+def listed_entries(calls: DataFrame) -> DataFrame:
+    """Return each name or theme in a ``reply`` as an ``item``, with its position ``pos`` from 0."""
+    return calls.select("kind", "prompt", F.posexplode(_entries("reply")).alias("pos", "item"))
 
 
 def top_up_vocabulary(
@@ -88,13 +101,13 @@ def top_up_vocabulary(
     nothing = F.array().cast("array<struct<item: string, round_no: int>>")
     pending = _distinct_prompts(prompts).withColumn("collected", nothing)
     return (
-        ask_until_done(pending, ["kind", "prompt"], ask, max_rounds)
+        ask_until_done(pending, ask, max_rounds)
         .select("kind", "prompt", F.posexplode("collected").alias("pos", "entry"))
         .select("kind", "prompt", "pos", "entry.*")
     )
 
 
-def recorded_lists(replies: DataFrame) -> RecordedModel:
+def recorded_lists(replies: DataFrame) -> ReplayedRounds:
     """Replay logged replies for :func:`top_up_vocabulary`, each prompt's in order of arrival."""
     numbered = number_rows(
         replies.where(F.isnotnull("prompt")),
@@ -103,8 +116,8 @@ def recorded_lists(replies: DataFrame) -> RecordedModel:
         page=F.floor(F.unix_seconds("replied_at") / 60),
         name="round_no",
     )
-    log = numbered.select("kind", "prompt", "round_no", F.col("message").alias("reply"))
-    return RecordedModel(materialize(log), on=["kind", "prompt", "round_no"])
+    log = numbered.withColumnRenamed("message", "reply")
+    return ReplayedRounds.of(log, ["kind", "prompt"], news=_entries("reply"))
 
 
 def audit_replies(replies: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Derive the list of wished items from the text of letters that lack one.
 
-A letter names its wishes in phrases that follow an article: "a red kite and the dominoes". So does
-small talk: "I fed the goat". The letters that do have a list tell the two apart. For each last word
-of a phrase they show how often such a phrase is on the list, and that carries over to items never
-seen before, such as a new brand of kite.
+The letters that do have a list show which words end an item, and after which words they do: "socks"
+is a wish after "wool" but small talk after "lost". A pair of words that was never seen is judged by
+how its second word fares after all the different words that it has followed, which carries over to
+new brands, colours and turns of phrase. An item then reaches back to the nearest function word.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,42 +12,70 @@ from pyspark.sql import functions as F
 from promptframe.operators.relational import lookup
 from promptframe.plans.letter_reports import wished_items
 from promptframe.sources.tables import overwrite_table
+from promptframe.workspace import materialize
 
 MIN_LISTED_SHARE = 0.5
+MAX_ITEM_WORDS = 5
 
-# From an article to the next conjunction or punctuation mark.
-_WORD = r"(?!(?:and|or)\s)[^\s,.;:!?\"]++"
-_PHRASE = rf"(?i)\s(?:an?|the|some) ++({_WORD}(?: ++{_WORD})*+)"
+PUNCTUATION = ',.;:!?"()\n'
+# Common English words that stand around an item without being part of it.
+FUNCTION_WORDS = (
+    "a an the some any another this that these those my your our his her their"
+    " one two three four five six seven eight nine ten many more"
+    " and or but also plus too please maybe"
+    " about at by for from in of on to with"
+    " i me we us you it am is are was be have has"
+    " bring get give like love need send want wish"
+).split()
 
+_TOKEN = rf"[{PUNCTUATION}]|[^\s{PUNCTUATION}]+"
 
-def learn_item_words(letters: DataFrame, min_share: float = MIN_LISTED_SHARE) -> DataFrame:
-    """Find each ``last_word`` for which at least ``min_share`` of the phrases are listed items."""
-    phrase = F.col("phrase")
+
+def learn_item_words(letters: DataFrame) -> DataFrame:
+    """Return for each ``word`` and the token ``before`` it how often a listed item ends there.
+
+    A word inside a listed item, like "doll" in "doll house", counts neither way.
+    """
+    endings = F.transform(wished_items(letters), lambda item: F.substring_index(item, " ", -2))
+
+    def ends_an_item(*tokens: Column | str) -> Column:
+        return F.array_contains("endings", F.lower(F.concat_ws(" ", *tokens)))
+
+    is_listed = ends_an_item("token") | ends_an_item("before", "token")
     return (
-        letters.where(_has_list())
-        .select(wished_items(letters).alias("items"), F.lower("letters").alias("text"))
-        .select("items", F.explode(_phrases("text")).alias("phrase"))
-        .withColumns({"last_word": _last_word(phrase), "listed": F.array_contains("items", phrase)})
-        .groupBy("last_word")
-        .agg(F.avg(F.col("listed").cast("int")).alias("listed_share"))
-        .where(F.col("listed_share") >= min_share)
+        _content_words(letters.where(_has_list()), endings.alias("endings"))
+        .where(is_listed | ~ends_an_item("token", F.get("tokens", F.col("pos") + 1)))
+        .groupBy("word", "before")
+        .agg(F.avg(is_listed.cast("int")).alias("listed_share"))
     )
 
 
-def extract_lists(letters: DataFrame, item_words: DataFrame) -> DataFrame:
+def extract_lists(
+    letters: DataFrame, item_words: DataFrame, min_share: float = MIN_LISTED_SHARE
+) -> DataFrame:
     """Return ``letter_id`` and ``extracted_list`` for the letters in which an item is found."""
-    phrases = letters.select("letter_id", F.posexplode(_phrases("letters")).alias("pos", "phrase"))
-    items = phrases.withColumn("last_word", _last_word(F.col("phrase")))
-    in_reading_order = F.sort_array(F.collect_set(F.struct("pos", "phrase")))["phrase"]
+    pairs = materialize(item_words)
+    # All function words count as one context, since they tell least about the word after them.
+    contexts = pairs.groupBy("word", F.when(_is_content(F.col("before")), F.col("before")))
+    contexts = contexts.agg(F.avg("listed_share").alias("share"))
+    words = contexts.groupBy("word").agg(F.avg("share").alias("usual_share"))
+    candidates = _content_words(letters, F.col("letter_id")).withColumn("start", _item_start())
+    item = F.array_join(F.slice("tokens", F.col("start") + 1, F.expr("pos - start + 1")), " ")
+    candidates = candidates.withColumn("item", item).drop("tokens", "token")
+    known = lookup(candidates, words.where("usual_share > 0"), "word", "inner")
+    in_reading_order = F.sort_array(F.collect_list(F.struct("start", "item")))["item"]
     return (
-        lookup(items, item_words, "last_word", "left_semi")
+        lookup(known, pairs, ["word", "before"])
+        .where(F.coalesce("listed_share", "usual_share") >= min_share)
+        .groupBy("letter_id", "start")
+        .agg(F.max_by("item", "pos").alias("item"))
         .groupBy("letter_id")
         .agg(F.array_join(in_reading_order, ", ").alias("extracted_list"))
     )
 
 
 def complete_lists(letters: DataFrame, table: str) -> DataFrame:
-    """Overwrite ``table`` with one row per letter and its comma-separated ``final_list``.
+    """Overwrite ``table`` with each letter once, with its comma-separated ``final_list``.
 
     ``origin`` says whether the list was 'given', 'extracted' from the text or is still 'missing'.
     """
@@ -59,8 +87,7 @@ def complete_lists(letters: DataFrame, table: str) -> DataFrame:
     )
     final_list = F.when(_has_list(), F.col("final_list")).otherwise(F.col("extracted_list"))
     completed = (
-        letters.select("letter_id", "name", "gift_list", "final_list")
-        .distinct()
+        letters.dropDuplicates(["letter_id"])
         .join(extracted, "letter_id", "left")
         .withColumns({"final_list": final_list, "origin": origin})
     )
@@ -71,9 +98,24 @@ def _has_list() -> Column:
     return F.coalesce(F.col("final_list").rlike("[^ ,]"), F.lit(False))
 
 
-def _phrases(text: str) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(_PHRASE))
+def _content_words(letters: DataFrame, carried: Column) -> DataFrame:
+    """Return a row per word that may end an item. ``word`` is lower-cased and has no plural s."""
+    tokens = F.regexp_extract_all("letters", F.lit(_TOKEN), 0).alias("tokens")
+    before = F.coalesce(F.lower(F.get("tokens", F.col("pos") - 1)), F.lit("."))
+    return (
+        letters.select(carried, tokens)
+        .select("*", F.posexplode_outer("tokens").alias("pos", "token"))
+        .where(_is_content(F.col("token")))
+        .withColumns({"word": F.rtrim(F.lower("token"), F.lit("s")), "before": before})
+    )
+
+
+def _is_content(token: Column) -> Column:
+    return ~F.lower(token).isin(*PUNCTUATION, *FUNCTION_WORDS)
 
 
-def _last_word(phrase: Column) -> Column:
-    return F.lower(F.substring_index(phrase, " ", -1))
+def _item_start() -> Column:
+    """Return the place of the first of the content words that end at ``pos``."""
+    places = [F.col("pos") - back for back in range(MAX_ITEM_WORDS)]
+    opens = (F.when(~_is_content(F.get("tokens", at - 1)).eqNullSafe(True), at) for at in places)
+    return F.coalesce(*opens, places[-1])

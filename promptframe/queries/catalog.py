@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promptframe.models.calls import CallPolicy
+from promptframe.models.hosted import ServiceEmbedder
+from promptframe.models.offline import UnreliableEmbeddingService
 from promptframe.operators.table_metadata import table_columns
 from promptframe.plans import catalog_docs, indexing
 from promptframe.queries import sql_fragments as sql
@@ -88,7 +91,7 @@ def embed_table_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embed every stored description anew and replace the embedded table."""
     descriptions = read_dataset(spark, data_dir, "embedded_descriptions")
     table = new_table_name(spark, "embedded_descriptions")
-    return indexing.embed_descriptions(descriptions, EMBEDDER, table).drop("namespace")
+    return indexing.embed_descriptions(descriptions, EMBEDDER, table).drop("namespace", "error")
 
 
 EMBED_TABLE_DESCRIPTIONS_SQL = f"""
@@ -97,6 +100,30 @@ FROM {sql.with_word_counts("embedded_descriptions", "table_description")}
 """
 
 
+def embed_through_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embed the descriptions during an outage of the service, then repair what failed."""
+    descriptions = read_dataset(spark, data_dir, "embedded_descriptions")
+    table = new_table_name(spark, "embedded_descriptions")
+    policy = CallPolicy(backoff=0.0, on_failure="record")
+    for outage in (True, False):
+        service = UnreliableEmbeddingService(DIMENSION, outage)
+        embedder = ServiceEmbedder(service, EMBEDDER.name, DIMENSION)
+        stored = indexing.embed_missing(descriptions, embedder, table, policy)
+    return stored.drop("table_description")
+
+
+EMBED_THROUGH_SERVICE_SQL = f"""
+SELECT id,
+       CASE md5(table_description)[1] WHEN '0' THEN 'failed' WHEN '1' THEN 'repaired'
+            ELSE if(table_description IS NULL, 'skipped', 'embedded') END AS status,
+       if(status IN ('failed', 'skipped'), NULL, coalesce(counts, repeat([0::FLOAT], 768)))
+           AS embeddings,
+       if(status = 'failed', 'PermanentError(''Expected 1 vectors of length 768'') on try 1', NULL)
+           AS error
+FROM {sql.with_word_counts("embedded_descriptions", "table_description")}
+"""
+
+
 def vector_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the usable stored vectors, quarantine the others and report on every row."""
     descriptions = read_dataset(spark, data_dir, "embedded_descriptions")

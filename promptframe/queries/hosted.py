@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from promptframe.plans.answering import answer_questions
-from promptframe.plans.letters import generate_letters
+from promptframe.plans.letters import LETTERS_PER_NAME, generate_letters
 from promptframe.queries.hosted_settings import hosted_embedder, hosted_model
-from promptframe.queries.letters import LETTERS_PER_NAME
 from promptframe.queries.settings import SEED
 from promptframe.queries.wishes_namespace import letter_questions, statement_runner
 from promptframe.sources.datasets import read_dataset

@@ -1,7 +1,8 @@
 """Hosted models whose addresses are given as Spark settings.
 
 - ``spark.promptframe.text.url`` and, if the service needs it, ``spark.promptframe.text.model``
-- ``spark.promptframe.embedding.url``, ``.model`` and ``.dimension``, for answering questions
+- ``spark.promptframe.embedding.url``, ``.model`` and ``.dimension``, for answering questions,
+  and ``.batches=true`` if that service takes a list of texts rather than one text per request
 - ``spark.promptframe.tokenFile``: optionally a file on every node that holds a bearer token
 """
 
@@ -10,8 +11,9 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from promptframe.models.base import Embedder
 from promptframe.models.calls import CallPolicy
-from promptframe.models.hosted import Endpoint, HostedClient, HostedEmbedder
+from promptframe.models.hosted import Endpoint, HostedClient, HostedEmbedder, ServiceEmbedder
 from promptframe.operators.inference import ClientModel
 
 PREFIX = "spark.promptframe."
@@ -24,13 +26,13 @@ def hosted_model(spark: SparkSession) -> ClientModel:
     return ClientModel(client, policy)
 
 
-def hosted_embedder(spark: SparkSession) -> HostedEmbedder:
+def hosted_embedder(spark: SparkSession) -> Embedder:
     """Return the embedder."""
-    return HostedEmbedder(
-        _endpoint(spark, "embedding.url"),
-        _required(spark, "embedding.model"),
-        int(_required(spark, "embedding.dimension")),
-    )
+    endpoint, name = _endpoint(spark, "embedding.url"), _required(spark, "embedding.model")
+    dimension = int(_required(spark, "embedding.dimension"))
+    if spark.conf.get(PREFIX + "embedding.batches", "false") == "true":
+        return HostedEmbedder(endpoint, name, dimension)
+    return ServiceEmbedder(endpoint.post, name, dimension)
 
 
 def _endpoint(spark: SparkSession, setting: str) -> Endpoint:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptframe.models.calls import CallPolicy
-from promptframe.models.offline import unreliable_client
+from promptframe.models.offline import list_or_digest_client, unreliable_client
 from promptframe.operators.inference import ClientModel
 from promptframe.operators.relational import union_all
 from promptframe.operators.sampling import draw_combinations
@@ -16,7 +16,6 @@ from promptframe.sources.datasets import read_dataset
 from promptframe.workspace import new_namespace, new_table_name
 
 SAMPLED_PAIRS = 1000
-LETTERS_PER_NAME = 10
 
 
 def sample_name_topic_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +63,7 @@ def generate_letters_completion(spark: SparkSession, data_dir: str) -> DataFrame
 def _generate_letters(spark: SparkSession, data_dir: str, brief: letters.LetterBrief) -> DataFrame:
     names = read_dataset(spark, data_dir, "kid_names")
     themes = read_dataset(spark, data_dir, "gift_topics")
-    table, n = new_table_name(spark, "letters"), LETTERS_PER_NAME * names.count()
+    table, n = new_table_name(spark, "letters"), letters.LETTERS_PER_NAME * names.count()
     stored = letters.generate_letters(names, themes, DIGEST_MODEL, table, n, SEED, brief)
     return stored.drop("error")
 
@@ -77,6 +76,14 @@ def generate_letters_from_replies(spark: SparkSession, data_dir: str) -> DataFra
     return stored.drop("error")
 
 
+def generate_letters_from_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from list prompts to stored vocabularies and on to stored letters in one run."""
+    prompts = read_dataset(spark, data_dir, "list_replies")
+    model, namespace = ClientModel(list_or_digest_client), new_namespace(spark, "letter_workflow")
+    stored = letters.letters_from_prompts(prompts, model, namespace, SEED, brief=CHAT_BRIEF)
+    return stored.drop("error")
+
+
 def chat_complete_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Get a letter for every request from a model that times out, recording lasting failures."""
     policy = CallPolicy(max_attempts=3, backoff=0.0, on_failure="record")

@@ -204,7 +204,7 @@ def cluster_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find nearly the two nearest descriptions for every question, across all namespaces."""
     queries = Vectors(_questions(spark, data_dir), "question_id", "query_vector")
-    settings = CellSettings(DIMENSION, SEED, metric="cosine", max_passes=2)
+    settings = CellSettings(DIMENSION, SEED, metric="cosine")
     return _cell_index(spark, data_dir, settings).search(queries, k=2)
 
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from promptframe.functions import sql_text
+from promptframe.functions.prompts import fill_template
 from promptframe.models.offline import ScriptedClient
 from promptframe.operators.inference import ClientModel, RecordedModel
-from promptframe.plans import answering, sql_generation
+from promptframe.plans import answering, grading, sql_generation
 from promptframe.queries import sql_fragments as sql
 from promptframe.queries.settings import EMBEDDER, SQL_BRIEF
 from promptframe.queries.wishes_namespace import (
@@ -25,12 +26,21 @@ EXAMPLE_CLIENT = ScriptedClient(
     ),
 )
 
-_REPLIES = f"""(
+_TWO_KIDS = "wish_letters WHERE name IN ('Elijah', 'Gabriel')"
+# Phrases of the questions whose right answer is known, and the query that gives it.
+TRUSTED_QUERIES = {
+    "have kids sent": "SELECT count(*) FROM wish_letters",
+    "did Elijah send": "SELECT count(*) FROM wish_letters WHERE name = 'Elijah'",
+    "Gabriel plus": f"SELECT count(*) FROM {_TWO_KIDS}",
+    "per kid": f"SELECT name, count(*) FROM {_TWO_KIDS} GROUP BY name",
+}
+
+LOGGED_REPLIES = f"""(
     SELECT DISTINCT question_id, attempt, {sql.COMPLETION_TEXT} AS reply,
            {sql.plain_statement("reply")} AS statement
     FROM question_calls WHERE kind = 'completion')"""
 LAST_STATEMENTS = f"""(
-    SELECT question_id, statement FROM {_REPLIES}
+    SELECT question_id, statement FROM {LOGGED_REPLIES}
     QUALIFY attempt = max(attempt) OVER (PARTITION BY question_id))"""
 _NOT_CODE = r"""''(?:[^''\\]|\\.?)*''?|"(?:[^"\\]|\\.?)*"?|--[^\n]*|/\*.*?(?:\*/|$)|`([^`]*)`?"""
 
@@ -61,18 +71,35 @@ def answer_question_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_sql_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the questions about the letters, sending failing SQL back with its error."""
+    brief = sql_generation.SqlBrief()
+    logged = sql_generation.recorded_attempts(_calls(spark, data_dir), brief.statement("reply"))
     stored = answering.answer_questions(
         letter_questions(spark, data_dir),
         EMBEDDER,
-        sql_generation.recorded_attempts(_calls(spark, data_dir)),
+        answering.RepairsOnlyWhenShown(logged),
         statement_runner(spark, data_dir),
         new_table_name(spark, "answers"),
+        max_tries=None,
+        brief=brief,
     )
     return stored.select(
         "question_id", "tries", "sql_text", "answered", "failure", "result_rows", "result"
     )
 
 
+def grade_generated_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every logged statement about the letters, and compare its rows with trusted ones."""
+    replies = sql_generation.logged_replies(_calls(spark, data_dir))
+    statements = replies.join(letter_questions(spark, data_dir), "question_id").select(
+        "question_id",
+        "attempt",
+        SQL_BRIEF.statement("reply").alias("sql_text"),
+        grading.trusted_query("question", TRUSTED_QUERIES).alias("trusted_sql"),
+    )
+    graded = grading.grade_statements(statements, statement_runner(spark, data_dir))
+    return graded.select("question_id", "attempt", "verdict")
+
+
 def generate_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prompt for every question with its nearest description, and store the logged model's SQL."""
     stored = sql_generation.generate_sql(
@@ -96,18 +123,16 @@ LEFT JOIN {LAST_STATEMENTS} USING (question_id)
 
 def retry_sql_until_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask again, answered from the log, until a question's reply holds a query."""
-    return sql_generation.retry_until_accepted(
-        read_dataset(spark, data_dir, "questions"),
-        sql_generation.recorded_attempts(_calls(spark, data_dir)),
-        SQL_BRIEF,
-        max_rounds=None,
-        context="namespace",
-    )
+    context = fill_template("Use the tables of the namespace {namespace}.")
+    questions = read_dataset(spark, data_dir, "questions").withColumn("context", context)
+    is_accepted = SQL_BRIEF.accepted_statement("reply").isNotNull()
+    logged = sql_generation.recorded_attempts(_calls(spark, data_dir), is_accepted)
+    return sql_generation.retry_until_accepted(questions, logged, SQL_BRIEF, max_rounds=None)
 
 
 RETRY_SQL_UNTIL_ACCEPTED_SQL = f"""
 WITH tries AS (
-    SELECT *, regexp_matches(statement, '^ *(select|with) ', 'i') AS accepted FROM {_REPLIES}
+    SELECT *, regexp_matches(statement, '^ *(select|with) ', 'i') AS accepted FROM {LOGGED_REPLIES}
     QUALIFY coalesce(
         attempt <= min(attempt) FILTER (accepted) OVER (PARTITION BY question_id), true)
 )
@@ -122,7 +147,7 @@ def extract_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.withColumn("sql_text", sql_text.extract_sql("reply")).drop("reply")
 
 
-EXTRACT_SQL_SQL = f"SELECT question_id, attempt, statement AS sql_text FROM {_REPLIES}"
+EXTRACT_SQL_SQL = f"SELECT question_id, attempt, statement AS sql_text FROM {LOGGED_REPLIES}"
 
 
 def extract_sql_robust(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +161,7 @@ SELECT question_id, attempt,
        nullif(trim(regexp_extract(block, '(?s)^(?:{_NOT_CODE}|[^;])*'), {sql.ASCII_SPACE}), '')
            AS sql_text
 FROM (SELECT *, coalesce(regexp_replace(string_split(reply, '```')[2], '^sql', '', 'i'), reply)
-             AS block FROM {_REPLIES})
+             AS block FROM {LOGGED_REPLIES})
 """
 
 
@@ -159,7 +184,7 @@ SELECT question_id, attempt,
 FROM (SELECT *, lower(statement) AS text,
              regexp_extract_all(regexp_replace(text, '(?s){_NOT_CODE}', ' ', 'g'), '\w+') AS words,
              regexp_extract_all(text, '(?s){_NOT_CODE}', 1) AS names
-      FROM {_REPLIES})
+      FROM {LOGGED_REPLIES})
 """
 
 

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promptframe.sources.catalog import qualify
 from promptframe.sources.datasets import SCHEMAS, dataset_path, read_dataset
 from promptframe.sources.query_guard import QueryGuard
 from promptframe.sources.statement_runner import StatementRunner
-from promptframe.sources.tables import qualify, register_files
+from promptframe.sources.tables import register_files
 from promptframe.workspace import new_folder, new_namespace
 
+TIME_LIMIT_SETTING = "spark.promptframe.statement.timeLimit"
+
 # The namespace that questions about the letters name, and its tables with their comments.
 ASKED_NAMESPACE = "mailroom.wishes"
 TABLE_COMMENTS = {
@@ -33,6 +36,11 @@ def letter_namespace(spark: SparkSession, data_dir: str) -> str:
 
 
 def statement_runner(spark: SparkSession, data_dir: str) -> StatementRunner:
-    """Return a runner that permits queries over the letter tables and no others."""
-    guard = QueryGuard(spark, letter_namespace(spark, data_dir))
-    return StatementRunner(guard, new_folder(spark, "answers"))
+    """Return a runner that permits queries over the letter tables and no others.
+
+    If the setting ``spark.promptframe.statement.timeLimit`` gives a number of seconds, a statement
+    that runs for longer is cancelled and stored as a failure.
+    """
+    guard = QueryGuard(spark, letter_namespace(spark, data_dir), known_as=ASKED_NAMESPACE)
+    limit = float(spark.conf.get(TIME_LIMIT_SETTING, "0")) or None
+    return StatementRunner(guard, new_folder(spark, "answers"), time_limit=limit)

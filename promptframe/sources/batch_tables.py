@@ -4,6 +4,10 @@ A batch is written to a fresh folder and then added to an external table as a pa
 catalog call is the commit: readers never see half a batch, and a stop before it changes nothing.
 A batch's label makes the write idempotent. Folders are never rewritten or deleted, so a DataFrame
 keeps showing the state that it was read at. A table has one writer at a time.
+
+The table's public name is a view of its current rows, over a storage table that holds the batches.
+Plain SQL therefore sees what :meth:`BatchTable.read` returns, and a table is replaced in one step,
+by pointing the view at new storage.
 """
 
 import hashlib
@@ -16,9 +20,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from promptframe.operators.relational import union_all, with_updates
-from promptframe.sources.tables import conform, properties_clause, table_properties
+from promptframe.sources.catalog import (
+    STORAGE_SUFFIX,
+    conform,
+    namespace_details,
+    properties_clause,
+    quote,
+    table_properties,
+    with_suffix,
+)
 
 MERGE_FAN_IN = 16
+# Columns of a keyed table that only serve to find its current rows.
+BOOKKEEPING = ("is_deleted", "precedence")
 
 
 class Batch(NamedTuple):
@@ -33,37 +47,36 @@ class Batch(NamedTuple):
 
 
 class BatchTable:
-    """An append-only table. It can also be queried by name, with ``batch`` as an extra column."""
+    """An append-only table."""
 
-    def __init__(self, spark: SparkSession, name: str):
+    def __init__(self, spark: SparkSession, name: str, storage: str | None = None):
         """Open an existing table."""
         self.spark, self.name = spark, name
-        self.properties = table_properties(spark, name)
-        if "batch_folder" not in self.properties:
-            raise ValueError(f"{name} is not written in batches")
-        self.schema = spark.table(name).drop("batch").schema
+        self.storage = storage or _storage_behind(spark, name)
+        self.properties = table_properties(spark, self.storage)
+        self.schema = spark.table(self.storage).drop("batch").schema
 
     @classmethod
     def open_or_create(
         cls, spark: SparkSession, name: str, schema: StructType, **properties: str
     ) -> Self:
         """Open a table, first creating it empty in its namespace's location if it is missing."""
-        if not spark.catalog.tableExists(name):
-            _create(spark, name, schema, {**properties, "batch_folder": _new_location(spark, name)})
-        return cls(spark, name)
+        if spark.catalog.tableExists(name):
+            return cls(spark, name)
+        table = cls._with_new_storage(spark, name, schema, properties)
+        spark.sql(f"CREATE VIEW {name} AS {table._current_rows_sql()}")
+        return table
 
     @classmethod
     def replace(cls, rows: DataFrame, name: str, **properties: str) -> Self:
-        """Start a table afresh from ``rows``. An earlier one stays until they are all written."""
+        """Start a table afresh from ``rows``. Readers see the earlier rows until the last step."""
         spark = rows.sparkSession
         earlier = cls(spark, name) if spark.catalog.tableExists(name) else None
-        folder, batch = _new_location(spark, name), _new_batch(1, None)
-        rows.write.parquet(f"{folder}/{batch}")
+        table = cls._with_new_storage(spark, name, rows.schema, properties)
+        table.append(rows)
+        spark.sql(f"{'ALTER' if earlier else 'CREATE'} VIEW {name} AS {table._current_rows_sql()}")
         if earlier:
             earlier._command("DROP TABLE IDENTIFIER(:name)")
-        _create(spark, name, rows.schema, {**properties, "batch_folder": folder})
-        table = cls(spark, name)
-        table._commit(batch)
         return table
 
     def batches(self) -> list[Batch]:
@@ -86,11 +99,30 @@ class BatchTable:
         """Return the rows of all batches committed so far."""
         return self._scan(self.batches())
 
+    @classmethod
+    def _with_new_storage(
+        cls, spark: SparkSession, name: str, schema: StructType, properties: Mapping[str, str]
+    ) -> Self:
+        storage = with_suffix(name, f"_batches_{_write_id()}")
+        namespace, _, table = storage.rpartition(".")
+        details = namespace_details(spark, namespace or spark.catalog.currentDatabase())
+        folder = f"{details['Location']}/{table.strip('`')}"
+        clause, values = properties_clause({**properties, "batch_folder": folder})
+        spark.sql(
+            f"CREATE TABLE IDENTIFIER(:name) ({schema.toNullable().toDDL()}, batch string)"
+            f" USING parquet PARTITIONED BY (batch) LOCATION :folder {clause}",
+            {"name": storage, "folder": folder, **values},
+        )
+        return cls(spark, name, storage)
+
+    def _current_rows_sql(self) -> str:
+        return f"SELECT {_listed(self.schema.names)} FROM {self.storage}"
+
     def _folder(self, batch: Batch) -> str:
         return f"{self.properties['batch_folder']}/{batch}"
 
     def _command(self, text: str, **values: str) -> DataFrame:
-        return self.spark.sql(text, {"name": self.name, **values})
+        return self.spark.sql(text, {"name": self.storage, **values})
 
     def _commit(self, batch: Batch) -> None:
         self._command(
@@ -101,17 +133,17 @@ class BatchTable:
 
     def _scan(self, batches: Sequence[Batch]) -> DataFrame:
         if not batches:
-            return self.spark.table(self.name).drop("batch").limit(0)
+            return self.spark.table(self.storage).drop("batch").limit(0)
         return self.spark.read.schema(self.schema).parquet(*map(self._folder, batches))
 
 
 class KeyedTable(BatchTable):
     """A table with upserts and deletes, which cost only the size of their batch.
 
-    Reading keeps the newest row of each key, so use :meth:`read` and not the bare catalog table.
-    Two properties hold comma-separated column names: ``key_columns``, and the optional
-    ``version_columns``, which say which row is newer. Among equal versions the later batch wins.
-    In a table with a boolean ``is_deleted``, a row in which it is true deletes its key.
+    Reading keeps the newest row of each key. Two properties hold comma-separated column names:
+    ``key_columns``, and the optional ``version_columns``, which say which row is newer. Among equal
+    versions the later batch wins. In a table with a boolean ``is_deleted``, a row in which it is
+    true deletes its key. With the property ``shows_deletes``, readers see those markers too.
     """
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> bool:
@@ -136,17 +168,35 @@ class KeyedTable(BatchTable):
     def read(self, with_deletes: bool = False) -> DataFrame:
         """Return the current row of each key, or with ``with_deletes`` also the delete markers."""
         rows = self._newest(self.batches())
-        if with_deletes or "is_deleted" not in rows.columns:
+        if with_deletes or not self._hides_deletes():
             return rows
-        return rows.where("NOT is_deleted").drop("is_deleted")
+        return rows.where("NOT is_deleted").drop(*BOOKKEEPING)
+
+    def _hides_deletes(self) -> bool:
+        return "is_deleted" in self.schema.names and "shows_deletes" not in self.properties
+
+    def _columns(self, setting: str) -> list[str]:
+        return [column for column in self.properties.get(setting, "").split(",") if column]
+
+    def _current_rows_sql(self) -> str:
+        keys, versions = self._columns("key_columns"), self._columns("version_columns")
+        hidden = BOOKKEEPING if self._hides_deletes() else ()
+        shown = ", ".join(
+            quote(name) if name in keys else f"_newest.{quote(name)} AS {quote(name)}"
+            for name in self.schema.names
+            if name not in hidden
+        )
+        row, order = _listed(self.schema.names), _listed([*versions, "batch"])
+        newest = (
+            f"SELECT {_listed(keys)}, max_by(struct({row}), struct({order})) AS _newest"
+            f" FROM {self.storage} GROUP BY {_listed(keys)}"
+        )
+        return f"SELECT {shown} FROM ({newest})" + " WHERE NOT _newest.is_deleted" * bool(hidden)
 
     def _newest(self, batches: Sequence[Batch]) -> DataFrame:
         if len(batches) < 2:
             return self._scan(batches)
-        keys, versions = (
-            [column for column in self.properties.get(setting, "").split(",") if column]
-            for setting in ("key_columns", "version_columns")
-        )
+        keys, versions = self._columns("key_columns"), self._columns("version_columns")
         scans = [self._scan([batch]).withColumn("batch", F.lit(batch.number)) for batch in batches]
         current = with_updates(scans[0], union_all(scans[1:]), keys, [*versions, "batch"])
         return current.drop("batch")
@@ -171,19 +221,13 @@ def _new_batch(number: int, label: str | None) -> Batch:
     return Batch(number, label_hash, _write_id())
 
 
-def _new_location(spark: SparkSession, name: str) -> str:
-    namespace, _, table = name.rpartition(".")
-    namespace = namespace or spark.catalog.currentDatabase()
-    details = dict(spark.sql("DESCRIBE NAMESPACE IDENTIFIER(?)", [namespace]).collect())
-    return f"{details['Location']}/{table.strip('`')}-{_write_id()}"
+def _listed(columns: Sequence[str]) -> str:
+    return ", ".join(map(quote, columns))
 
 
-def _create(
-    spark: SparkSession, name: str, schema: StructType, properties: Mapping[str, str]
-) -> None:
-    clause, values = properties_clause(properties)
-    spark.sql(
-        f"CREATE TABLE IDENTIFIER(:name) ({schema.toNullable().toDDL()}, batch string)"
-        f" USING parquet PARTITIONED BY (batch) LOCATION :folder {clause}",
-        {"name": name, "folder": properties["batch_folder"], **values},
-    )
+def _storage_behind(spark: SparkSession, name: str) -> str:
+    printed = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [name]).collect()
+    suffix = STORAGE_SUFFIX.search({row[0]: row[1] for row in printed}.get("View Text", ""))
+    if not suffix:
+        raise ValueError(f"{name} is not written in batches")
+    return with_suffix(name, suffix[0])

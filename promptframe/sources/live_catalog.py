@@ -3,16 +3,19 @@
 import hashlib
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from promptframe.operators.table_metadata import column_lines, permanent_tables, table_comments
 from promptframe.session import literal_rows
+from promptframe.sources.catalog import STORAGE_SUFFIX, qualify
 from promptframe.sources.datasets import SCHEMAS
-from promptframe.sources.tables import qualify
+from promptframe.workspace import new_folder
 
 CATALOG_THREADS = 8
+TABLES_PER_CHUNK = 500
 
 
 class CatalogSnapshot(NamedTuple):
@@ -28,6 +31,7 @@ def table_names(
     """List a namespace's permanent tables, or those of them that are in ``include``."""
     listed = spark.sql("SHOW TABLES IN IDENTIFIER(:name)", {"name": namespace}).collect()
     names = [row.tableName for row in listed if not row.isTemporary]
+    names = [name for name in names if not STORAGE_SUFFIX.search(name)]
     return [name for name in names if include is None or name in include]
 
 
@@ -37,6 +41,8 @@ def snapshot_namespace(
     """Describe a namespace's permanent tables. Reads metadata only, never a table's rows.
 
     A table's id is a hash of its full name, so it stays the same when other tables come and go.
+    Only the application can ask the catalog. It holds the lines of one chunk of tables at a time,
+    and writes them to the shared folder if there are several chunks.
     """
 
     def table_id(table: str) -> int:
@@ -47,14 +53,23 @@ def snapshot_namespace(
         printed = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": name})
         return [(table_id(table), line_no, *row) for line_no, row in enumerate(printed.collect())]
 
-    tables = table_names(spark, namespace, include)
-    with ThreadPoolExecutor(CATALOG_THREADS) as pool:
-        lines = [line for described in pool.map(describe, tables) for line in described]
-    listing = [(table_id(table), namespace, table, False) for table in tables]
-    return CatalogSnapshot(
-        literal_rows(spark, listing, SCHEMAS["catalog_listing"]),
-        literal_rows(spark, lines, SCHEMAS["describe_lines"]),
-    )
+    def snapshot(tables: Sequence[str]) -> CatalogSnapshot:
+        with ThreadPoolExecutor(CATALOG_THREADS) as pool:
+            lines = [line for described in pool.map(describe, tables) for line in described]
+        listing = [(table_id(table), namespace, table, False) for table in tables]
+        return CatalogSnapshot(
+            literal_rows(spark, listing, SCHEMAS["catalog_listing"]),
+            literal_rows(spark, lines, SCHEMAS["describe_lines"]),
+        )
+
+    names = table_names(spark, namespace, include)
+    if len(names) <= TABLES_PER_CHUNK:
+        return snapshot(names)
+    folders = [new_folder(spark, relation) for relation in CatalogSnapshot._fields]
+    for chunk in batched(names, TABLES_PER_CHUNK):
+        for rows, folder in zip(snapshot(chunk), folders):
+            rows.coalesce(1).write.parquet(folder, mode="append")
+    return CatalogSnapshot(*map(spark.read.parquet, folders))
 
 
 def describe_namespace(

@@ -7,15 +7,18 @@ mistakes; it does not replace the catalog's access control, and it trusts the se
 
 import json
 import re
+import threading
 from collections.abc import Iterator, Sequence
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from promptframe.functions.sql_text import UNSAFE_FUNCTIONS
+from promptframe.session import session_settings
+from promptframe.sources.catalog import namespace_details, quote
 from promptframe.sources.live_catalog import table_names
-from promptframe.sources.tables import qualify, quote
 
 # Table functions that make their rows from their arguments alone.
 _PURE_TABLE_FUNCTION = re.compile(
@@ -23,10 +26,10 @@ _PURE_TABLE_FUNCTION = re.compile(
 )
 # A table with read options, as the tree prints it. Options can point a connector elsewhere.
 _READ_OPTIONS = re.compile(r"'UnresolvedRelation \[.*\], \[(?!\], (?:true|false)$)", re.MULTILINE)
-# The tree's JSON form omits named window definitions, so their text is held to a stricter rule.
-_OPAQUE_WINDOW = re.compile(
-    rf"window.*(?:select|from|table|{'|'.join(UNSAFE_FUNCTIONS)})\b", re.IGNORECASE | re.DOTALL
-)
+_SETTING_REFERENCE = re.compile(r"\$\{(?:env|system|spark|sparkconf|hivevar|hiveconf):\S+?\}")
+_LITERAL_OR_COMMENT = r"""\br'[^']*'|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/"""
+_NO_SUBSTITUTION = {"spark.sql.variable.substitute": "false"}
+_SUBSTITUTION_LOCK = threading.Lock()
 
 
 class RefusedStatementError(ValueError):
@@ -34,57 +37,81 @@ class RefusedStatementError(ValueError):
 
 
 class QueryGuard:
-    """Permits queries over the permanent tables of one namespace, by default the current one."""
+    """Permits queries over the permanent tables of one namespace, by default the current one.
+
+    A table may be named bare, with its schema, or with catalog and schema.
+
+    Args:
+        include: Permit only the tables with these names.
+        known_as: A further name, such as 'shop.toys', by which statements may call the namespace.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         namespace: str | None = None,
         include: Sequence[str] | None = None,
+        known_as: str | None = None,
     ):
         self.spark = spark
         self.namespace = namespace or spark.catalog.currentDatabase()
         self.tables = table_names(spark, self.namespace, include)
+        details = namespace_details(spark, self.namespace)
+        self._path = [details["Catalog Name"], *details["Namespace Name"].split(".")]
+        paths = [self._path, *([known_as.split(".")] if known_as else [])]
+        prefixes = "|".join(_prefix(path[skip:]) for path in paths for skip in (0, len(path) > 1))
+        tables = "|".join(map(_name_part, self.tables))
+        self._qualifier = re.compile(
+            rf"{_LITERAL_OR_COMMENT}|(?<![\w.`])({prefixes})(?={tables})|`[^`]*`",
+            re.IGNORECASE | re.DOTALL,
+        )
 
     def query(self, statement: str) -> DataFrame:
-        """Check a statement and return its lazy result, with bare names bound to the namespace.
+        """Check a statement and return its lazy result, with its tables bound to the namespace.
 
         Raises:
             RefusedStatementError: If the statement is not permitted.
         """
+        full_prefix = "".join(f"{quote(part)}." for part in self._path)
+        statement = self._qualifier.sub(lambda hit: full_prefix if hit[1] else hit[0], statement)
         used = self._check(statement)
         # Binding by WITH leaves the session's namespace alone and beats a temporary view.
         bindings = [
-            f"{quote(table)} AS (SELECT * FROM {qualify(self.namespace, table)})"
+            f"{quote(table)} AS (SELECT * FROM {full_prefix}{quote(table)})"
             for table in self.tables
             if table.lower() in used
         ]
-        prefix = f"WITH {', '.join(bindings)} " if bindings else ""
-        return self.spark.sql(f"{prefix}(\n{statement} \n)")
+        bound = (f"WITH {', '.join(bindings)} " if bindings else "") + f"(\n{statement} \n)"
+        if "${" not in bound:
+            return self.spark.sql(bound)
+        with _SUBSTITUTION_LOCK, session_settings(self.spark, _NO_SUBSTITUTION):
+            return self.spark.sql(bound)
 
     def _check(self, statement: str) -> set[str]:
         """Return the lower-cased names of the tables that a permitted statement reads."""
-        if "${" in statement:
+        if _SETTING_REFERENCE.search(statement):
             raise RefusedStatementError("It reads a setting or an environment variable")
         parser = self.spark._jsparkSession.sessionState().sqlParser()
         try:
-            tree = parser.parseQuery(statement)
+            # The space keeps the parser from substituting, as the statement's run will not either.
+            tree = parser.parseQuery(statement.replace("${", "$ {"))
         except ParseException as error:
             raise RefusedStatementError(f"It is not one query: {summary(error)}") from error
         if _READ_OPTIONS.search(tree.treeString()):
             raise RefusedStatementError("It sets options on a table")
 
-        used = set()
-        for kind, node, defined in _walk(json.loads(tree.toJSON()), frozenset()):
-            if objection := _objection(kind, node, statement):
-                raise RefusedStatementError(objection)
+        used, window_clauses = set(), 0
+        for kind, node, defined in _checked_nodes(tree):
+            window_clauses += kind == "WithWindowDefinition"
             if kind == "UnresolvedRelation":
                 parts = _parts(node["multipartIdentifier"])
                 if len(parts) > 1 or parts[0] not in defined:
                     used.add(".".join(parts))
+        if window_clauses:
+            _check_window_clauses(tree, window_clauses)
 
         bare = {table.lower() for table in self.tables}
-        unknown = used - bare - {f"{self.namespace.lower()}.{table}" for table in bare}
+        unknown = used - bare - {".".join([*self._path, table]).lower() for table in bare}
         if unknown:
             raise RefusedStatementError(f"It reads unknown tables: {', '.join(sorted(unknown))}")
         return used
@@ -96,7 +123,43 @@ def summary(error: Exception) -> str:
     return text.strip().partition("\n")[0] or type(error).__name__
 
 
-def _objection(kind: str, node: dict, statement: str) -> str | None:
+def _name_part(name: str) -> str:
+    return rf"(?:{re.escape(name)}\b|{re.escape(quote(name))})"
+
+
+def _prefix(path: Sequence[str]) -> str:
+    return "".join(rf"{_name_part(part)}\s*\.\s*" for part in path)
+
+
+def _checked_nodes(tree: JavaObject) -> Iterator[tuple[str, dict, frozenset[str]]]:
+    for kind, node, defined in _walk(json.loads(tree.toJSON()), frozenset()):
+        if objection := _objection(kind, node):
+            raise RefusedStatementError(objection)
+        yield kind, node, defined
+
+
+def _check_window_clauses(tree: JavaObject, expected: int) -> None:
+    """Check the named windows, which the JSON form of their plan omits, one by one."""
+    plans = [tree]
+    while plans:
+        plan = plans.pop()
+        plans += [*_items(plan.children()), *_items(plan.innerChildren())]
+        if plan.nodeName() == "WithWindowDefinition":
+            expected -= 1
+            for window in _items(plan.windowDefinitions().values()):
+                kinds = {kind for kind, _, _ in _checked_nodes(window)}
+                if kinds & {"UnresolvedRelation", "WithWindowDefinition"}:
+                    raise RefusedStatementError("Its WINDOW clause holds a query; use OVER (...)")
+    if expected:
+        raise RefusedStatementError("Its WINDOW clause cannot be checked; use OVER (...)")
+
+
+def _items(collection: JavaObject) -> list[JavaObject]:
+    listed = collection.toList()
+    return [listed.apply(place) for place in range(listed.size())]
+
+
+def _objection(kind: str, node: dict) -> str | None:
     """Say why one node of the tree is not permitted, if it is not."""
     if kind == "ScriptTransformation":
         return "It runs an outside program"
@@ -107,8 +170,6 @@ def _objection(kind: str, node: dict, statement: str) -> str | None:
     if kind == "UnresolvedTableValuedFunction":
         if not _PURE_TABLE_FUNCTION.fullmatch(".".join(_parts(node["name"]))):
             return "It calls a table function that may read other data"
-    if kind == "WithWindowDefinition" and _OPAQUE_WINDOW.search(statement):
-        return "Its WINDOW clause cannot be checked; use OVER (...)"
     if node.get("isStreaming"):
         return "It reads a stream"
     return None

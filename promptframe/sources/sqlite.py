@@ -1,9 +1,10 @@
 """Import the tables of a SQLite database into the catalog.
 
 The file must lie at the same path on every node, as on a shared mount. It is opened read-only.
-Each table is cut into key ranges of equal row count, and every range is read by its own task.
+Each table is cut into key ranges, and every range is read by its own task.
 """
 
+import heapq
 import sqlite3
 from collections.abc import Iterator, Sequence
 from contextlib import closing
@@ -14,10 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from promptframe.sources.tables import create_table, qualify, quote
+from promptframe.sources.catalog import qualify, quote
+from promptframe.sources.tables import create_table
 
 ROWS_PER_TASK = 100_000
 ROWS_PER_FETCH = 10_000
+# No row takes less of the file than this, which bounds how many ranges can be worth making.
+MIN_ROW_BYTES = 8
 
 # A fragment of a declared column type, the type that it is fetched as and its Spark type. The
 # first match counts, as in SQLite's own rules of type affinity. Anything else is read as text.
@@ -113,9 +117,45 @@ def _types_for(declared_type: str) -> tuple[pa.DataType, str]:
 def _key_ranges(
     database: sqlite3.Connection, table: str, columns: list[str], rows_per_range: int
 ) -> list[tuple[str, tuple]]:
-    """Walk the table's key in equal steps and return a condition with its values for each."""
-    key_columns = _storage_key(database, table, columns)
-    key, marks = ", ".join(key_columns), ", ".join("?" * len(key_columns))
+    """Return a condition with its values for each range of the key that the rows are stored by."""
+    primary = database.execute("SELECT name FROM pragma_index_info(?)", [table]).fetchall()
+    if primary:
+        return _primary_key_ranges(database, table, [name for (name,) in primary], rows_per_range)
+    taken = {column.lower() for column in columns}
+    rowid = next(alias for alias in ("rowid", "_rowid_", "oid") if alias not in taken)
+    spans = _rowid_spans(database, table, rowid, rows_per_range)
+    return [(f"{rowid} BETWEEN ? AND ?", span) for span in spans]
+
+
+def _rowid_spans(
+    database: sqlite3.Connection, table: str, rowid: str, rows_per_range: int
+) -> list[tuple[int, int]]:
+    """Halve the widest span again and again. Two seeks shrink each half to the ids in use."""
+
+    def occupied(low: int, high: int) -> tuple[int, int, int]:
+        seek = f"({rowid}) FROM {quote(table)} WHERE {rowid} BETWEEN ? AND ?"
+        first, last = (
+            database.execute(f"SELECT {end}{seek}", (low, high)).fetchone()[0] or 0
+            for end in ("min", "max")
+        )
+        return first - last, first, last
+
+    size = "SELECT page_count * page_size FROM pragma_page_count, pragma_page_size"
+    most_rows = database.execute(size).fetchone()[0] // MIN_ROW_BYTES
+    spans = [occupied(-(2**63), 2**63 - 1)]
+    while -spans[0][0] >= rows_per_range and len(spans) * rows_per_range < most_rows:
+        _, first, last = heapq.heappop(spans)
+        middle = (first + last) // 2
+        heapq.heappush(spans, occupied(first, middle))
+        heapq.heappush(spans, occupied(middle + 1, last))
+    return sorted((first, last) for _, first, last in spans)
+
+
+def _primary_key_ranges(
+    database: sqlite3.Connection, table: str, key_columns: list[str], rows_per_range: int
+) -> list[tuple[str, tuple]]:
+    """Step through the key of a table without row ids, whose values cannot be halved."""
+    key, marks = ", ".join(map(quote, key_columns)), ", ".join("?" * len(key_columns))
     ranges, start, from_start = [], (), "TRUE"
     while True:
         rest = f"SELECT {key} FROM {quote(table)} WHERE {from_start} ORDER BY {key}"
@@ -124,12 +164,3 @@ def _key_ranges(
             return [*ranges, (from_start, start)]
         ranges.append((f"{from_start} AND ({key}) < ({marks})", (*start, *end)))
         start, from_start = end, f"({key}) >= ({marks})"
-
-
-def _storage_key(database: sqlite3.Connection, table: str, columns: list[str]) -> list[str]:
-    """Return what the rows are stored by: the row id, or the primary key if there is none."""
-    primary = database.execute("SELECT name FROM pragma_index_info(?)", [table]).fetchall()
-    if primary:
-        return [quote(name) for (name,) in primary]
-    taken = {column.lower() for column in columns}
-    return [next(alias for alias in ("rowid", "_rowid_", "oid") if alias not in taken)]

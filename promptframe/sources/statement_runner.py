@@ -3,8 +3,8 @@
 import itertools
 import logging
 import uuid
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,20 +17,22 @@ logger = logging.getLogger(__name__)
 
 STATEMENTS_IN_FLIGHT = 8
 STATEMENTS_PER_CHUNK = 1000
-INLINE_RESULT_BYTES = 64 << 20
+# Spark holds a row in one JVM array, and sorting lines takes this much more room for each.
+MAX_CELL_BYTES = 2**31 - 2**20
+BYTES_PER_LINE = 48
 
 NO_STATEMENT = "There is no statement"
 
 _OUTCOMES_SCHEMA = "statement_id string, failure string"
-_LINES_SCHEMA = "line string, statement_id string"
+_ANSWERS_SCHEMA = "cells array<string>, statement_id string"
 
 
 class StatementRunner:
     """Runs each distinct statement once, through a guard. A failing one never stops the others.
 
     Only the application can start a query, so the statements' texts stream through it in bounded
-    chunks. The answers never do: executors write each to its own folder under ``folder``, one line
-    of text per row, with the cells joined by '|'.
+    chunks. The answers never do: executors write each to its own folder under ``folder``, with the
+    ``cells`` of every row as text.
 
     Args:
         in_flight: How many statements run at the same time.
@@ -58,51 +60,73 @@ class StatementRunner:
             .distinct()
             .join(self._outcomes(), "statement_id", "left_anti")
         )
-        with ThreadPoolExecutor(self.in_flight) as pool:
-            for chunk in itertools.batched(unseen.toLocalIterator(), STATEMENTS_PER_CHUNK):
-                outcomes = list(pool.map(self._run_one, chunk))
-                recorded = literal_rows(self.spark, outcomes, _OUTCOMES_SCHEMA)
-                recorded.write.parquet(f"{self.folder}/outcomes", mode="append")
-                self._any_outcome = True
+        outcomes = self._run_all(unseen.toLocalIterator())
+        for chunk in itertools.batched(outcomes, STATEMENTS_PER_CHUNK):
+            recorded = literal_rows(self.spark, chunk, _OUTCOMES_SCHEMA).coalesce(1)
+            recorded.write.parquet(f"{self.folder}/outcomes", mode="append")
+            self._any_outcome = True
         failure = F.when(F.isnull("sql_text"), NO_STATEMENT).otherwise(F.col("failure"))
         return lookup(identified, self._outcomes(), "statement_id").withColumn("failure", failure)
 
-    def with_answers(self, ran: DataFrame, inline_bytes: int = INLINE_RESULT_BYTES) -> DataFrame:
+    def with_answers(self, ran: DataFrame) -> DataFrame:
         """Add ``answered``, ``result_rows``, ``result`` and ``result_path`` to rows that were run.
 
-        ``result`` holds the answer's sorted lines. An answer above ``inline_bytes`` does not fit in
-        one cell; its ``result`` is null, and it is to be read in full from ``result_path``.
+        ``result`` holds the whole answer as sorted lines, with the cells of a row joined by '|'.
+        An answer that is too large for any cell of Spark counts as a failure, which says so; its
+        rows can still be read from ``result_path``.
         """
-        lines = self._read("answers", _LINES_SCHEMA, self._any_answer)
-        sizes = lines.groupBy("statement_id").agg(
-            F.count("*").alias("result_rows"),
-            (F.sum(F.octet_length("line") + 1) <= inline_bytes).alias("fits"),
+        lines = self._answers().groupBy(
+            "statement_id", F.array_join("cells", "|", "NULL").alias("line")
         )
-        texts = (
-            lookup(lines, sizes.where("fits"), "statement_id", "left_semi")
-            .groupBy("statement_id")
-            .agg(F.array_join(F.sort_array(F.collect_list("line")), "\n").alias("result"))
+        lines = lines.agg(F.count("*").alias("times"))
+        room = F.sum((F.octet_length("line") + 1) * F.col("times") + BYTES_PER_LINE)
+        sizes = lines.groupBy("statement_id").agg(
+            F.sum("times").alias("result_rows"), (room <= MAX_CELL_BYTES).alias("fits")
         )
-        answered, is_empty = F.isnull("failure"), F.isnull("result_rows")
+        repeats = F.repeat(F.concat(F.lit("\n"), "line"), F.col("times") - 1)
+        in_order = F.sort_array(F.collect_list(F.array("line", repeats)))
+        text = F.array_join(F.transform(in_order, lambda run: F.array_join(run, "")), "\n")
+        fitting = lookup(lines, sizes.where("fits"), "statement_id", "left_semi")
+        texts = fitting.groupBy("statement_id").agg(text.alias("result"))
+        too_large = F.when(~F.col("fits"), "The answer is too large for one cell")
+        answered, is_empty = F.isnull(F.coalesce("failure", too_large)), F.isnull("result_rows")
         path = F.concat(F.lit(self._answer_folder("")), "statement_id")
         answer = {
+            "failure": F.coalesce("failure", too_large),
             "answered": answered,
             "result_rows": F.when(answered, F.coalesce("result_rows", F.lit(0))),
             "result": F.when(answered, F.when(is_empty, "").otherwise(F.col("result"))),
-            "result_path": F.when(answered, path),
+            "result_path": F.when(F.isnull("failure"), path),
         }
-        answers = sizes.join(texts, "statement_id", "left").drop("fits")
-        return lookup(ran, answers, "statement_id").withColumns(answer).drop("statement_id")
+        answers = sizes.join(texts, "statement_id", "left")
+        return lookup(ran, answers, "statement_id").withColumns(answer).drop("statement_id", "fits")
+
+    def answer_digests(self) -> DataFrame:
+        """Return a ``digest`` per ``statement_id`` with rows, which ignores only their order."""
+        hashed = self._answers().withColumn("hash", F.sha2(F.to_json("cells"), 256))
+        parts = (F.conv(F.substring("hash", start, 15), 16, 10) for start in (1, 16))
+        sums = (F.sum(part.cast("decimal(28, 0)")) for part in parts)
+        return hashed.groupBy("statement_id").agg(F.array(*sums).alias("digest"))
+
+    def _run_all(self, statements: Iterable[Sequence[str]]) -> Iterator[tuple[str, str | None]]:
+        """Start the next statement whenever one ends, so that a slow one holds up no other."""
+        running = set()
+        with ThreadPoolExecutor(self.in_flight) as pool:
+            for statement in statements:
+                if len(running) >= self.in_flight:
+                    ended, running = wait(running, return_when=FIRST_COMPLETED)
+                    yield from (future.result() for future in ended)
+                running.add(pool.submit(self._run_one, statement))
+            yield from (future.result() for future in running)
 
     def _run_one(self, statement: Sequence[str]) -> tuple[str, str | None]:
         statement_id, sql_text = statement
         try:
             rows = self.guard.query(sql_text)
             rows = rows.toDF(*(f"cell_{place}" for place in range(len(rows.columns))))
-            cells = [F.coalesce(F.col(cell).cast("string"), F.lit("NULL")) for cell in rows.columns]
-            lines = rows.select(F.concat_ws("|", *cells).alias("line"))
+            cells = F.array(*(F.col(cell).cast("string") for cell in rows.columns)).alias("cells")
             with cancel_after(self.spark, self.time_limit):
-                lines.write.parquet(self._answer_folder(statement_id))
+                rows.select(cells).write.parquet(self._answer_folder(statement_id))
         except Exception as error:
             logger.info("Statement %s failed", statement_id, exc_info=True)
             return statement_id, summary(error)
@@ -112,6 +136,9 @@ class StatementRunner:
     def _answer_folder(self, statement_id: str) -> str:
         return f"{self.folder}/answers/statement_id={statement_id}"
 
+    def _answers(self) -> DataFrame:
+        return self._read("answers", _ANSWERS_SCHEMA, self._any_answer)
+
     def _outcomes(self) -> DataFrame:
         return self._read("outcomes", _OUTCOMES_SCHEMA, self._any_outcome)
 

@@ -1,7 +1,8 @@
 """Create, overwrite and replace catalog tables, in the session's default format.
 
 Every writer returns the stored table read back, so using the result repeats none of the work or
-the model calls that produced it.
+the model calls that produced it. Indexes that follow a table are updated as part of its write;
+see :mod:`promptframe.sources.tracking`.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,30 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from promptframe.session import session_settings
+from promptframe.sources.catalog import annotate_table, conform, qualify, table_properties
+from promptframe.sources.tracking import follow_changes, require_followable
 from promptframe.workspace import materialize
 
-# The property that marks a table whose changes are to be recorded for its index.
-CHANGE_TRACKING = {"change_tracking": "true"}
-
-
-class SchemaMismatchError(ValueError):
-    """Rows were to go into a table with other columns or types."""
-
-
-def quote(identifier: str) -> str:
-    """Quote one part of a name, so that it may hold any character."""
-    return "`" + identifier.replace("`", "``") + "`"
-
-
-def qualify(namespace: str, table: str) -> str:
-    """Return the full name of a table in a namespace."""
-    return f"{namespace}.{quote(table)}"
-
-
-def with_suffix(name: str, suffix: str) -> str:
-    """Return the name of a companion table, whether or not ``name`` is quoted."""
-    return f"{name[:-1]}{suffix}`" if name.endswith("`") else name + suffix
-
 
 def read_table(spark: SparkSession, name: str, namespace: str | None = None) -> DataFrame:
     """Read a table by its qualified name, or by its bare name relative to ``namespace``."""
@@ -66,8 +47,10 @@ def overwrite_table(rows: DataFrame, name: str) -> DataFrame:
     if not spark.catalog.tableExists(name):
         return _first_write(rows, name)
     staged = materialize(conform(rows, spark.table(name).schema, name))
+    require_followable(staged, name)
     with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
         staged.write.insertInto(name, overwrite=True)
+    follow_changes(spark, name)
     return spark.table(name)
 
 
@@ -79,9 +62,11 @@ def replace_table(
     if not spark.catalog.tableExists(name):
         return _first_write(rows, name, properties)
     comment = spark.catalog.getTable(name).description
-    kept = table_properties(spark, name)
-    materialize(rows).write.saveAsTable(name, mode="overwrite")
+    kept, staged = table_properties(spark, name), materialize(rows)
+    require_followable(staged, name)
+    staged.write.saveAsTable(name, mode="overwrite")
     annotate_table(spark, name, comment, {**kept, **(properties or {})})
+    follow_changes(spark, name)
     return spark.table(name)
 
 
@@ -92,44 +77,6 @@ def register_files(
     spark.catalog.createTable(name, path, "parquet", StructType.fromDDL(schema), comment)
 
 
-def annotate_table(
-    spark: SparkSession,
-    name: str,
-    comment: str | None = None,
-    properties: Mapping[str, str] | None = None,
-) -> None:
-    """Set a table's comment and add properties to it."""
-    if comment is not None:
-        spark.sql("COMMENT ON TABLE IDENTIFIER(:name) IS :text", {"name": name, "text": comment})
-    if properties:
-        clause, values = properties_clause(properties)
-        spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET {clause}", {"name": name, **values})
-
-
-def properties_clause(properties: Mapping[str, str]) -> tuple[str, dict[str, str]]:
-    """Return a TBLPROPERTIES clause made of parameter markers, and the values to bind to them."""
-    keys = {f"key{place}": key for place, key in enumerate(properties)}
-    values = {f"value{place}": value for place, value in enumerate(properties.values())}
-    pairs = ", ".join(f":{key} = :{value}" for key, value in zip(keys, values))
-    return f"TBLPROPERTIES ({pairs})", keys | values
-
-
-def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
-    """Return a table's properties."""
-    return dict(spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", {"name": name}).collect())
-
-
-def conform(rows: DataFrame, schema: StructType, name: str) -> DataFrame:
-    """Put the columns of ``rows`` in the order of table ``name``, refusing any other difference."""
-    offered, expected = (
-        {field.name: field.dataType.simpleString() for field in fields}
-        for fields in (rows.schema, schema)
-    )
-    if offered != expected:
-        raise SchemaMismatchError(f"{name} has the columns {expected}, not {offered}")
-    return rows.select([quote(column) for column in expected])
-
-
 def _first_write(
     rows: DataFrame, name: str, properties: Mapping[str, str] | None = None
 ) -> DataFrame:

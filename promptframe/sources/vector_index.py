@@ -10,17 +10,14 @@ from pyspark.sql import functions as F
 from promptframe.functions.vectors import is_usable, norm, vector_fault
 from promptframe.models.base import Embedder
 from promptframe.models.calls import CallPolicy
-from promptframe.operators.changes import (
-    CHANGE_ORDER,
-    as_oldest_changes,
-    effective_changes,
-    latest_changes,
-)
+from promptframe.operators.changes import CHANGE_ORDER, as_oldest_changes, effective_changes
 from promptframe.operators.inference import embed_text
 from promptframe.operators.matrices import Metric
 from promptframe.operators.neighbours import Vectors, nearest_to_vector, with_nearest
+from promptframe.operators.relational import newest_per_key
 from promptframe.sources.batch_tables import KeyedTable
-from promptframe.sources.tables import with_suffix
+from promptframe.sources.catalog import with_suffix
+from promptframe.workspace import materialize
 
 QUARANTINE_SUFFIX = "_quarantine"
 
@@ -58,21 +55,26 @@ class VectorIndex:
         self.quarantine = KeyedTable(spark, with_suffix(name, QUARANTINE_SUFFIX))
 
     @classmethod
-    def build(cls, source: DataFrame, name: str, settings: IndexSettings) -> Self:
+    def build(
+        cls, source: DataFrame, name: str, settings: IndexSettings, version: int | None = None
+    ) -> Self:
         """Replace the index ``name`` by the rows of ``source``, with all their columns.
 
+        Only an ``error`` from embedding is not indexed; it becomes the row's reason in quarantine.
+        ``version`` is the ``commit_version`` that the rows start with.
+
         Raises:
             ValueError: If a key is null or repeated. An earlier index then stays as it is.
         """
-        _require_primary_key(source, settings.key)
-        rows = as_oldest_changes(source)
+        require_primary_key(source, settings.key)
+        rows = as_oldest_changes(source, version)
         KeyedTable.replace(
             _rejected(rows, settings),
             with_suffix(name, QUARANTINE_SUFFIX),
             key_columns=",".join([settings.key, *CHANGE_ORDER]),
         )
         KeyedTable.replace(
-            rows.where(is_usable(settings.vector, settings.dimension)),
+            rows.where(is_usable(settings.vector, settings.dimension)).drop("error"),
             name,
             key_columns=settings.key,
             version_columns=",".join(CHANGE_ORDER),
@@ -81,8 +83,8 @@ class VectorIndex:
         return cls(source.sparkSession, name)
 
     def rows(self) -> DataFrame:
-        """Return the indexed rows, with a ``commit_version`` that is null until a row changes."""
-        return self.table.read().drop("precedence")
+        """Return the indexed rows, each with the ``commit_version`` of its last change."""
+        return self.table.read()
 
     def rejected(self) -> DataFrame:
         """Return the quarantined rows and changes, each with its ``reason``."""
@@ -97,11 +99,13 @@ class VectorIndex:
         key = self.settings.key
         bookkeeping = (*CHANGE_ORDER, "is_deleted")
         columns = [column for column in self.table.schema.names if column not in bookkeeping]
-        rejected = _rejected(effective_changes(changes, columns, key), self.settings)
+        errors = [column for column in changes.columns if column == "error"]
+        effective = materialize(effective_changes(changes, columns + errors, key))
+        rejected = _rejected(effective, self.settings)
         self.quarantine.upsert(rejected.dropDuplicates([key, *CHANGE_ORDER]), label)
         gone = ~is_usable(self.settings.vector, self.settings.dimension)
-        latest = latest_changes(changes, columns, key).withColumn("is_deleted", gone)
-        return self.table.upsert(latest, label)
+        latest = newest_per_key(effective.drop("error"), [key], CHANGE_ORDER)
+        return self.table.upsert(latest.withColumn("is_deleted", gone), label)
 
     def search(self, vector: Sequence[float], k: int, columns: Sequence[str] = ()) -> DataFrame:
         """Return ``rank``, key, ``columns`` and ``distance`` of the rows nearest to one vector."""
@@ -124,7 +128,7 @@ class VectorIndex:
         text: str = "question",
         policy: CallPolicy = CallPolicy(),
     ) -> DataFrame:
-        """Embed each query's ``text`` and add its ``hits``; see :func:`with_nearest`.
+        """Embed each query's ``text`` and add ``error`` and ``hits``; see :func:`with_nearest`.
 
         Raises:
             ValueError: If the index was built with another embedder.
@@ -159,7 +163,8 @@ class VectorIndex:
         return Vectors(self.rows().select(key, vector, *columns), key, vector)
 
 
-def _require_primary_key(source: DataFrame, key: str) -> None:
+def require_primary_key(source: DataFrame, key: str) -> None:
+    """Refuse rows whose ``key`` is null or repeated."""
     offender = source.groupBy(key).count().where(F.isnull(key) | (F.col("count") > 1)).first()
     if offender:
         value, count = offender
@@ -168,5 +173,7 @@ def _require_primary_key(source: DataFrame, key: str) -> None:
 
 def _rejected(changes: DataFrame, settings: IndexSettings) -> DataFrame:
     reason = vector_fault(settings.vector, settings.dimension)
+    if "error" in changes.columns:
+        reason = F.coalesce("error", reason)
     faulty = changes.where("NOT is_deleted").withColumn("reason", reason)
-    return faulty.where("reason IS NOT NULL").drop("is_deleted")
+    return faulty.where("reason IS NOT NULL").drop("is_deleted", "error")

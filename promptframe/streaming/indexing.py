@@ -9,8 +9,13 @@ from promptframe.models.base import Embedder
 from promptframe.models.calls import CallPolicy
 from promptframe.operators.changes import CHANGE_ORDER, latest_changes
 from promptframe.operators.inference import embed_text
-from promptframe.operators.table_metadata import gather_lines, permanent_tables, table_documents
-from promptframe.plans.indexing import require_embedder
+from promptframe.operators.table_metadata import (
+    gather_lines,
+    permanent_tables,
+    split_lines,
+    table_documents,
+)
+from promptframe.plans.indexing import repair_embeddings
 from promptframe.sources.batch_tables import KeyedTable
 from promptframe.sources.vector_index import VectorIndex
 from promptframe.streaming.runner import StreamOptions, start_aggregation, start_stream
@@ -30,7 +35,8 @@ def follow_text_changes(
 ) -> StreamingQuery:
     """Keep a :class:`KeyedTable` of descriptions and their vectors from changed texts alone.
 
-    Of a batch, only each id's newest text is embedded, and no delete or preimage.
+    Of a batch, only each id's newest text is embedded, and no delete or preimage. A failure that
+    the policy records is stored in ``error``, and tried again whenever the stream is started.
     """
 
     def embedded(feed: DataFrame) -> DataFrame:
@@ -48,7 +54,7 @@ def follow_text_changes(
         version_columns=",".join(CHANGE_ORDER),
         embedder=embedder.name,
     )
-    require_embedder(stored, embedder)
+    repair_embeddings(stored, embedder, policy)
     return start_stream(changes, stored, commit, options)
 
 
@@ -57,17 +63,20 @@ def follow_description_lines(
 ) -> StreamingQuery:
     """Keep a :class:`KeyedTable` of table descriptions while their lines arrive in any order.
 
-    The state holds each table's distinct lines, and a batch rewrites the tables that it touches.
-    Lines that looked like columns can turn out not to be, so a description can also be withdrawn.
+    The state holds the distinct lines of the permanent tables in ``listing``; other lines are
+    dropped on arrival. A batch rewrites the tables that it touches. Lines that looked like columns
+    can turn out not to be, so a description can also be withdrawn.
     """
     schema = StructType.fromDDL(
         "id bigint, namespace string, table_description string, is_deleted boolean"
     )
     stored = KeyedTable.open_or_create(lines.sparkSession, table, schema, key_columns="id")
+    tables = permanent_tables(listing)
 
     def describe(gathered: DataFrame) -> DataFrame:
-        documents = table_documents(gathered.join(permanent_tables(listing), "table_id", "left"))
+        documents = table_documents(split_lines(gathered).join(tables, "table_id", "left"))
         is_deleted = F.isnull("table_name") | (F.size("column_names") == 0)
         return documents.withColumn("is_deleted", is_deleted).select(schema.names)
 
-    return start_aggregation(gather_lines(lines), stored, options, describe)
+    listed = lines.join(tables, "table_id", "left_semi")
+    return start_aggregation(gather_lines(listed), stored, options, describe)

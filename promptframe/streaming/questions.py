@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from promptframe.operators.inference import TextModel
+from promptframe.operators.relational import with_values
 from promptframe.plans.sql_generation import SqlBrief, retrieve_and_write_sql
 from promptframe.sources.batch_tables import BatchTable
 from promptframe.streaming.runner import StreamOptions, start_stream
@@ -29,7 +30,8 @@ def follow_questions(
     statements = BatchTable.open_or_create(questions.sparkSession, table, schema)
 
     def commit(batch: DataFrame, label: str) -> None:
-        written = retrieve_and_write_sql(batch, descriptions, model, dimension, brief)
+        asked_about = with_values(descriptions, batch.select("namespace"))
+        written = retrieve_and_write_sql(batch, asked_about, model, dimension, brief)
         statements.append(written.select(schema.names), label)
 
     return start_stream(questions, statements, commit, options)

@@ -102,6 +102,11 @@ class WatchedEmbedder(WordCountEmbedder):
         return await super().embed(texts)
 
 
+class BrokenEmbedder(WordCountEmbedder):
+    async def embed(self, texts: list[str]) -> list:
+        raise OSError("outage")
+
+
 def _hashable(value: object) -> object:
     if isinstance(value, float):
         return "NaN" if math.isnan(value) else round(value, 9)

@@ -1,14 +1,22 @@
 """Checking and running generated SQL. All questions and statements are made up for the tests."""
 
+import json
+import sqlite3
+from contextlib import closing
+
 import pytest
+from pyspark.sql import functions as F
 
 from promptframe.models.calls import CallPolicy, ModelCallError
 from promptframe.models.lexical import WordCountEmbedder
 from promptframe.models.offline import ScriptedClient
 from promptframe.operators.inference import ClientModel
-from promptframe.plans import answering, sql_generation
+from promptframe.plans import answering, grading, sql_generation
 from promptframe.plans.indexing import index_catalog
+from promptframe.queries import wishes_namespace
 from promptframe.queries import text_to_sql as queries
+from promptframe.session import session_settings
+from promptframe.sources import statement_runner
 from promptframe.sources.datasets import SCHEMAS
 from promptframe.sources.live_catalog import snapshot_namespace
 from promptframe.sources.query_guard import QueryGuard, RefusedStatementError
@@ -32,7 +40,7 @@ def shop(spark):
 
 @pytest.fixture(scope="module")
 def guard(spark, shop):
-    return QueryGuard(spark, shop, include=["toys"])
+    return QueryGuard(spark, shop, include=["toys"], known_as="town.store")
 
 
 @pytest.mark.parametrize(
@@ -58,6 +66,12 @@ def guard(spark, shop):
         "SELECT r'\\', java_method('java.lang.Math', 'abs', -1) --'",
         "VALUES (try_reflect('java.lang.Math', 'abs', -1))",
         "SELECT max(1) OVER w WINDOW w AS (ORDER BY reflect('java.lang.Math', 'random'))",
+        "WITH a AS (SELECT max(1) OVER w WINDOW w AS (ORDER BY java_method('a', 'b'))) FROM a",
+        "SELECT (SELECT max(1) OVER w WINDOW w AS (ORDER BY (SELECT max(id) FROM {shop}.wages)))",
+        "SELECT * FROM town.store.wages",
+        "SELECT * FROM elsewhere.store.toys",
+        "SELECT * FROM spark_catalog.{shop}.wages",
+        "SELECT ${spark.app.name}",
         "SELECT TRANSFORM(toy) USING 'cat' FROM toys",
         "FROM toys MAP toy USING 'cat'",
         "SELECT '${env:HOME}'",
@@ -80,6 +94,16 @@ def test_guard_refuses(guard, shop, statement):
         ("WITH toys AS (SELECT * FROM toys WHERE stock > 1) SELECT toy FROM toys", ["kite"]),
         ("SELECT * FROM explode(array(7)), range(1)", [7]),
         ("(SELECT sum(stock) OVER w FROM toys WINDOW w AS (ORDER BY toy))", [1, 1, 3]),
+        (
+            "WITH r AS (SELECT rank() OVER w AS n FROM toys WINDOW w AS (ORDER BY toy))"
+            " SELECT max(n) FROM r",
+            [3],
+        ),
+        ("SELECT count(*) FROM town.store.toys", [3]),
+        ("SELECT max(store.toys.stock) FROM `Store` . `toys`", [2]),
+        ("SELECT max('store.toys') FROM spark_catalog.{shop}.toys", ["store.toys"]),
+        ("SELECT count(*) FROM toys WHERE toy LIKE '%${%'", [0]),
+        ("SELECT '${name} ${spark.app.name}'", ["${name} ${spark.app.name}"]),
     ],
 )
 def test_guard_permits(guard, shop, statement, expected):
@@ -156,14 +180,32 @@ def test_a_failing_statement_never_stops_the_others(spark, frame, shop, guard, n
     assert bag(spark.table(f"{shop}.toys")) == bag(TOYS)
 
 
-def test_a_large_answer_stays_whole_in_its_folder(spark, frame, guard, tmp_path):
+def test_a_large_answer_comes_back_whole(frame, guard, tmp_path):
+    runner = StatementRunner(guard, str(tmp_path))
+    large = "SELECT lpad(id % 350, 99999, '0') FROM range(700)"
+    answers = runner.with_answers(runner.run(frame("sql_text string", (large,))))
+    assert answers.select("answered", "result_rows", F.length("result")).first() == (
+        True,
+        700,
+        70_000_000 - 1,
+    )
+
+
+def test_an_answer_beyond_any_cell_is_a_failure(spark, frame, guard, tmp_path, monkeypatch):
+    monkeypatch.setattr(statement_runner, "MAX_CELL_BYTES", 100)
     runner = StatementRunner(guard, str(tmp_path))
     ran = runner.run(frame("sql_text string", ("SELECT * FROM range(500)",)))
-    answer = runner.with_answers(ran, inline_bytes=100).first()
-    assert (answer.answered, answer.result_rows, answer.result) == (True, 500, None)
+    answer = runner.with_answers(ran).first()
+    assert (answer.answered, answer.result_rows, answer.result) == (False, None, None)
+    assert "too large" in answer.failure
     assert spark.read.parquet(answer.result_path).count() == 500
 
 
+def test_the_time_limit_comes_from_the_session(spark, small_data):
+    with session_settings(spark, {wishes_namespace.TIME_LIMIT_SETTING: "1.5"}):
+        assert wishes_namespace.statement_runner(spark, small_data).time_limit == 1.5
+
+
 def test_a_runaway_statement_is_cancelled(frame, guard, tmp_path):
     runner = StatementRunner(guard, str(tmp_path), time_limit=2)
     runaway = frame("sql_text string", ("SELECT max(hash(id)) FROM range(100000000000)",))
@@ -204,6 +246,85 @@ def test_accepted_questions_are_not_asked_again(frame, tmp_path):
     assert len(log.entries()) == 6
 
 
+def test_acceptance_in_round_nine_costs_nine_calls(frame, tmp_path):
+    log = CallLog(tmp_path / "calls")
+
+    def client(request):
+        log.add(request.prompt)
+        return "SELECT 1" if len(log.entries()) == 9 else "No idea"
+
+    questions = frame("question_id int, question string, context string", (1, "q", "c"))
+    outcome = sql_generation.retry_until_accepted(questions, ClientModel(client), max_rounds=None)
+    assert bag(outcome) == bag([(1, 9, "SELECT 1")]) and len(log.entries()) == 9
+
+
+def test_a_reply_without_a_statement_changes_the_prompt(frame, guard, namespace, tmp_path):
+    model = ClientModel(lambda request: "SELECT 1" if "no statement" in request.prompt else "")
+    asked = frame("question_id int, question string", (1, "toys"))
+    runner = StatementRunner(guard, str(tmp_path))
+    answers = answering.answer_questions(asked, EMBEDDER, model, runner, f"{namespace}.answers")
+    assert bag(answers.select("tries", "result")) == bag([(2, "1")])
+
+
+def test_without_a_budget_repair_goes_on_until_the_replies_end(frame, guard, namespace, tmp_path):
+    texts = ["SELECT a", "SELECT b", *["SELECT a"] * 50, "SELECT c", "SELECT 7", "SELECT 8"]
+    log = [
+        (key, "completion", attempt, json.dumps({"candidates": [{"text": text}]}), None)
+        for key, replies in ((1, texts), (2, texts[:30]))
+        for attempt, text in enumerate(replies, 1)
+    ]
+    logged = sql_generation.recorded_attempts(frame(SCHEMAS["question_calls"], *log))
+    answers = answering.answer_questions(
+        frame("question_id bigint, question string", (1, "toys"), (2, "toys")),
+        EMBEDDER,
+        answering.RepairsOnlyWhenShown(logged),
+        StatementRunner(guard, str(tmp_path)),
+        f"{namespace}.answers",
+        max_tries=None,
+    )
+    assert bag(answers.select("tries", "result")) == bag([(54, "7"), (30, None)])
+
+
+def test_the_replayed_model_repairs_only_what_it_is_shown(frame):
+    prompts = ["SELECT a gave no column", "SELECT a", "no column"]
+    schema = "text string, sql_text string, failure string"
+    rows = frame(schema, *((prompt, "SELECT a", "no column") for prompt in prompts))
+    model = answering.RepairsOnlyWhenShown(ClientModel(lambda request: "mended"))
+    replies = model.reply(rows, F.col("text")).select("reply", F.isnull("error"))
+    assert bag(replies) == bag([("mended", True), (None, False), (None, False)])
+
+
+def test_statements_are_graded_by_their_rows(frame, guard, tmp_path):
+    trusted = {"stock": "SELECT toy, stock FROM toys", "none": "SELECT 1 WHERE false"}
+    cases = [
+        ("STOCK?", "SELECT toy AS a, string(stock) FROM toys ORDER BY 2", "correct"),
+        ("none in stock", "FROM toys UNION ALL FROM toys", "wrong"),
+        ("stock", "SELECT toy, coalesce(string(stock), 'NULL') FROM toys", "wrong"),
+        ("stock", "SELECT stock, toy FROM toys", "wrong"),
+        ("none", "SELECT toy FROM toys LIMIT 0", "correct"),
+        (None, "SELECT 1", "unchecked"),
+        ("stock", "DROP TABLE toys", "failed"),
+        ("other", None, "failed"),
+    ]
+    rows = frame("question string, sql_text string", *(case[:2] for case in cases))
+    runner = StatementRunner(guard, str(tmp_path))
+    asked = rows.withColumn("trusted_sql", grading.trusted_query("question", trusted))
+    assert bag(grading.grade_statements(asked, runner).drop("trusted_sql", "failure")) == bag(cases)
+    with pytest.raises(ValueError, match="trusted query"):
+        grading.grade_statements(rows.withColumn("trusted_sql", F.lit("FROM wages")), runner)
+
+
+def test_a_question_is_answered_from_a_database_file(spark, namespace, tmp_path):
+    path = str(tmp_path / "shop.sqlite")
+    with closing(sqlite3.connect(path)) as database, database:
+        database.executescript("CREATE TABLE sleds (price INT); INSERT INTO sleds VALUES (3), (4);")
+    sql = f"SELECT sum(price) FROM spark_catalog.{namespace}.sleds"
+    model = ClientModel(ScriptedClient("Table name: sleds", sql))
+    answer = answering.answer_from_database(spark, path, namespace, "Sleds?", EMBEDDER, model)
+    assert (answer.sql, answer.rows.first()) == (sql, (7,))
+    assert spark.table(f"{namespace}.description_index").count() == 1
+
+
 def test_long_runs_of_logged_failures_are_replayed_to_their_end(frame):
     good = '{"candidates": [{"text": "SELECT 1"}]}'
     log = [
@@ -247,3 +368,20 @@ def test_repaired_answers_equal_those_of_duckdb(spark, any_data):
     for row in rows:
         answer = (row.result_rows, row.result) if row.answered else None
         assert answer == duckdb_answer(any_data, row.sql_text)
+
+
+def test_grades_equal_those_from_duckdb(spark, any_data):
+    def verdict(question, statement):
+        asked = (question or "").lower()
+        trusted = [sql for text, sql in queries.TRUSTED_QUERIES.items() if text.lower() in asked]
+        if not (answer := duckdb_answer(any_data, statement)):
+            return "failed"
+        if not trusted:
+            return "unchecked"
+        return "correct" if answer == duckdb_answer(any_data, trusted[0]) else "wrong"
+
+    sql = f"""SELECT question_id, attempt, question, statement FROM questions
+              JOIN {queries.LOGGED_REPLIES} USING (question_id)
+              WHERE namespace = 'mailroom.wishes'"""
+    expected = [(*row[:2], verdict(*row[2:])) for row in duck(any_data, sql).fetchall()]
+    assert bag(queries.grade_generated_sql(spark, any_data)) == bag(expected)

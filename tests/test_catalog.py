@@ -7,9 +7,12 @@ from promptframe.operators import relational, table_metadata
 from promptframe.plans import catalog_docs
 from promptframe.plans.indexing import index_catalog, index_descriptions, update_index
 from promptframe.session import session_settings
+from promptframe.sources import live_catalog
+from promptframe.sources.catalog import table_properties
 from promptframe.sources.datasets import SCHEMAS
 from promptframe.sources.live_catalog import describe_namespace, snapshot_namespace
-from promptframe.sources.tables import CHANGE_TRACKING, create_table, table_properties
+from promptframe.sources.tables import create_table
+from promptframe.sources.tracking import CHANGE_TRACKING
 from promptframe.sources.vector_index import IndexSettings, VectorIndex
 from promptframe.workspace import new_namespace
 from tests.support import AS_IF_LARGE, CallLog, WatchedEmbedder, bag, plan_of
@@ -100,6 +103,23 @@ def test_coverage_splits_a_table_with_a_third_of_all_lines(spark):
         assert "skew=true" in plan_of(coverage)
 
 
+def test_lines_of_a_hot_dropped_table_never_reach_the_aggregate(spark):
+    lines = spark.range(3000).selectExpr(
+        "if(id % 3 = 0, 0, id) AS table_id",
+        "id AS line_no",
+        "'c' || id AS col_name",
+        "'int' AS data_type",
+        "'x' AS comment",
+    )
+    listing = spark.range(1, 3000).selectExpr(
+        "id AS table_id", "'n' AS namespace", "'t' AS table_name", "false AS is_temporary"
+    )
+    described = catalog_docs.describe_tables(listing, lines)
+    assert len(described.collect()) == 2000
+    above, below = plan_of(described).split("partial_collect_set")
+    assert "Join" in below and "Join" not in above
+
+
 @pytest.fixture
 def live(spark, frame, namespace):
     rows = frame("id bigint, day string", (1, "a")).withMetadata("id", {"comment": "Number"})
@@ -122,6 +142,13 @@ def test_live_namespace_is_described_without_views(spark, live):
     )
 
 
+def test_a_large_namespace_is_described_in_chunks(spark, live, monkeypatch):
+    at_once = bag(describe_namespace(spark, live))
+    monkeypatch.setattr(live_catalog, "TABLES_PER_CHUNK", 1)
+    assert len(snapshot_namespace(spark, live).lines.inputFiles()) == 2
+    assert bag(describe_namespace(spark, live)) == at_once
+
+
 def test_indexing_again_replaces_every_stage(spark, live):
     snapshot, embedder = snapshot_namespace(spark, live), WordCountEmbedder(32)
     assert index_catalog(*snapshot, WordCountEmbedder(16), live).rows().count() == 2

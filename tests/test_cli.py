@@ -6,8 +6,7 @@ from urllib.parse import quote
 import pytest
 
 from promptframe import cli
-from promptframe.models.hosted import HostedEmbedder
-from promptframe.queries import hosted, hosted_settings
+from promptframe.queries import hosted
 from promptframe.queries.hosted_settings import PREFIX
 from promptframe.session import session_settings
 from promptframe.sources.tables import create_table
@@ -43,15 +42,10 @@ def test_hosted_letters_are_written_and_stored(spark, small_data, tmp_path):
 
 
 @pytest.fixture
-def hosted_services(spark, monkeypatch):
-    class EvenEmbedder(HostedEmbedder):
-        def embed(self, texts):
-            return super().embed(texts) * len(texts)
-
-    monkeypatch.setattr(hosted_settings, "HostedEmbedder", EvenEmbedder)
+def hosted_services(spark):
     settings = {
         "text.url": constant_service({"candidates": [{"text": "SELECT count(*) FROM kid_names"}]}),
-        "embedding.url": constant_service({"embeddings": [[1, 0]]}),
+        "embedding.url": constant_service({"embeddings": [1, 0]}),
         "embedding.model": "even",
         "embedding.dimension": "2",
     }

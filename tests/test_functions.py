@@ -91,6 +91,12 @@ def test_chat_text_needs_a_string_in_wholly_valid_json(spark):
         '{"message": "a"} trailing': None,
         '{"message": "a"}]': None,
         '{"message": "a"}, 1': None,
+        '{"message": "a"},"end of response body"': None,
+        '{"message": "a"},{"mark": "x"}]': None,
+        '{"message": "hi", "meta": {"a": 1, "a": 2}}': "hi",
+        '{"message": 5, "meta": {"a": 1, "a": 2}}': None,
+        '{"message": "hi", "meta": {"a": 1, "a": 2}} x': None,
+        '{"message": "hi", "meta": NaN}': None,
         '[{"message": "a"}]': None,
         "{'message': 'a'}": None,
         "<html>": None,
@@ -107,6 +113,7 @@ def test_completion_text_is_the_first_candidate_only(spark):
         json.dumps({"candidates": [{}, {"text": "b"}]}): None,
         json.dumps({"candidates": {"text": "a"}}): None,
         json.dumps({"candidates": []}): None,
+        '{"candidates": [{"text": "a", "metadata": {"n": 1, "n": 2}}]}': "a",
     }
     check(spark, responses.completion_text("x"), cases)
 

@@ -7,18 +7,22 @@ from datetime import UTC, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from promptframe.models.calls import CallPolicy
 from promptframe.models.lexical import WordCountEmbedder
 from promptframe.operators import relational
 from promptframe.operators.changes import EFFECTIVE_TYPES, apply_changes, row_history
 from promptframe.plans import indexing
 from promptframe.plans.retrieval import backfill_vectors
+from promptframe.sources import tracking
 from promptframe.sources.batch_tables import BatchTable
+from promptframe.sources.catalog import qualify
 from promptframe.sources.datasets import SCHEMAS
-from promptframe.sources.tables import qualify
+from promptframe.sources.tables import create_table, overwrite_table, replace_table
 from promptframe.sources.vector_index import IndexSettings, VectorIndex
-from tests.support import CallLog, WatchedEmbedder, bag
+from tests.support import BrokenEmbedder, CallLog, WatchedEmbedder, bag
 
 TABLE, FEED = SCHEMAS["embedded_descriptions"], SCHEMAS["description_changes"]
+RECORD = CallPolicy(backoff=0, on_failure="record")
 START = datetime(2025, 11, 1, tzinfo=UTC)
 
 
@@ -163,3 +167,48 @@ def test_backfill_writes_only_what_a_run_repairs(spark, frame, namespace):
     assert len(BatchTable(spark, name).batches()) == 1
     late = (3, '{"embeddings": [3]}')
     assert backfill(*bodies, late) == bag([*settled, (3, [3.0], 4, "response")])
+
+
+def test_a_rerun_repairs_a_failed_vector(spark, frame, namespace):
+    name, changes = f"{namespace}.t", frame(FEED, change(2, "insert", 1, "new"))
+    target = indexing.start_embedded_table(frame(TABLE), WordCountEmbedder(1), name)
+    (failed,) = indexing.refresh_embeddings(target, changes, BrokenEmbedder(1), RECORD).collect()
+    assert failed.embeddings is None and "outage" in failed.error
+    repaired = indexing.refresh_embeddings(target, changes, WordCountEmbedder(1))
+    assert bag(repaired.select("id", "embeddings", "error")) == bag([(2, [1.0], None)])
+    assert bag(spark.table(name)) == bag(repaired)
+
+
+def test_only_new_changed_and_failed_texts_are_embedded(spark, frame, namespace, tmp_path):
+    name, schema = f"{namespace}.t", "id bigint, table_description string"
+    rows = [(1, "same"), (2, None), (3, "old"), (4, "unlucky")]
+    indexing.embed_missing(frame(schema, *rows[:3]), WordCountEmbedder(1), name)
+    indexing.embed_missing(frame(schema, *rows), BrokenEmbedder(1), name, RECORD)
+    embedder = WatchedEmbedder(dimension=1, log=CallLog(tmp_path / "calls"))
+    indexing.embed_missing(frame(schema, *rows[:2], (3, "new"), rows[3]), embedder, name)
+    assert sorted(embedder.log.entries()) == ["new", "unlucky"]
+    statuses = enumerate(["embedded", "skipped", "embedded", "repaired"], 1)
+    assert bag(spark.table(name).select("id", "status")) == bag(statuses)
+
+
+def test_an_index_follows_its_table_also_across_a_stop(spark, frame, namespace, monkeypatch):
+    source, name = f"{namespace}.source", f"{namespace}.index"
+    a, b, c = ((key, "n", "t", (float(key),)) for key in (1, 2, 3))
+
+    def versions():
+        return dict(spark.table(name).select("id", "commit_version").collect())
+
+    create_table(frame(TABLE, a, b), source, properties=tracking.CHANGE_TRACKING)
+    index = tracking.create_following_index(spark, source, name, IndexSettings(1))
+    overwrite_table(frame(TABLE, b, a), source)
+    with pytest.raises(ValueError, match="unique and not null"):
+        overwrite_table(frame(TABLE, a, a), source)
+    assert versions() == {1: 0, 2: 0} and len(index.table.batches()) == 1
+
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(VectorIndex, "apply")
+        overwrite_table(frame(TABLE, b, c), source)
+    assert versions() == {1: 0, 2: 0}
+    replace_table(frame(TABLE, (2, "n", "t", None), c), source)
+    assert versions() == {3: 2}
+    assert bag(index.rejected().select("id", "reason")) == bag([(2, "no_vector")])

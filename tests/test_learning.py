@@ -20,7 +20,7 @@ from promptframe.plans.retrieval import nearest_descriptions, retrieve_by_text
 from promptframe.plans.table_ranker import NEAREST_ONLY, TableRanker
 from promptframe.queries import retrieval as queries
 from promptframe.sources.datasets import SCHEMAS, read_dataset
-from tests.support import all_distances, bag, usable_vectors
+from tests.support import all_distances, bag, plan_of, usable_vectors
 
 POINTS = "id bigint, embeddings array<float>"
 
@@ -54,8 +54,8 @@ def test_centres_too_large_to_broadcast_give_the_same_cells(frame, monkeypatch):
     monkeypatch.setattr(clustering, "CELLS_PER_SHARD", 3)
     values = np.random.default_rng(1).integers(0, 50, (120, 2)).tolist() + [[10**6, 0]]
     points = Vectors(frame(POINTS, *enumerate(values)), "id", "embeddings")
-    broadcast, sizes = clustering.fit_cells(points, CellSettings(2, cells=6, max_passes=2))
-    settings = CellSettings(2, cells=6, max_passes=2, broadcast_bytes=0)
+    broadcast, sizes = clustering.fit_cells(points, CellSettings(2, cells=6))
+    settings = CellSettings(2, cells=6, broadcast_bytes=0)
     assert bag(clustering.fit_cells(points, settings)[0]) == bag(broadcast)
     assert bag(sizes.where("size = 1").select("centre")) == bag([([10**6, 0],)])
 
@@ -98,7 +98,7 @@ def test_learned_embedder_retrieves_as_well_as_word_counts(spark, large_data):
 
 def test_stored_embedder_loads_and_counts_unknown_words(spark, frame, namespace):
     texts = frame("text string", ("the kite",), ("the drum",), ("the sled",), (None,))
-    embedder = train_embedder(texts, f"{namespace}.words", dimension=8, vocabulary_size=2)
+    embedder = train_embedder(texts, f"{namespace}.words", dimension=8)
     assert load_embedder(spark, f"{namespace}.words").name == embedder.name
     common, rare, unknown, wordless = asyncio.run(embedder.embed(["THE", "drum", "zzz", "?"]))
     assert 0 < common.sum() < rare.sum()
@@ -106,6 +106,28 @@ def test_stored_embedder_loads_and_counts_unknown_words(spark, frame, namespace)
     assert wordless is None
 
 
+def test_equally_rare_words_weigh_alike_in_a_large_vocabulary(spark, namespace):
+    texts = spark.range(25_000).selectExpr("'the word' || id")
+    embedder = train_embedder(texts, f"{namespace}.words")
+    weights = {embedder.place(f"word{number}".encode())[1] for number in range(25_000)}
+    assert len(weights) == 1 and weights.pop() > 3 * embedder.place(b"the")[1]
+
+
+def test_cells_that_do_not_settle_are_an_error(frame):
+    values = np.random.default_rng(1).random((2000, 2)).tolist()
+    points = Vectors(frame(POINTS, *enumerate(values)), "id", "embeddings")
+    with pytest.raises(RuntimeError, match="not settled"):
+        clustering.fit_cells(points, CellSettings(2, settled_share=1, max_passes=2))
+
+
+def test_only_the_first_approximate_search_scans_exactly(spark, frame, namespace, monkeypatch):
+    name, points = f"{namespace}.cells", frame(POINTS, *((n, [n, n % 3]) for n in range(30)))
+    asked = Vectors(points.toDF("q", "v"), "q", "v")
+    first = bag(CellIndex.build(points, name, CellSettings(2)).search(asked, k=2))
+    monkeypatch.delattr(CellIndex, "_calibrate")
+    assert bag(CellIndex(spark, name).search(asked, k=2)) == first
+
+
 def test_ranker_beats_the_nearest_vector_on_later_questions(spark, large_data):
     later = read_dataset(spark, large_data, "questions")
     later = later.where(F.col("asked_at") >= queries.RANKER_CUTOFF)
@@ -126,8 +148,15 @@ def test_ranker_scores_every_table_by_its_weighted_features(frame, namespace):
     best = round(-0.5 * 5 + 2.0 / math.sqrt(2) + math.log(4), 6)
     assert bag(ranker.rank(questions, descriptions, k=3)) == bag([(1, 1, 2, best), (1, 2, 1, 0.0)])
 
-    untrained = TableRanker.train(questions, descriptions, f"{namespace}.ranker", dimension=2)
-    assert untrained.weights == NEAREST_ONLY
+
+def test_ranker_learns_from_a_single_pick_far_beyond_its_rivals(frame, namespace):
+    tables = [(key, "n", "kite" if key == 29 else "drum", [key / 30, 0]) for key in range(30)]
+    descriptions = frame(SCHEMAS["embedded_descriptions"], *tables)
+    questions = frame(SCHEMAS["questions"], (1, "n", "kite", [0, 0], 29, None))
+    ranker = TableRanker.train(questions, descriptions, f"{namespace}.ranker", 2, rivals=3)
+    ranked = ranker.rank(questions, descriptions)
+    assert ranker.weights != NEAREST_ONLY and [row.id for row in ranked.collect()] == [29]
+    assert "ArrowEvalPython" not in plan_of(ranked)
 
 
 @pytest.mark.parametrize("spread", [0.0, 1.0, 1e6], ids=["equal", "separable", "huge"])

@@ -85,11 +85,24 @@ def test_given_lists_stay_and_missing_ones_are_filled_in(frame, namespace):
         *[(2, "B", "g", "I hugged the goat.\nSome drums or a Zumco kite, please", None)] * 2,
         (3, "C", "g", None, ""),
     )
-    completed = wish_lists.complete_lists(letters, f"{namespace}.t").drop("name", "gift_list")
-    assert bag(completed) == bag(
+    completed = wish_lists.complete_lists(letters, f"{namespace}.t")
+    assert completed.columns == [*letters.columns, "origin"]
+    assert bag(completed.select("letter_id", "final_list", "origin")) == bag(
         [
             (1, " Red Kite,drums", "given"),
             (2, "drums, Zumco kite", "extracted"),
             (3, None, "missing"),
         ]
     )
+
+
+def test_items_are_found_in_wording_that_no_listed_letter_has(spark, frame, large_data):
+    item_words = wish_lists.learn_item_words(read_dataset(spark, large_data, "wish_letters"))
+    # Letters made up for the test.
+    letters = frame(
+        "letter_id int, letters string",
+        (1, "I would like a basketball for my brother."),
+        (2, "Please bring me roller skates and two dolls."),
+    )
+    found = wish_lists.extract_lists(letters, item_words)
+    assert bag(found) == bag([(1, "basketball"), (2, "roller skates, dolls")])

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import re
 from datetime import UTC, datetime, timedelta
 from unittest.mock import Mock
 
@@ -14,12 +15,16 @@ from promptframe.operators import repetition
 from promptframe.operators.inference import ClientModel
 from promptframe.plans import letters, vocabulary
 from promptframe.queries import letters as queries
-from promptframe.queries.vocabulary import BUILD_NAME_VOCABULARY_SQL, BUILD_TOPIC_VOCABULARY_SQL
+from promptframe.queries.vocabulary import (
+    BUILD_NAME_VOCABULARY_SQL,
+    BUILD_TOPIC_VOCABULARY_SQL,
+    GENERATE_VOCABULARY_SQL,
+)
 from promptframe.sources.batch_tables import BatchTable
+from promptframe.sources.catalog import SchemaMismatchError
 from promptframe.sources.datasets import SCHEMAS, read_dataset
-from promptframe.sources.tables import SchemaMismatchError
 from promptframe.workspace import materialize
-from tests.support import CallLog, assert_drawn_fairly, bag, duck
+from tests.support import CallLog, assert_drawn_fairly, bag, duck, plan_of
 
 SYSTEM = "Write a kind wish letter."
 USER = "Child's name: {} Christmas present category: {}"
@@ -71,6 +76,41 @@ def test_a_rerun_replaces_the_tables_and_reading_calls_no_model(
         vocabulary.store_themes(replies, f"{namespace}.names")
 
 
+def test_letters_from_prompts_draw_from_the_generated_lists(spark, any_data):
+    names, themes = (
+        last_column(any_data, f"FROM ({GENERATE_VOCABULARY_SQL}) WHERE kind = '{kind}'")
+        for kind in ("names", "topics")
+    )
+    result = queries.generate_letters_from_prompts(spark, any_data)
+    check_letters(result, CHAT, names, themes, 10 * len(names))
+
+
+def test_a_failed_list_prompt_is_recorded(spark, frame, namespace):
+    def client(request):
+        if request.prompt[-1]["content"] == "bad":
+            raise PermanentError("refused")
+        return "1. Ann"
+
+    model = ClientModel(client, CallPolicy(on_failure="record"))
+    prompts = frame("kind string, prompt string", ("names", "good"), ("topics", "bad"))
+    assert vocabulary.generate_vocabulary(prompts, model, f"{namespace}.words").count() == 1
+    with pytest.raises(ValueError, match="is empty"):
+        letters.letters_from_prompts(prompts, model, namespace, seed=1, n=1)
+    for table in ("words_calls", "list_calls"):
+        failed = spark.table(f"{namespace}.{table}").where("error LIKE '%refused%'")
+        assert bag(failed.select("prompt")) == bag([("bad",)])
+
+
+def test_any_number_of_instalments_is_honoured(spark, frame, namespace, monkeypatch):
+    commit = Mock()
+    monkeypatch.setattr(BatchTable, "append", commit)
+    requests = spark.range(140).selectExpr("id AS request_id", "'Ann' name", "'Kites' gift_list")
+    calls, model = frame(SCHEMAS["letter_calls"]), ClientModel(str)
+    letters.resume_generation(requests, calls, model, f"{namespace}.t", calls_per_commit=2)
+    assert commit.call_count == 70
+    assert re.search(r"PartitionFilters: \[.*= 69\)", plan_of(commit.call_args.args[0]))
+
+
 def test_a_vocabulary_of_nulls_is_refused(frame, namespace):
     names, themes = frame("v string", (None,)), frame("v string", ("Kites",))
     with pytest.raises(ValueError, match="is empty"):

@@ -5,6 +5,7 @@ import hashlib
 import io
 import json
 import threading
+import time
 from urllib.error import HTTPError
 
 import pytest
@@ -12,7 +13,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from promptframe.functions.prompts import chat_messages
-from promptframe.models import hosted
+from promptframe.models import calls, hosted
 from promptframe.models.base import PermanentError, Request
 from promptframe.models.calls import CallPolicy, ModelCallError, as_async, call_all
 from promptframe.models.lexical import WordCountEmbedder
@@ -58,14 +59,29 @@ def test_calls_in_flight_are_bounded():
     assert max(peak) == 3
 
 
-def test_a_hanging_blocking_call_times_out_without_holding_up_others():
+def test_blocking_calls_that_time_out_keep_their_place_in_flight():
+    open_calls, peak = [], []
+
+    def client(seconds):
+        open_calls.append(seconds)
+        peak.append(len(open_calls))
+        time.sleep(seconds)
+        return open_calls.pop()
+
+    send = as_async(client)
+    policy = CallPolicy(2, timeout=0.2, backoff=0, max_in_flight=2, on_failure="record")
+    _, errors = call_all(lambda value, attempt: send(value), [0.6] * 4 + [0], policy)
+    assert max(peak) == 2 and not open_calls
+    assert errors == ["TimeoutError() on try 2"] * 4 + [None]
+
+
+def test_a_blocking_call_that_never_ends_stops_the_task(monkeypatch):
+    monkeypatch.setattr(calls, "STUCK_AFTER", 0.1)
     release = threading.Event()
-    send = as_async(lambda value: release.wait() if value == "hang" else value)
-    policy = CallPolicy(max_attempts=1, timeout=0.5, max_in_flight=1, on_failure="record")
-    results, errors = call_all(lambda value, attempt: send(value), ["hang", "fine"], policy)
+    send, policy = as_async(release.wait), CallPolicy(timeout=0.1, on_failure="record")
+    with pytest.raises(calls.StuckClientError):
+        call_all(lambda value, attempt: send(value), [60], policy)
     release.set()
-    assert results == [None, "fine"]
-    assert errors[0].startswith("TimeoutError")
 
 
 @pytest.mark.parametrize("settings", [{"max_attempts": 0}, {"timeout": 0}, {"on_failure": "skip"}])
@@ -82,7 +98,7 @@ def test_each_prompt_is_sent_once_even_under_a_filter(frame, tmp_path):
         [(1, "a", hashlib.md5(b"S|a|0.5|9").hexdigest(), None)]
     )
     messages = [{"role": "system", "content": "S"}, {"role": "user", "content": "a"}]
-    assert log.entries() == [Request(messages, 0.5, 9, 1)._asdict()]
+    assert log.entries() == [Request(messages, 0.5, 9, 1, CallPolicy().timeout)._asdict()]
 
 
 def test_a_lasting_failure_is_raised_or_recorded(frame):
@@ -129,7 +145,8 @@ def test_a_refused_text_costs_no_other_its_vector(frame):
 
     rows = frame("text string", ("a",), ("bad",), ("cc",)).coalesce(1)
     embedded = embed_text(rows, "text", PickyEmbedder(dimension=1), policy=RECORD)
-    assert bag(embedded) == bag([("a", [1]), ("bad", None), ("cc", [2])])
+    refusal = "PermanentError('refused') on try 1"
+    assert bag(embedded) == bag([("a", [1], None), ("bad", None, refusal), ("cc", [2], None)])
 
 
 def test_vectors_of_the_wrong_length_are_refused(frame):
@@ -147,6 +164,7 @@ def service(monkeypatch):
 
     def answer(message, timeout):
         answer.sent, answer.headers = json.loads(message.data), message.headers
+        answer.timeout = timeout
         if isinstance(answer.response, int):
             raise HTTPError(message.full_url, answer.response, "no", {}, None)
         return io.StringIO(json.dumps(answer.response))
@@ -171,6 +189,12 @@ def test_hosted_client_speaks_both_styles(service):
     assert service.sent == {"model": "m", "messages": messages, "max_tokens": 5}
 
 
+def test_service_embedder_sends_one_text_and_heeds_the_timeout(service):
+    service.response = {"embeddings": [1, 2]}
+    assert hosted.ServiceEmbedder(ENDPOINT.post, "e", 2).embed(["a"], timeout=3) == [[1, 2]]
+    assert (service.sent, service.timeout) == ({"text": "a"}, 3)
+
+
 def test_hosted_embedder_sends_a_batch(service):
     service.response = {"embeddings": [[1], [2]]}
     assert hosted.HostedEmbedder(ENDPOINT, "e", 1).embed(["a", "b"]) == [[1], [2]]

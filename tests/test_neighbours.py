@@ -101,6 +101,20 @@ def test_few_queries_read_only_their_groups_and_shuffle_no_candidate(frame, name
     assert "Exchange" not in plan_of(found).split("MapInArrow")[1]
 
 
+def test_many_queries_move_only_the_groups_that_they_ask_about(frame, namespace):
+    rows = frame("id bigint, ns string, v array<float>", *made_up_rows(200, seed=2))
+    asked = frame("q int, ns string, w array<float>", *((n, "cold", [n, 0, 0]) for n in range(30)))
+    found = with_nearest(
+        Vectors(asked, "q", "w"),
+        Vectors(create_table(rows, f"{namespace}.t"), "id", "v"),
+        dimension=3,
+        k=1,
+        within=["ns"],
+        block_rows=10,
+    )
+    assert "FlatMapCoGroupsInArrow" in plan_of(found) and "EqualTo(ns,cold)" in plan_of(found)
+
+
 def test_empty_sides(frame):
     rows = made_up_rows(20, seed=1)
     assert all(row.hits == [] for row in search(frame, rows, [], k=1).collect())

@@ -51,10 +51,19 @@ def test_every_table_is_copied_with_its_declared_types(spark, database, namespac
 @pytest.mark.parametrize(
     ("table", "rows"), [("gifts", GIFTS), ("pairs", PAIRS), ("repeats", [(1,)] * 3 + [(None,)])]
 )
-def test_key_ranges_are_even_and_lose_or_double_nothing(spark, database, table, rows):
+def test_key_ranges_are_bounded_and_lose_or_double_nothing(spark, database, table, rows):
     read = read_sqlite(spark, database, table, rows_per_task=2)
     assert bag(read) == bag(rows)
-    assert read.rdd.glom().map(len).collect() == [2] * (len(rows) // 2)
+    assert set(read.rdd.glom().map(len).collect()) <= {1, 2}
+
+
+def test_row_ids_with_wide_gaps_still_spread_over_tasks(spark, database):
+    ids = [*range(400), *range(10**15, 10**15 + 400), 2**62]
+    with closing(sqlite3.connect(database)) as connection, connection:
+        connection.executemany("INSERT INTO unused (rowid, a) VALUES (?, ?)", zip(ids, range(801)))
+    read = read_sqlite(spark, database, "unused", rows_per_task=100)
+    assert bag(read) == bag(zip(map(float, range(801))))
+    assert sorted(read.rdd.glom().map(len).collect()) == [1, *[100] * 8]
 
 
 def test_nothing_is_copied_if_a_target_exists(spark, database, namespace):

@@ -62,6 +62,9 @@ def run_roughly(spark, small_data, table, tmp_path, monkeypatch):
             start(stream, options).awaitTermination()
         start(stream, options).awaitTermination()
         assert outcomes == [True, True, False, True]
+        is_keyed = "key_columns" in BatchTable(spark, table).properties
+        stored = (KeyedTable if is_keyed else BatchTable)(spark, table)
+        assert bag(spark.table(table)) == bag(stored.read())
         return read_dataset(spark, small_data, dataset)
 
     return run
@@ -95,7 +98,7 @@ def test_old_files_are_read_and_a_lost_table_is_noticed(spark, small_data, table
     deliver("fresh.parquet", 0)
     deliver("late.parquet", 30)
     assert BatchTable(spark, table).read().count() == 2 * pq.read_metadata(source).num_rows
-    spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"DROP VIEW {table}")
     with pytest.raises(StreamingQueryException, match="lacks the earlier batches"):
         deliver("next.parquet", 0)
 
@@ -142,6 +145,17 @@ def test_a_running_stream_withdraws_a_mistaken_description(spark, frame, table,
         stream.stop()
 
 
+def test_lines_of_unlisted_tables_never_enter_the_state(spark, frame, table, tmp_path):
+    listing = frame(SCHEMAS["catalog_listing"], (1, "n", "kept", False), (2, "n", "view", True))
+    lines = [(key % 3, key, f"c{key}", "int", None) for key in range(300)]
+    frame(SCHEMAS["describe_lines"], *lines).write.parquet(landing := f"{tmp_path}/landing")
+    options = StreamOptions(f"{tmp_path}/checkpoint", state_partitions=1)
+    arriving = stream_dataset(spark, landing, "describe_lines")
+    stream = indexing.follow_description_lines(arriving, listing, table, options)
+    stream.awaitTermination()
+    assert stream.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+
+
 def test_embedded_changes(spark, run_roughly, table, tmp_path):
     embedder = WatchedEmbedder(dimension=16, log=CallLog(tmp_path / "calls"))
     changes = run_roughly(

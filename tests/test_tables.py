@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from promptframe import workspace
 from promptframe.session import session_settings
-from promptframe.sources import batch_tables, tables
+from promptframe.sources import batch_tables, catalog, tables
 from promptframe.sources.batch_tables import BatchTable, KeyedTable
+from promptframe.sources.live_catalog import table_names
 from tests.support import bag
 
 
@@ -33,11 +34,11 @@ def test_overwrite_and_replace_keep_comment_and_properties(spark, frame, namespa
     tables.create_table(frame("a int, b string", (1, "x")), name, comment, properties, ["b"])
 
     assert bag(tables.overwrite_table(frame("b string, a int", ("y", 2)), name)) == bag([(2, "y")])
-    assert tables.table_properties(spark, name) == properties
+    assert catalog.table_properties(spark, name) == properties
     assert spark.catalog.getTable(name).description == comment
 
     assert bag(tables.replace_table(frame("c double", (0.5,)), name, {"k": "v"})) == bag([(0.5,)])
-    assert tables.table_properties(spark, name) == {**properties, "k": "v"}
+    assert catalog.table_properties(spark, name) == {**properties, "k": "v"}
     assert spark.catalog.getTable(name).description == comment
 
 
@@ -45,7 +46,7 @@ def test_a_refused_or_failed_write_leaves_the_table_as_it_was(spark, frame, name
     name = f"{namespace}.t"
     tables.overwrite_table(frame("a int", (1,)), name)
     for schema in ("a bigint", "b int"):
-        with pytest.raises(tables.SchemaMismatchError):
+        with pytest.raises(catalog.SchemaMismatchError):
             tables.overwrite_table(frame(schema, (2,)), name)
     for write in (tables.overwrite_table, tables.replace_table):
         with pytest.raises(Exception, match="stop"):
@@ -70,7 +71,7 @@ def test_a_table_can_be_overwritten_from_itself(frame, namespace):
 
 
 def test_batches_are_atomic_and_idempotent(spark, frame, namespace):
-    rows, name = frame("a int", (1,), (2,)), tables.qualify(namespace, "t")
+    rows, name = frame("a int", (1,), (2,)), catalog.qualify(namespace, "t")
     table = BatchTable.open_or_create(spark, name, rows.schema)
     assert table.read().isEmpty()
     assert table.append(rows, "first")
@@ -109,6 +110,29 @@ def test_versions_decide_and_deletes_survive_merging(frame, namespace, monkeypat
     assert bag(table.read()) == bag([(2, 3), (3, 1)])
 
 
+def test_plain_sql_sees_only_the_current_rows(spark, frame, namespace):
+    name, schema = f"{namespace}.t", "id int, n int, is_deleted boolean"
+    first = frame(schema, (1, 1, False), (2, 1, False), (None, 1, False))
+    table = KeyedTable.replace(first, name, key_columns="id")
+    assert spark.sql(f"SELECT sum(n) FROM {name}").first() == (3,)
+    table.upsert(frame(schema, (1, 5, False), (2, None, True), (None, 7, False)))
+    assert bag(spark.table(name)) == bag(table.read()) == bag([(1, 5), (None, 7)])
+    assert table_names(spark, namespace) == ["t"]
+
+
+def test_a_stop_during_a_rebuild_leaves_the_old_rows(spark, frame, namespace, monkeypatch):
+    name = f"{namespace}.t"
+    BatchTable.replace(frame("a int", (1,)), name, note="old")
+    for last_step in ("_commit", "_current_rows_sql"):
+        with monkeypatch.context() as patch, pytest.raises(AttributeError):
+            patch.delattr(BatchTable, last_step)
+            BatchTable.replace(frame("b string", ("x",)), name, note="new")
+        assert bag(spark.table(name)) == bag([(1,)])
+        assert BatchTable(spark, name).properties["note"] == "old"
+    BatchTable.replace(frame("b string", ("x",)), name)
+    assert bag(spark.table(name)) == bag(BatchTable(spark, name).read()) == bag([("x",)])
+
+
 def test_work_goes_to_the_folder_that_the_session_names(spark, tmp_path):
     settings = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
     with session_settings(spark, settings):
