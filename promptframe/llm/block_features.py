@@ -79,7 +79,7 @@ class _Layout:
     """Sums over the subtree of every element, and what each inherits from its ancestors."""
 
     def __init__(self, page: Page) -> None:
-        self.elements = page.elements
+        self.page, self.elements = page, page.elements
         self._sum_subtrees(page)
         self._inherit()
         self.shapes = Counter((e.parent, e.tag, e.names) for e in page.elements)
@@ -87,7 +87,7 @@ class _Layout:
         self.marks_content = any(self.parts[block.element] for block in plain)
         self.marks_article = any("article" in self.parts[block.element] for block in plain)
         self.core = self._find_core(plain)
-        self.story = self._find_story(plain)
+        self.story, self.headline = self._find_story(plain)
 
     def features(self, block: Block) -> list[str]:
         element, container = block.element, self.container[block.element]
@@ -96,6 +96,9 @@ class _Layout:
         links = 1 - self.prose[container] / self.chars[container]
         role = "furniture" if parts - CONTENT_PARTS else "content" if parts else "unnamed"
         core, story = self._side_of(self.core, element), self._side_of(self.story, element)
+        is_repeated = self._is_repeated(container) or self._is_repeated(around)
+        is_signed = self._is_signed(container) or self._is_signed(around)
+        kind = "link" if block.link_share > 0.7 else "heading" if tag in HEADINGS else "text"
         return [
             "bias",
             f"tag={tag}",
@@ -108,12 +111,16 @@ class _Layout:
             f"article={'article' in parts},marked={self.marks_article}",
             f"core={core},{role}",
             f"story={story},{role}",
-            f"story={story},heading={tag in HEADINGS},{core}",
+            f"story={story},{core},{kind}",
+            f"headline={self._side_of(self.headline, element)},{story}",
+            f"leads to core={kind == 'heading' and self._side_of(container, self.core or 0)}",
+            f"page prose={bisect((0.3, 0.6, 0.95), len(block.text) / self.chars[0])},{role}",
             f"direct={container in (self.core, self.story)},{tag in TEXT_TAGS},{role}",
             f"container links={bisect((0.05, 0.3, 0.7), links)}",
             f"list links={self._is_link_list(element)}",
             f"container prose={bisect((0.05, 0.2, 0.5), self._prose_share(container))}",
-            f"repeated={self._is_repeated(container) or self._is_repeated(around)},{story}",
+            f"repeated={is_repeated},signed={is_signed},{story}",
+            f"signed={is_signed},{role}",
         ]
 
     def edge(self, before: Block, after: Block) -> int:
@@ -126,7 +133,9 @@ class _Layout:
         count = len(page.elements)
         self.chars, self.prose = [0] * count, [0.0] * count
         self.blocks, self.headlines, self.last = [0] * count, [0] * count, list(range(count))
-        for block in page.blocks:
+        self.first_block = [len(page.blocks)] * count
+        for number, block in enumerate(page.blocks):
+            self.first_block[block.element] = min(self.first_block[block.element], number)
             self.chars[block.element] += len(block.text)
             self.prose[block.element] += len(block.text) * (1 - block.link_share)
             self.blocks[block.element] += 1
@@ -136,6 +145,7 @@ class _Layout:
             for totals in (self.chars, self.prose, self.blocks, self.headlines):
                 totals[parent] += totals[number]
             self.last[parent] = max(self.last[parent], self.last[number])
+            self.first_block[parent] = min(self.first_block[parent], self.first_block[number])
 
     def _inherit(self) -> None:
         self.ancestors, self.parts = [frozenset()], [frozenset()]
@@ -143,8 +153,8 @@ class _Layout:
         for number, element in enumerate(self.elements[1:], 1):
             part, parent = _named_part(element), element.parent
             # What holds the headline and most of the prose wraps the page, whatever its name.
-            wraps_page = self.headlines[number] and self._prose_share(number) > 0.6
-            if wraps_page and part not in CONTENT_PARTS:
+            holds_page = self.headlines[number] or (part == "form" and self.blocks[number] > 5)
+            if holds_page and self._prose_share(number) > 0.6 and part not in CONTENT_PARTS:
                 part = None
             tags, parts = self.ancestors[parent], self.parts[parent]
             self.ancestors.append(tags | {element.tag} if element.tag in STRUCTURE_TAGS else tags)
@@ -161,18 +171,22 @@ class _Layout:
             container = self.container[block.element]
             around = self.container[self.elements[container].parent]
             is_paragraph = self.blocks[container] == 1 and self._tag_of(block) not in TEXT_TAGS
+            if self._is_signed(container) or self._is_signed(around):
+                prose /= 4
             weights[container] += prose
             weights[around] += prose * (0.9 if is_paragraph else 0.4)
         return max(weights, key=lambda c: weights[c] * (1 + bool(self.headlines[c])), default=None)
 
-    def _find_story(self, plain: list[Block]) -> int | None:
-        """Return the smallest element around a headline that holds more text, or else the core."""
+    def _find_story(self, plain: list[Block]) -> tuple[int | None, int | None]:
+        """Return the smallest element that holds a headline and more text, and that headline."""
         stories = [0]
         for number, element in enumerate(self.elements[1:], 1):
             stories.append(number if self.blocks[number] > 1 else stories[element.parent])
-        found = [stories[block.element] for block in plain if self._tag_of(block) == "h1"]
-        found = [story for story in found if self._prose_share(story) > 0.15]
-        return max(found, key=self.prose.__getitem__, default=self.core)
+        for tag, least_share in (("h1", 0.1), ("h2", 0.3)):
+            found = [(stories[b.element], b.element) for b in plain if self._tag_of(b) == tag]
+            if found := [pair for pair in found if self._prose_share(pair[0]) > least_share]:
+                return max(found, key=lambda pair: self.prose[pair[0]])
+        return self.core, None
 
     def _side_of(self, region: int | None, element: int) -> str:
         if region is None:
@@ -188,6 +202,13 @@ class _Layout:
         alike = self.shapes[element.parent, element.tag, element.names]
         return self.blocks[number] > 1 and alike > 1
 
+    def _is_signed(self, number: int) -> bool:
+        """Tell whether an element is a short text that opens with a name, as comments are."""
+        opening = self.page.blocks[self.first_block[number]]
+        is_name = len(opening.text) < 40 and opening.text[-1] not in SENTENCE_ENDS
+        is_title = self._tag_of(opening) in ("h1", "h2", "h3", "td", "th", "li")
+        return is_name and not is_title and 1 < self.blocks[number] <= 5
+
     def _prose_share(self, element: int) -> float:
         return self.prose[element] / max(self.prose[0], 1)
 

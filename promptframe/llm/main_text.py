@@ -23,7 +23,7 @@ from promptframe.llm.html_blocks import parse_page
 BLOCK_SEPARATOR = "\n\n"
 MAX_CHAINS = 2_000
 CHAIN_BLOCKS = 128
-PENALTY = 3e-3
+PENALTY = 1e-3
 CHAINS = "array<struct<features: array<array<string>>, edges: array<int>, labels: array<boolean>>>"
 
 
