@@ -9,6 +9,8 @@ from promptframe.llm.words import WHITE_SPACE, Words
 
 WORD_BUCKETS = 1024
 LONGEST_WORD = 24
+# Word histograms vary more by chance than those of bytes. Scaled down, they are penalised more.
+WORD_SCALE = 0.25
 # Texts of fewer words than each of these are marked, so that a model can set its own least length.
 SHORT_TEXTS = np.array([1, 3, 5, 10, 20, 50, 100])
 REPEAT_LENGTHS = (1, 2, 4, 8)
@@ -31,8 +33,8 @@ def quality_features(texts: pa.Array) -> np.ndarray:
     return np.hstack(
         [
             _root_shares(words.original, text_sizes, 256),
-            _root_shares(hashes % WORD_BUCKETS, words.counts, WORD_BUCKETS),
-            _root_shares(word_lengths, words.counts, LONGEST_WORD),
+            WORD_SCALE * _root_shares(hashes % WORD_BUCKETS, words.counts, WORD_BUCKETS),
+            WORD_SCALE * _root_shares(word_lengths, words.counts, LONGEST_WORD),
             words.counts[:, None] < SHORT_TEXTS,
             _repeated_shares(hashes, words.counts),
         ]

@@ -22,7 +22,7 @@ MAX_PER_LABEL = 2_000
 RIVALS = 16
 MAX_PAIRS = 100_000
 MAX_DOCUMENTS = 10_000
-PENALTY = 1e-4
+PENALTY = 1e-5
 # The score of a text whose strength is exactly at the threshold.
 PASS_SCORE = 0.3
 
