@@ -63,15 +63,18 @@ def assign_shards(
 
 
 def write_shards(documents: DataFrame, path: str, **settings) -> None:
-    """Write the documents under ``path``, one Parquet folder per ``shard``, in order of ``slot``.
+    """Write the documents under ``path``, one Parquet folder per ``shard``.
 
-    ``settings`` are those of :func:`assign_shards`. Of rows equal in id and text one is written.
+    Each file holds a run of consecutive slots, in order. ``settings`` are those of
+    :func:`assign_shards`. Rows equal in id and text are all written, in the first of their places.
     """
     key = spare_name(documents, "key")
-    keyed = documents.drop("shard", "slot").withColumn(key, row_key()).dropDuplicates([key])
-    places = assign_shards(keyed, **settings).select(key, "shard", "slot")
-    ordered = keyed.join(places, key).drop(key).orderBy("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(path)
+    keyed = documents.drop("shard", "slot").withColumn(key, row_key())
+    first = (F.min_by(name, F.struct("shard", "slot")).alias(name) for name in ("shard", "slot"))
+    placed = keyed.join(assign_shards(keyed, **settings).groupBy(key).agg(*first), key).drop(key)
+    files = placed.repartition("shard", F.floor(F.col("slot") / ROWS_PER_PAGE))
+    writer = files.sortWithinPartitions("shard", "slot").write.partitionBy("shard")
+    writer.option("maxRecordsPerFile", ROWS_PER_PAGE).parquet(path)
 
 
 def _points(documents: DataFrame, dimensions: Sequence[str]) -> DataFrame:
