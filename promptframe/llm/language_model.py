@@ -7,13 +7,14 @@ table gives each its add-one share, and unseen words share one further count. So
 of all possible next tokens add up to one.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptframe.llm.chunks import chunked_udf, chunks, records, share
@@ -21,6 +22,7 @@ from promptframe.llm.frames import spare_name, store
 from promptframe.llm.maxent import CLASS_SIZE, MAX_WEIGHT, MaxEnt, stiffness
 from promptframe.llm.ragged import lists_of, owners
 from promptframe.llm.words import WHITE_SPACE, Words, places_in
+from promptframe.operators.matrices import from_matrix, to_matrix
 
 # No word is empty, so the empty string can stand for the end of a text.
 END = b""
@@ -41,6 +43,26 @@ class LanguageModel:
     common: pa.Table
     maxent: MaxEnt
 
+    def save(self, folder: str) -> None:
+        """Write the model as Parquet tables under a new folder."""
+        maxent, spark = self.maxent, self.counts.sparkSession
+        slots = {"slot": np.arange(len(maxent.visits)), "visits": maxent.visits}
+        settings = {"features": [json.dumps(maxent.features)], "common_words": [len(self.common)]}
+        weights = pa.table({**slots, "weights": from_matrix(maxent.weights)})
+        self.counts.write.parquet(f"{folder}/counts")
+        spark.createDataFrame(weights).write.parquet(f"{folder}/weights")
+        spark.createDataFrame(pa.table(settings)).write.parquet(f"{folder}/settings")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """Read a model that :meth:`save` wrote."""
+        features, common_words = spark.read.parquet(f"{folder}/settings").first()
+        slots = spark.read.parquet(f"{folder}/weights").toArrow().sort_by("slot")
+        counts, bits = spark.read.parquet(f"{folder}/counts"), len(slots).bit_length() - 1
+        blank = _untrained(counts, common_words, tuple(map(tuple, json.loads(features))), bits)
+        weights, visits = to_matrix(slots["weights"], CLASS_SIZE), slots["visits"].to_numpy()
+        return replace(blank, maxent=replace(blank.maxent, weights=weights, visits=visits))
+
     def score(self, documents: DataFrame) -> DataFrame:
         """Replace each row's ``text`` by its scores.
 
@@ -117,6 +139,16 @@ def train_language_model(
     texts = documents.select("text")
     partial = texts.mapInArrow(_count_tokens, "word binary, count long")
     counts = store(partial.groupBy("word").agg(F.sum("count").alias("count")), "token_counts")
+    model = _untrained(counts, max_common_words, features, hash_bits)
+    for turn in range(rounds):
+        dealt = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == turn)
+        model = replace(model, maxent=_train_round(dealt, model.common, model.maxent))
+    return model
+
+
+def _untrained(
+    counts: DataFrame, max_common_words: int, features: tuple, hash_bits: int
+) -> LanguageModel:
     # N tokens have at most sqrt(2N) different counts.
     tally = counts.groupBy("count").agg(F.count("*").alias("words")).toArrow()
     count, words = (c.to_numpy() for c in tally.sort_by([("count", "descending")]).columns)
@@ -126,9 +158,6 @@ def train_language_model(
     masses = common["count"].to_numpy() + 1
     masses = np.append(masses, tokens + distinct + 1 - masses.sum())
     maxent = MaxEnt.untrained(masses, features, hash_bits)
-    for turn in range(rounds):
-        dealt = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == turn)
-        maxent = _train_round(dealt, common, maxent)
     return LanguageModel(counts, tokens, distinct, common, maxent)
 
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from promptframe.llm import queries
-from promptframe.llm.language_model import FEATURES, train_language_model
+from promptframe.llm.language_model import FEATURES, LanguageModel, train_language_model
 from promptframe.llm.maxent import MaxEnt
 from tests.llm.support import (
     ODD_TEXTS,
@@ -74,7 +74,7 @@ def test_next_token_probabilities_add_up_to_one(symbols):
     assert (10 ** scores[3::4]).sum() == pytest.approx(1, abs=1e-5)
 
 
-def test_skip_features_learn_a_word_two_places_back(spark):
+def test_skip_features_learn_a_word_two_places_back(spark, tmp_path):
     draw = random.Random(1)
 
     def text(shift: int) -> str:
@@ -82,8 +82,11 @@ def test_skip_features_learn_a_word_two_places_back(spark):
         return " ".join(f"a{n} x{draw.randrange(500)} b{(n + shift) % 10}" for n in starts)
 
     model = train_language_model(corpus(spark, [text(0) for _ in range(200)]), hash_bits=16)
-    usual, unusual = in_order(model.score(corpus(spark, [text(0), text(3)])))
+    tested = corpus(spark, [text(0), text(3)])
+    usual, unusual = in_order(model.score(tested))
     assert usual.score > unusual.score + 50
+    model.save(str(tmp_path))
+    assert in_order(LanguageModel.load(spark, str(tmp_path)).score(tested)) == [usual, unusual]
 
 
 def test_an_empty_table(spark):
