@@ -7,12 +7,12 @@ works on all that the stage before it kept. All but the last return the columns
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promptframe.llm.bpe import default_tokenizer
 from promptframe.llm.datasets import read_corpus, read_table
 from promptframe.llm.decontamination import decontaminate
 from promptframe.llm.frames import store
 from promptframe.llm.quality_ranker import filter_by_classifier
 from promptframe.llm.quality_rules import filter_by_rules
-from promptframe.llm.queries import default_tokenizer
 from promptframe.llm.simhash import drop_near_duplicates
 
 
@@ -37,9 +37,15 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document's token ids and their number."""
-    encoded = docs.select("doc_id", default_tokenizer(spark).encode("text").alias("token_ids"))
-    return encoded.withColumn("n_tokens", F.array_size("token_ids").cast("long"))
+    """Return each document's token ids, their number, and whether they decode to its text."""
+    tokenizer, digest = default_tokenizer(spark), F.md5(F.coalesce("text", F.lit("")))
+    encoded = docs.select("doc_id", digest.alias("digest"), tokenizer.encode("text").alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.col("ids").alias("token_ids"),
+        F.array_size("ids").cast("long").alias("n_tokens"),
+        (F.md5(tokenizer.decode("ids")) == F.col("digest")).alias("decodes_back"),
+    )
 
 
 STAGES = [

@@ -1,15 +1,13 @@
 """The corpus operators bound to a folder of datasets. Each query takes ``(spark, data_dir)``."""
 
 import hashlib
-import os
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptframe.llm import warc
-from promptframe.llm.bpe import Tokenizer
+from promptframe.llm.bpe import default_tokenizer
 from promptframe.llm.chunks import chunked_udf
 from promptframe.llm.datasets import read_corpus, read_table
 from promptframe.llm.decontamination import find_contamination
@@ -21,7 +19,6 @@ from promptframe.llm.sharding import assign_shards
 from promptframe.llm.simhash import group_near_duplicates
 from promptframe.workspace import new_folder
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
 SHARDS = 24
 
 
@@ -34,7 +31,7 @@ def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a language model that is trained on six sevenths of them."""
-    documents = _texts(spark, data_dir).withColumn("held_out", fold_of("doc_id", 7) == 2)
+    documents = _texts(spark, data_dir).withColumn("held_out", _fold_of("doc_id", 7) == 2)
     model = train_language_model(documents.where("NOT held_out"))
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
     counts = ("n_tokens", "n_known", train_tokens)
@@ -84,6 +81,18 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+WARC_ROUND_TRIP_SQL = """
+SELECT page_id, strlen(payload) AS payload_bytes,
+       array_to_string(['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || bits[n : n + 4])::INT + 1]
+                        FOR n IN range(1, 160, 5)], '') AS payload_digest,
+       if(page_id = original, 'response', 'revisit') AS record_type,
+       nullif(original, page_id) AS refers_to
+FROM (SELECT page_id, coalesce(html, '') AS payload, unhex(sha1(payload))::BIT::VARCHAR AS bits,
+             max(page_id) OVER (PARTITION BY payload) AS original
+      FROM pages)
+"""
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how much of each document repeats benchmark items, and which items."""
     found = find_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
@@ -97,9 +106,40 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_WORDS_SQL = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[0-9a-z[:^ascii:]]+')"""
+BENCHMARK_CONTAMINATION_SQL = f"""
+WITH texts AS (SELECT doc_id, {_WORDS_SQL} AS words FROM documents),
+windows AS (
+    SELECT item_id, width, unnest([array_to_string(words[n + 1 : n + width], ' ')
+                                   FOR n IN range(len(words) - width + 1)]) AS phrase
+    FROM (SELECT item_id, {_WORDS_SQL} AS words, least(len(words), 13) AS width FROM benchmark)
+    WHERE width > 0
+), runs AS (
+    SELECT doc_id, place,
+           list(word) OVER (PARTITION BY doc_id ORDER BY place
+                            ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS ahead
+    FROM (SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM texts)
+), hits AS (
+    SELECT doc_id, count(DISTINCT hit) AS n, list_sort(list(DISTINCT item_id::VARCHAR)) AS items
+    FROM (SELECT doc_id, item_id, unnest(range(place, place + width)) AS hit
+          FROM (SELECT *, array_to_string(ahead[:width], ' ') AS phrase
+                FROM runs JOIN (SELECT DISTINCT width FROM windows) ON width <= len(ahead))
+          JOIN windows USING (phrase, width))
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(n, 0) AS n_hit,
+       coalesce(list_count(items), 0) AS n_items,
+       sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256,
+       n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id)
+"""
+
+
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality with a ranker that is trained on four fifths of the labels."""
-    held_out = fold_of("doc_id", 5) == 0
+    held_out = _fold_of("doc_id", 5) == 0
     labels = read_table(spark, data_dir, "labels").where(~held_out)
     classified = classify_documents(_texts(spark, data_dir), labels)
     return classified.select("doc_id", held_out.alias("held_out"), "score", "predicted")
@@ -114,12 +154,7 @@ def kd_tree_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
-def default_tokenizer(spark: SparkSession, folder: str | None = None) -> Tokenizer:
-    """Load the byte-level vocabulary from ``folder``, by default the one in ``TOKENIZER_DIR``."""
-    return Tokenizer(spark, Path(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-
-
-def fold_of(id_column: str, folds: int) -> Column:
+def _fold_of(id_column: str, folds: int) -> Column:
     """Deal ids into folds by the CRC-32 of their digits, which any other tool can repeat."""
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % folds
 

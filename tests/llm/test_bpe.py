@@ -15,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from promptframe.llm import queries
-from promptframe.llm.bpe import Tokenizer
+from promptframe.llm.bpe import TOKENIZER_FILE, Tokenizer, default_tokenizer
 from promptframe.llm.bpe_merges import MergeRules
 from promptframe.llm.pretokenizer import word_offsets
 from promptframe.llm.ragged import flat_bytes
@@ -26,13 +26,13 @@ PIECES = [*"'' \n\tstdm1.é٣  😀\x1c", "  ", "re", "ve", "ll", "'S", "<|en
 
 @pytest.fixture(scope="module")
 def library():
-    path = Path(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)
+    path = Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     return tokenizers.Tokenizer.from_file(str(path))
 
 
 @pytest.fixture(scope="module")
 def tokenizer(spark):
-    return queries.default_tokenizer(spark)
+    return default_tokenizer(spark)
 
 
 def assert_cut_like_the_library(texts: list[str]) -> None:

@@ -22,7 +22,7 @@ from tests.llm.support import (
     stored_rows,
     with_extras,
 )
-from tests.support import bag
+from tests.support import bag, duck
 
 SYMBOLS = st.lists(st.sampled_from([1, 1, 1, 2, 3, 9]), min_size=1, max_size=200)
 
@@ -74,6 +74,7 @@ def test_the_query_equals_brute_force(spark, any_data):
     ]
     assert any(row[-1] for row in expected)
     assert bag(queries.benchmark_contamination(spark, any_data)) == bag(expected)
+    assert bag(duck(any_data, queries.BENCHMARK_CONTAMINATION_SQL).fetchall()) == bag(expected)
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 20, 400])

@@ -3,9 +3,9 @@
 import pytest
 
 import corpus_pipeline
+from promptframe.llm.bpe import default_tokenizer
 from promptframe.llm.datasets import SCHEMAS, read_table
 from promptframe.llm.frames import store
-from promptframe.llm.queries import default_tokenizer
 from tests.llm.support import corpus, prose, with_extras
 
 PASSAGE = " ".join(f"question{n}" for n in range(20))
@@ -48,5 +48,6 @@ def test_each_stage_removes_its_own_cases(spark, data_dir):
 
 def test_the_tokens_spell_the_clean_corpus(spark, data_dir):
     encoded = corpus_pipeline.run(spark, data_dir)
+    assert encoded.where("NOT decodes_back").isEmpty()
     decoded = encoded.select("doc_id", default_tokenizer(spark).decode("token_ids"))
     assert dict(decoded.collect()) == CLEAN | {74: PLANTED[74].removesuffix(PASSAGE)}

@@ -15,7 +15,7 @@ from promptframe.llm.datasets import SCHEMAS
 from promptframe.llm.warc_records import parse_record
 from promptframe.llm.zip_directory import list_members
 from tests.llm.support import in_order, prose, stored_rows, with_extras
-from tests.support import bag
+from tests.support import bag, duck
 
 
 def digest_of(payload: bytes) -> str:
@@ -49,6 +49,7 @@ def test_the_query_returns_every_page(spark, any_data):
         for page, payload in pages.items()
     ]
     assert bag(queries.warc_round_trip(spark, any_data)) == bag(expected)
+    assert bag(duck(any_data, queries.WARC_ROUND_TRIP_SQL).fetchall()) == bag(expected)
 
 
 def test_odd_pages_round_trip(frame, tmp_path):
