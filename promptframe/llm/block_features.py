@@ -51,6 +51,11 @@ def describe_blocks(page: Page) -> tuple[list[list[str]], list[int]]:
     layout = _Layout(page)
     features = [_text_features(block) + layout.features(block) for block in page.blocks]
     edges = [layout.edge(before, after) for before, after in pairwise(page.blocks)]
+    kinds, settings = ([*map(view, page.blocks)] for view in (layout.kind, layout.setting))
+    for number, edge in enumerate(edges):
+        pair = f"{kinds[number]},{kinds[number + 1]}"
+        features[number] += [f"next={pair},{edge}", f"next={pair},{settings[number + 1]}"]
+        features[number + 1].append(f"previous={pair},{edge}")
     return features, [OTHER_PART, *edges][: len(features)]
 
 
@@ -94,11 +99,10 @@ class _Layout:
         tag, parts = self._tag_of(block), self.parts[element]
         around = self.elements[container].parent
         links = 1 - self.prose[container] / self.chars[container]
-        role = "furniture" if parts - CONTENT_PARTS else "content" if parts else "unnamed"
+        role, kind = self._role_of(element), self.kind(block)
         core, story = self._side_of(self.core, element), self._side_of(self.story, element)
         is_repeated = self._is_repeated(container) or self._is_repeated(around)
-        is_signed = self._is_signed(container) or self._is_signed(around)
-        kind = "link" if block.link_share > 0.7 else "heading" if tag in HEADINGS else "text"
+        is_signed = self._lies_in_signed(block)
         return [
             "bias",
             f"tag={tag}",
@@ -121,8 +125,20 @@ class _Layout:
             f"container prose={bisect((0.05, 0.2, 0.5), self._prose_share(container))}",
             f"repeated={is_repeated},signed={is_signed},{story}",
             f"signed={is_signed},{role}",
+            f"beside headline={container == self.container[self.headline or element]},{core}",
+            f"place={bisect((0.1, 0.3, 0.7, 0.9), element / len(self.elements))},{role}",
         ]
 
+    def kind(self, block: Block) -> str:
+        if block.link_share > 0.7:
+            return "link"
+        return "heading" if self._tag_of(block) in HEADINGS else "text"
+
+    def setting(self, block: Block) -> str:
+        """Sum up where a block lies, for the block before it."""
+        core = self._side_of(self.core, block.element)
+        return f"{self._role_of(block.element)},{core},signed={self._lies_in_signed(block)}"
+
     def edge(self, before: Block, after: Block) -> int:
         if self.parts[before.element] != self.parts[after.element]:
             return OTHER_PART
@@ -171,7 +187,7 @@ class _Layout:
             container = self.container[block.element]
             around = self.container[self.elements[container].parent]
             is_paragraph = self.blocks[container] == 1 and self._tag_of(block) not in TEXT_TAGS
-            if self._is_signed(container) or self._is_signed(around):
+            if self._lies_in_signed(block):
                 prose /= 4
             weights[container] += prose
             weights[around] += prose * (0.9 if is_paragraph else 0.4)
@@ -183,9 +199,12 @@ class _Layout:
         for number, element in enumerate(self.elements[1:], 1):
             stories.append(number if self.blocks[number] > 1 else stories[element.parent])
         for tag, least_share in (("h1", 0.1), ("h2", 0.3)):
-            found = [(stories[b.element], b.element) for b in plain if self._tag_of(b) == tag]
+            titles = (b.element for b in plain if self._tag_of(b) == tag and not b.link_share)
+            found = [(stories[title], title) for title in titles]
             if found := [pair for pair in found if self._prose_share(pair[0]) > least_share]:
-                return max(found, key=lambda pair: self.prose[pair[0]])
+                # A site's name heads the whole page, so a later headline inside it comes first.
+                innermost = [a for a, b in pairwise(found) if not a[0] < b[0] <= self.last[a[0]]]
+                return max([*innermost, found[-1]], key=lambda pair: self.prose[pair[0]])
         return self.core, None
 
     def _side_of(self, region: int | None, element: int) -> str:
@@ -202,6 +221,14 @@ class _Layout:
         alike = self.shapes[element.parent, element.tag, element.names]
         return self.blocks[number] > 1 and alike > 1
 
+    def _role_of(self, element: int) -> str:
+        parts = self.parts[element]
+        return "furniture" if parts - CONTENT_PARTS else "content" if parts else "unnamed"
+
+    def _lies_in_signed(self, block: Block) -> bool:
+        container = self.container[block.element]
+        return self._is_signed(container) or self._is_signed(self.elements[container].parent)
+
     def _is_signed(self, number: int) -> bool:
         """Tell whether an element is a short text that opens with a name, as comments are."""
         opening = self.page.blocks[self.first_block[number]]
