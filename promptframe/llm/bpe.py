@@ -18,18 +18,16 @@ from pyspark.sql import Column, SparkSession
 from promptframe.llm.bpe_merges import MergeRules
 from promptframe.llm.chunks import CHUNK_SIZE, chunked_udf, share
 from promptframe.llm.pretokenizer import word_offsets
-from promptframe.llm.ragged import byte_strings, flat_bytes, offsets_of, sorted_set
+from promptframe.llm.ragged import byte_strings, flat_bytes, lists_of, offsets_of, owners
 from promptframe.llm.words import places_in
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# Longer words are first cut wherever no token could span the cut, which changes no result.
-LONG_WORD = 64
 
 
 class Tokenizer:
     """A byte-level BPE vocabulary, read from a ``tokenizer.json`` file and shared with all tasks.
 
-    Only the driver opens the file. One that asks for steps which are not built here, such as
+    No executor opens the file. One that asks for steps which are not built here, such as
     normalising, is refused.
     """
 
@@ -79,13 +77,8 @@ class _Encoder:
         return pa.ListArray.from_arrays(bounds, encoded.values)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        data, offsets = flat_bytes(words)
-        is_long = np.repeat(np.diff(offsets) > LONG_WORD, np.diff(offsets))
-        cuts = np.flatnonzero(is_long[1:] & ~self.rules.can_span(data)) + 1
-        pieces = sorted_set(np.append(offsets, cuts))
-        tokens, counts = self.rules.encode(data, pieces)
-        bounds = offsets_of(counts)[np.searchsorted(pieces, offsets)]
-        encoded = pa.ListArray.from_arrays(bounds.astype(np.int32), tokens.astype(np.int32))
+        tokens, counts = self.rules.encode(*flat_bytes(words))
+        encoded = lists_of(tokens.astype(np.int32), owners(counts), len(words))
         special = places_in(pa.array(self.specials.values(), words.type), words)
         both = pa.concat_arrays([encoded, pa.array([[t] for t in self.specials], encoded.type)])
         return both.take(np.where(special < 0, np.arange(len(words)), len(words) + special))

@@ -5,6 +5,7 @@ that is, if encoding the bytes of the two gives these two again. So the greedy l
 proposes tokens, all neighbours are checked, and only the words that fail are merged pair by pair.
 """
 
+import heapq
 from collections.abc import Sequence
 
 import numpy as np
@@ -13,6 +14,9 @@ import pandas as pd
 from promptframe.llm.ragged import owners, run_heads
 
 NEVER = np.iinfo(np.int32).max
+GONE = -1
+# A round of merging takes time in proportion to the word, so longer words go through a queue.
+LONG_WORD = 2_000
 
 
 class MergeRules:
@@ -41,10 +45,13 @@ class MergeRules:
         inner = np.flatnonzero(word[1:] == word[:-1])
         failed = np.zeros(len(offsets) - 1, bool)
         failed[word[inner[~self.compatible(tokens[inner], tokens[inner + 1])]]] = True
-        word_of_byte = owners(np.diff(offsets))
-        redone, redone_word = self.merge(*(v[failed[word_of_byte]] for v in (data, word_of_byte)))
-        tokens = np.append(tokens[~failed[word]], redone)
-        word = np.append(word[~failed[word]], redone_word)
+        word_of_byte, is_long = owners(np.diff(offsets)), np.diff(offsets) > LONG_WORD
+        verified, redo = ~failed[word], (failed & ~is_long)[word_of_byte]
+        parts = [(tokens[verified], word[verified]), self.merge(data[redo], word_of_byte[redo])]
+        for number in np.flatnonzero(failed & is_long):
+            redone = self._merge_long_word(data[offsets[number] : offsets[number + 1]])
+            parts.append((redone, np.full(len(redone), number)))
+        tokens, word = map(np.concatenate, zip(*parts, strict=True))
         return tokens[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(failed))
 
     def propose(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,9 +108,25 @@ class MergeRules:
         tokens, word = map(np.concatenate, zip(*finished, strict=True))
         return tokens, word
 
-    def can_span(self, data: np.ndarray) -> np.ndarray:
-        """Tell for every two successive bytes whether some token holds them side by side."""
-        return self.inner_pairs[data[:-1], data[1:]]
+    def _merge_long_word(self, data: np.ndarray) -> np.ndarray:
+        """Encode one word exactly, with a queue of its pairs by rank and place."""
+        rank_of = dict(zip(self.pairs.tolist(), range(len(self.pairs)), strict=True))
+        tokens, results = [*self.byte_tokens[data].tolist(), GONE], self.results.tolist()
+        before, after = list(range(-1, len(data))), list(range(1, len(tokens))) + [len(data)]
+
+        def entry(place: int) -> tuple[int, int]:
+            return rank_of.get(tokens[place] << 32 | tokens[after[place]], NEVER), place
+
+        queue = sorted(map(entry, range(len(data))))
+        while (first := heapq.heappop(queue))[0] != NEVER:
+            rank, place = first
+            if entry(place) == first:
+                tokens[place], tokens[after[place]] = results[rank], GONE
+                after[place] = after[after[place]]
+                before[after[place]] = place
+                heapq.heappush(queue, entry(before[place]))
+                heapq.heappush(queue, entry(place))
+        return np.array([token for token in tokens if token != GONE])
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         found = self.pairs.get_indexer(left << 32 | right)
@@ -113,9 +136,6 @@ class MergeRules:
         """Index the tokens that are their own encoding; no text can produce any other."""
         data = np.frombuffer(b"".join(spellings), np.uint8)
         owner = owners(np.array([len(spelling) for spelling in spellings]))
-        inner = np.flatnonzero(owner[1:] == owner[:-1])
-        self.inner_pairs = np.zeros((256, 256), bool)
-        self.inner_pairs[data[inner], data[inner + 1]] = True
         tokens, word = self.merge(data, owner)
         edges: dict[int, int] = {}
         token_at: dict[int, int] = {}

@@ -14,7 +14,7 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from promptframe.llm import queries
+from promptframe.llm import bpe_merges, queries
 from promptframe.llm.bpe import TOKENIZER_FILE, Tokenizer, default_tokenizer
 from promptframe.llm.bpe_merges import MergeRules
 from promptframe.llm.pretokenizer import word_offsets
@@ -63,7 +63,7 @@ def test_the_query_equals_the_library(spark, any_data, library):
 def test_odd_texts_round_trip(spark, library, tokenizer):
     draw = random.Random(3)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "a" * 200_001, "=" * 999, " " * 500 + "x", prose(1, 100_000)]
-    texts += ["".join(draw.choices(letters, k=4000)) for letters in ("abcdeXYZq", "日本語文字", "01")]
+    texts += ["".join(draw.choices(letters, k=99_000)) for letters in ("abcdeXYZq", "日本語文字", "01")]
     texts += ["".join(draw.choices(PIECES, k=draw.randrange(12))) for _ in range(3000)]
     encoded = corpus(spark, texts).select("doc_id", tokenizer.encode("text").alias("ids"))
     rows = in_order(encoded.withColumn("decoded", tokenizer.decode("ids")))
@@ -94,7 +94,8 @@ def test_every_character_has_the_kind_that_the_library_gives_it():
 
 
 @pytest.mark.parametrize("seed", range(8))
-def test_compatibility_and_merging_on_random_vocabularies(seed):
+def test_compatibility_and_merging_on_random_vocabularies(seed, monkeypatch):
+    monkeypatch.setattr(bpe_merges, "LONG_WORD", 12)
     draw, tokens, merges = random.Random(seed), [b"a", b"b"], []
     while len(merges) < 25:
         left, right = draw.choices(tokens, k=2)
