@@ -38,7 +38,7 @@ class MainTextExtractor:
         """Learn from pages of ``(html, main_text)``, whose blocks are parted by an empty line.
 
         Tasks parse and label all pages and cut them into chains of at most 128 blocks. The fit
-        runs on the driver over a repeatable random sample of at most ``max_chains`` of those. Rows
+        runs in the application, on a repeatable random sample of at most ``max_chains``. Rows
         with a null in either column are ignored, and a table without any text is refused.
         """
         kind = to_arrow_type(DataType.fromDDL(CHAINS))

@@ -43,7 +43,7 @@ class QualityRanker:
     ) -> "QualityRanker":
         """Minimise the logistic loss on the feature differences of ``(winner_id, loser_id)`` pairs.
 
-        The fit runs on the driver over a repeatable random sample: as many of the pairs as
+        The fit runs in the application, on a repeatable random sample: as many of the pairs as
         ``max_pairs`` and ``max_documents`` allow. Pairs with an unknown document are left out.
         """
         pairs = preferences.select("winner_id", "loser_id").dropna()

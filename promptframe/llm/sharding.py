@@ -3,7 +3,7 @@
 Each node is split along its widest dimension at the weighted median, or for an odd number of
 leaves at the nearest share that keeps them equal. Documents with similar metadata thus share a
 shard. All nodes of a level are split together. Their medians are found by narrowing histograms
-that tasks sum up before the shuffle, so no row is sorted and the driver sees one row per node.
+that tasks sum up before the shuffle, so no row is sorted and one row per node is collected.
 """
 
 import math
