@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from promptframe.operators.relational import union_all, with_updates
+from promptframe.operators.relational import BROADCAST_KEYS, union_all, with_updates
 from promptframe.sources.catalog import (
     STORAGE_SUFFIX,
     conform,
@@ -31,6 +31,7 @@ from promptframe.sources.catalog import (
 )
 
 MERGE_FAN_IN = 16
+CROWDED_SHARE = 0.1
 # Columns of a keyed table that only serve to find its current rows.
 BOOKKEEPING = ("is_deleted", "precedence")
 
@@ -165,6 +166,13 @@ class KeyedTable(BatchTable):
         """Merge all batches into one, after which reading needs no shuffle. Deletes stay marked."""
         self._merge(self.batches())
 
+    def compact_if_crowded(self) -> None:
+        """Compact once the updates are too many to broadcast and a tenth of the first batch."""
+        committed = self.batches()
+        updates = self._scan(committed[1:]).count()
+        if updates > BROADCAST_KEYS and updates > CROWDED_SHARE * self._scan(committed[:1]).count():
+            self._merge(committed)
+
     def read(self, with_deletes: bool = False) -> DataFrame:
         """Return the current row of each key, or with ``with_deletes`` also the delete markers."""
         rows = self._newest(self.batches())

@@ -105,7 +105,9 @@ class VectorIndex:
         self.quarantine.upsert(rejected.dropDuplicates([key, *CHANGE_ORDER]), label)
         gone = ~is_usable(self.settings.vector, self.settings.dimension)
         latest = newest_per_key(effective.drop("error"), [key], CHANGE_ORDER)
-        return self.table.upsert(latest.withColumn("is_deleted", gone), label)
+        is_new = self.table.upsert(latest.withColumn("is_deleted", gone), label)
+        self.table.compact_if_crowded()
+        return is_new
 
     def search(self, vector: Sequence[float], k: int, columns: Sequence[str] = ()) -> DataFrame:
         """Return ``rank``, key, ``columns`` and ``distance`` of the rows nearest to one vector."""

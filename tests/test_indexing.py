@@ -13,13 +13,13 @@ from promptframe.operators import relational
 from promptframe.operators.changes import EFFECTIVE_TYPES, apply_changes, row_history
 from promptframe.plans import indexing
 from promptframe.plans.retrieval import backfill_vectors
-from promptframe.sources import tracking
+from promptframe.sources import batch_tables, tracking
 from promptframe.sources.batch_tables import BatchTable
 from promptframe.sources.catalog import qualify
 from promptframe.sources.datasets import SCHEMAS
 from promptframe.sources.tables import create_table, overwrite_table, replace_table
 from promptframe.sources.vector_index import IndexSettings, VectorIndex
-from tests.support import BrokenEmbedder, CallLog, WatchedEmbedder, bag
+from tests.support import BrokenEmbedder, CallLog, WatchedEmbedder, bag, plan_of
 
 TABLE, FEED = SCHEMAS["embedded_descriptions"], SCHEMAS["description_changes"]
 RECORD = CallPolicy(backoff=0, on_failure="record")
@@ -118,6 +118,14 @@ def test_a_bad_newest_vector_takes_its_key_out(frame, index):
     assert bag(rejected) == bag([(3, None, "wrong_length"), (1, 2, "no_vector")])
 
 
+def test_many_updates_are_merged_into_the_index(frame, index, monkeypatch):
+    monkeypatch.setattr(batch_tables, "BROADCAST_KEYS", 1)
+    for key, batches in ((4, 2), (5, 1)):
+        index.apply(frame(FEED, change(key, "insert", 1)))
+        assert len(index.table.batches()) == batches
+    assert index.rows().count() == 4 and "Exchange" not in plan_of(index.rows())
+
+
 def test_text_search_refuses_another_embedder(frame, namespace):
     rows = frame(TABLE, (1, "n", "red kites", None), (2, "n", "toy trains", None))
     index = indexing.index_descriptions(rows, WordCountEmbedder(), f"{namespace}.index")
