@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from promptframe.llm.chunks import chunked_udf, chunks, records, share
 from promptframe.llm.frames import spare_name, store
 from promptframe.llm.maxent import CLASS_SIZE, MAX_WEIGHT, MaxEnt, stiffness
 from promptframe.llm.ragged import lists_of, owners
-from promptframe.llm.words import WHITE_SPACE, Words, places_in
+from promptframe.llm.words import WHITE_SPACE, Words
 from promptframe.operators.matrices import from_matrix, to_matrix
 
 # No word is empty, so the empty string can stand for the end of a text.
@@ -97,14 +98,14 @@ class LanguageModel:
         return scored.join(rare_counts, row, "left").withColumns(columns).drop(row, found, rare)
 
     def _scorer(self):
-        shared = share(self.counts.sparkSession, (self.common, self.maxent))
+        log_counts = np.log10(np.append(self.common["count"].to_numpy(), 0) + 1)
+        shared = share(self.counts.sparkSession, (_lexicon(self.common), log_counts, self.maxent))
 
         def score(texts: pa.Array) -> pa.Array:
-            common, maxent = shared.value
+            lexicon, log_counts, maxent = shared.value
             tokens, distinct, lengths = _tokenize(texts)
-            symbols, text = _symbols(common, distinct)[tokens], owners(lengths)
-            log_counts = np.log10(np.append(common["count"].to_numpy(), 0) + 1)
-            is_rare = symbols == len(common)
+            symbols, text = _symbols(lexicon, distinct)[tokens], owners(lengths)
+            is_rare = symbols == len(lexicon)
             rare_words = distinct.take(tokens[is_rare]).cast(pa.binary())
             return records(
                 n_tokens=lengths,
@@ -128,8 +129,8 @@ def train_language_model(
 
     The texts are dealt into ``rounds``. In a round each task takes gradient steps from the shared
     weights over its own texts, and a shuffle merges the tasks' changes. The weights therefore
-    depend on how the input is partitioned, but not on timing or on retried tasks. The driver holds
-    only ``2 ** hash_bits`` slots of weights and at most ``max_common_words`` words.
+    depend on how the input is partitioned, but not on timing or on retried tasks. The application
+    holds only ``2 ** hash_bits`` slots of weights and at most ``max_common_words`` words.
 
     A null text counts as empty and repeated rows count each time. An empty table gives a model to
     which every token is the one unseen word, with probability one.
@@ -162,7 +163,7 @@ def _untrained(
 
 
 def _train_round(texts: DataFrame, common: pa.Table, maxent: MaxEnt) -> MaxEnt:
-    shared = share(texts.sparkSession, (common, maxent))
+    shared = share(texts.sparkSession, (_lexicon(common), maxent))
     schema = "block int, visits binary, change binary"
     merged = (
         texts.mapInArrow(lambda batches: _local_changes(batches, shared), schema)
@@ -181,11 +182,11 @@ def _train_round(texts: DataFrame, common: pa.Table, maxent: MaxEnt) -> MaxEnt:
 
 def _local_changes(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator:
     """Learn from a task's texts, and emit how that changed each block of the weights."""
-    common, before = shared.value
+    lexicon, before = shared.value
     after = before.copy()
     for batch in batches:
         for tokens, distinct, lengths in map(_tokenize, chunks(batch["text"])):
-            after.learn(_symbols(common, distinct)[tokens], lengths)
+            after.learn(_symbols(lexicon, distinct)[tokens], lengths)
     visits = (after.visits - before.visits).astype(np.uint32)
     change = np.rint((after.weights - before.weights) / WEIGHT_UNIT).astype(np.int16)
     blocks = ((block, _slots_of(block, before)) for block in range(BLOCKS))
@@ -243,6 +244,11 @@ def _tokenize(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     return tokens, pa.concat_arrays([distinct, pa.array([END], distinct.type)]), words.counts + 1
 
 
-def _symbols(common: pa.Table, words: pa.Array) -> np.ndarray:
+def _lexicon(common: pa.Table) -> pd.Index:
+    """Return the common words as an index, whose hash table a worker builds only once."""
+    return pd.Index(common["word"].to_numpy(), dtype=object)
+
+
+def _symbols(lexicon: pd.Index, words: pa.Array) -> np.ndarray:
     """Number the common words from zero, and give all others the next number."""
-    return places_in(common["word"].cast(words.type), words, missing=len(common))
+    return lexicon.get_indexer(words.to_numpy(zero_copy_only=False)) % (len(lexicon) + 1)

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from promptframe.llm.ragged import offsets_of, ranges
+from promptframe.llm.ragged import offsets_of, owners, ranges
 
 CLASS_SIZE = 8
 BATCH_TOKENS = 2048
@@ -88,7 +88,8 @@ class MaxEnt:
         return cls(WordClasses.by_frequency(masses), features, weights, visits)
 
     def copy(self) -> "MaxEnt":
-        return replace(self, weights=self.weights.copy(), visits=self.visits.copy())
+        # Unpickling gives an array its own dtype object, with which np.add.at is many times slower.
+        return replace(self, weights=self.weights.copy(), visits=self.visits.copy().view(np.int64))
 
     def log10_probabilities(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Score every token of some texts, whose ``lengths`` cut ``symbols`` apart."""
@@ -100,24 +101,32 @@ class MaxEnt:
 
     def learn(self, symbols: np.ndarray, lengths: np.ndarray) -> None:
         """Take one step down the gradient of the log loss per batch of tokens, in place."""
+        # Seen as one complex number, two weights take a single scattered addition.
+        pairs = self.weights.view(np.complex64).ravel()
         for _, _, slots, gradient, taken in self._choices(symbols, lengths):
             gradient.ravel()[taken] -= 1
+            slopes = gradient.view(np.complex64).T.copy()
             np.add.at(self.visits, slots.ravel(), 1)
-            step = -1 / stiffness(self.visits.take(slots).astype(np.float32))
-            changes = np.einsum("fc,cm->fcm", step, gradient).reshape(-1, CLASS_SIZE)
-            # Seen as one complex number, two weights take a single scattered addition.
-            for pair, change in zip(self.weights.view("c8").T, changes.view("c8").T, strict=True):
-                np.add.at(pair, slots.ravel(), change)
+            steps = -1 / stiffness(self.visits.take(slots).astype(np.float32))
+            for first_pairs, step in zip(slots * len(slopes), steps, strict=True):
+                for pair, change in enumerate(slopes * step.astype(np.complex64)):
+                    np.add.at(pairs[pair:], first_pairs, change)
         np.clip(self.weights, -MAX_WEIGHT, MAX_WEIGHT, out=self.weights)
 
     def _choices(self, symbols: np.ndarray, lengths: np.ndarray) -> Iterator[Choices]:
         """Yield interleaved batches, so that each mixes many texts."""
         contexts, batches = self._contexts(symbols, lengths), -(-len(symbols) // BATCH_TOKENS)
         for tokens in (slice(start, None, batches) for start in range(batches)):
-            first = self.classes.offsets[symbols[tokens]]
-            depths = self.classes.offsets[symbols[tokens] + 1] - first
-            within, member = np.divmod(self.classes.paths[ranges(first, depths)], CLASS_SIZE)
-            slots = (np.repeat(contexts[:, tokens], depths, 1) + within) & (len(self.visits) - 1)
+            first = self.classes.offsets.take(symbols[tokens])
+            depths = self.classes.offsets.take(symbols[tokens] + 1) - first
+            token = owners(depths)
+            places = (first - offsets_of(depths)[:-1]).take(token) + np.arange(len(token))
+            choices = self.classes.paths.take(places).astype(np.int64)
+            within = choices // CLASS_SIZE
+            member = choices - within * CLASS_SIZE
+            slots = contexts[:, tokens].take(token, axis=1)
+            slots += within
+            slots &= len(self.visits) - 1
             logits = self.classes.log_shares.take(within, axis=0)
             for feature_slots in slots:
                 logits += self.weights.take(feature_slots, axis=0)
