@@ -13,6 +13,7 @@ from promptframe.queries import sql_fragments as sql
 from promptframe.queries.settings import CHAT_BRIEF, COMPLETION_BRIEF, DIGEST_MODEL, SEED
 from promptframe.sources import tables
 from promptframe.sources.datasets import read_dataset
+from promptframe.sources.tracking import CHANGE_TRACKING
 from promptframe.workspace import new_namespace, new_table_name
 
 SAMPLED_PAIRS = 1000
@@ -198,7 +199,7 @@ def replace_letters_table(spark: SparkSession, data_dir: str) -> DataFrame:
     pair = ["name", "gift_list"]
     tables.create_table(requests.select(pair), name, comment="Names and themes of wish letters")
     tables.overwrite_table(written.select(pair), name)
-    tables.replace_table(written.select(*pair, "letters"), name, tables.CHANGE_TRACKING)
+    tables.replace_table(written.select(*pair, "letters"), name, CHANGE_TRACKING)
     return tables.read_table(spark, "letters", namespace)
 
 
