@@ -12,6 +12,7 @@ from promptframe.plans import call_logs, letters
 from promptframe.queries import sql_fragments as sql
 from promptframe.queries.settings import CHAT_BRIEF, COMPLETION_BRIEF, DIGEST_MODEL, SEED
 from promptframe.sources import tables
+from promptframe.sources.catalog import qualify
 from promptframe.sources.datasets import read_dataset
 from promptframe.sources.tracking import CHANGE_TRACKING
 from promptframe.workspace import new_namespace, new_table_name
@@ -195,7 +196,7 @@ def replace_letters_table(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_dataset(spark, data_dir, "letter_requests")
     written = read_dataset(spark, data_dir, "wish_letters")
     namespace = new_namespace(spark, "letters")
-    name = tables.qualify(namespace, "letters")
+    name = qualify(namespace, "letters")
     pair = ["name", "gift_list"]
     tables.create_table(requests.select(pair), name, comment="Names and themes of wish letters")
     tables.overwrite_table(written.select(pair), name)
