@@ -38,13 +38,11 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document's token ids, their number, and whether they decode to its text."""
-    tokenizer, digest = default_tokenizer(spark), F.md5(F.coalesce("text", F.lit("")))
-    encoded = docs.select("doc_id", digest.alias("digest"), tokenizer.encode("text").alias("ids"))
-    return encoded.select(
+    return docs.withColumn("tokens", default_tokenizer(spark).round_trip("text")).select(
         "doc_id",
-        F.col("ids").alias("token_ids"),
-        F.array_size("ids").cast("long").alias("n_tokens"),
-        (F.md5(tokenizer.decode("ids")) == F.col("digest")).alias("decodes_back"),
+        F.col("tokens.ids").alias("token_ids"),
+        F.array_size("tokens.ids").cast("long").alias("n_tokens"),
+        (F.col("tokens.decoded") == F.coalesce("text", F.lit(""))).alias("decodes_back"),
     )
 
 

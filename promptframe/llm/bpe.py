@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 
 from promptframe.llm.bpe_merges import MergeRules
-from promptframe.llm.chunks import CHUNK_SIZE, chunked_udf, share
+from promptframe.llm.chunks import CHUNK_SIZE, chunked_udf, records, share
 from promptframe.llm.pretokenizer import word_offsets
 from promptframe.llm.ragged import byte_strings, flat_bytes, lists_of, offsets_of, owners
 from promptframe.llm.words import places_in
@@ -56,6 +56,22 @@ class Tokenizer:
         spellings, size = self._spellings, CHUNK_SIZE // 2
         return chunked_udf(lambda lists: _decode(lists, spellings.value), "string", size)(ids)
 
+    def round_trip(self, text: Column | str, packed: bool = False) -> Column:
+        """Return a struct of a text's ``ids`` and their ``decoded`` text.
+
+        One Python worker does both steps, where :meth:`encode` and :meth:`decode` would take two.
+        With ``packed`` the ids come as bytes, four to each and the lowest first.
+        """
+        encoder, spellings = self._encoder, self._spellings
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = encoder.value.encode(texts)
+            decoded = _decode(ids, spellings.value)
+            return records(ids=_packed(ids) if packed else ids, decoded=decoded)
+
+        kind = "binary" if packed else "array<int>"
+        return chunked_udf(both, f"ids {kind}, decoded string")(text)
+
 
 def default_tokenizer(spark: SparkSession, folder: str | None = None) -> Tokenizer:
     """Load the byte-level vocabulary from ``folder``, by default the one in ``TOKENIZER_DIR``."""
@@ -93,6 +109,11 @@ def _decode(lists: pa.Array, spellings: pa.Array) -> pa.Array:
     return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
 
+def _packed(lists: pa.ListArray) -> pa.Array:
+    data = lists.values.to_numpy().astype("<u4")
+    return byte_strings(data, data.itemsize * lists.offsets.to_numpy()).cast(pa.binary())
+
+
 def _by_id(tokens: dict[int, bytes]) -> Sequence[bytes]:
     return [tokens.get(token, b"") for token in range(max(tokens) + 1)]
 

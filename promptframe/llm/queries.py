@@ -1,14 +1,10 @@
 """The corpus operators bound to a folder of datasets. Each query takes ``(spark, data_dir)``."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptframe.llm import warc
 from promptframe.llm.bpe import default_tokenizer
-from promptframe.llm.chunks import chunked_udf
 from promptframe.llm.datasets import read_corpus, read_table
 from promptframe.llm.decontamination import find_contamination
 from promptframe.llm.language_model import train_language_model
@@ -57,13 +53,13 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and report the digests of its ids and of their text."""
-    tokenizer = default_tokenizer(spark)
-    encoded = _texts(spark, data_dir).select("doc_id", tokenizer.encode("text").alias("ids"))
+    tokens = default_tokenizer(spark).round_trip("text", packed=True).alias("tokens")
+    encoded = _texts(spark, data_dir).select("doc_id", tokens)
     return encoded.select(
         "doc_id",
-        F.array_size("ids").cast("long").alias("n_tokens"),
-        chunked_udf(_digests_of_ids, "string")("ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.expr("length(tokens.ids) DIV 4").alias("n_tokens"),
+        F.sha2("tokens.ids", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -161,8 +157,3 @@ def _fold_of(id_column: str, folds: int) -> Column:
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus(spark, data_dir, "documents").select("doc_id", "text")
-
-
-def _digests_of_ids(lists: pa.Array) -> pa.Array:
-    packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())

@@ -70,7 +70,8 @@ def test_odd_texts_round_trip(spark, library, tokenizer):
     assert [row.ids for row in rows] == [library.encode(text or "").ids for text in texts]
     assert [row.decoded for row in rows] == [text or "" for text in texts]
     assert corpus(spark, []).select(tokenizer.decode(tokenizer.encode("text"))).collect() == []
-    assert corpus(spark, [None]).select(tokenizer.encode("text")).first()[0] == []
+    both = (tokenizer.round_trip("text", packed) for packed in (False, True))
+    assert corpus(spark, [None]).select(*both).first() == (([], ""), (b"", ""))
 
 
 def test_decoding_ids_that_no_text_gives(frame, library, tokenizer):
