@@ -16,6 +16,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from promptframe.llm.frames import spread
+
 FINGERPRINT_BITS = 64
 COVERING_RADIUS = 1
 
@@ -75,7 +77,8 @@ def close_pairs(points: DataFrame, max_distance: int, code: HammingCode) -> Data
     Returns each link once, as ``(node, other_node)``. The fingerprints must be distinct, so that
     copies cannot crowd an anchor.
     """
-    housed = code.anchors_within(points.select("node", "fingerprint"), COVERING_RADIUS)
+    points = spread(points.select("node", "fingerprint"), "fingerprint")
+    housed = code.anchors_within(points, COVERING_RADIUS)
     residents = housed.toDF("other_node", "other_fingerprint", "anchor")
     visits = code.anchors_within(
         housed.withColumnRenamed("anchor", "home"), COVERING_RADIUS + max_distance

@@ -21,6 +21,11 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal small rows that stand for much work to all shuffle partitions, and keep them apart."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """Return a name for a working column that no column of ``rows`` has."""
     taken = {column.lower() for column in rows.columns}

@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from promptframe.llm import warc_records
-from promptframe.llm.frames import row_key, store, without_keys
+from promptframe.llm.frames import row_key, spread, store, without_keys
 from promptframe.llm.zip_directory import DEFLATED, STORED, Member, list_members
 from promptframe.operators.relational import lookup
 
@@ -112,11 +112,9 @@ def read_records(locations: DataFrame) -> DataFrame:
             yield _read_stretch(row["path"], row["records"])
 
     stretch = F.floor(F.col("offset") / READ_BYTES).alias("stretch")
-    # The locations are tiny next to the bytes that they stand for, so Spark must not merge tasks.
-    tasks = int(locations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = locations.select("path", stretch, F.struct("offset", "length").alias("record"))
     stretches = (
-        locations.select("path", stretch, F.struct("offset", "length").alias("record"))
-        .repartition(tasks, "path", "stretch")
+        spread(placed, "path", "stretch")
         .groupBy("path", "stretch")
         .agg(F.collect_set("record").alias("records"))
     )
