@@ -18,22 +18,29 @@ def measure_text(text: Column | str) -> Column:
     - ``n_repeat_words``: the words in any five-word window that occurs more than once
     """
     whole = F.coalesce(text, F.lit(""))
-    spaced = F.regexp_replace(whole, r"[\t-\r]", " ")
     parts = F.struct(
-        F.array_remove(F.split(spaced, " "), "").alias("words"),
-        F.replace(spaced, F.lit(" ")).alias("ink"),
+        F.length(whole).alias("length"),
+        F.split(F.regexp_replace(whole, r"[\t-\r]", " "), " ").alias("pieces"),
+        # Little is left without the commonest characters, which makes the rest cheap to classify.
+        F.regexp_replace(whole, r"[a-z \t-\r]+", "").alias("rest"),
         F.filter(F.split(whole, r"\n"), lambda line: line.rlike(r"[^ \t-\r]")).alias("lines"),
     )
-    return evaluate_once(parts, lambda part: _counts(part["words"], part["ink"], part["lines"]))
 
+    def count(part: Column) -> Column:
+        return evaluate_once(F.array_remove(part["pieces"], ""), lambda words: _counts(part, words))
+
+    return evaluate_once(parts, count)
+
+
+def _counts(part: Column, words: Column) -> Column:
+    rest, lines = part["rest"], part["lines"]
 
-def _counts(words: Column, ink: Column, lines: Column) -> Column:
     def characters(kind: str) -> Column:
-        return F.length(ink) - F.length(F.regexp_replace(ink, f"{kind}+", ""))
+        return F.length(rest) - F.length(F.regexp_replace(rest, f"{kind}+", ""))
 
     counts = {
         "n_words": F.array_size(words),
-        "word_chars": F.length(ink),
+        "word_chars": part["length"] - (F.array_size(part["pieces"]) - 1),
         "n_symbols": characters(SYMBOLS),
         "n_capitals": characters(r"\p{Lu}"),
         "n_non_letters": characters(r"[^\p{L}\p{M}]"),
@@ -49,13 +56,11 @@ def _repeat_words(words: Column) -> Column:
     windows = F.array_size(words) - REPEAT_WINDOW + 1
     starts = F.sequence(F.lit(1), windows)
 
-    def window(start: Column) -> Column:
-        return F.slice(words, start, REPEAT_WINDOW)
-
     def entry(start: Column) -> Column:
-        return F.struct(F.array_join(window(start), " ").alias("window"), start.alias("start"))
+        window = F.array_join(F.slice(words, start, REPEAT_WINDOW), " ")
+        return F.struct(window.alias("window"), start.alias("start"))
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
+    hashes = F.slice(_window_hashes(words), 1, windows)
     repeated = evaluate_once(F.sort_array(F.transform(starts, entry)), _repeated_starts)
     return (
         F.when(windows < 2, 0)
@@ -64,6 +69,22 @@ def _repeat_words(words: Column) -> Column:
     )
 
 
+def _window_hashes(words: Column) -> Column:
+    """Hash every word once, and then combine ever wider neighbours."""
+
+    def widened(hashes: Column, shift: int) -> Column:
+        def combine(own: Column) -> Column:
+            later = F.slice(own, shift + 1, F.array_size(own))
+            return F.zip_with(own, later, lambda left, right: F.xxhash64(left, right))
+
+        return evaluate_once(hashes, combine)
+
+    hashes, width = F.transform(words, lambda word: F.hash(word)), 1
+    while shift := min(width, REPEAT_WINDOW - width):
+        hashes, width = widened(hashes, shift), width + shift
+    return hashes
+
+
 def _repeated_starts(entries: Column) -> Column:
     def has_twin(entry: Column, place: Column) -> Column:
         before, after = (F.get(entries, place + step)["window"] for step in (-1, 1))
