@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptframe.llm.bpe import default_tokenizer
+from promptframe.llm.chunks import prefer_small_batches
 from promptframe.llm.datasets import read_corpus, read_table
 from promptframe.llm.decontamination import decontaminate
 from promptframe.llm.frames import store
@@ -18,6 +19,7 @@ from promptframe.llm.simhash import drop_near_duplicates
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a ranker, trained on the labels, rejects."""
+    prefer_small_batches(spark)
     return filter_by_classifier(docs, read_table(spark, sf_dir, "labels"))
 
 
@@ -28,16 +30,19 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the contaminated documents, and cut benchmark passages out of the others."""
+    prefer_small_batches(spark)
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document's token ids, their number, and whether they decode to its text."""
+    prefer_small_batches(spark)
     return docs.withColumn("tokens", default_tokenizer(spark).round_trip("text")).select(
         "doc_id",
         F.col("tokens.ids").alias("token_ids"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 CHUNK_SIZE = 2 << 20
 # Every row counts as this much more than its length, which bounds the rows of a chunk too.
 ROW_OVERHEAD = 512
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def chunks(values: pa.Array, size: int = CHUNK_SIZE) -> Iterator[pa.Array]:
@@ -41,6 +42,15 @@ def chunked_udf(
     return F.arrow_udf(by_chunk, returns).asNondeterministic()
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have this session send Python two chunks at a time, unless it names a batch size itself.
+
+    Spark holds several copies of each batch outside the heap, where they count against the
+    executor's small allowance for overhead.
+    """
+    spark.conf.set(BATCH_BYTES_SETTING, spark.conf.get(BATCH_BYTES_SETTING, str(2 * CHUNK_SIZE)))
+
+
 def records(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     """Zip arrays of one length into an array of structs."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
