@@ -29,6 +29,8 @@ from promptframe.operators.matrices import from_matrix, to_matrix
 END = b""
 # The bigram, the trigram, and the two skip bigrams that pass over one and two words.
 FEATURES = ((1,), (1, 2), (2,), (3,))
+# A longer word is never a common one, which bounds the bytes that travel with the model.
+MAX_COMMON_BYTES = 64
 BLOCKS = 1024
 # Changes of weights travel as 16-bit multiples of this, which also makes their sums exact.
 WEIGHT_UNIT = 2.0**-11
@@ -150,12 +152,15 @@ def train_language_model(
 def _untrained(
     counts: DataFrame, max_common_words: int, features: tuple, hash_bits: int
 ) -> LanguageModel:
+    is_short = F.length("word") <= MAX_COMMON_BYTES
     # N tokens have at most sqrt(2N) different counts.
-    tally = counts.groupBy("count").agg(F.count("*").alias("words")).toArrow()
-    count, words = (c.to_numpy() for c in tally.sort_by([("count", "descending")]).columns)
+    tally = counts.groupBy("count").agg(F.count("*"), F.count_if(is_short)).toArrow()
+    falling = ("count", "descending")
+    count, words, short_words = (column.to_numpy() for column in tally.sort_by([falling]).columns)
     tokens, distinct = int(count @ words), int(words.sum())
-    rare_up_to = int(count[np.cumsum(words) > max_common_words].max(initial=1))
-    common = counts.where(F.col("count") > rare_up_to).toArrow().sort_by("word")
+    rare_up_to = int(count[np.cumsum(short_words) > max_common_words].max(initial=1))
+    common = counts.where(is_short & (F.col("count") > rare_up_to)).toArrow()
+    common = common.sort_by([falling, ("word", "ascending")])
     masses = common["count"].to_numpy() + 1
     masses = np.append(masses, tokens + distinct + 1 - masses.sum())
     maxent = MaxEnt.untrained(masses, features, hash_bits)
@@ -172,22 +177,23 @@ def _train_round(texts: DataFrame, common: pa.Table, maxent: MaxEnt) -> MaxEnt:
         .collect()
     )
     shared.unpersist()
-    updated = maxent.copy()
+    weights, all_visits = maxent.weights.copy(), maxent.visits.copy()
     for block, visits, change in merged:
         slots = _slots_of(block, maxent)
-        updated.visits[slots] += np.frombuffer(visits, np.int64)
-        updated.weights[slots] += np.frombuffer(change, np.float32).reshape(-1, CLASS_SIZE)
-    return replace(updated, weights=updated.weights.clip(-MAX_WEIGHT, MAX_WEIGHT))
+        all_visits[slots] += np.frombuffer(visits, np.int64)
+        weights[slots] += np.frombuffer(change, np.float32).reshape(-1, CLASS_SIZE)
+    return replace(maxent, weights=weights.clip(-MAX_WEIGHT, MAX_WEIGHT), visits=all_visits)
 
 
 def _local_changes(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator:
     """Learn from a task's texts, and emit how that changed each block of the weights."""
     lexicon, before = shared.value
-    after = before.copy()
+    after = before.working_copy()
+    earlier_visits = after.visits.copy()
     for batch in batches:
         for tokens, distinct, lengths in map(_tokenize, chunks(batch["text"])):
             after.learn(_symbols(lexicon, distinct)[tokens], lengths)
-    visits = (after.visits - before.visits).astype(np.uint32)
+    visits = (after.visits - earlier_visits).astype(np.uint32)
     change = np.rint((after.weights - before.weights) / WEIGHT_UNIT).astype(np.int16)
     blocks = ((block, _slots_of(block, before)) for block in range(BLOCKS))
     yield from _block_rows({b: (visits[s], change[s]) for b, s in blocks if visits[s].any()})

@@ -67,7 +67,8 @@ class Choices(NamedTuple):
     tokens: slice
     depths: np.ndarray
     slots: np.ndarray
-    probabilities: np.ndarray
+    odds: np.ndarray
+    totals: np.ndarray
     taken: np.ndarray
 
 
@@ -87,15 +88,16 @@ class MaxEnt:
         visits = np.zeros(1 << hash_bits, np.int64)
         return cls(WordClasses.by_frequency(masses), features, weights, visits)
 
-    def copy(self) -> "MaxEnt":
-        # Unpickling gives an array its own dtype object, with which np.add.at is many times slower.
-        return replace(self, weights=self.weights.copy(), visits=self.visits.copy().view(np.int64))
+    def working_copy(self) -> "MaxEnt":
+        """Return a copy for one task to train, with counters narrow enough to stay in the cache."""
+        visits = self.visits.clip(max=1 << 30).astype(np.int32)
+        return replace(self, weights=self.weights.copy(), visits=visits)
 
     def log10_probabilities(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Score every token of some texts, whose ``lengths`` cut ``symbols`` apart."""
         scores = np.empty(len(symbols))
         for batch in self._choices(symbols, lengths):
-            logs = np.log10(batch.probabilities.take(batch.taken)).astype(np.float64)
+            logs = np.log10(batch.odds.take(batch.taken) / batch.totals).astype(np.float64)
             scores[batch.tokens] = np.add.reduceat(logs, offsets_of(batch.depths)[:-1])
         return scores
 
@@ -103,11 +105,11 @@ class MaxEnt:
         """Take one step down the gradient of the log loss per batch of tokens, in place."""
         # Seen as one complex number, two weights take a single scattered addition.
         pairs = self.weights.view(np.complex64).ravel()
-        for _, _, slots, gradient, taken in self._choices(symbols, lengths):
-            gradient.ravel()[taken] -= 1
-            slopes = gradient.view(np.complex64).T.copy()
-            np.add.at(self.visits, slots.ravel(), 1)
-            steps = -1 / stiffness(self.visits.take(slots).astype(np.float32))
+        for _, _, slots, odds, totals, taken in self._choices(symbols, lengths):
+            odds.ravel()[taken] -= totals
+            slopes = odds.view(np.complex64).T.copy()
+            np.add.at(self.visits, slots.ravel(), self.visits.dtype.type(1))
+            steps = -1 / totals / stiffness(self.visits.take(slots).astype(np.float32))
             for first_pairs, step in zip(slots * len(slopes), steps, strict=True):
                 for pair, change in enumerate(slopes * step.astype(np.complex64)):
                     np.add.at(pairs[pair:], first_pairs, change)
@@ -124,15 +126,14 @@ class MaxEnt:
             choices = self.classes.paths.take(places).astype(np.int64)
             within = choices // CLASS_SIZE
             member = choices - within * CLASS_SIZE
-            slots = contexts[:, tokens].take(token, axis=1)
+            slots = np.stack([context.take(token) for context in contexts[:, tokens]])
             slots += within
             slots &= len(self.visits) - 1
             logits = self.classes.log_shares.take(within, axis=0)
             for feature_slots in slots:
                 logits += self.weights.take(feature_slots, axis=0)
-            odds = np.exp(logits)
-            odds /= np.einsum("cm->c", odds)[:, None]
-            yield Choices(tokens, depths, slots, odds, np.arange(0, odds.size, CLASS_SIZE) + member)
+            odds, taken = np.exp(logits, out=logits), np.arange(0, logits.size, CLASS_SIZE) + member
+            yield Choices(tokens, depths, slots, odds, odds @ np.ones(CLASS_SIZE, "f4"), taken)
 
     def _contexts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Hash, for every feature and token, the earlier symbols of the same text."""

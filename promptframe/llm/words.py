@@ -32,9 +32,8 @@ class Words:
     @classmethod
     def split(cls, texts: pa.Array, separators: bytes) -> "Words":
         """Split ``texts`` at runs of ``separators``. A null text has no words."""
-        data, bounds = flat_bytes(texts)
-        original = np.insert(data, bounds[1:], SPACE)
-        bounds = bounds + np.arange(len(bounds))
+        filled = texts.cast(pa.binary()).fill_null(b"")
+        original, bounds = flat_bytes(pc.binary_join_element_wise(filled, b"", b" "))
         folding = bytes.maketrans(separators, b" " * len(separators)).lower()
         folded = np.frombuffer(original.tobytes().translate(folding), np.uint8)
         edges = np.flatnonzero(np.diff(folded != SPACE, prepend=False))
