@@ -1,7 +1,7 @@
 """Vectorised work on a column of texts, a bounded chunk at a time."""
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -26,6 +26,18 @@ def chunks(values: pa.Array, size: int = CHUNK_SIZE) -> Iterator[pa.Array]:
         yield values[start:stop]
 
 
+def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Stack batches into tables, each of which ends as soon as it has ``rows`` rows."""
+    block, size = [], 0
+    for batch in batches:
+        block.append(batch)
+        if (size := size + len(batch)) >= rows:
+            yield pa.Table.from_batches(block)
+            block, size = [], 0
+    if block:
+        yield pa.Table.from_batches(block)
+
+
 def chunked_udf(
     compute: Callable[[pa.Array], pa.Array], returns: str, size: int = CHUNK_SIZE
 ) -> Callable[[Column | str], Column]:

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promptframe.llm.chunks import chunked_udf, chunks, records, share
+from promptframe.llm.chunks import chunked_udf, chunks, gathered, records, share
 from promptframe.llm.frames import spare_name, store
 from promptframe.llm.maxent import CLASS_SIZE, MAX_WEIGHT, MaxEnt, stiffness
 from promptframe.llm.ragged import lists_of, owners
@@ -31,6 +31,8 @@ END = b""
 FEATURES = ((1,), (1, 2), (2,), (3,))
 # A longer word is never a common one, which bounds the bytes that travel with the model.
 MAX_COMMON_BYTES = 64
+# A task sums the word counts of its chunks whenever they reach this many rows.
+TALLY_ROWS = 1_000_000
 BLOCKS = 1024
 # Changes of weights travel as 16-bit multiples of this, which also makes their sums exact.
 WEIGHT_UNIT = 2.0**-11
@@ -233,12 +235,13 @@ def _slots_of(block: int, maxent: MaxEnt) -> slice:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        tallies = pa.concat_tables(
-            pa.table({"word": distinct.cast(pa.binary()), "count": np.bincount(tokens)})
-            for tokens, distinct, _ in map(_tokenize, chunks(batch["text"]))
-        )
-        summed = tallies.group_by("word", use_threads=False).aggregate([("count", "sum")])
+    tallies = (
+        pa.record_batch({"word": distinct.cast(pa.binary()), "count": np.bincount(tokens)})
+        for batch in batches
+        for tokens, distinct, _ in map(_tokenize, chunks(batch["text"]))
+    )
+    for block in gathered(tallies, TALLY_ROWS):
+        summed = block.group_by("word", use_threads=False).aggregate([("count", "sum")])
         yield from pa.table({"word": summed["word"], "count": summed["count_sum"]}).to_batches()
 
 

@@ -7,16 +7,17 @@ et al., "Strategies for Training Large Scale Neural Network Language Models", 20
 """
 
 import heapq
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 
-from promptframe.llm.ragged import offsets_of, owners, ranges
+from promptframe.llm.ragged import offsets_of, owners
 
 CLASS_SIZE = 8
 BATCH_TOKENS = 2048
+# Contexts are hashed in runs short enough to stay in the processor's cache.
+HASH_TOKENS = 8192
 MAX_WEIGHT = 7.0
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -64,8 +65,7 @@ class WordClasses:
 class Choices(NamedTuple):
     """The softmax choices that spell out a batch of tokens."""
 
-    tokens: slice
-    depths: np.ndarray
+    token: np.ndarray
     slots: np.ndarray
     odds: np.ndarray
     totals: np.ndarray
@@ -95,17 +95,24 @@ class MaxEnt:
 
     def log10_probabilities(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Score every token of some texts, whose ``lengths`` cut ``symbols`` apart."""
-        scores = np.empty(len(symbols))
-        for batch in self._choices(symbols, lengths):
-            logs = np.log10(batch.odds.take(batch.taken) / batch.totals).astype(np.float64)
-            scores[batch.tokens] = np.add.reduceat(logs, offsets_of(batch.depths)[:-1])
+        tokens, scores = self._in_context(symbols, lengths), np.empty(len(symbols))
+        for start in range(0, len(symbols), BATCH_TOKENS):
+            run = slice(start, start + BATCH_TOKENS)
+            batch = self._choices(tokens[run])
+            logs = np.log10(batch.odds.take(batch.taken) / batch.totals)
+            scores[run] = np.bincount(batch.token, logs)
         return scores
 
     def learn(self, symbols: np.ndarray, lengths: np.ndarray) -> None:
-        """Take one step down the gradient of the log loss per batch of tokens, in place."""
+        """Take one step down the gradient of the log loss per batch of tokens, in place.
+
+        The batches are interleaved, so that each mixes many texts.
+        """
+        tokens, batches = self._in_context(symbols, lengths), -(-len(symbols) // BATCH_TOKENS)
         # Seen as one complex number, two weights take a single scattered addition.
         pairs = self.weights.view(np.complex64).ravel()
-        for _, _, slots, odds, totals, taken in self._choices(symbols, lengths):
+        for start in range(batches):
+            _, slots, odds, totals, taken = self._choices(tokens[start::batches].copy())
             odds.ravel()[taken] -= totals
             slopes = odds.view(np.complex64).T.copy()
             np.add.at(self.visits, slots.ravel(), self.visits.dtype.type(1))
@@ -115,38 +122,46 @@ class MaxEnt:
                     np.add.at(pairs[pair:], first_pairs, change)
         np.clip(self.weights, -MAX_WEIGHT, MAX_WEIGHT, out=self.weights)
 
-    def _choices(self, symbols: np.ndarray, lengths: np.ndarray) -> Iterator[Choices]:
-        """Yield interleaved batches, so that each mixes many texts."""
-        contexts, batches = self._contexts(symbols, lengths), -(-len(symbols) // BATCH_TOKENS)
-        for tokens in (slice(start, None, batches) for start in range(batches)):
-            first = self.classes.offsets.take(symbols[tokens])
-            depths = self.classes.offsets.take(symbols[tokens] + 1) - first
-            token = owners(depths)
-            places = (first - offsets_of(depths)[:-1]).take(token) + np.arange(len(token))
-            choices = self.classes.paths.take(places).astype(np.int64)
-            within = choices // CLASS_SIZE
-            member = choices - within * CLASS_SIZE
-            slots = np.stack([context.take(token) for context in contexts[:, tokens]])
-            slots += within
-            slots &= len(self.visits) - 1
-            logits = self.classes.log_shares.take(within, axis=0)
-            for feature_slots in slots:
-                logits += self.weights.take(feature_slots, axis=0)
-            odds, taken = np.exp(logits, out=logits), np.arange(0, logits.size, CLASS_SIZE) + member
-            yield Choices(tokens, depths, slots, odds, odds @ np.ones(CLASS_SIZE, "f4"), taken)
-
-    def _contexts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Hash, for every feature and token, the earlier symbols of the same text."""
-        position = ranges(np.zeros_like(lengths), lengths)
-        contexts = np.empty((len(self.features), len(symbols)), np.int64)
-        for number, distances in enumerate(self.features):
-            state = np.full(len(symbols), (number + 1) << 32, np.uint64)
-            for distance in distances:
-                earlier = np.where(position >= distance, np.roll(symbols, distance) + 1, 0)
-                state = (state + earlier.astype(np.uint64)) * HASH_MULTIPLIER
-                state ^= state >> np.uint64(29)
-            contexts[number] = state * HASH_MULTIPLIER >> np.uint64(34)
-        return contexts
+    def _choices(self, tokens: np.ndarray) -> Choices:
+        columns = tokens.T.astype(np.int64, order="C")
+        symbols, contexts = columns[0], columns[1:]
+        first = self.classes.offsets.take(symbols)
+        depths = self.classes.offsets.take(symbols + 1) - first
+        token = owners(depths)
+        places = (first - offsets_of(depths)[:-1]).take(token) + np.arange(len(token))
+        choices = self.classes.paths.take(places).astype(np.int64)
+        within = choices // CLASS_SIZE
+        member = choices - within * CLASS_SIZE
+        slots = contexts.take(token, axis=1)
+        slots += within
+        slots &= len(self.visits) - 1
+        logits = self.classes.log_shares.take(within, axis=0)
+        for feature_slots in slots:
+            logits += self.weights.take(feature_slots, axis=0)
+        odds, taken = np.exp(logits, out=logits), np.arange(0, logits.size, CLASS_SIZE) + member
+        return Choices(token, slots, odds, odds @ np.ones(CLASS_SIZE, "f4"), taken)
+
+    def _in_context(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Return a row per token: its symbol, and for each feature a hash of the earlier symbols.
+
+        A token's numbers lie side by side, so that fetching them costs one miss of the cache.
+        """
+        reach = max((distance for feature in self.features for distance in feature), default=0)
+        # Zeros before each text stand for the words that it does not have.
+        places = np.arange(len(symbols)) + reach * (owners(lengths) + 1)
+        padded = np.zeros(len(symbols) + reach * len(lengths), np.uint64)
+        padded[places] = symbols + 1
+        tokens = np.empty((len(symbols), 1 + len(self.features)), np.int32)
+        for start in range(0, len(symbols), HASH_TOKENS):
+            run = slice(start, start + HASH_TOKENS)
+            tokens[run, 0] = symbols[run]
+            for column, distances in enumerate(self.features, 1):
+                state = np.array([column << 32], np.uint64)
+                for distance in distances:
+                    state = (state + padded.take(places[run] - distance)) * HASH_MULTIPLIER
+                    state ^= state >> np.uint64(29)
+                tokens[run, column] = state * HASH_MULTIPLIER >> np.uint64(34)
+        return tokens
 
 
 def stiffness(visits: np.ndarray) -> np.ndarray:

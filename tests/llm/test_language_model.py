@@ -74,6 +74,17 @@ def test_next_token_probabilities_add_up_to_one(symbols):
     assert (10 ** scores[3::4]).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_a_text_scores_the_same_whatever_shares_its_batch():
+    draw = np.random.default_rng(0)
+    model = MaxEnt.untrained(draw.integers(1, 1000, 100), FEATURES, hash_bits=12)
+    lengths = np.array([1, 2, 20_000, 1, 3, 5000])
+    texts = [draw.integers(0, 100, length) for length in lengths]
+    model.learn(np.concatenate(texts), lengths)
+    alone = [model.log10_probabilities(text, np.array([len(text)])) for text in texts]
+    together = model.log10_probabilities(np.concatenate(texts), lengths)
+    assert np.allclose(together, np.concatenate(alone), atol=1e-5)
+
+
 def test_skip_features_learn_a_word_two_places_back(spark, tmp_path):
     draw = random.Random(1)
 
