@@ -2,19 +2,22 @@
 
 A package holds uncompressed ZIP members with individually gzipped WARC records, and a CDXJ index
 of their offsets. So any record can be fetched with one range read, and one huge package can be read
-by many tasks. Files are reached through ``pyarrow.fs``, by any kind of address that it knows.
+by many tasks. Files are reached through ``pyarrow.fs``, by any kind of address that it knows
+or by Hadoop's name for the same store.
 """
 
 import gzip
 import hashlib
 import json
 import posixpath
+import re
 import uuid
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import batched, chain
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -35,6 +38,8 @@ ROWS_PER_BATCH = 10_000
 COMPRESSION_LEVEL = 3
 WARC_MEMBER, INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.cdxj"
 INDEX_SUFFIXES = (".cdxj", ".cdx", ".cdxj.gz", ".cdx.gz")
+# The schemes of Hadoop's addresses that Arrow knows by another name.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 PACKAGES = "path string, records long"
 LOCATIONS = "path string, offset long, length long"
@@ -126,6 +131,17 @@ def read_packages(packages: DataFrame) -> DataFrame:
     return read_records(locate_records(packages))
 
 
+def arrow_address(path: str) -> str:
+    """Return the address by which Arrow finds the file that Spark knows as ``path``.
+
+    Spark takes the characters of a path literally, whereas Arrow expects a URI's to be escaped.
+    """
+    if not (address := re.fullmatch(r"([a-z][a-z0-9]+):(//[^/]*)?(/.*)", path)):
+        return path
+    scheme, host, name = address.groups("")
+    return f"{ARROW_SCHEMES.get(scheme, scheme)}:{host}{quote(name)}"
+
+
 def _revisits(pages: DataFrame, key: Column) -> DataFrame:
     content = F.unhex(F.sha2("html", 256))
     digests = pages.withColumns({"key": key, "content": content}).drop("html")
@@ -144,7 +160,7 @@ def _revisits(pages: DataFrame, key: Column) -> DataFrame:
 
 def _write_package(path: str, pages: Iterable[dict], fetched_at: datetime, limit: int) -> int:
     """Stream pages into one package until it is full, and return how many it took."""
-    system, name = FileSystem.from_uri(path)
+    system, name = FileSystem.from_uri(arrow_address(path))
     system.create_dir(posixpath.dirname(name))
     lines, size, digest = [], 0, hashlib.sha256()
     with system.open_output_stream(name) as stream, zipfile.ZipFile(stream, "w") as package:
@@ -232,7 +248,7 @@ def _read_stretch(path: str, records: list[dict]) -> list[dict]:
 
 
 def _open(path: str) -> pa.NativeFile:
-    system, name = FileSystem.from_uri(path)
+    system, name = FileSystem.from_uri(arrow_address(path))
     return system.open_input_file(name)
 
 

@@ -111,6 +111,14 @@ def test_what_cannot_be_read_by_range_is_refused(frame, tmp_path):
         parse_record(resource_record(b"cut off here")[:-9])
 
 
+def test_packages_lie_where_spark_reads_the_address_to_be(frame, tmp_path):
+    folder = tmp_path / "crawl #1 100%41"
+    packages = warc.write_packages(frame(SCHEMAS["pages"], (1, "a", "page")), f"file:{folder}")
+    assert [row.payload for row in warc.read_packages(packages).collect()] == [b"page"]
+    assert sorted(path.suffix for path in folder.iterdir()) == ["", ".wacz"]
+    assert warc.arrow_address("s3a://example/a b.wacz") == "s3://example/a%20b.wacz"
+
+
 def test_an_empty_table(frame, tmp_path):
     packages = warc.write_packages(frame(SCHEMAS["pages"]), str(tmp_path))
     assert warc.read_packages(packages).collect() == []
