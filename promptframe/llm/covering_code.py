@@ -7,6 +7,7 @@ al., "Anchor-Points Algorithms for Hamming and Edit Distances Using MapReduce" (
 """
 
 import json
+import math
 import operator
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from promptframe.llm.frames import spread
 
 FINGERPRINT_BITS = 64
 COVERING_RADIUS = 1
+# Shuffling and sorting a row takes roughly as long as this many comparisons at an anchor.
+COMPARISONS_PER_VISIT = 50
 
 
 @dataclass(frozen=True)
@@ -37,10 +40,25 @@ class HammingCode:
         if not 2 <= self.parity_bits <= 6:
             raise ValueError("A code for 64-bit fingerprints has 2 to 6 parity bits")
 
+    @classmethod
+    def cheapest(cls, fingerprints: int, max_distance: int) -> "HammingCode":
+        """Choose between the two longest codes. Either finds the same links.
+
+        At distance 2 the longer one pays from about ten billion distinct fingerprints on, where
+        the comparisons at the shorter one's crowded anchors outweigh the visits that it saves.
+        """
+        return min(cls(5), cls(6), key=lambda code: code._cost(fingerprints, max_distance))
+
     @property
     def length(self) -> int:
         return 2**self.parity_bits - 1
 
+    def _cost(self, fingerprints: int, max_distance: int) -> float:
+        distances = range(COVERING_RADIUS + max_distance + 1)
+        visits = sum(math.comb(self.length, flips) for flips in distances) / (self.length + 1)
+        residents = fingerprints / 2 ** (self.length - self.parity_bits)
+        return visits * (COMPARISONS_PER_VISIT + residents)
+
     def fold(self, fingerprint: Column) -> Column:
         """Return the exclusive or of the fingerprint's pieces of the code's length."""
         shifts = range(0, FINGERPRINT_BITS, self.length)

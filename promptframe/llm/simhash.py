@@ -41,7 +41,7 @@ def group_near_duplicates(
     documents: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
-    code: HammingCode = HammingCode(),
+    code: HammingCode | None = None,
 ) -> DataFrame:
     """Replace each row's ``text`` by its ``fingerprint`` and ``component_id``.
 
@@ -49,11 +49,14 @@ def group_near_duplicates(
     ``doc_id``. Null and empty texts share the fingerprint zero and are linked like any other.
     Repeated rows stay repeated. A row with a null id joins the component of an identified row with
     the same fingerprint; without one, its component is null. An empty table gives no rows.
+
+    ``code`` affects only the cost, and is by default chosen by the number of distinct fingerprints.
     """
     printed = documents.withColumn("fingerprint", simhash("text", shingle_words))
     printed = store(printed.drop("text", "component_id"), "fingerprints")
     points = printed.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("node"))
     points = store(points.where("node IS NOT NULL"), "distinct_fingerprints")
+    code = code or HammingCode.cheapest(points.count(), max_distance)
     roots = connected_components(close_pairs(points, max_distance, code))
     components = points.join(roots, "node", "left").select(
         "fingerprint", F.coalesce("root", "node").alias("component_id")

@@ -86,6 +86,11 @@ def test_a_fingerprint_visits_every_anchor_in_reach(frame):
     assert bag(code.anchors_within(points, 3)) == bag(expected)
 
 
+def test_the_longer_code_is_chosen_once_anchors_get_crowded():
+    counts = [0, 10**6, 10**9, 3 * 10**10, 10**12]
+    assert [HammingCode.cheapest(count, 2).parity_bits for count in counts] == [5, 5, 5, 6, 6]
+
+
 def test_components_span_many_blocks(frame):
     chain = random.Random(2).sample(range(-100, 200), 300)
     links = [*zip(chain[:150], chain[1:150]), *((chain[150], node) for node in chain[150:])]
