@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from promptframe.llm.chunks import gathered
 from promptframe.llm.frames import store
 from promptframe.operators.relational import lookup
 
@@ -28,7 +29,8 @@ def connected_components(links: DataFrame, links_per_block: int = LINKS_PER_BLOC
     ends = [F.col(name).cast("long") for name in links.columns]
     oriented = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     links = store(oriented.where("node != root"), "links")
-    tasks = max(1, math.ceil(links.count() / links_per_block))
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(links.count() / links_per_block))
     stars = _contract(links.coalesce(tasks), links_per_block)
     while not _is_settled(stars):
         shortened = _skip_to_grandparents(stars).repartition(tasks, "node")
@@ -52,14 +54,7 @@ def _is_settled(links: DataFrame) -> bool:
 
 def _contract(links: DataFrame, links_per_block: int) -> DataFrame:
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block: list[pa.RecordBatch] = []
-        for batch in batches:
-            block.append(batch)
-            if sum(map(len, block)) >= links_per_block:
-                yield _as_stars(pa.Table.from_batches(block))
-                block = []
-        if block:
-            yield _as_stars(pa.Table.from_batches(block))
+        return map(_as_stars, gathered(batches, links_per_block))
 
     return store(links.mapInArrow(contract, "node long, root long"), "stars")
 
