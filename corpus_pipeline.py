@@ -1,7 +1,9 @@
 """Turn raw documents into token ids for training: filter, deduplicate, decontaminate, encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the datasets, and
-works on all that the stage before it kept. All but the last return the columns of their input.
+works on all that the stage before it kept. All but the last return the columns of their input,
+extra ones of any name included. Every stage reads whole texts, however long, and turns an empty
+table into an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,30 +20,50 @@ from promptframe.llm.simhash import drop_near_duplicates
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a ranker, trained on the labels, rejects."""
+    """Drop the documents that a ranker, trained on the labels, rejects.
+
+    Only the text decides, and a null one counts as empty, so copies stay or go together. A score
+    exactly at the threshold stays. Unless both labels occur among the documents, all stay.
+    """
     prefer_small_batches(spark)
     return filter_by_classifier(docs, read_table(spark, sf_dir, "labels"))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, too repetitive or outliers in their group."""
+    """Drop the documents that are too short, too repetitive or outliers in their group.
+
+    Null and empty texts go. A null language or source is a group like any other, and ids play no
+    part. A ratio exactly at its threshold stays, and repeated rows stay or go together.
+    """
     return filter_by_rules(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null and wordless texts form one group, and a repeated row stays at most once. A row with a null
+    id stays only if no row with an id has its fingerprint.
+    """
     prefer_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the contaminated documents, and cut benchmark passages out of the others."""
+    """Drop the contaminated documents, and cut benchmark passages out of the others.
+
+    A document is contaminated from exactly a twentieth of its words on. Texts without a hit, null
+    and empty ones included, stay unchanged. Repeated rows and null ids are treated like any other.
+    """
     prefer_small_batches(spark)
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document's token ids, their number, and whether they decode to its text."""
+    """Return each document's token ids, their number, and whether they decode to its text.
+
+    Every row gives one row, even if it is repeated or has a null id. Null and empty texts have no
+    tokens.
+    """
     prefer_small_batches(spark)
     return docs.withColumn("tokens", default_tokenizer(spark).round_trip("text")).select(
         "doc_id",

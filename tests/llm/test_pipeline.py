@@ -1,12 +1,14 @@
 """The pipeline catches planted faults and leaves clean documents alone."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from promptframe.llm.bpe import default_tokenizer
 from promptframe.llm.datasets import SCHEMAS, read_table
 from promptframe.llm.frames import store
 from tests.llm.support import corpus, prose, with_extras
+from tests.support import bag
 
 PASSAGE = " ".join(f"question{n}" for n in range(20))
 CLEAN = {n: prose(n, 150) for n in range(60)}
@@ -19,6 +21,18 @@ PLANTED = {
     73: f"{prose(73, 150)} {PASSAGE}",
     74: f"{prose(74, 500)} {PASSAGE}",
 }
+STAGES = dict(corpus_pipeline.STAGES)
+ODD_ROWS = {
+    "null id": (None, prose(100, 150), "en", "web", 0),
+    "null metadata": (101, prose(101, 150), None, None, None),
+    "null text": (102, None, "en", "web", 0),
+    "empty text": (103, "", "en", "web", 0),
+    "all null": (None,) * 5,
+    "long": (104, prose(104, 400_000), "en", "web", 0),
+    "twin": (105, prose(105, 150), "en", "web", 0),
+    "later twin": (106, prose(105, 150), "en", "web", 0),
+}
+WORDLESS = {"null text", "empty text", "all null"}
 
 
 @pytest.fixture
@@ -46,6 +60,43 @@ def test_each_stage_removes_its_own_cases(spark, data_dir):
     assert left == [{70, 71, 72, 73, 74}, {71, 72, 73, 74}, {73, 74}, {74}]
 
 
+@pytest.fixture
+def odd_docs(frame):
+    """Every odd row twice, with columns named like the stages' own or hard to handle."""
+    rows = [(*row, case) for case, row in ODD_ROWS.items()] * 2
+    docs = frame(f"{SCHEMAS['documents']}, odd_case string", *rows)
+    names = ("Key", "count", "unwanted", "tokens", "n_tokens", "original", "row", "a.b c")
+    return with_extras(docs, *names).withColumn("tags", F.create_map(F.lit("k"), F.lit(1)))
+
+
+@pytest.mark.parametrize(
+    ("name", "dropped", "times"),
+    [
+        ("quality_classifier", set(), 2),
+        ("quality_rules", WORDLESS, 2),
+        ("near_duplicates", {"empty text", "all null", "later twin"}, 1),
+        ("decontamination", set(), 2),
+    ],
+)
+def test_odd_rows_in_the_filters(spark, data_dir, odd_docs, name, dropped, times):
+    kept = store(STAGES[name](spark, odd_docs, data_dir), name)
+    assert kept.dtypes == odd_docs.dtypes
+    rows = kept.collect()
+    assert sorted(row.odd_case for row in rows) == sorted([*ODD_ROWS.keys() - dropped] * times)
+    assert all(row[:5] == ODD_ROWS[row.odd_case] and row.Key == "Key" for row in rows)
+
+
+def test_odd_rows_are_all_encoded(spark, data_dir, odd_docs):
+    encoded = STAGES["bpe_encoding"](spark, odd_docs, data_dir)
+    expected = [(row[0], case in WORDLESS, True) for case, row in ODD_ROWS.items()] * 2
+    assert bag(encoded.select("doc_id", F.col("n_tokens") == 0, "decodes_back")) == bag(expected)
+
+
+@pytest.mark.parametrize("name", STAGES)
+def test_an_empty_table(spark, data_dir, name):
+    assert store(STAGES[name](spark, corpus(spark, []), data_dir), name).collect() == []
+
+
 def test_the_tokens_spell_the_clean_corpus(spark, data_dir):
     encoded = corpus_pipeline.run(spark, data_dir)
     assert encoded.where("NOT decodes_back").isEmpty()
