@@ -36,7 +36,7 @@ CORESET_PASSES = 5
 CELLS_PER_SHARD = 512
 CELLS_PER_FLUSH = 10_000
 
-_SUMS_SCHEMA = "cell int, size bigint, moved bigint, total array<double>"
+_SUMS_SCHEMA = "cell int, size bigint, total array<double>, marks array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -117,39 +117,44 @@ def fit_cells(points: Vectors, settings: CellSettings) -> tuple[DataFrame, DataF
 
     # Throughout, ``means`` holds the means of the cells that ``centres`` assigns the points to.
     centres = Centres(_seed_centres(points, count, square_sum, cells, settings), cells, settings)
-    means = _lloyd_pass(points, centres, None)
+    means, marks = _lloyd_pass(points, centres)
     for _ in range(settings.max_passes - 1):
-        next_means = _lloyd_pass(points, means, centres)
-        moved = sum(cell.moved for cell in next_means.rows.select("moved").collect())
+        next_means, next_marks = _lloyd_pass(points, means)
+        moved = next_marks.exceptAll(marks).count()
         logger.info("%d of %d rows lie nearer to another cell's mean", moved, count)
         if moved <= (1 - settings.settled_share) * count:
             break
-        centres, means = means, next_means
+        centres, means, marks = means, next_means, next_marks
     else:
         raise RuntimeError(f"The cells have not settled after {settings.max_passes} passes")
     members = centres.assign(points, "cell").withColumn("cell", F.col("cell")[0])
     return members.drop("_square"), means.rows.select("cell", "size", "centre")
 
 
-def _lloyd_pass(points: Vectors, centres: Centres, earlier: Centres | None) -> Centres:
-    """Average the points by nearest centre, and count those that ``earlier`` put elsewhere."""
-    dimension = centres.settings.dimension
-    assigned, moved = centres.assign(points, "_cells"), F.lit(True)
-    if earlier:
-        assigned = earlier.assign(replace(points, rows=assigned), "_earlier_cells")
-        moved = F.col("_cells") != F.col("_earlier_cells")
-    singles = assigned.select(
-        F.col("_cells")[0].alias("cell"),
+def _lloyd_pass(points: Vectors, centres: Centres) -> tuple[Centres, DataFrame]:
+    """Average the points by nearest centre.
+
+    Also returns one mark per point, a hash of its key and its cell. Comparing the marks of two
+    passes shows which points moved, without assigning them again or storing their vectors.
+    """
+    dimension, cell = centres.settings.dimension, F.col("_cells")[0]
+    singles = centres.assign(points, "_cells").select(
+        cell.alias("cell"),
         F.lit(1).alias("size"),
-        moved.cast("int").alias("moved"),
         F.col(points.vector).alias("total"),
+        F.array(F.xxhash64(points.key, cell)).alias("marks"),
+    )
+    partial = materialize(
+        singles.mapInArrow(lambda batches: _add_up(batches, dimension), _SUMS_SCHEMA)
     )
-    partial = singles.mapInArrow(lambda batches: _add_up(batches, dimension), _SUMS_SCHEMA)
-    totals = partial.repartition("cell").mapInArrow(
-        lambda batches: _add_up(batches, dimension, math.inf), _SUMS_SCHEMA
+    totals = (
+        partial.withColumn("marks", F.array().cast("array<bigint>"))
+        .repartition("cell")
+        .mapInArrow(lambda batches: _add_up(batches, dimension, math.inf), _SUMS_SCHEMA)
     )
     centre = F.transform("total", lambda x: x / F.col("size")).alias("centre")
-    return Centres(totals.select("cell", "size", "moved", centre), centres.count, centres.settings)
+    means = Centres(totals.select("cell", "size", centre), centres.count, centres.settings)
+    return means, partial.select(F.explode("marks"))
 
 
 def _add_up(
@@ -157,19 +162,21 @@ def _add_up(
 ) -> Iterator[pa.RecordBatch]:
     """Sum a task's rows by cell, passing the sums on whenever ``flush_at`` cells have gathered."""
     sums: dict[int, np.ndarray] = {}
+    marks: dict[int, list[pa.Array]] = {}
 
     def flush() -> pa.RecordBatch:
         cells, table = np.array(list(sums), np.int32), np.stack(list(sums.values()))
+        pooled = [pa.concat_arrays(marks.pop(cell)).to_numpy() for cell in sums]
         sums.clear()
-        columns = [cells, *table[:, :2].T.astype(np.int64), from_matrix(table[:, 2:])]
-        return pa.record_batch(columns, ["cell", "size", "moved", "total"])
+        columns = [cells, table[:, 0].astype(np.int64), from_matrix(table[:, 1:]), pa.array(pooled)]
+        return pa.record_batch(columns, ["cell", "size", "total", "marks"])
 
     for batch in batches:
-        counts = np.column_stack([batch["size"], batch["moved"]])
-        vectors = to_matrix(batch["total"], dimension)
+        sizes, vectors = batch["size"].to_numpy(), to_matrix(batch["total"], dimension)
         for cell, members in rows_by_number(batch["cell"]):
-            added = np.r_[counts[members].sum(0), vectors[members].sum(0, dtype=np.float64)]
+            added = np.r_[sizes[members].sum(), vectors[members].sum(0, dtype=np.float64)]
             sums[cell] = sums.get(cell, 0) + added
+            marks.setdefault(cell, []).append(batch["marks"].take(members).flatten())
         if len(sums) >= flush_at:
             yield flush()
     if sums:

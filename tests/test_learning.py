@@ -120,6 +120,20 @@ def test_cells_that_do_not_settle_are_an_error(frame):
         clustering.fit_cells(points, CellSettings(2, settled_share=1, max_passes=2))
 
 
+def test_a_pass_assigns_each_point_once(frame, monkeypatch):
+    used, assign = [], clustering.Centres.assign
+
+    def recording(centres, *arguments):
+        used.append(centres)
+        return assign(centres, *arguments)
+
+    monkeypatch.setattr(clustering.Centres, "assign", recording)
+    points = Vectors(frame(POINTS, *((n, [n, n % 3]) for n in range(30))), "id", "embeddings")
+    clustering.fit_cells(points, CellSettings(2))
+    *passes, result = used
+    assert len(set(passes)) == len(passes) > 1 and result is passes[-2]
+
+
 def test_only_the_first_approximate_search_scans_exactly(spark, frame, namespace, monkeypatch):
     name, points = f"{namespace}.cells", frame(POINTS, *((n, [n, n % 3]) for n in range(30)))
     asked = Vectors(points.toDF("q", "v"), "q", "v")
