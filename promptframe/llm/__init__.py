@@ -8,6 +8,9 @@ Each operator takes and returns DataFrames:
 - ``quality_rules``: reject outliers by thresholds that adapt to each language and source
 - ``language_model``: train a maximum-entropy language model and score texts with it
 - ``licenses``: find license notices by a set-containment join
+- ``secret_scan``: find and redact credentials by their shape and their entropy
+- ``spelling``: group rare spellings under the common word that they vary
+- ``filter_audit``: show what each filter removes in every order, and its fair share of it
 - ``simhash``: group near duplicates
 - ``decontamination``: find and cut benchmark passages
 - ``bpe``: encode texts as token ids and decode them

@@ -8,10 +8,12 @@ from promptframe.llm.bpe import default_tokenizer
 from promptframe.llm.chunks import prefer_small_batches
 from promptframe.llm.datasets import read_corpus, read_table
 from promptframe.llm.decontamination import find_contamination
+from promptframe.llm.filter_audit import FilterAudit, common_filters
 from promptframe.llm.language_model import train_language_model
 from promptframe.llm.licenses import scan_licenses, sorted_labels
 from promptframe.llm.quality_ranker import classify_documents
 from promptframe.llm.quality_rules import judge_documents
+from promptframe.llm.secret_scan import RULES, scan_secrets
 from promptframe.llm.sharding import assign_shards
 from promptframe.llm.simhash import group_near_duplicates
 from promptframe.workspace import new_folder
@@ -152,6 +154,68 @@ def kd_tree_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report where each document holds credentials, by their shape or by their entropy."""
+    shapes = [rule.name for rule in RULES]
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        each = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    return scan_secrets(_texts(spark, data_dir)).select(
+        "doc_id",
+        *(F.array_size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in shapes),
+        F.sha2(listed(of_kind(*shapes)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def filter_interaction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per source what five filters remove at every step of each of their 120 orders."""
+    documents = read_corpus(spark, data_dir, "documents")
+    audit = FilterAudit(documents, read_table(spark, data_dir, "labels"), common_filters())
+    return audit.steps().drop("filter")
+
+
+FILTER_INTERACTION_AUDIT_SQL = r"""
+WITH RECURSIVE orders(filter_order) AS (
+    SELECT '' UNION ALL
+    SELECT filter_order || letter FROM orders
+    JOIN unnest(['A', 'B', 'C', 'D', 'E']) AS filters(letter) ON NOT contains(filter_order, letter)
+), texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS whole,
+           regexp_extract_all(whole, '[^ \t-\r]+') AS words
+    FROM documents
+), verdicts AS (
+    SELECT part, doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic,
+           [if(len(words) < 50, 'A', NULL),
+            if(100 * len(list_distinct(words)) < 65 * len(words), 'B', NULL),
+            if(100 * len(regexp_extract_all(whole, '[A-Z]')) > 5 * length(whole), 'C', NULL),
+            if(regexp_matches(whole, '[#$%&*|]'), 'D', NULL),
+            if(doc_id > min(doc_id) OVER (PARTITION BY whole), 'E', NULL)] AS failed
+    FROM texts
+), runs AS (
+    SELECT *, [instr(filter_order, letter) FOR letter IN failed IF letter IS NOT NULL] AS fails_at,
+           coalesce(list_min(fails_at), 6) AS gone_at, unnest([1, 2, 3, 4, 5]) AS step
+    FROM (SELECT part, good, toxic, failed, count(*) AS n FROM verdicts GROUP BY ALL)
+    JOIN orders ON length(filter_order) = 5
+), steps AS (
+    SELECT part, filter_order, step, sum(if(gone_at > step, n, 0))::BIGINT AS kept,
+           sum(if(gone_at = step, n, 0))::BIGINT AS removed,
+           sum(if(gone_at < step AND list_contains(fails_at, step), n, 0))::BIGINT AS redundant,
+           sum(if(fails_at = [step], n, 0))::BIGINT AS unique_fails,
+           sum(if(gone_at = step AND good, n, 0))::BIGINT AS good_lost,
+           sum(if(gone_at = step AND toxic, n, 0))::BIGINT AS toxic_lost
+    FROM runs GROUP BY ALL
+)
+SELECT *, (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley FROM steps
+"""
+
+
 def _fold_of(id_column: str, folds: int) -> Column:
     """Deal ids into folds by the CRC-32 of their digits, which any other tool can repeat."""
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % folds
