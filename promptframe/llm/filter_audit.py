@@ -7,6 +7,7 @@ these counts. The orders through an edge are those that reach its start times th
 end, so weighting the edges by that product gives a filter's Shapley value without listing orders.
 """
 
+import json
 import math
 import operator
 from collections.abc import Mapping, Sequence
@@ -18,13 +19,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promptframe.functions.common import evaluate_once
-from promptframe.llm.frames import store
+from promptframe.llm.frames import store, unbounded
 from promptframe.session import literal_rows
 
 # These bound the lattice at 5,120 edges, and the broadcast list of steps at 322,560 rows.
 MAX_FILTERS = 10
 MAX_ORDERED_FILTERS = 8
 
+_LATTICE_TYPE = "array<array<int>>"
+
 
 class LaterCopy(NamedTuple):
     """A filter that fails a document if one with a smaller ``doc_id`` has the same ``content``."""
@@ -103,11 +106,11 @@ class FilterAudit:
     def edges(self) -> DataFrame:
         """Return a row per part and edge: ``state``, ``filter``, ``orders`` and these counts.
 
-        - ``kept`` after the filter, ``removed`` by it, and of those ``good_lost`` and ``toxic_lost``
+        - ``kept`` after the filter and ``removed`` by it; of those, ``good_lost``, ``toxic_lost``
         - ``redundant``: the documents that fail it but were removed earlier
         - ``unique_fails``: those that fail it and no other
         """
-        lattice = F.lit([list(edge) for edge in lattice_edges(len(self.names))])
+        lattice = F.from_json(F.lit(json.dumps(lattice_edges(len(self.names)))), _LATTICE_TYPE)
         state, applied, orders = (F.col("edge")[place] for place in range(len(Edge._fields)))
         failed, bit = F.col("failed"), F.call_function("shiftleft", F.lit(1), applied)
         arrives, fails = failed.bitwiseAND(state) == 0, failed.bitwiseAND(bit) != 0
@@ -189,7 +192,7 @@ def _verdicts(documents: DataFrame, filters: Filters, part: str) -> DataFrame:
     rows = stored = store(rows, "filter_verdicts") if digests else rows
     for bit in digests:
         digest = f"digest_{bit}"
-        firsts = stored.groupBy(digest).agg(F.min("doc_id").alias("doc_id"))
+        firsts = unbounded(stored.groupBy(digest).agg(F.min("doc_id").alias("doc_id")))
         # The id is part of the join's key, so the copies of one text spread over all tasks.
         marked = rows.join(firsts.withColumn("is_first", F.lit(True)), [digest, "doc_id"], "left")
         is_copy = F.isnull("is_first") & F.isnotnull("doc_id") & F.isnotnull(digest)
@@ -205,5 +208,5 @@ def _tally(verdicts: DataFrame, labels: DataFrame) -> DataFrame:
         F.bool_or(F.col("toxic") == 1).alias("toxic"),
     )
     counts = (F.count_if(mark).alias(mark) for mark in ("good", "toxic"))
-    labelled = verdicts.join(marks.hint("rebalance"), "doc_id", "left")
+    labelled = verdicts.join(unbounded(marks.hint("rebalance")), "doc_id", "left")
     return labelled.groupBy("part", "failed").agg(F.count("*").alias("documents"), *counts)

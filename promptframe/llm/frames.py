@@ -26,6 +26,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def unbounded(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the corpus, so that it is never broadcast.
+
+    Spark would go by the size of its files, and narrow rows take many times that in memory.
+    """
+    return rows.hint("merge")
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """Return a name for a working column that no column of ``rows`` has."""
     taken = {column.lower() for column in rows.columns}

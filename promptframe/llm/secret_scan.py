@@ -53,7 +53,7 @@ ALLOW_LIST = (
     # Words, identifiers and paths: lower-case or capitalised parts, each with a short number.
     "^(?:[A-Z]{0,5}+[a-z]{2,}+[0-9]{0,4}+|[/_+-]v?[0-9]{0,4}+)++$",
     # UUIDs.
-    r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
+    "(?i)^[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
     # Integrity hashes of public files.
     "^sha(?:1|256|384|512)-",
     # Placeholders, and alphabets that are written out.

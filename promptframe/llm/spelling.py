@@ -10,11 +10,11 @@ import string
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promptframe.llm.frames import store
+from promptframe.llm.frames import store, unbounded
 from promptframe.llm.trie_search import one_edit_pairs
 
 # The ASCII letters and the block of Latin-1 that holds the accented ones.
-LETTERS = r"A-Za-zÀ-ÿ"
+LETTERS = "A-Za-zÀ-ÿ"
 MIN_LENGTH = 6
 MIN_COUNT = 5
 DOMINANCE = 5
@@ -38,6 +38,7 @@ def count_words(
 ) -> DataFrame:
     """Return each ``word`` that is long and frequent enough, with its number of rows ``n``."""
     counts = occurrences.groupBy("word").agg(F.count("*").alias("n"))
+    # As one condition, the length is measured for each distinct word and not for each occurrence.
     is_wanted = F.when(F.col("n") >= min_count, F.length("word") >= min_length)
     return counts.where(is_wanted)
 
@@ -63,7 +64,7 @@ def group_variants(vocabulary: DataFrame, dominance: float = DOMINANCE) -> DataF
     proper = vocabulary.where((F.col("word") != "") & (F.col("n") > 0))
     words = store(proper.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
     forms = store(_with_forms(words, one_edit_pairs(words), dominance), "spelling_forms")
-    rooted = forms.join(_roots(forms, dominance), "word", "left")
+    rooted = forms.join(unbounded(_roots(forms, dominance)), "word", "left")
     root = F.coalesce("root", "word").alias("root")
     return rooted.select("word", "form", root, "n", "n_near", "form_n")
 
@@ -75,7 +76,7 @@ def spelling_variants(documents: DataFrame) -> DataFrame:
 
 def _with_forms(words: DataFrame, pairs: DataFrame, dominance: float) -> DataFrame:
     both_ways = F.explode(F.create_map("word", "near", "near", "word")).alias("word", "near")
-    counted = pairs.select(both_ways).join(words.toDF("near", "near_n"), "near")
+    counted = pairs.select(both_ways).join(unbounded(words.toDF("near", "near_n")), "near")
     neighbourhoods = counted.groupBy("word").agg(
         F.count("*").alias("n_near"),
         F.max("near_n").alias("form_n"),
@@ -83,7 +84,7 @@ def _with_forms(words: DataFrame, pairs: DataFrame, dominance: float) -> DataFra
     )
     dominates = F.col("form_n") >= dominance * F.col("n")
     chosen = {name: F.when(dominates, F.col(name)) for name in ("form", "form_n")}
-    joined = words.join(neighbourhoods, "word", "left")
+    joined = words.join(unbounded(neighbourhoods), "word", "left")
     return joined.withColumns(chosen).fillna(0, "n_near")
 
 
@@ -94,7 +95,7 @@ def _roots(forms: DataFrame, dominance: float) -> DataFrame:
     longest_chain, reach = math.log(spread or 1, dominance), 1
     links = variants.select("word", F.col("form").alias("root"))
     while reach < longest_chain:
-        further = links.join(links.toDF("root", "beyond"), "root", "left")
+        further = links.join(unbounded(links.toDF("root", "beyond")), "root", "left")
         links = store(further.select("word", F.coalesce("beyond", "root").alias("root")), "roots")
         reach *= 2
     return links

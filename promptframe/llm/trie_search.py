@@ -19,7 +19,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promptframe.llm.frames import store
+from promptframe.llm.frames import store, unbounded
 from promptframe.operators.relational import union_all
 
 logger = logging.getLogger(__name__)
@@ -66,7 +66,7 @@ def trie_levels(words: DataFrame) -> Iterator[DataFrame]:
         inner = edges.where("NOT is_leaf").withColumn("letter", F.left("label", F.lit(1)))
         if inner.isEmpty():
             return
-        below = by_letter.join(inner, ["node", "letter"]).select(
+        below = by_letter.join(unbounded(inner), ["node", "letter"]).select(
             F.concat("node", "label").alias("node"), _after("rest", F.length("label")).alias("rest")
         )
         members = store(below, "trie_members")
@@ -101,7 +101,7 @@ def _advance(states: DataFrame, edges: DataFrame) -> DataFrame:
         .when(has_edit | ((surplus == 0) & (label > ahead)), None)
         .when(rest_agrees, 1)
     )
-    moved = states.join(edges, "node").select(
+    moved = states.join(unbounded(edges), "node").select(
         "word",
         (position + F.length(F.when(is_exact, label).otherwise(ahead))).alias("position"),
         F.concat("node", label).alias("node"),
