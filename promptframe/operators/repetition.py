@@ -1,8 +1,8 @@
-"""Ask a model about each row again and again until that row is done."""
+"""Go to a model in several passes: until each row is done, or one instalment at a time."""
 
 import itertools
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,13 +10,27 @@ from pyspark.sql import functions as F
 
 from promptframe.operators.inference import RecordedModel
 from promptframe.operators.relational import number_rows, page_of, union_all
-from promptframe.workspace import materialize
+from promptframe.workspace import materialize, new_folder
 
 logger = logging.getLogger(__name__)
 
 Ask = Callable[[DataFrame], DataFrame]
 
 
+def instalments(rows: DataFrame, key: str, count: int) -> Iterator[DataFrame]:
+    """Deal all rows by ``key`` into ``count`` folders, so that each part scans only its own."""
+    if count < 2:
+        yield from [rows] * count
+        return
+    spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "instalments")
+    dealt = rows.withColumn("_instalment", F.pmod(F.xxhash64(key), F.lit(count)))
+    dealt.hint("rebalance", "_instalment").write.partitionBy("_instalment").parquet(folder)
+    stored = spark.read.schema(dealt.schema).parquet(folder)
+    for number in range(count):
+        logger.info("Instalment %d of %d", number + 1, count)
+        yield stored.where(F.col("_instalment") == number).drop("_instalment")
+
+
 def ask_until_done(rows: DataFrame, ask: Ask, max_rounds: int | None) -> DataFrame:
     """Apply ``ask`` to the rows that are not done until none is left, and return all rows.
 

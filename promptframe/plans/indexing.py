@@ -1,8 +1,8 @@
 """Embed and index table descriptions, and keep them in step with their changes."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,8 +22,11 @@ from promptframe.operators.relational import with_keys
 from promptframe.operators.table_metadata import permanent_tables
 from promptframe.plans.catalog_docs import store_descriptions
 from promptframe.sources.batch_tables import BatchTable, KeyedTable
+from promptframe.sources.catalog import table_properties
+from promptframe.sources.embedding_cache import EmbeddingCache
+from promptframe.sources.staging import finish_switch
 from promptframe.sources.tables import replace_table
-from promptframe.sources.tracking import CHANGE_TRACKING
+from promptframe.sources.tracking import CHANGE_TRACKING, follow_changes
 from promptframe.sources.vector_index import IndexSettings, VectorIndex
 from promptframe.workspace import materialize
 
@@ -31,11 +34,39 @@ CATALOG_INDEX_TABLES = ("descriptions", "embedded_descriptions", "description_in
 
 
 def embed_descriptions(
-    descriptions: DataFrame, embedder: Embedder, table: str, policy: CallPolicy = CallPolicy()
+    descriptions: DataFrame,
+    embedder: Embedder,
+    table: str,
+    policy: CallPolicy = CallPolicy(),
+    cache: EmbeddingCache | None = None,
 ) -> DataFrame:
     """Replace ``table`` by the descriptions with new ``embeddings``, as after a change of model."""
-    embedded = embed_text(_texts(descriptions), "table_description", embedder, policy=policy)
-    return replace_table(embedded, table, {**CHANGE_TRACKING, "embedder": embedder.name})
+    return _store_embedded(_texts(descriptions), embedder, table, policy, cache)
+
+
+def switch_embedder(
+    spark: SparkSession,
+    table: str,
+    embedder: Embedder,
+    added: Mapping[str, Column] | None = None,
+    policy: CallPolicy = CallPolicy(),
+    cache: EmbeddingCache | None = None,
+) -> DataFrame:
+    """Embed a stored table's descriptions anew, and give it the ``added`` columns.
+
+    The indexes that are bound to the table keep their names and take over its embedder, dimension
+    and columns. Each serves the old embedder until its last step, and from then on refuses it.
+
+    After a stop, call this again. If the table had switched, only its indexes are finished and no
+    text is sent. With a ``cache``, a stop during the embedding costs few calls too.
+    """
+    finish_switch(spark, table)
+    rows, added = spark.table(table), dict(added or {})
+    has_switched = _space_of(embedder).items() <= table_properties(spark, table).items()
+    if has_switched and added.keys() <= set(rows.columns):
+        follow_changes(spark, table)
+        return rows
+    return _store_embedded(rows.withColumns(added), embedder, table, policy, cache)
 
 
 def index_descriptions(
@@ -250,6 +281,25 @@ def find_drift(
     )
 
 
+def _store_embedded(
+    rows: DataFrame,
+    embedder: Embedder,
+    table: str,
+    policy: CallPolicy,
+    cache: EmbeddingCache | None,
+) -> DataFrame:
+    if cache:
+        run = cache.embed(rows, "table_description", embedder, policy=policy)
+        embedded = run.rows.drop("cached")
+    else:
+        embedded = embed_text(rows, "table_description", embedder, policy=policy)
+    return replace_table(embedded, table, {**CHANGE_TRACKING, **_space_of(embedder)})
+
+
+def _space_of(embedder: Embedder) -> dict[str, str]:
+    return {"embedder": embedder.name, "dimension": str(embedder.dimension)}
+
+
 def _upsert_any(table: KeyedTable, rows: DataFrame) -> None:
     computed = materialize(rows)
     if not computed.isEmpty():

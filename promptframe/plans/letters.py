@@ -1,8 +1,6 @@
 """Have a model write wish letters for pairs of a first name and a gift theme."""
 
-import logging
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Literal
 
@@ -12,15 +10,14 @@ from pyspark.sql.types import StructType
 
 from promptframe.functions.prompts import chat_messages, fill_template, instruction_prompt
 from promptframe.operators.inference import TextModel
+from promptframe.operators.repetition import instalments
 from promptframe.operators.sampling import draw_combinations
 from promptframe.plans.call_logs import STYLES, delivered_letters
 from promptframe.plans.vocabulary import listed_entries, store_list_calls, store_names, store_themes
 from promptframe.sources.batch_tables import BatchTable
 from promptframe.sources.catalog import ensure_namespace, qualify
 from promptframe.sources.tables import overwrite_table
-from promptframe.workspace import materialize, new_folder
-
-logger = logging.getLogger(__name__)
+from promptframe.workspace import materialize
 
 LETTER_SYSTEM = (
     "Write a short Christmas wish letter in the voice of the child named below, asking for"
@@ -167,20 +164,7 @@ def resume_generation(
         stored.append(missing.where(~is_new).select(schema.names))
 
     unwritten = missing.where(is_new).drop("letters")
-    for instalment in _instalments(unwritten, math.ceil(to_write / calls_per_commit)):
+    for instalment in instalments(unwritten, "request_id", math.ceil(to_write / calls_per_commit)):
         written = write_letters(instalment, model, brief)
         stored.append(written.where(F.isnull("error")).select(schema.names))
     return stored.read()
-
-
-def _instalments(requests: DataFrame, count: int) -> Iterator[DataFrame]:
-    """Deal the requests into one folder per instalment, so that each scans only its own."""
-    if not count:
-        return
-    spark, folder = requests.sparkSession, new_folder(requests.sparkSession, "instalments")
-    dealt = requests.withColumn("_instalment", F.pmod(F.xxhash64("request_id"), F.lit(count)))
-    dealt.hint("rebalance", "_instalment").write.partitionBy("_instalment").parquet(folder)
-    stored = spark.read.schema(dealt.schema).parquet(folder)
-    for number in range(count):
-        logger.info("Writing letters, part %d of %d", number + 1, count)
-        yield stored.where(F.col("_instalment") == number).drop("_instalment")

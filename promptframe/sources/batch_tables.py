@@ -11,6 +11,7 @@ by pointing the view at new storage.
 """
 
 import hashlib
+import math
 import uuid
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple, Self
@@ -22,6 +23,7 @@ from pyspark.sql.types import StructType
 from promptframe.operators.relational import BROADCAST_KEYS, union_all, with_updates
 from promptframe.sources.catalog import (
     STORAGE_SUFFIX,
+    annotate_table,
     conform,
     namespace_details,
     properties_clause,
@@ -100,6 +102,15 @@ class BatchTable:
         """Return the rows of all batches committed so far."""
         return self._scan(self.batches())
 
+    def read_range(self, first: int, last: float = math.inf) -> DataFrame:
+        """Return the rows of the batches numbered ``first`` to ``last``, counting from 1."""
+        return self._scan([batch for batch in self.batches() if first <= batch.number <= last])
+
+    def annotate(self, **properties: str) -> None:
+        """Add to the table's ``properties``. They last until it is replaced."""
+        annotate_table(self.spark, self.storage, properties=properties)
+        self.properties.update(properties)
+
     @classmethod
     def _with_new_storage(
         cls, spark: SparkSession, name: str, schema: StructType, properties: Mapping[str, str]
@@ -173,9 +184,12 @@ class KeyedTable(BatchTable):
         if updates > BROADCAST_KEYS and updates > CROWDED_SHARE * self._scan(committed[:1]).count():
             self._merge(committed)
 
-    def read(self, with_deletes: bool = False) -> DataFrame:
-        """Return the current row of each key, or with ``with_deletes`` also the delete markers."""
-        rows = self._newest(self.batches())
+    def read(self, with_deletes: bool = False, without: Sequence[str] = ()) -> DataFrame:
+        """Return the current row of each key, or with ``with_deletes`` also the delete markers.
+
+        The columns in ``without`` are dropped before the rows are shuffled.
+        """
+        rows = self._newest(self.batches(), without)
         if with_deletes or not self._hides_deletes():
             return rows
         return rows.where("NOT is_deleted").drop(*BOOKKEEPING)
@@ -201,13 +215,13 @@ class KeyedTable(BatchTable):
         )
         return f"SELECT {shown} FROM ({newest})" + " WHERE NOT _newest.is_deleted" * bool(hidden)
 
-    def _newest(self, batches: Sequence[Batch]) -> DataFrame:
+    def _newest(self, batches: Sequence[Batch], without: Sequence[str] = ()) -> DataFrame:
         if len(batches) < 2:
-            return self._scan(batches)
+            return self._scan(batches).drop(*without)
         keys, versions = self._columns("key_columns"), self._columns("version_columns")
         scans = [self._scan([batch]).withColumn("batch", F.lit(batch.number)) for batch in batches]
-        current = with_updates(scans[0], union_all(scans[1:]), keys, [*versions, "batch"])
-        return current.drop("batch")
+        first, *later = (scan.drop(*without) for scan in scans)
+        return with_updates(first, union_all(later), keys, [*versions, "batch"]).drop("batch")
 
     def _merge(self, batches: Sequence[Batch]) -> None:
         if len(batches) < 2:

@@ -1,13 +1,21 @@
-"""Names, properties and schemas of catalog tables."""
+"""Names, properties, schemas and write stamps of catalog tables."""
 
 import re
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # Ends the name of a table that only holds the batches behind a view.
 STORAGE_SUFFIX = re.compile(r"_batches_[0-9a-f]{12}\b")
+# Ends the name of any table that only serves another one, and is left out of listings.
+HIDDEN_SUFFIX = re.compile(r"_(batches|staged|retired)_[0-9a-f]{12}$")
+
+_LAST_NAME_PART = re.compile(r"(?:^|\.)(`(?:[^`]|``)*`|[^.`]+)$")
+# What Spark leaves in a table's folder after a write, and keeps there during one.
+_DONE_MARKER = "_SUCCESS"
+_WORK_FOLDERS = "_temporary,.spark-staging-*"
 
 
 class SchemaMismatchError(ValueError):
@@ -24,6 +32,12 @@ def qualify(namespace: str, table: str) -> str:
     return f"{namespace}.{quote(table)}"
 
 
+def split_name(name: str) -> tuple[str, str]:
+    """Return a table's namespace, which is empty for a bare name, and its own name as written."""
+    last = _LAST_NAME_PART.search(name)
+    return name[: last.start()], last[1]
+
+
 def with_suffix(name: str, suffix: str) -> str:
     """Return the name of a companion table, whether or not ``name`` is quoted."""
     return f"{name[:-1]}{suffix}`" if name.endswith("`") else name + suffix
@@ -66,6 +80,36 @@ def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
     return dict(spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", {"name": name}).collect())
 
 
+def table_details(spark: SparkSession, name: str) -> dict[str, str]:
+    """Return a table's 'Provider', 'Location' and 'Comment', among others.
+
+    'Partitioned' is among them only if the table has partition columns.
+    """
+    printed = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [name]).collect()
+    labels = [row.col_name for row in printed]
+    details = {row[0]: row[1] for row in printed[labels.index("# Detailed Table Information") :]}
+    return {**details, "Partitioned": "true"} if "# Partition Information" in labels else details
+
+
+def write_stamp(spark: SparkSession, name: str) -> str | None:
+    """Return a text that changes with every finished write to a table of files.
+
+    It is None if the table is missing, a write is under way or has died midway, or the last writer
+    left no marker. Spark's readers hide these files, so the file system is asked directly.
+    """
+    try:
+        folder = table_details(spark, name)["Location"]
+    except AnalysisException as error:
+        if error.getCondition() == "TABLE_OR_VIEW_NOT_FOUND":
+            return None
+        raise
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{literal}/{{{_DONE_MARKER},{_WORK_FOLDERS}}}")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    times = {entry.getPath().getName(): entry.getModificationTime() for entry in found}
+    return f"{folder}@{times[_DONE_MARKER]}" if times.keys() == {_DONE_MARKER} else None
+
+
 def conform(rows: DataFrame, schema: StructType, name: str) -> DataFrame:
     """Put the columns of ``rows`` in the order of table ``name``, refusing any other difference."""
     offered, expected = (

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promptframe.operators.table_metadata import column_lines, permanent_tables, table_comments
 from promptframe.session import literal_rows
-from promptframe.sources.catalog import STORAGE_SUFFIX, qualify
+from promptframe.sources.catalog import HIDDEN_SUFFIX, qualify
 from promptframe.sources.datasets import SCHEMAS
 from promptframe.workspace import new_folder
 
@@ -31,7 +31,7 @@ def table_names(
     """List a namespace's permanent tables, or those of them that are in ``include``."""
     listed = spark.sql("SHOW TABLES IN IDENTIFIER(:name)", {"name": namespace}).collect()
     names = [row.tableName for row in listed if not row.isTemporary]
-    names = [name for name in names if not STORAGE_SUFFIX.search(name)]
+    names = [name for name in names if not HIDDEN_SUFFIX.search(name)]
     return [name for name in names if include is None or name in include]
 
 

@@ -1,8 +1,11 @@
-"""Create, overwrite and replace catalog tables, in the session's default format.
+"""Create, overwrite and replace catalog tables of plain files, such as Parquet.
+
+Wherever a write stops, the table has all of its old rows or all of its new ones, with its comment
+and properties; :mod:`promptframe.sources.staging` explains how. A table has one writer at a time.
 
 Every writer returns the stored table read back, so using the result repeats none of the work or
-the model calls that produced it. Indexes that follow a table are updated as part of its write;
-see :mod:`promptframe.sources.tracking`.
+the model calls that produced it. Indexes that are bound to a table are updated as part of its
+write; see :mod:`promptframe.sources.tracking`.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,15 +13,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from promptframe.session import session_settings
-from promptframe.sources.catalog import annotate_table, conform, qualify, table_properties
-from promptframe.sources.tracking import follow_changes, require_followable
-from promptframe.workspace import materialize
+from promptframe.sources.catalog import conform, qualify
+from promptframe.sources.staging import StagedRows, create_aside, current_name, finish_switch
+from promptframe.sources.tracking import tracked_write
 
 
 def read_table(spark: SparkSession, name: str, namespace: str | None = None) -> DataFrame:
     """Read a table by its qualified name, or by its bare name relative to ``namespace``."""
-    return spark.table(qualify(namespace, name) if namespace else name)
+    return spark.table(current_name(spark, qualify(namespace, name) if namespace else name))
 
 
 def create_table(
@@ -28,46 +30,28 @@ def create_table(
     properties: Mapping[str, str] | None = None,
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Write a new table. Fails if one of that name exists."""
-    rows.write.saveAsTable(name, mode="errorifexists", partitionBy=list(partition_by) or None)
-    annotate_table(rows.sparkSession, name, comment, properties)
+    """Write a new table in the session's default format. Fails if one of that name exists."""
+    finish_switch(rows.sparkSession, name)
+    create_aside(rows, name, comment, properties, partition_by)
     return rows.sparkSession.table(name)
 
 
 def overwrite_table(rows: DataFrame, name: str) -> DataFrame:
     """Replace a table's rows, keeping its schema, comment and properties. Creates a missing table.
 
-    The new rows are computed in full before the old ones are touched, so a job that fails on the
-    way leaves the table as it was, and ``rows`` may read the table that they replace.
+    ``rows`` may read the table that they replace.
 
     Raises:
         SchemaMismatchError: If the table has other columns or types.
     """
-    spark = rows.sparkSession
-    if not spark.catalog.tableExists(name):
-        return _first_write(rows, name)
-    staged = materialize(conform(rows, spark.table(name).schema, name))
-    require_followable(staged, name)
-    with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
-        staged.write.insertInto(name, overwrite=True)
-    follow_changes(spark, name)
-    return spark.table(name)
+    return _write(rows, name, {}, keep_layout=True)
 
 
 def replace_table(
     rows: DataFrame, name: str, properties: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Like :func:`overwrite_table`, but replace the schema too, and add ``properties``."""
-    spark = rows.sparkSession
-    if not spark.catalog.tableExists(name):
-        return _first_write(rows, name, properties)
-    comment = spark.catalog.getTable(name).description
-    kept, staged = table_properties(spark, name), materialize(rows)
-    require_followable(staged, name)
-    staged.write.saveAsTable(name, mode="overwrite")
-    annotate_table(spark, name, comment, {**kept, **(properties or {})})
-    follow_changes(spark, name)
-    return spark.table(name)
+    return _write(rows, name, properties or {}, keep_layout=False)
 
 
 def register_files(
@@ -77,15 +61,20 @@ def register_files(
     spark.catalog.createTable(name, path, "parquet", StructType.fromDDL(schema), comment)
 
 
-def _first_write(
-    rows: DataFrame, name: str, properties: Mapping[str, str] | None = None
+def _write(
+    rows: DataFrame, name: str, properties: Mapping[str, str], keep_layout: bool
 ) -> DataFrame:
-    """Register the table before filling it, so that a failed run leaves it empty but writable.
-
-    The other way round, files that a failed run leaves behind would block the table's name.
-    """
     spark = rows.sparkSession
-    spark.catalog.createTable(name, schema=rows.schema.toNullable())
-    rows.write.insertInto(name)
-    annotate_table(spark, name, properties=properties)
+    finish_switch(spark, name)
+    if not spark.catalog.tableExists(name):
+        create_aside(rows, name, properties=properties)
+        return spark.table(name)
+    if keep_layout:
+        rows = conform(rows, spark.table(name).schema, name)
+    staged = StagedRows.write(rows, name, keep_layout)
+    try:
+        with tracked_write(spark, name, staged.name, properties):
+            staged.publish(properties)
+    finally:
+        staged.discard()
     return spark.table(name)

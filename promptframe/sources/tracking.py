@@ -1,18 +1,22 @@
-"""Change tracking: a table that logs its own changes, and the indexes that follow it.
+"""Change tracking: a table that logs its own changes, and the indexes that are bound to it.
 
-The log begins with the table's rows as version 0 when the first index is bound to it. Each later
-write is compared with the state that the log leads to, not with the rows that it replaced. So
-wherever a job stops, the next write or :func:`follow_changes` finds all that the indexes lack.
+A write switches the table, then logs a version, then updates the indexes. Each step starts from
+what the next one has stored, so wherever a job stops, the next write or :func:`follow_changes`
+finds all that is missing. An index is rebuilt when its table gets other columns, or another
+``embedder`` or ``dimension`` in its properties, and stays searchable as it was until then.
+
+For a table that other jobs write, see :mod:`promptframe.streaming.following`.
 """
 
 import json
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from promptframe.operators.changes import apply_changes, diff_versions
-from promptframe.sources.batch_tables import BatchTable
-from promptframe.sources.catalog import annotate_table, conform, table_properties, with_suffix
+from promptframe.sources.catalog import annotate_table, table_properties, with_suffix, write_stamp
+from promptframe.sources.change_log import ChangeLog, vector_space
 from promptframe.sources.vector_index import IndexSettings, VectorIndex, require_primary_key
 
 # The property that allows indexes to follow a table.
@@ -23,69 +27,120 @@ LOG_SUFFIX = "_changes"
 def create_following_index(
     spark: SparkSession, source: str, name: str, settings: IndexSettings
 ) -> VectorIndex:
-    """Index the table ``source``, and bind the index so that it follows every later overwrite.
+    """Index the table ``source``, and bind the index so that it follows every later write.
 
     Raises:
-        ValueError: If the table is not marked for change tracking or has no primary key.
+        ValueError: If the table is not marked for change tracking, has no primary key, or names
+            another embedder or dimension than ``settings``.
     """
-    if not CHANGE_TRACKING.items() <= table_properties(spark, source).items():
+    properties = table_properties(spark, source)
+    if not CHANGE_TRACKING.items() <= properties.items():
         raise ValueError(f"{source} is not marked for change tracking")
-    rows, followers = spark.table(source), _followers(spark, source)
-    if followers:
-        version = follow_changes(spark, source)
-    else:
-        version, inserts = 0, rows.withColumn("change_type", F.lit("insert"))
-        BatchTable.replace(_stamped(inserts, 0), with_suffix(source, LOG_SUFFIX), key=settings.key)
-    index = VectorIndex.build(rows, name, settings, version)
-    _set_followers(spark, source, dict.fromkeys([*followers, name], version))
+    space, rows = declared_space(settings, properties), spark.table(source)
+    if (version := follow_changes(spark, source)) is None:
+        require_primary_key(rows, settings.key)
+        log_name, stamp = with_suffix(source, LOG_SUFFIX), write_stamp(spark, source)
+        version = ChangeLog.start(rows, log_name, settings.key, space, stamp).first_version
+    index = VectorIndex.build(rows, name, _in_space(settings, space), version)
+    index.table.annotate(followed_version=str(version))
+    followers = sorted({*_followers(spark, properties), name})
+    annotate_table(spark, source, properties={"followed_by": json.dumps(followers)})
     return index
 
 
-def require_followable(rows: DataFrame, source: str) -> None:
-    """Refuse new rows for a followed table if they have another schema or no primary key."""
-    spark = rows.sparkSession
-    if _followers(spark, source):
-        conform(rows, spark.table(source).schema, source)
-        require_primary_key(rows, change_log(spark, source).properties["key"])
-
-
 def follow_changes(spark: SparkSession, source: str) -> int | None:
-    """Log a followed table's rows as its next version and bring its indexes up to date.
+    """Log what has been written to a followed table and bring its indexes up to date.
 
-    The writers of :mod:`promptframe.sources.tables` call this themselves. Call it after a stop, or
+    The writers of :mod:`promptframe.sources.tables` do this themselves. Call it after a stop, or
     after writing the table by other means. Returns the version, or None if no index follows.
     """
-    followers = _followers(spark, source)
+    followers = _followers(spark, table_properties(spark, source))
     if not followers:
         return None
-    rows, log = spark.table(source), change_log(spark, source)
-    key, version = log.properties["key"], log.batches()[-1].number
-    logged = apply_changes(rows.limit(0), log.read(), key)
-    log.append(_stamped(diff_versions(logged, rows, key), version))
-    for name, applied in followers.items():
-        unseen = log.read().where(F.col("commit_version") > applied)
-        if not unseen.isEmpty():
-            VectorIndex(spark, name).apply(unseen)
-    _set_followers(spark, source, dict.fromkeys(followers, version))
-    return version
-
-
-def change_log(spark: SparkSession, source: str) -> BatchTable:
+    log = change_log(spark, source)
+    if log.holds(write_stamp(spark, source)):
+        for name in followers:
+            catch_up(log, name)
+        return log.version
+    with tracked_write(spark, source, source, {}):
+        return log.version + 1
+
+
+@contextmanager
+def tracked_write(
+    spark: SparkSession, source: str, incoming: str, properties: Mapping[str, str]
+) -> Iterator[None]:
+    """Enclose the step in which ``source`` gets ``properties`` and the rows of ``incoming``.
+
+    The rows are checked before it. After it they are logged, and the indexes follow.
+
+    Raises:
+        ValueError: If an index follows, and the rows lack its primary key or its vectors.
+    """
+    properties = {**table_properties(spark, source), **properties}
+    followers = _followers(spark, properties)
+    if not followers:
+        yield
+        return
+    log, rows, space = change_log(spark, source), spark.table(incoming), vector_space(properties)
+    stamp = write_stamp(spark, incoming)
+    if log.continues_with(rows, space):
+        previous = spark.table(source) if log.holds(write_stamp(spark, source)) else None
+        pending = log.compare(rows, previous)
+        yield
+        log.commit(pending, stamp)
+    else:
+        needed = {log.key, *(VectorIndex(spark, name).settings.vector for name in followers)}
+        if not needed <= set(rows.columns):
+            raise ValueError(f"The indexes of {source} need the columns {sorted(needed)}")
+        require_primary_key(rows, log.key)
+        yield
+        log = log.restart(spark.table(source), space, stamp)
+    for name in followers:
+        catch_up(log, name)
+
+
+def catch_up(log: ChangeLog, name: str, settings: IndexSettings | None = None) -> None:
+    """Bring an index to a log's newest version. ``settings`` are for one that is still missing."""
+    index = VectorIndex(log.spark, name) if log.spark.catalog.tableExists(name) else None
+    followed = int(index.table.properties.get("followed_version", -1)) if index else -1
+    newest = log.version
+    if followed == newest:
+        return
+    if not log.first_version <= followed < newest:
+        settings = _in_space(index.settings if index else settings, log.space)
+        followed = log.first_version
+        index = VectorIndex.build(log.first_rows(), name, settings, followed)
+    if followed < newest and not (unseen := log.since(followed)).isEmpty():
+        index.apply(unseen, label=f"versions up to {newest}")
+    index.table.annotate(followed_version=str(newest))
+
+
+def change_log(spark: SparkSession, source: str) -> ChangeLog:
     """Open the change feed of a followed table."""
-    return BatchTable(spark, with_suffix(source, LOG_SUFFIX))
+    return ChangeLog(spark, with_suffix(source, LOG_SUFFIX))
 
 
-def _stamped(changes: DataFrame, version: int) -> DataFrame:
-    return changes.withColumns(
-        {"commit_version": F.lit(version).cast("long"), "commit_timestamp": F.current_timestamp()}
-    )
+def declared_space(settings: IndexSettings, properties: Mapping[str, str]) -> dict[str, str]:
+    """Combine what an index's settings and its table's properties say about their vectors.
 
+    Raises:
+        ValueError: If they disagree.
+    """
+    of_table = vector_space(properties)
+    embedder = settings.embedder or of_table.get("embedder", "")
+    space = {"embedder": embedder, "dimension": str(settings.dimension)}
+    if not of_table.items() <= space.items():
+        raise ValueError(f"The table was embedded with {of_table}, not {space}")
+    return space
 
-def _followers(spark: SparkSession, source: str) -> dict[str, int]:
-    """Return the indexes that follow a table and still exist, with the last version of each."""
-    bound = json.loads(table_properties(spark, source).get("followed_by", "{}"))
-    return {name: version for name, version in bound.items() if spark.catalog.tableExists(name)}
 
+def _in_space(settings: IndexSettings, space: Mapping[str, str]) -> IndexSettings:
+    dimension = int(space.get("dimension", settings.dimension))
+    return replace(settings, embedder=space.get("embedder", settings.embedder), dimension=dimension)
 
-def _set_followers(spark: SparkSession, source: str, followers: dict[str, int]) -> None:
-    annotate_table(spark, source, properties={"followed_by": json.dumps(followers)})
+
+def _followers(spark: SparkSession, properties: Mapping[str, str]) -> list[str]:
+    """Return the indexes that a table's properties bind to it and that still exist."""
+    bound = json.loads(properties.get("followed_by", "[]"))
+    return [name for name in bound if spark.catalog.tableExists(name)]

@@ -42,7 +42,10 @@ class VectorIndex:
     """A keyed table of usable vectors, and beside it a quarantine table of the rejected rows."""
 
     def __init__(self, spark: SparkSession, name: str):
-        """Open an existing index."""
+        """Open an existing index. If it is rebuilt later, searches move on to the new one."""
+        self._open(spark, name)
+
+    def _open(self, spark: SparkSession, name: str) -> None:
         self.table = KeyedTable(spark, name)
         stored = {
             setting.removeprefix("index_"): value
@@ -111,6 +114,7 @@ class VectorIndex:
 
     def search(self, vector: Sequence[float], k: int, columns: Sequence[str] = ()) -> DataFrame:
         """Return ``rank``, key, ``columns`` and ``distance`` of the rows nearest to one vector."""
+        self._follow_rebuild()
         return nearest_to_vector(
             self._vectors(columns),
             vector,
@@ -136,8 +140,21 @@ class VectorIndex:
             ValueError: If the index was built with another embedder.
         """
         self.require_embedder(embedder)
+        embedded = Vectors(embed_text(queries, text, embedder, "_vector", policy), key, "_vector")
+        return self.search_vectors(embedded, embedder.name, k, columns, within)
+
+    def search_vectors(
+        self,
+        queries: Vectors,
+        embedder_name: str,
+        k: int,
+        columns: Sequence[str] = (),
+        within: Sequence[str] = (),
+    ) -> DataFrame:
+        """Like :meth:`search_text`, for queries that the named embedder has embedded already."""
+        self._require_space(embedder_name)
         return with_nearest(
-            Vectors(embed_text(queries, text, embedder, "_vector", policy), key, "_vector"),
+            queries,
             self._vectors([*within, *columns]),
             dimension=self.settings.dimension,
             k=k,
@@ -147,9 +164,7 @@ class VectorIndex:
 
     def require_embedder(self, embedder: Embedder) -> None:
         """Refuse an embedder other than the index's, whose vectors would not be comparable."""
-        own = self.settings.embedder
-        if (embedder.name, embedder.dimension) != (own, self.settings.dimension):
-            raise ValueError(f"{self.table.name} was embedded with {own!r}, not {embedder.name!r}")
+        self._require_space(embedder.name, embedder.dimension)
 
     def report(self) -> DataFrame:
         """Return key, ``status``, ``dimension`` and ``norm`` of every indexed or rejected row."""
@@ -160,6 +175,16 @@ class VectorIndex:
         )
         return indexed.union(self.rejected().select(key, "reason", dimension, F.lit(None)))
 
+    def _require_space(self, embedder_name: str, dimension: int | None = None) -> None:
+        self._follow_rebuild()
+        own = self.settings.embedder
+        if embedder_name != own or dimension not in (None, self.settings.dimension):
+            raise ValueError(f"{self.table.name} was embedded with {own!r}, not {embedder_name!r}")
+
+    def _follow_rebuild(self) -> None:
+        if not self.table.spark.catalog.tableExists(self.table.storage):
+            self._open(self.table.spark, self.table.name)
+
     def _vectors(self, columns: Sequence[str]) -> Vectors:
         key, vector = self.settings.key, self.settings.vector
         return Vectors(self.rows().select(key, vector, *columns), key, vector)

@@ -3,14 +3,17 @@
 import json
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from promptframe.models.base import Request
 from promptframe.models.lexical import WordCountEmbedder
@@ -51,6 +54,27 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def failing(rows: DataFrame) -> DataFrame:
+    """The same rows, but computing them stops with an error."""
+    return rows.repartition(2).where(F.assert_true(F.spark_partition_id() < 0, "stop").isNull())
+
+
+@contextmanager
+def stopped_at(owner: object, step: str, call: int = 1) -> Iterator[None]:
+    """Expect the block to reach a function or method for the n-th time, and stop the job there."""
+    original, calls = getattr(owner, step), []
+
+    def stop(*arguments, **options):
+        calls.append(step)
+        if len(calls) == call:
+            raise ConnectionAbortedError
+        return original(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionAbortedError):
+        patch.setattr(owner, step, stop)
+        yield
+
+
 def usable_vectors(data_dir: str, dataset: str, column: str) -> tuple[pd.DataFrame, np.ndarray]:
     """Read the rows of a dataset that have a usable vector, in key order, and those vectors."""
     rows = pd.read_parquet(f"{data_dir}/{dataset}.parquet")

@@ -9,15 +9,10 @@ from pyspark.sql import functions as F
 
 from promptframe import workspace
 from promptframe.session import session_settings
-from promptframe.sources import batch_tables, catalog, tables
+from promptframe.sources import batch_tables, catalog, staging, tables
 from promptframe.sources.batch_tables import BatchTable, KeyedTable
 from promptframe.sources.live_catalog import table_names
-from tests.support import bag
-
-
-def failing(rows):
-    """The same rows, but computing them stops with an error."""
-    return rows.repartition(2).where(F.assert_true(F.spark_partition_id() < 0, "stop").isNull())
+from tests.support import bag, failing, stopped_at
 
 
 def test_a_table_is_created_only_once(spark, frame, namespace):
@@ -70,6 +65,67 @@ def test_a_table_can_be_overwritten_from_itself(frame, namespace):
     assert bag(doubled) == bag([(2,)])
 
 
+@pytest.mark.parametrize("replaces", [False, True], ids=["overwrite", "replace"])
+@pytest.mark.parametrize(
+    ("partition_by", "stops"),
+    [
+        ((), [("_alter_table", 1, False), ("_alter_table", 2, True)]),
+        (("b",), [("_rename", 1, False), ("_rename", 3, True)]),
+        (("b",), [("annotate_table", 1, False), ("_rename", 2, False)]),
+    ],
+    ids=["plain", "between renames", "before renames"],
+)
+def test_a_stop_at_any_step_leaves_the_old_or_the_new_table(
+    spark, frame, namespace, replaces, partition_by, stops
+):
+    name, old = catalog.qualify(namespace, "t"), frame("a int, b string", (1, "x"))
+    new = frame("c double, a string", (0.5, "y")) if replaces else old.selectExpr("2 a", "'y' b")
+    added = {"model": "new"} if replaces else {}
+
+    def write():
+        tables.replace_table(new, name, added) if replaces else tables.overwrite_table(new, name)
+
+    def assert_holds(rows, properties):
+        stored, held_by = tables.read_table(spark, name), staging.current_name(spark, name)
+        assert (stored.dtypes, bag(stored)) == (rows.dtypes, bag(rows))
+        assert catalog.table_properties(spark, held_by) == {"team": "mail", **properties}
+        assert catalog.table_details(spark, held_by)["Comment"] == "kept"
+
+    tables.create_table(old, name, "kept", {"team": "mail"}, partition_by)
+    for step, call, has_switched in stops:
+        with stopped_at(staging, step, call):
+            write()
+        assert_holds(*((new, added) if has_switched else (old, {})))
+    write()
+    assert_holds(new, added)
+    assert table_names(spark, namespace) == ["t"]
+
+
+def test_rows_are_written_once_and_earlier_readers_keep_theirs(spark, frame, namespace):
+    name = f"spark_catalog.{namespace}.t"
+    frame("a int", (1,)).withMetadata("a", {"comment": "first"}).write.saveAsTable(name)
+    earlier = spark.table(name)
+    stored = tables.overwrite_table(frame("a int", (2,)).coalesce(1), name)
+    location = urlparse(spark.catalog.getDatabase(namespace).locationUri).path
+    assert len(list(Path(location).rglob("part-*"))) == len(earlier.inputFiles()) + 1
+    assert (bag(earlier), bag(stored)) == (bag([(1,)]), bag([(2,)]))
+    assert stored.schema["a"].metadata == {"comment": "first"}
+
+    spark.sql(f"INSERT INTO {name} VALUES (3)")
+    assert bag(spark.table(name)) == bag([(2,), (3,)])
+    assert len(spark.catalog.listTables(namespace, "t*")) == 1
+
+
+def test_other_formats_keep_their_options_and_views_are_refused(spark, frame, namespace):
+    name, rows = f"{namespace}.t", frame("a int, b string", (1, "x,y"))
+    rows.limit(0).write.saveAsTable(name, format="csv", sep=";", header=True)
+    assert bag(tables.overwrite_table(rows, name)) == bag(rows)
+    assert "a;b" in Path(urlparse(spark.table(name).inputFiles()[0]).path).read_text()
+    spark.sql(f"CREATE VIEW {namespace}.v AS TABLE {name}")
+    with pytest.raises(ValueError, match="not a table of plain files"):
+        tables.overwrite_table(rows, f"{namespace}.v")
+
+
 def test_batches_are_atomic_and_idempotent(spark, frame, namespace):
     rows, name = frame("a int", (1,), (2,)), catalog.qualify(namespace, "t")
     table = BatchTable.open_or_create(spark, name, rows.schema)
