@@ -30,7 +30,8 @@ class Embedder(Protocol):
 
     ``name`` identifies the vector space. It is stored with an index, which refuses to be searched
     with an embedder of another name. An embedder may limit its batches with ``texts_per_call``,
-    and is told the seconds that a call may take if ``embed`` has a parameter ``timeout``.
+    and is told the seconds that a call may take if ``embed`` has a parameter ``timeout``. Whatever
+    else changes its replies belongs in a mapping ``settings``, which a cache keeps apart.
     """
 
     name: str
@@ -42,3 +43,14 @@ class Embedder(Protocol):
 
 class PermanentError(Exception):
     """Raised by a client for a failure that trying again cannot cure, such as a refused prompt."""
+
+
+class OverloadedError(Exception):
+    """Raised by a client when the service has no room for a call, which slows the job down.
+
+    ``retry_after`` is the time in seconds that the service asks to be left alone, if it names one.
+    """
+
+    def __init__(self, status: int, retry_after: float | None = None):
+        super().__init__(status, retry_after)
+        self.status, self.retry_after = status, retry_after

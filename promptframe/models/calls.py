@@ -1,17 +1,20 @@
-"""Make a batch of model calls from one task, with bounded concurrency, time and retries."""
+"""Make the model calls of one task, with bounded concurrency, rate, time and retries."""
 
 import asyncio
 import inspect
+import math
 import random
 import threading
+import time
 from collections.abc import Awaitable, Callable, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
 from typing import Any, Literal
 
-from promptframe.models.base import PermanentError
+from promptframe.models.base import OverloadedError, PermanentError
+from promptframe.models.pacing import MAX_PAUSE, Pacer
 
-# Seconds that a blocking call may stay open after its timeout before the task gives up.
+# Seconds that a blocking call may stay open after its timeout before its lane is written off.
 STUCK_AFTER = 600.0
 
 
@@ -20,7 +23,7 @@ class ModelCallError(RuntimeError):
 
 
 class StuckClientError(RuntimeError):
-    """A blocking call does not end, so the calls in flight can no longer be bounded."""
+    """A blocking call does not end, so its place among the calls in flight is lost."""
 
 
 @dataclass(frozen=True)
@@ -28,13 +31,15 @@ class CallPolicy:
     """How hard a job may press a model service, and what happens when a call keeps failing.
 
     Attributes:
-        max_attempts: Tries per call.
+        max_attempts: Tries per call. One that an overloaded service refuses does not count.
         timeout: Seconds after which a try is given up.
         backoff: Longest pause in seconds before the second try; it doubles with each further one.
         max_in_flight: Calls that one task has open at a time.
         tasks: Spread the rows over this many tasks, so that the service sees at most
             ``tasks * max_in_flight`` calls at once. None keeps the input's partitions.
         on_failure: 'raise' stops the job at a lasting failure; 'record' notes it in that row.
+        patience: Seconds for which a call that is refused as one too many is offered again. If
+            nothing is admitted for about twice as long, a task fails its other rows uncalled.
     """
 
     max_attempts: int = 3
@@ -43,6 +48,7 @@ class CallPolicy:
     max_in_flight: int = 8
     tasks: int | None = None
     on_failure: Literal["raise", "record"] = "raise"
+    patience: float = 600.0
 
     def __post_init__(self) -> None:
         if min(self.max_attempts, self.max_in_flight) < 1 or self.timeout <= 0:
@@ -51,26 +57,99 @@ class CallPolicy:
             raise ValueError(f"on_failure must be 'raise' or 'record', not {self.on_failure!r}")
 
 
-def call_all(
-    call: Callable[[Any, int], Awaitable[Any]], inputs: Sequence[Any], policy: CallPolicy
-) -> tuple[list[Any], list[str | None]]:
-    """Await ``call(input, attempt)`` for every input that is not None.
+Call = Callable[[Any, int], Awaitable[Any]]
+"""Takes an input and the number of the try, from 1."""
 
-    Returns the results and the descriptions of lasting failures, both aligned with ``inputs``.
-    """
-    results: list[Any] = [None] * len(inputs)
-    errors: list[str | None] = [None] * len(inputs)
-    waiting = (position for position, value in enumerate(inputs) if value is not None)
 
-    async def lane() -> None:
-        for position in waiting:
-            results[position], errors[position] = await _retry(call, inputs[position], policy)
+@dataclass
+class Outcome:
+    """A call's ``result`` or lasting ``error``, and how often the service had no room for it."""
+
+    result: Any = None
+    error: str | None = None
+    refusals: int = 0
+
+
+class Caller:
+    """Makes one task's calls, and keeps what it has learned of the service from batch to batch."""
+
+    def __init__(self, policy: CallPolicy):
+        self.policy, self.pacer = policy, Pacer()
+        self._lanes, self._given_up_in_a_row = policy.max_in_flight, 0
 
-    async def all_lanes() -> None:
-        await asyncio.gather(*(lane() for _ in range(policy.max_in_flight)))
+    def call_all(self, call: Call, inputs: Sequence[Any]) -> list[Outcome]:
+        """Make a call for every input that is not None, and return an outcome for each input.
 
-    asyncio.run(all_lanes())
-    return results, errors
+        A blocking call that never ends fails its own row and takes one lane out of use.
+
+        Raises:
+            StuckClientError: If that has happened to every lane and calls remain.
+        """
+        outcomes = [Outcome() for _ in inputs]
+        waiting = (pair for pair in zip(inputs, outcomes) if pair[0] is not None)
+
+        async def lane() -> None:
+            for value, outcome in waiting:
+                if isinstance(await self._settle(call, value, outcome), StuckClientError):
+                    self._lanes -= 1
+                    return
+
+        async def all_lanes() -> None:
+            await asyncio.gather(*(lane() for _ in range(self._lanes)))
+
+        asyncio.run(all_lanes())
+        if next(waiting, None):
+            raise StuckClientError("Every call in flight hangs")
+        return outcomes
+
+    async def _settle(self, call: Call, value: Any, outcome: Outcome) -> Exception | None:
+        """Fill in ``outcome``, and return the lasting failure if there is one."""
+        policy = self.policy
+        for attempt in range(1, policy.max_attempts + 1):
+            if attempt > 1:
+                await asyncio.sleep(random.uniform(0, policy.backoff * 2 ** (attempt - 2)))
+            try:
+                outcome.result = await self._when_admitted(call, value, attempt, outcome)
+                return None
+            except Exception as error:
+                failure = error
+            if isinstance(failure, PermanentError | OverloadedError | StuckClientError):
+                break
+        outcome.error = f"{failure!r} on try {attempt}"
+        if policy.on_failure == "raise":
+            raise ModelCallError(outcome.error) from failure
+        return failure
+
+    async def _when_admitted(self, call: Call, value: Any, attempt: int, outcome: Outcome) -> Any:
+        """Offer one try at the pacer's rate until the service takes it or patience runs out."""
+        pacer, deadline = self.pacer, math.inf
+        while True:
+            if self._given_up_in_a_row > self.policy.max_in_flight:
+                raise PermanentError("The service admits no calls")
+            if delay := pacer.acquire(sent_at := time.monotonic()):
+                if min(deadline - sent_at, max(self.policy.patience, MAX_PAUSE)) < delay:
+                    self._given_up_in_a_row += 1
+                    raise PermanentError("The service has no room for the call in time")
+                await asyncio.sleep(delay)
+                continue
+            try:
+                async with asyncio.timeout(self.policy.timeout):
+                    result = await call(value, attempt)
+            except OverloadedError as refusal:
+                now = time.monotonic()
+                pacer.refused(sent_at, now, refusal.retry_after, repeat=outcome.refusals > 0)
+                outcome.refusals += 1
+                deadline = min(deadline, now + self.policy.patience)
+                if now >= deadline:
+                    self._given_up_in_a_row += 1
+                    raise
+                # A request that is refused again and again stands back for the others.
+                rest = random.uniform(0, pacer.pause(outcome.refusals - 1))
+                await asyncio.sleep(min(rest, deadline - now))
+            else:
+                pacer.admitted()
+                self._given_up_in_a_row = 0
+                return result
 
 
 def as_async(function: Callable[[Any], Any]) -> Callable[[Any], Awaitable[Any]]:
@@ -104,24 +183,3 @@ def as_async(function: Callable[[Any], Any]) -> Callable[[Any], Awaitable[Any]]:
             raise
 
     return on_thread
-
-
-async def _retry(
-    call: Callable[[Any, int], Awaitable[Any]], value: Any, policy: CallPolicy
-) -> tuple[Any, str | None]:
-    for attempt in range(1, policy.max_attempts + 1):
-        if attempt > 1:
-            await asyncio.sleep(random.uniform(0, policy.backoff * 2 ** (attempt - 2)))
-        try:
-            async with asyncio.timeout(policy.timeout):
-                return await call(value, attempt), None
-        except StuckClientError:
-            raise
-        except Exception as error:
-            failure = error
-        if isinstance(failure, PermanentError):
-            break
-    description = f"{failure!r} on try {attempt}"
-    if policy.on_failure == "raise":
-        raise ModelCallError(description) from failure
-    return None, description

@@ -6,16 +6,21 @@ a client of a few lines around :meth:`Endpoint.post`.
 """
 
 import json
+import math
+import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from email.utils import mktime_tz, parsedate_tz
 from typing import Any, ClassVar
 from urllib import request as http
 from urllib.error import HTTPError
 
-from promptframe.models.base import PermanentError, Request
+from promptframe.models.base import OverloadedError, PermanentError, Request
 
-# Client errors that may pass: request timeout and too many requests.
-_PASSING_CLIENT_ERRORS = (408, 429)
+# Too many requests, service unavailable and gateway timeout.
+_OVERLOAD_STATUSES = (429, 503, 504)
+# The one other client error that may pass.
+_REQUEST_TIMEOUT = 408
 
 
 @dataclass(frozen=True)
@@ -40,7 +45,10 @@ class Endpoint:
             with http.urlopen(message, timeout=patience) as response:
                 return json.load(response)
         except HTTPError as error:
-            if error.code < 500 and error.code not in _PASSING_CLIENT_ERRORS:
+            if error.code in _OVERLOAD_STATUSES:
+                wait = _seconds_to_wait(error.headers.get("Retry-After", ""))
+                raise OverloadedError(error.code, wait) from error
+            if error.code < 500 and error.code != _REQUEST_TIMEOUT:
                 raise PermanentError(f"HTTP {error.code} {error.reason}") from error
             raise
 
@@ -89,3 +97,13 @@ class HostedEmbedder:
 
     def embed(self, texts: list[str], timeout: float | None = None) -> list[list[float]]:
         return self.endpoint.post({"model": self.name, "text": texts}, timeout)["embeddings"]
+
+
+def _seconds_to_wait(retry_after: str) -> float | None:
+    """Read a Retry-After header, which holds a number of seconds or a date."""
+    try:
+        seconds = float(retry_after)
+    except ValueError:
+        date = parsedate_tz(retry_after)
+        seconds = mktime_tz(date) - time.time() if date else math.nan
+    return max(seconds, 0.0) if math.isfinite(seconds) else None

@@ -5,10 +5,17 @@ output. No job falls back on them; a caller always names the model.
 """
 
 import hashlib
+import re
+import time
+from collections import deque
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import pairwise
 
-from promptframe.models.base import PermanentError, Request
+import numpy as np
+from pyspark import Accumulator
+
+from promptframe.models.base import OverloadedError, PermanentError, Request
 from promptframe.models.lexical import WordCountEmbedder
 
 
@@ -47,6 +54,50 @@ async def sql_client(request: Request) -> str:
     return f"```SELECT\n'{_digest(request.prompt)}';```"
 
 
+async def item_client(request: Request) -> str:
+    """Answer chat messages with the words that follow 'a' or 'an' in the last, joined by commas."""
+    words = [word.lower() for word in re.findall("[A-Za-z0-9]+", request.prompt[-1]["content"])]
+    return ",".join(word for before, word in pairwise(words) if before in ("a", "an"))
+
+
+@dataclass
+class RationedClient:
+    """Replies like :func:`digest_client`, but to at most ``quota`` calls in any ``window`` seconds.
+
+    It refuses the others, by turns with status 429 and the time to wait, and with a bare 504.
+    """
+
+    quota: int = 100
+    window: float = 0.05
+    refusals: int = 0
+    _admitted_at: deque[float] = field(default_factory=deque)
+
+    async def __call__(self, request: Request) -> str:
+        now, admitted_at = time.monotonic(), self._admitted_at
+        while admitted_at and admitted_at[0] <= now - self.window:
+            admitted_at.popleft()
+        if len(admitted_at) >= self.quota:
+            self.refusals += 1
+            wait = next(iter(admitted_at), now) + self.window - now
+            raise OverloadedError(429, wait) if self.refusals % 2 else OverloadedError(504)
+        admitted_at.append(now)
+        return await digest_client(request)
+
+
+@dataclass(frozen=True)
+class MeteredEmbedder:
+    """Gives each text its word counts, zeros if it has no word, and adds the texts to ``meter``."""
+
+    dimension: int
+    meter: Accumulator
+    name: str = "metered-word-counts"
+
+    async def embed(self, texts: list[str]) -> list[np.ndarray]:
+        self.meter.add(len(texts))
+        vectors = await WordCountEmbedder(self.dimension).embed(texts)
+        return [np.zeros(self.dimension) if vector is None else vector for vector in vectors]
+
+
 @dataclass(frozen=True)
 class ScriptedClient:
     """Gives a fixed reply, provided that the prompt holds the context which the reply needs."""

@@ -7,7 +7,7 @@ jobs store what a model returned before they use it twice.
 
 import inspect
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promptframe.models.base import Embedder, PermanentError, Request, TextClient
-from promptframe.models.calls import CallPolicy, as_async, call_all
+from promptframe.models.calls import Caller, CallPolicy, as_async
 from promptframe.operators.matrices import from_matrix
 
 TEXTS_PER_CALL = 64
@@ -43,10 +43,15 @@ class TextModel(Protocol):
 
 @dataclass(frozen=True)
 class ClientModel:
-    """A :class:`TextModel` that calls a client once per row."""
+    """A :class:`TextModel` that calls a client once per row.
+
+    A task keeps one copy of the client and one pace for all its rows. With ``count_refusals``,
+    each row also gets ``refusals``: how often the service had no room for its call.
+    """
 
     client: TextClient
     policy: CallPolicy = CallPolicy()
+    count_refusals: bool = False
 
     def reply(
         self,
@@ -57,9 +62,9 @@ class ClientModel:
     ) -> DataFrame:
         client, policy = self.client, self.policy
 
-        @F.arrow_udf("reply string, error string")
-        def call_model(prompts: pa.Array, temperatures: pa.Array) -> pa.Array:
-            send = as_async(client)
+        @F.arrow_udf("reply string, error string, refusals int")
+        def call_model(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            send, caller = as_async(client), Caller(policy)
 
             async def call(asked: tuple, attempt: int) -> bytes:
                 reply = await send(Request(*asked, max_tokens, attempt, policy.timeout))
@@ -67,16 +72,21 @@ class ClientModel:
                     raise TypeError(f"The model returned {type(reply).__name__} instead of text")
                 return reply.encode(errors="replace")
 
-            pairs = zip(_to_python(prompts), temperatures.to_pylist())
-            inputs = [None if pair[0] is None else pair for pair in pairs]
-            replies, errors = call_all(call, inputs, policy)
-            columns = [pa.array(replies, pa.string()), pa.array(errors, pa.string())]
-            return pa.StructArray.from_arrays(columns, ["reply", "error"])
+            for prompts, temperatures in batches:
+                pairs = zip(_to_python(prompts), temperatures.to_pylist())
+                made = caller.call_all(call, [None if pair[0] is None else pair for pair in pairs])
+                columns = [
+                    pa.array([outcome.result for outcome in made], pa.string()),
+                    pa.array([outcome.error for outcome in made], pa.string()),
+                    pa.array([outcome.refusals for outcome in made], pa.int32()),
+                ]
+                yield pa.StructArray.from_arrays(columns, ["reply", "error", "refusals"])
 
         # Declared non-deterministic so that the optimizer never duplicates the call.
         outcome = call_model.asNondeterministic()(prompt, F.lit(temperature).cast("double"))
         called = _spread(rows, policy).withColumn("_outcome", outcome)
-        fields = {name: F.col("_outcome")[name] for name in ("reply", "error")}
+        names = ("reply", "error", "refusals") if self.count_refusals else ("reply", "error")
+        fields = {name: F.col("_outcome")[name] for name in names}
         return called.withColumns(fields).drop("_outcome")
 
 
@@ -121,13 +131,16 @@ def embed_text(
     """Put the vector of each row's whole text in the column ``output``, and add ``error``.
 
     A null text is not sent and gives null. So does a lasting failure if the policy says to record
-    it, and ``error`` then describes it. Equal texts within one Arrow batch are sent once.
+    it, and ``error`` then describes it. Equal texts within one Arrow batch are sent once; to pay
+    only once across tasks and runs, see :mod:`promptframe.sources.embedding_cache`.
     """
 
     @F.arrow_udf("vector array<float>, error string")
-    def call_embedder(texts: pa.Array) -> pa.Array:
-        encoded = texts.dictionary_encode()
-        return _embed_all(encoded.dictionary.to_pylist(), embedder, policy).take(encoded.indices)
+    def call_embedder(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        caller = Caller(policy)
+        for texts in batches:
+            encoded = texts.dictionary_encode()
+            yield _embed_all(encoded.dictionary.to_pylist(), embedder, caller).take(encoded.indices)
 
     called = _spread(rows, policy).withColumn("_outcome", call_embedder.asNondeterministic()(text))
     fields = {output: F.col("_outcome.vector"), "error": F.col("_outcome.error")}
@@ -144,8 +157,8 @@ def _to_python(prompts: pa.Array) -> list:
     return [value.tolist() if isinstance(value, np.ndarray) else value for value in values]
 
 
-def _embed_all(texts: list[str], embedder: Embedder, policy: CallPolicy) -> pa.Array:
-    embed = embedder.embed
+def _embed_all(texts: list[str], embedder: Embedder, caller: Caller) -> pa.Array:
+    embed, policy = embedder.embed, caller.policy
     takes_timeout = "timeout" in inspect.signature(embed).parameters
     send = as_async(partial(embed, timeout=policy.timeout) if takes_timeout else embed)
     matrix = np.zeros((len(texts), embedder.dimension), np.float32)
@@ -165,12 +178,12 @@ def _embed_all(texts: list[str], embedder: Embedder, policy: CallPolicy) -> pa.A
 
     per_call = getattr(embedder, "texts_per_call", TEXTS_PER_CALL)
     batches = list(itertools.batched(range(len(texts)), per_call))
-    _, batch_errors = call_all(call, batches, policy)
-    errors = [error for rows, error in zip(batches, batch_errors) for _ in rows]
+    outcomes = caller.call_all(call, batches)
+    errors = [outcome.error for rows, outcome in zip(batches, outcomes) for _ in rows]
     if per_call > 1:
         # One text that the service refuses must not cost the others in its batch their vectors.
         singles = [[row] if error else None for row, error in enumerate(errors)]
-        _, errors = call_all(call, singles, policy)
+        errors = [outcome.error for outcome in caller.call_all(call, singles)]
     failures = pa.array(errors, pa.string())
     vectors = from_matrix(matrix, missing | np.asarray(failures.is_valid()))
     return pa.StructArray.from_arrays([vectors, failures], ["vector", "error"])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptframe.models.calls import CallPolicy
-from promptframe.models.offline import list_or_digest_client, unreliable_client
+from promptframe.models.offline import RationedClient, list_or_digest_client, unreliable_client
 from promptframe.operators.inference import ClientModel
 from promptframe.operators.relational import union_all
 from promptframe.operators.sampling import draw_combinations
@@ -106,6 +106,17 @@ FROM (SELECT request_id, {sql.CHAT_DIGEST} AS digest, coalesce(digest[1] = '0',
 """
 
 
+def generate_letters_under_quota(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Get a letter for every request from a service with a quota, slowing down when it refuses."""
+    stored = letters.answer_requests(
+        read_dataset(spark, data_dir, "letter_requests"),
+        ClientModel(RationedClient(), count_refusals=True),
+        new_table_name(spark, "letters"),
+        COMPLETION_BRIEF,
+    )
+    return stored.select("request_id", "letters", "refusals")
+
+
 def resume_letter_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish a stopped completion run, keeping the logged letters and writing the missing ones."""
     return letters.resume_generation(

@@ -6,6 +6,7 @@ import io
 import json
 import threading
 import time
+from email.utils import formatdate
 from urllib.error import HTTPError
 
 import pytest
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 
 from promptframe.functions.prompts import chat_messages
 from promptframe.models import calls, hosted
-from promptframe.models.base import PermanentError, Request
-from promptframe.models.calls import CallPolicy, ModelCallError, as_async, call_all
+from promptframe.models.base import OverloadedError, PermanentError, Request
+from promptframe.models.calls import Caller, CallPolicy, ModelCallError, as_async
 from promptframe.models.lexical import WordCountEmbedder
 from promptframe.operators.inference import ClientModel, RecordedModel, embed_text
 from tests.support import CallLog, WatchedEmbedder, bag
@@ -23,6 +24,11 @@ from tests.support import CallLog, WatchedEmbedder, bag
 RECORD = CallPolicy(backoff=0, on_failure="record")
 
 
+def call_all(call, inputs, policy):
+    outcomes = Caller(policy).call_all(call, inputs)
+    return [outcome.result for outcome in outcomes], [outcome.error for outcome in outcomes]
+
+
 def test_tries_are_bounded_and_failures_stay_apart():
     tries = []
 
@@ -75,12 +81,16 @@ def test_blocking_calls_that_time_out_keep_their_place_in_flight():
     assert errors == ["TimeoutError() on try 2"] * 4 + [None]
 
 
-def test_a_blocking_call_that_never_ends_stops_the_task(monkeypatch):
+def test_a_hung_call_fails_its_own_row_until_no_lane_is_left(monkeypatch):
     monkeypatch.setattr(calls, "STUCK_AFTER", 0.1)
     release = threading.Event()
-    send, policy = as_async(release.wait), CallPolicy(timeout=0.1, on_failure="record")
+    send = as_async(release.wait)
+    caller = Caller(CallPolicy(timeout=0.5, max_in_flight=2, on_failure="record"))
+    outcomes = caller.call_all(lambda value, attempt: send(value), [0, 60, 0, 0])
+    assert [outcome.result for outcome in outcomes] == [False, None, False, False]
+    assert "ignores its timeout" in outcomes[1].error
     with pytest.raises(calls.StuckClientError):
-        call_all(lambda value, attempt: send(value), [60], policy)
+        caller.call_all(lambda value, attempt: send(value), [60, 0])
     release.set()
 
 
@@ -166,9 +176,10 @@ def service(monkeypatch):
         answer.sent, answer.headers = json.loads(message.data), message.headers
         answer.timeout = timeout
         if isinstance(answer.response, int):
-            raise HTTPError(message.full_url, answer.response, "no", {}, None)
+            raise HTTPError(message.full_url, answer.response, "no", answer.extra, None)
         return io.StringIO(json.dumps(answer.response))
 
+    answer.extra = {}
     monkeypatch.setattr(hosted.http, "urlopen", answer)
     return answer
 
@@ -202,9 +213,22 @@ def test_hosted_embedder_sends_a_batch(service):
 
 
 @pytest.mark.parametrize(
-    ("status", "error"), [(400, PermanentError), (429, HTTPError), (504, HTTPError)]
+    ("status", "error"),
+    [(400, PermanentError), (408, HTTPError), (500, HTTPError)]
+    + [(status, OverloadedError) for status in (429, 503, 504)],
 )
 def test_only_passing_http_errors_are_worth_a_retry(service, status, error):
     service.response = status
     with pytest.raises(error):
         ENDPOINT.post({})
+
+
+def test_retry_after_is_read_as_seconds_or_as_a_date(service):
+    def wait_for(header):
+        service.response, service.extra = 429, {"Retry-After": header}
+        with pytest.raises(OverloadedError) as refusal:
+            ENDPOINT.post({})
+        return refusal.value.retry_after
+
+    assert list(map(wait_for, ["7", "0.25", "-1", "soon", "inf"])) == [7, 0.25, 0, None, None]
+    assert wait_for(formatdate(time.time() + 90, usegmt=True)) == pytest.approx(90, abs=5)
