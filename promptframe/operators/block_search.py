@@ -80,16 +80,7 @@ class BlockScorer:
         _, key, *others = hit_fields
         candidates = candidates.sort_by(key)
         has_vector = queries[self.query_vector].is_valid().to_numpy()
-        searched = queries.filter(has_vector)
-        asked = to_matrix(searched[self.query_vector], self.dimension)
-        offered = to_matrix(candidates[self.candidate_vector], self.dimension)
-        positions, distances = closest(
-            self.extension.queries(asked, searched),
-            self.extension.candidates(offered, candidates),
-            self.k,
-            self.metric,
-            self._out_of_date(searched, candidates) if self.as_of else None,
-        )
+        positions, distances = self.nearest(queries.filter(has_vector), candidates)
         filled = np.isfinite(distances)
         chosen = candidates.select([key, *others]).take(positions[filled])
         values = [distances[filled], *(column.combine_chunks() for column in chosen.columns)]
@@ -100,6 +91,18 @@ class BlockScorer:
         )
         return queries.append_column("hits", hits).select(schema.names).cast(schema)
 
+    def nearest(self, queries: pa.Table, candidates: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Return the positions and distances of each query's hits, as :func:`closest` does."""
+        asked = to_matrix(queries[self.query_vector], self.dimension)
+        offered = to_matrix(candidates[self.candidate_vector], self.dimension)
+        return closest(
+            self.extension.queries(asked, queries),
+            self.extension.candidates(offered, candidates),
+            self.k,
+            self.metric,
+            self._out_of_date(queries, candidates) if self.as_of else None,
+        )
+
     def _out_of_date(self, queries: pa.Table, candidates: pa.Table) -> Callable:
         def ticks(column: pa.ChunkedArray, if_null: int) -> np.ndarray:
             return column.cast(pa.int64()).fill_null(if_null).to_numpy()

@@ -131,6 +131,35 @@ def fit_cells(points: Vectors, settings: CellSettings) -> tuple[DataFrame, DataF
     return members.drop("_square"), means.rows.select("cell", "size", "centre")
 
 
+def seed_groups(points: Vectors, dimension: int, seed: int = 0) -> DataFrame:
+    """Find centres for many groups at once, each from a sample of about 16 points per centre.
+
+    Every point has its group's number ``_group``, its count of ``_rows`` and how many ``_cells`` it
+    is to get. Returns ``_group``, ``place`` from 0 and ``centre``. A group of few distinct points
+    gets fewer centres, and no task sees more than one bounded shard of a sample.
+    """
+
+    def seed_shard(key: tuple[pa.Scalar, ...], sample: pa.Table) -> pa.Table:
+        (group, cells, shard), sample = (part.as_py() for part in key), sample.sort_by("draw")
+        places = np.arange(shard, cells, math.ceil(cells / CELLS_PER_SHARD), dtype=np.int32)
+        vectors = to_matrix(sample["vector"], dimension).astype(np.float64)
+        random = np.random.default_rng([seed % 2**64, shard])
+        seeds = _pick_seeds(vectors, np.ones(len(vectors)), len(places), random)
+        columns = [np.full(len(seeds), group, np.int32), places[: len(seeds)], from_matrix(seeds)]
+        return pa.table(columns, ["_group", "place", "centre"])
+
+    ticket = F.xxhash64(F.lit(seed).cast("long"), "_group", points.key)
+    sample = points.rows.select(
+        "_group",
+        "_cells",
+        F.pmod(ticket, F.ceil(F.col("_cells") / CELLS_PER_SHARD)).alias("shard"),
+        (F.shiftrightunsigned(ticket, 11) / 2.0**53 * F.col("_rows")).alias("draw"),
+        F.col(points.vector).alias("vector"),
+    ).where(F.col("draw") < F.col("_cells") * CORESET_ROWS_PER_CELL)
+    shards = sample.groupBy("_group", "_cells", "shard")
+    return shards.applyInArrow(seed_shard, "_group int, place int, centre array<double>")
+
+
 def _lloyd_pass(points: Vectors, centres: Centres) -> tuple[Centres, DataFrame]:
     """Average the points by nearest centre.
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 Metric = Literal["euclidean", "cosine", "dot"]
-Measure = Callable[[np.ndarray, np.ndarray | None], np.ndarray]
+Measure = Callable[[np.ndarray, np.ndarray | None, np.ndarray], np.ndarray]
 
 SIMILARITY_DECIMALS = 6
 QUERIES_PER_STEP = 256
@@ -52,12 +52,14 @@ def closest(
     k: int,
     metric: Metric = "euclidean",
     hidden: Callable[[slice], np.ndarray] | None = None,
+    reach: np.ndarray | float = np.inf,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Return the positions and distances of each query's ``k`` closest candidates, closest first.
 
     Ties go to the earlier candidate. For 'cosine' and 'dot', the distance is the negated
     similarity, rounded half up to six decimals. ``hidden`` gives, for a slice of the queries, a
-    mask of the pairs that must not match. Places that stay unfilled have an infinite distance.
+    mask of the pairs that must not match. A candidate that is farther from a query than its
+    ``reach`` may be left out. Places that stay unfilled have an infinite distance.
     """
     k = min(k, len(candidates))
     positions = np.zeros((len(queries), k), np.int64)
@@ -65,9 +67,10 @@ def closest(
     if distances.size == 0:
         return positions, distances
     measure = _euclidean(candidates, k) if metric == "euclidean" else _angular(candidates, metric)
+    reach = np.broadcast_to(reach, len(queries))
     for start in range(0, len(queries), QUERIES_PER_STEP):
         step = slice(start, start + QUERIES_PER_STEP)
-        table = measure(queries[step], hidden(step) if hidden else None)
+        table = measure(queries[step], hidden(step) if hidden else None, reach[step])
         positions[step], distances[step] = _smallest(table, k)
     return positions, distances
 
@@ -90,7 +93,7 @@ def _angular(candidates: np.ndarray, metric: Metric) -> Measure:
     exact, squares = candidates.astype(np.float64, copy=False), squared_norms(candidates)
     scale = 10.0**SIMILARITY_DECIMALS
 
-    def measure(queries: np.ndarray, hidden: np.ndarray | None) -> np.ndarray:
+    def measure(queries: np.ndarray, hidden: np.ndarray | None, reach: np.ndarray) -> np.ndarray:
         table = queries.astype(np.float64) @ exact.T
         if metric == "cosine":
             lengths = np.outer(squared_norms(queries), squares)
@@ -119,7 +122,7 @@ def _euclidean(candidates: np.ndarray, k: int) -> Measure:
     single = np.finfo(np.float32)
     error = (candidates.shape[1] + 8) * float(single.eps)
 
-    def measure(queries: np.ndarray, hidden: np.ndarray | None) -> np.ndarray:
+    def measure(queries: np.ndarray, hidden: np.ndarray | None, reach: np.ndarray) -> np.ndarray:
         query_squares = squared_norms(queries)
         overflows = max(squares.max(), query_squares.max()) > float(single.max) / 8
         precision = np.float64 if overflows else np.float32
@@ -128,7 +131,8 @@ def _euclidean(candidates: np.ndarray, k: int) -> Measure:
         if hidden is not None:
             bounds[hidden] = np.inf
         kth_upper = np.partition(bounds, k - 1, axis=1)[:, k - 1]
-        bar = kth_upper + 2 * error * query_squares + single.tiny
+        in_reach = reach**2 * (1 + error) - query_squares
+        bar = np.minimum(kth_upper, in_reach) + 2 * error * query_squares + single.tiny
         bounds -= (2 * error * squares).astype(precision)
         reachable = (bounds <= bar[:, None]) & np.isfinite(bounds)
         rows, columns = np.divmod(np.flatnonzero(reachable), len(twins))

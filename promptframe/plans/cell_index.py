@@ -2,12 +2,15 @@
 
 The vectors are stored by k-means cell, and a query is compared only with the vectors in its few
 nearest cells (an inverted file, as in Jégou, Douze and Schmid, 2011). How many cells that takes
-depends on the data, so it is measured against exact search and not guessed. The first search
-does that and stores the number with the index.
+depends on the data and on the queries, so it is measured against exact search and not guessed.
+
+The index takes its source's changes without being built again. A changed row goes to the nearest
+centre, and a cell that this has made overfull is split, which rewrites that cell's rows only.
 """
 
 import json
 import logging
+import math
 from dataclasses import asdict, replace
 from typing import Self
 
@@ -16,44 +19,64 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promptframe.functions.vectors import is_usable
-from promptframe.operators.clustering import CellSettings, Centres, fit_cells
+from promptframe.functions.vectors import is_usable, usable_or_null
+from promptframe.operators.changes import CHANGE_ORDER, as_oldest_changes, latest_changes
+from promptframe.operators.clustering import CellSettings, Centres, fit_cells, seed_groups
 from promptframe.operators.matrices import squared_norms, to_matrix
 from promptframe.operators.neighbours import Vectors, merge_hits, ranked_hits, with_nearest
-from promptframe.operators.relational import lookup
-from promptframe.sources.catalog import annotate_table, table_properties, with_suffix
-from promptframe.sources.tables import replace_table
+from promptframe.operators.relational import lookup, lookup_small, with_keys
+from promptframe.sources.batch_tables import KeyedTable
+from promptframe.sources.catalog import with_suffix
+from promptframe.sources.tables import overwrite_table, replace_table
 from promptframe.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
 CENTRES_SUFFIX = "_centres"
 CALIBRATION_QUERIES = 256
+# A cell is split once it holds this many times its even share of the rows.
+OVERFULL = 2.0
+# It must also have grown by this factor since it was fitted, because equal vectors never part.
+REGROWTH = 1.5
 
 
 class CellIndex:
-    """Two tables: ``id``, ``embeddings`` and ``cell`` of each vector, and the cells' centres."""
+    """Two tables: ``id``, ``embeddings`` and ``cell`` of each vector, and the cells' centres.
+
+    There are about as many cells as the square root of the rows. An index has one writer at a time.
+    """
 
     def __init__(self, spark: SparkSession, name: str):
         """Open an existing index."""
-        self.spark, self.name, stored = spark, name, table_properties(spark, name)
-        self.settings = CellSettings(**json.loads(stored["cell_settings"]))
-        self.known_probes: dict[str, int] = json.loads(stored["probes"])
-        self.members = Vectors(spark.table(name), "id", "embeddings")
-        self.centres = spark.table(with_suffix(name, CENTRES_SUFFIX))
+        self.spark, self.table = spark, KeyedTable(spark, name)
+        self.settings = CellSettings(**json.loads(self.table.properties["cell_settings"]))
+        self._centres_name = with_suffix(name, CENTRES_SUFFIX)
 
     @classmethod
     def build(cls, source: DataFrame, name: str, settings: CellSettings) -> Self:
         """Cluster the usable ``embeddings`` of ``source`` and replace the index ``name``."""
         rows = source.select("id", "embeddings").where(is_usable("embeddings", settings.dimension))
-        members, centres = fit_cells(Vectors(rows, "id", "embeddings"), settings)
-        # Stored in order of cell, so that a search with few queries reads only the cells it visits.
-        by_cell = members.hint("rebalance", "cell").sortWithinPartitions("cell")
-        properties = {"cell_settings": json.dumps(asdict(settings)), "probes": "{}"}
-        replace_table(by_cell, name, properties)
+        members, centres = fit_cells(_points(rows), settings)
+        KeyedTable.replace(
+            _by_cell(as_oldest_changes(members)),
+            name,
+            key_columns="id",
+            version_columns=",".join(CHANGE_ORDER),
+            cell_settings=json.dumps(asdict(settings)),
+        )
         replace_table(centres, with_suffix(name, CENTRES_SUFFIX))
         return cls(source.sparkSession, name)
 
+    @property
+    def members(self) -> Vectors:
+        """The current vectors, each with its ``cell``."""
+        return _points(self.table.read().drop("commit_version"))
+
+    @property
+    def centres(self) -> DataFrame:
+        """Each ``cell`` with its ``centre``, and its ``size`` when that was fitted."""
+        return self.spark.table(self._centres_name)
+
     def spread(self) -> DataFrame:
         """Return each row's ``cell`` and its Euclidean ``distance`` from that cell's centre."""
         dimension = self.settings.dimension
@@ -66,44 +89,150 @@ class CellIndex:
         placed = lookup(self.members.rows, self.centres, "cell")
         return placed.select("id", "cell", distance("embeddings", "centre").alias("distance"))
 
+    def apply(self, changes: DataFrame, label: str | None = None) -> bool:
+        """Apply one batch of the source's change feed, and tell whether it held anything new.
+
+        Changes that the index has seen, or that are older than its rows, are passed over. One with
+        an unusable vector takes its key out. The index can be searched at every step, and after a
+        stop the same batch can be applied again.
+        """
+        latest = materialize(latest_changes(changes, ["id", "embeddings"]))
+        stored = self.table.read(with_deletes=True, without=["embeddings"])
+        version = F.struct(*CHANGE_ORDER)
+        held = with_keys(stored, latest.select("id")).select("id", version.alias("_held"))
+        due = latest.join(held, "id", "left").where(F.isnull("_held") | (version > F.col("_held")))
+        vector = usable_or_null("embeddings", self.settings.dimension)
+        due = materialize(due.withColumn("embeddings", vector).drop("_held"))
+        is_new = not due.isEmpty() and self.table.upsert(_by_cell(self._placed(due)), label)
+        self._split_overfull_cells()
+        self.table.compact_if_crowded()
+        return is_new
+
+    def tune(self, queries: Vectors, k: int, recall: float = 0.97) -> int:
+        """Store how many cells such queries must visit, which holds until the index next changes.
+
+        Raises:
+            ValueError: If there are fewer than 256 usable queries, which would say too little.
+        """
+        probes, sampled = self._calibrate(self._usable(queries), self._occupied(), k, recall)
+        if sampled < CALIBRATION_QUERIES:
+            raise ValueError(f"Tuning takes {CALIBRATION_QUERIES} usable queries, not {sampled}")
+        figure = {"probes": probes, "queries": sampled, "batch": self.table.batches()[-1].number}
+        self.table.annotate(**{_aim(k, recall): json.dumps(figure)})
+        return probes
+
     def search(
         self, queries: Vectors, k: int, recall: float = 0.97, probes: int | None = None
     ) -> DataFrame:
         """Return ``rank``, ``id`` and Euclidean ``distance`` of nearly each query's nearest rows.
 
+        A search stores nothing, so it never affects a later one.
+
         Args:
             recall: The share of the true ``k`` neighbours that the search should find.
-            probes: How many cells a query visits; by default enough for ``recall``. It is at
-                least ``k``, which ensures ``k`` hits because no stored cell is empty.
+            probes: How many cells a query visits. By default that is what :meth:`tune` has stored,
+                or else what a sample of these queries needs for ``recall``. It is at least ``k``,
+                which ensures ``k`` hits because no empty cell is visited.
         """
-        key, vector = queries.key, queries.vector
-        rows = queries.rows.select(key, vector).where(is_usable(vector, self.settings.dimension))
-        usable = replace(queries, rows=rows)
-        centres = Centres(self.centres, max(self.centres.count(), 1), self.settings)
-        probes = max(probes or self._probes_for(usable, centres, k, recall), k)
-        logger.info("Each query visits %d of %d cells", probes, centres.count)
-        routes = materialize(centres.assign(usable, "cell", probes))
+        key, usable, centres = queries.key, self._usable(queries), self._occupied()
+        probes = probes or self._tuned(k, recall) or self._calibrate(usable, centres, k, recall)[0]
+        logger.info("Each query visits %d of %d cells", max(probes, k), centres.count)
+        routes = materialize(centres.assign(usable, "cell", max(probes, k)))
         visits = replace(queries, rows=routes.withColumn("cell", F.explode("cell")))
         merged = merge_hits(self._nearest(visits, k, "cell").drop("cell"), [key], k)
         return ranked_hits(merged).select(key, "rank", "id", "distance")
 
+    def _placed(self, changes: DataFrame) -> DataFrame:
+        """Give each new vector the nearest cell, or cell 0 in an index that has no centre yet."""
+        marked = changes.withColumn("is_deleted", F.isnull("embeddings"))
+        centres = Centres(self.centres, max(self.centres.count(), 1), self.settings)
+        assigned = centres.assign(_points(marked.where("NOT is_deleted")), "cell")
+        placed = assigned.withColumn("cell", F.coalesce(F.get("cell", 0), F.lit(0)))
+        return placed.unionByName(marked.where("is_deleted"), allowMissingColumns=True)
+
+    def _split_overfull_cells(self) -> None:
+        """Add the new centres, move the rows, then drop the old centres: no row ever lacks one."""
+        plan = self._plan_splits()
+        if plan.num_rows == 0:
+            return
+        logger.info("Splitting %d overfull cells", plan.num_rows)
+        is_split, dimension = F.col("cell").isin(plan["cell"].to_pylist()), self.settings.dimension
+        stored = self.table.read(with_deletes=True).where(is_split)
+        rows = materialize(lookup_small(stored, plan, ["cell"]).withColumn("_group", F.col("cell")))
+        seeds = seed_groups(_points(rows), dimension, self.settings.seed)
+        numbered = lookup_small(seeds.withColumn("cell", F.col("_group")), plan, ["cell"])
+        part = (F.col("_first_part") + F.col("place")).cast("int").alias("part")
+        parts = materialize(numbered.select(part, "cell", "centre"))
+        found = with_nearest(
+            _points(rows.select("id", "embeddings", "cell")),
+            Vectors(parts, "part", "centre"),
+            dimension=dimension,
+            k=1,
+            within=["cell"],
+            metric=self.settings.metric,
+        )
+        moves = materialize(found.select("id", F.col("hits")[0]["part"].alias("cell")))
+        sizes = moves.groupBy("cell").agg(F.count("*").alias("size"))
+        added = sizes.join(parts.select(F.col("part").alias("cell"), "centre"), "cell")
+        both = overwrite_table(self.centres.union(added), self._centres_name)
+        self.table.upsert(_by_cell(rows.drop("cell").join(moves, "id").select(stored.columns)))
+        overwrite_table(both.where(~is_split), self._centres_name)
+
+    def _plan_splits(self) -> pa.Table:
+        """List the cells to split, each with its ``_rows``, ``_cells`` and ``_first_part``."""
+        fitted = self.centres.select("cell", "size")
+        counts = self._sizes().join(fitted, "cell", "full").fillna(0).toArrow().sort_by("cell")
+        cells, now, then = (counts[name].to_numpy() for name in ("cell", "count", "size"))
+        share = max(now.sum() / (self.settings.cells or math.isqrt(now.sum()) + 1), 1)
+        is_due = (now > REGROWTH * then) & ((now > OVERFULL * share) | (then == 0))
+        parts = np.ceil(now[is_due] / share).astype(np.int64)
+        first_parts = cells.max(initial=0) + 1 + np.cumsum(parts) - parts
+        names = ["cell", "_rows", "_cells", "_first_part"]
+        return pa.table([cells[is_due], now[is_due], parts, first_parts], names)
+
+    def _sizes(self) -> DataFrame:
+        return self.table.read(without=["embeddings"]).groupBy("cell").count()
+
+    def _occupied(self) -> Centres:
+        rows = self.centres.join(self._sizes(), "cell", "left_semi")
+        return Centres(rows, max(self.centres.count(), 1), self.settings)
+
+    def _usable(self, queries: Vectors) -> Vectors:
+        rows = queries.rows.select(queries.key, queries.vector)
+        return replace(queries, rows=rows.where(is_usable(queries.vector, self.settings.dimension)))
+
     def _nearest(self, queries: Vectors, k: int, *within: str) -> DataFrame:
         dimension = self.settings.dimension
         return with_nearest(queries, self.members, dimension=dimension, k=k, within=within)
 
-    def _probes_for(self, queries: Vectors, centres: Centres, k: int, recall: float) -> int:
-        aim = f"k={k} recall={recall}"
-        if aim not in self.known_probes and (found := self._calibrate(queries, centres, k, recall)):
-            self.known_probes[aim] = found
-            stored = {"probes": json.dumps(self.known_probes)}
-            annotate_table(self.spark, self.name, properties=stored)
-        return self.known_probes.get(aim, 1)
+    def _tuned(self, k: int, recall: float) -> int | None:
+        figure = json.loads(self.table.properties.get(_aim(k, recall), "{}"))
+        return figure["probes"] if figure.get("batch") == self.table.batches()[-1].number else None
+
+    def _calibrate(
+        self, queries: Vectors, centres: Centres, k: int, recall: float
+    ) -> tuple[int, int]:
+        """Search a few random queries exactly and see how many cells away their neighbours lie.
 
-    def _calibrate(self, queries: Vectors, centres: Centres, k: int, recall: float) -> int | None:
-        """Search a few random queries exactly and see how many cells away their neighbours lie."""
+        Returns that number of cells and the number of those queries.
+        """
         drawn = queries.rows.orderBy(F.xxhash64(queries.key)).limit(CALIBRATION_QUERIES)
         sample = replace(queries, rows=materialize(drawn))
         routes = centres.assign(sample, "route", centres.count).select(queries.key, "route")
         neighbours = ranked_hits(self._nearest(sample, k)).join(routes, queries.key)
-        cells_away = F.array_position("route", F.col("cell"))
-        return neighbours.agg(F.percentile_approx(cells_away, recall)).first()[0]
+        cells_away = F.percentile_approx(F.array_position("route", F.col("cell")), recall)
+        probes, sampled = neighbours.agg(cells_away, F.count_if(F.col("rank") == 1)).first()
+        return probes or 1, sampled
+
+
+def _points(rows: DataFrame) -> Vectors:
+    return Vectors(rows, "id", "embeddings")
+
+
+def _by_cell(rows: DataFrame) -> DataFrame:
+    """Order rows for storing, so that a search with few queries reads only the cells it visits."""
+    return rows.hint("rebalance", "cell").sortWithinPartitions("cell")
+
+
+def _aim(k: int, recall: float) -> str:
+    return f"probes.k{k}.recall{recall}"

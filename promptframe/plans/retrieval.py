@@ -18,6 +18,7 @@ from promptframe.models.calls import CallPolicy
 from promptframe.operators.changes import apply_changes, row_history
 from promptframe.operators.inference import embed_text
 from promptframe.operators.neighbours import Vectors, ranked_hits, with_nearest
+from promptframe.operators.pruned_search import PRUNE_FROM, with_nearest_pruned
 from promptframe.operators.relational import with_keys
 from promptframe.sources.batch_tables import KeyedTable
 from promptframe.workspace import materialize
@@ -81,11 +82,27 @@ def context_of(hits: Column | str = "hits") -> Column:
 
 
 def nearest_descriptions(
-    questions: DataFrame, descriptions: DataFrame, dimension: int, k: int
+    questions: DataFrame,
+    descriptions: DataFrame,
+    dimension: int,
+    k: int,
+    within: Sequence[str] = ("namespace",),
+    prune_from: int = PRUNE_FROM,
 ) -> DataFrame:
-    """Return one row for each of a question's ``k`` nearest descriptions."""
-    found = retrieve(_searchable(questions), descriptions, dimension, k, columns=())
-    return ranked_hits(found).select("question_id", "rank", "id", "distance")
+    """Return one row for each of a question's ``k`` nearest descriptions.
+
+    The search is exact. ``skipped_share`` is the part of the question's candidates that it could
+    rule out unmeasured; see :func:`with_nearest_pruned`. Without ``within`` it spans the catalog.
+    """
+    found = with_nearest_pruned(
+        Vectors(questions, "question_id", "query_vector"),
+        Vectors(descriptions, "id", "embeddings"),
+        dimension=dimension,
+        k=k,
+        within=within,
+        prune_from=prune_from,
+    )
+    return ranked_hits(found).select("question_id", "rank", "id", "distance", "skipped_share")
 
 
 def assemble_contexts(

@@ -6,21 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptframe.functions.vectors import is_usable
+from promptframe.models.lexical import WordCountEmbedder
+from promptframe.models.offline import MeteredEmbedder
 from promptframe.operators.clustering import CellSettings
 from promptframe.operators.neighbours import Vectors, nearest_to_vector, ranked_hits
+from promptframe.operators.relational import union_all
 from promptframe.plans import retrieval
 from promptframe.plans.catalog_docs import store_sentences
 from promptframe.plans.cell_index import CellIndex
 from promptframe.plans.embedder_training import train_embedder
-from promptframe.plans.indexing import index_descriptions
+from promptframe.plans.indexing import index_descriptions, switch_embedder
 from promptframe.plans.table_ranker import TableRanker
 from promptframe.queries import sql_fragments as sql
 from promptframe.queries.settings import EMBEDDER, SEED
 from promptframe.session import literal_rows
 from promptframe.sources.datasets import DIMENSION, read_catalog, read_dataset
-from promptframe.workspace import new_namespace, new_table_name
+from promptframe.sources.embedding_cache import EmbeddingCache
+from promptframe.sources.tables import create_table
+from promptframe.sources.tracking import CHANGE_TRACKING, create_following_index
+from promptframe.sources.vector_index import IndexSettings
+from promptframe.workspace import materialize, new_namespace, new_table_name
 
 RANKER_CUTOFF = datetime(2025, 12, 15, tzinfo=UTC)
+DECEMBER = datetime(2025, 12, 1, tzinfo=UTC)
+UPKEEP_DAYS = (datetime(2025, 11, 20, tzinfo=UTC), datetime(2025, 12, 10, tzinfo=UTC))
+# The embedder of the datasets' own vectors, and the dimension of a larger one.
+HOSTED_EMBEDDER = "hosted"
+WIDE_DIMENSION = 1024
 
 
 def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +60,8 @@ QUALIFY rank <= 2 AND distance IS NOT NULL
 def vector_knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the two nearest descriptions in each question's namespace, exactly."""
     questions, descriptions = _questions(spark, data_dir), _descriptions(spark, data_dir)
-    return retrieval.nearest_descriptions(questions, descriptions, DIMENSION, k=2)
+    found = retrieval.nearest_descriptions(questions, descriptions, DIMENSION, k=2)
+    return found.drop("skipped_share")
 
 
 VECTOR_KNN_JOIN_SQL = f"""
@@ -56,6 +69,31 @@ SELECT question_id, rank, id, distance FROM {sql.ranked_by_distance()} WHERE ran
 """
 
 
+def exact_knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find exactly the two nearest descriptions in the whole catalog, skipping distant cells."""
+    return _nearest_in_catalog(spark, data_dir).drop("skipped_share")
+
+
+EXACT_KNN_JOIN_SQL = f"""
+SELECT question_id, row_number() OVER (PARTITION BY question_id ORDER BY distance, id)::INT AS rank,
+       id, distance
+FROM (SELECT question_id, id, list_distance(query_vector::DOUBLE[], embeddings::DOUBLE[]) distance
+      FROM (FROM questions WHERE {sql.usable("query_vector")}),
+           (FROM embedded_descriptions WHERE {sql.usable("embeddings")}))
+QUALIFY rank <= 2
+"""
+
+
+def search_pruning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per asking namespace what share of the catalog an exact search leaves unmeasured."""
+    answered = _nearest_in_catalog(spark, data_dir).where("rank = 1")
+    return (
+        answered.join(_question_texts(spark, data_dir), "question_id")
+        .groupBy("namespace")
+        .agg(F.count("*").alias("questions"), F.avg("skipped_share").alias("skipped_share"))
+    )
+
+
 def assemble_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join each question's two nearest descriptions into the context for its prompt."""
     questions, descriptions = _questions(spark, data_dir), _descriptions(spark, data_dir)
@@ -208,6 +246,97 @@ def approx_knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cell_index(spark, data_dir, settings).search(queries, k=2)
 
 
+def approx_index_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all changes to a stored approximate index, period by period, and then search it."""
+    index = _cell_index(spark, data_dir, CellSettings(DIMENSION, SEED, metric="cosine"))
+    changes = read_dataset(spark, data_dir, "description_changes")
+    first, second = (F.col("commit_timestamp") < day for day in UPKEEP_DAYS)
+    for period in (first, second & ~first, ~second):
+        index.apply(changes.where(period))
+    queries = Vectors(_questions(spark, data_dir), "question_id", "query_vector")
+    return CellIndex(spark, index.table.name).search(queries, k=2)
+
+
+def switch_index_embedder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search one index by all questions before and after each of two changes of its embedder."""
+    namespace, questions = new_namespace(spark, "switched"), _questions(spark, data_dir)
+    table, settings = f"{namespace}.descriptions", IndexSettings(DIMENSION)
+    properties = {**CHANGE_TRACKING, "embedder": HOSTED_EMBEDDER}
+    create_table(_descriptions(spark, data_dir), table, "Embedded table descriptions", properties)
+    index = create_following_index(spark, table, f"{namespace}.index", settings)
+
+    def answers(version: int, found: DataFrame) -> DataFrame:
+        hits = ranked_hits(found.select(F.lit(version).alias("version"), "question_id", "hits"))
+        return materialize(hits)
+
+    asked = questions.select("question_id", "namespace", "query_vector")
+    vectors, texts = Vectors(asked, "question_id", "query_vector"), _question_texts(spark, data_dir)
+    result = answers(0, index.search_vectors(vectors, HOSTED_EMBEDDER, 1, within=["namespace"]))
+    switches = {DIMENSION: {}, WIDE_DIMENSION: {"text_length": F.length("table_description")}}
+    for version, (dimension, added) in enumerate(switches.items(), 1):
+        embedder = WordCountEmbedder(dimension)
+        switch_embedder(spark, table, embedder, added)
+        found = index.search_text(texts, embedder, 1, list(added), within=["namespace"])
+        result = result.unionByName(answers(version, found), allowMissingColumns=True)
+    return result.select("version", "question_id", "id", "distance", "text_length")
+
+
+def _by_word_counts(version: int, dimension: int) -> str:
+    return f"""
+    SELECT {version}, question_id, id, list_distance(q.counts::DOUBLE[], d.counts::DOUBLE[]),
+           table_description
+    FROM {sql.with_word_counts("questions", "question", dimension)} AS q
+    JOIN {sql.with_word_counts("embedded_descriptions", "table_description", dimension)} AS d
+      USING (namespace)
+    WHERE q.counts IS NOT NULL AND d.counts IS NOT NULL"""
+
+
+SWITCH_INDEX_EMBEDDER_SQL = f"""
+SELECT version, question_id, id, distance,
+       if(version = 2, length(table_description)::INT, NULL) AS text_length
+FROM (SELECT 0 AS version, question_id, id, distance, table_description
+      FROM {sql.ranked_by_distance()}
+      UNION ALL {_by_word_counts(1, DIMENSION)} UNION ALL {_by_word_counts(2, WIDE_DIMENSION)})
+QUALIFY row_number() OVER (PARTITION BY version, question_id ORDER BY distance, id) = 1
+"""
+
+
+def embed_with_stored_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embed the questions in four runs that share a cache, and count what each run pays for."""
+    name, everything = new_table_name(spark, "cache"), _questions(spark, data_dir)
+    early = everything.where(F.col("asked_at") < DECEMBER)
+
+    def run(number: int, questions: DataFrame, dimension: int = DIMENSION) -> DataFrame:
+        embedder = MeteredEmbedder(dimension, spark.sparkContext.accumulator(0))
+        rows = EmbeddingCache(spark, name).embed(questions, "question", embedder).rows
+        run_no, calls = F.lit(number).alias("run_no"), F.lit(embedder.meter.value).cast("long")
+        return rows.select(run_no, "question_id", "embeddings", "cached", calls.alias("run_calls"))
+
+    return union_all(
+        [run(1, early), run(2, everything), run(3, everything, WIDE_DIMENSION), run(4, everything)]
+    )
+
+
+EMBED_WITH_STORED_CACHE_SQL = f"""
+WITH runs AS (
+    SELECT unnest(if(epoch(asked_at) < {DECEMBER.timestamp()}, [1, 2, 4], [2, 4])) AS run_no,
+           {DIMENSION} AS dimension, question_id, question, counts
+    FROM {sql.with_word_counts("questions", "question")}
+    UNION ALL
+    SELECT 3, {WIDE_DIMENSION}, question_id, question, counts
+    FROM {sql.with_word_counts("questions", "question", WIDE_DIMENSION)}
+), marked AS (
+    SELECT *, question IS NOT NULL
+              AND run_no > min(run_no) OVER (PARTITION BY dimension, question) AS cached
+    FROM runs
+)
+SELECT run_no, question_id,
+       if(question IS NULL, NULL, coalesce(counts, repeat([0::FLOAT], dimension))) AS embeddings,
+       cached, count(DISTINCT if(cached, NULL, question)) OVER (PARTITION BY run_no) AS run_calls
+FROM marked
+"""
+
+
 def learn_text_embedder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit an embedder on the descriptions and retrieve a table for each question with it."""
     descriptions = _descriptions(spark, data_dir)
@@ -238,6 +367,11 @@ def _descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "embedded_descriptions")
 
 
+def _nearest_in_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    sides = _questions(spark, data_dir), _descriptions(spark, data_dir)
+    return retrieval.nearest_descriptions(*sides, DIMENSION, k=2, within=(), prune_from=0)
+
+
 def _cell_index(spark: SparkSession, data_dir: str, settings: CellSettings) -> CellIndex:
     name = new_table_name(spark, "cell_index")
     return CellIndex.build(_descriptions(spark, data_dir), name, settings)

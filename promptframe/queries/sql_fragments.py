@@ -48,12 +48,13 @@ def usable(vector: str) -> str:
     return f"coalesce(len({vector}) = 768 AND {finite} = 768, false)"
 
 
-def with_word_counts(rows: str, text: str) -> str:
+def with_word_counts(rows: str, text: str, slots: int = 768) -> str:
     """A relation plus ``counts``, the hashed word counts of one of its columns."""
     return f"""(
     SELECT * EXCLUDE (tally),
-           if(tally IS NULL, NULL, [coalesce(tally[slot], 0)::FLOAT FOR slot IN range(768)]) counts
-    FROM (SELECT *, list_histogram([('0x' || md5(lower(word))[:15])::BIGINT % 768
+           if(tally IS NULL, NULL,
+              [coalesce(tally[slot], 0)::FLOAT FOR slot IN range({slots})]) AS counts
+    FROM (SELECT *, list_histogram([('0x' || md5(lower(word))[:15])::BIGINT % {slots}
                                     FOR word IN regexp_extract_all({text}, '[A-Za-z0-9]+')]) tally
           FROM {rows}))"""
 

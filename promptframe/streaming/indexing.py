@@ -15,13 +15,16 @@ from promptframe.operators.table_metadata import (
     split_lines,
     table_documents,
 )
+from promptframe.plans.cell_index import CellIndex
 from promptframe.plans.indexing import repair_embeddings
 from promptframe.sources.batch_tables import KeyedTable
 from promptframe.sources.vector_index import VectorIndex
 from promptframe.streaming.runner import StreamOptions, start_aggregation, start_stream
 
 
-def sync_index(changes: DataFrame, index: VectorIndex, options: StreamOptions) -> StreamingQuery:
+def sync_index(
+    changes: DataFrame, index: VectorIndex | CellIndex, options: StreamOptions
+) -> StreamingQuery:
     """Apply the source's change feed to an index. A batch costs its own size, not the index's."""
     return start_stream(changes, index.table, index.apply, options)
 

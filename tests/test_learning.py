@@ -134,14 +134,6 @@ def test_a_pass_assigns_each_point_once(frame, monkeypatch):
     assert len(set(passes)) == len(passes) > 1 and result is passes[-2]
 
 
-def test_only_the_first_approximate_search_scans_exactly(spark, frame, namespace, monkeypatch):
-    name, points = f"{namespace}.cells", frame(POINTS, *((n, [n, n % 3]) for n in range(30)))
-    asked = Vectors(points.toDF("q", "v"), "q", "v")
-    first = bag(CellIndex.build(points, name, CellSettings(2)).search(asked, k=2))
-    monkeypatch.delattr(CellIndex, "_calibrate")
-    assert bag(CellIndex(spark, name).search(asked, k=2)) == first
-
-
 def test_ranker_beats_the_nearest_vector_on_later_questions(spark, large_data):
     later = read_dataset(spark, large_data, "questions")
     later = later.where(F.col("asked_at") >= queries.RANKER_CUTOFF)
