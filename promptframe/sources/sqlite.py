@@ -1,43 +1,75 @@
-"""Import the tables of a SQLite database into the catalog.
+"""Query the tables of a SQLite database where they lie, or import them into the catalog.
 
-The file must lie at the same path on every node, as on a shared mount. It is opened read-only.
-Each table is cut into key ranges, and every range is read by its own task.
+The file must lie at the same path on every node, as on a shared mount. It is opened read-only, and
+must not change during a query. Each table is cut into key ranges, every range is read by its own
+task, and the conditions of a query go to SQLite with it.
 """
 
-import heapq
+import hashlib
+import json
 import sqlite3
-from collections.abc import Iterator, Sequence
+import weakref
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
 from pathlib import Path
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.datasource import DataSource, DataSourceReader, Filter, InputPartition
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from promptframe.sources.catalog import qualify, quote
+from promptframe.sources.sqlite_filters import Condition, combined, translate
+from promptframe.sources.sqlite_ranges import key_ranges
 from promptframe.sources.tables import create_table
+from promptframe.workspace import new_folder
 
 ROWS_PER_TASK = 100_000
 ROWS_PER_FETCH = 10_000
-# No row takes less of the file than this, which bounds how many ranges can be worth making.
-MIN_ROW_BYTES = 8
+PUSHDOWN_SETTING = "spark.sql.python.filterPushdown.enabled"
+# A longer condition could exceed SQLite's limits on a statement, and is left to Spark.
+MAX_CONDITION_LENGTH = 10_000
 
-# A fragment of a declared column type, the type that it is fetched as and its Spark type. The
-# first match counts, as in SQLite's own rules of type affinity. Anything else is read as text.
+# A fragment of a declared column type, and the type that it is read as. The first match counts, as
+# in SQLite's own rules of type affinity. Anything else is read as text.
 _DECLARED_TYPES = (
-    ("INT", pa.int64(), "bigint"),
-    ("CHAR", pa.string(), "string"),
-    ("CLOB", pa.string(), "string"),
-    ("TEXT", pa.string(), "string"),
-    ("BLOB", pa.binary(), "binary"),
-    ("REAL", pa.float64(), "double"),
-    ("FLOA", pa.float64(), "double"),
-    ("DOUB", pa.float64(), "double"),
-    ("NUMERIC", pa.float64(), "double"),
-    ("DECIMAL", pa.float64(), "double"),
-    ("BOOL", pa.int64(), "boolean"),
+    ("INT", pa.int64()),
+    ("CHAR", pa.string()),
+    ("CLOB", pa.string()),
+    ("TEXT", pa.string()),
+    ("BLOB", pa.binary()),
+    ("REAL", pa.float64()),
+    ("FLOA", pa.float64()),
+    ("DOUB", pa.float64()),
+    ("NUMERIC", pa.float64()),
+    ("DECIMAL", pa.float64()),
+    ("BOOL", pa.bool_()),
 )
+# A column of ones that every scan is filtered by; see ``_FilteringReader``.
+_SCAN_MARK = "_sqlite_scan"
+
+_registered_in: weakref.WeakSet[SparkSession] = weakref.WeakSet()
+
+
+def read_sqlite(
+    spark: SparkSession, path: str, table: str, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """Offer one table as a relation with its declared column types, copying nothing.
+
+    SQLite decides comparisons, lists, null tests, prefixes and substrings on a column, and only the
+    rows that pass leave it. A relation that is used more than once fetches the rows that any of its
+    uses has needed, so take a new one for each query. A fetched value that does not fit its type
+    fails the read.
+
+    This turns on the session's ``spark.sql.python.filterPushdown.enabled`` for good, since Spark
+    reads that when it plans a query. PyArrow must know the file system of the shared folder.
+    """
+    spark.conf.set(PUSHDOWN_SETTING, "true")
+    options = {"rows_per_task": rows_per_task, "scans": new_folder(spark, "sqlite_scans")}
+    return _load(spark, path, table, **options).where(F.col(_SCAN_MARK) == 1).drop(_SCAN_MARK)
 
 
 def import_database(
@@ -55,7 +87,7 @@ def import_database(
     if taken:
         raise ValueError(f"{namespace} already has the tables {taken}")
     return {
-        table: create_table(read_sqlite(spark, path, table), qualify(namespace, table))
+        table: create_table(_load(spark, path, table), qualify(namespace, table))
         for table in tables
     }
 
@@ -70,97 +102,113 @@ def list_tables(path: str) -> list[str]:
         return sorted(name for (name,) in found)
 
 
-def read_sqlite(
-    spark: SparkSession, path: str, table: str, rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
-    """Read one table with its declared column types. A value that does not fit fails the read."""
-    path = str(Path(path).resolve())
-    with _connect(path) as database:
-        declared = database.execute("SELECT name, type FROM pragma_table_xinfo(?)", [table])
-        types = {name: _types_for(declared_type) for name, declared_type in declared}
-        if not types:
-            raise ValueError(f"{path} has no table {table!r}")
-        ranges = _key_ranges(database, table, list(types), rows_per_task)
-    fetched = pa.schema([(name, arrow_type) for name, (arrow_type, _) in types.items()])
-    selected = ", ".join(
-        f"CAST({quote(field.name)} AS TEXT)" if field.type == pa.string() else quote(field.name)
-        for field in fetched
-    )
-
-    def read_ranges(numbers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class SqliteSource(DataSource):
+    """The format 'sqlite', with the options ``path``, ``table`` and ``rows_per_task``.
+
+    It takes filters if ``scans`` names a folder for them, as :func:`read_sqlite` arranges.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "sqlite"
+
+    def schema(self) -> StructType:
+        path, table = self.options["path"], self.options["table"]
         with _connect(path) as database:
-            for number in (number for batch in numbers for number in batch["id"].to_pylist()):
-                condition, bounds = ranges[number]
-                query = f"SELECT {selected} FROM {quote(table)} WHERE {condition}"
-                cursor = database.execute(query, bounds)
-                while rows := cursor.fetchmany(ROWS_PER_FETCH):
-                    columns = [pa.array(values) for values in zip(*rows)]
-                    yield pa.record_batch(columns, fetched.names).cast(fetched)
+            declared = database.execute("SELECT name, type FROM pragma_table_xinfo(?)", [table])
+            fields = [(name, _type_for(declared_type)) for name, declared_type in declared]
+        if not fields:
+            raise ValueError(f"{path} has no table {table!r}")
+        marks = [(_SCAN_MARK, pa.int64())] if "scans" in self.options else []
+        return from_arrow_schema(pa.schema(fields + marks))
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        return (_FilteringReader if "scans" in self.options else _Reader)(self.options, schema)
+
+
+class _Reader(DataSourceReader):
+    def __init__(self, options: dict[str, str], schema: StructType):
+        self.options, self.schema = options, to_arrow_schema(schema)
+        self.path, self.table = options["path"], options["table"]
+        self.wanted = combined([], "AND")
+
+    def partitions(self) -> list[InputPartition]:
+        rows_per_task = int(self.options.get("rows_per_task", ROWS_PER_TASK))
+        with _connect(self.path) as database:
+            ranges = key_ranges(database, self.table, self.schema.names, rows_per_task)
+        return [InputPartition(tuple(key_range)) for key_range in ranges]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        kept = combined([Condition(*partition.value), self.wanted], "AND")
+        selected = ", ".join(map(_fetched, self.schema))
+        with _connect(self.path) as database:
+            query = f"SELECT {selected} FROM {quote(self.table)} WHERE {kept.sql}"
+            cursor = database.execute(query, kept.values)
+            while rows := cursor.fetchmany(ROWS_PER_FETCH):
+                columns = [pa.array(values) for values in zip(*rows)]
+                yield pa.record_batch(columns, self.schema.names).cast(self.schema)
+
+
+class _FilteringReader(_Reader):
+    """Fetches the rows that any scan of its relation needs, and has Spark filter them again.
+
+    Spark 4.1 keeps one reader for all scans of a relation: the last that was given filters. On its
+    own, that would make a self-join or a later unfiltered query lose rows. So every scan has some
+    filter, which brings it here, and leaves its condition in a folder for the others to see.
+    """
 
-    tasks = spark.range(0, len(ranges), numPartitions=len(ranges))
-    return tasks.mapInArrow(read_ranges, from_arrow_schema(fetched)).select(
-        [F.col(quote(name)).cast(sql_type).alias(name) for name, (_, sql_type) in types.items()]
-    )
+    def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
+        with _connect(self.path) as database:
+            is_utf8 = database.execute("PRAGMA encoding").fetchone() == ("UTF-8",)
+        columns = {field.name: _compared(field) for field in self.schema}
+        del columns[_SCAN_MARK]
+        conditions = filter(None, (translate(each, columns, is_utf8) for each in filters))
+        wanted = combined(self._with_other_scans(combined(list(conditions), "AND")), "OR")
+        if len(wanted.sql) <= MAX_CONDITION_LENGTH:
+            self.wanted = wanted
+        return filters
+
+    def _with_other_scans(self, own: Condition) -> list[Condition]:
+        files, folder = fs.FileSystem.from_uri(self.options["scans"].replace("s3a:", "s3:", 1))
+        note = json.dumps(own).encode()
+        files.create_dir(folder)
+        notes = [entry.path for entry in files.get_file_info(fs.FileSelector(folder))]
+        if (own_path := f"{folder}/{hashlib.sha256(note).hexdigest()}") not in notes:
+            with files.open_output_stream(own_path) as file:
+                file.write(note)
+            notes.append(own_path)
+        conditions = []
+        for path in notes:
+            with files.open_input_stream(path) as file:
+                conditions.append(Condition(*json.load(file)))
+        return conditions
+
+
+def _load(spark: SparkSession, path: str, table: str, **options: object) -> DataFrame:
+    if spark not in _registered_in:
+        spark.dataSource.register(SqliteSource)
+        _registered_in.add(spark)
+    options = {"path": str(Path(path).resolve()), "table": table, **options}
+    return spark.read.format("sqlite").schema(SqliteSource(options).schema()).load(**options)
 
 
 def _connect(path: str) -> closing:
     return closing(sqlite3.connect(f"{Path(path).resolve().as_uri()}?mode=ro", uri=True))
 
 
-def _types_for(declared_type: str) -> tuple[pa.DataType, str]:
-    for fragment, arrow_type, sql_type in _DECLARED_TYPES:
-        if fragment in declared_type.upper():
-            return arrow_type, sql_type
-    return pa.string(), "string"
-
-
-def _key_ranges(
-    database: sqlite3.Connection, table: str, columns: list[str], rows_per_range: int
-) -> list[tuple[str, tuple]]:
-    """Return a condition with its values for each range of the key that the rows are stored by."""
-    primary = database.execute("SELECT name FROM pragma_index_info(?)", [table]).fetchall()
-    if primary:
-        return _primary_key_ranges(database, table, [name for (name,) in primary], rows_per_range)
-    taken = {column.lower() for column in columns}
-    rowid = next(alias for alias in ("rowid", "_rowid_", "oid") if alias not in taken)
-    spans = _rowid_spans(database, table, rowid, rows_per_range)
-    return [(f"{rowid} BETWEEN ? AND ?", span) for span in spans]
-
-
-def _rowid_spans(
-    database: sqlite3.Connection, table: str, rowid: str, rows_per_range: int
-) -> list[tuple[int, int]]:
-    """Halve the widest span again and again. Two seeks shrink each half to the ids in use."""
-
-    def occupied(low: int, high: int) -> tuple[int, int, int]:
-        seek = f"({rowid}) FROM {quote(table)} WHERE {rowid} BETWEEN ? AND ?"
-        first, last = (
-            database.execute(f"SELECT {end}{seek}", (low, high)).fetchone()[0] or 0
-            for end in ("min", "max")
-        )
-        return first - last, first, last
-
-    size = "SELECT page_count * page_size FROM pragma_page_count, pragma_page_size"
-    most_rows = database.execute(size).fetchone()[0] // MIN_ROW_BYTES
-    spans = [occupied(-(2**63), 2**63 - 1)]
-    while -spans[0][0] >= rows_per_range and len(spans) * rows_per_range < most_rows:
-        _, first, last = heapq.heappop(spans)
-        middle = (first + last) // 2
-        heapq.heappush(spans, occupied(first, middle))
-        heapq.heappush(spans, occupied(middle + 1, last))
-    return sorted((first, last) for _, first, last in spans)
-
-
-def _primary_key_ranges(
-    database: sqlite3.Connection, table: str, key_columns: list[str], rows_per_range: int
-) -> list[tuple[str, tuple]]:
-    """Step through the key of a table without row ids, whose values cannot be halved."""
-    key, marks = ", ".join(map(quote, key_columns)), ", ".join("?" * len(key_columns))
-    ranges, start, from_start = [], (), "TRUE"
-    while True:
-        rest = f"SELECT {key} FROM {quote(table)} WHERE {from_start} ORDER BY {key}"
-        end = database.execute(f"{rest} LIMIT 1 OFFSET ?", (*start, rows_per_range)).fetchone()
-        if end is None:
-            return [*ranges, (from_start, start)]
-        ranges.append((f"{from_start} AND ({key}) < ({marks})", (*start, *end)))
-        start, from_start = end, f"({key}) >= ({marks})"
+def _type_for(declared_type: str) -> pa.DataType:
+    matches = (kind for fragment, kind in _DECLARED_TYPES if fragment in declared_type.upper())
+    return next(matches, pa.string())
+
+
+def _fetched(field: pa.Field) -> str:
+    if field.name == _SCAN_MARK:
+        return "1"
+    return f"CAST({quote(field.name)} AS TEXT)" if field.type == pa.string() else quote(field.name)
+
+
+def _compared(field: pa.Field) -> str:
+    """Give a column as Spark will see it, whatever collation it is declared with."""
+    if field.type == pa.bool_():
+        return f"({_fetched(field)} <> 0)"
+    return f"{_fetched(field)} COLLATE BINARY" if field.type == pa.string() else _fetched(field)

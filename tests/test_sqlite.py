@@ -1,13 +1,15 @@
-"""Importing a SQLite file is an exact round trip."""
+"""Importing a SQLite file is an exact round trip, and a query in place gives the same rows."""
 
 import math
 import sqlite3
 from contextlib import closing
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import datasource as filters
 
-from promptframe.sources.sqlite import import_database, read_sqlite
+from promptframe.sources.sqlite import SqliteSource, import_database, read_sqlite
 from tests.support import bag
 
 GIFTS = [
@@ -78,3 +80,61 @@ def test_a_value_of_another_type_fails_rather_than_changes(spark, database):
         connection.execute("INSERT INTO repeats VALUES (1.5)")
     with pytest.raises(PythonException):
         read_sqlite(spark, database, "repeats").collect()
+
+
+def test_rows_that_fail_a_condition_never_leave_the_database(spark, database):
+    with closing(sqlite3.connect(database)) as connection, connection:
+        # Fetching this row would fail the read.
+        connection.execute("INSERT INTO pairs VALUES ('z', 1.5)")
+    before = Path(database).read_bytes()
+    pairs, gifts = (read_sqlite(spark, database, table, 5) for table in ("pairs", "gifts"))
+    joined = pairs.join(gifts, pairs.number == gifts.id, "left").where("tag IN ('a', 'B')")
+    assert bag(joined.select("number", "price")) == bag([(0, 0.1), (1, None), (2, None), (3, None)])
+    assert Path(database).read_bytes() == before
+
+
+def test_a_relation_can_be_used_again_with_other_conditions(spark, database):
+    pairs = read_sqlite(spark, database, "pairs")
+    both = pairs.where("tag = 'a'").union(pairs.where("number = 3"))
+    assert bag(both) == bag(PAIRS[:4] + PAIRS[3::4])
+    assert bag(pairs) == bag(PAIRS)
+
+
+NAMES = ["a", "A", "a ", "ab", "b%", "", "é", "～", "🎁", "10", "9", None]
+NAME, PRICE, FLAG, CODE = ("name",), ("price",), ("flag",), ("code",)
+
+
+@pytest.mark.parametrize("encoding", ["UTF-8", "UTF-16"])
+@pytest.mark.parametrize(
+    ("wanted", "kept"),
+    [
+        (filters.EqualTo(NAME, "a"), ["a"]),
+        (filters.EqualNullSafe(NAME, None), [None]),
+        (filters.Not(filters.EqualNullSafe(NAME, "a")), NAMES[1:]),
+        (filters.In(NAME, ("A", "9", None)), ["A", "9"]),
+        (filters.Not(filters.In(NAME, ("A", None))), []),
+        (filters.IsNull(NAME), [None]),
+        (filters.StringStartsWith(NAME, "a"), ["a", "a ", "ab"]),
+        (filters.StringContains(NAME, "%"), ["b%"]),
+        (filters.GreaterThan(NAME, "～"), ["🎁"]),
+        (filters.LessThanOrEqual(PRICE, 0.5), NAMES[:2]),
+        (filters.EqualTo(FLAG, True), NAMES[1:]),
+        (filters.EqualTo(CODE, "02"), []),
+        (filters.LessThan(PRICE, math.nan), NAMES),
+        (filters.Not(filters.StringEndsWith(NAME, "b")), NAMES),
+    ],
+)
+def test_sqlite_decides_as_spark_would_or_not_at_all(tmp_path, encoding, wanted, kept):
+    path = str(tmp_path / "shop.sqlite")
+    with closing(sqlite3.connect(path)) as connection, connection:
+        connection.execute(f"PRAGMA encoding = '{encoding}'")
+        connection.execute("CREATE TABLE t (name TEXT COLLATE NOCASE, price REAL, flag BOOL, code)")
+        rows = [(name, number / 2, number, number) for number, name in enumerate(NAMES)]
+        connection.executemany("INSERT INTO t VALUES (?, ?, ?, ?)", rows)
+    source = SqliteSource({"path": path, "table": "t", "scans": str(tmp_path / "scans")})
+    reader = source.reader(source.schema())
+    assert list(reader.pushFilters([wanted])) == [wanted]
+    batches = [batch for part in reader.partitions() for batch in reader.read(part)]
+    is_left_to_spark = encoding != "UTF-8" and isinstance(wanted, filters.GreaterThan)
+    fetched = [name for batch in batches for name in batch["name"].to_pylist()]
+    assert fetched == (NAMES if is_left_to_spark else kept)
