@@ -1,8 +1,13 @@
 """The offline models, prompts and seed that the ready-made queries run with."""
 
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
 from promptframe.models.lexical import WordCountEmbedder
 from promptframe.models.offline import digest_client
-from promptframe.operators.inference import ClientModel
+from promptframe.operators.inference import ClientModel, TextModel
 from promptframe.plans.letters import LetterBrief
 from promptframe.plans.sql_generation import SqlBrief
 from promptframe.sources.datasets import DIMENSION
@@ -15,3 +20,26 @@ EMBEDDER = WordCountEmbedder(DIMENSION)
 CHAT_BRIEF = LetterBrief("chat", system="Write a kind wish letter.")
 COMPLETION_BRIEF = LetterBrief("completion", system=CHAT_BRIEF.system)
 SQL_BRIEF = SqlBrief(system="Reply with one SQL query.", robust=False)
+
+
+@dataclass(frozen=True)
+class RepairsOnlyWhenShown:
+    """Wraps a replayed model for :func:`answer_questions`, so that a dry run tests the feedback.
+
+    After a failure it replies only if the prompt holds the failed statement and its error.
+    """
+
+    model: TextModel
+
+    def reply(
+        self,
+        rows: DataFrame,
+        prompt: Column,
+        temperature: Column | float | None = None,
+        max_tokens: int | None = None,
+    ) -> DataFrame:
+        statement, failure = (F.coalesce(name, F.lit("")) for name in ("sql_text", "failure"))
+        is_shown = prompt.contains(statement) & prompt.contains(failure)
+        replies = self.model.reply(rows, F.when(is_shown, prompt), temperature, max_tokens)
+        refusal = F.when(~is_shown, "The prompt lacks the failed statement or its error")
+        return replies.withColumn("error", F.coalesce(refusal, "error"))

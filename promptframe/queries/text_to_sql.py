@@ -4,18 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promptframe.functions import sql_text
 from promptframe.functions.prompts import fill_template
-from promptframe.models.offline import ScriptedClient
+from promptframe.models.offline import ScriptedClient, item_client
 from promptframe.operators.inference import ClientModel, RecordedModel
 from promptframe.plans import answering, grading, sql_generation
+from promptframe.plans.call_logs import delivered_letters
+from promptframe.plans.letter_questions import LetterModels, answer_from_letters
 from promptframe.queries import sql_fragments as sql
-from promptframe.queries.settings import EMBEDDER, SQL_BRIEF
+from promptframe.queries.settings import COMPLETION_BRIEF, EMBEDDER, SQL_BRIEF, RepairsOnlyWhenShown
 from promptframe.queries.wishes_namespace import (
     letter_namespace,
     letter_questions,
     statement_runner,
 )
 from promptframe.sources.datasets import DIMENSION, read_dataset
-from promptframe.workspace import new_table_name
+from promptframe.workspace import new_namespace, new_table_name
 
 EXAMPLE_QUESTION = "How many wish letters per name, for Elijah and Gabriel?"
 EXAMPLE_CLIENT = ScriptedClient(
@@ -60,6 +62,43 @@ WHERE name IN ('Elijah', 'Gabriel') GROUP BY name
 """
 
 
+def answer_from_generated_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the letters, count the items in them and answer a question about those counts."""
+    logged = delivered_letters(read_dataset(spark, data_dir, "letter_calls"), "completion")
+    sql_client = ScriptedClient("Table name: top_items\n", "SELECT item, requests FROM top_items;")
+    models = LetterModels(
+        writer=RecordedModel(logged.withColumnRenamed("letters", "reply"), on=["request_id"]),
+        extractor=ClientModel(item_client),
+        sql_writer=ClientModel(sql_client),
+    )
+    answer = answer_from_letters(
+        read_dataset(spark, data_dir, "letter_requests"),
+        "How many requests per item in top items?",
+        EMBEDDER,
+        models,
+        new_namespace(spark, "wishes"),
+        {name: read_dataset(spark, data_dir, name) for name in ("kid_names", "gift_topics")},
+        COMPLETION_BRIEF,
+        SQL_BRIEF,
+    )
+    return answer.rows
+
+
+ANSWER_FROM_GENERATED_LETTERS_SQL = f"""
+WITH written AS (
+    SELECT arg_min({sql.COMPLETION_TEXT}, attempt) AS letter
+    FROM letter_calls JOIN letter_requests USING (request_id)
+    WHERE style = 'completion' AND status = 200 AND name IS NOT NULL AND gift_list IS NOT NULL
+    GROUP BY request_id
+)
+SELECT item, count(*) AS requests
+FROM (SELECT unnest([lower(words[place + 1]) FOR place IN range(1, len(words))
+                     IF lower(words[place]) IN ('a', 'an')]) AS item
+      FROM (SELECT regexp_extract_all(letter, '[A-Za-z0-9]+') AS words FROM written))
+GROUP BY item
+"""
+
+
 def answer_question_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the last logged SQL of every question about the letters, and store the answers."""
     questions, calls = letter_questions(spark, data_dir), _calls(spark, data_dir)
@@ -76,7 +115,7 @@ def repair_sql_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = answering.answer_questions(
         letter_questions(spark, data_dir),
         EMBEDDER,
-        answering.RepairsOnlyWhenShown(logged),
+        RepairsOnlyWhenShown(logged),
         statement_runner(spark, data_dir),
         new_table_name(spark, "answers"),
         max_tries=None,

@@ -2,10 +2,13 @@
 
 import itertools
 import logging
+import threading
 import uuid
+from collections import OrderedDict
 from collections.abc import Iterable, Iterator, Sequence
-from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,19 +20,51 @@ logger = logging.getLogger(__name__)
 
 STATEMENTS_IN_FLIGHT = 8
 STATEMENTS_PER_CHUNK = 1000
+# The application remembers this many plans. One that it has forgotten is merely run again.
+REMEMBERED_PLANS = 5000
 # Spark holds a row in one JVM array, and sorting lines takes this much more room for each.
 MAX_CELL_BYTES = 2**31 - 2**20
 BYTES_PER_LINE = 48
 
 NO_STATEMENT = "There is no statement"
 
-_OUTCOMES_SCHEMA = "statement_id string, failure string"
+_OUTCOMES_SCHEMA = "_text_id string, statement_id string, failure string"
 _ANSWERS_SCHEMA = "cells array<string>, statement_id string"
 
 
+class KnownPlans:
+    """The most recently seen plans, each with the outcome of the statement that first had it."""
+
+    def __init__(self, capacity: int):
+        self.capacity, self._lock = capacity, threading.Lock()
+        self._by_hash: OrderedDict[int, list[tuple[JavaObject, Future]]] = OrderedDict()
+
+    def claim(self, rows: DataFrame, outcome: Future) -> Future:
+        """Return the outcome of an equal plan, or else take ``outcome`` as that of this one.
+
+        This is ``semanticHash`` and ``sameSemantics`` on the optimised plan. The DataFrame's own
+        methods go by the analysed one, in which no two WITH clauses are ever equal.
+        """
+        plan = rows._jdf.queryExecution().optimizedPlan()
+        plan_hash = plan.semanticHash()
+        with self._lock:
+            alike = self._by_hash.setdefault(plan_hash, [])
+            self._by_hash.move_to_end(plan_hash)
+            for earlier, shared in alike:
+                if plan.sameResult(earlier):
+                    return shared
+            alike.append((plan, outcome))
+            if len(self._by_hash) > self.capacity:
+                self._by_hash.popitem(last=False)
+            return outcome
+
+
 class StatementRunner:
     """Runs each distinct statement once, through a guard. A failing one never stops the others.
 
+    Statements are the same if Spark gives them the same plan, as it does when they differ only
+    in case, spacing, comments or aliases. Each text is still checked by the guard on its own.
+
     Only the application can start a query, so the statements' texts stream through it in bounded
     chunks. The answers never do: executors write each to its own folder under ``folder``, with the
     ``cells`` of every row as text.
@@ -49,24 +84,33 @@ class StatementRunner:
         self.guard, self.spark = guard, guard.spark
         self.in_flight, self.time_limit = in_flight, time_limit
         self.folder = f"{folder}/{uuid.uuid4().hex}"
-        self._any_outcome = self._any_answer = False
+        self._plans = KnownPlans(REMEMBERED_PLANS)
+        self._outcome_folders: list[str] = []
+        self._any_answer = False
 
     def run(self, rows: DataFrame) -> DataFrame:
-        """Run each ``sql_text`` not run before. Adds ``statement_id`` and ``failure``, if any."""
-        identified = rows.withColumn("statement_id", F.sha2(F.trim("sql_text"), 256))
+        """Run each ``sql_text`` not run before. Adds ``statement_id`` and ``failure``, if any.
+
+        Texts that are the same statement get the same id.
+        """
+        identified = rows.withColumn("_text_id", F.sha2(F.trim("sql_text"), 256))
         unseen = (
-            identified.select("statement_id", F.trim("sql_text").alias("statement"))
+            identified.select("_text_id", F.trim("sql_text").alias("statement"))
             .where(F.isnotnull("statement"))
             .distinct()
-            .join(self._outcomes(), "statement_id", "left_anti")
+            .join(self._outcomes(), "_text_id", "left_anti")
         )
         outcomes = self._run_all(unseen.toLocalIterator())
         for chunk in itertools.batched(outcomes, STATEMENTS_PER_CHUNK):
-            recorded = literal_rows(self.spark, chunk, _OUTCOMES_SCHEMA).coalesce(1)
-            recorded.write.parquet(f"{self.folder}/outcomes", mode="append")
-            self._any_outcome = True
+            settled = [(text_id, *outcome.result()) for text_id, outcome in chunk]
+            recorded = literal_rows(self.spark, settled, _OUTCOMES_SCHEMA).coalesce(1)
+            # Spark would take two scans of one folder for equal, though files had come between.
+            folder = f"{self.folder}/outcomes/{uuid.uuid4().hex}"
+            recorded.write.parquet(folder)
+            self._outcome_folders.append(folder)
         failure = F.when(F.isnull("sql_text"), NO_STATEMENT).otherwise(F.col("failure"))
-        return lookup(identified, self._outcomes(), "statement_id").withColumn("failure", failure)
+        ran = lookup(identified, self._outcomes(), "_text_id")
+        return ran.withColumn("failure", failure).drop("_text_id")
 
     def with_answers(self, ran: DataFrame) -> DataFrame:
         """Add ``answered``, ``result_rows``, ``result`` and ``result_path`` to rows that were run.
@@ -108,7 +152,7 @@ class StatementRunner:
         sums = (F.sum(part.cast("decimal(28, 0)")) for part in parts)
         return hashed.groupBy("statement_id").agg(F.array(*sums).alias("digest"))
 
-    def _run_all(self, statements: Iterable[Sequence[str]]) -> Iterator[tuple[str, str | None]]:
+    def _run_all(self, statements: Iterable[Sequence[str]]) -> Iterator[tuple[str, Future]]:
         """Start the next statement whenever one ends, so that a slow one holds up no other."""
         running = set()
         with ThreadPoolExecutor(self.in_flight) as pool:
@@ -119,30 +163,39 @@ class StatementRunner:
                 running.add(pool.submit(self._run_one, statement))
             yield from (future.result() for future in running)
 
-    def _run_one(self, statement: Sequence[str]) -> tuple[str, str | None]:
-        statement_id, sql_text = statement
+    def _run_one(self, statement: Sequence[str]) -> tuple[str, Future]:
+        """Return a text's id and its outcome: the id of the statement that ran, and its failure.
+
+        A text whose statement is running already shares that outcome and does not wait for it.
+        """
+        (text_id, sql_text), outcome = statement, Future()
         try:
             rows = self.guard.query(sql_text)
             rows = rows.toDF(*(f"cell_{place}" for place in range(len(rows.columns))))
             cells = F.array(*(F.col(cell).cast("string") for cell in rows.columns)).alias("cells")
+            answer = rows.select(cells)
+            if (shared := self._plans.claim(answer, outcome)) is not outcome:
+                return text_id, shared
             with cancel_after(self.spark, self.time_limit):
-                rows.select(cells).write.parquet(self._answer_folder(statement_id))
+                answer.write.parquet(self._answer_folder(text_id))
         except Exception as error:
-            logger.info("Statement %s failed", statement_id, exc_info=True)
-            return statement_id, summary(error)
-        self._any_answer = True
-        return statement_id, None
+            logger.info("Statement %s failed", text_id, exc_info=True)
+            outcome.set_result((text_id, summary(error)))
+        else:
+            self._any_answer = True
+            outcome.set_result((text_id, None))
+        return text_id, outcome
 
     def _answer_folder(self, statement_id: str) -> str:
         return f"{self.folder}/answers/statement_id={statement_id}"
 
     def _answers(self) -> DataFrame:
-        return self._read("answers", _ANSWERS_SCHEMA, self._any_answer)
+        return self._read([f"{self.folder}/answers"] if self._any_answer else [], _ANSWERS_SCHEMA)
 
     def _outcomes(self) -> DataFrame:
-        return self._read("outcomes", _OUTCOMES_SCHEMA, self._any_outcome)
+        return self._read(self._outcome_folders, _OUTCOMES_SCHEMA)
 
-    def _read(self, part: str, schema: str, exists: bool) -> DataFrame:
-        if not exists:
+    def _read(self, folders: Sequence[str], schema: str) -> DataFrame:
+        if not folders:
             return literal_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{part}")
+        return self.spark.read.schema(schema).parquet(*folders)

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from promptframe.models.calls import CallPolicy, ModelCallError
 from promptframe.models.lexical import WordCountEmbedder
-from promptframe.models.offline import ScriptedClient
+from promptframe.models.offline import ScriptedClient, item_client
 from promptframe.operators.inference import ClientModel
 from promptframe.plans import answering, grading, sql_generation
 from promptframe.plans.indexing import index_catalog
+from promptframe.plans.letter_questions import LetterModels, answer_from_letters
 from promptframe.queries import wishes_namespace
 from promptframe.queries import text_to_sql as queries
+from promptframe.queries.settings import RepairsOnlyWhenShown
 from promptframe.session import session_settings
 from promptframe.sources import statement_runner
 from promptframe.sources.datasets import SCHEMAS
@@ -180,6 +182,34 @@ def test_a_failing_statement_never_stops_the_others(spark, frame, shop, guard, n
     assert bag(spark.table(f"{shop}.toys")) == bag(TOYS)
 
 
+def test_spellings_of_one_statement_run_once(frame, guard, shop, tmp_path):
+    spellings = {
+        "kite": [
+            "SELECT toy FROM toys WHERE toy = 'kite'",
+            "select  TOY as gift\nfrom Toys t -- one of them\nwhere t.toy='kite'",
+            f"SELECT toy FROM {shop}.toys WHERE 'kite' = toy",
+            "SELECT toy FROM town.store.toys WHERE (toy = 'kite')",
+        ],
+        "": ["SELECT toy FROM toys WHERE toy = 'Kite'"],
+        "3": ["SELECT count(*) AS n FROM toys", "SELECT COUNT(1) total FROM toys"],
+        "2": ["SELECT count(stock) AS n FROM toys"],
+        None: ["SELECT stock / 0 FROM toys", "SELECT STOCK/0 AS ratio FROM toys"],
+    }
+    expected = {text: result for result, texts in spellings.items() for text in texts}
+    runner, texts = StatementRunner(guard, str(tmp_path)), list(expected)
+    ran = [runner.run(frame("sql_text string", *zip(half))) for half in (texts[::2], texts[1::2])]
+    answers = runner.with_answers(ran[0].union(ran[1]))
+    assert dict(answers.select("sql_text", "result").collect()) == expected
+    assert len(list(tmp_path.glob("*/answers/*"))) == len(spellings)
+
+
+def test_a_forgotten_or_random_plan_is_run_again(spark):
+    plans = statement_runner.KnownPlans(capacity=2)
+    claims = ["1", "2", "1 AS one", "3", "2 AS two", "rand()", "rand() AS again"]
+    owners = [plans.claim(spark.sql(f"SELECT {cell}"), cell) for cell in claims]
+    assert owners == ["1", "2", "1", *claims[3:]]
+
+
 def test_a_large_answer_comes_back_whole(frame, guard, tmp_path):
     runner = StatementRunner(guard, str(tmp_path))
     large = "SELECT lpad(id % 350, 99999, '0') FROM range(700)"
@@ -277,7 +307,7 @@ def test_without_a_budget_repair_goes_on_until_the_replies_end(frame, guard, nam
     answers = answering.answer_questions(
         frame("question_id bigint, question string", (1, "toys"), (2, "toys")),
         EMBEDDER,
-        answering.RepairsOnlyWhenShown(logged),
+        RepairsOnlyWhenShown(logged),
         StatementRunner(guard, str(tmp_path)),
         f"{namespace}.answers",
         max_tries=None,
@@ -289,7 +319,7 @@ def test_the_replayed_model_repairs_only_what_it_is_shown(frame):
     prompts = ["SELECT a gave no column", "SELECT a", "no column"]
     schema = "text string, sql_text string, failure string"
     rows = frame(schema, *((prompt, "SELECT a", "no column") for prompt in prompts))
-    model = answering.RepairsOnlyWhenShown(ClientModel(lambda request: "mended"))
+    model = RepairsOnlyWhenShown(ClientModel(lambda request: "mended"))
     replies = model.reply(rows, F.col("text")).select("reply", F.isnull("error"))
     assert bag(replies) == bag([("mended", True), (None, False), (None, False)])
 
@@ -385,3 +415,27 @@ def test_grades_equal_those_from_duckdb(spark, any_data):
               WHERE namespace = 'mailroom.wishes'"""
     expected = [(*row[:2], verdict(*row[2:])) for row in duck(any_data, sql).fetchall()]
     assert bag(queries.grade_generated_sql(spark, any_data)) == bag(expected)
+
+
+def test_letters_are_written_once_and_then_asked_about(spark, frame, namespace, tmp_path):
+    log = CallLog(tmp_path / "calls")
+
+    def writer(request):
+        log.add(request.prompt)
+        return "Bring A kite, an Owl and a kite."
+
+    def sql_writer(request):
+        assert request.temperature == 0 and "Table name: top_items" in request.prompt
+        return "SELECT * FROM top_items; DROP TABLE top_items"
+
+    rows = [(1, "Ada", "toys"), (2, "Bo", "toys"), (3, None, "toys")]
+    answer = answer_from_letters(
+        frame("request_id int, name string, gift_list string", *rows),
+        "How many requests per item?",
+        EMBEDDER,
+        LetterModels(*map(ClientModel, (writer, item_client, sql_writer))),
+        namespace,
+    )
+    assert answer.sql == "SELECT * FROM top_items"
+    assert bag(answer.rows) == bag([("kite", 4), ("owl", 2)]) and len(log.entries()) == 2
+    assert spark.table(f"{namespace}.description_index").count() == 2
