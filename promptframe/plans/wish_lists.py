@@ -3,19 +3,22 @@
 The letters that do have a list show which words end an item, and after which words they do: "socks"
 is a wish after "wool" but small talk after "lost". A pair of words that was never seen is judged by
 how its second word fares after all the different words that it has followed, which carries over to
-new brands, colours and turns of phrase. An item then reaches back to the nearest function word.
+new brands, colours and turns of phrase. An item then reaches back to the nearest function word,
+unless that word is part of a listed item like "box of crayons". What a letter declines is no wish.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from promptframe.functions.common import evaluate_once
 from promptframe.operators.relational import lookup
 from promptframe.plans.letter_reports import wished_items
 from promptframe.sources.tables import overwrite_table
 from promptframe.workspace import materialize
 
 MIN_LISTED_SHARE = 0.5
-MAX_ITEM_WORDS = 5
 
 PUNCTUATION = ',.;:!?"()\n'
 # Common English words that stand around an item without being part of it.
@@ -29,10 +32,27 @@ FUNCTION_WORDS = (
 ).split()
 
 _TOKEN = rf"[{PUNCTUATION}]|[^\s{PUNCTUATION}]+"
+# From "not want" and the like to the end of that clause.
+_DECLINED = (
+    r"(?i)(?:\bnot|n['’]t|\bnever) (?:want|need|like|bring|send|give|get)\b"
+    rf"[^{PUNCTUATION}]*?(?= but |[{PUNCTUATION}]|$)"
+)
+
+
+class ItemWords(NamedTuple):
+    """Two tables by ``word`` and the token ``before`` it.
+
+    Attributes:
+        pairs: The ``listed_share`` of the places at which a listed item ends in these two.
+        phrases: The tokens of each listed item that ends so and holds a function word.
+    """
+
+    pairs: DataFrame
+    phrases: DataFrame
 
 
-def learn_item_words(letters: DataFrame) -> DataFrame:
-    """Return for each ``word`` and the token ``before`` it how often a listed item ends there.
+def learn_item_words(letters: DataFrame) -> ItemWords:
+    """Learn from the letters that have a list where items end.
 
     A word inside a listed item, like "doll" in "doll house", counts neither way.
     """
@@ -42,35 +62,43 @@ def learn_item_words(letters: DataFrame) -> DataFrame:
         return F.array_contains("endings", F.lower(F.concat_ws(" ", *tokens)))
 
     is_listed = ends_an_item("token") | ends_an_item("before", "token")
-    return (
+    pairs = (
         _content_words(letters.where(_has_list()), endings.alias("endings"))
         .where(is_listed | ~ends_an_item("token", F.get("tokens", F.col("pos") + 1)))
         .groupBy("word", "before")
         .agg(F.avg(is_listed.cast("int")).alias("listed_share"))
     )
+    items = letters.select(F.explode_outer(wished_items(letters)).alias("item")).distinct()
+    phrase = F.col("phrase")
+    spans_function_word = _is_content(F.get(phrase, 0)) & ~F.forall(phrase, _is_content)
+    last, before = (F.try_element_at(phrase, F.lit(place)) for place in (-1, -2))
+    phrases = items.select(_tokens("item").alias("phrase")).where(spans_function_word)
+    return ItemWords(pairs, phrases.withColumns({"word": _stem(last), "before": before}))
 
 
 def extract_lists(
-    letters: DataFrame, item_words: DataFrame, min_share: float = MIN_LISTED_SHARE
+    letters: DataFrame, item_words: ItemWords, min_share: float = MIN_LISTED_SHARE
 ) -> DataFrame:
     """Return ``letter_id`` and ``extracted_list`` for the letters in which an item is found."""
-    pairs = materialize(item_words)
+    pairs = materialize(item_words.pairs)
     # All function words count as one context, since they tell least about the word after them.
     contexts = pairs.groupBy("word", F.when(_is_content(F.col("before")), F.col("before")))
     contexts = contexts.agg(F.avg("listed_share").alias("share"))
     words = contexts.groupBy("word").agg(F.avg("share").alias("usual_share"))
-    candidates = _content_words(letters, F.col("letter_id")).withColumn("start", _item_start())
-    item = F.array_join(F.slice("tokens", F.col("start") + 1, F.expr("pos - start + 1")), " ")
-    candidates = candidates.withColumn("item", item).drop("tokens", "token")
+    texts = materialize(letters.select("letter_id", "letters").distinct())
+    candidates = _content_words(texts, F.col("letter_id")).drop("tokens", "token")
     known = lookup(candidates, words.where("usual_share > 0"), "word", "inner")
-    in_reading_order = F.sort_array(F.collect_list(F.struct("start", "item")))["item"]
+    judged = lookup(known, pairs, ["word", "before"])
+    ends = judged.where(F.coalesce("listed_share", "usual_share") >= min_share)
+    item = F.array_join(F.slice("tokens", F.col("start") + 1, F.expr("pos - start + 1")), " ")
+    found = F.struct("start", (-F.col("pos")).alias("shortness"), item.alias("item"))
     return (
-        lookup(known, pairs, ["word", "before"])
-        .where(F.coalesce("listed_share", "usual_share") >= min_share)
-        .groupBy("letter_id", "start")
-        .agg(F.max_by("item", "pos").alias("item"))
+        lookup(ends, item_words.phrases, ["word", "before"])
+        .join(texts.select("letter_id", _wish_tokens().alias("tokens")), "letter_id")
+        .withColumn("start", _item_start())
         .groupBy("letter_id")
-        .agg(F.array_join(in_reading_order, ", ").alias("extracted_list"))
+        .agg(F.sort_array(F.collect_set(found)).alias("found"))
+        .select("letter_id", F.array_join(_outermost("found"), ", ").alias("extracted_list"))
     )
 
 
@@ -100,22 +128,49 @@ def _has_list() -> Column:
 
 def _content_words(letters: DataFrame, carried: Column) -> DataFrame:
     """Return a row per word that may end an item. ``word`` is lower-cased and has no plural s."""
-    tokens = F.regexp_extract_all("letters", F.lit(_TOKEN), 0).alias("tokens")
     before = F.coalesce(F.lower(F.get("tokens", F.col("pos") - 1)), F.lit("."))
     return (
-        letters.select(carried, tokens)
+        letters.select(carried, _wish_tokens().alias("tokens"))
         .select("*", F.posexplode_outer("tokens").alias("pos", "token"))
         .where(_is_content(F.col("token")))
-        .withColumns({"word": F.rtrim(F.lower("token"), F.lit("s")), "before": before})
+        .withColumns({"word": _stem(F.col("token")), "before": before})
     )
 
 
+def _tokens(text: Column | str) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+
+
+def _wish_tokens() -> Column:
+    return _tokens(F.regexp_replace("letters", _DECLINED, ""))
+
+
+def _stem(token: Column) -> Column:
+    return F.rtrim(F.lower(token), F.lit("s"))
+
+
 def _is_content(token: Column) -> Column:
     return ~F.lower(token).isin(*PUNCTUATION, *FUNCTION_WORDS)
 
 
 def _item_start() -> Column:
-    """Return the place of the first of the content words that end at ``pos``."""
-    places = [F.col("pos") - back for back in range(MAX_ITEM_WORDS)]
-    opens = (F.when(~_is_content(F.get("tokens", at - 1)).eqNullSafe(True), at) for at in places)
-    return F.coalesce(*opens, places[-1])
+    """Go back from ``pos`` over a ``phrase`` that stands there, and then over all content words."""
+
+    def start(backwards: Column) -> Column:
+        width = F.array_size("phrase")
+        has_phrase = F.transform(F.slice(backwards, 1, width), F.lower) == F.reverse("phrase")
+        taken = F.when(has_phrase, width).otherwise(1)
+        goes_on = F.transform(backwards, lambda token, back: (back < taken) | _is_content(token))
+        return F.col("pos") + 2 - F.array_position(F.array_append(goes_on, False), False)
+
+    return evaluate_once(F.reverse(F.slice("tokens", 1, F.col("pos") + 1)), start).cast("int")
+
+
+def _outermost(found: str) -> Column:
+    """Return the items, which are in reading order and longest first, that lie in no other."""
+
+    def is_outermost(entry: Column, place: Column) -> Column:
+        earlier = F.slice(F.col(found)["shortness"], 1, place)
+        return F.coalesce(entry["shortness"] < F.array_min(earlier), F.lit(True))
+
+    return F.filter(found, is_outermost)["item"]

@@ -106,3 +106,21 @@ def test_items_are_found_in_wording_that_no_listed_letter_has(spark, frame, larg
     )
     found = wish_lists.extract_lists(letters, item_words)
     assert bag(found) == bag([(1, "basketball"), (2, "roller skates, dolls")])
+
+
+def test_items_come_back_whole_and_declined_ones_do_not(frame, namespace):
+    # Letters made up for the test.
+    car, box = "big red wooden remote control racing car", "box of crayons"
+    letters = frame(
+        "letter_id int, letters string, final_list string",
+        (1, f"I want a {car}, a {box}, a box and a doll.", f"{car}, {box}, box, doll"),
+        (2, f"Please bring a {car} and a huge Box of crayons!", None),
+        (3, "I do not want a doll.", None),
+        (4, f"I don't need a doll but a {box}. A tin of crayons too", None),
+    )
+    completed = wish_lists.complete_lists(letters, f"{namespace}.t").where("letter_id > 1")
+    assert dict(completed.select("letter_id", "final_list").collect()) == {
+        2: f"{car}, huge Box of crayons",
+        3: None,
+        4: f"{box}, crayons",
+    }
