@@ -2,7 +2,8 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,24 @@ BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 def chunks(values: pa.Array, size: int = CHUNK_SIZE) -> Iterator[pa.Array]:
     """Cut texts or lists into runs of about ``size`` bytes or elements. No value is split."""
-    length = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-    weights = length(values).fill_null(0).to_numpy().astype(np.int64) + ROW_OVERHEAD
-    cuts = np.flatnonzero(np.diff(np.cumsum(weights) // size, prepend=-1))
-    for start, stop in pairwise([*cuts.tolist(), len(values)]):
-        yield values[start:stop]
+    return (run for _, run in _numbered_runs([values], size))
+
+
+def steady_chunks(batches: Iterable[pa.Array], size: int = CHUNK_SIZE) -> Iterator[pa.Array]:
+    """Like :func:`chunks` over all batches as one, so the cuts do not depend on the batches."""
+    for _, runs in groupby(_numbered_runs(batches, size), itemgetter(0)):
+        yield pa.concat_arrays([run for _, run in runs])
+
+
+def _numbered_runs(batches: Iterable[pa.Array], size: int) -> Iterator[tuple[int, pa.Array]]:
+    before = 0
+    for values in batches:
+        length = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
+        weights = length(values).fill_null(0).to_numpy().astype(np.int64) + ROW_OVERHEAD
+        numbers, before = (before + np.cumsum(weights)) // size, before + weights.sum()
+        cuts = np.flatnonzero(np.diff(numbers, prepend=-1))
+        for start, stop in pairwise([*cuts.tolist(), len(values)]):
+            yield numbers[start], values[start:stop]
 
 
 def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:

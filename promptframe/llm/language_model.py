@@ -1,13 +1,15 @@
 """Train a hashed maximum-entropy language model on a corpus, and score texts with it.
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end per text.
-Every token of the corpus is counted into a table that stays distributed. The commonest words, a
-bounded number, travel with the model. All others share one class, within which a join with that
-table gives each its add-one share, and unseen words share one further count. So the probabilities
-of all possible next tokens add up to one.
+Every token of the corpus is counted into a table that stays distributed. A word's hash puts it into
+one of a bounded number of leaf classes, which stands for it as a target and as context. So every
+word is modelled alike, however large the vocabulary is. Within its leaf a word has its add-one
+share, and all unseen words together have one further count.
 """
 
 import json
+import math
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -18,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promptframe.llm.chunks import chunked_udf, chunks, gathered, records, share
+from promptframe.llm.chunks import chunked_udf, chunks, gathered, records, share, steady_chunks
 from promptframe.llm.frames import spare_name, store
 from promptframe.llm.maxent import CLASS_SIZE, MAX_WEIGHT, MaxEnt, stiffness
 from promptframe.llm.ragged import lists_of, owners
@@ -29,8 +31,14 @@ from promptframe.operators.matrices import from_matrix, to_matrix
 END = b""
 # The bigram, the trigram, and the two skip bigrams that pass over one and two words.
 FEATURES = ((1,), (1, 2), (2,), (3,))
-# A longer word is never a common one, which bounds the bytes that travel with the model.
-MAX_COMMON_BYTES = 64
+# The counts of this many short, common words travel to the tasks, and the others are joined. That
+# only saves shuffling: no score depends on which words they are.
+CACHED_WORDS = 250_000
+MAX_CACHED_BYTES = 64
+# A small vocabulary gets at least this many leaves per word, so that few words share one.
+LEAVES_PER_WORD = 8
+TOKENS_PER_SHARD = 3_000_000
+MIN_SHARDS = 8
 # A task sums the word counts of its chunks whenever they reach this many rows.
 TALLY_ROWS = 1_000_000
 BLOCKS = 1024
@@ -45,14 +53,14 @@ class LanguageModel:
     counts: DataFrame
     train_tokens: int
     distinct_tokens: int
-    common: pa.Table
+    leaf_masses: np.ndarray
     maxent: MaxEnt
 
     def save(self, folder: str) -> None:
         """Write the model as Parquet tables under a new folder."""
         maxent, spark = self.maxent, self.counts.sparkSession
         slots = {"slot": np.arange(len(maxent.visits)), "visits": maxent.visits}
-        settings = {"features": [json.dumps(maxent.features)], "common_words": [len(self.common)]}
+        settings = {"features": [json.dumps(maxent.features)], "leaves": [len(self.leaf_masses)]}
         weights = pa.table({**slots, "weights": from_matrix(maxent.weights)})
         self.counts.write.parquet(f"{folder}/counts")
         spark.createDataFrame(weights).write.parquet(f"{folder}/weights")
@@ -61,10 +69,10 @@ class LanguageModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
         """Read a model that :meth:`save` wrote."""
-        features, common_words = spark.read.parquet(f"{folder}/settings").first()
+        features, leaves = spark.read.parquet(f"{folder}/settings").first()
         slots = spark.read.parquet(f"{folder}/weights").toArrow().sort_by("slot")
         counts, bits = spark.read.parquet(f"{folder}/counts"), len(slots).bit_length() - 1
-        blank = _untrained(counts, common_words, tuple(map(tuple, json.loads(features))), bits)
+        blank = _untrained(counts, leaves, tuple(map(tuple, json.loads(features))), bits)
         weights, visits = to_matrix(slots["weights"], CLASS_SIZE), slots["visits"].to_numpy()
         return replace(blank, maxent=replace(blank.maxent, weights=weights, visits=visits))
 
@@ -88,10 +96,9 @@ class LanguageModel:
             .agg(known.alias(rare))
         )
         all_mass = float(self.train_tokens + self.distinct_tokens + 1)
-        rare_mass = all_mass - int(self.common["count"].to_numpy().sum()) - len(self.common)
         n_tokens, n_rare = parts["n_tokens"], F.array_size(parts["rare_words"])
         rare_logs = F.coalesce(F.col(rare)["logs"], F.lit(0.0))
-        score = parts["log_model"] + rare_logs - n_rare * F.log10(F.lit(rare_mass))
+        score = parts["log_model"] + parts["log_counts"] + rare_logs
         columns = {
             "n_tokens": n_tokens,
             "n_known": n_tokens - n_rare + F.coalesce(F.col(rare)["n"], F.lit(0)),
@@ -102,19 +109,25 @@ class LanguageModel:
         return scored.join(rare_counts, row, "left").withColumns(columns).drop(row, found, rare)
 
     def _scorer(self):
-        log_counts = np.log10(np.append(self.common["count"].to_numpy(), 0) + 1)
-        shared = share(self.counts.sparkSession, (_lexicon(self.common), log_counts, self.maxent))
+        cached = _cached_counts(self.counts)
+        log_counts = np.log10(np.append(cached["count"].to_numpy(), 0) + 1)
+        # A worker builds the hash table of this index only once.
+        lexicon = pd.Index(cached["word"].to_numpy(), dtype=object)
+        state = (lexicon, log_counts, np.log10(self.leaf_masses), self.maxent)
+        shared = share(self.counts.sparkSession, state)
 
         def score(texts: pa.Array) -> pa.Array:
-            lexicon, log_counts, maxent = shared.value
+            lexicon, log_counts, log_masses, maxent = shared.value
             tokens, distinct, lengths = _tokenize(texts)
-            symbols, text = _symbols(lexicon, distinct)[tokens], owners(lengths)
-            is_rare = symbols == len(lexicon)
+            words, text = distinct.to_numpy(zero_copy_only=False), owners(lengths)
+            places, leaves = lexicon.get_indexer(words)[tokens], _leaves(words, maxent)[tokens]
+            per_count = maxent.log10_probabilities(leaves, lengths) - log_masses[leaves]
+            is_rare = places < 0
             rare_words = distinct.take(tokens[is_rare]).cast(pa.binary())
             return records(
                 n_tokens=lengths,
-                log_counts=np.bincount(text, log_counts[symbols]),
-                log_model=np.bincount(text, maxent.log10_probabilities(symbols, lengths)),
+                log_counts=np.bincount(text, log_counts[places]),
+                log_model=np.bincount(text, per_count),
                 rare_words=lists_of(rare_words, text[is_rare], len(texts)),
             )
 
@@ -126,15 +139,16 @@ def train_language_model(
     documents: DataFrame,
     rounds: int = 2,
     hash_bits: int = 18,
-    max_common_words: int = 250_000,
+    leaf_bits: int = 18,
     features: tuple[tuple[int, ...], ...] = FEATURES,
 ) -> LanguageModel:
     """Learn from every token of every ``text``, once.
 
-    The texts are dealt into ``rounds``. In a round each task takes gradient steps from the shared
-    weights over its own texts, and a shuffle merges the tasks' changes. The weights therefore
-    depend on how the input is partitioned, but not on timing or on retried tasks. The application
-    holds only ``2 ** hash_bits`` slots of weights and at most ``max_common_words`` words.
+    A hash of ``doc_id`` and text deals the rows into ``rounds``, into shards of about three million
+    tokens, and into an order. In a round, a task takes gradient steps from the shared weights over
+    one shard, and a shuffle merges the tasks' changes. So the rows alone decide the weights, not
+    their files, partitions or order. The application holds only ``2 ** hash_bits`` slots of weights
+    and the sizes of at most ``2 ** leaf_bits`` leaves.
 
     A null text counts as empty and repeated rows count each time. An empty table gives a model to
     which every token is the one unseen word, with probability one.
@@ -144,33 +158,38 @@ def train_language_model(
     texts = documents.select("text")
     partial = texts.mapInArrow(_count_tokens, "word binary, count long")
     counts = store(partial.groupBy("word").agg(F.sum("count").alias("count")), "token_counts")
-    model = _untrained(counts, max_common_words, features, hash_bits)
+    model = _untrained(counts, 1 << leaf_bits, features, hash_bits)
+    shards = max(math.ceil(model.train_tokens / max(rounds, 1) / TOKENS_PER_SHARD), MIN_SHARDS)
+    drawn = documents.select("text", F.xxhash64("doc_id", "text").alias("draw"))
+    shard = F.pmod(F.shiftright("draw", 16), F.lit(shards)).cast("int")
     for turn in range(rounds):
-        dealt = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == turn)
-        model = replace(model, maxent=_train_round(dealt, model.common, model.maxent))
+        dealt = drawn.where(F.pmod("draw", F.lit(rounds)) == turn).repartitionById(shards, shard)
+        in_order = dealt.sortWithinPartitions("draw").select("text")
+        model = replace(model, maxent=_train_round(in_order, model.maxent))
     return model
 
 
-def _untrained(
-    counts: DataFrame, max_common_words: int, features: tuple, hash_bits: int
-) -> LanguageModel:
-    is_short = F.length("word") <= MAX_COMMON_BYTES
+def _untrained(counts: DataFrame, max_leaves: int, features: tuple, bits: int) -> LanguageModel:
+    tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    leaves = min(1 << (LEAVES_PER_WORD * distinct).bit_length(), max_leaves)
+    by_leaf = counts.groupBy(F.crc32("word") % leaves).agg(F.sum(F.col("count") + 1)).toArrow()
+    masses = np.full(leaves, 1 / leaves)
+    masses[by_leaf[0].to_numpy()] += by_leaf[1].to_numpy()
+    return LanguageModel(counts, tokens, distinct, masses, MaxEnt.untrained(masses, features, bits))
+
+
+def _cached_counts(counts: DataFrame) -> pa.Table:
+    """Fetch the commonest short words, down to the lowest count of which all words still fit."""
+    short = counts.where(F.length("word") <= MAX_CACHED_BYTES)
     # N tokens have at most sqrt(2N) different counts.
-    tally = counts.groupBy("count").agg(F.count("*"), F.count_if(is_short)).toArrow()
-    falling = ("count", "descending")
-    count, words, short_words = (column.to_numpy() for column in tally.sort_by([falling]).columns)
-    tokens, distinct = int(count @ words), int(words.sum())
-    rare_up_to = int(count[np.cumsum(short_words) > max_common_words].max(initial=1))
-    common = counts.where(is_short & (F.col("count") > rare_up_to)).toArrow()
-    common = common.sort_by([falling, ("word", "ascending")])
-    masses = common["count"].to_numpy() + 1
-    masses = np.append(masses, tokens + distinct + 1 - masses.sum())
-    maxent = MaxEnt.untrained(masses, features, hash_bits)
-    return LanguageModel(counts, tokens, distinct, common, maxent)
-
-
-def _train_round(texts: DataFrame, common: pa.Table, maxent: MaxEnt) -> MaxEnt:
-    shared = share(texts.sparkSession, (_lexicon(common), maxent))
+    tally = short.groupBy("count").agg(F.count("*")).toArrow().sort_by([("count", "descending")])
+    count, words = (column.to_numpy() for column in tally.columns)
+    rare_up_to = int(count[np.cumsum(words) > CACHED_WORDS].max(initial=1))
+    return short.where(F.col("count") > rare_up_to).toArrow()
+
+
+def _train_round(texts: DataFrame, maxent: MaxEnt) -> MaxEnt:
+    shared = share(texts.sparkSession, maxent)
     schema = "block int, visits binary, change binary"
     merged = (
         texts.mapInArrow(lambda batches: _local_changes(batches, shared), schema)
@@ -189,12 +208,12 @@ def _train_round(texts: DataFrame, common: pa.Table, maxent: MaxEnt) -> MaxEnt:
 
 def _local_changes(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator:
     """Learn from a task's texts, and emit how that changed each block of the weights."""
-    lexicon, before = shared.value
+    before = shared.value
     after = before.working_copy()
     earlier_visits = after.visits.copy()
-    for batch in batches:
-        for tokens, distinct, lengths in map(_tokenize, chunks(batch["text"])):
-            after.learn(_symbols(lexicon, distinct)[tokens], lengths)
+    for texts in steady_chunks(batch["text"] for batch in batches):
+        tokens, distinct, lengths = _tokenize(texts)
+        after.learn(_leaves(distinct.to_numpy(zero_copy_only=False), before)[tokens], lengths)
     visits = (after.visits - earlier_visits).astype(np.uint32)
     change = np.rint((after.weights - before.weights) / WEIGHT_UNIT).astype(np.int16)
     blocks = ((block, _slots_of(block, before)) for block in range(BLOCKS))
@@ -203,7 +222,7 @@ def _local_changes(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iter
 
 def _merged_changes(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator:
     """Weigh each task's change by its evidence: rare features add up, common ones average out."""
-    _, before = shared.value
+    before = shared.value
     sums: dict[int, tuple] = {}
 
     def evidence(block: int, visits: np.ndarray) -> np.ndarray:
@@ -253,11 +272,5 @@ def _tokenize(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     return tokens, pa.concat_arrays([distinct, pa.array([END], distinct.type)]), words.counts + 1
 
 
-def _lexicon(common: pa.Table) -> pd.Index:
-    """Return the common words as an index, whose hash table a worker builds only once."""
-    return pd.Index(common["word"].to_numpy(), dtype=object)
-
-
-def _symbols(lexicon: pd.Index, words: pa.Array) -> np.ndarray:
-    """Number the common words from zero, and give all others the next number."""
-    return lexicon.get_indexer(words.to_numpy(zero_copy_only=False)) % (len(lexicon) + 1)
+def _leaves(words: np.ndarray, maxent: MaxEnt) -> np.ndarray:
+    return np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % maxent.n_symbols

@@ -50,7 +50,7 @@ class WordClasses:
             joined += members
         mass, member = np.array(joined).T
         choice = np.full(leaves + classes, -1, np.int32)
-        choice[member] = np.arange(len(member))
+        choice[member.astype(np.int64)] = np.arange(len(member))
         steps = [choice[: len(masses)]]
         while steps[-1].max() >= 0:
             steps.append(np.where(steps[-1] >= 0, choice[leaves + steps[-1] // CLASS_SIZE], -1))
@@ -88,6 +88,10 @@ class MaxEnt:
         visits = np.zeros(1 << hash_bits, np.int64)
         return cls(WordClasses.by_frequency(masses), features, weights, visits)
 
+    @property
+    def n_symbols(self) -> int:
+        return len(self.classes.offsets) - 1
+
     def working_copy(self) -> "MaxEnt":
         """Return a copy for one task to train, with counters narrow enough to stay in the cache."""
         visits = self.visits.clip(max=1 << 30).astype(np.int32)

@@ -8,9 +8,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from promptframe.llm import queries
+from promptframe.llm import language_model, queries
 from promptframe.llm.language_model import FEATURES, LanguageModel, train_language_model
 from promptframe.llm.maxent import MaxEnt
+from promptframe.session import session_settings
 from tests.llm.support import (
     ODD_TEXTS,
     corpus,
@@ -45,13 +46,15 @@ def test_the_query_counts_exactly_and_beats_unigrams_on_held_out_text(spark, any
     assert sum(gains) > 0 and np.mean(np.array(gains) > 0) > 0.7
 
 
-def test_odd_rows_and_words_beyond_the_common_ones(spark):
+def test_odd_rows_and_words_whose_counts_are_joined(spark, monkeypatch):
     training = [*ODD_TEXTS, prose(1, 40_000), prose(2, 300), prose(2, 300)]
-    model = train_language_model(corpus(spark, training), hash_bits=12, max_common_words=20)
+    model = train_language_model(corpus(spark, training), hash_bits=12)
     texts = [*training, "never seen " + prose(3, 100)]
     documents = with_extras(corpus(spark, texts), "score", "row", "rare", "word", "count")
+    with_cache = [row.score for row in in_order(model.score(documents))]
+    monkeypatch.setattr(language_model, "CACHED_WORDS", 20)
     rows = in_order(model.score(documents.union(documents)))
-    assert len(model.common) <= 20
+    assert [row.score for row in rows[::2]] == pytest.approx(with_cache)
     assert_unigram_columns(rows[::2], texts, training)
     assert [row.score for row in rows[::2]] == pytest.approx([row.score for row in rows[1::2]])
     assert {(row["row"], row.rare, row.word) for row in rows} == {("row", "rare", "word")}
@@ -59,7 +62,7 @@ def test_odd_rows_and_words_beyond_the_common_ones(spark):
 
 def test_an_untrained_model_is_the_unigram_model(spark):
     documents = corpus(spark, [prose(n, 200) for n in range(5)])
-    model = train_language_model(documents.where("doc_id > 0"), rounds=0, max_common_words=30)
+    model = train_language_model(documents.where("doc_id > 0"), rounds=0, leaf_bits=5)
     for row in model.score(documents).collect():
         assert row.score == pytest.approx(row.base_score, rel=1e-5)
 
@@ -100,8 +103,48 @@ def test_skip_features_learn_a_word_two_places_back(spark, tmp_path):
     assert in_order(LanguageModel.load(spark, str(tmp_path)).score(tested)) == [usual, unusual]
 
 
+def test_every_word_of_a_huge_flat_vocabulary_is_learned(spark):
+    pairs = [f"first{n} second{n}" for n in range(130_000)] * 8
+    random.Random(2).shuffle(pairs)
+    texts = [" ".join(pairs[start::400]) for start in range(400)]
+    model = train_language_model(corpus(spark, texts[1:]), hash_bits=20, features=((1,),))
+    (held_out,) = model.score(corpus(spark, texts[:1])).collect()
+    assert model.distinct_tokens > 260_000
+    assert (held_out.score - held_out.base_score) / held_out.n_tokens > 0.1
+
+
+def test_the_rows_alone_decide_the_weights(spark):
+    documents = corpus(spark, [prose(seed % 30, 300) for seed in range(40)])
+
+    def weights(partitions: int) -> np.ndarray:
+        batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": str(partitions)}
+        with session_settings(spark, batches):
+            rows = documents.repartition(partitions)
+            return train_language_model(rows, hash_bits=10).maxent.weights
+
+    first, *others = map(weights, (1, 4, 32))
+    assert first.any() and all(np.array_equal(first, other) for other in others)
+
+
 def test_an_empty_table(spark):
     model = train_language_model(corpus(spark, []), hash_bits=10)
     assert model.score(corpus(spark, [])).collect() == []
     (row,) = model.score(corpus(spark, ["any words"])).collect()
     assert (row.n_tokens, row.n_known, row.base_score, row.score) == (3, 0, 0, 0)
+
+
+def test_a_step_and_its_scores_equal_plain_softmax_arithmetic():
+    draw = np.random.default_rng(5)
+    masses, text = draw.integers(1, 50, 6), draw.integers(0, 6, 200)
+    model = MaxEnt.untrained(masses, ((1,), (2,)), hash_bits=20)
+    model.learn(text, np.array([len(text)]))
+
+    contexts = [[(d, text[at - d] if at >= d else None) for d in (1, 2)] for at in range(len(text))]
+    visits, shares = Counter(sum(contexts, [])), masses / masses.sum()
+    weights = {context: np.zeros(6) for context in visits}
+    for symbol, context in ((s, c) for s, both in zip(text, contexts) for c in both):
+        weights[context] += (np.eye(6)[symbol] - shares) / (16 + 0.375 * visits[context])
+    odds = [shares * np.exp(sum(map(weights.get, both))) for both in contexts]
+    expected = [math.log10(row[symbol] / row.sum()) for symbol, row in zip(text, odds)]
+    scores = model.log10_probabilities(text, np.array([len(text)]))
+    assert scores == pytest.approx(expected, abs=1e-5)
