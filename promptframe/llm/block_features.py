@@ -25,6 +25,13 @@ PART_WORDS = {
 }
 PART_OF_WORD = {word: part for part, words in PART_WORDS.items() for word in words.split()}
 CONTENT_PARTS = frozenset({"article", "main"})
+# Words that often go with a part's in a name, and change nothing about what it names.
+FILLER_WORDS = frozenset(
+    "area bar block body box buttons container inline inner item items left links list outer page"
+    " panel posts primary right secondary section site slot user wrap wrapper".split()
+)
+# Words of parts that may just as well be the subject of a section in an article.
+SUBJECT_WORDS = frozenset("discussion legal popular related responses search social".split())
 STRUCTURE_TAGS = frozenset(
     "article aside blockquote dl figure footer form header main nav ol pre section table ul".split()
 )
@@ -60,23 +67,38 @@ def describe_blocks(page: Page) -> tuple[list[list[str]], list[int]]:
 
 
 def _text_features(block: Block) -> list[str]:
-    size = len(block.text)
-    is_notice = size < NOTICE_CHARS and bool(NOTICE_WORDING.search(block.text.lower()))
     return [
-        f"length={bisect((12, 30, 80, 200, 500), size)}",
+        f"length={bisect((12, 30, 80, 200, 500), len(block.text))}",
         f"links={bisect((0.01, 0.4, 0.8), block.link_share)}",
         f"sentence={block.text[-1] in SENTENCE_ENDS}",
-        f"notice wording={is_notice}",
+        f"notice wording={_is_notice(block)}",
     ]
 
 
-def _named_part(element: Element) -> str | None:
+def _is_notice(block: Block) -> bool:
+    return len(block.text) < NOTICE_CHARS and bool(NOTICE_WORDING.search(block.text.lower()))
+
+
+def _read_names(element: Element, in_content: bool) -> tuple[str | None, str | None]:
+    """Return the part that an element is named as, and any that a name of it only hints at.
+
+    "comment-list" is a whole name. "margin-top" and "related-work" merely hold a part's word.
+    """
     if element.tag in ("html", "head", "body"):
-        return None
+        return None, None
     if not element.names:
-        return PART_OF_WORD.get(element.tag)
-    words = NAME_WORD.findall(STATE_NAME.sub("", element.names))
-    parts = {PART_OF_WORD.get(word.lower()) for word in (element.tag, *words)}
+        return PART_OF_WORD.get(element.tag), None
+    named, hinted = {PART_OF_WORD.get(element.tag)}, set()
+    for name in STATE_NAME.sub("", element.names).split():
+        words = {word.lower() for word in NAME_WORD.findall(name)}
+        is_subject = in_content and words <= SUBJECT_WORDS
+        is_whole = words - FILLER_WORDS <= PART_OF_WORD.keys() and not is_subject
+        for part in map(PART_OF_WORD.get, words):
+            (named if is_whole or part in CONTENT_PARTS else hinted).add(part)
+    return _foremost(named), _foremost(hinted)
+
+
+def _foremost(parts: set[str | None]) -> str | None:
     return next((part for part in PART_WORDS if part in parts), None)
 
 
@@ -91,6 +113,12 @@ class _Layout:
         plain = [b for b in page.blocks if self.parts[b.element] <= CONTENT_PARTS]
         self.marks_content = any(self.parts[block.element] for block in plain)
         self.marks_article = any("article" in self.parts[block.element] for block in plain)
+        self.foreign: Counter = Counter()
+        for block in page.blocks:
+            if hinted := self.hinted[block.element]:
+                is_named = self.parts[block.element] - self.parts[hinted] - {"main"}
+                is_foreign = is_named or self._lies_in_signed(block) or _is_notice(block)
+                self.foreign[hinted] += len(block.text) * (1 if is_foreign else block.link_share)
         self.core = self._find_core(plain)
         self.story, self.headline = self._find_story(plain)
 
@@ -127,6 +155,7 @@ class _Layout:
             f"signed={is_signed},{role}",
             f"beside headline={container == self.container[self.headline or element]},{core}",
             f"place={bisect((0.1, 0.3, 0.7, 0.9), element / len(self.elements))},{role}",
+            *self._hint_features(element, f"{story},{core}"),
         ]
 
     def kind(self, block: Block) -> str:
@@ -145,6 +174,22 @@ class _Layout:
         same = self.container[before.element] == self.container[after.element]
         return SAME_CONTAINER if same else SAME_PART
 
+    def _hint_features(self, element: int, setting: str) -> list[str]:
+        """Describe the nearest ancestor whose name hints at furniture, to tell whether it is."""
+        if not (hinted := self.hinted[element]):
+            return []
+        tag, opening = self.elements[hinted].tag, self.page.blocks[self.first_block[hinted]]
+        shape = "text" if tag in TEXT_TAGS else tag if tag in ("article", "section") else "box"
+        foreign = bisect((0.1, 0.5), self.foreign[hinted] / self.chars[hinted])
+        within = self.nearest[self.elements[hinted].parent]
+        return [
+            f"hint={self.hints[hinted]},{shape}",
+            f"hinted={shape},{within}",
+            f"hinted={shape},{setting}",
+            f"hinted={shape},foreign={foreign}",
+            f"hinted={shape},{self._tag_of(opening)},foreign={foreign > 1}",
+        ]
+
     def _sum_subtrees(self, page: Page) -> None:
         count = len(page.elements)
         self.chars, self.prose = [0] * count, [0.0] * count
@@ -165,13 +210,16 @@ class _Layout:
 
     def _inherit(self) -> None:
         self.ancestors, self.parts = [frozenset()], [frozenset()]
-        self.nearest, self.container = [None], [0]
+        self.nearest, self.container, self.hinted, self.hints = [None], [0], [0], {}
         for number, element in enumerate(self.elements[1:], 1):
-            part, parent = _named_part(element), element.parent
+            parent = element.parent
+            part, hint = _read_names(element, in_content=self.nearest[parent] in CONTENT_PARTS)
             # What holds the headline and most of the prose wraps the page, whatever its name.
             holds_page = self.headlines[number] or (part == "form" and self.blocks[number] > 5)
-            if holds_page and self._prose_share(number) > 0.6 and part not in CONTENT_PARTS:
-                part = None
+            if holds_page and self._prose_share(number) > 0.6:
+                part, hint = part if part in CONTENT_PARTS else None, None
+            self.hints[number] = hint
+            self.hinted.append(number if hint else self.hinted[parent])
             tags, parts = self.ancestors[parent], self.parts[parent]
             self.ancestors.append(tags | {element.tag} if element.tag in STRUCTURE_TAGS else tags)
             self.parts.append(parts | {part} if part else parts)
@@ -187,7 +235,7 @@ class _Layout:
             container = self.container[block.element]
             around = self.container[self.elements[container].parent]
             is_paragraph = self.blocks[container] == 1 and self._tag_of(block) not in TEXT_TAGS
-            if self._lies_in_signed(block):
+            if self._lies_in_signed(block) or self.hinted[container]:
                 prose /= 4
             weights[container] += prose
             weights[around] += prose * (0.9 if is_paragraph else 0.4)

@@ -4,21 +4,31 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One sentence of a license or of its notice. Licenses worded alike share a ``family``."""
+    """One sentence of a license or of its notice. Licenses worded alike share a ``family``.
+
+    The words of ``signature`` tell this license from others and from ordinary prose.
+    """
 
     label: str
     family: str
     text: str
+    signature: str
+
+
+def _template(label: str, family: str, marked: str) -> Template:
+    """Make a template of a sentence whose signature stands in square brackets."""
+    signature = marked[marked.index("[") + 1 : marked.index("]")]
+    return Template(label, family, marked.replace("[", "").replace("]", ""), signature)
 
 
 # Names that mark a license wherever their words stand together, and the label of each.
 LICENSE_NAMES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 _GNU_TITLES = {
-    "gpl": "GNU General Public License",
-    "lgpl": "GNU Lesser General Public License",
-    "agpl": "GNU Affero General Public License",
-    "gfdl": "GNU Free Documentation License",
+    "gpl": "GNU [General Public License]",
+    "lgpl": "GNU [Lesser General Public License]",
+    "agpl": "GNU [Affero General Public License]",
+    "gfdl": "GNU [Free Documentation License]",
 }
 _GNU_NOTICES = (
     "This work is licensed under the {}",
@@ -37,47 +47,49 @@ _CREATIVE_COMMONS_TITLES = {
 # Sentences from the public texts and customary notices of other licenses, by label and family.
 _SENTENCES = {
     ("mit", "permissive"): (
-        "under the MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
+        "under the [MIT License]",
+        "Permission is [hereby granted, free of charge], to any person obtaining a copy of this"
         " software and associated documentation files, to deal in the Software without restriction",
     ),
     ("isc", "permissive"): (
-        "under the ISC License",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or"
-        " without fee is hereby granted",
+        "under the [ISC License]",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose"
+        " [with or without fee] is hereby granted",
     ),
     ("bsd", "bsd"): (
-        "under the BSD License",
-        "Redistribution and use in source and binary forms, with or without modification, are"
+        "under the [BSD] License",
+        "Redistribution and use in [source and binary forms], with or without modification, are"
         " permitted provided that the following conditions are met",
     ),
-    ("apache", "versioned"): ("Licensed under the Apache License, Version 2.0",),
+    ("apache", "versioned"): ("Licensed under the [Apache License], Version 2.0",),
     ("mpl", "versioned"): (
-        "Licensed under the Mozilla Public License, Version 2.0",
-        "This Source Code Form is subject to the terms of the Mozilla Public License",
+        "under the [Mozilla Public License]",
+        "Licensed under the [Mozilla Public License], Version 2.0",
+        "This Source Code Form is subject to the terms of the [Mozilla Public License]",
     ),
     ("epl", "versioned"): (
-        "Licensed under the Eclipse Public License, Version 2.0",
+        "under the [Eclipse Public License]",
+        "Licensed under the [Eclipse Public License], Version 2.0",
         "This program and the accompanying materials are made available under the terms of the"
-        " Eclipse Public License",
+        " [Eclipse Public License]",
     ),
     ("unlicense", "public domain"): (
-        "This is free and unencumbered software released into the public domain",
+        "This is [free and unencumbered] software released into the public domain",
     ),
-    ("cc0", "public domain"): ("CC0 1.0 Universal Public Domain Dedication",),
-    ("all-rights-reserved", "reserved"): ("All rights reserved",),
+    ("cc0", "public domain"): ("[CC0] 1.0 Universal Public Domain Dedication",),
+    ("all-rights-reserved", "reserved"): ("[All rights reserved]",),
 }
 
 TEMPLATES = (
-    *(Template(*kind, text) for kind, texts in _SENTENCES.items() for text in texts),
+    *(_template(*kind, text) for kind, texts in _SENTENCES.items() for text in texts),
     *(
-        Template(label, "versioned", notice.format(title))
+        _template(label, "versioned", notice.format(title))
         for label, title in _GNU_TITLES.items()
         for notice in _GNU_NOTICES
     ),
     *(
-        Template(label, "creative commons", text)
+        _template(label, "creative commons", f"Licensed under {name}")
         for label, title in _CREATIVE_COMMONS_TITLES.items()
-        for text in (f"Licensed under {label}", f"licensed under Creative Commons {title} License")
+        for name in (f"[{label}]", f"[Creative Commons {title}] License")
     ),
 )

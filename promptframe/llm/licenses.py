@@ -26,7 +26,7 @@ from promptframe.llm.words import NOT_ALPHANUMERIC, Words, places_in
 FINDINGS = (
     "n_words long, mentions array<struct<label: string, first_word: long>>,"
     " matches array<struct<label: string, template: long, first_word: long, end_word: long,"
-    " containment: double, is_best: boolean>>"
+    " containment: double, is_signed: boolean, is_best: boolean>>"
 )
 
 
@@ -39,19 +39,21 @@ def scan_licenses(
     """Add what each ``text`` says about its license.
 
     - ``matches``: every pair of a block and a template such that the block holds at least
-      ``threshold`` of the template's distinct words. Of a block's matches in one family, that with
-      the highest containment ``is_best``; ties go to the longer template, then to the earlier.
+      ``threshold`` of the template's distinct words. A set of words can come about by chance, so a
+      match ``is_signed`` only if the template's signature stands in the block word for word. Of a
+      block's signed matches in one family, that with the highest containment ``is_best``; ties go
+      to the longer template, then to the earlier.
     - ``mentions``: every place where the words of one of ``names`` stand in a row.
     - ``licenses``: the sorted labels of the mentions and best matches.
     - ``n_words``: the number of words. Places count words from zero.
 
-    A null or empty text has no words and empty lists. Every row gives one row, and no column but
-    the text is read.
+    A null or empty text has no words and empty lists. Every row gives one row, so an empty table
+    gives none, and no column but the text is read.
     """
-    wording = [*(template.text for template in templates), *names]
+    wording = [*(t.text for t in templates), *(t.signature for t in templates), *names]
     known = Words.split(pa.array(wording, pa.string()), NOT_ALPHANUMERIC)
     if not known.counts.all():
-        raise ValueError("Every template and name needs a word")
+        raise ValueError("Every template, signature and name needs a word")
     places, vocabulary = known.numbered()
     rarest_first = np.argsort(_corpus_counts(documents, vocabulary), kind="stable")
     ranked = np.split(np.argsort(rarest_first)[places], known.offsets[1:-1])
@@ -59,12 +61,17 @@ def scan_licenses(
         vocabulary.take(rarest_first),
         tuple(templates),
         TemplateIndex(ranked[: len(templates)], len(vocabulary), threshold),
-        ranked[len(templates) :],
+        ranked[len(templates) : 2 * len(templates)],
+        ranked[2 * len(templates) :],
         pa.array(names.values(), pa.string()),
     )
     found = with_fields(documents, chunked_udf(scanner.scan, FINDINGS)("text"))
-    best = F.filter("matches", lambda match: match["is_best"])
-    return found.withColumn("licenses", sorted_labels(F.col("mentions"), best))
+    return found.withColumn("licenses", sorted_labels(F.col("mentions"), best_matches()))
+
+
+def best_matches() -> Column:
+    """Return those of a scanned row's ``matches`` that give it a label."""
+    return F.filter("matches", lambda match: match["is_best"])
 
 
 def sorted_labels(*findings: Column) -> Column:
@@ -91,6 +98,7 @@ class _Scanner:
     vocabulary: pa.Array
     templates: tuple[Template, ...]
     index: TemplateIndex
+    signatures: list[np.ndarray]
     names: list[np.ndarray]
     name_labels: pa.Array
 
@@ -106,9 +114,7 @@ class _Scanner:
     def _mentions(self, words: Words, ranks: np.ndarray, text: np.ndarray) -> pa.Array:
         found = [np.empty((0, 2), np.int64)]
         for number, name in enumerate(self.names):
-            starts = np.flatnonzero(ranks == name[0])
-            starts = starts[starts + len(name) <= words.offsets[text[starts] + 1]]
-            starts = starts[(ranks[starts[:, None] + np.arange(len(name))] == name).all(1)]
+            starts = _phrase_starts(ranks, name, text)
             found.append(np.stack([starts, np.full_like(starts, number)], axis=1))
         start, name = np.unique(np.concatenate(found), axis=0).T
         first_word = start - words.offsets[text[start]]
@@ -118,12 +124,16 @@ class _Scanner:
     def _matches(self, words: Words, ranks: np.ndarray, text: np.ndarray) -> pa.Array:
         opens = _opens_block(words)
         bounds = np.append(np.flatnonzero(opens), len(opens))
-        known = np.flatnonzero(ranks >= 0)
-        block, template, overlap = self.index.join(np.cumsum(opens)[known] - 1, ranks[known])
+        known, blocks = np.flatnonzero(ranks >= 0), np.cumsum(opens) - 1
+        block, template, overlap = self.index.join(blocks[known], ranks[known])
+        is_signed = np.zeros(len(block), bool)
+        for number in np.unique(template):
+            signed_blocks = blocks[_phrase_starts(ranks, self.signatures[number], blocks)]
+            is_signed |= (template == number) & np.isin(block, signed_blocks)
         containment = overlap / self.index.sizes[template]
-        labels, families, _ = zip(*self.templates, strict=True)
+        labels, families, *_ = zip(*self.templates, strict=True)
         contest = block * len(families) + np.unique(families, return_inverse=True)[1][template]
-        best_first = np.lexsort([template, -overlap, -containment, contest])
+        best_first = np.lexsort([template, -overlap, -containment, ~is_signed, contest])
         is_best = np.empty(len(block), bool)
         is_best[best_first] = run_heads(contest[best_first])
         owner = text[bounds[block]]
@@ -133,11 +143,19 @@ class _Scanner:
             first_word=bounds[block] - words.offsets[owner],
             end_word=bounds[block + 1] - words.offsets[owner],
             containment=containment,
-            is_best=is_best,
+            is_signed=is_signed,
+            is_best=is_best & is_signed,
         )
         return lists_of(matches, owner, len(words.counts))
 
 
+def _phrase_starts(ranks: np.ndarray, phrase: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Return where a phrase's words stand in a row and all have one ``owner``, a text or block."""
+    starts = np.flatnonzero(ranks[: max(len(ranks) - len(phrase) + 1, 0)] == phrase[0])
+    starts = starts[owner[starts] == owner[starts + len(phrase) - 1]]
+    return starts[(ranks[starts[:, None] + np.arange(len(phrase))] == phrase).all(1)]
+
+
 def _opens_block(words: Words) -> np.ndarray:
     """Mark the first word of every block."""
 

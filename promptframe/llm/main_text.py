@@ -4,13 +4,16 @@ Blocks are labelled together, in page order, so that a one-word paragraph in the
 article stays while a long notice between two menus goes.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from difflib import SequenceMatcher
+from importlib import resources
 from itertools import compress
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -19,11 +22,15 @@ from promptframe.llm.block_features import EDGE_KINDS, describe_blocks
 from promptframe.llm.chunks import chunked_udf
 from promptframe.llm.crf import Chain, ChainModel
 from promptframe.llm.html_blocks import parse_page
+from promptframe.llm.synthetic_pages import labelled_pages
 
 BLOCK_SEPARATOR = "\n\n"
 MAX_CHAINS = 2_000
 CHAIN_BLOCKS = 128
 PENALTY = 1e-3
+STOCK_PAGES = 3_000
+STOCK_FILE = "main_text_weights.json"
+STORED_DECIMALS = 3
 CHAINS = "array<struct<features: array<array<string>>, edges: array<int>, labels: array<boolean>>>"
 
 
@@ -62,12 +69,34 @@ class MainTextExtractor:
             raise ValueError("There is no labelled page with any text")
         return cls(ChainModel.fit([Chain(*row) for row in sample], EDGE_KINDS, PENALTY))
 
+    @classmethod
+    def stock(cls) -> "MainTextExtractor":
+        """Load the extractor that comes with the package: :meth:`train_stock`, as JSON."""
+        return cls.from_json(resources.files(__package__).joinpath(STOCK_FILE).read_text())
+
+    @classmethod
+    def train_stock(cls, spark: SparkSession) -> "MainTextExtractor":
+        """Train on generated pages. Your own labelled pages, if you have any, are better."""
+        return cls.train(labelled_pages(spark, range(STOCK_PAGES)), max_chains=2 * STOCK_PAGES)
+
+    @classmethod
+    def from_json(cls, stored: str) -> "MainTextExtractor":
+        """Read what :meth:`to_json` has returned."""
+        return cls(ChainModel(**json.loads(stored)))
+
+    def to_json(self) -> str:
+        """Return the model's few hundred weights as text, to be stored anywhere."""
+        weights = {name: round(w, STORED_DECIMALS) for name, w in self.model.weights.items()}
+        transitions = np.round(self.model.transitions, STORED_DECIMALS).tolist()
+        return json.dumps({"weights": weights, "transitions": transitions}, indent=1) + "\n"
+
     def extract(self, html: Column | str) -> Column:
         """Return the blocks of a page's main text, in page order, parted by an empty line.
 
         Character references are decoded, and white space and line breaks inside a block become one
         space. A null or empty page, or one without main text, gives empty text. No markup is too
-        broken to parse, and nothing is cut from a long page.
+        broken to parse, and nothing is cut from a long page. Each page is judged alone, so repeated
+        rows get the same text, other columns do not matter and an empty table stays empty.
         """
 
         def extract(pages: pa.Array) -> pa.Array:

@@ -10,7 +10,8 @@ from promptframe.llm.datasets import read_corpus, read_table
 from promptframe.llm.decontamination import find_contamination
 from promptframe.llm.filter_audit import FilterAudit, common_filters
 from promptframe.llm.language_model import train_language_model
-from promptframe.llm.licenses import scan_licenses, sorted_labels
+from promptframe.llm.licenses import best_matches, scan_licenses, sorted_labels
+from promptframe.llm.main_text import MainTextExtractor
 from promptframe.llm.quality_ranker import classify_documents
 from promptframe.llm.quality_rules import judge_documents
 from promptframe.llm.secret_scan import RULES, scan_secrets
@@ -51,7 +52,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_max(places).alias("last_word"),
         F.array_join(sorted_labels(F.col("mentions")), ",").alias("base_labels"),
         F.array_join("licenses", ",").alias("labels"),
-        F.coalesce(F.array_max("matches.containment"), F.lit(0.0)).alias("score"),
+        F.coalesce(F.array_max(best_matches()["containment"]), F.lit(0.0)).alias("score"),
     )
 
 
@@ -154,6 +155,13 @@ def kd_tree_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
+def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page with the stock extractor."""
+    text = MainTextExtractor.stock().extract("html").alias("text")
+    extracted = read_corpus(spark, data_dir, "pages").select("page_id", "url", text)
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report where each document holds credentials, by their shape or by their entropy."""
     shapes = [rule.name for rule in RULES]

@@ -1,5 +1,6 @@
 """The containment join against brute force, and the labels that follow from it."""
 
+import re
 import textwrap
 from fractions import Fraction
 
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 
 from promptframe.llm import queries
 from promptframe.llm.containment import TemplateIndex
-from promptframe.llm.license_templates import LICENSE_NAMES, TEMPLATES
+from promptframe.llm.license_templates import LICENSE_NAMES, TEMPLATES, Template
 from promptframe.llm.licenses import scan_licenses
 from tests.llm.support import (
     ODD_TEXTS,
@@ -22,6 +23,7 @@ from tests.llm.support import (
 )
 
 TOKENS = st.lists(st.integers(0, 11), min_size=1, max_size=14)
+WORDING = [(t, set(plain_words(t.text)), " ".join(plain_words(t.signature))) for t in TEMPLATES]
 
 
 def mentions_in(text: str | None) -> list[tuple[str, int]]:
@@ -31,6 +33,26 @@ def mentions_in(text: str | None) -> list[tuple[str, int]]:
     return [(label, at) for at in places for n, label in names if words[at : at + len(n)] == n]
 
 
+def best_in(text: str | None) -> list[tuple[str, float]]:
+    """Compare every block with every template, and return the label and share of the winners."""
+    gap = r"[^0-9A-Za-z\x80-\U0010ffff]+"
+
+    def ends_block(between: re.Match) -> str:
+        breaks = between[0].count("\n")
+        return "\n" if breaks > 1 or breaks and set(between[0]) & set(".!?") else " "
+
+    winners = []
+    for words in map(plain_words, re.sub(gap, ends_block, text or "").split("\n")):
+        present, by_family = set(words), {}
+        for number, (template, wanted, signature) in enumerate(WORDING):
+            shared = len(wanted & present)
+            if 5 * shared >= 4 * len(wanted) and f" {signature} " in f" {' '.join(words)} ":
+                entry = (shared / len(wanted), shared, -number, template.label)
+                by_family[template.family] = max(entry, by_family.get(template.family, entry))
+        winners += [(label, share) for share, _, _, label in by_family.values()]
+    return winners
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(TOKENS, min_size=1), st.lists(TOKENS), st.sampled_from(["0.3", "0.7", "0.8", "1"]))
 def test_the_filters_lose_no_pair(templates, blocks, threshold):
@@ -45,7 +67,7 @@ def test_the_filters_lose_no_pair(templates, blocks, threshold):
     ]
 
 
-def test_the_query_finds_every_name(spark, any_data):
+def test_the_query_equals_a_scan_of_all_blocks(spark, any_data):
     rows = in_order(queries.license_scan(spark, any_data))
     for row, document in zip(rows, stored_rows(any_data, "documents"), strict=True):
         found = mentions_in(document["text"])
@@ -53,7 +75,9 @@ def test_the_query_finds_every_name(spark, any_data):
         assert (row.n_words, row.n_base) == (len(plain_words(document["text"])), len(found))
         assert (row.first_word, row.last_word) == (places[0], places[-1])
         assert row.base_labels == ",".join(sorted(labels))
-        assert labels <= set(row.labels.split(",")) and 0 <= row.score <= 1
+        best = best_in(document["text"])
+        assert row.labels == ",".join(sorted(labels | {label for label, _ in best}))
+        assert row.score == max((share for _, share in best), default=0)
     assert any(row.labels != row.base_labels for row in rows)
 
 
@@ -78,6 +102,27 @@ def test_changed_and_scattered_wording(spark):
     assert [tuple(mention) for mention in rows[4].mentions] == [("mit", 2), ("mit", 4), ("gpl", 9)]
 
 
+def test_a_label_needs_its_signature(spark):
+    cases = {
+        "This work is licensed under the Mozilla Public License.": ["mpl"],
+        "This work is licensed under the Eclipse Public License.": ["epl"],
+        "Licensed under CC BY-NC 4.0.": ["cc-by-nc"],
+        "Licensed under the Acme Proprietary License, Version 2.0.": [],
+        "Here the work of a licensed taxi is public, and this falls under a city license.": [],
+        "All seats are reserved for the human rights talk.": [],
+        "Rights are reserved for all.\nRights reserved": [],
+    }
+    rows = in_order(scan_licenses(corpus(spark, cases)))
+    assert [row.licenses for row in rows] == list(cases.values())
+    assert all(row.matches for row in rows)
+
+
+def test_ties_go_to_the_longer_template_and_then_to_the_earlier(spark):
+    wordings = {"short": "a b", "long": "a b c", "twin": "c b a"}
+    templates = [Template(label, "family", text, "b") for label, text in wordings.items()]
+    assert scan_licenses(corpus(spark, ["a b c"]), templates).first().licenses == ["long"]
+
+
 def test_odd_rows(spark):
     texts = [*ODD_TEXTS, prose(1, 500_000) + ".\nReleased under the MIT License."]
     documents = with_extras(corpus(spark, texts), "matches", "fields", "licenses")
