@@ -28,7 +28,8 @@ class Tokenizer:
     """A byte-level BPE vocabulary, read from a ``tokenizer.json`` file and shared with all tasks.
 
     No executor opens the file. One that asks for steps which are not built here, such as
-    normalising, is refused.
+    normalising, is refused. Each row is encoded alone, so repeated rows get the same ids, other
+    columns do not matter and an empty table stays empty.
     """
 
     def __init__(self, spark: SparkSession, path: str | Path) -> None:

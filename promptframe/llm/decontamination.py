@@ -51,7 +51,8 @@ def find_contamination(
     - ``contaminated``: whether there are hits and they reach ``contaminated_percent`` of the words.
 
     Null and wordless texts, on either side, match nothing. An item with a null id hits words but
-    is not listed. Every document row gives one row, and an empty benchmark leaves all clean.
+    is not listed. Every document row gives one row, so an empty table gives none. An empty
+    benchmark leaves all clean.
 
     The benchmark is measured and broadcast in blocks of about ``block_bytes``. One block needs no
     shuffle. Each further block costs a pass over the corpus, whose hits are stored and joined in.

@@ -111,7 +111,12 @@ def strength_quantile(ranked: DataFrame, share: float) -> float:
 
 
 def classify_documents(
-    documents: DataFrame, labels: DataFrame, reject_share: float | None = None
+    documents: DataFrame,
+    labels: DataFrame,
+    reject_share: float | None = None,
+    max_per_label: int = MAX_PER_LABEL,
+    max_pairs: int = MAX_PAIRS,
+    max_documents: int = MAX_DOCUMENTS,
 ) -> DataFrame:
     """Learn from ``labels`` and replace each row's ``text`` by its rank and verdict.
 
@@ -121,11 +126,15 @@ def classify_documents(
 
     Only texts enter a score. A null text is scored as an empty one, and every row gives one row.
     Null labels and labels of unknown documents are ignored. Unless both labels occur there is
-    nothing to learn, and all documents pass.
+    nothing to learn, and all documents pass. An empty table gives an empty one.
+
+    The three bounds apply only to the labelled sample that the weights are fitted on; see
+    :func:`preferences_from_labels` and :meth:`QualityRanker.fit`.
     """
     labels = labels.where("quality IN (0, 1)").select("doc_id", "quality")
     labels = store(labels.join(documents.select("doc_id"), "doc_id", "left_semi"), "labels")
-    ranker = QualityRanker.fit(documents, preferences_from_labels(labels))
+    preferences = preferences_from_labels(labels, max_per_label)
+    ranker = QualityRanker.fit(documents, preferences, max_pairs, max_documents)
     ranked = documents.withColumn("strength", ranker.strength("text")).drop("text")
     ranked = store(ranked, "strengths")
     if not ranker.weights.any():
@@ -141,11 +150,11 @@ def classify_documents(
 
 
 def filter_by_classifier(
-    documents: DataFrame, labels: DataFrame, reject_share: float | None = None
+    documents: DataFrame, labels: DataFrame, reject_share: float | None = None, **bounds: int
 ) -> DataFrame:
     """Keep the rows for which :func:`classify_documents` predicts 1, with all their columns."""
     keyed = documents.select("doc_id", "text", row_key().alias("key"))
-    rejected = classify_documents(keyed, labels, reject_share).where("predicted = 0")
+    rejected = classify_documents(keyed, labels, reject_share, **bounds).where("predicted = 0")
     return without_keys(documents, row_key(), rejected.select("key"))
 
 

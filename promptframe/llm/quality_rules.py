@@ -109,7 +109,8 @@ def judge_documents(
     rules that a text breaks, and ``kept`` says that neither applies.
 
     Null and empty texts have zero counts and fail. A null ``lang`` or ``source`` is a value like
-    any other, a ratio exactly at its threshold passes, and every row gives one row.
+    any other, a ratio exactly at its threshold passes, and every row gives one row, so an empty
+    table gives none.
     """
     measured = with_fields(documents, measure_text("text")).drop("text")
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")

@@ -43,7 +43,8 @@ def assign_shards(
     ``dimensions`` name columns or ``size``. Numbers count on a logarithmic scale, with null as
     zero; other values, and null among them, are categories. Equal texts take one position and
     share a shard, unless that would unbalance the shards by more than a single document could.
-    Every row gives one row. With fewer rows than shards some stay empty.
+    Rows equal in id and text always share a shard, but not a slot. Every row gives one row, so an
+    empty table gives none. With fewer rows than shards some stay empty.
     """
     if (shards is None) == (target_bytes is None) or (shards or target_bytes or 0) < 1:
         raise ValueError("Give either a positive number of shards or their target bytes")
@@ -66,13 +67,17 @@ def write_shards(documents: DataFrame, path: str, **settings) -> None:
     """Write the documents under ``path``, one Parquet folder per ``shard``.
 
     Each file holds a run of consecutive slots, in order. ``settings`` are those of
-    :func:`assign_shards`. Rows equal in id and text are all written, in the first of their places.
+    :func:`assign_shards`, and every row is written in the place that it gets there.
     """
-    key = spare_name(documents, "key")
-    keyed = documents.drop("shard", "slot").withColumn(key, row_key())
-    first = (F.min_by(name, F.struct("shard", "slot")).alias(name) for name in ("shard", "slot"))
-    placed = keyed.join(assign_shards(keyed, **settings).groupBy(key).agg(*first), key).drop(key)
-    files = placed.repartition("shard", F.floor(F.col("slot") / ROWS_PER_PAGE))
+    key, fields = (spare_name(documents, name) for name in ("key", "fields"))
+    rows = documents.drop("shard", "slot")
+    textless = F.struct("*").withField("text", F.lit(None).cast("string"))
+    places = assign_shards(rows.withColumns({key: row_key(), fields: textless}), **settings)
+    texts = rows.select(row_key().alias(key), "text").distinct()
+    whole = F.col(fields).withField("text", F.col("text")).alias("row")
+    placed = lookup(places, texts, key).select(whole, "shard", "slot")
+    page = F.floor(F.col("slot") / ROWS_PER_PAGE)
+    files = placed.select("row.*", "shard", "slot").repartition("shard", page)
     writer = files.sortWithinPartitions("shard", "slot").write.partitionBy("shard")
     writer.option("maxRecordsPerFile", ROWS_PER_PAGE).parquet(path)
 

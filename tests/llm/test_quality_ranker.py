@@ -3,12 +3,15 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from promptframe.llm import queries
 from promptframe.llm.optimize import minimize
+from promptframe.llm.quality_features import quality_features
 from promptframe.llm.quality_ranker import (
+    PENALTY,
     QualityRanker,
     classify_documents,
     filter_by_classifier,
@@ -89,3 +92,18 @@ def test_the_fit_reaches_the_optimum():
 
     exact = np.linalg.solve(matrix.T @ matrix + np.eye(8), matrix.T @ goal)
     assert minimize(squares, 8, penalty=1.0) == pytest.approx(exact, abs=1e-4)
+
+
+def test_the_weights_minimise_the_plain_pairwise_loss(spark, frame):
+    texts = [spoiled(seed, 3 * seed) for seed in range(12)]
+    pairs = [(0, 5), (1, 4), (4, 1), (2, 9), (3, 11), (7, 6), (6, 8), (8, 7), (10, 0), (1, 4)]
+    ranker = QualityRanker.fit(corpus(spark, texts), frame("winner_id long, loser_id long", *pairs))
+    features = [quality_features(pa.array([text]))[0] for text in texts]
+    gaps = np.array([features[winner] - features[loser] for winner, loser in pairs])
+    weights = np.zeros(gaps.shape[1])
+    for _ in range(15):
+        upsets = 1 / (1 + np.exp(gaps @ weights))
+        slope = PENALTY * weights - upsets @ gaps / len(gaps)
+        curvature = (gaps.T * upsets * (1 - upsets)) @ gaps / len(gaps)
+        weights -= np.linalg.solve(curvature + PENALTY * np.eye(len(weights)), slope)
+    assert gaps @ ranker.weights == pytest.approx(gaps @ weights, abs=0.1)

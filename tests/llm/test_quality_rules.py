@@ -3,12 +3,14 @@
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from promptframe.llm import frames, quantile_sketch, queries
-from promptframe.llm.quality_rules import filter_by_rules, judge_documents
+from promptframe.llm.quality_rules import RULES, Rule, filter_by_rules, judge_documents
 from promptframe.llm.text_measures import measure_text
 from tests.llm.support import ODD_TEXTS, corpus, in_order, prose, stored_rows, with_extras
 from tests.support import bag, plan_of
@@ -82,3 +84,27 @@ def test_merged_sketches_give_quantiles_within_one_percent(frame):
 def test_measuring_runs_no_python(spark, small_data):
     documents = spark.read.parquet(f"{small_data}/documents.parquet")
     assert not re.search("Python|Arrow|Exchange", plan_of(documents.select(measure_text("text"))))
+
+
+def test_verdicts_equal_those_from_exact_quartiles(spark, any_data):
+    documents = spark.read.parquet(f"{any_data}/documents.parquet")
+    rows = judge_documents(documents, min_group_size=1).where("NOT base_failed").toPandas()
+    broken = 0
+    for (_, group), rule in product(rows.groupby(["lang", "source"], dropna=False), RULES):
+        ratios = group[rule.count] / group[rule.per]
+        lower, upper = np.quantile(ratios, [0.25, 0.75], method="inverted_cdf")
+        margin = 3 * max(upper - lower, rule.min_spread) + rule.noise / np.sqrt(group[rule.per])
+        excess = np.maximum(ratios - upper, (lower - ratios) * rule.two_sided) - margin
+        # The sketch may miss each quartile by one percent, and a threshold by seven of them.
+        is_clear = abs(excess) > 0.07 * upper + 1e-5
+        verdicts = group.broken_rules.map(lambda names: rule.name in names)
+        assert verdicts[is_clear].tolist() == (excess[is_clear] > 0).tolist()
+        broken += verdicts[is_clear].sum()
+    assert broken > 0
+
+
+def test_a_ratio_at_its_threshold_passes(frame):
+    rule = Rule("symbols", "n_symbols", "n_words", min_spread=0, noise=0)
+    limits = F.struct(F.lit(0.0).alias("low"), F.lit(0.25).alias("high"))
+    rows = frame("n_symbols int, n_words int", (1, 4), (2, 7))
+    assert rows.select(rule.is_broken(limits)).collect() == [(False,), (True,)]

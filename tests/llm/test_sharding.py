@@ -1,8 +1,10 @@
 """Shards are balanced, numbered without gaps and cut along the metadata."""
 
+import itertools
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from promptframe.llm import queries
@@ -69,3 +71,33 @@ def test_written_shards_hold_every_document(spark, tmp_path):
     written = spark.read.parquet(f"{tmp_path}/shards")
     assert bag(written.select(documents.columns)) == bag(documents)
     assert {row.shard for row in written.collect()} == {0, 1}
+
+
+def test_repeated_rows_are_written_in_places_of_their_own(spark, tmp_path):
+    texts = with_extras(corpus(spark, [f"text {n}" for n in range(12)]), "size", "row", "key")
+    documents = texts.union(texts).union(texts)
+    write_shards(documents, f"{tmp_path}/shards", shards=2)
+    written = spark.read.parquet(f"{tmp_path}/shards")
+    assert bag(written.select(documents.columns)) == bag(documents)
+    assert bag(written.select("shard", "slot")) == bag(itertools.product(range(2), range(18)))
+
+
+def test_the_leaves_are_those_of_a_plain_tree(frame):
+    draw = np.random.default_rng(4)
+    points = draw.random((96, 2)) ** 2
+    points[:, 1] = 0.5 * points[:, 0] + 0.5 * points[:, 1]
+    points = (points - points.min(0)) / np.ptp(points, axis=0)
+
+    def leaves(members: list[int], count: int, axis: int | None = None) -> list[set[int]]:
+        if count == 1:
+            return [set(members)]
+        axis = np.ptp(points[members], axis=0).argmax() if axis is None else axis
+        members, cut = sorted(members, key=lambda n: points[n, axis]), 16 * (count // 2)
+        return leaves(members[:cut], count // 2) + leaves(members[cut:], count - count // 2)
+
+    rows = [(n, f"{n:04}", *np.sinh(point).tolist()) for n, point in enumerate(points)]
+    documents = frame("doc_id bigint, text string, x double, y double", *rows)
+    placed = assign_shards(documents, shards=6, dimensions=["x", "y"]).collect()
+    shards = [{row.doc_id for row in placed if row.shard == shard} for shard in range(6)]
+    # At the root, all dimensions are equally wide.
+    assert shards in [leaves(list(range(96)), 6, axis) for axis in (0, 1)]
