@@ -2,14 +2,18 @@
 
 import threading
 import uuid
+import weakref
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_registered: weakref.WeakKeyDictionary[SparkSession, set[type]] = weakref.WeakKeyDictionary()
+
 
 def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
     """Start a single-machine session for development. On a cluster, bring your own session."""
@@ -63,6 +67,13 @@ def cancel_after(spark: SparkSession, seconds: float | None) -> Iterator[None]:
         context.removeJobTag(tag)
 
 
+def register_source(spark: SparkSession, source: type[DataSource]) -> None:
+    """Make a data source known to a session, unless it is already."""
+    if source not in (known := _registered.setdefault(spark, set())):
+        spark.dataSource.register(source)
+        known.add(source)
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """Make a DataFrame of a few rows through Arrow, so that scanning it starts no Python worker."""
     fields = StructType.fromDDL(schema)

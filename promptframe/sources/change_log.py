@@ -17,11 +17,14 @@ from promptframe.operators.changes import apply_changes, diff_versions
 from promptframe.operators.relational import with_keys
 from promptframe.sources.batch_tables import BatchTable
 from promptframe.sources.row_digests import StoredDigests
-from promptframe.workspace import materialize
+from promptframe.workspace import leave_mark, materialize
 
 FEED_COLUMNS = ("change_type", "commit_version", "commit_timestamp")
 # The properties of a table that say which vectors its own can be compared with.
 VECTOR_SPACE = ("embedder", "dimension")
+# Beside the log's folder, an empty file for each committed batch tells streams about it.
+COMMITS_SUFFIX = "_commits"
+ENDED_MARK = "ended"
 
 
 @dataclass(frozen=True)
@@ -79,11 +82,15 @@ class ChangeLog:
 
     def continues_with(self, rows: DataFrame, space: Mapping[str, str]) -> bool:
         """Tell whether ``rows`` have the log's columns, and its vector space as far as known."""
+        if ENDED_MARK in self.table.properties:
+            return False
         columns = [(field.name, field.dataType.simpleString()) for field in self.table.schema]
         return rows.dtypes == columns[: -len(FEED_COLUMNS)] and space.items() <= self.space.items()
 
     def restart(self, rows: DataFrame, space: Mapping[str, str], stamp: str | None) -> Self:
         """Begin afresh with ``rows`` as the next version, and return the new log."""
+        self.table.annotate(**{ENDED_MARK: "true"})
+        self._mark(ENDED_MARK)
         space = {**self.space, **space}
         return self.start(rows, self.table.name, self.key, space, stamp, self.version + 1)
 
@@ -132,8 +139,14 @@ class ChangeLog:
         return self._digest(apply_changes(self.first_rows().limit(0), self.table.read(), self.key))
 
     def _note(self, digests: StoredDigests, version: int, stamp: str | None) -> None:
+        marked = int(self.table.properties.get("noted_version", self.first_version - 1))
+        for batch in self.table.batches()[marked + 1 - self.first_version :]:
+            self._mark(str(batch))
         self.table.annotate(noted_version=str(version), digests=digests.folder, stamp=stamp or "")
 
+    def _mark(self, name: str) -> None:
+        leave_mark(self.spark, f"{self.table.properties['batch_folder']}{COMMITS_SUFFIX}/{name}")
+
     def _noted(self, name: str) -> str | None:
         noted = self.table.properties
         return noted.get(name) if noted.get("noted_version") == str(self.version) else None

@@ -7,25 +7,28 @@ task, and the conditions of a query go to SQLite with it.
 
 import hashlib
 import json
+import logging
 import sqlite3
-import weakref
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
 from pathlib import Path
 
 import pyarrow as pa
-from pyarrow import fs
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, Filter, InputPartition
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from promptframe.session import register_source
 from promptframe.sources.catalog import qualify, quote
 from promptframe.sources.sqlite_filters import Condition, combined, translate
 from promptframe.sources.sqlite_ranges import key_ranges
 from promptframe.sources.tables import create_table
-from promptframe.workspace import new_folder
+from promptframe.workspace import arrow_file_system, new_folder
+
+logger = logging.getLogger(__name__)
 
 ROWS_PER_TASK = 100_000
 ROWS_PER_FETCH = 10_000
@@ -51,8 +54,6 @@ _DECLARED_TYPES = (
 # A column of ones that every scan is filtered by; see ``_FilteringReader``.
 _SCAN_MARK = "_sqlite_scan"
 
-_registered_in: weakref.WeakSet[SparkSession] = weakref.WeakSet()
-
 
 def read_sqlite(
     spark: SparkSession, path: str, table: str, rows_per_task: int = ROWS_PER_TASK
@@ -65,11 +66,18 @@ def read_sqlite(
     fails the read.
 
     This turns on the session's ``spark.sql.python.filterPushdown.enabled`` for good, since Spark
-    reads that when it plans a query. PyArrow must know the file system of the shared folder.
+    reads that when it plans a query. Spark checks the conditions again, so its plan does not list
+    them as pushed. If PyArrow cannot open the shared folder, Spark alone checks them.
     """
+    scans = new_folder(spark, "sqlite_scans")
+    try:
+        arrow_file_system(scans)
+    except (pa.ArrowException, OSError) as error:
+        logger.warning("All rows of %s will be fetched: %s", table, error)
+        return _load(spark, path, table, rows_per_task=rows_per_task)
     spark.conf.set(PUSHDOWN_SETTING, "true")
-    options = {"rows_per_task": rows_per_task, "scans": new_folder(spark, "sqlite_scans")}
-    return _load(spark, path, table, **options).where(F.col(_SCAN_MARK) == 1).drop(_SCAN_MARK)
+    rows = _load(spark, path, table, rows_per_task=rows_per_task, scans=scans)
+    return rows.where(F.col(_SCAN_MARK) == 1).drop(_SCAN_MARK)
 
 
 def import_database(
@@ -169,10 +177,10 @@ class _FilteringReader(_Reader):
         return filters
 
     def _with_other_scans(self, own: Condition) -> list[Condition]:
-        files, folder = fs.FileSystem.from_uri(self.options["scans"].replace("s3a:", "s3:", 1))
+        files, folder = arrow_file_system(self.options["scans"])
         note = json.dumps(own).encode()
         files.create_dir(folder)
-        notes = [entry.path for entry in files.get_file_info(fs.FileSelector(folder))]
+        notes = [entry.path for entry in files.get_file_info(FileSelector(folder))]
         if (own_path := f"{folder}/{hashlib.sha256(note).hexdigest()}") not in notes:
             with files.open_output_stream(own_path) as file:
                 file.write(note)
@@ -185,9 +193,7 @@ class _FilteringReader(_Reader):
 
 
 def _load(spark: SparkSession, path: str, table: str, **options: object) -> DataFrame:
-    if spark not in _registered_in:
-        spark.dataSource.register(SqliteSource)
-        _registered_in.add(spark)
+    register_source(spark, SqliteSource)
     options = {"path": str(Path(path).resolve()), "table": table, **options}
     return spark.read.format("sqlite").schema(SqliteSource(options).schema()).load(**options)
 

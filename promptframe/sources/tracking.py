@@ -5,7 +5,8 @@ what the next one has stored, so wherever a job stops, the next write or :func:`
 finds all that is missing. An index is rebuilt when its table gets other columns, or another
 ``embedder`` or ``dimension`` in its properties, and stays searchable as it was until then.
 
-For a table that other jobs write, see :mod:`promptframe.streaming.following`.
+To update an index outside the writer's job, see :mod:`promptframe.streaming.change_source`, and
+for a table that others write without this library, :mod:`promptframe.streaming.following`.
 """
 
 import json
@@ -22,6 +23,19 @@ from promptframe.sources.vector_index import IndexSettings, VectorIndex, require
 # The property that allows indexes to follow a table.
 CHANGE_TRACKING = {"change_tracking": "true"}
 LOG_SUFFIX = "_changes"
+_LOGS_ALWAYS = {"logs_changes": "true"}
+
+
+def log_changes(spark: SparkSession, source: str, key: str = "id") -> int:
+    """Have every later write of ``source`` logged, even if no index is bound. Returns its version.
+
+    Raises:
+        ValueError: If the table is not marked for change tracking, or ``key`` is no primary key.
+    """
+    properties = table_properties(spark, source)
+    version = _begin_log(spark, source, key, properties, vector_space(properties))
+    annotate_table(spark, source, properties=_LOGS_ALWAYS)
+    return version
 
 
 def create_following_index(
@@ -34,14 +48,9 @@ def create_following_index(
             another embedder or dimension than ``settings``.
     """
     properties = table_properties(spark, source)
-    if not CHANGE_TRACKING.items() <= properties.items():
-        raise ValueError(f"{source} is not marked for change tracking")
-    space, rows = declared_space(settings, properties), spark.table(source)
-    if (version := follow_changes(spark, source)) is None:
-        require_primary_key(rows, settings.key)
-        log_name, stamp = with_suffix(source, LOG_SUFFIX), write_stamp(spark, source)
-        version = ChangeLog.start(rows, log_name, settings.key, space, stamp).first_version
-    index = VectorIndex.build(rows, name, _in_space(settings, space), version)
+    space = declared_space(settings, properties)
+    version = _begin_log(spark, source, settings.key, properties, space)
+    index = VectorIndex.build(spark.table(source), name, _in_space(settings, space), version)
     index.table.annotate(followed_version=str(version))
     followers = sorted({*_followers(spark, properties), name})
     annotate_table(spark, source, properties={"followed_by": json.dumps(followers)})
@@ -52,16 +61,18 @@ def follow_changes(spark: SparkSession, source: str) -> int | None:
     """Log what has been written to a followed table and bring its indexes up to date.
 
     The writers of :mod:`promptframe.sources.tables` do this themselves. Call it after a stop, or
-    after writing the table by other means. Returns the version, or None if no index follows.
+    after writing the table by other means; a write that has not finished is passed over. Returns
+    the version, or None if the table is not followed.
     """
-    followers = _followers(spark, table_properties(spark, source))
-    if not followers:
+    properties = table_properties(spark, source)
+    if not _is_logged(spark, properties):
         return None
-    log = change_log(spark, source)
-    if log.holds(write_stamp(spark, source)):
-        for name in followers:
+    log, stamp = change_log(spark, source), write_stamp(spark, source)
+    if stamp is None or log.holds(stamp):
+        for name in _followers(spark, properties):
             catch_up(log, name)
         return log.version
+    spark.catalog.refreshTable(source)
     with tracked_write(spark, source, source, {}):
         return log.version + 1
 
@@ -78,12 +89,11 @@ def tracked_write(
         ValueError: If an index follows, and the rows lack its primary key or its vectors.
     """
     properties = {**table_properties(spark, source), **properties}
-    followers = _followers(spark, properties)
-    if not followers:
+    if not _is_logged(spark, properties):
         yield
         return
     log, rows, space = change_log(spark, source), spark.table(incoming), vector_space(properties)
-    stamp = write_stamp(spark, incoming)
+    stamp, followers = write_stamp(spark, incoming), _followers(spark, properties)
     if log.continues_with(rows, space):
         previous = spark.table(source) if log.holds(write_stamp(spark, source)) else None
         pending = log.compare(rows, previous)
@@ -135,6 +145,27 @@ def declared_space(settings: IndexSettings, properties: Mapping[str, str]) -> di
     return space
 
 
+def _begin_log(
+    spark: SparkSession,
+    source: str,
+    key: str,
+    properties: Mapping[str, str],
+    space: Mapping[str, str],
+) -> int:
+    """Make sure that a log holds the table's present rows, and return their version."""
+    if not CHANGE_TRACKING.items() <= properties.items():
+        raise ValueError(f"{source} is not marked for change tracking")
+    if (version := follow_changes(spark, source)) is not None:
+        return version
+    rows, stamp = spark.table(source), write_stamp(spark, source)
+    require_primary_key(rows, key)
+    return ChangeLog.start(rows, with_suffix(source, LOG_SUFFIX), key, space, stamp).first_version
+
+
+def _is_logged(spark: SparkSession, properties: Mapping[str, str]) -> bool:
+    return _LOGS_ALWAYS.items() <= properties.items() or bool(_followers(spark, properties))
+
+
 def _in_space(settings: IndexSettings, space: Mapping[str, str]) -> IndexSettings:
     dimension = int(space.get("dimension", settings.dimension))
     return replace(settings, embedder=space.get("embedder", settings.embedder), dimension=dimension)

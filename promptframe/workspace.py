@@ -4,9 +4,11 @@ Everything lies under the folder named by ``spark.checkpoint.dir``. Each run tak
 there and deletes nothing, so give that folder a retention policy.
 """
 
+import re
 import tempfile
 import uuid
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -52,5 +54,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def arrow_file_system(address: str) -> tuple[FileSystem, str]:
+    """Open one of Spark's addresses for code that has no session. Returns the path in it too."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", address))
+
+
+def leave_mark(spark: SparkSession, address: str) -> None:
+    """Create an empty file unless it exists."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(address)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).createNewFile(path)
+
+
 def _unique(purpose: str) -> str:
     return f"{purpose}_{uuid.uuid4().hex[:12]}"

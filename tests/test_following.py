@@ -6,6 +6,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from promptframe.models.lexical import WordCountEmbedder
@@ -24,9 +25,12 @@ from promptframe.sources.tracking import (
     change_log,
     create_following_index,
     follow_changes,
+    log_changes,
 )
 from promptframe.sources.vector_index import IndexSettings, VectorIndex
+from promptframe.streaming.change_source import stream_changes
 from promptframe.streaming.following import IndexFollower
+from promptframe.streaming.runner import StreamOptions, start_stream
 from tests.support import CallLog, WatchedEmbedder, bag, failing, stopped_at
 
 TABLE = SCHEMAS["embedded_descriptions"]
@@ -192,3 +196,29 @@ def test_an_unfinished_write_is_never_taken_for_a_deletion(spark, frame, names,
     assert not follower.poll()
     busy.rmdir()
     assert follower.poll() and indexed(spark, name) == bag(wider)
+
+
+def test_a_stream_takes_each_committed_version_once(spark, frame, names, tmp_path):
+    (source, name), options = names, StreamOptions(str(tmp_path))
+    create_table(frame(TABLE, *rows_of(1, 2)), source, properties=CHANGE_TRACKING)
+    assert log_changes(spark, source) == 0
+    feed = stream_changes(spark, source)
+    received = BatchTable.open_or_create(spark, name, feed.schema)
+
+    def run(changes):
+        start_stream(changes, received, received.append, options).awaitTermination()
+
+    with stopped_at(BatchTable, "_commit"):
+        overwrite_table(frame(TABLE, *rows_of(9)), source)
+    run(feed)
+    assert bag(received.read().select("id", "change_type")) == bag([(1, "insert"), (2, "insert")])
+    with stopped_at(ChangeLog, "_note"):
+        overwrite_table(frame(TABLE, *rows_of(2, 3)), source)
+    overwrite_table(frame(TABLE, *rows_of(3, text="new")), source)
+    run(stream_changes(spark, source))
+    assert bag(received.read()) == bag(change_log(spark, source).table.read())
+
+    replace_table(spark.table(source), source, {"embedder": "another"})
+    for changes, reason in ((feed, "another embedder"), (stream_changes(spark, source), "afresh")):
+        with pytest.raises(StreamingQueryException, match=reason):
+            run(changes)
