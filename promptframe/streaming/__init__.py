@@ -1,4 +1,4 @@
-"""The continuous jobs. Each takes a streaming DataFrame and returns its running query.
+"""The continuous jobs. Most take a streaming DataFrame and return their running query.
 
 They set no watermark, because rows may be arbitrarily late and none may be dropped.
 """
