@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from promptframe.sources.catalog import (
+    HIDDEN_SUFFIX,
     annotate_table,
     namespace_details,
     properties_clause,
@@ -177,7 +178,7 @@ def _rename(spark: SparkSession, name: str, new_name: str) -> None:
 def _fresh_folder(spark: SparkSession, name: str) -> str:
     namespace, table = split_name(name)
     location = namespace_details(spark, namespace or spark.catalog.currentDatabase())["Location"]
-    return f"{location}/{table.strip('`')}_rows_{_fresh_id()}"
+    return f"{location}/{HIDDEN_SUFFIX.sub('', table.strip('`'))}_rows_{_fresh_id()}"
 
 
 def _fresh_id() -> str:

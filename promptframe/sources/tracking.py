@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 
 from promptframe.sources.catalog import annotate_table, table_properties, with_suffix, write_stamp
 from promptframe.sources.change_log import ChangeLog, vector_space
+from promptframe.sources.staging import finish_switch
 from promptframe.sources.vector_index import IndexSettings, VectorIndex, require_primary_key
 
 # The property that allows indexes to follow a table.
@@ -64,6 +65,7 @@ def follow_changes(spark: SparkSession, source: str) -> int | None:
     after writing the table by other means; a write that has not finished is passed over. Returns
     the version, or None if the table is not followed.
     """
+    finish_switch(spark, source)
     properties = table_properties(spark, source)
     if not _is_logged(spark, properties):
         return None
