@@ -91,18 +91,29 @@ def nearest_descriptions(
 ) -> DataFrame:
     """Return one row for each of a question's ``k`` nearest descriptions.
 
-    The search is exact. ``skipped_share`` is the part of the question's candidates that it could
-    rule out unmeasured; see :func:`with_nearest_pruned`. Without ``within`` it spans the catalog.
+    The search is exact, and spans the whole catalog if ``within`` is empty. Among ``prune_from``
+    descriptions or more it skips those that are out of reach; see :func:`with_nearest_pruned`.
     """
-    found = with_nearest_pruned(
-        Vectors(questions, "question_id", "query_vector"),
-        Vectors(descriptions, "id", "embeddings"),
-        dimension=dimension,
-        k=k,
-        within=within,
-        prune_from=prune_from,
+    found = _search_exactly(questions, descriptions, dimension, k, within, prune_from)
+    return ranked_hits(found).select("question_id", "rank", "id", "distance")
+
+
+def pruning_report(
+    questions: DataFrame,
+    descriptions: DataFrame,
+    dimension: int,
+    k: int,
+    within: Sequence[str] = ("namespace",),
+    prune_from: int = PRUNE_FROM,
+) -> DataFrame:
+    """Measure per asking namespace what share of its pairs :func:`nearest_descriptions` skips."""
+    found = _search_exactly(questions, descriptions, dimension, k, within, prune_from)
+    return (
+        found.where(F.size("hits") > 0)
+        .join(questions.select("question_id", "namespace"), "question_id")
+        .groupBy("namespace")
+        .agg(F.count("*").alias("questions"), F.avg("skipped_share").alias("skipped_share"))
     )
-    return ranked_hits(found).select("question_id", "rank", "id", "distance", "skipped_share")
 
 
 def assemble_contexts(
@@ -236,5 +247,23 @@ def _rank_picks(questions: DataFrame, descriptions: DataFrame, dimension: int, k
     return found.withColumn("picked_rank", F.array_position("hits.id", F.col("picked_id")))
 
 
+def _search_exactly(
+    questions: DataFrame,
+    descriptions: DataFrame,
+    dimension: int,
+    k: int,
+    within: Sequence[str],
+    prune_from: int,
+) -> DataFrame:
+    return with_nearest_pruned(
+        Vectors(questions, "question_id", "query_vector"),
+        Vectors(descriptions, "id", "embeddings"),
+        dimension=dimension,
+        k=k,
+        within=within,
+        prune_from=prune_from,
+    )
+
+
 def _searchable(questions: DataFrame, *extras: str) -> DataFrame:
     return questions.select("question_id", "namespace", "query_vector", *extras)

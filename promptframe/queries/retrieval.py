@@ -60,8 +60,7 @@ QUALIFY rank <= 2 AND distance IS NOT NULL
 def vector_knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the two nearest descriptions in each question's namespace, exactly."""
     questions, descriptions = _questions(spark, data_dir), _descriptions(spark, data_dir)
-    found = retrieval.nearest_descriptions(questions, descriptions, DIMENSION, k=2)
-    return found.drop("skipped_share")
+    return retrieval.nearest_descriptions(questions, descriptions, DIMENSION, k=2)
 
 
 VECTOR_KNN_JOIN_SQL = f"""
@@ -71,7 +70,8 @@ SELECT question_id, rank, id, distance FROM {sql.ranked_by_distance()} WHERE ran
 
 def exact_knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find exactly the two nearest descriptions in the whole catalog, skipping distant cells."""
-    return _nearest_in_catalog(spark, data_dir).drop("skipped_share")
+    sides = _questions(spark, data_dir), _descriptions(spark, data_dir)
+    return retrieval.nearest_descriptions(*sides, DIMENSION, k=2, within=(), prune_from=0)
 
 
 EXACT_KNN_JOIN_SQL = f"""
@@ -86,12 +86,8 @@ QUALIFY rank <= 2
 
 def search_pruning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per asking namespace what share of the catalog an exact search leaves unmeasured."""
-    answered = _nearest_in_catalog(spark, data_dir).where("rank = 1")
-    return (
-        answered.join(_question_texts(spark, data_dir), "question_id")
-        .groupBy("namespace")
-        .agg(F.count("*").alias("questions"), F.avg("skipped_share").alias("skipped_share"))
-    )
+    sides = _questions(spark, data_dir), _descriptions(spark, data_dir)
+    return retrieval.pruning_report(*sides, DIMENSION, k=2, within=(), prune_from=0)
 
 
 def assemble_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -367,11 +363,6 @@ def _descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "embedded_descriptions")
 
 
-def _nearest_in_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    sides = _questions(spark, data_dir), _descriptions(spark, data_dir)
-    return retrieval.nearest_descriptions(*sides, DIMENSION, k=2, within=(), prune_from=0)
-
-
 def _cell_index(spark: SparkSession, data_dir: str, settings: CellSettings) -> CellIndex:
     name = new_table_name(spark, "cell_index")
     return CellIndex.build(_descriptions(spark, data_dir), name, settings)

@@ -30,8 +30,9 @@ class IndexFollower:
     """Follows inserts into and overwrites of the table ``source`` with the index ``name``.
 
     A write counts once Spark has left its ``_SUCCESS`` marker. Until then, also if its job has
-    died, the index keeps the last complete version. The same goes for a table that is dropped or
-    truncated. An index has one follower at a time.
+    died, the index keeps the last complete version. Dropping or truncating the table, and a dynamic
+    overwrite of some partitions, leave no marker and show with the next write that does. An index
+    has one follower at a time.
     """
 
     def __init__(self, spark: SparkSession, source: str, name: str, settings: IndexSettings):
