@@ -34,7 +34,7 @@ FUNCTION_WORDS = (
 _TOKEN = rf"[{PUNCTUATION}]|[^\s{PUNCTUATION}]+"
 # From "not want" and the like to the end of that clause.
 _DECLINED = (
-    r"(?i)(?:\bnot|n['’]t|\bnever) (?:want|need|like|bring|send|give|get)\b"
+    r"(?i)n(?:ot|['’]t|ever) (?:want|need|like|bring|send|give|get)\b"
     rf"[^{PUNCTUATION}]*?(?= but |[{PUNCTUATION}]|$)"
 )
 
@@ -59,7 +59,7 @@ def learn_item_words(letters: DataFrame) -> ItemWords:
     endings = F.transform(wished_items(letters), lambda item: F.substring_index(item, " ", -2))
 
     def ends_an_item(*tokens: Column | str) -> Column:
-        return F.array_contains("endings", F.lower(F.concat_ws(" ", *tokens)))
+        return F.array_contains("endings", F.concat_ws(" ", *tokens))
 
     is_listed = ends_an_item("token") | ends_an_item("before", "token")
     pairs = (
@@ -94,7 +94,7 @@ def extract_lists(
     found = F.struct("start", (-F.col("pos")).alias("shortness"), item.alias("item"))
     return (
         lookup(ends, item_words.phrases, ["word", "before"])
-        .join(texts.select("letter_id", _wish_tokens().alias("tokens")), "letter_id")
+        .join(texts.select("letter_id", _wish_tokens("letters").alias("tokens")), "letter_id")
         .withColumn("start", _item_start())
         .groupBy("letter_id")
         .agg(F.sort_array(F.collect_set(found)).alias("found"))
@@ -127,10 +127,10 @@ def _has_list() -> Column:
 
 
 def _content_words(letters: DataFrame, carried: Column) -> DataFrame:
-    """Return a row per word that may end an item. ``word`` is lower-cased and has no plural s."""
-    before = F.coalesce(F.lower(F.get("tokens", F.col("pos") - 1)), F.lit("."))
+    """Return a row per word that may end an item. All is lower-cased; ``word`` has no plural s."""
+    before = F.coalesce(F.get("tokens", F.col("pos") - 1), F.lit("."))
     return (
-        letters.select(carried, _wish_tokens().alias("tokens"))
+        letters.select(carried, _wish_tokens(F.lower("letters")).alias("tokens"))
         .select("*", F.posexplode_outer("tokens").alias("pos", "token"))
         .where(_is_content(F.col("token")))
         .withColumns({"word": _stem(F.col("token")), "before": before})
@@ -141,16 +141,16 @@ def _tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
 
-def _wish_tokens() -> Column:
-    return _tokens(F.regexp_replace("letters", _DECLINED, ""))
+def _wish_tokens(text: Column | str) -> Column:
+    return _tokens(F.regexp_replace(text, _DECLINED, ""))
 
 
 def _stem(token: Column) -> Column:
-    return F.rtrim(F.lower(token), F.lit("s"))
+    return F.rtrim(token, F.lit("s"))
 
 
 def _is_content(token: Column) -> Column:
-    return ~F.lower(token).isin(*PUNCTUATION, *FUNCTION_WORDS)
+    return ~token.isin(*PUNCTUATION, *FUNCTION_WORDS)
 
 
 def _item_start() -> Column:
@@ -158,12 +158,13 @@ def _item_start() -> Column:
 
     def start(backwards: Column) -> Column:
         width = F.array_size("phrase")
-        has_phrase = F.transform(F.slice(backwards, 1, width), F.lower) == F.reverse("phrase")
+        has_phrase = F.slice(backwards, 1, width) == F.reverse("phrase")
         taken = F.when(has_phrase, width).otherwise(1)
         goes_on = F.transform(backwards, lambda token, back: (back < taken) | _is_content(token))
         return F.col("pos") + 2 - F.array_position(F.array_append(goes_on, False), False)
 
-    return evaluate_once(F.reverse(F.slice("tokens", 1, F.col("pos") + 1)), start).cast("int")
+    so_far = F.transform(F.slice("tokens", 1, F.col("pos") + 1), F.lower)
+    return evaluate_once(F.reverse(so_far), start).cast("int")
 
 
 def _outermost(found: str) -> Column:
