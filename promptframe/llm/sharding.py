@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from promptframe.llm.frames import row_key, spare_name, store
-from promptframe.operators.relational import lookup, over_earlier_rows
+from promptframe.operators.relational import lookup, number_rows, over_earlier_rows, page_of
 
 ROW_BYTES = 8
 DIMENSIONS = ("lang", "source", "size")
@@ -43,8 +43,8 @@ def assign_shards(
     ``dimensions`` name columns or ``size``. Numbers count on a logarithmic scale, with null as
     zero; other values, and null among them, are categories. Equal texts take one position and
     share a shard, unless that would unbalance the shards by more than a single document could.
-    Rows equal in id and text always share a shard, but not a slot. Every row gives one row, so an
-    empty table gives none. With fewer rows than shards some stay empty.
+    That goes for repeated rows too. Every row gives one row, so an empty table gives none. With
+    fewer rows than shards some stay empty.
     """
     if (shards is None) == (target_bytes is None) or (shards or target_bytes or 0) < 1:
         raise ValueError("Give either a positive number of shards or their target bytes")
@@ -92,10 +92,12 @@ def _points(documents: DataFrame, dimensions: Sequence[str]) -> DataFrame:
         F.xxhash64("text").alias("digest"),
         F.xxhash64("doc_id", "text").alias("draw"),
         F.array(*(_coordinate(sized, name) for name in dimensions)).alias("position"),
+        F.monotonically_increasing_id().alias("arrival"),
     )
     described = store(described, "document_metadata")
     axes = [F.col("position")[number] for number in range(len(dimensions))]
-    lows, highs = described.agg(F.array(*map(F.min, axes)), F.array(*map(F.max, axes))).first()
+    extent = (F.array(*map(end, axes)) for end in (F.min, F.max))
+    lows, highs, repeats = described.agg(*extent, F.count("*") - F.count_distinct("draw")).first()
     tie = F.shiftleft(F.shiftrightunsigned("digest", 64 - TEXT_BITS), ROW_BITS)
     tie += F.shiftrightunsigned("draw", 64 - ROW_BITS)
 
@@ -105,10 +107,18 @@ def _points(documents: DataFrame, dimensions: Sequence[str]) -> DataFrame:
 
     keys = {f"key{n}": key(*axis) for n, axis in enumerate(zip(axes, lows, highs, strict=True))}
     positions = described.groupBy("digest").agg(F.min("position").alias("position"))
-    points = lookup(described.drop("position"), positions, "digest").withColumns(keys)
+    drawn = _with_draws_of_their_own(described) if repeats else described
+    points = lookup(drawn.drop("position", "arrival"), positions, "digest").withColumns(keys)
     return store(points.drop("digest", "position"), "points")
 
 
+def _with_draws_of_their_own(described: DataFrame) -> DataFrame:
+    """Number the repeats of a row and let each but the first draw again, so that they can part."""
+    numbered = number_rows(described, ["draw"], ["arrival"], page_of("arrival"), "repeat")
+    draw = F.when(F.col("repeat") > 1, F.xxhash64("draw", "repeat")).otherwise(F.col("draw"))
+    return numbered.withColumn("draw", draw).drop("repeat")
+
+
 def _coordinate(rows: DataFrame, name: str) -> Column:
     if isinstance(rows.schema[name].dataType, NumericType):
         scaled = F.asinh(F.col(name).cast("double"))

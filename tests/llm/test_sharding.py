@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from promptframe.llm import queries
 from promptframe.llm.datasets import SCHEMAS
@@ -74,12 +75,13 @@ def test_written_shards_hold_every_document(spark, tmp_path):
 
 
 def test_repeated_rows_are_written_in_places_of_their_own(spark, tmp_path):
-    texts = with_extras(corpus(spark, [f"text {n}" for n in range(12)]), "size", "row", "key")
-    documents = texts.union(texts).union(texts)
-    write_shards(documents, f"{tmp_path}/shards", shards=2)
+    texts = with_extras(corpus(spark, [f"text {n}" for n in range(10)]), "size", "row", "key")
+    flood = texts.where("doc_id = 0").withColumn("copy", F.expr("explode(sequence(1, 30))"))
+    documents = texts.union(flood.drop("copy"))
+    write_shards(documents, f"{tmp_path}/shards", shards=4)
     written = spark.read.parquet(f"{tmp_path}/shards")
     assert bag(written.select(documents.columns)) == bag(documents)
-    assert bag(written.select("shard", "slot")) == bag(itertools.product(range(2), range(18)))
+    assert bag(written.select("shard", "slot")) == bag(itertools.product(range(4), range(10)))
 
 
 def test_the_leaves_are_those_of_a_plain_tree(frame):
