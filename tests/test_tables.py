@@ -5,7 +5,6 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from promptframe import workspace
 from promptframe.session import session_settings
