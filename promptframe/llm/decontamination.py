@@ -6,31 +6,24 @@ are runs of letters, digits and non-ASCII characters, with A-Z in lower case.
 """
 
 import math
-from collections import defaultdict
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promptframe.functions.common import evaluate_once
-from promptframe.llm.chunks import chunked_udf, records, share
-from promptframe.llm.fm_index import FMIndex
-from promptframe.llm.frames import row_key, spare_name, store, with_fields
-from promptframe.llm.ragged import lists_of, offsets_of, owners, ranges, sorted_set
-from promptframe.llm.words import NOT_ALPHANUMERIC, Words, places_in
-from promptframe.operators.relational import union_all
+from promptframe.llm.chunks import CHUNK_SIZE, share, steady_chunks
+from promptframe.llm.frames import with_fields
+from promptframe.llm.window_search import BLOCK, HITS, IndexedShard, Windows, number_words
+from promptframe.workspace import arrow_file_system, new_folder
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
 BLOCK_BYTES = 16 << 20
-
-SPANS = "array<struct<first_word: long, end_word: long, start_byte: long, end_byte: long>>"
-HITS = f"n_words long, spans {SPANS}, item_ids array<string>"
-# The symbol that follows each text in an index. Words are numbered after it.
-TEXT_END = 1
+# Every shard meets the whole benchmark, so shards grow with it, as far as a task's memory allows.
+MAX_SHARD_BYTES = 8 << 20
 
 
 def find_contamination(
@@ -54,21 +47,18 @@ def find_contamination(
     is not listed. Every document row gives one row, so an empty table gives none. An empty
     benchmark leaves all clean.
 
-    The benchmark is measured and broadcast in blocks of about ``block_bytes``. One block needs no
-    shuffle. Each further block costs a pass over the corpus, whose hits are stored and joined in.
+    The documents are read and indexed once, and never shuffled. The benchmark is measured, and
+    broadcast if it fits ``block_bytes``. A larger one is written to the shared folder in blocks of
+    about that size, which tasks read one at a time.
     """
     items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
-    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
-    blocks = max(1, math.ceil((size or 0) / block_bytes))
-
-    def windows_of(block: int) -> Broadcast:
-        dealt = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        return share(documents.sparkSession, _Windows.of(dealt.toArrow(), window_words))
-
-    found = with_fields(documents, _search(windows_of(0)))
-    if blocks > 1:
-        further = [_stored_hits(documents, windows_of(block)) for block in range(1, blocks)]
-        found = _with_further_hits(found, union_all(further))
+    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
+    if size <= block_bytes:
+        blocks = _broadcast_block(items, window_words)
+    else:
+        blocks = _stored_blocks(items, window_words, math.ceil(size / block_bytes))
+    shard_bytes = min(max(size, CHUNK_SIZE), MAX_SHARD_BYTES)
+    found = with_fields(documents, _search(blocks, shard_bytes))
     n_hit = F.aggregate(
         "spans", F.lit(0).cast("long"), lambda n, span: n + span["end_word"] - span["first_word"]
     )
@@ -107,119 +97,37 @@ def without_spans(text: Column, spans: Column) -> Column:
     return evaluate_once(text.cast("binary"), rest)
 
 
-def _search(windows: Broadcast) -> Column:
-    return chunked_udf(lambda shard: windows.value.find_in(shard), HITS)("text")
-
-
-def _stored_hits(documents: DataFrame, windows: Broadcast) -> DataFrame:
-    found = documents.select(row_key().alias("key"), _search(windows).alias("hits"))
-    stored = store(found.where(F.array_size("hits.spans") > 0).distinct(), "benchmark_hits")
-    windows.destroy()
-    return stored
-
-
-def _with_further_hits(found: DataFrame, hits: DataFrame) -> DataFrame:
-    key, more = spare_name(found, "key"), spare_name(found, "more")
-    by_document = hits.groupBy("key").agg(F.collect_list("hits")).toDF(key, more)
-
-    def pooled(field: str) -> Column:
-        both = F.concat(field, F.flatten(F.col(more)[field]))
-        return F.sort_array(F.coalesce(both, field))
-
-    merged = {"spans": _merged(pooled("spans")), "item_ids": F.array_distinct(pooled("item_ids"))}
-    joined = found.join(by_document, row_key() == F.col(key), "left")
-    return joined.withColumns(merged).drop(key, more)
-
-
-def _merged(spans: Column) -> Column:
-    """Join the sorted spans that touch or overlap."""
-
-    def add(done: Column, span: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        longer = last
-        for end in ("end_word", "end_byte"):
-            longer = longer.withField(end, F.greatest(last[end], span[end]))
-        extended = F.array_append(F.slice(done, 1, F.array_size(done) - 1), longer)
-        touches = span["first_word"] <= last["end_word"]
-        return F.when(touches, extended).otherwise(F.array_append(done, span))
-
-    return F.aggregate(spans, F.array().cast(SPANS), add)
-
-
-@dataclass(frozen=True)
-class _Windows:
-    """The windows of a block of items, as ranges of the items' numbered words."""
-
-    item_ids: list[str | None]
-    vocabulary: pa.Array
-    words: np.ndarray
-    item: np.ndarray
-    ends: np.ndarray
-    lengths: np.ndarray
-
-    @classmethod
-    def of(cls, items: pa.Table, window_words: int) -> "_Windows":
-        words = Words.split(items["text"].combine_chunks(), NOT_ALPHANUMERIC)
-        places, vocabulary = words.numbered()
-        widths = np.minimum(words.counts, window_words)
-        counts = np.where(widths > 0, words.counts - widths + 1, 0)
-        item, ends = owners(counts), ranges(words.offsets[:-1] + widths, counts)
-        narrow = (values.astype(np.int32) for values in (item, ends, widths[item]))
-        return cls(items["item_id"].to_pylist(), vocabulary, places, *narrow)
-
-    def find_in(self, texts: pa.Array) -> pa.Array:
-        """Index one shard of texts and return the hits in each."""
-        words = Words.split(texts, NOT_ALPHANUMERIC)
-        places, vocabulary = words.numbered()
-        index = FMIndex(np.insert(places + TEXT_END + 1, words.offsets[1:], TEXT_END))
-        window, first_row, end_row = self._occurring(index, vocabulary)
-        # Equal windows of several items have the same rows, and are located once as one phrase.
-        identity = first_row << 32 | self.lengths[window]
-        _, distinct, phrase_of_window = np.unique(identity, return_index=True, return_inverse=True)
-        occurrences = (end_row - first_row)[distinct]
-        positions = index.locate(ranges(first_row[distinct], occurrences))
-        phrase = owners(occurrences)
-        text = np.searchsorted(offsets_of(words.counts + 1), positions, side="right") - 1
-        items_of_phrase: list[set] = [set() for _ in distinct]
-        for number, item in zip(phrase_of_window.tolist(), self.item[window].tolist(), strict=True):
-            items_of_phrase[number].add(self.item_ids[item])
-        return records(
-            n_words=words.counts,
-            spans=_spans(words, text, positions, self.lengths[window[distinct]][phrase]),
-            item_ids=_items_per_text(items_of_phrase, phrase, text, len(texts)),
-        )
-
-    def _occurring(self, index: FMIndex, vocabulary: pa.Array) -> tuple[np.ndarray, ...]:
-        """Return the windows that occur in a shard, with their first and end rows."""
-        places = places_in(vocabulary, self.vocabulary)[self.words]
-        absent = offsets_of(places < 0)
-        window = np.flatnonzero(absent[self.ends] == absent[self.ends - self.lengths])
-        first, end = index.search(places + TEXT_END + 1, self.ends[window], self.lengths[window])
-        return window[first < end], first[first < end], end[first < end]
-
-
-def _spans(words: Words, text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """Merge occurrences that touch or overlap. ``starts`` count the texts' end symbols too."""
-    order = np.argsort(starts)
-    starts, reach = starts[order], np.maximum.accumulate((starts + lengths)[order])
-    opens = starts > np.append(-1, reach)[:-1]
-    text = text[order][opens]
-    first, end = starts[opens] - text, reach[np.roll(opens, -1)] - text
-    spans = records(
-        first_word=first - words.offsets[text],
-        end_word=end - words.offsets[text],
-        start_byte=words.starts[first] - words.text_starts[text],
-        end_byte=words.ends[end - 1] - words.text_starts[text],
-    )
-    return lists_of(spans, text, len(words.counts))
-
-
-def _items_per_text(items: list[set], phrase: np.ndarray, text: np.ndarray, texts: int) -> pa.Array:
-    """Pool the items of each text's phrases, taking each different set of items once."""
-    numbers: dict[frozenset, int] = {}
-    set_of_phrase = np.array([numbers.setdefault(frozenset(s), len(numbers)) for s in items], int)
-    sets, pooled = list(numbers), defaultdict(set)
-    for pair in sorted_set(set_of_phrase[phrase] * texts + text).tolist():
-        pooled[pair % texts] |= sets[pair // texts]
-    ordered = [sorted(pooled[number] - {None}) for number in range(texts)]
-    return pa.array(ordered, pa.list_(pa.string()))
+def _broadcast_block(items: DataFrame, window_words: int) -> Callable[[], Iterable[Windows]]:
+    shared = share(items.sparkSession, Windows.of(number_words(items.toArrow()), window_words))
+    return lambda: [shared.value]
+
+
+def _stored_blocks(
+    items: DataFrame, window_words: int, blocks: int
+) -> Callable[[], Iterable[Windows]]:
+    spark, folder = items.sparkSession, new_folder(items.sparkSession, "benchmark_blocks")
+    dealt = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
+    numbered = dealt.groupBy("block").applyInArrow(number_words, BLOCK)
+    numbered.write.option("maxRecordsPerFile", 1).parquet(folder)
+    files = spark.read.schema(BLOCK).parquet(folder).inputFiles()
+
+    def read() -> Iterator[Windows]:
+        for file_system, path in map(arrow_file_system, files):
+            if len(block := pq.read_table(path, filesystem=file_system, use_threads=False)):
+                yield Windows.of(block, window_words)
+
+    return read
+
+
+def _search(blocks: Callable[[], Iterable[Windows]], shard_bytes: int) -> Column:
+    def hits_in(texts: pa.Array) -> pa.Array:
+        shard = IndexedShard(texts)
+        for windows in blocks():
+            shard.search(windows)
+        return shard.hits()
+
+    def hits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(hits_in, steady_chunks(batches, shard_bytes))
+
+    # Being non-deterministic keeps a filter on the result from planning the search twice.
+    return F.arrow_udf(hits, HITS).asNondeterministic()("text")

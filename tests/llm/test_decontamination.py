@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,6 +14,7 @@ from promptframe.llm import queries
 from promptframe.llm.datasets import SCHEMAS
 from promptframe.llm.decontamination import decontaminate, find_contamination
 from promptframe.llm.fm_index import FMIndex, suffix_array
+from promptframe.llm.window_search import IndexedShard, Windows, number_words
 from tests.llm.support import (
     ODD_TEXTS,
     corpus,
@@ -22,7 +24,7 @@ from tests.llm.support import (
     stored_rows,
     with_extras,
 )
-from tests.support import bag, duck
+from tests.support import bag, duck, plan_of
 
 SYMBOLS = st.lists(st.sampled_from([1, 1, 1, 2, 3, 9]), min_size=1, max_size=200)
 
@@ -64,6 +66,20 @@ def test_search_and_locate_find_every_occurrence(symbols, data):
     assert sorted(index.locate(rows)) == expected
 
 
+@pytest.mark.parametrize("length", [1, 12, 13, 14, 21, 22, 23, 40])
+def test_seeds_lead_to_every_single_window(length):
+    words = [f"w{n}" for n in range(length)]
+    texts = [" ".join(words[at : at + n]) for at in range(length) for n in (12, 13)]
+    block = number_words(pa.table({"item_id": ["1"], "text": [" ".join(words)]}))
+    expected = hits_in(texts, [(1, " ".join(words))])
+    for text, (_, hit, ids) in zip(texts, expected, strict=True):
+        shard = IndexedShard(pa.array([text]))
+        shard.search(Windows.of(block, 13))
+        (found,) = shard.hits().to_pylist()
+        covered = {n for s in found["spans"] for n in range(s["first_word"], s["end_word"])}
+        assert (covered, found["item_ids"]) == (hit, ids)
+
+
 def test_the_query_equals_brute_force(spark, any_data):
     documents = stored_rows(any_data, "documents")
     items = [tuple(item.values()) for item in stored_rows(any_data, "benchmark")]
@@ -97,6 +113,14 @@ def test_odd_rows_in_one_block_of_items_or_several(spark, frame, block_bytes):
             assert plain_words(quoted) == plain_words(row.text)[first:end]
 
 
+def test_many_blocks_take_one_pass_over_the_documents_and_no_shuffle(frame):
+    items = [(n, prose(n, 30)) for n in range(20)]
+    documents = frame("doc_id bigint, text string", *items)
+    found = find_contamination(documents, frame(SCHEMAS["benchmark"], *items), block_bytes=500)
+    assert all(str(row.doc_id) in row.item_ids for row in found.collect())
+    assert "Exchange" not in plan_of(found) and "Join" not in plan_of(found)
+
+
 def test_contaminated_documents_go_and_others_lose_their_spans(spark, frame):
     benchmark = frame(SCHEMAS["benchmark"], (1, "the café question"))
     at_limit, below = ("é " * n + "The café, question!" for n in (57, 58))
