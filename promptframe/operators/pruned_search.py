@@ -28,6 +28,7 @@ from promptframe.operators.block_search import (
 from promptframe.operators.cell_bounds import CellMap, CellScorer
 from promptframe.operators.clustering import seed_groups
 from promptframe.operators.matrices import (
+    Metric,
     closest,
     from_matrix,
     rows_by_number,
@@ -35,7 +36,7 @@ from promptframe.operators.matrices import (
     to_matrix,
 )
 from promptframe.operators.neighbours import Vectors, merge_hits, with_nearest
-from promptframe.operators.relational import lookup_small
+from promptframe.operators.relational import lookup, lookup_small
 from promptframe.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -49,6 +50,36 @@ MIN_CELLS = 64
 CENTRE_BYTES = 64 << 20
 
 
+def search_exactly(
+    queries: Vectors,
+    candidates: Vectors,
+    *,
+    dimension: int,
+    k: int,
+    within: Sequence[str] = (),
+    metric: Metric = "euclidean",
+    prune_from: int = PRUNE_FROM,
+) -> DataFrame:
+    """Return what :func:`with_nearest` does, and prune if the search is Euclidean and large.
+
+    The candidates' keys must be unique in their group. From ``prune_from`` candidates on, the
+    queries are stored first, so whatever computes their vectors runs once. Only keys and vectors
+    then go through the search, and the other columns are joined to its ``k`` hits per query.
+    """
+    settings = {"dimension": dimension, "k": k, "within": within}
+    if metric != "euclidean" or k < 1 or candidates.rows.count() < prune_from:
+        return with_nearest(queries, candidates, metric=metric, **settings)
+    asked = materialize(queries.rows.withColumn("_query", F.monotonically_increasing_id()))
+    numbered = Vectors(asked, "_query", queries.vector)
+    found = with_nearest_pruned(numbered, candidates, prune_from=prune_from, **settings)
+    grouped = found.join(asked.select("_query", *within), "_query")
+    described = _describe_hits(grouped, candidates, within)
+    no_hits = F.array().cast(described.schema["hits"].dataType)
+    return asked.join(described, "_query", "left").select(
+        *queries.rows.drop(queries.vector).columns, F.coalesce("hits", no_hits).alias("hits")
+    )
+
+
 def with_nearest_pruned(
     queries: Vectors,
     candidates: Vectors,
@@ -93,6 +124,19 @@ def with_nearest_pruned(
     return search.run(asking).union(in_full(other_queries, other_candidates))
 
 
+def _describe_hits(found: DataFrame, candidates: Vectors, within: Sequence[str]) -> DataFrame:
+    """Give each hit its candidate's other columns. A ``_query`` without hits gets no row."""
+    key, columns = candidates.key, candidates.rows.drop(candidates.vector)
+    payload = F.struct(key, *columns.drop(key, *within).columns).alias("_payload")
+    each_hit = found.select("_query", *within, F.inline("hits"))
+    return (
+        lookup(each_hit, columns.select(*within, key, payload), [*within, key], "inner")
+        .select("_query", F.struct("distance", "_payload.*").alias("hit"))
+        .groupBy("_query")
+        .agg(F.sort_array(F.collect_list("hit")).alias("hits"))
+    )
+
+
 def _groups_to_prune(
     queries: DataFrame, candidates: DataFrame, groups: list[str], dimension: int, prune_from: int
 ) -> pa.Table:

@@ -18,7 +18,7 @@ from promptframe.models.calls import CallPolicy
 from promptframe.operators.changes import apply_changes, row_history
 from promptframe.operators.inference import embed_text
 from promptframe.operators.neighbours import Vectors, ranked_hits, with_nearest
-from promptframe.operators.pruned_search import PRUNE_FROM, with_nearest_pruned
+from promptframe.operators.pruned_search import PRUNE_FROM, search_exactly, with_nearest_pruned
 from promptframe.operators.relational import with_keys
 from promptframe.sources.batch_tables import KeyedTable
 from promptframe.workspace import materialize
@@ -37,16 +37,14 @@ def retrieve(
 ) -> DataFrame:
     """Replace each question's vector by ``hits``, its ``k`` nearest descriptions.
 
-    A hit holds ``distance``, ``id`` and ``columns``; see :func:`with_nearest`.
+    A hit holds ``distance``, ``id`` and ``columns``; see :func:`with_nearest`. Large namespaces
+    are pruned, unless ``as_of`` gives each question descriptions of its own.
     """
-    return with_nearest(
-        Vectors(questions, "question_id", "query_vector"),
-        Vectors(descriptions.select("id", "namespace", "embeddings", *columns), "id", "embeddings"),
-        dimension=dimension,
-        k=k,
-        within=["namespace"],
-        as_of=as_of,
-    )
+    rows = descriptions.select("id", "namespace", "embeddings", *columns)
+    sides = Vectors(questions, "question_id", "query_vector"), Vectors(rows, "id", "embeddings")
+    if as_of is None:
+        return search_exactly(*sides, dimension=dimension, k=k, within=["namespace"])
+    return with_nearest(*sides, dimension=dimension, k=k, within=["namespace"], as_of=as_of)
 
 
 def retrieve_by_text(
@@ -94,7 +92,7 @@ def nearest_descriptions(
     The search is exact, and spans the whole catalog if ``within`` is empty. Among ``prune_from``
     descriptions or more it skips those that are out of reach; see :func:`with_nearest_pruned`.
     """
-    found = _search_exactly(questions, descriptions, dimension, k, within, prune_from)
+    found = _pruned_hits(questions, descriptions, dimension, k, within, prune_from)
     return ranked_hits(found).select("question_id", "rank", "id", "distance")
 
 
@@ -107,7 +105,7 @@ def pruning_report(
     prune_from: int = PRUNE_FROM,
 ) -> DataFrame:
     """Measure per asking namespace what share of its pairs :func:`nearest_descriptions` skips."""
-    found = _search_exactly(questions, descriptions, dimension, k, within, prune_from)
+    found = _pruned_hits(questions, descriptions, dimension, k, within, prune_from)
     return (
         found.where(F.size("hits") > 0)
         .join(questions.select("question_id", "namespace"), "question_id")
@@ -247,7 +245,7 @@ def _rank_picks(questions: DataFrame, descriptions: DataFrame, dimension: int, k
     return found.withColumn("picked_rank", F.array_position("hits.id", F.col("picked_id")))
 
 
-def _search_exactly(
+def _pruned_hits(
     questions: DataFrame,
     descriptions: DataFrame,
     dimension: int,

@@ -13,7 +13,8 @@ from promptframe.models.calls import CallPolicy
 from promptframe.operators.changes import CHANGE_ORDER, as_oldest_changes, effective_changes
 from promptframe.operators.inference import embed_text
 from promptframe.operators.matrices import Metric
-from promptframe.operators.neighbours import Vectors, nearest_to_vector, with_nearest
+from promptframe.operators.neighbours import Vectors, nearest_to_vector
+from promptframe.operators.pruned_search import PRUNE_FROM, search_exactly
 from promptframe.operators.relational import newest_per_key
 from promptframe.sources.batch_tables import KeyedTable
 from promptframe.sources.catalog import with_suffix
@@ -134,7 +135,7 @@ class VectorIndex:
         text: str = "question",
         policy: CallPolicy = CallPolicy(),
     ) -> DataFrame:
-        """Embed each query's ``text`` and add ``error`` and ``hits``; see :func:`with_nearest`.
+        """Embed each query's ``text`` and add ``error`` and ``hits``; see :func:`search_exactly`.
 
         Raises:
             ValueError: If the index was built with another embedder.
@@ -150,16 +151,18 @@ class VectorIndex:
         k: int,
         columns: Sequence[str] = (),
         within: Sequence[str] = (),
+        prune_from: int = PRUNE_FROM,
     ) -> DataFrame:
         """Like :meth:`search_text`, for queries that the named embedder has embedded already."""
         self._require_space(embedder_name)
-        return with_nearest(
+        return search_exactly(
             queries,
             self._vectors([*within, *columns]),
             dimension=self.settings.dimension,
             k=k,
             within=within,
             metric=self.settings.metric,
+            prune_from=prune_from,
         )
 
     def require_embedder(self, embedder: Embedder) -> None:

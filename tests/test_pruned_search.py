@@ -1,11 +1,13 @@
 """The pruned search gives what comparing every pair gives, and skips what it says it does."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from promptframe.operators import pruned_search
-from promptframe.operators.neighbours import Vectors
-from promptframe.operators.pruned_search import with_nearest_pruned
+from promptframe.operators.neighbours import Vectors, with_nearest
+from promptframe.operators.pruned_search import search_exactly, with_nearest_pruned
 from promptframe.queries import retrieval as queries
 
 ROWS = "id bigint, shelf string, vector array<float>"
@@ -77,6 +79,32 @@ def test_few_centres_few_candidates_and_none_at_all(frame, monkeypatch):
     search_like_brute_force(frame, asked, offered, 4, prune_from=1)
 
 
+def test_a_pruned_search_keeps_all_columns_and_computes_each_query_once(spark, frame, caplog):
+    draw, computed = np.random.default_rng(3), spark.sparkContext.accumulator(0)
+    # Keys recur across shelves, and whole coordinates make ties.
+    shelves = ("a", "b", "bare", None)
+    asked = [row for shelf in shelves for row in rows_of(draw.integers(9, size=(150, 2)), shelf)]
+    offered = rows_of(draw.integers(9, size=(200, 2))) + rows_of([[1, 1]], "b")
+    asked.append((-1, "a", None))
+
+    def counted(vectors: pa.Array) -> pa.Array:
+        computed.add(len(vectors))
+        return vectors
+
+    def side(rows, note, vector="vector"):
+        columns = {note: F.concat_ws("-", "shelf", "id"), "vector": F.coalesce(vector)}
+        return Vectors(frame(ROWS, *rows).withColumns(columns), "id", "vector")
+
+    settings = {"dimension": 2, "k": 3, "within": ["shelf"]}
+    embedded = side(asked, "question", F.arrow_udf(counted, "array<float>")("vector"))
+    with caplog.at_level("INFO", pruned_search.logger.name):
+        pruned = search_exactly(embedded, side(offered, "text"), prune_from=100, **settings)
+    in_full = with_nearest(side(asked, "question"), side(offered, "text"), **settings)
+    assert "200 candidates lie in" in caplog.text and pruned.dtypes == in_full.dtypes
+    assert sorted(pruned.collect(), key=repr) == sorted(in_full.collect(), key=repr)
+    assert computed.value == len(asked)
+
+
 def test_a_search_of_the_catalog_skips_a_good_share(spark, large_data):
     report = queries.search_pruning_report(spark, large_data).toPandas()
     assert np.average(report.skipped_share, weights=report.questions) > 0.3
