@@ -19,6 +19,8 @@ from promptframe.sources.tables import overwrite_table
 from promptframe.workspace import materialize
 
 MIN_LISTED_SHARE = 0.5
+# The last words of listed items are broadcast as hash buckets, of which there are only this many.
+WORD_BUCKETS = 1 << 20
 
 PUNCTUATION = ',.;:!?"()\n'
 # Common English words that stand around an item without being part of it.
@@ -54,8 +56,12 @@ class ItemWords(NamedTuple):
 def learn_item_words(letters: DataFrame) -> ItemWords:
     """Learn from the letters that have a list where items end.
 
-    A word inside a listed item, like "doll" in "doll house", counts neither way.
+    A word inside a listed item, like "doll" in "doll house", counts neither way. Most words end no
+    item at all, and are passed over before anything is built or counted for them.
     """
+    items = letters.select(F.explode_outer(wished_items(letters)).alias("item"))
+    items = materialize(items.distinct())
+    last_words = items.select(_bucket(_stem(F.substring_index("item", " ", -1))).alias("bucket"))
     endings = F.transform(wished_items(letters), lambda item: F.substring_index(item, " ", -2))
 
     def ends_an_item(*tokens: Column | str) -> Column:
@@ -64,11 +70,11 @@ def learn_item_words(letters: DataFrame) -> ItemWords:
     is_listed = ends_an_item("token") | ends_an_item("before", "token")
     pairs = (
         _content_words(letters.where(_has_list()), endings.alias("endings"))
+        .join(F.broadcast(last_words.distinct()), _bucket("word") == F.col("bucket"), "left_semi")
         .where(is_listed | ~ends_an_item("token", F.get("tokens", F.col("pos") + 1)))
         .groupBy("word", "before")
         .agg(F.avg(is_listed.cast("int")).alias("listed_share"))
     )
-    items = letters.select(F.explode_outer(wished_items(letters)).alias("item")).distinct()
     phrase = F.col("phrase")
     spans_function_word = _is_content(F.get(phrase, 0)) & ~F.forall(phrase, _is_content)
     last, before = (F.try_element_at(phrase, F.lit(place)) for place in (-1, -2))
@@ -149,6 +155,10 @@ def _stem(token: Column) -> Column:
     return F.rtrim(token, F.lit("s"))
 
 
+def _bucket(word: Column | str) -> Column:
+    return F.pmod(F.hash(word), F.lit(WORD_BUCKETS))
+
+
 def _is_content(token: Column) -> Column:
     return ~token.isin(*PUNCTUATION, *FUNCTION_WORDS)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promptframe.plans import letter_reports, wish_lists
 from promptframe.queries import sql_fragments as sql
-from promptframe.sources.datasets import read_dataset
+from promptframe.sources.datasets import read_dataset, spread_if_small
 from promptframe.workspace import new_table_name
 
 # One row per wished item of each distinct letter.
@@ -135,7 +135,8 @@ GROUP BY gift_list
 def extract_final_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every letter with a list of wished items, taken from its text where it has none."""
     table = new_table_name(spark, "processed_letters")
-    return wish_lists.complete_lists(_letters(spark, data_dir), table)
+    letters = spread_if_small(_letters(spark, data_dir), "letter_id")
+    return wish_lists.complete_lists(letters, table)
 
 
 def _letters(spark: SparkSession, data_dir: str) -> DataFrame:

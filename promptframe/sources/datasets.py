@@ -1,6 +1,7 @@
 """The input datasets: their declared schemas, and how to read one as a table or as a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS = {
     "list_replies": (
@@ -39,6 +40,7 @@ SCHEMAS = {
 
 # The length of the vectors in these datasets.
 DIMENSION = 768
+SMALL_BYTES_PER_CORE = 4 << 20
 
 
 def dataset_path(data_dir: str, name: str) -> str:
@@ -64,3 +66,14 @@ def stream_dataset(
     # By default Spark would silently pass over a file that is a week older than the newest one.
     options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(folder)
+
+
+def spread_if_small(scan: DataFrame, key: str) -> DataFrame:
+    """Deal out by ``key`` a scan whose files are too few and too small to keep all cores busy."""
+    spark, files = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(files) < cores:
+        return scan
+    largest = scan.agg(F.max("_metadata.file_size")).first()[0] or 0
+    is_small = largest * len(files) <= cores * SMALL_BYTES_PER_CORE
+    return scan.repartition(cores, key) if is_small else scan

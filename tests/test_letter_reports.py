@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from promptframe.plans import letter_reports, wish_lists
 from promptframe.queries import letter_reports as queries
-from promptframe.sources.datasets import read_dataset
+from promptframe.sources.datasets import read_dataset, spread_if_small
 from tests.support import bag, duck, plan_of
 
 
@@ -77,6 +77,15 @@ def test_extracted_lists_match_held_out_lists(spark, large_data):
     assert len(found & listed) / len(listed) > 0.9
 
 
+def test_passing_over_words_that_end_no_item_changes_no_list(spark, small_data, monkeypatch):
+    letters = read_dataset(spark, small_data, "wish_letters")
+    spread = spread_if_small(letters, "letter_id")
+    assert "Exchange" in plan_of(spread)
+    found = bag(wish_lists.extract_lists(letters, wish_lists.learn_item_words(spread)))
+    monkeypatch.setattr(wish_lists, "WORD_BUCKETS", 1)
+    assert found == bag(wish_lists.extract_lists(letters, wish_lists.learn_item_words(letters)))
+
+
 def test_given_lists_stay_and_missing_ones_are_filled_in(frame, namespace):
     # Letters made up for the test.
     letters = frame(
