@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -12,6 +13,8 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from promptframe.session import session_settings
+
 CHUNK_SIZE = 2 << 20
 # Every row counts as this much more than its length, which bounds the rows of a chunk too.
 ROW_OVERHEAD = 512
@@ -74,7 +77,16 @@ def prefer_small_batches(spark: SparkSession) -> None:
     Spark holds several copies of each batch outside the heap, where they count against the
     executor's small allowance for overhead.
     """
-    spark.conf.set(BATCH_BYTES_SETTING, spark.conf.get(BATCH_BYTES_SETTING, str(2 * CHUNK_SIZE)))
+    spark.conf.set(BATCH_BYTES_SETTING, _batch_bytes(spark))
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Like :func:`prefer_small_batches`, but only for the jobs of a ``with`` block."""
+    return session_settings(spark, {BATCH_BYTES_SETTING: _batch_bytes(spark)})
+
+
+def _batch_bytes(spark: SparkSession) -> str:
+    return spark.conf.get(BATCH_BYTES_SETTING, str(2 * CHUNK_SIZE))
 
 
 def records(**fields: pa.Array | np.ndarray) -> pa.StructArray:

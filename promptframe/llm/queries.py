@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from promptframe.llm import warc
 from promptframe.llm.bpe import default_tokenizer
-from promptframe.llm.chunks import prefer_small_batches
+from promptframe.llm.chunks import small_batches
 from promptframe.llm.datasets import read_corpus, read_table
 from promptframe.llm.decontamination import find_contamination
 from promptframe.llm.filter_audit import FilterAudit, common_filters
@@ -31,14 +31,13 @@ def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a language model that is trained on six sevenths of them."""
-    prefer_small_batches(spark)
     documents = _texts(spark, data_dir).withColumn("held_out", _fold_of("doc_id", 7) == 2)
-    model = train_language_model(documents.where("NOT held_out"))
+    with small_batches(spark):
+        model = train_language_model(documents.where("NOT held_out"))
+        scored = model.score(documents)
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
     counts = ("n_tokens", "n_known", train_tokens)
-    return model.score(documents).select(
-        "doc_id", "held_out", *counts, "base_score", "score", "perplexity"
-    )
+    return scored.select("doc_id", "held_out", *counts, "base_score", "score", "perplexity")
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from promptframe.llm import language_model, queries
+from promptframe.llm.chunks import BATCH_BYTES_SETTING
 from promptframe.llm.language_model import FEATURES, LanguageModel, train_language_model
 from promptframe.llm.maxent import MaxEnt
 from promptframe.session import session_settings
@@ -38,7 +39,9 @@ def test_the_query_counts_exactly_and_beats_unigrams_on_held_out_text(spark, any
     documents = stored_rows(any_data, "documents")
     held_out = [zlib.crc32(str(d["doc_id"]).encode()) % 7 == 2 for d in documents]
     training = [d["text"] for d, out in zip(documents, held_out) if not out]
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING)
     rows = in_order(queries.language_model_scores(spark, any_data))
+    assert spark.conf.get(BATCH_BYTES_SETTING) == batch_bytes
     assert [row.held_out for row in rows] == held_out
     assert {row.train_tokens for row in rows} == {sum(len(spaced_words(t)) + 1 for t in training)}
     assert_unigram_columns(rows, [d["text"] for d in documents], training)
