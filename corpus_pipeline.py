@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptframe.llm.bpe import default_tokenizer
-from promptframe.llm.chunks import prefer_small_batches
+from promptframe.llm.chunks import prefer_small_batches, small_batches
 from promptframe.llm.datasets import read_corpus, read_table
 from promptframe.llm.decontamination import decontaminate
 from promptframe.llm.frames import store
@@ -85,6 +85,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result to Parquet in the shared folder."""
     docs = read_corpus(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+    with small_batches(spark):
+        for name, stage in STAGES:
+            docs = store(stage(spark, docs, sf_dir), name)
     return docs
