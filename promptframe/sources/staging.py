@@ -7,6 +7,9 @@ A plain Parquet or ORC table takes its new folder, columns and properties in one
 cannot move the partitions that a catalog lists, and a Hive metastore changes columns separately. In
 those cases a complete new table is renamed into the old one's place instead. If a job stops between
 the two renames, :func:`current_name` finds the new rows and the next write finishes the switch.
+
+Writing the rows can take hours. If another job has written to the table meanwhile, the switch is
+refused, since it would silently undo that write. It is a last check and not a lock.
 """
 
 import logging
@@ -28,6 +31,7 @@ from promptframe.sources.catalog import (
     table_details,
     table_properties,
     with_suffix,
+    write_stamp,
 )
 
 logger = logging.getLogger(__name__)
@@ -38,6 +42,10 @@ FILE_FORMATS = (*SELF_DESCRIBING_FORMATS, "avro", "csv", "json")
 _READY_SUFFIX = "_staged_" + "0" * 12
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job wrote to a table while its next rows were being made."""
+
+
 def create_aside(
     rows: DataFrame,
     name: str,
@@ -71,6 +79,7 @@ class StagedRows:
     name: str
     target: str
     target_details: Mapping[str, str]
+    target_stamp: str | None
 
     @classmethod
     def write(cls, rows: DataFrame, target: str, keep_layout: bool) -> Self:
@@ -83,6 +92,7 @@ class StagedRows:
         details = table_details(spark, target)
         if details.get("Provider", "").lower() not in FILE_FORMATS:
             raise ValueError(f"{target} is not a table of plain files; use its own writer")
+        stamp = write_stamp(spark, target)
         if keep_layout:
             # This statement takes neither a catalog nor a parameter in its names.
             new, old = (f"{quote(details['Database'])}.{split_name(n)[1]}" for n in (name, target))
@@ -90,16 +100,24 @@ class StagedRows:
             rows.write.insertInto(name)
         else:
             create_aside(rows, name, file_format=details["Provider"])
-        return cls(spark, name, target, details)
+        return cls(spark, name, target, details, stamp)
 
     def publish(self, properties: Mapping[str, str]) -> None:
-        """Make these the target's rows and add ``properties``. Its comment and others stay."""
-        spark, details = self.spark, self.target_details
+        """Make these the target's rows and add ``properties``. Its comment and others stay.
+
+        Raises:
+            ConcurrentWriteError: If the target has been written since these rows were begun.
+        """
+        spark, details = self.spark, table_details(self.spark, self.target)
+        has_moved = details["Location"] != self.target_details["Location"]
+        if has_moved or write_stamp(spark, self.target) != self.target_stamp:
+            folder = table_details(spark, self.name)["Location"]
+            raise ConcurrentWriteError(f"{self.target} has changed; the new rows lie in {folder}")
         old, new = (spark.table(name).schema for name in (self.target, self.name))
         is_plain = not {"Partition Provider", "Partitioned", "Num Buckets"} & details.keys()
         takes_columns = old == new or spark.conf.get("spark.sql.catalogImplementation") != "hive"
         if is_plain and takes_columns and details["Provider"].lower() in SELF_DESCRIBING_FORMATS:
-            self._repoint(old, new, properties)
+            self._repoint(old, new, properties, details)
         else:
             kept = {**table_properties(spark, self.target), **properties}
             annotate_table(spark, self.name, details.get("Comment"), kept)
@@ -111,8 +129,14 @@ class StagedRows:
         """Take the hidden table out of the catalog. Its files stay."""
         self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [self.name])
 
-    def _repoint(self, old: StructType, new: StructType, properties: Mapping[str, str]) -> None:
-        spark, details = self.spark, self.target_details
+    def _repoint(
+        self,
+        old: StructType,
+        new: StructType,
+        properties: Mapping[str, str],
+        details: Mapping[str, str],
+    ) -> None:
+        spark = self.spark
         api = spark._jvm.org.apache.spark.sql
         change = api.connector.catalog.TableChange
         settings = {**properties, "location": table_details(spark, self.name)["Location"]}

@@ -43,6 +43,7 @@ def overwrite_table(rows: DataFrame, name: str) -> DataFrame:
 
     Raises:
         SchemaMismatchError: If the table has other columns or types.
+        ConcurrentWriteError: If another job has written to the table meanwhile. Its rows stay.
     """
     return _write(rows, name, {}, keep_layout=True)
 

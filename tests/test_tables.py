@@ -115,6 +115,27 @@ def test_rows_are_written_once_and_earlier_readers_keep_theirs(spark, frame, nam
     assert len(spark.catalog.listTables(namespace, "t*")) == 1
 
 
+@pytest.mark.parametrize("partition_by", [(), ("b",)], ids=["plain", "partitioned"])
+def test_a_switch_undoes_nothing_that_happened_meanwhile(spark, frame, namespace, partition_by):
+    name, schema = f"{namespace}.t", "a int, b string"
+    tables.create_table(frame(schema, (1, "x")), name, "old", partition_by=partition_by)
+
+    def double_during(other_job):
+        doubled = spark.table(name).selectExpr("a * 2 AS a", "b")
+        staged = staging.StagedRows.write(doubled, name, keep_layout=True)
+        other_job()
+        staged.publish({})
+
+    with pytest.raises(staging.ConcurrentWriteError, match="new rows lie in"):
+        double_during(lambda: frame(schema, (5, "y")).write.insertInto(name))
+    assert bag(spark.table(name)) == bag([(1, "x"), (5, "y")])
+    with pytest.raises(staging.ConcurrentWriteError):
+        double_during(lambda: tables.overwrite_table(frame(schema, (7, "z")), name))
+    double_during(lambda: catalog.annotate_table(spark, name, "new"))
+    assert bag(spark.table(name)) == bag([(14, "z")])
+    assert spark.catalog.getTable(name).description == "new"
+
+
 def test_other_formats_keep_their_options_and_views_are_refused(spark, frame, namespace):
     name, rows = f"{namespace}.t", frame("a int, b string", (1, "x,y"))
     rows.limit(0).write.saveAsTable(name, format="csv", sep=";", header=True)
