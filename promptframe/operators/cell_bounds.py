@@ -2,6 +2,11 @@
 
 By the triangle inequality, no member of a cell is nearer to a query than the cell's centre less
 its radius. A cell for which that exceeds the query's ``reach`` holds nothing that it needs.
+
+For the cosine, cells are made of unit vectors, and a similarity s is a distance of sqrt(2 - 2s). A
+vector of zeros stays at the origin. That is nearer to everything than its similarity of 0 says, so
+it is never wrongly skipped. No member's dot product exceeds the centre's by more than the radius
+times the query's length (Ram and Gray, "Maximum Inner-Product Search Using Cone Trees", 2012).
 """
 
 from collections.abc import Iterator
@@ -15,7 +20,10 @@ from pyspark import Broadcast
 from promptframe.operators.block_search import BlockScorer
 from promptframe.operators.matrices import (
     QUERIES_PER_STEP,
+    SIMILARITY_DECIMALS,
+    Metric,
     closest,
+    located,
     rows_by_number,
     squared_norms,
     to_matrix,
@@ -23,6 +31,8 @@ from promptframe.operators.matrices import (
 
 # Far more than the relative error of a distance in double precision, so that no tie is pruned.
 SLACK = 1e-9
+# Similarities that lie this far apart can be rounded to a tie.
+ROUNDING = 10.0**-SIMILARITY_DECIMALS
 
 
 @dataclass(frozen=True)
@@ -39,6 +49,7 @@ class CellMap:
     sizes: np.ndarray
     first_slots: np.ndarray
     block_rows: int
+    metric: Metric
 
     @classmethod
     def pack(
@@ -48,6 +59,7 @@ class CellMap:
         radii: np.ndarray,
         sizes: np.ndarray,
         block_rows: int,
+        metric: Metric,
     ) -> Self:
         """Give near cells near slots, so that the cells which a query needs lie in few blocks."""
         anchors = np.empty(len(groups), np.int64)
@@ -56,7 +68,7 @@ class CellMap:
             anchors[cells] = cells[closest(own, own[:blocks], 1)[0][:, 0]]
         order, first_slots = anchors.argsort(kind="stable"), np.empty(len(groups), np.int64)
         first_slots[order] = np.cumsum(sizes[order]) - sizes[order]
-        return cls(centres, groups, radii, sizes, first_slots, block_rows)
+        return cls(centres, groups, radii, sizes, first_slots, block_rows, metric)
 
     def by_group(self, numbers: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield the positions of a few queries of one group, and that group's occupied cells."""
@@ -65,9 +77,15 @@ class CellMap:
             for start in range(0, len(rows), QUERIES_PER_STEP):
                 yield rows[start : start + QUERIES_PER_STEP], cells
 
+    def homes(self, queries: np.ndarray, cells: np.ndarray, k: int) -> np.ndarray:
+        """Return for each query the ``k`` of the ``cells`` whose centres suit it best."""
+        is_dot = self.metric == "dot"
+        gaps = -(queries @ self._centres(cells).T) if is_dot else self.gaps(queries, cells)
+        return cells[gaps.argsort()[:, :k]]
+
     def gaps(self, queries: np.ndarray, cells: np.ndarray) -> np.ndarray:
         """Return the distances from the queries to the centres, rounded down."""
-        centres = self.centres.value[cells].astype(np.float64)
+        queries, centres = located(queries, self.metric), self._centres(cells)
         squares = np.add.outer(squared_norms(queries), squared_norms(centres))
         return np.sqrt((squares * (1 - SLACK) - 2 * (queries @ centres.T)).clip(0))
 
@@ -76,10 +94,7 @@ class CellMap:
     ) -> np.ndarray:
         """Mark the cells to search: first a query's ``homes``, then the others within its reach."""
         is_home = (homes[:, :, None] == cells).any(axis=1)
-        if reach is None:
-            return is_home
-        limits = np.add.outer(reach, self.radii[cells]) * (1 + SLACK)
-        return ~is_home & (self.gaps(queries, cells) <= limits)
+        return is_home if reach is None else ~is_home & self._in_reach(queries, cells, reach)
 
     def blocks_of(self, cells: np.ndarray) -> np.ndarray:
         """Return the blocks that hold members of any of the occupied ``cells``."""
@@ -88,6 +103,20 @@ class CellMap:
         starts = np.repeat(first - np.cumsum(spans) + spans, spans)
         return np.unique(starts + np.arange(len(starts)))
 
+    def _in_reach(self, queries: np.ndarray, cells: np.ndarray, reach: np.ndarray) -> np.ndarray:
+        radii = self.radii[cells]
+        if self.metric == "dot":
+            centres = self._centres(cells)
+            margins = radii + SLACK * (radii + np.sqrt(squared_norms(centres)))
+            best = queries @ centres.T + np.outer(np.sqrt(squared_norms(queries)), margins)
+            return -best <= (reach + ROUNDING)[:, None]
+        if self.metric == "cosine":
+            reach = np.sqrt(2 + 2 * (reach + ROUNDING))
+        return self.gaps(queries, cells) <= np.add.outer(reach, radii) * (1 + SLACK)
+
+    def _centres(self, cells: np.ndarray) -> np.ndarray:
+        return self.centres.value[cells].astype(np.float64)
+
 
 @dataclass(frozen=True)
 class CellScorer(BlockScorer):
@@ -109,7 +138,7 @@ class CellScorer(BlockScorer):
             if not len(who := np.flatnonzero(is_due)):
                 continue
             limit = np.minimum(limits[who], distances[who, -1])
-            found, measured = closest(asked[who], offered[rows], self.k, reach=limit)
+            found, measured = closest(asked[who], offered[rows], self.k, self.metric, reach=limit)
             places = np.hstack([positions[who], rows[found]])
             lengths = np.hstack([distances[who], measured])
             best = np.lexsort((places, lengths))[:, : self.k]

@@ -22,6 +22,7 @@ from promptframe.operators.matrices import (
     Metric,
     closest,
     from_matrix,
+    located,
     rows_by_number,
     squared_norms,
     to_matrix,
@@ -131,7 +132,9 @@ def fit_cells(points: Vectors, settings: CellSettings) -> tuple[DataFrame, DataF
     return members.drop("_square"), means.rows.select("cell", "size", "centre")
 
 
-def seed_groups(points: Vectors, dimension: int, seed: int = 0) -> DataFrame:
+def seed_groups(
+    points: Vectors, dimension: int, seed: int = 0, metric: Metric = "euclidean"
+) -> DataFrame:
     """Find centres for many groups at once, each from a sample of about 16 points per centre.
 
     Every point has its group's number ``_group``, its count of ``_rows`` and how many ``_cells`` it
@@ -142,7 +145,7 @@ def seed_groups(points: Vectors, dimension: int, seed: int = 0) -> DataFrame:
     def seed_shard(key: tuple[pa.Scalar, ...], sample: pa.Table) -> pa.Table:
         (group, cells, shard), sample = (part.as_py() for part in key), sample.sort_by("draw")
         places = np.arange(shard, cells, math.ceil(cells / CELLS_PER_SHARD), dtype=np.int32)
-        vectors = to_matrix(sample["vector"], dimension).astype(np.float64)
+        vectors = located(to_matrix(sample["vector"], dimension).astype(np.float64), metric)
         random = np.random.default_rng([seed % 2**64, shard])
         seeds = _pick_seeds(vectors, np.ones(len(vectors)), len(places), random)
         columns = [np.full(len(seeds), group, np.int32), places[: len(seeds)], from_matrix(seeds)]

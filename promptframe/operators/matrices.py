@@ -46,6 +46,14 @@ def squared_norms(matrix: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", matrix, matrix, dtype=np.float64)
 
 
+def located(vectors: np.ndarray, metric: Metric) -> np.ndarray:
+    """Drop what the metric ignores: for 'cosine', scale each non-zero row to length one."""
+    if metric != "cosine":
+        return vectors
+    lengths = np.sqrt(squared_norms(vectors))
+    return vectors / np.where(lengths > 0, lengths, 1)[:, None]
+
+
 def closest(
     queries: np.ndarray,
     candidates: np.ndarray,

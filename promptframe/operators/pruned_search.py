@@ -1,4 +1,4 @@
-"""Exact Euclidean nearest neighbours that leaves most pairs of a large group unmeasured.
+"""An exact nearest-neighbour search that leaves most pairs of a large group unmeasured.
 
 The candidates of each large group are cut into cells of similar vectors. A query first searches
 its ``k`` nearest cells, which shows how far away its neighbours can be at most. It then visits only
@@ -31,6 +31,7 @@ from promptframe.operators.matrices import (
     Metric,
     closest,
     from_matrix,
+    located,
     rows_by_number,
     squared_norms,
     to_matrix,
@@ -60,15 +61,15 @@ def search_exactly(
     metric: Metric = "euclidean",
     prune_from: int = PRUNE_FROM,
 ) -> DataFrame:
-    """Return what :func:`with_nearest` does, and prune if the search is Euclidean and large.
+    """Return what :func:`with_nearest` does, and prune if the search is large.
 
     The candidates' keys must be unique in their group. From ``prune_from`` candidates on, the
     queries are stored first, so whatever computes their vectors runs once. Only keys and vectors
     then go through the search, and the other columns are joined to its ``k`` hits per query.
     """
-    settings = {"dimension": dimension, "k": k, "within": within}
-    if metric != "euclidean" or k < 1 or candidates.rows.count() < prune_from:
-        return with_nearest(queries, candidates, metric=metric, **settings)
+    settings = {"dimension": dimension, "k": k, "within": within, "metric": metric}
+    if k < 1 or candidates.rows.count() < prune_from:
+        return with_nearest(queries, candidates, **settings)
     asked = materialize(queries.rows.withColumn("_query", F.monotonically_increasing_id()))
     numbered = Vectors(asked, "_query", queries.vector)
     found = with_nearest_pruned(numbered, candidates, prune_from=prune_from, **settings)
@@ -87,6 +88,7 @@ def with_nearest_pruned(
     dimension: int,
     k: int,
     within: Sequence[str] = (),
+    metric: Metric = "euclidean",
     prune_from: int = PRUNE_FROM,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
@@ -103,9 +105,8 @@ def with_nearest_pruned(
         return replace(side, rows=rows.select(side.key, side.vector, *groups))
 
     def in_full(left: Vectors, right: Vectors) -> DataFrame:
-        found = with_nearest(
-            left, right, dimension=dimension, k=k, within=groups, block_rows=block_rows
-        )
+        settings = {"dimension": dimension, "k": k, "metric": metric, "block_rows": block_rows}
+        found = with_nearest(left, right, within=groups, **settings)
         return found.select(queries.key, "hits", F.lit(0.0).alias("skipped_share"))
 
     queries, candidates = narrowed(queries), narrowed(candidates)
@@ -120,7 +121,7 @@ def with_nearest_pruned(
         return replace(side, rows=tagged.where(is_pruned)), replace(side, rows=rest)
 
     (asking, other_queries), (offered, other_candidates) = parted(queries), parted(candidates)
-    search = _PrunedSearch(*_cut(offered, plan.num_rows, dimension, block_rows), k)
+    search = _PrunedSearch(*_cut(offered, plan.num_rows, dimension, block_rows, metric), k)
     return search.run(asking).union(in_full(other_queries, other_candidates))
 
 
@@ -163,10 +164,10 @@ def _groups_to_prune(
 
 
 def _cut(
-    candidates: Vectors, n_groups: int, dimension: int, block_rows: int
+    candidates: Vectors, n_groups: int, dimension: int, block_rows: int, metric: Metric
 ) -> tuple[Vectors, CellMap]:
     """Give each candidate the ``_cell`` of its group's nearest centre, and a ``_block``."""
-    seeds = seed_groups(candidates, dimension)
+    seeds = seed_groups(candidates, dimension, metric=metric)
     table = seeds.withColumn("centre", F.col("centre").cast("array<float>")).toArrow()
     table = table.sort_by([("_group", "ascending"), ("place", "ascending")])
     groups = table["_group"].to_numpy()
@@ -179,7 +180,8 @@ def _cut(
 
     @F.arrow_udf("_cell bigint, _offset double")
     def place(numbers: pa.Array, vectors: pa.Array) -> pa.Array:
-        points, cells = to_matrix(vectors, dimension), np.empty(len(vectors), np.int64)
+        points = located(to_matrix(vectors, dimension), metric)
+        cells = np.empty(len(vectors), np.int64)
         for group, rows in rows_by_number(numbers):
             first, end = np.searchsorted(groups, [group, group + 1])
             cells[rows] = first + closest(points[rows], centres.value[first:end], 1)[0][:, 0]
@@ -193,7 +195,7 @@ def _cut(
     radii, sizes = np.zeros(len(groups)), np.zeros(len(groups), np.int64)
     occupied = extents["_cell"].to_numpy()
     radii[occupied], sizes[occupied] = extents[1].to_numpy(), extents[2].to_numpy()
-    cells = CellMap.pack(centres, groups, radii, sizes, block_rows)
+    cells = CellMap.pack(centres, groups, radii, sizes, block_rows, metric)
     logger.info("%d candidates lie in %d cells", sizes.sum(), len(occupied))
 
     slots = pa.table({"_cell": np.arange(len(sizes)), "_first": cells.first_slots, "_size": sizes})
@@ -234,7 +236,7 @@ class _PrunedSearch:
                 if bounds:
                     reach = bounds[1].to_numpy()[rows]
                 else:
-                    homes[rows, : len(own)] = own[cells.gaps(asked[rows], own).argsort()[:, :k]]
+                    homes[rows, : len(own)] = cells.homes(asked[rows], own, k)
                 due = cells.due(asked[rows], own, homes[rows], reach)
                 unseen = ~(due | cells.due(asked[rows], own, homes[rows], None))
                 skipped[rows] = unseen @ cells.sizes[own] / max(cells.sizes[own].sum(), 1)
@@ -258,7 +260,7 @@ class _PrunedSearch:
             self.members.vector,
             self._dimension,
             self.k,
-            metric="euclidean",
+            metric=self.cells.metric,
             as_of=None,
             extension=replace(NO_EXTENSION, query_columns=bounds),
             cells=self.cells,

@@ -17,6 +17,7 @@ from promptframe.models.base import Embedder
 from promptframe.models.calls import CallPolicy
 from promptframe.operators.changes import apply_changes, row_history
 from promptframe.operators.inference import embed_text
+from promptframe.operators.matrices import Metric
 from promptframe.operators.neighbours import Vectors, ranked_hits, with_nearest
 from promptframe.operators.pruned_search import PRUNE_FROM, search_exactly, with_nearest_pruned
 from promptframe.operators.relational import with_keys
@@ -86,13 +87,14 @@ def nearest_descriptions(
     k: int,
     within: Sequence[str] = ("namespace",),
     prune_from: int = PRUNE_FROM,
+    metric: Metric = "euclidean",
 ) -> DataFrame:
     """Return one row for each of a question's ``k`` nearest descriptions.
 
     The search is exact, and spans the whole catalog if ``within`` is empty. Among ``prune_from``
     descriptions or more it skips those that are out of reach; see :func:`with_nearest_pruned`.
     """
-    found = _pruned_hits(questions, descriptions, dimension, k, within, prune_from)
+    found = _pruned_hits(questions, descriptions, dimension, k, within, prune_from, metric)
     return ranked_hits(found).select("question_id", "rank", "id", "distance")
 
 
@@ -103,9 +105,10 @@ def pruning_report(
     k: int,
     within: Sequence[str] = ("namespace",),
     prune_from: int = PRUNE_FROM,
+    metric: Metric = "euclidean",
 ) -> DataFrame:
     """Measure per asking namespace what share of its pairs :func:`nearest_descriptions` skips."""
-    found = _pruned_hits(questions, descriptions, dimension, k, within, prune_from)
+    found = _pruned_hits(questions, descriptions, dimension, k, within, prune_from, metric)
     return (
         found.where(F.size("hits") > 0)
         .join(questions.select("question_id", "namespace"), "question_id")
@@ -252,6 +255,7 @@ def _pruned_hits(
     k: int,
     within: Sequence[str],
     prune_from: int,
+    metric: Metric,
 ) -> DataFrame:
     return with_nearest_pruned(
         Vectors(questions, "question_id", "query_vector"),
@@ -259,6 +263,7 @@ def _pruned_hits(
         dimension=dimension,
         k=k,
         within=within,
+        metric=metric,
         prune_from=prune_from,
     )
 

@@ -84,6 +84,34 @@ QUALIFY rank <= 2
 """
 
 
+def cosine_knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find exactly the two most similar descriptions in the whole catalog, by pruned cosine."""
+    sides = _questions(spark, data_dir), _descriptions(spark, data_dir)
+    found = retrieval.nearest_descriptions(
+        *sides, DIMENSION, k=2, within=(), prune_from=0, metric="cosine"
+    )
+    return found.selectExpr("question_id", "rank", "id", "0 - distance AS similarity")
+
+
+COSINE_KNN_JOIN_SQL = f"""
+WITH asked AS (
+    SELECT question_id, query_vector::DOUBLE[] AS q, list_dot_product(q, q) AS q_square
+    FROM questions WHERE {sql.usable("query_vector")}
+), offered AS (
+    SELECT id, embeddings::DOUBLE[] AS d, list_dot_product(d, d) AS d_square
+    FROM embedded_descriptions WHERE {sql.usable("embeddings")}
+), pairs AS (
+    SELECT question_id, id, list_dot_product(q, d) AS dot,
+           floor(if(dot = 0, 0, dot / sqrt(q_square * d_square)) * 1e6 + 0.5) / 1e6 AS similarity
+    FROM asked, offered
+)
+SELECT question_id,
+       row_number() OVER (PARTITION BY question_id ORDER BY similarity DESC, id)::INT AS rank,
+       id, similarity
+FROM pairs QUALIFY rank <= 2
+"""
+
+
 def search_pruning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per asking namespace what share of the catalog an exact search leaves unmeasured."""
     sides = _questions(spark, data_dir), _descriptions(spark, data_dir)

@@ -18,9 +18,19 @@ def rows_of(vectors, shelf="a", first_id=0) -> list[tuple]:
     return [(key, shelf, vector) for key, vector in enumerate(single, first_id)]
 
 
+def plain_distances(rivals: list, query: list, metric: str) -> np.ndarray:
+    if metric == "euclidean":
+        return np.linalg.norm(np.subtract(rivals, query), axis=1)
+    similarities = np.dot(rivals, query)
+    if metric == "cosine":
+        lengths = np.linalg.norm(rivals, axis=1) * np.linalg.norm(query)
+        similarities = similarities / np.where(lengths > 0, lengths, 1)
+    return -np.floor(similarities * 1e6 + 0.5) / 1e6
+
+
 def search_like_brute_force(frame, asked, offered, k, **options) -> dict[int, float]:
     """Check the hits of every query, and return the share that it skipped."""
-    dimension = len(asked[0][2])
+    dimension, metric = len(asked[0][2]), options.get("metric", "euclidean")
     sides = (Vectors(frame(ROWS, *rows), "id", "vector") for rows in (asked, offered))
     found = with_nearest_pruned(*sides, dimension=dimension, k=k, within=["shelf"], **options)
     found = sorted(found.collect())
@@ -33,7 +43,7 @@ def search_like_brute_force(frame, asked, offered, k, **options) -> dict[int, fl
         rivals = [row for row in usable if row[1] == query[1]] if is_usable(query) else []
         expected = []
         if rivals:
-            distances = np.linalg.norm(np.subtract([row[2] for row in rivals], query[2]), axis=1)
+            distances = plain_distances([row[2] for row in rivals], query[2], metric)
             expected = sorted(zip(distances, (row[0] for row in rivals)))[:k]
         assert [hit.id for hit in result.hits] == [key for _, key in expected]
         assert [hit.distance for hit in result.hits] == pytest.approx([d for d, _ in expected])
@@ -67,6 +77,34 @@ def test_ties_across_cells_and_a_crowd_of_equal_vectors(frame):
     assert max(skipped.values()) > 0
 
 
+@pytest.mark.parametrize(("metric", "least_skipped"), [("cosine", 0.85), ("dot", 0.7)])
+def test_similarities_of_vectors_of_any_length_are_pruned(frame, metric, least_skipped):
+    draw = np.random.default_rng(4)
+    directions = draw.normal(size=(30, 8)) * 10
+
+    def side(count):
+        vectors = directions[draw.integers(30, size=count)] + draw.normal(size=(count, 8))
+        scaled = np.vstack([vectors * draw.uniform(0.01, 3, (count, 1)), np.zeros((4, 8))])
+        return [*rows_of(scaled), *rows_of(scaled[:9], "small", 10**4), (-1, "a", None)]
+
+    settings = {"metric": metric, "prune_from": 100, "block_rows": 200}
+    skipped = search_like_brute_force(frame, side(400), side(1500), 3, **settings)
+    assert np.mean([skipped[key] for key in range(400)]) > least_skipped
+
+
+@pytest.mark.parametrize(("metric", "scale"), [("cosine", 1), ("dot", 1e-3)])
+def test_ties_that_only_rounding_makes_and_zeros_that_beat_opposites(frame, metric, scale):
+    draw = np.random.default_rng(5)
+
+    def fan(count):
+        angles = draw.uniform(0, 0.004, count)
+        return np.column_stack([np.cos(angles), np.sin(angles)]) * scale
+
+    asked = rows_of(np.vstack([fan(200), -fan(50), np.zeros((2, 2))]))
+    offered = rows_of(np.vstack([fan(500), np.zeros((2, 2))]))
+    search_like_brute_force(frame, asked, offered, 3, metric=metric, prune_from=1, block_rows=100)
+
+
 def test_few_centres_few_candidates_and_none_at_all(frame, monkeypatch):
     monkeypatch.setattr(pruned_search, "CENTRE_BYTES", 6 * 4 * 40)
     monkeypatch.setattr(pruned_search, "MIN_CELLS", 2)
