@@ -40,6 +40,8 @@ class CallPolicy:
         on_failure: 'raise' stops the job at a lasting failure; 'record' notes it in that row.
         patience: Seconds for which a call that is refused as one too many is offered again. If
             nothing is admitted for about twice as long, a task fails its other rows uncalled.
+        journal_every: A task stores its replies after this many rows, so that it repeats at most so
+            many calls if it is run again. None keeps no journal.
     """
 
     max_attempts: int = 3
@@ -49,10 +51,13 @@ class CallPolicy:
     tasks: int | None = None
     on_failure: Literal["raise", "record"] = "raise"
     patience: float = 600.0
+    journal_every: int | None = None
 
     def __post_init__(self) -> None:
         if min(self.max_attempts, self.max_in_flight) < 1 or self.timeout <= 0:
             raise ValueError("max_attempts, max_in_flight and timeout must be positive")
+        if self.journal_every is not None and self.journal_every < 1:
+            raise ValueError("journal_every must be positive or None")
         if self.on_failure not in ("raise", "record"):
             raise ValueError(f"on_failure must be 'raise' or 'record', not {self.on_failure!r}")
 

@@ -2,7 +2,8 @@
 
 Only the prompt crosses into Python, in Arrow batches; all other columns stay in the JVM. Calls are
 made at least once: a second action on the result or a repeated task calls the model again, so the
-jobs store what a model returned before they use it twice.
+jobs store what a model returned before they use it twice. With ``journal_every`` in the policy,
+both read what has been paid for from a journal; see :mod:`promptframe.operators.call_journal`.
 """
 
 import inspect
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from promptframe.models.base import Embedder, PermanentError, Request, TextClient
 from promptframe.models.calls import Caller, CallPolicy, as_async
+from promptframe.operators.call_journal import journaled
 from promptframe.operators.matrices import from_matrix
 
 TEXTS_PER_CALL = 64
@@ -61,6 +63,7 @@ class ClientModel:
         max_tokens: int | None = None,
     ) -> DataFrame:
         client, policy = self.client, self.policy
+        ask_each = journaled(rows.sparkSession, policy.journal_every)
 
         @F.arrow_udf("reply string, error string, refusals int")
         def call_model(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -72,7 +75,7 @@ class ClientModel:
                     raise TypeError(f"The model returned {type(reply).__name__} instead of text")
                 return reply.encode(errors="replace")
 
-            for prompts, temperatures in batches:
+            def ask(prompts: pa.Array, temperatures: pa.Array) -> pa.Array:
                 pairs = zip(_to_python(prompts), temperatures.to_pylist())
                 made = caller.call_all(call, [None if pair[0] is None else pair for pair in pairs])
                 columns = [
@@ -80,11 +83,14 @@ class ClientModel:
                     pa.array([outcome.error for outcome in made], pa.string()),
                     pa.array([outcome.refusals for outcome in made], pa.int32()),
                 ]
-                yield pa.StructArray.from_arrays(columns, ["reply", "error", "refusals"])
+                return pa.StructArray.from_arrays(columns, ["reply", "error", "refusals"])
 
+            yield from ask_each(ask, batches)
+
+        request = prompt, F.lit(temperature).cast("double")
         # Declared non-deterministic so that the optimizer never duplicates the call.
-        outcome = call_model.asNondeterministic()(prompt, F.lit(temperature).cast("double"))
-        called = _spread(rows, policy).withColumn("_outcome", outcome)
+        outcome = call_model.asNondeterministic()(*request)
+        called = _spread(rows, policy, *request).withColumn("_outcome", outcome)
         names = ("reply", "error", "refusals") if self.count_refusals else ("reply", "error")
         fields = {name: F.col("_outcome")[name] for name in names}
         return called.withColumns(fields).drop("_outcome")
@@ -134,21 +140,30 @@ def embed_text(
     it, and ``error`` then describes it. Equal texts within one Arrow batch are sent once; to pay
     only once across tasks and runs, see :mod:`promptframe.sources.embedding_cache`.
     """
+    ask_each = journaled(rows.sparkSession, policy.journal_every)
 
     @F.arrow_udf("vector array<float>, error string")
     def call_embedder(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         caller = Caller(policy)
-        for texts in batches:
-            encoded = texts.dictionary_encode()
-            yield _embed_all(encoded.dictionary.to_pylist(), embedder, caller).take(encoded.indices)
 
-    called = _spread(rows, policy).withColumn("_outcome", call_embedder.asNondeterministic()(text))
+        def ask(texts: pa.Array) -> pa.Array:
+            coded = texts.dictionary_encode()
+            return _embed_all(coded.dictionary.to_pylist(), embedder, caller).take(coded.indices)
+
+        yield from ask_each(ask, zip(batches))
+
+    outcome = call_embedder.asNondeterministic()(text)
+    called = _spread(rows, policy, text).withColumn("_outcome", outcome)
     fields = {output: F.col("_outcome.vector"), "error": F.col("_outcome.error")}
     return called.withColumns(fields).drop("_outcome")
 
 
-def _spread(rows: DataFrame, policy: CallPolicy) -> DataFrame:
-    return rows.repartition(policy.tasks) if policy.tasks else rows
+def _spread(rows: DataFrame, policy: CallPolicy, *request: Column | str) -> DataFrame:
+    dealt = rows.repartition(policy.tasks) if policy.tasks else rows
+    if policy.journal_every is None or rows.isStreaming:
+        return dealt
+    # A shuffle delivers rows in any order, but a repeated task must meet its requests as before.
+    return dealt.sortWithinPartitions(F.xxhash64(*request))
 
 
 def _to_python(prompts: pa.Array) -> list:
