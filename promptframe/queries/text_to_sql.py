@@ -1,10 +1,13 @@
 """Queries that turn questions into SQL, inspect that SQL and run it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from promptframe.functions import sql_text
 from promptframe.functions.prompts import fill_template
-from promptframe.models.offline import ScriptedClient, item_client
+from promptframe.models.calls import CallPolicy
+from promptframe.models.offline import ScriptedClient, item_client, sql_client
+from promptframe.operators.changes import apply_changes
 from promptframe.operators.inference import ClientModel, RecordedModel
 from promptframe.plans import answering, grading, sql_generation
 from promptframe.plans.call_logs import delivered_letters
@@ -17,6 +20,7 @@ from promptframe.queries.wishes_namespace import (
     statement_runner,
 )
 from promptframe.sources.datasets import DIMENSION, read_dataset
+from promptframe.sources.reply_cache import CachedModel
 from promptframe.workspace import new_namespace, new_table_name
 
 EXAMPLE_QUESTION = "How many wish letters per name, for Elijah and Gabriel?"
@@ -160,6 +164,38 @@ LEFT JOIN {LAST_STATEMENTS} USING (question_id)
 """
 
 
+def regenerate_sql_with_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all questions' SQL before and after the catalog's changes, paying once per prompt."""
+    paid = ClientModel(sql_client, CallPolicy(journal_every=1000))
+    model = CachedModel(paid, "offline-sql", new_table_name(spark, "reply_cache"))
+    questions = read_dataset(spark, data_dir, "questions")
+    before = read_dataset(spark, data_dir, "embedded_descriptions")
+    after = apply_changes(before, read_dataset(spark, data_dir, "description_changes"))
+
+    def run(number: int, descriptions: DataFrame) -> DataFrame:
+        written = sql_generation.retrieve_and_write_sql(
+            questions, descriptions, model, DIMENSION, SQL_BRIEF
+        )
+        return written.select(F.lit(number).alias("run_no"), "question_id", "sql_text", "cached")
+
+    return run(1, before).union(run(2, after))
+
+
+REGENERATE_SQL_WITH_CACHE_SQL = f"""
+WITH runs AS (
+    SELECT 1 AS run_no, question_id, {sql.sql_prompt("table_description")} AS prompt
+    FROM questions LEFT JOIN (FROM {sql.ranked_by_distance()} WHERE rank = 1) USING (question_id)
+    UNION ALL
+    SELECT 2, question_id, {sql.sql_prompt("table_description")}
+    FROM questions LEFT JOIN (FROM {sql.ranked_by_distance(sql.SYNCED_DESCRIPTIONS)} WHERE rank = 1)
+    USING (question_id)
+)
+SELECT run_no, question_id, 'SELECT ''' || md5(prompt) || '''' AS sql_text,
+       prompt IS NOT NULL AND run_no > min(run_no) OVER (PARTITION BY prompt) AS cached
+FROM runs
+"""
+
+
 def retry_sql_until_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask again, answered from the log, until a question's reply holds a query."""
     context = fill_template("Use the tables of the namespace {namespace}.")

@@ -1,45 +1,25 @@
 """A stored cache of embeddings, so that each distinct text is paid for once per embedder."""
 
-import hashlib
-import json
-import math
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from promptframe.models.base import Embedder
 from promptframe.models.calls import CallPolicy
 from promptframe.operators.inference import embed_text
-from promptframe.operators.relational import lookup, with_keys
-from promptframe.operators.repetition import instalments
-from promptframe.sources.batch_tables import BatchTable
-from promptframe.workspace import materialize, new_folder
-
-TEXTS_PER_COMMIT = 1_000_000
-
-_ENTRIES_SCHEMA = "model string, digest binary, vector array<float>"
-_REPLIES_SCHEMA = "digest binary, vector array<float>, error string"
-
-
-@dataclass(frozen=True)
-class CachedRun:
-    """The embedded ``rows``, which cost no further call, and how many texts were ``sent``."""
+from promptframe.sources.call_cache import (
+    REQUESTS_PER_COMMIT,
+    CachedRun,
+    CallCache,
+    Requests,
+    settings_digest,
+)
 
-    rows: DataFrame
-    sent: int
 
-
-class EmbeddingCache:
-    """An append-only table of vectors, keyed by the SHA-256 of model, settings and text.
-
-    It holds no texts, serves any number of embedders and has one writer at a time.
-    """
+class EmbeddingCache(CallCache):
+    """A :class:`CallCache` of vectors."""
 
     def __init__(self, spark: SparkSession, name: str):
         """Open the cache, first creating it empty if it is missing."""
-        self.table = BatchTable.open_or_create(spark, name, StructType.fromDDL(_ENTRIES_SCHEMA))
+        super().__init__(spark, name, "vector", "array<float>")
 
     def embed(
         self,
@@ -48,53 +28,21 @@ class EmbeddingCache:
         embedder: Embedder,
         output: str = "embeddings",
         policy: CallPolicy = CallPolicy(),
-        texts_per_commit: int = TEXTS_PER_COMMIT,
+        texts_per_commit: int = REQUESTS_PER_COMMIT,
     ) -> CachedRun:
         """Like :func:`embed_text`, but send only the distinct texts that the cache lacks.
 
-        Also adds ``cached``, which is true where an earlier run had paid for the text. Texts
-        compare exactly, and a null is neither sent nor cached. A failed call is not kept, so the
-        next run tries it again. New vectors are committed in instalments of about
-        ``texts_per_commit``, so a stop loses at most one of them. ``rows`` are read twice.
+        Texts compare exactly, and a null is neither sent nor cached; see :meth:`answer`.
         """
-        model = model_id(embedder)
-        digest = F.unhex(F.sha2(F.concat(F.lit(model), text), 256))
-        texts = materialize(rows.select(digest, text).toDF("digest", "text").dropna().distinct())
-        entries = self.table.read().where(F.col("model") == model)
-        known = with_keys(entries, texts.select("digest"))
-        missing = materialize(texts.join(known, "digest", "left_anti"))
-        replies = known.select("digest", _reply(F.lit(None).cast("string"), cached=True))
-        if sent := missing.count():
-            fresh = self._fetch(missing, embedder, policy, math.ceil(sent / texts_per_commit))
-            replies = replies.union(fresh.select("digest", _reply(F.col("error"), cached=False)))
-        keyed = rows.withColumn("_digest", digest)
-        fields = {
-            output: F.col("_reply.vector"),
-            "error": F.col("_reply.error"),
-            "cached": F.coalesce("_reply.cached", F.lit(False)),
-        }
-        answered = lookup(keyed, replies.toDF("_digest", "_reply"), "_digest").withColumns(fields)
-        return CachedRun(answered.drop("_digest", "_reply"), sent)
 
-    def _fetch(
-        self, missing: DataFrame, embedder: Embedder, policy: CallPolicy, commits: int
-    ) -> DataFrame:
-        """Embed the texts, commit the vectors, and return all replies with the failed ones."""
-        spark, folder = self.table.spark, new_folder(self.table.spark, "embedder_replies")
-        for number, texts in enumerate(instalments(missing, "digest", commits)):
-            replies = embed_text(texts, "text", embedder, "vector", policy)
-            replies.drop("text").write.parquet(f"{folder}/{number}")
-            stored = spark.read.schema(_REPLIES_SCHEMA).parquet(f"{folder}/{number}")
-            sound = stored.where(F.isnull("error")).drop("error")
-            self.table.append(sound.withColumn("model", F.lit(model_id(embedder))))
-        return spark.read.schema(_REPLIES_SCHEMA).parquet(folder, recursiveFileLookup=True)
+        def call(missing: DataFrame) -> DataFrame:
+            return embed_text(missing, "request", embedder, self.result, policy)
+
+        requests = Requests(model_id(embedder), content=text, spelled=text)
+        return self.answer(rows, requests, call, output, texts_per_commit)
 
 
 def model_id(embedder: Embedder) -> str:
     """Digest all that decides an embedder's replies: its name, dimension and ``settings``."""
-    described = [embedder.name, embedder.dimension, dict(getattr(embedder, "settings", {}))]
-    return hashlib.sha256(json.dumps(described, sort_keys=True).encode()).hexdigest()
-
-
-def _reply(error: Column, cached: bool) -> Column:
-    return F.struct("vector", error.alias("error"), F.lit(cached).alias("cached"))
+    settings = dict(getattr(embedder, "settings", {}))
+    return settings_digest(embedder.name, embedder.dimension, settings)
