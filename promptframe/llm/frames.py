@@ -1,6 +1,7 @@
 """DataFrame helpers that the corpus operators share."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,11 @@ from pyspark.sql import functions as F
 from promptframe.workspace import new_folder
 
 BROADCAST_KEYS = 500_000
+# A Bloom filter has a 64-bit word for every six keys, up to a size that is safe to broadcast.
+KEYS_PER_WORD = 6
+MAX_FILTER_WORDS = 1 << 20
+# With more keys, a third of the other rows pass too, which no longer repays a second scan.
+FILTERED_KEYS = 24 * MAX_FILTER_WORDS
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
@@ -56,12 +62,41 @@ def row_key(content: Sequence[str] = ("text",), id_column: str = "doc_id") -> Co
     return F.struct(F.col(id_column).alias("id"), F.xxhash64(*parts).alias("content"))
 
 
+def sift(rows: DataFrame, key: Column, keys: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """Part the rows whose ``key`` may be among the ``count`` keys from those whose key is not.
+
+    The rows are not shuffled. They meet a Bloom filter of the only column of ``keys``: a table of
+    at most a million 64-bit words, in one of which each key sets three bits.
+    """
+    place, bits = spare_name(rows, "filter_place"), spare_name(rows, "filter_bits")
+    words = min(count // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+
+    def marks(value: Column) -> tuple[Column, Column]:
+        # As text, equal numbers of different types hash alike.
+        digest = F.xxhash64(value.cast("string"))
+        shifts = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+        ones = (F.call_function("shiftleft", F.lit(1).cast("long"), shift) for shift in shifts)
+        return F.shiftrightunsigned(digest, 18) % words, reduce(lambda a, b: a.bitwiseOR(b), ones)
+
+    marked = keys.select(*marks(keys[0])).toDF(place, bits)
+    table = store(marked.groupBy(place).agg(F.bit_or(bits).alias(bits)), "bloom_filter")
+    own_place, own_bits = marks(key)
+    met = rows.join(F.broadcast(table), own_place == F.col(place), "left")
+    passes = F.coalesce(F.col(bits), F.lit(0)).bitwiseAND(own_bits) == own_bits
+    return met.where(passes).drop(place, bits), met.where(~passes).drop(place, bits)
+
+
 def without_keys(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """Drop the rows whose ``key`` is in the only column of ``unwanted``, which is read twice.
 
-    The keys are counted. If they are few, they are broadcast and the rows are not shuffled.
+    The keys are counted. If they are few, they are broadcast and the rows are not shuffled. Up to
+    25 million, the rows are scanned twice and only those that pass a Bloom filter are shuffled.
     """
     name = spare_name(rows, "unwanted")
-    keys = unwanted.toDF(name)
-    few = keys.count() <= BROADCAST_KEYS
-    return rows.join(F.broadcast(keys) if few else keys, key == F.col(name), "left_anti")
+    keys, matches = unwanted.toDF(name), key == F.col(name)
+    if (count := keys.count()) <= BROADCAST_KEYS:
+        return rows.join(F.broadcast(keys), matches, "left_anti")
+    if count > FILTERED_KEYS:
+        return rows.join(unbounded(keys), matches, "left_anti")
+    suspects, cleared = sift(rows, key, keys, count)
+    return cleared.union(suspects.join(unbounded(keys), matches, "left_anti"))
