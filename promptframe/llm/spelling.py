@@ -2,16 +2,19 @@
 
 Only counts of distinct words leave the tasks that read the texts. Everything after that works on
 the vocabulary, which stays a table throughout; :mod:`promptframe.llm.trie_search` pairs it up.
+:func:`correct_spellings` then carries the groups back into the texts.
 """
 
 import math
 import string
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promptframe.llm.frames import store, unbounded
+from promptframe.functions.common import evaluate_once
+from promptframe.llm.frames import row_key, sift, spare_name, store, unbounded
 from promptframe.llm.trie_search import one_edit_pairs
+from promptframe.operators.relational import lookup
 
 # The ASCII letters and the block of Latin-1 that holds the accented ones.
 LETTERS = "A-Za-zÀ-ÿ"
@@ -74,6 +77,55 @@ def spelling_variants(documents: DataFrame) -> DataFrame:
     return group_variants(count_words(letter_runs(documents)))
 
 
+def correct_spellings(documents: DataFrame, groups: DataFrame) -> DataFrame:
+    """Put its ``root`` in place of every ``word`` of ``groups`` that is a whole run of a ``text``.
+
+    ``groups`` has one row per word, as from :func:`group_variants`. A rare word that is right, but
+    one letter from a common one, is a variant too, so filter the groups by a dictionary first.
+
+    A run in capitals gets its root in capitals, and a capitalised run a capitalised root; only A-Z
+    changes case. All else stays as it is: the rest of a text however long, null and empty texts,
+    repeated rows and other columns. No documents give no rows. Of the words, only those that pass
+    a Bloom filter of the variants are shuffled. The texts are shuffled at most once.
+    """
+    variants = groups.where(F.col("word") != F.col("root")).select("word", "root")
+    variants = store(variants, "spelling_variants")
+    key, fixes = spare_name(documents, "key"), spare_name(documents, "fixes")
+    pieces = F.regexp_extract_all("text", F.lit(f"[{LETTERS}]+|[^{LETTERS}]+"), 0)
+    each = documents.select(row_key(), F.posexplode_outer(pieces)).toDF(key, "place", "piece")
+    lowered = F.translate("piece", string.ascii_uppercase, string.ascii_lowercase)
+    words = each.withColumn("word", lowered)
+    suspects, _ = sift(words, F.col("word"), variants.select("word"), variants.count())
+    fix = _piece(F.col("place"), _cased_like(F.col("root"), F.col("piece")), is_original=False)
+    per_text = lookup(suspects, variants, "word", "inner").groupBy(key).agg(F.collect_set(fix))
+    joined = lookup(documents.withColumn(key, row_key()), per_text.toDF(key, fixes), key)
+    corrected = F.when(F.isnull(fixes), F.col("text")).otherwise(_spliced(pieces, F.col(fixes)))
+    return joined.withColumn("text", corrected).drop(key, fixes)
+
+
+def _piece(place: Column, text: Column, is_original: bool) -> Column:
+    """Lay a piece of a text out so that a fix sorts just before the piece that it replaces."""
+    return F.struct(place.alias("place"), F.lit(is_original).alias("original"), text.alias("piece"))
+
+
+def _spliced(pieces: Column, fixes: Column) -> Column:
+    def first_of_each_place(both: Column) -> Column:
+        def is_first(piece: Column, at: Column) -> Column:
+            return ~F.get(both, at - 1)["place"].eqNullSafe(piece["place"])
+
+        return F.array_join(F.filter(both, is_first)["piece"], "")
+
+    numbered = F.transform(pieces, lambda text, place: _piece(place, text, is_original=True))
+    return evaluate_once(F.sort_array(F.concat(numbered, fixes)), first_of_each_place)
+
+
+def _cased_like(root: Column, run: Column) -> Column:
+    capitals = F.translate(root, string.ascii_lowercase, string.ascii_uppercase)
+    capitalised = F.overlay(root, F.left(capitals, F.lit(1)), 1)
+    is_in_capitals = run.rlike("[A-Z]") & ~run.rlike("[a-z]")
+    return F.when(is_in_capitals, capitals).when(run.rlike("^[A-Z]"), capitalised).otherwise(root)
+
+
 def _with_forms(words: DataFrame, pairs: DataFrame, dominance: float) -> DataFrame:
     both_ways = F.explode(F.create_map("word", "near", "near", "word")).alias("word", "near")
     counted = pairs.select(both_ways).join(unbounded(words.toDF("near", "near_n")), "near")

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from promptframe.llm.spelling import group_variants, spelling_variants
+from promptframe.llm.spelling import correct_spellings, group_variants, spelling_variants
 from promptframe.llm.trie_search import one_edit_pairs, trie_levels
 from promptframe.session import session_settings
 from tests.llm.support import ASCII_LOWER, ODD_TEXTS, corpus, prose, with_extras
@@ -101,3 +101,20 @@ def test_whole_texts_are_counted_with_odd_and_repeated_rows(spark):
     assert {"Écoles", "écoles×"} < counts.keys()
     assert bag(spelling_variants(documents.union(documents))) == bag(plain_groups(counts))
     assert spelling_variants(documents.limit(0)).collect() == []
+
+
+def test_corrections_keep_case_and_everything_else(frame):
+    # The misspellings are made up for the test.
+    roots = [("leters", "letters"), ("écols", "écoles"), ("letters", "letters"), (None, "x")]
+    groups = frame("word string, root string", *roots, ("same", None))
+    typed = "Leters, LETERS 😀leters\nleters2 newsleters écols LeTTers; "
+    meant = "Letters, LETTERS 😀letters\nletters2 newsleters écoles LeTTers; "
+    texts = {typed: meant, typed * 9000: meant * 9000, "leters": "letters"}
+    texts |= {text: text for text in ODD_TEXTS}
+    rows = [(doc_id, text) for doc_id in (None, 1, 1) for text in texts]
+    extras = ("key", "fixes", "word", "root", "place")
+    documents = with_extras(frame("doc_id bigint, text string", *rows), *extras)
+    expected = [(doc_id, texts[text], *extras) for doc_id, text in rows]
+    assert bag(correct_spellings(documents, groups)) == bag(expected)
+    assert bag(correct_spellings(documents, groups.limit(0))) == bag(documents)
+    assert correct_spellings(documents.limit(0), groups).isEmpty()
