@@ -47,6 +47,13 @@ class Edge(NamedTuple):
     orders: int
 
 
+class Schedule(NamedTuple):
+    """An ``order`` of the filters and its ``cost`` for the whole corpus."""
+
+    cost: float
+    order: tuple[str, ...]
+
+
 def common_filters() -> Filters:
     """Return five usual filters on ``text``, where null is empty and white space parts words.
 
@@ -141,6 +148,23 @@ class FilterAudit:
         mean = _removed_in_all_orders() / math.factorial(len(self.names))
         return self.edges().groupBy("part", "filter").agg(mean.alias("mean_removed"))
 
+    def cheapest_order(self, costs: Mapping[str, float]) -> Schedule:
+        """Find the order that costs least, given what each filter ``costs`` for one document.
+
+        All orders keep the same documents, but a filter is paid only for those that reach it. This
+        is the shortest path through the lattice, so unlike ranking the filters one by one it allows
+        for their overlaps. Ties go to the first order by name, and no documents cost nothing.
+        """
+        reaching = F.sum(F.col("kept") + F.col("removed"))
+        totals = self.edges().groupBy("state", "filter").agg(reaching).collect()
+        judged = {(state, name): documents for state, name, documents in totals}
+        best = {0: Schedule(0, ())}
+        for state, bit, _ in lattice_edges(len(self.names)):
+            name, after, (cost, order) = self.names[bit], state | 1 << bit, best[state]
+            longer = Schedule(cost + costs[name] * judged.get((state, name), 0), (*order, name))
+            best[after] = min(longer, best.get(after, longer))
+        return best[max(best)]
+
     def steps(self, separator: str = "") -> DataFrame:
         """Return the counts of :meth:`edges` for every part, ``filter_order`` and ``step`` from 1.
 

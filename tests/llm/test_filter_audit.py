@@ -78,6 +78,25 @@ def test_every_step_of_every_order_equals_a_plain_run(frame):
     assert sum(v.mean_removed for v in values) == pytest.approx(sum(bool(d[1]) for d in judged))
 
 
+def test_the_cheapest_order_is_the_best_of_all_orders(frame):
+    tests = {"P": lambda x: x % 2 == 0, "Q": lambda x: x % 4 != 1, "R": lambda x: x < 90}
+    tests |= {"S": lambda x: x % 7 == 0, "T": lambda x: x % 7 == 0}
+    costs = {"P": 2, "Q": 4, "R": 3, "S": 1, "T": 1}
+
+    def cost_of(order: tuple) -> int:
+        left, total = range(200), 0
+        for name in order:
+            total, left = total + costs[name] * len(left), [x for x in left if not tests[name](x)]
+        return total
+
+    documents = frame("doc_id bigint, source string", *((n, "abc"[n % 3]) for n in range(200)))
+    filters = {name: fails(F.col("doc_id")) for name, fails in reversed(tests.items())}
+    labels = frame(SCHEMAS["labels"])
+    best = min((cost_of(order), order) for order in itertools.permutations(costs))
+    assert FilterAudit(documents, labels, filters).cheapest_order(costs) == best
+    assert FilterAudit(documents.limit(0), labels, filters).cheapest_order(costs) == (0, (*costs,))
+
+
 def test_the_common_filters_at_their_thresholds(spark, frame):
     words = [f"w{number:02}" for number in range(100)]
     cases = {
