@@ -17,7 +17,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promptframe.llm.frames import spread
+from promptframe.llm.frames import spread, unbounded
 
 FINGERPRINT_BITS = 64
 COVERING_RADIUS = 1
@@ -106,8 +106,10 @@ def close_pairs(points: DataFrame, max_distance: int, code: HammingCode) -> Data
         "anchor", "node", "fingerprint", F.expr("anchor > home").alias("is_away")
     )
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other_fingerprint")))
+    # Spark's estimate leaves out the repeats, so it would take the visitors for the smaller side.
     return (
-        visitors.join(residents, "anchor")
+        unbounded(visitors)
+        .join(residents, "anchor")
         .where((distance <= max_distance) & F.expr("is_away OR fingerprint < other_fingerprint"))
         .select("node", "other_node")
     )

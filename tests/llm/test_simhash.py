@@ -9,6 +9,7 @@ import xxhash
 from promptframe.llm import queries
 from promptframe.llm.components import connected_components
 from promptframe.llm.covering_code import HammingCode, close_pairs
+from promptframe.llm.frames import store
 from promptframe.llm.simhash import drop_near_duplicates, group_near_duplicates
 from tests.llm.support import (
     ODD_TEXTS,
@@ -19,7 +20,7 @@ from tests.llm.support import (
     stored_rows,
     with_extras,
 )
-from tests.support import bag
+from tests.support import bag, plan_of
 
 
 def fingerprint(text: str | None) -> int:
@@ -77,6 +78,13 @@ def test_anchors_find_each_close_pair_once(frame, parity_bits, distance):
     assert sorted(tuple(sorted(pair)) for pair in found) == links_within(prints, distance)
 
 
+def test_the_visits_of_a_small_file_of_fingerprints_are_not_broadcast(spark):
+    points = store(spark.range(200).selectExpr("id AS node", "id AS fingerprint"), "points")
+    pairs = close_pairs(points, 2, HammingCode())
+    assert len(pairs.collect()) == len(links_within(list(range(200)), 2))
+    assert "Broadcast" not in plan_of(pairs)
+
+
 def test_a_fingerprint_visits_every_anchor_in_reach(frame):
     code = HammingCode(3)
     points = frame("fingerprint long", *((word,) for word in range(128)))
