@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promptframe.llm.chunks import gathered
-from promptframe.llm.frames import store
+from promptframe.llm.frames import store, unbounded
 from promptframe.operators.relational import lookup
 
 LINKS_PER_BLOCK = 1_000_000
@@ -39,7 +39,7 @@ def connected_components(links: DataFrame, links_per_block: int = LINKS_PER_BLOC
 
 
 def _skip_to_grandparents(links: DataFrame) -> DataFrame:
-    parents = links.groupBy("node").agg(F.min("root")).toDF("root", "above")
+    parents = unbounded(links.groupBy("node").agg(F.min("root")).toDF("root", "above"))
     return lookup(links, parents, "root").select("node", F.coalesce("above", "root").alias("root"))
 
 

@@ -13,7 +13,7 @@ from xxhash import xxh64_intdigest
 from promptframe.llm.chunks import chunked_udf
 from promptframe.llm.components import connected_components
 from promptframe.llm.covering_code import HammingCode, close_pairs
-from promptframe.llm.frames import row_key, spare_name, store, without_keys
+from promptframe.llm.frames import row_key, spare_name, store, unbounded, without_keys
 from promptframe.llm.ragged import flat_bytes, owners, ranges
 from promptframe.llm.words import WHITE_SPACE, Words
 from promptframe.operators.relational import lookup
@@ -58,7 +58,7 @@ def group_near_duplicates(
     points = store(points.where("node IS NOT NULL"), "distinct_fingerprints")
     code = code or HammingCode.cheapest(points.count(), max_distance)
     roots = connected_components(close_pairs(points, max_distance, code))
-    components = points.join(roots, "node", "left").select(
+    components = points.join(unbounded(roots), "node", "left").select(
         "fingerprint", F.coalesce("root", "node").alias("component_id")
     )
     return lookup(printed, components, "fingerprint")

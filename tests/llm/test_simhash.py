@@ -108,6 +108,14 @@ def test_components_span_many_blocks(frame):
     assert bag(found) == bag(pair for pair in root.items() if pair[0] != pair[1])
 
 
+def test_roots_are_not_broadcast_for_the_size_of_their_files(spark):
+    text = prose(1, 3000)
+    grouped = group_near_duplicates(corpus(spark, [text + " end" * n for n in range(8)]))
+    rows = grouped.collect()
+    assert len({row.component_id for row in rows}) < len({row.fingerprint for row in rows})
+    assert "SortMergeJoin [node" in plan_of(grouped)
+
+
 def test_one_row_of_each_group_stays(frame):
     long_text, other = prose(1, 3000), prose(2, 50)
     rows = [(5, long_text), (3, long_text + " end"), (9, long_text.upper().replace("É", "é"))]
