@@ -94,7 +94,11 @@ class CellMap:
     ) -> np.ndarray:
         """Mark the cells to search: first a query's ``homes``, then the others within its reach."""
         is_home = (homes[:, :, None] == cells).any(axis=1)
-        return is_home if reach is None else ~is_home & self._in_reach(queries, cells, reach)
+        if reach is None:
+            return is_home
+        # A block may hold cells of several groups, and so may the queries that meet it.
+        is_own = self.groups[homes[:, :1]] == self.groups[cells]
+        return is_own & ~is_home & self._in_reach(queries, cells, reach)
 
     def blocks_of(self, cells: np.ndarray) -> np.ndarray:
         """Return the blocks that hold members of any of the occupied ``cells``."""

@@ -5,13 +5,16 @@ its ``k`` nearest cells, which shows how far away its neighbours can be at most.
 the cells that reach within that distance; see :mod:`promptframe.operators.cell_bounds`. Any cells
 give the result of a full comparison, ties included. Tight ones just give it sooner.
 
-Queries travel to blocks of cells, not to single cells. So where nothing can be ruled out, each of
-the two passes moves no more than :mod:`promptframe.operators.block_search` does.
+A query that needs only a few blocks of cells is shuffled to each of them. The others are stored
+once and have the blocks read past them; see :mod:`promptframe.operators.block_sweep`. So even where
+nothing can be ruled out, each of the two passes moves a vector only a fixed number of times.
 """
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,7 @@ from promptframe.operators.block_search import (
     BlockSearch,
     large_group_sizes,
 )
+from promptframe.operators.block_sweep import SPAN, BlockSweep
 from promptframe.operators.cell_bounds import CellMap, CellScorer
 from promptframe.operators.clustering import seed_groups
 from promptframe.operators.matrices import (
@@ -38,6 +42,7 @@ from promptframe.operators.matrices import (
 )
 from promptframe.operators.neighbours import Vectors, merge_hits, with_nearest
 from promptframe.operators.relational import lookup, lookup_small
+from promptframe.session import bounded_batches
 from promptframe.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -49,6 +54,8 @@ CELLS_PER_ROOT = 4
 MIN_CELLS = 64
 # All centres together are broadcast within this size. Larger tables get larger cells.
 CENTRE_BYTES = 64 << 20
+# A query is shuffled to at most this many blocks in a pass. One that needs more joins the sweep.
+SHUFFLED_VISITS = 8
 
 
 def search_exactly(
@@ -121,8 +128,10 @@ def with_nearest_pruned(
         return replace(side, rows=tagged.where(is_pruned)), replace(side, rows=rest)
 
     (asking, other_queries), (offered, other_candidates) = parted(queries), parted(candidates)
-    search = _PrunedSearch(*_cut(offered, plan.num_rows, dimension, block_rows, metric), k)
-    return search.run(asking).union(in_full(other_queries, other_candidates))
+    with bounded_batches(queries.rows.sparkSession):
+        search = _PrunedSearch(*_cut(offered, plan.num_rows, dimension, block_rows, metric), k)
+        pruned = search.run(asking)
+    return pruned.union(in_full(other_queries, other_candidates))
 
 
 def _describe_hits(found: DataFrame, candidates: Vectors, within: Sequence[str]) -> DataFrame:
@@ -224,14 +233,20 @@ class _PrunedSearch:
         return merged.select(key, hits.alias("hits"), "skipped_share")
 
     def _routed(self, queries: Vectors) -> DataFrame:
-        """Add the ``_blocks`` to visit: those of its ``_homes``, or of the cells in ``_reach``."""
+        """Add the ``_blocks`` to visit: those of its ``_homes``, or of the cells in ``_reach``.
+
+        A query that needs many gets their ``_first_block`` and ``_last_block`` instead, which are
+        -1 for all others.
+        """
         cells, k, dimension = self.cells, self.k, self._dimension
         known = [name for name in ("_homes", "_reach") if name in queries.rows.columns]
+        added = ["_homes", "_blocks", *SPAN, "skipped_share"]
 
         def route(numbers: pa.Array, vectors: pa.Array, *bounds: pa.Array) -> pa.Array:
             asked, reach = to_matrix(vectors, dimension), None
             homes = to_matrix(bounds[0], k) if bounds else np.full((len(asked), k), -1)
             blocks, skipped = [None] * len(asked), np.zeros(len(asked))
+            spans = np.full((2, len(asked)), -1)
             for rows, own in cells.by_group(numbers):
                 if bounds:
                     reach = bounds[1].to_numpy()[rows]
@@ -241,17 +256,23 @@ class _PrunedSearch:
                 unseen = ~(due | cells.due(asked[rows], own, homes[rows], None))
                 skipped[rows] = unseen @ cells.sizes[own] / max(cells.sizes[own].sum(), 1)
                 for row, is_due in zip(rows, due):
-                    blocks[row] = cells.blocks_of(own[is_due])
-            columns = [from_matrix(homes), pa.array(blocks, pa.list_(pa.int64())), skipped]
-            return pa.StructArray.from_arrays(columns, ["_homes", "_blocks", "skipped_share"])
-
-        returns = "_homes array<bigint>, _blocks array<bigint>, skipped_share double"
+                    if len(needed := cells.blocks_of(own[is_due])) <= SHUFFLED_VISITS:
+                        blocks[row] = needed
+                    else:
+                        spans[:, row] = needed[[0, -1]]
+            columns = [from_matrix(homes), pa.array(blocks, pa.list_(pa.int64())), *spans, skipped]
+            return pa.StructArray.from_arrays(columns, added)
+
+        returns = (
+            "_homes array<bigint>, _blocks array<bigint>, _first_block bigint, _last_block bigint,"
+            " skipped_share double"
+        )
         routes = F.arrow_udf(route, returns)("_group", queries.vector, *known).alias("_route")
-        kept = queries.rows.drop("_homes", "_blocks", "skipped_share").columns
+        kept = queries.rows.drop(*added).columns
         return queries.rows.select(*kept, routes).select(*kept, "_route.*")
 
     def _visit(self, queries: Vectors, *carried: str) -> DataFrame:
-        """Search each query's ``_blocks``, and return its key and hits for each of them."""
+        """Search each query's blocks, and return its key and its hits in a few rows."""
         bounds = [name for name in ("_homes", "_reach") if name in queries.rows.columns]
         columns = (queries.key, queries.vector, *bounds, *carried)
         visits = queries.rows.select(*columns, F.explode("_blocks").alias("_block"))
@@ -268,7 +289,16 @@ class _PrunedSearch:
         search = BlockSearch(replace(queries, rows=visits), self.members, ["_block"], scorer)
         # Hashing fills a block only roughly, which must not make it count as two.
         sizes = large_group_sizes(visits, self.members.rows, ["_block"], 2 * self.cells.block_rows)
-        return search.run(sizes).select(queries.key, *carried, "hits")
+        found = search.run(sizes).select(queries.key, *carried, "hits")
+        if self._sweep.blocks <= SHUFFLED_VISITS:
+            return found
+        wide = replace(queries, rows=queries.rows.where("_last_block >= 0").select(*columns, *SPAN))
+        return found.union(self._sweep.run(wide, scorer, F.col("_homes")[0], carried))
+
+    @cached_property
+    def _sweep(self) -> BlockSweep:
+        block_rows = self.cells.block_rows
+        return BlockSweep(self.members, math.ceil(self.cells.sizes.sum() / block_rows), block_rows)
 
     @property
     def _dimension(self) -> int:

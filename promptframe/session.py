@@ -4,7 +4,7 @@ import threading
 import uuid
 import weakref
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,9 @@ from pyspark.sql.datasource import DataSource
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# By rows alone, a batch of 768-dimensional vectors would be 30 MB, and Python holds several copies.
+BATCH_BYTES = 4 << 20
+
 _registered: weakref.WeakKeyDictionary[SparkSession, set[type]] = weakref.WeakKeyDictionary()
 
 
@@ -46,6 +49,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def bounded_batches(spark: SparkSession) -> AbstractContextManager:
+    """Send Python small Arrow batches inside a ``with`` block, unless the session names a size."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    return session_settings(spark, {setting: spark.conf.get(setting, str(BATCH_BYTES))})
+
+
 @contextmanager
 def cancel_after(spark: SparkSession, seconds: float | None) -> Iterator[None]:
     """Cancel the jobs that this thread starts inside the block once ``seconds`` have passed."""

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from promptframe.operators import pruned_search
+from promptframe.operators.block_search import BlockSearch
 from promptframe.operators.neighbours import Vectors, with_nearest
 from promptframe.operators.pruned_search import search_exactly, with_nearest_pruned
 from promptframe.queries import retrieval as queries
@@ -50,6 +51,19 @@ def search_like_brute_force(frame, asked, offered, k, **options) -> dict[int, fl
     return {row.id: row.skipped_share for row in found}
 
 
+@pytest.fixture
+def shuffled_queries(monkeypatch) -> list[int]:
+    """How many copies of queries each pass of a search shuffles to blocks."""
+    counts, run = [], BlockSearch.run
+
+    def counted(search, sizes):
+        counts.append(search.queries.rows.count())
+        return run(search, sizes)
+
+    monkeypatch.setattr(BlockSearch, "run", counted)
+    return counts
+
+
 def test_clustered_vectors_skip_most_pairs_and_small_groups_none(frame):
     draw = np.random.default_rng(0)
     centres = draw.normal(size=(30, 8)) * 10
@@ -105,6 +119,18 @@ def test_ties_that_only_rounding_makes_and_zeros_that_beat_opposites(frame, metr
     search_like_brute_force(frame, asked, offered, 3, metric=metric, prune_from=1, block_rows=100)
 
 
+def test_queries_that_rule_nothing_out_are_not_copied_to_every_block(frame, shuffled_queries):
+    draw = np.random.default_rng(6)
+
+    def side(count):
+        first, second = draw.normal(size=(2, count, 40))
+        return [*rows_of(first), *rows_of(second, "b", 10**4), (-1, "a", [0.0] * 40)]
+
+    asked, settings = side(200), {"metric": "cosine", "prune_from": 1, "block_rows": 50}
+    search_like_brute_force(frame, asked, side(600), 2, **settings)
+    assert max(shuffled_queries) < 4 * len(asked)
+
+
 def test_few_centres_few_candidates_and_none_at_all(frame, monkeypatch):
     monkeypatch.setattr(pruned_search, "CENTRE_BYTES", 6 * 4 * 40)
     monkeypatch.setattr(pruned_search, "MIN_CELLS", 2)
