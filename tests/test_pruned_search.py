@@ -131,6 +131,15 @@ def test_queries_that_rule_nothing_out_are_not_copied_to_every_block(frame, shuf
     assert max(shuffled_queries) < 4 * len(asked)
 
 
+def test_skipped_shares_do_not_depend_on_how_queries_travel(frame, shuffled_queries):
+    draw = np.random.default_rng(7)
+    asked, offered = (rows_of(draw.normal(size=(count, 6))) for count in (200, 600))
+    few_blocks = search_like_brute_force(frame, asked, offered, 2, prune_from=1)
+    many_blocks = search_like_brute_force(frame, asked, offered, 2, prune_from=1, block_rows=20)
+    assert many_blocks == few_blocks and min(few_blocks.values()) > 0
+    assert max(shuffled_queries) <= 8 * len(asked)
+
+
 def test_few_centres_few_candidates_and_none_at_all(frame, monkeypatch):
     monkeypatch.setattr(pruned_search, "CENTRE_BYTES", 6 * 4 * 40)
     monkeypatch.setattr(pruned_search, "MIN_CELLS", 2)
