@@ -140,6 +140,13 @@ def test_skipped_shares_do_not_depend_on_how_queries_travel(frame, shuffled_quer
     assert max(shuffled_queries) <= 8 * len(asked)
 
 
+def test_queries_of_a_crowded_cell_are_not_copied_to_all_its_blocks(frame, shuffled_queries):
+    scattered = np.random.default_rng(8).normal(size=(50, 2))
+    asked, offered = (rows_of(np.vstack([np.full((n, 2), 9), scattered])) for n in (150, 500))
+    search_like_brute_force(frame, asked, offered, 2, prune_from=1, block_rows=30)
+    assert max(shuffled_queries) < 4 * len(asked)
+
+
 def test_few_centres_few_candidates_and_none_at_all(frame, monkeypatch):
     monkeypatch.setattr(pruned_search, "CENTRE_BYTES", 6 * 4 * 40)
     monkeypatch.setattr(pruned_search, "MIN_CELLS", 2)
