@@ -18,12 +18,13 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from promptframe.operators.matrices import Metric, closest, rows_by_number, to_matrix
+from promptframe.operators.matrices import Metric, closest, from_matrix, rows_by_number, to_matrix
 from promptframe.operators.relational import lookup, lookup_small, top_per_key, with_values
 from promptframe.workspace import materialize
 
@@ -78,9 +79,9 @@ class BlockScorer:
     def score(self, queries: pa.Table, candidates: pa.Table, schema: pa.Schema) -> pa.Table:
         hit_fields = [field.name for field in schema.field("hits").type.value_type]
         _, key, *others = hit_fields
-        candidates = candidates.sort_by(key)
+        candidates = self._sorted(candidates, key)
         has_vector = queries[self.query_vector].is_valid().to_numpy()
-        positions, distances = self.nearest(queries.filter(has_vector), candidates)
+        positions, distances = self.nearest(self._filtered(queries, has_vector), candidates)
         filled = np.isfinite(distances)
         chosen = candidates.select([key, *others]).take(positions[filled])
         values = [distances[filled], *(column.combine_chunks() for column in chosen.columns)]
@@ -103,15 +104,27 @@ class BlockScorer:
             self._out_of_date(queries, candidates) if self.as_of else None,
         )
 
+    def _sorted(self, candidates: pa.Table, key: str) -> pa.Table:
+        """Move the vectors as a matrix. Arrow would list the position of each of their numbers."""
+        vector, order = self.candidate_vector, pc.sort_indices(candidates, [(key, "ascending")])
+        matrix = to_matrix(candidates[vector], self.dimension)[order.to_numpy()]
+        others = candidates.drop_columns(vector).take(order)
+        return others.append_column(vector, from_matrix(matrix))
+
+    def _filtered(self, queries: pa.Table, has_vector: np.ndarray) -> pa.Table:
+        vector, others = self.query_vector, queries.drop_columns(self.query_vector)
+        matrix = pc.list_flatten(queries[vector]).to_numpy().reshape(-1, self.dimension)
+        return others.filter(has_vector).append_column(vector, from_matrix(matrix))
+
     def _out_of_date(self, queries: pa.Table, candidates: pa.Table) -> Callable:
         def ticks(column: pa.ChunkedArray, if_null: int) -> np.ndarray:
             return column.cast(pa.int64()).fill_null(if_null).to_numpy()
 
         limits = np.iinfo(np.int64)
         moments = ticks(queries[self.as_of], limits.max)[:, None]
-        valid_from = ticks(candidates["valid_from"], limits.min)
-        valid_to = ticks(candidates["valid_to"], limits.max)
-        return lambda step: (moments[step] < valid_from) | (moments[step] >= valid_to)
+        since = ticks(candidates["valid_from"], limits.min)
+        until = ticks(candidates["valid_to"], limits.max)
+        return lambda step, part: (moments[step] < since[part]) | (moments[step] >= until[part])
 
 
 @dataclass(frozen=True)

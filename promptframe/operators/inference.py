@@ -24,6 +24,8 @@ from promptframe.operators.call_journal import journaled
 from promptframe.operators.matrices import from_matrix
 
 TEXTS_PER_CALL = 64
+# Vectors are far larger than their texts, and are copied several times on their way to Spark.
+VECTORS_PER_PIECE = 512
 
 
 class TextModel(Protocol):
@@ -148,9 +150,10 @@ def embed_text(
 
         def ask(texts: pa.Array) -> pa.Array:
             coded = texts.dictionary_encode()
-            return _embed_all(coded.dictionary.to_pylist(), embedder, caller).take(coded.indices)
+            distinct = _embed_all(coded.dictionary.to_pylist(), embedder, caller)
+            return pa.DictionaryArray.from_arrays(coded.indices, distinct)
 
-        yield from ask_each(ask, zip(batches))
+        yield from itertools.chain.from_iterable(map(_in_pieces, ask_each(ask, zip(batches))))
 
     outcome = call_embedder.asNondeterministic()(text)
     called = _spread(rows, policy, text).withColumn("_outcome", outcome)
@@ -172,6 +175,11 @@ def _to_python(prompts: pa.Array) -> list:
     return [value.tolist() if isinstance(value, np.ndarray) else value for value in values]
 
 
+def _in_pieces(outcomes: pa.DictionaryArray) -> Iterator[pa.Array]:
+    for start in range(0, len(outcomes), VECTORS_PER_PIECE):
+        yield outcomes.dictionary.take(outcomes.indices.slice(start, VECTORS_PER_PIECE))
+
+
 def _embed_all(texts: list[str], embedder: Embedder, caller: Caller) -> pa.Array:
     embed, policy = embedder.embed, caller.policy
     takes_timeout = "timeout" in inspect.signature(embed).parameters

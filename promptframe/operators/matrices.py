@@ -12,6 +12,7 @@ Measure = Callable[[np.ndarray, np.ndarray | None, np.ndarray], np.ndarray]
 
 SIMILARITY_DECIMALS = 6
 QUERIES_PER_STEP = 256
+CANDIDATES_PER_STEP = 1024
 PAIRS_PER_STEP = 128
 MAX_SCANS_PER_ROW = 64
 
@@ -59,16 +60,42 @@ def closest(
     candidates: np.ndarray,
     k: int,
     metric: Metric = "euclidean",
-    hidden: Callable[[slice], np.ndarray] | None = None,
+    hidden: Callable[[slice, slice], np.ndarray] | None = None,
     reach: np.ndarray | float = np.inf,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Return the positions and distances of each query's ``k`` closest candidates, closest first.
 
     Ties go to the earlier candidate. For 'cosine' and 'dot', the distance is the negated
-    similarity, rounded half up to six decimals. ``hidden`` gives, for a slice of the queries, a
+    similarity, rounded half up to six decimals. ``hidden`` gives, for a slice of each side, a
     mask of the pairs that must not match. A candidate that is farther from a query than its
     ``reach`` may be left out. Places that stay unfilled have an infinite distance.
+
+    Both sides are worked through in steps, so the working memory does not grow with either.
     """
+
+    def among(start: int, limit: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+        part = slice(start, start + CANDIDATES_PER_STEP)
+        mask = (lambda step: hidden(step, part)) if hidden else None
+        return _closest_among(queries, candidates[part], k, metric, mask, limit)
+
+    positions, distances = among(0, reach)
+    for start in range(CANDIDATES_PER_STEP, len(candidates), CANDIDATES_PER_STEP):
+        found, measured = among(start, np.minimum(reach, distances[:, -1]) if k <= start else reach)
+        places, lengths = np.hstack([positions, start + found]), np.hstack([distances, measured])
+        best = lengths.argsort(axis=1, kind="stable")[:, :k]
+        positions = np.take_along_axis(places, best, axis=1)
+        distances = np.take_along_axis(lengths, best, axis=1)
+    return positions, distances
+
+
+def _closest_among(
+    queries: np.ndarray,
+    candidates: np.ndarray,
+    k: int,
+    metric: Metric,
+    hidden: Callable[[slice], np.ndarray] | None,
+    reach: np.ndarray | float,
+) -> tuple[np.ndarray, np.ndarray]:
     k = min(k, len(candidates))
     positions = np.zeros((len(queries), k), np.int64)
     distances = np.full((len(queries), k), np.inf)

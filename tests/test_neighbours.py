@@ -1,6 +1,7 @@
 """Exact search against brute force, for every way of forming blocks."""
 
 import math
+import tracemalloc
 from datetime import UTC, datetime, timedelta
 
 import numpy as np
@@ -9,7 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
+from promptframe.models.lexical import WordCountEmbedder
 from promptframe.operators import block_search
+from promptframe.operators.inference import embed_text
 from promptframe.operators.matrices import closest
 from promptframe.operators.neighbours import Vectors, nearest_to_vector, with_nearest
 from promptframe.session import session_settings
@@ -163,6 +166,25 @@ def test_one_vector_search(frame):
             nearest_to_vector(candidates, vector, dimension=3, k=1)
 
 
+@pytest.mark.parametrize("metric", ["euclidean", "cosine"])
+def test_a_large_block_is_scored_in_little_memory(metric):
+    distinct = np.random.default_rng(4).normal(size=(3000, 768)).astype(np.float32)
+    candidates, is_hidden = np.tile(distinct, (4, 1)), np.eye(300, 12_000, dtype=bool)
+    tracemalloc.start()
+    positions, _ = closest(distinct[:300], candidates, 2, metric, lambda *part: is_hidden[part])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert positions.tolist() == [[row + 3000, row + 6000] for row in range(300)]
+    assert peak < candidates.nbytes / 2
+
+
+def test_vectors_that_return_in_pieces_stay_with_their_texts(frame):
+    embedder, texts = WordCountEmbedder(16), [None, "", *(f"toy {n % 700}" for n in range(1500))]
+    rows = frame("text string", *zip(texts)).coalesce(1)
+    expected = [(text, embedder.vector(text).tolist() if text else None) for text in texts]
+    assert bag(embed_text(rows, "text", embedder).drop("error")) == bag(expected)
+
+
 @settings(max_examples=150, deadline=None, database=None)
 @given(
     steps=arrays(np.int8, (25, 4), elements=st.integers(-3, 3)),
