@@ -25,6 +25,7 @@ from promptframe.operators.clustering import CellSettings, Centres, fit_cells, s
 from promptframe.operators.matrices import squared_norms, to_matrix
 from promptframe.operators.neighbours import Vectors, merge_hits, ranked_hits, with_nearest
 from promptframe.operators.relational import lookup, lookup_small, with_keys
+from promptframe.session import bounded_batches
 from promptframe.sources.batch_tables import KeyedTable
 from promptframe.sources.catalog import with_suffix
 from promptframe.sources.tables import overwrite_table, replace_table
@@ -56,14 +57,15 @@ class CellIndex:
     def build(cls, source: DataFrame, name: str, settings: CellSettings) -> Self:
         """Cluster the usable ``embeddings`` of ``source`` and replace the index ``name``."""
         rows = source.select("id", "embeddings").where(is_usable("embeddings", settings.dimension))
-        members, centres = fit_cells(_points(rows), settings)
-        KeyedTable.replace(
-            _by_cell(as_oldest_changes(members)),
-            name,
-            key_columns="id",
-            version_columns=",".join(CHANGE_ORDER),
-            cell_settings=json.dumps(asdict(settings)),
-        )
+        with bounded_batches(source.sparkSession):
+            members, centres = fit_cells(_points(rows), settings)
+            KeyedTable.replace(
+                _by_cell(as_oldest_changes(members)),
+                name,
+                key_columns="id",
+                version_columns=",".join(CHANGE_ORDER),
+                cell_settings=json.dumps(asdict(settings)),
+            )
         replace_table(centres, with_suffix(name, CENTRES_SUFFIX))
         return cls(source.sparkSession, name)
 
@@ -103,7 +105,8 @@ class CellIndex:
         due = latest.join(held, "id", "left").where(F.isnull("_held") | (version > F.col("_held")))
         vector = usable_or_null("embeddings", self.settings.dimension)
         due = materialize(due.withColumn("embeddings", vector).drop("_held"))
-        is_new = not due.isEmpty() and self.table.upsert(_by_cell(self._placed(due)), label)
+        with bounded_batches(self.spark):
+            is_new = not due.isEmpty() and self.table.upsert(_by_cell(self._placed(due)), label)
         self._split_overfull_cells()
         self.table.compact_if_crowded()
         return is_new
@@ -137,7 +140,8 @@ class CellIndex:
         key, usable, centres = queries.key, self._usable(queries), self._occupied()
         probes = probes or self._tuned(k, recall) or self._calibrate(usable, centres, k, recall)[0]
         logger.info("Each query visits %d of %d cells", max(probes, k), centres.count)
-        routes = materialize(centres.assign(usable, "cell", max(probes, k)))
+        with bounded_batches(self.spark):
+            routes = materialize(centres.assign(usable, "cell", max(probes, k)))
         visits = replace(queries, rows=routes.withColumn("cell", F.explode("cell")))
         merged = merge_hits(self._nearest(visits, k, "cell").drop("cell"), [key], k)
         return ranked_hits(merged).select(key, "rank", "id", "distance")
@@ -221,7 +225,8 @@ class CellIndex:
         routes = centres.assign(sample, "route", centres.count).select(queries.key, "route")
         neighbours = ranked_hits(self._nearest(sample, k)).join(routes, queries.key)
         cells_away = F.percentile_approx(F.array_position("route", F.col("cell")), recall)
-        probes, sampled = neighbours.agg(cells_away, F.count_if(F.col("rank") == 1)).first()
+        with bounded_batches(self.spark):
+            probes, sampled = neighbours.agg(cells_away, F.count_if(F.col("rank") == 1)).first()
         return probes or 1, sampled
 
 

@@ -20,7 +20,7 @@ from promptframe.plans.retrieval import nearest_descriptions, retrieve_by_text
 from promptframe.plans.table_ranker import NEAREST_ONLY, TableRanker
 from promptframe.queries import retrieval as queries
 from promptframe.sources.datasets import SCHEMAS, read_dataset
-from tests.support import all_distances, bag, plan_of, usable_vectors
+from tests.support import CallLog, all_distances, bag, plan_of, usable_vectors
 
 POINTS = "id bigint, embeddings array<float>"
 
@@ -86,6 +86,22 @@ def test_approximate_neighbours_are_nearly_all_true_ones(spark, data_root, scale
     assert (true_distances <= np.sort(exact, axis=1)[:, [1]]).mean() >= 0.93
 
 
+def test_an_index_is_built_and_searched_in_small_batches(spark, namespace, monkeypatch, tmp_path):
+    log, closest = CallLog(tmp_path / "batches"), clustering.closest
+
+    def watched(vectors, *others):
+        log.add(vectors.nbytes)
+        return closest(vectors, *others)
+
+    monkeypatch.setattr(clustering, "closest", watched)
+    vector = F.array_repeat((F.col("id") % 4).cast("float"), 768)
+    rows = spark.range(3000, numPartitions=1).withColumn("embeddings", vector)
+    index = CellIndex.build(rows, f"{namespace}.index", CellSettings(768, cells=4))
+    found = index.search(Vectors(rows.toDF("asker", "vector"), "asker", "vector"), k=1)
+    assert bag(found.select("asker", "id")) == bag((n, n % 4) for n in range(3000))
+    assert max(log.entries()) < 5 << 20
+
+
 def test_learned_embedder_retrieves_as_well_as_word_counts(spark, large_data):
     questions = read_dataset(spark, large_data, "questions").drop("query_vector")
     descriptions = read_dataset(spark, large_data, "embedded_descriptions")
