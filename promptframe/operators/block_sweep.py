@@ -6,32 +6,25 @@ So what is shuffled and written grows with the two tables, not with the pairs of
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from promptframe.operators.block_search import (
-    TASKS_PER_CORE,
-    BlockScorer,
-    Vectors,
-    hit_type,
-    merge_hits,
-)
+from promptframe.operators.block_search import TASKS_PER_CORE, Vectors, hit_type, merge_hits
+from promptframe.operators.cell_bounds import CellScorer
 from promptframe.session import bounded_batches
 from promptframe.workspace import materialize
 
 # Every strip shuffles a query's best hits once, so their number must not grow with the candidates.
 STRIPS = 8
 
-SPAN = ("_first_block", "_last_block")
-
 
 @dataclass(frozen=True)
 class BlockSweep:
@@ -42,12 +35,12 @@ class BlockSweep:
     block_rows: int
 
     def run(
-        self, queries: Vectors, scorer: BlockScorer, order: Column, carried: Sequence[str] = ()
+        self, queries: Vectors, scorer: CellScorer, order: Column, carried: Sequence[str] = ()
     ) -> DataFrame:
         """Return the key, the ``carried`` columns and the ``hits`` of each query that has any.
 
-        A query meets at least the blocks from its ``_first_block`` to its ``_last_block``. Queries
-        that are close in ``order`` share a block, and ``scorer`` must tell what is due to each.
+        Queries that are close in ``order`` share a block, which is scored only against the blocks
+        of candidates that are due to any of them.
         """
         spark, schema = queries.rows.sparkSession, self._schema(queries, carried)
         packs = math.ceil(queries.rows.count() / self.block_rows)
@@ -61,21 +54,21 @@ class BlockSweep:
                     yield from scorer.score(*map(_unpacked, pair), arrow_schema).to_batches()
 
         tasks = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-        is_spanned = F.expr("_block BETWEEN _first_block AND _last_block")
+        is_due = F.array_contains("_blocks", F.col("_block"))
         with bounded_batches(spark):
-            asked = _packed(queries.rows.repartitionByRange(packs, order, queries.key))
+            dealt = queries.rows.repartitionByRange(packs, order, queries.key)
+            asked = _packed(dealt, scorer.blocks_due)
             strips = self._stored.coalesce(max(STRIPS, math.ceil(tasks / packs)))
             # This join shuffles nothing: it holds a right partition and streams a left one.
-            pairs = strips.join(asked.hint("shuffle_replicate_nl"), is_spanned)
+            pairs = strips.join(asked.hint("shuffle_replicate_nl"), is_due)
             found = pairs.select("_rows", "_candidates").mapInArrow(score, schema)
             return materialize(merge_hits(found.where("size(hits) > 0"), [queries.key], scorer.k))
 
     @cached_property
     def _stored(self) -> DataFrame:
-        block = F.col("_block")
-        dealt = self.candidates.rows.repartitionById(self.blocks, block.cast("int"))
-        packed = _packed(dealt.withColumns(dict.fromkeys(SPAN, block)).drop("_block"))
-        return packed.selectExpr("_first_block AS _block", "_rows AS _candidates")
+        dealt = self.candidates.rows.repartitionById(self.blocks, F.col("_block").cast("int"))
+        packed = _packed(dealt, lambda rows: np.unique(rows["_block"].to_numpy()))
+        return packed.selectExpr("_blocks[0] AS _block", "_rows AS _candidates")
 
     def _schema(self, queries: Vectors, carried: Sequence[str]) -> StructType:
         rows, key = self.candidates.rows, self.candidates.key
@@ -84,21 +77,19 @@ class BlockSweep:
         return StructType([*kept, StructField("hits", ArrayType(hit))]).toNullable()
 
 
-def _packed(rows: DataFrame) -> DataFrame:
-    """Store each partition as one row: the blocks that it spans, and its ``_rows`` as bytes."""
+def _packed(rows: DataFrame, blocks_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+    """Store each partition as one row: the ``_blocks`` it concerns, and its ``_rows`` as bytes."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (held := list(batches)):
             return
-        table, sink = pa.Table.from_batches(held), pa.BufferOutputStream()
-        first, last = pc.min(table["_first_block"]), pc.max(table["_last_block"])
-        table = table.drop_columns(list(SPAN)).combine_chunks()
+        table, sink = pa.Table.from_batches(held).combine_chunks(), pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, table.schema) as writer:
             writer.write_table(table)
-        yield pa.record_batch([[first], [last], [sink.getvalue().to_pybytes()]], [*SPAN, "_rows"])
+        blocks = pa.array([blocks_of(table)], pa.list_(pa.int64()))
+        yield pa.record_batch([blocks, [sink.getvalue().to_pybytes()]], ["_blocks", "_rows"])
 
-    returns = "_first_block bigint, _last_block bigint, _rows binary"
-    return materialize(rows.mapInArrow(pack, returns))
+    return materialize(rows.mapInArrow(pack, "_blocks array<bigint>, _rows binary"))
 
 
 def _unpacked(rows: pa.BinaryScalar) -> pa.Table:

@@ -128,12 +128,19 @@ class CellScorer(BlockScorer):
 
     cells: CellMap
 
+    def blocks_due(self, queries: pa.Table) -> np.ndarray:
+        """Return the blocks with a cell that is due to any of the queries, which all have homes."""
+        cells, (asked, homes, reach) = self.cells, self._routes(queries)
+        needed = np.zeros(len(cells.sizes), bool)
+        for rows, own in cells.by_group(pa.array(cells.groups[homes[:, 0]])):
+            due = cells.due(asked[rows], own, homes[rows], None if reach is None else reach[rows])
+            needed[own] |= due.any(axis=0)
+        return cells.blocks_of(np.flatnonzero(needed))
+
     def nearest(self, queries: pa.Table, candidates: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        asked = to_matrix(queries[self.query_vector], self.dimension)
+        asked, homes, reach = self._routes(queries)
         offered = to_matrix(candidates[self.candidate_vector], self.dimension)
         members = dict(rows_by_number(candidates["_cell"]))
-        reach = queries["_reach"].to_numpy() if "_reach" in queries.column_names else None
-        homes = to_matrix(queries["_homes"], self.k)
         due = self.cells.due(asked, np.fromiter(members, np.int64), homes, reach)
         limits = np.full(len(asked), np.inf) if reach is None else reach
         positions = np.zeros((len(asked), self.k), np.int64)
@@ -149,3 +156,9 @@ class CellScorer(BlockScorer):
             positions[who] = np.take_along_axis(places, best, axis=1)
             distances[who] = np.take_along_axis(lengths, best, axis=1)
         return positions, distances
+
+    def _routes(self, queries: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
+        """Return the queries' vectors and homes, and their reach once it is known."""
+        asked = to_matrix(queries[self.query_vector], self.dimension)
+        reach = queries["_reach"].to_numpy() if "_reach" in queries.column_names else None
+        return asked, to_matrix(queries["_homes"], self.k), reach

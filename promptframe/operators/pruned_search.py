@@ -5,9 +5,10 @@ its ``k`` nearest cells, which shows how far away its neighbours can be at most.
 the cells that reach within that distance; see :mod:`promptframe.operators.cell_bounds`. Any cells
 give the result of a full comparison, ties included. Tight ones just give it sooner.
 
-A query that needs only a few blocks of cells is shuffled to each of them. The others are stored
-once and have the blocks read past them; see :mod:`promptframe.operators.block_sweep`. So even where
-nothing can be ruled out, each of the two passes moves a vector only a fixed number of times.
+Each of the two passes first counts the blocks of cells that its queries need. If those are few on
+average, a query is shuffled to each of its blocks. Otherwise the queries are stored once and have
+the blocks read past them, as has any query that needs many; see
+:mod:`promptframe.operators.block_sweep`. So a pass moves no more where little can be ruled out.
 """
 
 import logging
@@ -18,7 +19,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promptframe.functions.vectors import is_usable
@@ -28,7 +29,7 @@ from promptframe.operators.block_search import (
     BlockSearch,
     large_group_sizes,
 )
-from promptframe.operators.block_sweep import SPAN, BlockSweep
+from promptframe.operators.block_sweep import BlockSweep
 from promptframe.operators.cell_bounds import CellMap, CellScorer
 from promptframe.operators.clustering import seed_groups
 from promptframe.operators.matrices import (
@@ -56,6 +57,10 @@ MIN_CELLS = 64
 CENTRE_BYTES = 64 << 20
 # A query is shuffled to at most this many blocks in a pass. One that needs more joins the sweep.
 SHUFFLED_VISITS = 8
+# The sweep shuffles a query once and stores it once, however many blocks it needs.
+SWEEP_COPIES = 2
+# But it reads every block, so it does not replace a shuffle that visits under one in this many.
+SWEEP_READS_PER_VISIT = 128
 
 
 def search_exactly(
@@ -235,18 +240,17 @@ class _PrunedSearch:
     def _routed(self, queries: Vectors) -> DataFrame:
         """Add the ``_blocks`` to visit: those of its ``_homes``, or of the cells in ``_reach``.
 
-        A query that needs many gets their ``_first_block`` and ``_last_block`` instead, which are
-        -1 for all others.
+        They are null for a query that needs many. Queries whose homes have near ``_slots`` tend to
+        need the same blocks.
         """
         cells, k, dimension = self.cells, self.k, self._dimension
         known = [name for name in ("_homes", "_reach") if name in queries.rows.columns]
-        added = ["_homes", "_blocks", *SPAN, "skipped_share"]
+        added = ["_homes", "_slots", "_blocks", "skipped_share"]
 
         def route(numbers: pa.Array, vectors: pa.Array, *bounds: pa.Array) -> pa.Array:
             asked, reach = to_matrix(vectors, dimension), None
             homes = to_matrix(bounds[0], k) if bounds else np.full((len(asked), k), -1)
             blocks, skipped = [None] * len(asked), np.zeros(len(asked))
-            spans = np.full((2, len(asked)), -1)
             for rows, own in cells.by_group(numbers):
                 if bounds:
                     reach = bounds[1].to_numpy()[rows]
@@ -258,13 +262,12 @@ class _PrunedSearch:
                 for row, is_due in zip(rows, due):
                     if len(needed := cells.blocks_of(own[is_due])) <= SHUFFLED_VISITS:
                         blocks[row] = needed
-                    else:
-                        spans[:, row] = needed[[0, -1]]
-            columns = [from_matrix(homes), pa.array(blocks, pa.list_(pa.int64())), *spans, skipped]
+            places = from_matrix(homes), from_matrix(cells.first_slots[homes])
+            columns = [*places, pa.array(blocks, pa.list_(pa.int64())), skipped]
             return pa.StructArray.from_arrays(columns, added)
 
         returns = (
-            "_homes array<bigint>, _blocks array<bigint>, _first_block bigint, _last_block bigint,"
+            "_homes array<bigint>, _slots array<bigint>, _blocks array<bigint>,"
             " skipped_share double"
         )
         routes = F.arrow_udf(route, returns)("_group", queries.vector, *known).alias("_route")
@@ -275,7 +278,9 @@ class _PrunedSearch:
         """Search each query's blocks, and return its key and its hits in a few rows."""
         bounds = [name for name in ("_homes", "_reach") if name in queries.rows.columns]
         columns = (queries.key, queries.vector, *bounds, *carried)
-        visits = queries.rows.select(*columns, F.explode("_blocks").alias("_block"))
+        is_swept = self._is_swept(queries.rows)
+        shuffled, swept = queries.rows.where(~is_swept), queries.rows.where(is_swept)
+        visits = shuffled.select(*columns, F.explode("_blocks").alias("_block"))
         scorer = CellScorer(
             queries.vector,
             self.members.vector,
@@ -290,10 +295,21 @@ class _PrunedSearch:
         # Hashing fills a block only roughly, which must not make it count as two.
         sizes = large_group_sizes(visits, self.members.rows, ["_block"], 2 * self.cells.block_rows)
         found = search.run(sizes).select(queries.key, *carried, "hits")
-        if self._sweep.blocks <= SHUFFLED_VISITS:
+        if self._sweep.blocks <= SWEEP_COPIES:
             return found
-        wide = replace(queries, rows=queries.rows.where("_last_block >= 0").select(*columns, *SPAN))
-        return found.union(self._sweep.run(wide, scorer, F.col("_homes")[0], carried))
+        order = F.struct(F.isnull("_blocks").alias("_needs_many"), "_slots").alias("_order")
+        others = replace(queries, rows=swept.select(*columns, order))
+        return found.union(self._sweep.run(others, scorer, F.col("_order"), carried))
+
+    def _is_swept(self, routed: DataFrame) -> Column:
+        """Mark the queries that need many blocks, or all that need any if the sweep moves less."""
+        blocks, needed = self._sweep.blocks, F.array_size("_blocks")
+        if blocks <= SWEEP_COPIES:
+            return F.lit(False)
+        visits = F.coalesce(needed, F.lit(SHUFFLED_VISITS))
+        mean_visits = routed.agg(F.avg(visits)).first()[0] or 0
+        sweeps_all = mean_visits > max(SWEEP_COPIES, blocks / SWEEP_READS_PER_VISIT)
+        return visits > 0 if sweeps_all else F.isnull(needed)
 
     @cached_property
     def _sweep(self) -> BlockSweep:

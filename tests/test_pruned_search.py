@@ -147,6 +147,22 @@ def test_queries_of_a_crowded_cell_are_not_copied_to_all_its_blocks(frame, shuff
     assert max(shuffled_queries) < 4 * len(asked)
 
 
+def test_copies_of_queries_do_not_grow_with_a_handful_of_blocks(frame, shuffled_queries):
+    draw = np.random.default_rng(9)
+    asked, offered = (rows_of(draw.normal(size=(count, 10))) for count in (200, 600))
+    one_block = search_like_brute_force(frame, asked, offered, 2, prune_from=1)
+    eight_blocks = search_like_brute_force(frame, asked, offered, 2, prune_from=1, block_rows=75)
+    assert eight_blocks == one_block
+    assert max(shuffled_queries) <= 2 * len(asked)
+
+
+def test_a_shared_home_of_a_handful_of_blocks_does_not_multiply_queries(frame, shuffled_queries):
+    scattered = np.random.default_rng(10).normal(size=(50, 2))
+    asked, offered = (rows_of(np.vstack([np.full((n, 2), 9), scattered])) for n in (150, 500))
+    search_like_brute_force(frame, asked, offered, 2, prune_from=1, block_rows=90)
+    assert max(shuffled_queries) <= 2 * len(asked)
+
+
 def test_few_centres_few_candidates_and_none_at_all(frame, monkeypatch):
     monkeypatch.setattr(pruned_search, "CENTRE_BYTES", 6 * 4 * 40)
     monkeypatch.setattr(pruned_search, "MIN_CELLS", 2)
