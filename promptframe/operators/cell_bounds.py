@@ -24,6 +24,7 @@ from promptframe.operators.matrices import (
     Metric,
     closest,
     located,
+    reach_screen,
     rows_by_number,
     squared_norms,
     to_matrix,
@@ -145,10 +146,13 @@ class CellScorer(BlockScorer):
         limits = np.full(len(asked), np.inf) if reach is None else reach
         positions = np.zeros((len(asked), self.k), np.int64)
         distances = np.full((len(asked), self.k), np.inf)
+        screen = reach_screen(asked, offered, self.metric)
         for rows, is_due in zip(members.values(), due.T):
-            if not len(who := np.flatnonzero(is_due)):
-                continue
+            who = np.flatnonzero(is_due)
             limit = np.minimum(limits[who], distances[who, -1])
+            if not (passes := screen(who, rows, limit)).any():
+                continue
+            who, limit = who[passes], limit[passes]
             found, measured = closest(asked[who], offered[rows], self.k, self.metric, reach=limit)
             places = np.hstack([positions[who], rows[found]])
             lengths = np.hstack([distances[who], measured])

@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 
 Metric = Literal["euclidean", "cosine", "dot"]
 Measure = Callable[[np.ndarray, np.ndarray | None, np.ndarray], np.ndarray]
+Screen = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 SIMILARITY_DECIMALS = 6
 QUERIES_PER_STEP = 256
@@ -88,6 +89,44 @@ def closest(
     return positions, distances
 
 
+def reach_screen(queries: np.ndarray, candidates: np.ndarray, metric: Metric) -> Screen:
+    """Prepare a cheap test of which queries need to be measured against some of the candidates.
+
+    The test takes positions on both sides and those queries' reach. It marks every query that has
+    one of those candidates within reach, and a few more: it is a single-precision product that
+    allows for its rounding error. Lengths are worked out once, however often it is used.
+    """
+    single, dimension = np.finfo(np.float32), queries.shape[1]
+    error = (dimension + 8) * float(single.eps)
+    query_squares, squares = squared_norms(queries), squared_norms(candidates)
+    overflows = max(squares.max(initial=0), query_squares.max(initial=0)) > float(single.max) / 8
+    precision = np.float64 if overflows else np.float32
+
+    def screen(who: np.ndarray, rows: np.ndarray, reach: np.ndarray) -> np.ndarray:
+        # A pair is in reach if its product plus the candidate's bonus comes up to the query's bar.
+        own, least_similarity = query_squares[who], -reach - 10.0**-SIMILARITY_DECIMALS
+        passes = np.isinf(reach)
+        if metric == "euclidean":
+            bonus, bar = (error - 1) / 2, (own * (1 - error) - reach**2 * (1 + error)) / 2
+        elif metric == "dot":
+            bonus, bar = error, least_similarity - error * own
+        else:
+            bonus, bar = 0, np.where(passes, 0, least_similarity - error) * np.sqrt(own)
+        bar -= dimension * float(single.tiny)
+        for first in range(0, len(rows), CANDIDATES_PER_STEP):
+            part, undecided = rows[first : first + CANDIDATES_PER_STEP], np.flatnonzero(~passes)
+            offered = located(candidates[part], metric).astype(precision, copy=False)
+            bonuses = (bonus * squares[part, None]).astype(precision)
+            for start in range(0, len(undecided), QUERIES_PER_STEP):
+                step = undecided[start : start + QUERIES_PER_STEP]
+                products = offered @ queries[who[step]].astype(precision, copy=False).T
+                products += bonuses
+                passes[step] = ~(products.max(axis=0) < bar[step])
+        return passes
+
+    return screen
+
+
 def _closest_among(
     queries: np.ndarray,
     candidates: np.ndarray,

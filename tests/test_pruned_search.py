@@ -5,8 +5,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from promptframe.operators import pruned_search
-from promptframe.operators.block_search import BlockSearch
+from promptframe.operators import cell_bounds, matrices, pruned_search
+from promptframe.operators.block_search import NO_EXTENSION, BlockSearch
+from promptframe.operators.cell_bounds import CellMap, CellScorer
+from promptframe.operators.matrices import closest, from_matrix
 from promptframe.operators.neighbours import Vectors, with_nearest
 from promptframe.operators.pruned_search import search_exactly, with_nearest_pruned
 from promptframe.queries import retrieval as queries
@@ -163,6 +165,40 @@ def test_a_shared_home_of_a_handful_of_blocks_does_not_multiply_queries(frame, s
     assert max(shuffled_queries) <= 2 * len(asked)
 
 
+def test_only_queries_with_a_member_in_reach_are_ranked_in_a_cell(spark, monkeypatch):
+    offered, strangers = np.random.default_rng(11).normal(size=(2, 200, 40)).astype(np.float32)
+    asked, ranked = np.vstack([offered[:5], strangers]), []
+
+    def counted(queries, *others, **options):
+        ranked.append(len(queries))
+        return closest(queries, *others, **options)
+
+    # The cells are so wide that all are due. The last is every query's home, in another block.
+    centres = spark.sparkContext.broadcast(np.zeros((11, 40), np.float32))
+    groups, radii, sizes = np.zeros(11, int), np.full(11, 20.0), np.full(11, 20)
+    cells = CellMap.pack(centres, groups, radii, sizes, 200, "euclidean")
+    scorer = CellScorer("vector", "vector", 40, 1, "euclidean", None, NO_EXTENSION, cells)
+    monkeypatch.setattr(cell_bounds, "closest", counted)
+    positions, distances = scorer.nearest(
+        pa.table({"vector": from_matrix(asked), "_homes": [[10]] * 205, "_reach": [1.0] * 205}),
+        pa.table({"vector": from_matrix(offered), "_cell": np.arange(200) % 10}),
+    )
+    assert positions[:5, 0].tolist() == [0, 1, 2, 3, 4] and not distances[:5].any()
+    assert np.isinf(distances[5:]).all() and sum(ranked) == 5
+
+
+@pytest.mark.parametrize("metric", ["euclidean", "cosine", "dot"])
+@pytest.mark.parametrize("precision", [np.float32, np.float64])
+@pytest.mark.parametrize(("scale", "shift"), [(1, 0), (1, 1e5), (1e-3, 0), (1e-24, 0), (1e30, 0)])
+def test_the_screen_keeps_a_candidate_at_exactly_the_reach(metric, precision, scale, shift):
+    vectors = np.random.default_rng(12).normal(size=(1400, 16)) * scale + shift
+    vectors[[0, -1]] = 0
+    asked, offered = np.split(vectors.astype(precision), [300])
+    reach = closest(asked, offered, 1, metric)[1][:, 0]
+    screen = matrices.reach_screen(asked, offered, metric)
+    assert screen(np.arange(len(asked)), np.arange(len(offered)), reach).all()
+
+
 def test_few_centres_few_candidates_and_none_at_all(frame, monkeypatch):
     monkeypatch.setattr(pruned_search, "CENTRE_BYTES", 6 * 4 * 40)
     monkeypatch.setattr(pruned_search, "MIN_CELLS", 2)
