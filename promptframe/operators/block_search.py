Search both indexes in one pass for stale_question_contexts

Symptom: stale_question_contexts shuffled about eight times its input: 322 MB written and 353 MB read for 41 MB.
Evidence: The synced index was rebuilt with all its vectors three times (69.5 MB each), twice only to count rows. Both indexes were then shuffled by namespace (40 and 38 MB), and the questions' shuffle was read twice.
Fix: Only the changes are folded with their vectors, once. Which stored rows survive is decided on ids alone and reaches them in the search's own shuffle. One search, on twice the partitions, returns the nearest kept, dropped and added row. Nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 579 -> 492 s, shuffle 4.05 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 0.47 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 169 -> 205 MB; at 6 GB of input CPU 2562 -> 1360 s, shuffle 35.60 -> 11.57 GB, spill 0.00 -> 0.00 GB, read 11.30 -> 2.82 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 272 -> 375 MB; with hot keys, at 1 GB of input CPU 512 -> 456 s, shuffle 3.94 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 0.47 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 169 -> 239 MB.

@@ -14,12 +14,12 @@ Where the candidates exceed one block, only the groups that some query asks abou
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
@@ -64,6 +64,36 @@ class Extension:
 NO_EXTENSION = Extension(lambda vectors, rows: vectors, lambda vectors, rows: vectors)
 
 
+@dataclass(frozen=True)
+class Notes:
+    """Narrow rows about the candidates, which reach them in the shuffle that forms the blocks.
+
+    Joining them to the candidates beforehand would shuffle every vector once more.
+
+    Attributes:
+        rows: The notes. Each is about the candidates that equal it in group, key and ``on``,
+            where null equals null.
+        on: The columns that tell apart several candidates of one key.
+        read: Gets candidates and notes stacked, marked by ``is_note``, and a window that holds a
+            note followed by its candidates. It may filter the rows and change their columns.
+    """
+
+    rows: DataFrame
+    on: Sequence[str]
+    read: Callable[[DataFrame, WindowSpec], DataFrame]
+
+    def stacked_on(self, candidates: DataFrame) -> DataFrame:
+        notes = self.rows.withColumn("is_note", F.lit(True))
+        marked = candidates.withColumn("is_note", F.lit(False))
+        return marked.unionByName(notes, allowMissingColumns=True)
+
+    def applied(self, stacked: Vectors, groups: Sequence[str]) -> DataFrame:
+        """Return the candidates that ``read`` leaves and that have a vector, which no note has."""
+        alike = Window.partitionBy(*groups, stacked.key, *self.on).orderBy(F.desc("is_note"))
+        noted = self.read(stacked.rows, alike)
+        return noted.where(F.isnotnull(stacked.vector)).drop("is_note")
+
+
 @dataclass(frozen=True)
 class BlockScorer:
     """Finds the hits of one block of queries in one block of candidates, inside a task."""
@@ -75,13 +105,18 @@ class BlockScorer:
     metric: Metric
     as_of: str | None
     extension: Extension
+    per: str | None = field(default=None, kw_only=True)
 
     def score(self, queries: pa.Table, candidates: pa.Table, schema: pa.Schema) -> pa.Table:
-        hit_fields = [field.name for field in schema.field("hits").type.value_type]
+        hit_fields = schema.field("hits").type.value_type.names
         _, key, *others = hit_fields
         candidates = self._sorted(candidates, key)
         has_vector = queries[self.query_vector].is_valid().to_numpy()
-        positions, distances = self.nearest(self._filtered(queries, has_vector), candidates)
+        asked = self._filtered(queries, has_vector)
+        if self.per:
+            positions, distances = self._nearest_per_part(asked, candidates, key)
+        else:
+            positions, distances = self.nearest(asked, candidates)
         filled = np.isfinite(distances)
         chosen = candidates.select([key, *others]).take(positions[filled])
         values = [distances[filled], *(column.combine_chunks() for column in chosen.columns)]
@@ -104,9 +139,22 @@ class BlockScorer:
             self._out_of_date(queries, candidates) if self.as_of else None,
         )
 
+    def _nearest_per_part(
+        self, queries: pa.Table, candidates: pa.Table, key: str
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Search each run of candidates that are equal in ``per``, and sort the hits of all."""
+        sizes = pc.value_counts(candidates[self.per]).field("counts").to_pylist() or [0]
+        starts = np.cumsum(sizes) - sizes
+        found = [self.nearest(queries, candidates.slice(*part)) for part in zip(starts, sizes)]
+        positions = np.hstack([start + places for start, (places, _) in zip(starts, found)])
+        distances = np.hstack([lengths for _, lengths in found])
+        order = np.lexsort((pc.rank(candidates[key]).to_numpy()[positions], distances))
+        return np.take_along_axis(positions, order, 1), np.take_along_axis(distances, order, 1)
+
     def _sorted(self, candidates: pa.Table, key: str) -> pa.Table:
         """Move the vectors as a matrix. Arrow would list the position of each of their numbers."""
-        vector, order = self.candidate_vector, pc.sort_indices(candidates, [(key, "ascending")])
+        columns = [(name, "ascending") for name in (self.per, key) if name]
+        vector, order = self.candidate_vector, pc.sort_indices(candidates, columns)
         matrix = to_matrix(candidates[vector], self.dimension)[order.to_numpy()]
         others = candidates.drop_columns(vector).take(order)
         return others.append_column(vector, from_matrix(matrix))
@@ -129,12 +177,16 @@ class BlockScorer:
 
 @dataclass(frozen=True)
 class BlockSearch:
-    """The three ways of bringing blocks together; see the module's description."""
+    """The three ways of bringing blocks together; see the module's description.
+
+    If there are ``notes``, they are already stacked on the candidates.
+    """
 
     queries: Vectors
     candidates: Vectors
     groups: list[str]
     scorer: BlockScorer
+    notes: Notes | None = None
 
     def run(self, sizes: DataFrame) -> DataFrame:
         """Choose a way from the result of :func:`large_group_sizes`."""
@@ -171,7 +223,7 @@ class BlockSearch:
             into_blocks(self.candidates, "_candidate_block", "_query_block"),
             [*self.groups, "_query_block", "_candidate_block"],
         )
-        return merge_hits(found, [*self.groups, self.queries.key], self.scorer.k)
+        return merge_hits(found, [*self.groups, self.queries.key], self.scorer.k, self.scorer.per)
 
     def _by_broadcast(self) -> DataFrame:
         scorer, spark = self.scorer, self.queries.rows.sparkSession
@@ -198,9 +250,11 @@ class BlockSearch:
         # Unlike the join after it, this filter reaches the scan, which can then skip whole files.
         leading = self.groups[0]
         pruned = self.candidates.rows.where(F.col(leading).isin(numbers[leading].to_pylist()))
-        wanted = lookup_small(pruned, numbers, self.groups).dropna(subset="_group")
+        noted = self._noted(pruned, self.groups)
+        wanted = lookup_small(noted, numbers, self.groups).dropna(subset="_group")
         found = wanted.sortWithinPartitions("_group").mapInArrow(scan, schema)
-        joined = self.queries.rows.join(merge_hits(found, identity, scorer.k), identity, "left")
+        merged = merge_hits(found, identity, scorer.k, scorer.per)
+        joined = self.queries.rows.join(merged, identity, "left")
         return joined.withColumn("hits", F.coalesce("hits", F.array()))
 
     def _cogroup(self, left: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:
@@ -211,25 +265,40 @@ class BlockSearch:
         def score(queries: pa.Table, candidates: pa.Table) -> pa.Table:
             return scorer.score(queries, candidates, arrow_schema)
 
+        if self.notes:
+            # Partitioned by block first, the notes' window and the cogroup share one shuffle.
+            right = self._noted(right.repartition(*by), by)
         return left.groupBy(by).cogroup(right.groupBy(by)).applyInArrow(score, schema)
 
+    def _noted(self, rows: DataFrame, by: list[str]) -> DataFrame:
+        return self.notes.applied(replace(self.candidates, rows=rows), by) if self.notes else rows
+
     def _versions(self, side: Vectors) -> Sequence[str]:
         """The columns that tell apart several states of one key."""
-        return _VALIDITY if self.scorer.as_of and side is self.candidates else ()
+        if side is not self.candidates:
+            return ()
+        return self.notes.on if self.notes else self._validity()
+
+    def _validity(self) -> Sequence[str]:
+        return _VALIDITY if self.scorer.as_of else ()
 
     def _schema(self, query_columns: list[str]) -> StructType:
-        rows, key = self.candidates.rows, self.candidates.key
-        left_out = [key, self.candidates.vector, *self.groups, *self._versions(self.candidates)]
+        rows, key = self._noted(self.candidates.rows, self.groups), self.candidates.key
+        left_out = [key, self.candidates.vector, *self.groups, *self._validity()]
         hit = hit_type(rows.select(key, *rows.drop(*left_out).columns))
         carried = self.queries.rows.select(query_columns).schema
         return StructType([*carried, StructField("hits", ArrayType(hit))]).toNullable()
 
 
-def merge_hits(found: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
-    """Combine the rows of a query that was searched in several places into its best ``k`` hits."""
+def merge_hits(found: DataFrame, keys: Sequence[str], k: int, per: str | None = None) -> DataFrame:
+    """Combine the rows of a query that was searched in several places into its best ``k`` hits.
+
+    With ``per``, it keeps that many for each value of this field of the hits.
+    """
     carried = found.drop(*keys, "hits").columns
     each_hit = found.select(*keys, *carried, F.explode_outer("hits").alias("hit"))
-    best = top_per_key(each_hit, keys, [F.asc_nulls_last("hit")], k)
+    rivals = [*keys, f"hit.{per}"] if per else keys
+    best = top_per_key(each_hit, rivals, [F.asc_nulls_last("hit")], k)
     return best.groupBy(*keys).agg(
         *(F.min_by(column, "rank").alias(column) for column in carried),
         F.sort_array(F.collect_list("hit")).alias("hits"),

@@ -20,6 +20,7 @@ from promptframe.operators.block_search import (
     BlockScorer,
     BlockSearch,
     Extension,
+    Notes,
     Vectors,
     hit_type,
     large_group_sizes,
@@ -27,7 +28,7 @@ from promptframe.operators.block_search import (
 )
 from promptframe.operators.matrices import Metric, closest, to_matrix
 
-__all__ = ["Vectors", "merge_hits", "nearest_to_vector", "ranked_hits", "with_nearest"]
+__all__ = ["Notes", "Vectors", "merge_hits", "nearest_to_vector", "ranked_hits", "with_nearest"]
 
 
 def with_nearest(
@@ -41,6 +42,8 @@ def with_nearest(
     as_of: str | None = None,
     block_rows: int = BLOCK_ROWS,
     extension: Extension = NO_EXTENSION,
+    per: str | None = None,
+    notes: Notes | None = None,
 ) -> DataFrame:
     """Return every query row, less its vector, with ``hits``: its ``k`` nearest candidates.
 
@@ -57,20 +60,31 @@ def with_nearest(
         block_rows: How many rows of either side one task scores at a time. A very large group
             gets up to four times as many.
         extension: How to widen the vectors just before they are compared.
+        per: A column that splits the candidates into a few parts. ``hits`` then holds the ``k``
+            nearest of each part, at the cost of a single search.
+        notes: Narrow rows from which the candidates get further columns on their way.
     """
     _check_search(k, metric)
     groups, left, right = list(within) or ["_everything"], queries.rows, candidates.rows
     if not within:
         left, right = (rows.withColumn("_everything", F.lit(True)) for rows in (left, right))
+        notes = notes and replace(notes, rows=notes.rows.withColumn("_everything", F.lit(True)))
     if left.select(groups).dtypes != right.select(groups).dtypes:
         raise ValueError(f"{groups} must have the same types in both tables")
     usable_queries = left.withColumn(queries.vector, usable_or_null(queries.vector, dimension))
-    usable_candidates = right.where(is_usable(candidates.vector, dimension)).dropna(subset=groups)
+    if notes:
+        # A note may be meant for a candidate with a bad vector, so that one goes along without it.
+        usable = usable_or_null(candidates.vector, dimension)
+        usable_candidates = notes.stacked_on(right.withColumn(candidates.vector, usable))
+    else:
+        usable_candidates = right.where(is_usable(candidates.vector, dimension))
+    vectors = queries.vector, candidates.vector
     search = BlockSearch(
         replace(queries, rows=usable_queries),
-        replace(candidates, rows=usable_candidates),
+        replace(candidates, rows=usable_candidates.dropna(subset=groups)),
         groups,
-        BlockScorer(queries.vector, candidates.vector, dimension, k, metric, as_of, extension),
+        BlockScorer(*vectors, dimension, k, metric, as_of, extension, per=per),
+        notes,
     )
     found = search.run(large_group_sizes(left, right, groups, block_rows))
     return found.select(*queries.rows.drop(queries.vector).columns, "hits")

@@ -41,7 +41,7 @@ from promptframe.operators.matrices import (
     squared_norms,
     to_matrix,
 )
-from promptframe.operators.neighbours import Vectors, merge_hits, with_nearest
+from promptframe.operators.neighbours import Notes, Vectors, merge_hits, with_nearest
 from promptframe.operators.relational import lookup, lookup_small
 from promptframe.session import bounded_batches
 from promptframe.workspace import materialize
@@ -72,16 +72,26 @@ def search_exactly(
     within: Sequence[str] = (),
     metric: Metric = "euclidean",
     prune_from: int = PRUNE_FROM,
+    per: str | None = None,
+    notes: Notes | None = None,
 ) -> DataFrame:
     """Return what :func:`with_nearest` does, and prune if the search is large.
 
     The candidates' keys must be unique in their group. From ``prune_from`` candidates on, the
     queries are stored first, so whatever computes their vectors runs once. Only keys and vectors
     then go through the search, and the other columns are joined to its ``k`` hits per query.
+
+    With ``per`` or ``notes`` that takes more shuffles, so it starts only when one group alone has
+    ``prune_from`` candidates. The keys then need to be unique only in each part.
     """
     settings = {"dimension": dimension, "k": k, "within": within, "metric": metric}
-    if k < 1 or candidates.rows.count() < prune_from:
-        return with_nearest(queries, candidates, **settings)
+    if k < 1 or _most_rows(candidates.rows, within if per or notes else ()) < prune_from:
+        return with_nearest(queries, candidates, per=per, notes=notes, **settings)
+    if notes:
+        stacked = replace(candidates, rows=notes.stacked_on(candidates.rows))
+        candidates = replace(candidates, rows=materialize(notes.applied(stacked, within)))
+    if per:
+        return _search_each_part(queries, candidates, per, prune_from, settings)
     asked = materialize(queries.rows.withColumn("_query", F.monotonically_increasing_id()))
     numbered = Vectors(asked, "_query", queries.vector)
     found = with_nearest_pruned(numbered, candidates, prune_from=prune_from, **settings)
@@ -139,6 +149,31 @@ def with_nearest_pruned(
     return pruned.union(in_full(other_queries, other_candidates))
 
 
+def _most_rows(rows: DataFrame, groups: Sequence[str]) -> int:
+    """Count the rows of the largest group."""
+    if not groups:
+        return rows.count()
+    return rows.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
+
+
+def _search_each_part(
+    queries: Vectors, candidates: Vectors, per: str, prune_from: int, settings: dict
+) -> DataFrame:
+    """Make every part a group with cells of its own, and ask each query in all of them."""
+    within, parted = settings["within"], candidates.rows.withColumn("_part", F.col(per))
+    parts = parted.select("_part").distinct().toArrow()["_part"].to_pylist()
+    if not parts:
+        return with_nearest(queries, candidates, **settings)
+    found = search_exactly(
+        replace(queries, rows=queries.rows.withColumn("_part", F.explode(F.lit(parts)))),
+        replace(candidates, rows=parted),
+        prune_from=prune_from // len(parts),
+        **settings | {"within": [*within, "_part"]},
+    )
+    merged = merge_hits(found.drop("_part"), [*within, queries.key], settings["k"], per)
+    return merged.select(*queries.rows.drop(queries.vector).columns, "hits")
+
+
 def _describe_hits(found: DataFrame, candidates: Vectors, within: Sequence[str]) -> DataFrame:
     """Give each hit its candidate's other columns. A ``_query`` without hits gets no row."""
     key, columns = candidates.key, candidates.rows.drop(candidates.vector)

@@ -8,7 +8,7 @@ descriptions of its own namespace.
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from promptframe.functions.responses import embedding_vector
@@ -18,9 +18,10 @@ from promptframe.models.calls import CallPolicy
 from promptframe.operators.changes import apply_changes, row_history
 from promptframe.operators.inference import embed_text
 from promptframe.operators.matrices import Metric
-from promptframe.operators.neighbours import Vectors, ranked_hits, with_nearest
+from promptframe.operators.neighbours import Notes, Vectors, ranked_hits, with_nearest
 from promptframe.operators.pruned_search import PRUNE_FROM, search_exactly, with_nearest_pruned
 from promptframe.operators.relational import with_keys
+from promptframe.session import more_partitions
 from promptframe.sources.batch_tables import KeyedTable
 from promptframe.workspace import materialize
 
@@ -35,6 +36,8 @@ def retrieve(
     k: int,
     columns: Sequence[str] = ("table_description",),
     as_of: str | None = None,
+    per: str | None = None,
+    notes: Notes | None = None,
 ) -> DataFrame:
     """Replace each question's vector by ``hits``, its ``k`` nearest descriptions.
 
@@ -43,9 +46,10 @@ def retrieve(
     """
     rows = descriptions.select("id", "namespace", "embeddings", *columns)
     sides = Vectors(questions, "question_id", "query_vector"), Vectors(rows, "id", "embeddings")
+    settings = {"dimension": dimension, "k": k, "within": ["namespace"], "per": per, "notes": notes}
     if as_of is None:
-        return search_exactly(*sides, dimension=dimension, k=k, within=["namespace"])
-    return with_nearest(*sides, dimension=dimension, k=k, within=["namespace"], as_of=as_of)
+        return search_exactly(*sides, **settings)
+    return with_nearest(*sides, as_of=as_of, **settings)
 
 
 def retrieve_by_text(
@@ -160,17 +164,33 @@ def stale_contexts(
 ) -> DataFrame:
     """Find the questions whose nearest description, or its text, differs after the changes.
 
-    Only the namespaces that a changed id leaves or enters are searched.
+    Only the namespaces that a changed id leaves or enters are searched. One search serves both
+    indexes: it finds the nearest of the rows that the changes keep, of those that they drop and
+    of those that they add. Which rows they keep is worked out without the vectors.
     """
     left = descriptions.join(changes, "id", "left_semi").select("namespace")
     touched = materialize(left.union(changes.select("namespace")).distinct())
     asked, offered = with_keys(_searchable(questions), touched), with_keys(descriptions, touched)
-    old = retrieve(asked, offered, dimension, k=1)
-    new = retrieve(asked, apply_changes(offered, changes), dimension, k=1)
-    hit = F.get("hits", 0).dropFields("distance")
+    stored = offered.withColumn("is_stored", F.lit(True))
+    changed = changes.withColumn("is_stored", F.lit(False))
+    kept = apply_changes(stored.select("id", "namespace", "is_stored"), changed).where("is_stored")
+    added = materialize(apply_changes(stored.limit(0), changed))
+    found = retrieve(
+        asked,
+        stored.union(added),
+        dimension,
+        k=1,
+        columns=("table_description", "is_stored"),
+        per="fate",
+        notes=Notes(kept, on=["is_stored"], read=_with_fate),
+    )
+    old, new = _nearest_unless("added").alias("old"), _nearest_unless("dropped").alias("new")
+    # This search holds the rows of two indexes, which must not make its tasks larger.
+    with more_partitions(questions.sparkSession, 2):
+        hits = materialize(found.select("question_id", old, new))
     return (
-        old.select("question_id", hit.alias("old"))
-        .join(new.select("question_id", hit.alias("new")), "question_id")
+        hits.drop("new")
+        .join(hits.drop("old"), "question_id")
         .where(~F.col("old").eqNullSafe(F.col("new")))
         .selectExpr("question_id", "old.id AS old_id", "new.id AS new_id")
     )
@@ -218,6 +238,19 @@ def backfill_vectors(
     return stored.read()
 
 
+def _with_fate(rows: DataFrame, alike: WindowSpec) -> DataFrame:
+    """A stored row is kept if it has a note. Of several with one id, a sync keeps only one."""
+    is_kept = F.first("is_note").over(alike) & F.lead("is_note").over(alike).isNull()
+    fate = F.when(~F.col("is_stored"), "added").when(is_kept, "kept").otherwise("dropped")
+    return rows.withColumn("fate", fate).drop("is_stored")
+
+
+def _nearest_unless(fate: str) -> Column:
+    """Return the id and text of the nearest hit that has another fate."""
+    others = F.filter("hits", lambda hit: hit.fate != fate)
+    return F.get(others, 0).dropFields("distance", "fate")
+
+
 def _repair_vectors(questions: DataFrame, calls: DataFrame, dimension: int) -> DataFrame:
     usable_attempt = F.when(is_usable("offered", dimension), F.col("attempt"))
     offers = (

@@ -55,6 +55,12 @@ def bounded_batches(spark: SparkSession) -> AbstractContextManager:
     return session_settings(spark, {setting: spark.conf.get(setting, str(BATCH_BYTES))})
 
 
+def more_partitions(spark: SparkSession, factor: int) -> AbstractContextManager:
+    """Shuffle into ``factor`` times the session's number of partitions inside a ``with`` block."""
+    setting = "spark.sql.shuffle.partitions"
+    return session_settings(spark, {setting: str(factor * int(spark.conf.get(setting)))})
+
+
 @contextmanager
 def cancel_after(spark: SparkSession, seconds: float | None) -> Iterator[None]:
     """Cancel the jobs that this thread starts inside the block once ``seconds`` have passed."""

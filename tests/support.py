@@ -54,6 +54,17 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(rows: DataFrame) -> int:
+    """Return what the shuffles of ``rows`` wrote, once computed without adaptive execution."""
+
+    def below(node) -> int:
+        children, is_shuffle = node.children(), node.nodeName() == "Exchange"
+        own = node.metrics().apply("shuffleBytesWritten").value() if is_shuffle else 0
+        return own + sum(below(children.apply(place)) for place in range(children.size()))
+
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def failing(rows: DataFrame) -> DataFrame:
     """The same rows, but computing them stops with an error."""
     return rows.repartition(2).where(F.assert_true(F.spark_partition_id() < 0, "stop").isNull())
