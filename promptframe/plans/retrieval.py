@@ -15,7 +15,7 @@ from promptframe.functions.responses import embedding_vector
 from promptframe.functions.vectors import is_usable
 from promptframe.models.base import Embedder
 from promptframe.models.calls import CallPolicy
-from promptframe.operators.changes import apply_changes, row_history
+from promptframe.operators.changes import apply_changes, effective_changes, row_history
 from promptframe.operators.inference import embed_text
 from promptframe.operators.matrices import Metric
 from promptframe.operators.neighbours import Notes, Vectors, ranked_hits, with_nearest
@@ -202,15 +202,23 @@ def retrieve_as_asked(
     """Find each question's nearest description in the index as it stood at ``asked_at``.
 
     Every state of every row is a candidate with a time of validity, so one search serves all
-    moments and no snapshot of the index is built.
+    moments and no snapshot of the index is built. The times are worked out without the vectors,
+    which are shuffled only to be searched.
     """
+    stored = descriptions.select("id", "namespace", "embeddings").withColumn(
+        "change_type", F.lit(None).cast("string")
+    )
+    written = effective_changes(changes, stored.columns).where("NOT is_deleted")
+    history = row_history(stored.drop("embeddings"), changes)
+    version = ["commit_version", "change_type"]
     found = retrieve(
         _searchable(questions, "asked_at"),
-        row_history(descriptions.select("id", "namespace", "embeddings"), changes),
+        stored.unionByName(written, allowMissingColumns=True),
         dimension,
         k=1,
-        columns=("commit_version", "valid_from", "valid_to"),
+        columns=version,
         as_of="asked_at",
+        notes=Notes(history, on=version, read=_with_validity),
     )
     return ranked_hits(found).select("question_id", "id", "commit_version", "distance")
 
@@ -251,6 +259,14 @@ def _nearest_unless(fate: str) -> Column:
     return F.get(others, 0).dropFields("distance", "fate")
 
 
+def _with_validity(rows: DataFrame, alike: WindowSpec) -> DataFrame:
+    """Give each state the times in its note. A change counts once, and only if it has a note."""
+    times = {name: F.first(name).over(alike) for name in ("valid_from", "valid_to")}
+    counts = F.isnull("change_type") | F.lag("is_note").over(alike)
+    timed = rows.withColumns({**times, "counts": counts})
+    return timed.where("counts").drop("counts", "change_type")
+
+
 def _repair_vectors(questions: DataFrame, calls: DataFrame, dimension: int) -> DataFrame:
     usable_attempt = F.when(is_usable("offered", dimension), F.col("attempt"))
     offers = (
