Shuffle vectors only for the search in search_as_of_question_time

Symptom: search_as_of_question_time shuffled about five times its input: 216 MB written and read for 41 MB.
Evidence: The vectors went through the removal of repeated changes (32 MB) and the window that finds each state's validity (73 MB) before the search moved them again (68 MB). That history was also worked out twice, once only to count it.
Fix: Completes the rewrite begun in the previous commit. The history is built once, without vectors, sizes the blocks and meets the vectors in the search's own shuffle, on twice the partitions. Repeated changes get a shuffle of their own only when they are many, so a hot one cannot swell a task. Nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 388 -> 409 s, shuffle 2.74 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.46 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 170 -> 204 MB; at 6 GB of input CPU 1962 -> 1668 s, shuffle 18.49 -> 12.31 GB, spill 0.00 -> 0.00 GB, read 2.81 -> 2.77 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 442 -> 474 MB; with hot keys, at 1 GB of input CPU 412 -> 396 s, shuffle 2.60 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.46 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 170 -> 204 MB.

@@ -76,11 +76,14 @@ class Notes:
         on: The columns that tell apart several candidates of one key.
         read: Gets candidates and notes stacked, marked by ``is_note``, and a window that holds a
             note followed by its candidates. It may filter the rows and change their columns.
+        complete: Whether each candidate that ``read`` leaves has a note of its own. The blocks are
+            then sized by the notes, so that rows which are dropped do not add to their number.
     """
 
     rows: DataFrame
     on: Sequence[str]
     read: Callable[[DataFrame, WindowSpec], DataFrame]
+    complete: bool = False
 
     def stacked_on(self, candidates: DataFrame) -> DataFrame:
         notes = self.rows.withColumn("is_note", F.lit(True))

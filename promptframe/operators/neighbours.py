@@ -86,7 +86,8 @@ def with_nearest(
         BlockScorer(*vectors, dimension, k, metric, as_of, extension, per=per),
         notes,
     )
-    found = search.run(large_group_sizes(left, right, groups, block_rows))
+    counted = notes.rows if notes and notes.complete else right
+    found = search.run(large_group_sizes(left, counted, groups, block_rows))
     return found.select(*queries.rows.drop(queries.vector).columns, "hits")
 
 

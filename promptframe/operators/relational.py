@@ -15,6 +15,9 @@ Aggregate = Callable[[str], Column]
 BROADCAST_KEYS = 1_000_000
 PUSHED_VALUES = 1_000
 PAGE_BITS = 14
+# Copies are few if they are at most this share of the rows, and no key has more than this many.
+FEW_COPIES_SHARE = 0.1
+FEW_COPIES_OF_KEY = 100
 
 
 def union_all(inputs: Sequence[DataFrame]) -> DataFrame:
@@ -37,6 +40,17 @@ def drop_copies(rows: DataFrame, key: str) -> DataFrame:
     return rows.mapInArrow(first_of_each, rows.schema).dropDuplicates([key])
 
 
+def thin_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep one row per key, unless the copies are few. Only the keys are read to count them.
+
+    This is for wide rows whose next shuffle drops copies anyway. A few are cheaper to take along
+    than to shuffle all rows for, but many would swell the tasks that they meet in.
+    """
+    copies, allowed = F.col("count") - 1, FEW_COPIES_SHARE * F.sum("count")
+    few = (F.sum(copies) <= allowed) & (F.max(copies) <= FEW_COPIES_OF_KEY)
+    return rows if rows.groupBy(keys).count().agg(few).first()[0] else rows.dropDuplicates(keys)
+
+
 def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's row that is highest in ``order``, where null is lowest.
 

@@ -20,7 +20,7 @@ from promptframe.operators.inference import embed_text
 from promptframe.operators.matrices import Metric
 from promptframe.operators.neighbours import Notes, Vectors, ranked_hits, with_nearest
 from promptframe.operators.pruned_search import PRUNE_FROM, search_exactly, with_nearest_pruned
-from promptframe.operators.relational import with_keys
+from promptframe.operators.relational import thin_copies, with_keys
 from promptframe.session import more_partitions
 from promptframe.sources.batch_tables import KeyedTable
 from promptframe.workspace import materialize
@@ -209,18 +209,22 @@ def retrieve_as_asked(
         "change_type", F.lit(None).cast("string")
     )
     written = effective_changes(changes, stored.columns).where("NOT is_deleted")
-    history = row_history(stored.drop("embeddings"), changes)
+    history = materialize(row_history(stored.drop("embeddings"), changes))
     version = ["commit_version", "change_type"]
+    thinned = thin_copies(written, ["id", "namespace", *version])
     found = retrieve(
         _searchable(questions, "asked_at"),
-        stored.unionByName(written, allowMissingColumns=True),
+        stored.unionByName(thinned, allowMissingColumns=True),
         dimension,
         k=1,
         columns=version,
         as_of="asked_at",
-        notes=Notes(history, on=version, read=_with_validity),
+        notes=Notes(history, on=version, read=_with_validity, complete=True),
     )
-    return ranked_hits(found).select("question_id", "id", "commit_version", "distance")
+    hits = ranked_hits(found).select("question_id", "id", "commit_version", "distance")
+    # The times and a few copies travel with the vectors, which must not make the tasks larger.
+    with more_partitions(questions.sparkSession, 2):
+        return materialize(hits)
 
 
 def backfill_vectors(

@@ -19,6 +19,22 @@ def test_union_goes_by_position_and_keeps_repeats(frame):
         relational.union_all([])
 
 
+@pytest.mark.parametrize(
+    ("copies", "are_kept"),
+    [
+        pytest.param([None, 1, 1], True, id="few"),
+        pytest.param([None] * 150, False, id="many of one key"),
+        pytest.param(range(500), False, id="many in all"),
+    ],
+)
+def test_copies_are_shuffled_away_only_if_they_are_many(frame, copies, are_kept):
+    keys = [None, *range(2000)]
+    rows = frame("key int", *zip([*keys, *copies]))
+    thinned = relational.thin_copies(rows, ["key"])
+    assert bag(thinned) == bag(rows if are_kept else zip(keys))
+    assert ("Exchange" not in plan_of(thinned)) == are_kept
+
+
 def test_paged_running_aggregates_equal_a_plain_window(frame):
     chance = random.Random(1)
     keys, values = ["hot", "hot", "cold", None], [None, *range(50)]

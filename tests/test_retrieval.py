@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pytest
 
-from promptframe.operators import neighbours, pruned_search
+from promptframe.operators import neighbours, pruned_search, relational
 from promptframe.operators.changes import EFFECTIVE_TYPES
 from promptframe.plans import retrieval
 from promptframe.session import session_settings
@@ -65,6 +65,19 @@ def stale(frame, questions, rows, changes, dimension=2):
     return retrieval.stale_contexts(*tables, dimension)
 
 
+def as_asked_in_python(questions, rows, changes):
+    for question in questions:
+        key, _, vector, asked_at = question
+        index = synced(rows, [entry for entry in changes if entry[6] <= asked_at])
+        if hit := nearest(question, index):
+            yield key, hit[0], hit[4], math.dist(vector, hit[3])
+
+
+def as_asked(frame, questions, rows, changes, dimension=2):
+    tables = frame(QUESTIONS, *questions), frame(TABLE, *rows), frame(FEED, *changes)
+    return retrieval.retrieve_as_asked(*tables, dimension)
+
+
 @pytest.fixture
 def odd_tables():
     """Questions, rows and changes with ties, nulls, copies, moves and clocks that run backwards."""
@@ -147,3 +160,51 @@ def test_stale_contexts_shuffle_each_stored_vector_once(spark, frame, wide_table
         found = stale(frame, *tables, WIDE)
         assert found.collect()
     assert vector_bytes < sum(map(shuffled_bytes, [*steps, found])) < 1.3 * vector_bytes
+
+
+@pytest.mark.parametrize("copies_share", [0, 1], ids=["copies dropped first", "copies taken along"])
+@pytest.mark.parametrize("block_rows", BLOCK_SIZES)
+def test_search_as_asked_equals_a_search_of_each_snapshot(
+    frame, odd_tables, monkeypatch, block_rows, copies_share
+):
+    search = partial(neighbours.with_nearest, block_rows=block_rows)
+    monkeypatch.setattr(retrieval, "with_nearest", search)
+    monkeypatch.setattr(relational, "FEW_COPIES_SHARE", copies_share)
+    assert bag(as_asked(frame, *odd_tables)) == bag(as_asked_in_python(*odd_tables))
+
+
+def test_search_as_asked_of_null_and_repeated_ids(frame):
+    near, far = (0.0, 0.0), (5.0, 0.0)
+    questions = [(1, "a", near, START), *[(2, "a", near, hour(2))] * 2, (None, "b", near, START)]
+    questions.append((3, "b", near, None))
+    rows = [(None, "a", None, near), *[(1, "a", "x", far)] * 2, (2, "b", "x", near)]
+    changes = [(*rows[0], "delete", 1, hour(1)), (2, "b", None, far, "insert", None, None)]
+    # A question without a time sees nothing, and a change without one ends no earlier state.
+    expected = [(1, None, None, 0.0), *[(2, 1, None, 5.0)] * 2, (None, 2, None, 0.0)]
+    assert bag(as_asked(frame, questions, rows, changes)) == bag(expected)
+
+
+def test_search_as_asked_of_empty_tables(frame):
+    questions, rows = [(1, "a", (0.0, 0.0), START)], [(7, "a", "x", (3.0, 4.0))]
+    changes = [(*rows[0], "insert", 1, START)]
+    assert bag(as_asked(frame, questions, [], changes)) == bag([(1, 7, 1, 5.0)])
+    assert bag(as_asked(frame, questions, rows, [])) == bag([(1, 7, None, 5.0)])
+    assert as_asked(frame, [], rows, changes).isEmpty()
+
+
+def test_search_as_asked_shuffles_each_vector_once(spark, frame, wide_tables, monkeypatch):
+    questions, rows, changes, vector_bytes = wide_tables
+    steps = []
+
+    def recorded(rows):
+        steps.append(rows)
+        return materialize(rows)
+
+    # The states of a namespace just fill a block, and the two copies must not start another.
+    search = partial(neighbours.with_nearest, block_rows=44)
+    monkeypatch.setattr(retrieval, "with_nearest", search)
+    monkeypatch.setattr(retrieval, "materialize", recorded)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = as_asked(frame, questions, rows, changes + changes[:2], WIDE)
+        assert len(found.collect()) == len(questions)
+    assert vector_bytes < sum(map(shuffled_bytes, [*steps, found])) < 1.2 * vector_bytes
